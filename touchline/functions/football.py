@@ -1,0 +1,41 @@
+"""Sides, results, labels and positions."""
+
+from touchline.functions.sql import literal
+
+DRAW_MARGIN = 0.5
+WIN_LABEL = 2
+
+
+def side_flag(side: str, h_a: str = "h_a") -> str:
+    """1 if the team played on exactly that side, ``h`` or ``a``, and 0 otherwise, also for null."""
+    return f"int({h_a} <=> {literal(side)})"
+
+
+# The two indicators by which every model sees the side. An unknown side gives two zeros.
+SIDE_FLAGS = {"h_a_a": side_flag("a"), "h_a_h": side_flag("h")}
+
+
+def other_side(h_a: str = "h_a") -> str:
+    """Home for away and away for home. Any other value stays as it is."""
+    return f"CASE {h_a} WHEN 'h' THEN 'a' WHEN 'a' THEN 'h' ELSE {h_a} END"
+
+
+def outcome_label(points: str = "pts", cap: int = WIN_LABEL) -> str:
+    """Points as a class: 0 loss, 1 draw, 2 win. Null and negative points have no class."""
+    return f"CASE WHEN {points} >= 0 THEN least({points}, {literal(cap)}) END"
+
+
+def result_of_margin(goals_for: str, goals_against: str, margin: float = DRAW_MARGIN) -> str:
+    """``w`` or ``l`` if one side leads by more than the margin, else ``d``. Null stays null."""
+    lead = f"double({goals_for}) - double({goals_against})"
+    return f"""CASE
+        WHEN {lead} > {literal(margin)} THEN 'w'
+        WHEN {lead} < {literal(-margin)} THEN 'l'
+        WHEN {lead} IS NOT NULL THEN 'd'
+    END"""
+
+
+def base_position(position: str = "position") -> str:
+    """A position code without the one final ``R`` or ``L`` that names the flank."""
+    flank = literal(r"[RL]\z")
+    return f"regexp_replace({position}, {flank}, '')"

@@ -1,0 +1,48 @@
+"""Safe ways to put names and values into Spark SQL expressions."""
+
+import math
+from collections.abc import Iterable
+from datetime import datetime
+from numbers import Integral, Real
+
+
+def quoted(name: str) -> str:
+    """A column name that may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def listed(names: Iterable[str]) -> str:
+    """Column names, quoted and separated by commas."""
+    return ", ".join(map(quoted, names))
+
+
+def literal(value: object) -> str:
+    """A Python value as a constant. Floats keep every bit and datetimes have no time zone."""
+    match value:
+        case None:
+            return "NULL"
+        case bool():
+            return str(value).upper()
+        case Integral():
+            return f"({int(value)})"
+        case Real():
+            return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+        case str():
+            # Spark would substitute ${...} even inside a string constant.
+            text = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007B")
+            return f"'{text}'"
+        case datetime():
+            return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"
+        case list() | tuple() | range():
+            return f"array({', '.join(map(literal, value))})"
+    raise TypeError(f"cannot write {type(value).__name__} as a constant")
+
+
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is then computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def value_named(names: str, values: str, name: str) -> str:
+    """The item of the array ``values`` at the place where ``names`` holds ``name``, else null."""
+    return f"get({values}, int(array_position({names}, {literal(name)})) - 1)"

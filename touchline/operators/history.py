@@ -1,0 +1,172 @@
+"""What came before each row in its group: counts, totals, means, maxima and recent values."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from touchline.functions.sql import listed, quoted
+from touchline.operators.frames import derive, project
+from touchline.operators.skew import hot_groups, join_lookup
+from touchline.sources.scratch import materialize
+
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+
+class History:
+    """Running figures over ordered groups, exact however large a group is.
+
+    Each figure method returns a SQL expression, and ``attach`` computes any mix of them at once::
+
+        season = History(by=["team_id", "season"], order=["kickoff"])
+        season.attach(matches, points=season.total("pts"), form=season.form("pts", 3))
+
+    Figures cover the earlier rows only, unless ``inclusive`` adds the row itself. ``order`` must
+    tell the rows of a group apart.
+
+    Ordinary groups take one window. A hot group is cut into consecutive slices that are windowed
+    side by side, and each slice then takes over the closing figures of those before it. Without
+    ``by``, the whole table is one hot group.
+    """
+
+    def __init__(self, by: Sequence[str], order: Sequence[str]):
+        self._by = list(by)
+        self._order = list(order)
+        self._names: dict[str, str] = {}
+        self._summed: dict[str, str] = {}
+        self._maximised: dict[str, str] = {}
+        self._depths: dict[str, int] = {}
+
+    def rows_before(self) -> str:
+        """The number of earlier rows."""
+        return "_before"
+
+    def rows_after(self) -> str:
+        """The number of later rows."""
+        return "(_size - _before - 1)"
+
+    def number(self) -> str:
+        """The row's place in its group, from 1."""
+        return "(_before + 1)"
+
+    def total(self, value: str, inclusive: bool = False) -> str:
+        """The running sum, to which nulls add 0."""
+        name = self._summed.setdefault(value, f"{self._name(value)}_sum")
+        own = f" + coalesce({value}, 0)" if inclusive else ""
+        return f"(coalesce({name}, 0){own})"
+
+    def mean(self, value: str, inclusive: bool = False) -> str:
+        """The running sum divided by the number of rows, known or not; 0 over no rows."""
+        rows = self.number() if inclusive else f"greatest({self.rows_before()}, 1)"
+        return f"({self.total(value, inclusive)} / {rows})"
+
+    def maximum(self, value: str) -> str:
+        """The largest earlier value that is not null, else null."""
+        return self._maximised.setdefault(value, f"{self._name(value)}_max")
+
+    def previous(self, value: str, steps: int = 1) -> str:
+        """The value that many rows back, else null."""
+        if steps == 0:
+            return value
+        self._depths[value] = max(steps, self._depths.get(value, 0))
+        return f"{self._name(value)}_back{steps}"
+
+    def recent(self, value: str, count: int, inclusive: bool = False) -> list[str]:
+        """The last ``count`` values, latest first, with nulls where the group has fewer."""
+        if count < 1:
+            raise ValueError(f"count must be at least 1, not {count}")
+        first = 0 if inclusive else 1
+        return [self.previous(value, steps) for steps in range(first, first + count)]
+
+    def recent_total(self, value: str, count: int, inclusive: bool = False) -> str:
+        """The sum of the last ``count`` values. A null adds 0 but takes its place among them."""
+        values = self.recent(value, count, inclusive)
+        return "(" + " + ".join(f"coalesce({item}, 0L)" for item in values) + ")"
+
+    def form(self, value: str, count: int, inclusive: bool = False) -> str:
+        """The sum of the last ``count`` values divided by ``count``, even if there are fewer."""
+        return f"({self.recent_total(value, count, inclusive)} / {count})"
+
+    def attach(self, df: DataFrame, /, **figures: str) -> DataFrame:
+        """Add one column per expression built from this object's figures."""
+        if not self._by:
+            rows = self._in_slices(derive(df, _group="0"), ["_group"])
+        elif (hot := hot_groups(df, self._by)) is None:
+            rows = self._in_windows(df, self._by)
+        else:
+            ordinary = self._in_windows(join_lookup(df, hot, self._by, "left_anti"), self._by)
+            sliced = self._in_slices(join_lookup(df, hot, self._by, "left_semi"), self._by)
+            rows = ordinary.unionByName(project(sliced, *ordinary.columns))
+        return project(rows, *(name for name in df.columns if name not in figures), **figures)
+
+    def _name(self, value: str) -> str:
+        return self._names.setdefault(value, f"_value{len(self._names)}")
+
+    def _in_windows(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
+        window = f"PARTITION BY {listed(by)} ORDER BY {listed(self._order)}"
+        columns = {
+            "_before": f"row_number() OVER ({window}) - 1L",
+            "_size": f"count(*) OVER ({window} {_ALL})",
+        }
+        for value, name in self._summed.items():
+            columns[name] = f"sum({value}) OVER ({window} {_EARLIER})"
+        for value, name in self._maximised.items():
+            columns[name] = f"max({value}) OVER ({window} {_EARLIER})"
+        for value, depth in self._depths.items():
+            for steps in range(1, depth + 1):
+                columns[self.previous(value, steps)] = f"lag({value}, {steps}) OVER ({window})"
+        return df.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
+
+    def _in_slices(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
+        # Range bounds come from a sample, so the slices are written down before being read twice.
+        ranges = df.repartitionByRange(*map(quoted, [*by, *self._order]))
+        slices = materialize(derive(ranges, _slice="spark_partition_id()"), "slices")
+        keys = [*by, "_slice"]
+        local = self._in_windows(slices, keys)
+
+        # Each border between two ranges cuts one group at most: under two rows per range.
+        carried = F.broadcast(self._carried(local, by))
+        merged = {
+            "_before": "_before + coalesce(_before_carried, 0)",
+            "_size": "coalesce(_size_carried, _size)",
+        }
+        for name in self._summed.values():
+            merged[name] = f"coalesce({name}_carried, 0) + coalesce({name}, 0)"
+        for name in self._maximised.values():
+            merged[name] = f"greatest({name}_carried, {name})"
+        for value, depth in self._depths.items():
+            for steps in range(1, depth + 1):
+                name = self.previous(value, steps)
+                from_tail = f"get({self._name(value)}_tail_carried, int({steps} - _before - 1))"
+                merged[name] = f"if(_before >= {steps}, {name}, {from_tail})"
+        return derive(join_lookup(local, carried, keys, "left"), **merged)
+
+    def _carried(self, local: DataFrame, by: Sequence[str]) -> DataFrame:
+        """What each slice of a cut group takes over from the slices before it."""
+        window = f"PARTITION BY {listed(by)} ORDER BY _slice"
+        columns = {
+            "_before_carried": f"sum(_size) OVER ({window} {_EARLIER})",
+            "_size_carried": f"sum(_size) OVER ({window} {_ALL})",
+        }
+        for value, name in self._summed.items():
+            closing = self.total(value, inclusive=True)
+            columns[f"{name}_carried"] = f"sum({closing}) OVER ({window} {_EARLIER})"
+        for value, name in self._maximised.items():
+            closing = f"greatest({name}, {value})"
+            columns[f"{name}_carried"] = f"max({closing}) OVER ({window} {_EARLIER})"
+        for value, depth in self._depths.items():
+            values = ", ".join(self.recent(value, depth, inclusive=True))
+            tail = f"slice(array({values}), 1, int(least({depth}, _size)))"
+            frame = f"ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING"
+            tails = f"collect_list({tail}) OVER ({window} {frame})"
+            columns[f"{self._name(value)}_tail_carried"] = f"flatten(reverse({tails}))"
+        closing_rows = local.where(f"{self.rows_after()} = 0")
+        carried = project(closing_rows, *by, "_slice", "_size", **columns)
+        return carried.where("_size_carried > _size").drop("_size")
+
+
+def with_row_index(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 0, without gaps, in the given order."""
+    everything = History(by=[], order=order)
+    return everything.attach(df, **{name: everything.rows_before()})
