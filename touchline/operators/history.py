@@ -1,13 +1,14 @@
 """What came before each row in its group: counts, totals, means, maxima and recent values."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.sql import listed, quoted
-from touchline.operators.frames import derive, project
-from touchline.operators.skew import hot_groups, join_lookup
+from touchline.operators.frames import aggregate, derive, project
+from touchline.operators.skew import join_lookup, per_group
 from touchline.sources.scratch import materialize
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -90,14 +91,12 @@ class History:
 
     def attach(self, df: DataFrame, /, **figures: str) -> DataFrame:
         """Add one column per expression built from this object's figures."""
-        if not self._by:
-            rows = self._in_slices(derive(df, _group="0"), ["_group"])
-        elif (hot := hot_groups(df, self._by)) is None:
-            rows = self._in_windows(df, self._by)
+        if self._by:
+            ordinary = partial(self._in_windows, by=self._by)
+            hot = partial(self._in_slices, by=self._by)
+            rows = per_group(df, self._by, ordinary, hot)
         else:
-            ordinary = self._in_windows(join_lookup(df, hot, self._by, "left_anti"), self._by)
-            sliced = self._in_slices(join_lookup(df, hot, self._by, "left_semi"), self._by)
-            rows = ordinary.unionByName(project(sliced, *ordinary.columns))
+            rows = self._in_slices(derive(df, _group="0"), ["_group"])
         return project(rows, *(name for name in df.columns if name not in figures), **figures)
 
     def _name(self, value: str) -> str:
@@ -145,25 +144,27 @@ class History:
     def _carried(self, local: DataFrame, by: Sequence[str]) -> DataFrame:
         """What each slice of a cut group takes over from the slices before it."""
         window = f"PARTITION BY {listed(by)} ORDER BY _slice"
-        columns = {
-            "_before_carried": f"sum(_size) OVER ({window} {_EARLIER})",
-            "_size_carried": f"sum(_size) OVER ({window} {_ALL})",
+        closing = {"_rows": "count(*)"}
+        carried = {
+            "_before_carried": f"sum(_rows) OVER ({window} {_EARLIER})",
+            "_size_carried": f"sum(_rows) OVER ({window} {_ALL})",
         }
-        for value, name in self._summed.items():
-            closing = self.total(value, inclusive=True)
-            columns[f"{name}_carried"] = f"sum({closing}) OVER ({window} {_EARLIER})"
-        for value, name in self._maximised.items():
-            closing = f"greatest({name}, {value})"
-            columns[f"{name}_carried"] = f"max({closing}) OVER ({window} {_EARLIER})"
+        for function, names in (("sum", self._summed), ("max", self._maximised)):
+            for value, name in names.items():
+                closing[name] = f"{function}({value})"
+                carried[f"{name}_carried"] = f"{function}({name}) OVER ({window} {_EARLIER})"
         for value, depth in self._depths.items():
+            tail = f"{self._name(value)}_tail"
             values = ", ".join(self.recent(value, depth, inclusive=True))
-            tail = f"slice(array({values}), 1, int(least({depth}, _size)))"
+            known = f"slice(array({values}), 1, int(least({depth}, _size)))"
+            closing[tail] = f"max_by({known}, _before)"
+            # No slice is empty, so as many slices as values always reach back far enough.
             frame = f"ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING"
             tails = f"collect_list({tail}) OVER ({window} {frame})"
-            columns[f"{self._name(value)}_tail_carried"] = f"flatten(reverse({tails}))"
-        closing_rows = local.where(f"{self.rows_after()} = 0")
-        carried = project(closing_rows, *by, "_slice", "_size", **columns)
-        return carried.where("_size_carried > _size").drop("_size")
+            carried[f"{tail}_carried"] = f"flatten(reverse({tails}))"
+        keys = [*by, "_slice"]
+        slices = project(aggregate(local, keys, **closing), *keys, "_rows", **carried)
+        return slices.where("_size_carried > _rows").drop("_rows")
 
 
 def with_row_index(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -1,33 +1,40 @@
 """Tools for tables in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.sql import quoted
-from touchline.operators.frames import aggregate
+from touchline.functions.sql import listed, quoted
+from touchline.operators.frames import aggregate, derive, project
 from touchline.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.touchline.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 1_000_000
+DEFAULT_MAX_GROUP_ROWS = 250_000
 
-# Stored size of a typical row. It only decides whether groups are worth counting.
-_BYTES_PER_ROW = 16
+# Stored size of a typical row. It only steers the choice between plans that give the same rows.
+_BYTES_PER_ROW = 32
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def max_group_rows(df: DataFrame) -> int:
-    """The most rows of one group that a single task is asked to put in order."""
+    """The most rows of one group that a single task is asked to take."""
     return int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether all that the table reads is, by file size, about as much as one group may hold."""
+    """Whether each source of the table is, by file size, no more than one group may hold."""
     if df.isStreaming:
         return False
+    limit = max_group_rows(df) * _BYTES_PER_ROW
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return size <= max_group_rows(df) * _BYTES_PER_ROW
+    return all(sources.apply(i).stats().sizeInBytes() <= limit for i in range(sources.size()))
+
+
+def reusable(df: DataFrame, label: str) -> DataFrame:
+    """A table that will be read more than once: written down, unless recomputing it is cheaper."""
+    return df if is_small(df) else materialize(df, label)
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
@@ -46,6 +53,41 @@ def hot_groups(df: DataFrame, by: Sequence[str]) -> DataFrame | None:
     return None if hot.isEmpty() else hot
 
 
+def per_group(df: DataFrame, by: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
+    """Apply one step to the groups that fit a task, and its spread-out equivalent to the rest.
+
+    The hot keys are a written table, which Spark broadcasts only if its files are small.
+    """
+    keys = hot_groups(df, by)
+    if keys is None:
+        return ordinary(df)
+    most = ordinary(join_lookup(df, keys, by, "left_anti"))
+    rest = hot(join_lookup(df, keys, by, "left_semi"))
+    return most.unionByName(project(rest, *most.columns))
+
+
+def with_group_aggregates(
+    df: DataFrame, by: Sequence[str], /, drop_copies: bool = False, **aggregates: str
+) -> DataFrame:
+    """Add to every row some SQL aggregates of its group, after dropping copies if asked to.
+
+    Ordinary groups do all of it in one shuffle, which later steps on the same keys can reuse.
+    Hot groups are aggregated in parts and joined back.
+    """
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.distinct() if drop_copies else rows
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        over = {name: f"{sql} OVER (PARTITION BY {listed(by)})" for name, sql in aggregates.items()}
+        return derive(once(rows.repartition(*map(quoted, by))), **over)
+
+    def in_parts(rows: DataFrame) -> DataFrame:
+        return join_lookup(once(rows), aggregate(once(rows), by, **aggregates), by)
+
+    return per_group(df, by, in_one_task, in_parts)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators.frames import aggregate, derive, project
 from touchline.operators.history import History
 from touchline.operators.pairs import with_counterpart
-from touchline.operators.skew import join_lookup
+from touchline.operators.skew import join_lookup, reusable
 from touchline.plans.features.history import RECENT_MATCHES
 from touchline.plans.results.cleaning import read_matches
-from touchline.plans.rosters.matches import with_match_date
+from touchline.plans.rosters.matches import match_sides
 from touchline.schemas import MATCH_KEY
 from touchline.sources.tables import read_table
 
@@ -21,10 +21,8 @@ def with_match_id(matches: DataFrame, rosters: DataFrame) -> DataFrame:
     Rows without such ``candidates`` stay, with a null ``match_id``. Rows never multiply.
     """
     team_day = ["team_id", "match_date"]
-    sides = project(rosters.where("team_id IS NOT NULL"), "match_id", "team_id").distinct()
-    days = aggregate(
-        with_match_date(sides, rosters), team_day, match_id="max(match_id)", candidates="count(*)"
-    )
+    sides = match_sides(rosters).where("match_date IS NOT NULL")
+    days = aggregate(sides, team_day, match_id="max(match_id)", candidates="count(*)")
     linked = join_lookup(matches, days, team_day, "left")
     return derive(linked, candidates="coalesce(candidates, 0)")
 
@@ -60,5 +58,6 @@ def head_to_head_points(
         "n_points": rivalry.recent_total("pts", count),
         "last_meeting": rivalry.previous("kickoff"),
     }
-    meetings = read_paired_matches(spark, data_dir).where("opponent_id IS NOT NULL")
+    paired = read_paired_matches(spark, data_dir).where("opponent_id IS NOT NULL")
+    meetings = reusable(project(paired, *MATCH_KEY, "opponent_id", "pts"), "meetings")
     return project(rivalry.attach(meetings, **figures), *MATCH_KEY, "opponent_id", *figures)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.frames import project
 from touchline.operators.history import with_row_index
-from touchline.operators.skew import is_small
+from touchline.operators.skew import is_small, reusable
 from touchline.plans.results.cleaning import read_matches
 from touchline.schemas import MATCH_KEY, TEAM_ROW
 from touchline.sources.scratch import output_folder
@@ -30,7 +30,7 @@ def export_chronological(
     details = ["match_date", "league", "team", "h_a", "scored", "missed", "pts"]
     rows = project(read_matches(spark, data_dir), *MATCH_KEY, *details)
     numbered = with_row_index(rows, ["kickoff", "team_id"], "row_no")
-    table = project(numbered, *MATCH_KEY, "row_no", *details)
+    table = reusable(project(numbered, *MATCH_KEY, "row_no", *details), "chronological")
     write_csv(table.orderBy("row_no"), f"{output_folder(spark, output_dir)}/chronological")
     return table
 

@@ -10,7 +10,7 @@ from touchline.plans.results.cleaning import with_calendar
 from touchline.schemas import MATCH_KEY, TEAM_ROW
 from touchline.sources import raw_folder
 from touchline.sources.league_pages import history_entries, team_pages
-from touchline.sources.scratch import materialize, output_folder, scratch_path
+from touchline.sources.scratch import output_folder, scratch_path
 from touchline.sources.tables import read_table, save_csv, write_csv
 
 
@@ -23,11 +23,7 @@ def process_folder(
     """
     lines = within(raw_folder.read_team_folder(spark, raw_dir), league=leagues)
     newest = latest(lines.where("kickoff IS NOT NULL"), MATCH_KEY, ["file_path", "line_index"])
-    # Linking reads the rosters more than once, and CSV should be parsed only once.
-    sightings = project(
-        raw_folder.read_roster_file(spark, raw_dir), "match_id", "team_id", "date_text"
-    )
-    rosters = materialize(sightings.distinct(), "roster-sightings")
+    rosters = raw_folder.read_roster_file(spark, raw_dir)
     return save_csv(match_features(with_calendar(newest), rosters), output_path)
 
 

@@ -4,28 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.dates import as_match_day, season_of
 from touchline.operators.frames import aggregate, derive, last_rows, latest, only_finite, project
-from touchline.operators.skew import join_lookup
+from touchline.operators.skew import reusable, with_group_aggregates
 from touchline.schemas import ROSTERS
 from touchline.sources.tables import read_table
 
+# The columns by which a roster row shows that a team played a match on a day.
+SIGHTING = {name: ROSTERS[name] for name in ("match_id", "team_id", "date_text")}
+
 
 def appearances(rosters: DataFrame, *columns: str) -> DataFrame:
     """Some columns of each roster row, once. Rows with the same ``roster_id`` are copies."""
     return project(rosters, "roster_id", *columns).distinct()
 
 
-def match_dates(rosters: DataFrame) -> DataFrame:
-    """Each match's ``match_date``: the earliest readable date on any of its rows, else null."""
-    spellings = project(rosters, "match_id", "date_text").distinct()
-    days = project(spellings, "match_id", day=as_match_day("date_text"))
-    # Under a plain min, Spark would drop the distinct and parse the date of every player's row.
-    return aggregate(days, ["match_id"], match_date="min_by(day, day)")
+def _with_match_date(rows: DataFrame) -> DataFrame:
+    """Distinct rows with the earliest readable date on any row of their match, else null."""
+    earliest = f"min({as_match_day('date_text')})"
+    dated = with_group_aggregates(rows, ["match_id"], drop_copies=True, match_date=earliest)
+    return dated.drop("date_text")
+
 
+def dated_appearances(rosters: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of each roster row, once, with ``match_id``, ``match_date`` and ``season``."""
+    rows = project(rosters, "roster_id", "match_id", "date_text", *columns)
+    return derive(_with_match_date(only_finite(rows)), season=season_of("match_date"))
 
-def with_match_date(rows: DataFrame, rosters: DataFrame) -> DataFrame:
-    """The rows whose match has a date, with its ``match_date`` and ``season``."""
-    dates = match_dates(rosters).where("match_date IS NOT NULL")
-    return derive(join_lookup(rows, dates, ["match_id"]), season=season_of("match_date"))
+
+def match_sides(rosters: DataFrame) -> DataFrame:
+    """One row per match and team that it lists, with the ``match_date``."""
+    # A side's players all say the same, so they are reduced before any shuffle or date parsing.
+    sightings = reusable(project(rosters, *SIGHTING).distinct(), "sightings")
+    return _with_match_date(sightings).where("team_id IS NOT NULL").distinct()
 
 
 def high_water_mark(rosters: DataFrame) -> int:
@@ -35,12 +44,11 @@ def high_water_mark(rosters: DataFrame) -> int:
 
 def match_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per match and team of the rosters, with the match's date and number of teams."""
-    rosters = read_table(spark, data_dir, "rosters")
-    listed = appearances(rosters.where("team_id IS NOT NULL"), "match_id", "team_id")
-    sides = aggregate(listed, ["match_id", "team_id"], n_rows="count(*)")
-    teams = aggregate(rosters, ["match_id"], n_teams="count(DISTINCT team_id)")
-    dated = join_lookup(sides, match_dates(rosters).join(teams, "match_id"), ["match_id"])
-    return project(dated, "match_id", "team_id", "match_date", "n_rows", "n_teams")
+    rows = dated_appearances(read_table(spark, data_dir, "rosters"), "team_id")
+    sides = aggregate(
+        rows.where("team_id IS NOT NULL"), ["match_id", "team_id", "match_date"], n_rows="count(*)"
+    )
+    return with_group_aggregates(reusable(sides, "sides"), ["match_id"], n_teams="count(*)")
 
 
 def last_roster_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

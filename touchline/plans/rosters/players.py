@@ -3,28 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.numbers import total
-from touchline.operators.frames import aggregate, only_finite, project
+from touchline.operators.frames import aggregate, derive, project
 from touchline.operators.history import History
+from touchline.operators.skew import reusable
 from touchline.plans.features.history import FORM_LENGTH
-from touchline.plans.rosters.matches import appearances, with_match_date
+from touchline.plans.rosters.matches import dated_appearances
 from touchline.sources.tables import read_table
 
 _MATCH_ORDER = ["match_date", "match_id"]
 
 
-def _output_per_match(rosters: DataFrame, by: list[str], measures: list[str]) -> DataFrame:
+def _output_per_match(rows: DataFrame, by: list[str], measures: list[str]) -> DataFrame:
     """Measures summed per dated match. One id stands in for all unlisted players, so it repeats."""
-    rows = only_finite(appearances(rosters, "match_id", *by, *measures))
-    sums = aggregate(rows, ["match_id", *by], **{name: total(name) for name in measures})
-    return with_match_date(sums, rosters)
+    sums = {name: total(name) for name in measures}
+    output = aggregate(rows.where("match_date IS NOT NULL"), [*_MATCH_ORDER, "season", *by], **sums)
+    return reusable(output, "player-matches")
 
 
 def leading_totals(rosters: DataFrame) -> DataFrame:
     """Per dated match and team, the highest season totals that any one player brought into it."""
-    output = _output_per_match(rosters, ["team_id", "player_id"], ["goals", "assists"])
+    rows = dated_appearances(rosters, "team_id", "player_id", "goals", "assists")
+    # Most appearances change no total. They shrink to one nameless row, which keeps their match.
+    contributions = derive(
+        rows.where("team_id IS NOT NULL"),
+        player_id="if(goals != 0 OR assists != 0, player_id, NULL)",
+    )
     player = History(["team_id", "season", "player_id"], _MATCH_ORDER)
     running = player.attach(
-        output.where("team_id IS NOT NULL"),
+        _output_per_match(contributions, ["team_id", "player_id"], ["goals", "assists"]),
         goals_so_far=player.total("goals", inclusive=True),
         assists_so_far=player.total("assists", inclusive=True),
     )
@@ -57,12 +63,13 @@ def player_prematch_history(spark: SparkSession, data_dir: str) -> DataFrame:
     The stand-in for unlisted players appears in most matches; ``History`` cuts its seasons up.
     """
     measures = ["minutes", "goals", "assists", "xg"]
-    output = _output_per_match(read_table(spark, data_dir, "rosters"), ["player_id"], measures)
+    played = dated_appearances(read_table(spark, data_dir, "rosters"), "player_id", *measures)
+    output = _output_per_match(played.where("player_id IS NOT NULL"), ["player_id"], measures)
     season = History(["player_id", "season"], _MATCH_ORDER)
     figures = {
         "prior_matches": season.rows_before(),
         **{f"prior_{name}": season.total(name) for name in measures},
         "form_goals": season.form("goals", FORM_LENGTH),
     }
-    rows = season.attach(output.where("player_id IS NOT NULL"), **figures)
+    rows = season.attach(output, **figures)
     return project(rows, "player_id", "match_id", "season", *figures)

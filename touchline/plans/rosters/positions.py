@@ -7,8 +7,8 @@ from touchline.functions.football import base_position
 from touchline.functions.numbers import total
 from touchline.operators.chains import chain_ends
 from touchline.operators.encoding import indicator_table, with_indicator_indexes
-from touchline.operators.frames import aggregate, derive, only_finite, project
-from touchline.plans.rosters.matches import appearances, with_match_date
+from touchline.operators.frames import aggregate, derive, project
+from touchline.plans.rosters.matches import appearances, dated_appearances
 from touchline.sources.scratch import output_folder
 from touchline.sources.tables import read_table, save_parquet
 
@@ -33,12 +33,10 @@ def map_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_group_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playing time and attacking output per team, season and position group."""
     rosters = read_table(spark, data_dir, "rosters")
-    rows = appearances(
-        rosters.where("team_id IS NOT NULL"), "match_id", "team_id", "position", *OUTPUT_MEASURES
-    )
-    grouped = with_macro_position(only_finite(rows), read_table(spark, data_dir, "position_codes"))
+    rows = dated_appearances(rosters, "team_id", "position", *OUTPUT_MEASURES)
+    placed = rows.where("team_id IS NOT NULL AND match_date IS NOT NULL")
     return aggregate(
-        with_match_date(grouped, rosters),
+        with_macro_position(placed, read_table(spark, data_dir, "position_codes")),
         ["team_id", "season", "macro_position"],
         appearances="count(*)",
         **{name: total(name) for name in OUTPUT_MEASURES},

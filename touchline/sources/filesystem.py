@@ -1,6 +1,5 @@
 """Folder operations through Spark's own file system client, so any path that Spark reads works."""
 
-from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -35,14 +34,6 @@ class Location:
         """The names that Spark does not hide when it reads this folder."""
         return [name for name in self.names() if not name.startswith(("_", "."))]
 
-    def data_files(self, depth: int = 0) -> Iterator[str]:
-        """Relative paths of the data files that lie ``depth`` folders down."""
-        for name in self.data_names():
-            if depth == 0:
-                yield name
-            else:
-                yield from (f"{name}/{rest}" for rest in (self / name).data_files(depth - 1))
-
     def file_count(self) -> int:
         return self._system.getContentSummary(self._path).getFileCount()
 
@@ -68,10 +59,16 @@ class Location:
         finally:
             stream.close()
 
-    def move_to(self, target: "Location") -> None:
-        self._system.mkdirs(target._path.getParent())
-        if not self._system.rename(self._path, target._path):
-            raise OSError(f"could not move {self.path} to {target.path}")
+    def move_data_into(self, folder: "Location") -> None:
+        """Move this folder's data into another, merging subfolders of the same name."""
+        present = set(folder.names())
+        for name in self.data_names():
+            source, target = self / name, folder / name
+            if name not in present:
+                if not self._system.rename(source._path, target._path):
+                    raise OSError(f"could not move {source.path} to {target.path}")
+            elif self._system.getFileStatus(source._path).isDirectory():
+                source.move_data_into(target)
 
 
 class WorkFolder(Location):

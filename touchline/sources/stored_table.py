@@ -99,9 +99,7 @@ class StoredTable:
     def _publish(self, staged: Location, kind: str) -> None:
         """Bring a staged change into the table. Repeating any part of this does no harm."""
         if kind == _APPEND:
-            table = Location(self.spark, self.path)
-            for file in staged.data_files(depth=len(self.partition_by)):
-                (staged / file).move_to(table / file)
+            staged.move_data_into(Location(self.spark, self.path))
         else:
             for name in staged.data_names():
                 rows = read_parquet(self.spark, (staged / name).path, self.schema)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.operators.frames import derive, project, stack
 from touchline.operators.skew import join_lookup
 from touchline.plans.features.linking import with_match_id
+from touchline.plans.rosters.matches import SIGHTING
 from touchline.schemas import MATCH_KEY
 from touchline.sources.scratch import output_folder
 from touchline.streaming.keyed_table import KeyedTable
@@ -14,7 +15,6 @@ from touchline.streaming.runner import replay, start
 LINK = {"team_id": "bigint", "kickoff": "timestamp_ntz", "pts": "int", "match_id": "bigint"}
 
 _RESULT = {"team_id": "bigint", "kickoff": "timestamp_ntz", "row_id": "bigint", "pts": "int"}
-_SIGHTING = {"match_id": "bigint", "team_id": "bigint", "date_text": "string"}
 
 
 def links_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -37,13 +37,13 @@ def start_match_linking(
     """
     spark = loads.sparkSession
     results = KeyedTable(spark, f"{folder}/results", _RESULT, MATCH_KEY, ["row_id"])
-    sightings = KeyedTable(spark, f"{folder}/sightings", _SIGHTING, list(_SIGHTING))
+    sightings = KeyedTable(spark, f"{folder}/sightings", SIGHTING, list(SIGHTING))
     links = links_table(spark, folder)
 
     def apply(batch: DataFrame) -> None:
         new_results = results.upsert(batch.where("row_id IS NOT NULL"))
         new_sightings = sightings.upsert(
-            project(batch.where("match_id IS NOT NULL"), *_SIGHTING).distinct()
+            project(batch.where("match_id IS NOT NULL"), *SIGHTING).distinct()
         )
         seen = sightings.versions()
         named = stack(new_results, _sharing(seen, new_sightings, "match_id"))
@@ -57,7 +57,7 @@ def start_match_linking(
         links.upsert(join_lookup(fresh, links.read(of_named_teams), list(LINK), "left_anti"))
 
     arrivals = stack(
-        project(loads.where("kickoff IS NOT NULL"), *_RESULT), project(rosters, *_SIGHTING)
+        project(loads.where("kickoff IS NOT NULL"), *_RESULT), project(rosters, *SIGHTING)
     )
     return start(arrivals, apply, folder, interval)
 
