@@ -1,5 +1 @@
-"""Scalar building blocks, all made of Spark's built-in functions.
-
-Each takes Spark SQL expressions as text and returns one, for use in ``selectExpr``, ``where``
-or ``pyspark.sql.functions.expr``. Text reaches Spark in one call however wide the table is.
-"""
+"""Column expressions, all made of Spark's built-in functions."""

@@ -1,33 +1,59 @@
 """Match days, kickoffs and seasons. Nothing here depends on the session's time zone."""
 
-from touchline.functions.sql import literal
+from collections.abc import Iterable
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from touchline.functions.columns import ColumnOrName, column
 
 SEASON_START_MONTH = 8
 
 # Month names as match pages abbreviate them.
-_MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+_MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+_ISO_DAY = r"^\d{4}-\d\d-\d\d\z"
+_NAMED_DAY = r"^[A-Za-z]{3} \d\d \d{4}\z"
+_KICKOFF = r"^\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
 
-_ISO_DAY = literal(r"^\d{4}-\d\d-\d\d\z")
-_NAMED_DAY = literal(r"^[A-Za-z]{3} \d\d \d{4}\z")
-_KICKOFF = literal(r"^\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z")
 
+def local_time(moment: datetime) -> Column:
+    """A constant without a time zone. ``lit`` would attach that of the machine."""
+    return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
-def season_of(day: str, start_month: int = SEASON_START_MONTH) -> str:
+
+def season_of(day: ColumnOrName, start_month: int = SEASON_START_MONTH) -> Column:
     """The year in which the season of a date or timestamp began."""
-    return f"(year({day}) - int(month({day}) < {literal(start_month)}))"
+    return F.year(day) - (F.month(day) < start_month).cast("int")
+
 
+def in_seasons(
+    moment: ColumnOrName, seasons: Iterable[int], start_month: int = SEASON_START_MONTH
+) -> Column:
+    """Whether a time lies in one of the seasons, as ranges that a Parquet scan can skip by."""
+    moment, inside = column(moment), F.lit(False)
+    for season in seasons:
+        start, end = (local_time(datetime(year, start_month, 1)) for year in (season, season + 1))
+        inside |= (moment >= start) & (moment < end)
+    return inside
 
-def as_kickoff(text: str) -> str:
+
+def hour_start(moment: ColumnOrName) -> Column:
+    """The beginning of the clock hour. ``date_trunc`` would skip hours in some time zones."""
+    midnight = column(moment).cast("date").cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(hours=F.hour(moment))
+
+
+def as_kickoff(text: ColumnOrName) -> Column:
     """A time written ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` (midnight), else null."""
-    return f"CASE WHEN {text} RLIKE {_KICKOFF} THEN try_cast({text} AS timestamp_ntz) END"
-
-
-def as_match_day(text: str) -> str:
-    """A real date written ``Aug 08 2020`` or ``2020-08-08``, spaces around it aside, else null."""
-    day = f"trim({text})"
-    month = f"array_position({literal(_MONTHS)}, lower(substr({day}, 1, 3)))"
-    return f"""try_cast(CASE
-        WHEN {day} RLIKE {_NAMED_DAY}
-            THEN concat_ws('-', substr({day}, 8, 4), string({month}), substr({day}, 5, 2))
-        WHEN {day} RLIKE {_ISO_DAY} THEN {day}
-    END AS date)"""
+    text = column(text)
+    return F.when(text.rlike(_KICKOFF), text.try_cast("timestamp_ntz"))
+
+
+def as_match_day(text: ColumnOrName) -> Column:
+    """A real date written ``Aug 08 2020`` or ``2020-08-08``, outer spaces aside, else null."""
+    day = F.trim(text)
+    month = F.array_position(F.lit(_MONTHS), F.lower(day.substr(1, 3))).cast("string")
+    reordered = F.concat_ws("-", day.substr(8, 4), month, day.substr(5, 2))
+    return F.when(day.rlike(_NAMED_DAY), reordered).when(day.rlike(_ISO_DAY), day).try_cast("date")

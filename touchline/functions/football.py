@@ -1,41 +1,47 @@
 """Sides, results, labels and positions."""
 
-from touchline.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from touchline.functions.columns import ColumnOrName, column
 
 DRAW_MARGIN = 0.5
 WIN_LABEL = 2
 
+# The two indicators by which every model sees the side, and the value of h_a that sets each.
+SIDE_FLAGS = {"h_a_a": "a", "h_a_h": "h"}
+
 
-def side_flag(side: str, h_a: str = "h_a") -> str:
+def side_flag(side: str, h_a: ColumnOrName = "h_a") -> Column:
     """1 if the team played on exactly that side, ``h`` or ``a``, and 0 otherwise, also for null."""
-    return f"int({h_a} <=> {literal(side)})"
+    return column(h_a).eqNullSafe(side).cast("int")
 
 
-# The two indicators by which every model sees the side. An unknown side gives two zeros.
-SIDE_FLAGS = {"h_a_a": side_flag("a"), "h_a_h": side_flag("h")}
+def side_flags() -> dict[str, Column]:
+    """Both side indicators by name. An unknown side gives two zeros."""
+    return {name: side_flag(side) for name, side in SIDE_FLAGS.items()}
 
 
-def other_side(h_a: str = "h_a") -> str:
+def other_side(h_a: ColumnOrName = "h_a") -> Column:
     """Home for away and away for home. Any other value stays as it is."""
-    return f"CASE {h_a} WHEN 'h' THEN 'a' WHEN 'a' THEN 'h' ELSE {h_a} END"
+    h_a = column(h_a)
+    return F.when(h_a == "h", "a").when(h_a == "a", "h").otherwise(h_a)
 
 
-def outcome_label(points: str = "pts", cap: int = WIN_LABEL) -> str:
+def outcome_label(points: ColumnOrName = "pts", cap: int = WIN_LABEL) -> Column:
     """Points as a class: 0 loss, 1 draw, 2 win. Null and negative points have no class."""
-    return f"CASE WHEN {points} >= 0 THEN least({points}, {literal(cap)}) END"
+    points = column(points)
+    return F.when(points >= 0, F.least(points, F.lit(cap)))
 
 
-def result_of_margin(goals_for: str, goals_against: str, margin: float = DRAW_MARGIN) -> str:
+def result_of_margin(
+    goals_for: ColumnOrName, goals_against: ColumnOrName, margin: float = DRAW_MARGIN
+) -> Column:
     """``w`` or ``l`` if one side leads by more than the margin, else ``d``. Null stays null."""
-    lead = f"double({goals_for}) - double({goals_against})"
-    return f"""CASE
-        WHEN {lead} > {literal(margin)} THEN 'w'
-        WHEN {lead} < {literal(-margin)} THEN 'l'
-        WHEN {lead} IS NOT NULL THEN 'd'
-    END"""
+    lead = column(goals_for).cast("double") - column(goals_against)
+    return F.when(lead > margin, "w").when(lead < -margin, "l").when(lead.isNotNull(), "d")
 
 
-def base_position(position: str = "position") -> str:
+def base_position(position: ColumnOrName = "position") -> Column:
     """A position code without the one final ``R`` or ``L`` that names the flank."""
-    flank = literal(r"[RL]\z")
-    return f"regexp_replace({position}, {flank}, '')"
+    return F.regexp_replace(position, r"[RL]\z", "")

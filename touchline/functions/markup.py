@@ -1,90 +1,102 @@
-"""Elements and text of HTML that need not be well-formed XML."""
+"""Elements and text of HTML that need not be well-formed XML.
+
+The patterns use possessive quantifiers, so a long page neither backtracks nor overflows the stack.
+"""
 
 import re
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from touchline.functions.sql import let, literal
+from touchline.functions.columns import ColumnOrName
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^=>]++|=)*+"""
+_EARLIER_ATTRIBUTES = r"""(?:"[^"]*+"|'[^']*+'|[^'">\s]++|\s)*?"""
 _ANY_TAG = rf"</?[A-Za-z!]{_ATTRIBUTES}(?:>|\z)"
 _HIDDEN = (
     r"(?s)<(?:!--.*?(?:-->|\z)"
     r"|(?i:(script|style)(?=[\s/>])(?:[^<]++|<(?!/\1))*+(?:</\1[^>]*+>)?))"
 )
-_OUTER_SPACE = r"(?U)^\s+|\s+\z"
+_OUTER_SPACE = r"(?U)^\s++|(?<!\s)\s++\z"
 
 # Apache Commons Text ships with Spark. It decodes numeric entities and those that HTML 4 names.
-_ENTITY_DECODER = "'org.apache.commons.text.StringEscapeUtils', 'unescapeHtml4'"
-
-
-def _name(tag: str) -> str:
-    return rf"(?i:{re.escape(tag)})(?=[\s/>])"
+_ENTITY_DECODER = ("org.apache.commons.text.StringEscapeUtils", "unescapeHtml4")
 
 
-def _start_tag(tag: str, css_class: str | None) -> str:
-    if css_class is None:
-        return f"<{_name(tag)}"
-    name = re.escape(css_class)
-    earlier_attributes = r"""(?:"[^"]*+"|'[^']*+'|[^'">\s]++|\s)*?"""
-    value = rf"""(?:"(?:[^"]*\s)?{name}[\s"]|'(?:[^']*\s)?{name}[\s']|{name}[\s>])"""
-    return rf"<{_name(tag)}(?={earlier_attributes}\s(?i:class)\s*=\s*{value})"
-
-
-def _cut_at(html: str, start: str) -> str:
-    pattern = rf"{start}(?:[^<]++|(?!{start})<)*+"
-    return f"regexp_extract_all({html}, {literal(pattern)}, 0)"
-
-
-def visible(html: str) -> str:
+def visible(html: ColumnOrName) -> Column:
     """The markup without comments, scripts and styles, whose content only looks like markup."""
-    return f"regexp_replace({html}, {literal(_HIDDEN)}, '')"
+    return F.regexp_replace(html, _HIDDEN, "")
 
 
-def sections(html: str, tag: str, css_class: str | None = None) -> str:
+def sections(html: ColumnOrName, tag: str, css_class: str | None = None) -> Column:
     """An array of the stretches that run from one such start tag up to the next, in page order."""
     return _cut_at(html, _start_tag(tag, css_class))
 
 
-def element(html: str, tag: str, css_class: str | None = None) -> str:
+def element(html: ColumnOrName, tag: str, css_class: str | None = None) -> Column:
     """The first such element, from its start tag up to its end tag, or null if there is none.
 
     Elements of the same name may nest to any depth. One left open runs to the end of the markup.
     """
-    from_start = literal(f"(?s){_start_tag(tag, css_class)}.*")
-    parts = _cut_at(f"regexp_extract({html}, {from_start}, 0)", f"</?{_name(tag)}")
-    return f"""aggregate(
-        {parts},
-        struct(0 AS depth, '' AS html),
-        (seen, part) -> CASE
-            WHEN seen.depth = 0 AND seen.html != '' THEN seen
-            WHEN NOT startswith(part, '</')
-                THEN struct(seen.depth + 1 AS depth, seen.html || part AS html)
-            ELSE struct(seen.depth - 1 AS depth, seen.html || if(seen.depth > 1, part, '') AS html)
-        END,
-        seen -> if(seen.html = '', NULL, seen.html)
-    )"""
-
-
-def after_end_tag(html: str, tag: str) -> str:
+    same_name = f"</?{_name(tag)}"
+    # This stops at the next tag of the same name, unless that one opens a nested element.
+    pattern = rf"(?s){_start_tag(tag, css_class)}{_up_to(same_name)}(?:<(?!/).*)?"
+
+    def take(seen: Column, part: Column) -> Column:
+        depth = seen.depth + F.when(part.startswith("</"), -1).otherwise(1)
+        html = F.concat_ws("", seen.html, F.when(depth > 0, part))
+        is_open = (seen.depth > 0) | seen.html.isNull()
+        return F.when(is_open, F.struct(depth.alias("depth"), html.alias("html"))).otherwise(seen)
+
+    parts = _cut_at(F.regexp_extract(html, pattern, 0), same_name)
+    nothing = F.expr("struct(0 AS depth, string(NULL) AS html)")
+    return F.aggregate(parts, nothing, take).html
+
+
+def after_end_tag(html: ColumnOrName, tag: str) -> Column:
     """What follows the first end tag of that name."""
-    pattern = literal(rf"(?s)</{_name(tag)}[^>]*+>(.*)")
-    return f"regexp_extract({html}, {pattern}, 1)"
+    return F.regexp_extract(html, rf"(?s)</{_name(tag)}[^>]*+>(.*)", 1)
 
 
-def attribute(html: str, name: str) -> str:
+def attribute(html: ColumnOrName, name: str) -> Column:
     """An attribute of the start tag that the markup begins with; empty if it has none."""
-    pattern = (
-        r"""^<(?:"[^"]*+"|'[^']*+'|[^'">\s]++|\s)*?"""
-        rf"""\s(?i:{re.escape(name)})\s*=\s*["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    )
-    return f"regexp_extract({html}, {literal(pattern)}, 1)"
+    value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+    pattern = rf"^<{_EARLIER_ATTRIBUTES}\s(?i:{re.escape(name)})\s*=\s*{value}"
+    return F.regexp_extract(html, pattern, 1)
 
 
-def text_of(html: str) -> str:
+def text_of(html: ColumnOrName) -> Column:
     """The text with tags removed, entities decoded and outer white space trimmed."""
-    decoded = f"try_reflect({_ENTITY_DECODER}, replace(plain, '&apos;', '&#39;'))"
-    text = let(
-        "plain",
-        f"regexp_replace({html}, {literal(_ANY_TAG)}, '')",
-        f"if(contains(plain, '&'), coalesce({decoded}, plain), plain)",
-    )
-    return f"regexp_replace({text}, {literal(_OUTER_SPACE)}, '')"
+
+    def decode(plain: Column) -> Column:
+        respelled = F.replace(plain, F.lit("&apos;"), F.lit("&#39;"))
+        decoded = F.try_reflect(*map(F.lit, _ENTITY_DECODER), respelled)
+        return F.coalesce(F.when(plain.contains("&"), decoded), plain)
+
+    text = _computed_once(F.regexp_replace(html, _ANY_TAG, ""), decode)
+    return F.regexp_replace(text, _OUTER_SPACE, "")
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    return F.transform(F.array(value), use)[0]
+
+
+def _name(tag: str) -> str:
+    return rf"(?i:{re.escape(tag)})(?=[\s/>])"
+
+
+def _start_tag(tag: str, css_class: str | None) -> str:
+    if css_class is None:
+        return f"<{_name(tag)}"
+    name = re.escape(css_class)
+    value = rf"""(?:"(?:[^"]*\s)?{name}[\s"]|'(?:[^']*\s)?{name}[\s']|{name}[\s>])"""
+    return rf"<{_name(tag)}(?={_EARLIER_ATTRIBUTES}\s(?i:class)\s*=\s*{value})"
+
+
+def _up_to(tag_pattern: str) -> str:
+    return rf"(?:[^<]++|(?!{tag_pattern})<)*+"
+
+
+def _cut_at(html: ColumnOrName, tag_pattern: str) -> Column:
+    return F.regexp_extract_all(html, F.lit(tag_pattern + _up_to(tag_pattern)), 0)

@@ -1,32 +1,37 @@
 """Numbers from untrusted text. Whatever is unreadable or not finite becomes null."""
 
-from touchline.functions.sql import literal
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from touchline.functions.columns import ColumnOrName, column
 
 # Checked before casting, because Spark's cast would also take "1d" or "0x1p3".
-_DECIMAL_NUMBER = literal(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,4})?\s*\z")
-_DIGITS = literal(r"^-?\d+\z")
+_DECIMAL_NUMBER = r"^\s*[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d{1,4})?\s*\z"
+_DIGITS = r"^-?\d+\z"
 
 
-def finite(number: str) -> str:
+def finite(number: ColumnOrName) -> Column:
     """The number, or null for NaN and the infinities. Spark orders NaN above infinity."""
-    return f"CASE WHEN abs({number}) < double('inf') THEN {number} END"
+    number = column(number)
+    return F.when(F.abs(number) < math.inf, number)
 
 
-def as_double(text: str) -> str:
+def as_double(text: ColumnOrName) -> Column:
     """The finite number that the text spells."""
-    number = f"try_cast({text} AS double)"
-    return f"CASE WHEN {text} RLIKE {_DECIMAL_NUMBER} THEN {finite(number)} END"
+    text = column(text)
+    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
-def as_whole(text: str, kind: str = "bigint") -> str:
+def as_whole(text: ColumnOrName, kind: str = "bigint") -> Column:
     """The whole number that the text spells: "2" and "2.0" count, "1.5" does not."""
-    exact = f"try_cast({text} AS decimal(38, 18))"
-    return f"""CASE
-        WHEN {text} RLIKE {_DIGITS} THEN try_cast({text} AS {kind})
-        WHEN {text} RLIKE {_DECIMAL_NUMBER} AND {exact} % 1 = 0 THEN try_cast({exact} AS {kind})
-    END"""
+    text = column(text)
+    exact = text.try_cast("decimal(38, 18)")
+    is_whole = text.rlike(_DECIMAL_NUMBER) & (exact == F.floor(exact))
+    return F.when(text.rlike(_DIGITS), text.try_cast(kind)).when(is_whole, exact.try_cast(kind))
 
 
-def total(number: str) -> str:
+def total(number: ColumnOrName) -> Column:
     """An aggregate sum to which nulls add 0, so that it is never null."""
-    return f"coalesce(sum({number}), 0)"
+    return F.zeroifnull(F.sum(number))

@@ -2,66 +2,65 @@
 
 import re
 
-from touchline.functions.sql import let, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from touchline.functions.columns import ColumnOrName, column
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UNKNOWN_ESCAPE = r"\\(?!x\p{XDigit}{2}|u\p{XDigit}{4}|')"
 _JSON_BACKSLASH = r"\u005C"
 
-
-def _replaced(text: str, old: str, new: str) -> str:
-    return f"replace({text}, {literal(old)}, {literal(new)})"
+# Text up to the closing quote. Escapes need stepping through only if one precedes the next quote.
+_SCRIPT_STRING = r"(?:[^']*+(?<!\\)|(?:[^'\\]++|\\.)*+)"
 
 
-def unescaped(text: str) -> str:
+def unescaped(text: ColumnOrName) -> Column:
     r"""Undo ``\xNN``, ``\uNNNN``, ``\'`` and ``\\`` once, from left to right, and nothing else.
 
     The text is respelled as a JSON string, which Spark's JSON reader then decodes.
     """
-    text = _replaced(text, "\\\\", _JSON_BACKSLASH)
-    kept_backslash = literal("\\" + _JSON_BACKSLASH)
-    text = f"regexp_replace({text}, {literal(_UNKNOWN_ESCAPE)}, {kept_backslash})"
-    for old, new in ((r"\x", r"\u00"), (r"\'", "'"), ('"', r"\"")):
-        text = _replaced(text, old, new)
-    options = "map('allowUnquotedControlChars', 'true')"
-    return f"""from_json(concat('["', {text}, '"]'), 'array<string>', {options})[0]"""
+    text = F.replace(text, F.lit("\\\\"), F.lit(_JSON_BACKSLASH))
+    text = F.regexp_replace(text, _UNKNOWN_ESCAPE, "\\" + _JSON_BACKSLASH)
+    for old, new in ((r"\'", "'"), ('"', r"\""), (r"\x", r"\u00")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    document = F.concat(F.lit('["'), text, F.lit('"]'))
+    return F.from_json(document, "array<string>", {"allowUnquotedControlChars": "true"})[0]
 
 
-def script_payloads(html: str, variable: str) -> str:
+def script_payloads(html: ColumnOrName, variable: str) -> Column:
     """An array with the decoded text of the variable's first payload, or empty without one.
 
-    Exploding it drops the pages that lack the payload and decodes each of the others once.
+    Exploding it decodes each page once, however often later steps use the text.
     """
-    pattern = (
-        rf"(?s)var(?<![\w$]var)\s+{re.escape(variable)}\s*=\s*"
-        r"JSON\.parse\('((?:[^'\\]++|\\.)*+)'"
-    )
-    first = f"slice(regexp_extract_all({html}, {literal(pattern)}, 1), 1, 1)"
-    return f"transform({first}, escaped -> {unescaped('escaped')})"
+    pattern = rf"(?s)var(?<![\w$]var)\s+{re.escape(variable)}\s*=\s*JSON\.parse\(('{_SCRIPT_STRING})'"
+    # The opening quote is kept at first, because it tells an empty payload from none.
+    found = F.array_remove(F.array(F.regexp_extract(html, pattern, 1)), "")
+    return F.transform(F.array_compact(found), lambda text: unescaped(F.ltrim(text, F.lit("'"))))
 
 
-def is_json(text: str) -> str:
+def is_json(text: ColumnOrName) -> Column:
     """Whether the text is exactly one complete JSON value.
 
     Spark ignores whatever follows a value. The text is therefore read as the first item of a
     list that ends with the text's own hash, which the reader reaches only if nothing is amiss.
     """
-    end = f"string(xxhash64({text}))"
-    items = f"from_json(concat('[', {text}, ',', {end}, ']'), 'array<string>', {_STRICT_JSON})"
-    return let("items", items, f"(size(items) = 2 AND get(items, 1) = {end}) IS TRUE")
+    end = F.xxhash64(text).cast("string")
+    document = F.concat(F.lit("["), text, F.lit(","), end, F.lit("]"))
+    items = F.from_json(document, "array<string>", _STRICT_JSON)
+    return F.slice(items, 2, 2).eqNullSafe(F.array(end))
 
 
-def opens_with(text: str, bracket: str) -> str:
+def opens_with(text: ColumnOrName, bracket: str) -> Column:
     """Whether JSON text begins an object (``{``) or a list (``[``)."""
-    pattern = literal(r"^\s*" + re.escape(bracket))
-    return f"{text} RLIKE {pattern}"
+    return column(text).rlike(r"^\s*" + re.escape(bracket))
 
 
-def json_members(text: str) -> str:
+def json_members(text: ColumnOrName) -> Column:
     """A JSON object as a map to the text of its values, so one bad value spoils no other."""
-    return f"from_json({text}, 'map<string, string>')"
+    return F.from_json(text, "map<string, string>")
 
 
-def json_items(text: str) -> str:
+def json_items(text: ColumnOrName) -> Column:
     """A JSON list as an array with the text of its items."""
-    return f"from_json({text}, 'array<string>')"
+    return F.from_json(text, "array<string>")

@@ -1,73 +1,96 @@
 """From model outputs to probabilities, and aggregates that measure predictions."""
 
-from touchline.functions.sql import literal
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from touchline.functions.columns import ColumnOrName, column
 
 PROBABILITY_FLOOR = 1e-15
 
 
-def _exp_sum(logits: str, classes: int) -> str:
-    return " + ".join(f"exp({logits}[{k}] - array_max({logits}))" for k in range(classes))
+def weighted_sum(
+    inputs: Iterable[Column], weights: Iterable[Column | float], bias: Column | float
+) -> Column:
+    """The value of one linear unit."""
+    return sum((value * weight for value, weight in zip(inputs, weights, strict=True)), F.lit(bias))
 
 
-def softmax(logits: str, classes: int) -> list[str]:
+def softmax(logits: ColumnOrName, classes: int) -> list[Column]:
     """One probability per item of an array of logits; finite however large they are."""
-    whole = _exp_sum(logits, classes)
-    return [f"exp({logits}[{k}] - array_max({logits})) / ({whole})" for k in range(classes)]
+    odds = _odds_against_largest(column(logits), classes)
+    whole = sum(odds)
+    return [item / whole for item in odds]
 
 
-def arg_max(values: str) -> str:
+def arg_max(values: ColumnOrName) -> Column:
     """The index of an array's largest item, from 0, and the lowest one on ties."""
-    return f"int(array_position({values}, array_max({values})) - 1)"
+    return F.array_position(values, F.array_max(values)).cast("int") - 1
 
 
-def sigmoid(logit: str) -> str:
+def sigmoid(logit: ColumnOrName) -> Column:
     """The probability that a logit stands for."""
-    return f"(1 / (1 + exp(-({logit}))))"
+    return 1 / (1 + F.exp(-column(logit)))
 
 
-def share(condition: str) -> str:
+def share(condition: ColumnOrName) -> Column:
     """Aggregate: the share of rows that meet the condition, among those where it is known."""
-    return f"avg(double({condition}))"
+    return F.avg(column(condition).cast("double"))
+
+
+def accuracy(prediction: ColumnOrName, label: ColumnOrName) -> Column:
+    """Aggregate: the share of correct predictions, among rows that have one and a label."""
+    return share(column(prediction) == column(label))
 
 
-def cross_entropy(logits: str, label: str, classes: int) -> str:
+def cross_entropy(logits: ColumnOrName, label: ColumnOrName, classes: int) -> Column:
     """Aggregate: the mean loss of an array of logits, in natural logarithms."""
-    return f"avg(ln({_exp_sum(logits, classes)}) + (array_max({logits}) - {logits}[{label}]))"
+    logits = column(logits)
+    behind = F.array_max(logits) - logits[column(label)]
+    return F.avg(F.log(sum(_odds_against_largest(logits, classes))) + behind)
 
 
-def log_loss(probability: str, label: str) -> str:
+def log_loss(probability: ColumnOrName, label: ColumnOrName) -> Column:
     """Aggregate: the mean loss of the probability of label 1, clipped away from 0 and 1."""
-    low, high = literal(PROBABILITY_FLOOR), literal(1 - PROBABILITY_FLOOR)
-    clipped = f"least(greatest({probability}, {low}), {high})"
-    loss = f"-ln(CASE {label} WHEN 1 THEN {clipped} WHEN 0 THEN 1 - {clipped} END)"
-    return f"avg({loss}) FILTER (WHERE {probability} IS NOT NULL)"
+    p, label = column(probability), column(label)
+    low, high = PROBABILITY_FLOOR, 1 - PROBABILITY_FLOOR
+    p = F.when(p < low, low).when(p > high, high).otherwise(p)
+    return F.avg(-F.log(F.when(label == 1, p).when(label == 0, 1 - p)))
 
 
-def mean_squared_error(prediction: str, target: str) -> str:
+def mean_squared_error(prediction: ColumnOrName, target: ColumnOrName) -> Column:
     """Aggregate: the mean squared difference."""
-    return f"avg(pow({prediction} - {target}, 2))"
+    return F.avg((column(prediction) - column(target)) ** 2)
 
 
-def r_squared(prediction: str, target: str) -> str:
+def r_squared(prediction: ColumnOrName, target: ColumnOrName) -> Column:
     """Aggregate: the share of the target's variance that is explained; null if it has none."""
-    variance = f"var_pop({target}) FILTER (WHERE {prediction} IS NOT NULL)"
-    return f"(1 - try_divide({mean_squared_error(prediction, target)}, {variance}))"
+    variance = F.var_pop(_where_known(prediction, target))
+    return 1 - F.try_divide(mean_squared_error(prediction, target), variance)
 
 
-def weighted_mean(value: str, weight: str, where: str = "TRUE") -> str:
+def ratio_of_sums(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+    """Aggregate: one sum divided by another over the rows with a numerator; null if that is 0."""
+    return F.try_divide(F.sum(numerator), F.sum(_where_known(numerator, denominator)))
+
+
+def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
     """Aggregate: the weighted mean of the known values; null if their weights sum to 0."""
-    return ratio_of_sums(f"{value} * {weight}", weight, f"({where}) AND {value} IS NOT NULL")
+    return ratio_of_sums(column(value) * column(weight), weight)
+
+
+def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
+    """Aggregate: Pearson's correlation; null, where ``corr`` would fail, if either is constant."""
+    x, y = _where_known(y, x), _where_known(x, y)
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
-def ratio_of_sums(numerator: str, denominator: str, where: str = "TRUE") -> str:
-    """Aggregate: one sum divided by another over the same rows; null if the divisor is 0."""
-    rows = f"FILTER (WHERE {where})"
-    return f"try_divide(sum({numerator}) {rows}, sum({denominator}) {rows})"
+def _odds_against_largest(logits: Column, classes: int) -> list[Column]:
+    largest = F.array_max(logits)
+    return [F.exp(logits[label] - largest) for label in range(classes)]
 
 
-def correlation(x: str, y: str, where: str = "TRUE") -> str:
-    """Aggregate: Pearson's correlation; null if either variable is constant."""
-    rows = f"FILTER (WHERE ({where}) AND {x} IS NOT NULL AND {y} IS NOT NULL)"
-    varies = " AND ".join(f"min({v}) {rows} < max({v}) {rows}" for v in (x, y))
-    spread = f"stddev_pop({x}) {rows} * stddev_pop({y}) {rows}"
-    return f"CASE WHEN {varies} THEN try_divide(covar_pop({x}, {y}) {rows}, {spread}) END"
+def _where_known(other: ColumnOrName, value: ColumnOrName) -> Column:
+    return F.when(F.isnotnull(other), column(value))

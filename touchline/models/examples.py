@@ -11,15 +11,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.functions.sql import listed, quoted
-from touchline.operators.frames import project
+from touchline.functions.columns import ColumnOrName, column
+from touchline.operators.skew import shuffle_partitions
 
 MAX_SHARD_ROWS = 100_000
 
-# Small inputs still get several shards, but none so small that it has little to learn from.
+# Shards come in sets of eight, which share out evenly over cores. Small inputs get fewer, so that
+# each has enough to learn from.
+_SHARD_SET = 8
 _MIN_SHARDS = 2
-_SMALL_SHARDS = 8
 _SMALL_SHARD_ROWS = 4_000
 
 # At most this many partial sums meet in one place.
@@ -40,8 +42,8 @@ class Shard:
     def __len__(self) -> int:
         return len(self.y)
 
-    def take(self, chosen: np.ndarray) -> "Shard":
-        """The examples that a mask or a list of places picks."""
+    def take(self, chosen: np.ndarray | slice) -> "Shard":
+        """The examples that a mask, a list of places or a slice picks."""
         x = np.ascontiguousarray(self.x[:, chosen])
         return Shard(self.number, x, self.y[chosen], self.part[chosen])
 
@@ -84,8 +86,9 @@ class Examples:
 
 def shard_count(rows: int) -> int:
     """It depends on the number of rows alone, so the cluster's size never changes a model."""
-    small = min(math.ceil(rows / _SMALL_SHARD_ROWS), _SMALL_SHARDS)
-    return max(_MIN_SHARDS, small, math.ceil(rows / MAX_SHARD_ROWS))
+    if rows < _SHARD_SET * _SMALL_SHARD_ROWS:
+        return max(math.ceil(rows / _SMALL_SHARD_ROWS), _MIN_SHARDS)
+    return _SHARD_SET * math.ceil(rows / (_SHARD_SET * MAX_SHARD_ROWS))
 
 
 @contextmanager
@@ -95,27 +98,24 @@ def sharded(
     inputs: Sequence[str],
     target: str,
     rows: int,
-    part: str = "0",
+    part: ColumnOrName | None = None,
 ) -> Iterator[Examples]:
     """Cache a table of about ``rows`` complete examples, at least one, while the block runs.
 
     Shards follow a hash of the unique ``key``, so they are even, and one that is lost with its
-    executor is rebuilt identically. ``part`` is a whole-number SQL expression by which passes
-    can tell examples apart, such as their split or season.
+    executor is rebuilt identically. ``part`` is a whole number by which passes can tell examples
+    apart, such as their split or season; without it, all are in part 0.
     """
     spark = df.sparkSession
     shards = shard_count(rows)
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(shuffle_partitions, spark.sparkContext.defaultParallelism, _SMALL_SHARDS)
-    partitions = min(shards, tasks)
-
-    values = [*map(quoted, inputs), quoted(target), part]
-    draw = f"xxhash64({listed(key)})"
-    numbered = project(
-        df,
-        shard=f"int(pmod({draw}, {shards}))",
-        draw=draw,
-        **{f"value{place}": f"double({sql})" for place, sql in enumerate(values)},
+    partitions = min(shards, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+    values = map(column, [*inputs, target, F.lit(0) if part is None else part])
+    draw = F.xxhash64(*key)
+    numbered = df.select(
+        F.pmod(draw, shards).cast("int").alias("shard"),
+        draw.alias("draw"),
+        *(value.cast("double").alias(f"value{place}") for place, value in enumerate(values)),
     )
     groups = numbered.repartitionById(partitions, "shard").groupBy("shard")
     blocks = groups.applyInArrow(_packed, "shard int, matrix binary")
@@ -127,7 +127,7 @@ def sharded(
 
 
 def _packed(rows: pa.Table) -> pa.Table:
-    matrix = np.stack([column.to_numpy() for column in rows.sort_by("draw").columns[2:]])
+    matrix = np.stack([values.to_numpy() for values in rows.sort_by("draw").columns[2:]])
     if not np.isfinite(matrix).all():
         raise ValueError("examples must not hold nulls or non-finite numbers")
     return pa.table({"shard": rows["shard"][:1], "matrix": [matrix.tobytes()]})

@@ -17,9 +17,13 @@ from touchline.models.network import Loss, Network
 # A guess counts as right if no weight is further than this from where the earlier steps lead.
 GUESS_TOLERANCE = 1e-9
 
-# Guessing repeats arithmetic to save jobs, which pays only while a task is shorter than a job.
-_EXAMPLE_STEPS_PER_TASK = 1_500_000
-_MIN_WINDOW, _MAX_WINDOW = 16, 512
+# Guessing repeats arithmetic to save jobs, which pays only while a step is shorter than a job.
+# The window therefore shrinks as tasks grow, down to the plain method's single step.
+_EXAMPLE_STEPS_PER_TASK = 3_000_000
+_MAX_WINDOW = 256
+
+# Few enough examples for a step's intermediate values to stay in the processor's cache.
+_ROWS_AT_ONCE = 8_192
 
 
 @dataclass(frozen=True)
@@ -38,21 +42,24 @@ def mean_gradients(
         raise ValueError(f"the network takes {network.inputs}, not {examples.inputs}")
 
     def measure(shard: Shard) -> Sums:
-        losses, gradients = np.empty(len(candidates)), np.empty_like(candidates)
-        for place, weights in enumerate(candidates):
-            candidate = network.with_weights(weights)
-            _, losses[place], gradients[place] = candidate.gradient(shard.x, shard.y, loss)
+        losses, gradients = np.zeros(len(candidates)), np.zeros_like(candidates)
+        for start in range(0, len(shard), _ROWS_AT_ONCE):
+            some = shard.take(slice(start, start + _ROWS_AT_ONCE))
+            for place, weights in enumerate(candidates):
+                _, loss_sum, gradient = network.with_weights(weights).gradient(some.x, some.y, loss)
+                losses[place] += loss_sum
+                gradients[place] += gradient
         return len(shard), losses, gradients
 
     rows, losses, gradients = examples.total(measure)
     return losses / rows, gradients / rows
 
 
-def descend(examples: Examples, network: Network, loss: Loss, rate: float, steps: int) -> Trajectory:
+def descend(
+    examples: Examples, network: Network, loss: Loss, rate: float, steps: int
+) -> Trajectory:
     """Take gradient steps that each cover all examples and update all weights together."""
-    window = min(int(_EXAMPLE_STEPS_PER_TASK / examples.rows_per_task), _MAX_WINDOW)
-    if window < _MIN_WINDOW:
-        window = 1
+    window = int(np.clip(_EXAMPLE_STEPS_PER_TASK / examples.rows_per_task, 1, _MAX_WINDOW))
 
     def path(start: np.ndarray, gradients: np.ndarray) -> np.ndarray:
         return np.cumsum(np.vstack([start, -rate * gradients]), axis=0)
@@ -67,5 +74,12 @@ def descend(examples: Examples, network: Network, loss: Loss, rate: float, steps
         accepted = 1 + int(np.cumprod(is_right).sum())
         weights = reached[accepted]
         costs += losses[:accepted].tolist()
-        expected = np.vstack([gradients[accepted:], np.tile(gradients[-1], (accepted, 1))])
+        expected = np.vstack([gradients[accepted:], _continued(gradients, accepted)])
     return Trajectory(network.with_weights(weights), costs)
+
+
+def _continued(gradients: np.ndarray, steps: int) -> np.ndarray:
+    """The gradients of the next steps, if they go on changing as they did lately."""
+    span = len(gradients) // 2
+    trend = (gradients[-1] - gradients[-1 - span]) / max(span, 1)
+    return gradients[-1] + np.outer(np.arange(1, steps + 1), trend)

@@ -6,10 +6,11 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from touchline.functions.sql import literal
-from touchline.operators.frames import aggregate, project
+from touchline.functions.columns import ColumnOrName, aliased, column
+from touchline.functions.scores import weighted_sum
 from touchline.schemas import ddl
 
 # Directions in which the inputs vary by less than this share of their size count as constant.
@@ -34,22 +35,17 @@ class LinearFit:
     intercept: float
     coefficients: list[float]
 
-    def prediction(self, inputs: Sequence[str]) -> str:
-        """The fitted value as a SQL expression of the input expressions."""
-        pairs = zip(self.coefficients, inputs, strict=True)
-        terms = (f"{literal(coefficient)} * ({sql})" for coefficient, sql in pairs)
-        return " + ".join([literal(self.intercept), *terms])
+    def prediction(self, inputs: Sequence[ColumnOrName]) -> Column:
+        """The fitted value at the inputs."""
+        return weighted_sum(map(column, inputs), self.coefficients, self.intercept)
 
 
 def fit_linear(
-    df: DataFrame, inputs: Sequence[str], targets: Sequence[str]
+    df: DataFrame, inputs: Sequence[ColumnOrName], targets: Sequence[str]
 ) -> dict[str, LinearFit | None]:
-    """One fit per target, on the rows where it and all inputs are known; ``None`` without any.
-
-    Inputs and targets are SQL expressions.
-    """
-    values = ", ".join(f"double({target})" for target in targets)
-    long = df.selectExpr("*", f"posexplode(array({values})) AS (_place, _target)")
+    """One fit per target, on the rows where it and all inputs are known; ``None`` without any."""
+    values = F.array(*map(column, targets))
+    long = df.select("*", F.posexplode(values).alias("_place", "_target"))
     sums = dict(_product_sums(long, ["_place"], inputs, "_target").collect())
     return {
         target: _solve(sums[place], len(inputs)) if place in sums else None
@@ -57,7 +53,9 @@ def fit_linear(
     }
 
 
-def fit_linear_by(df: DataFrame, by: Sequence[str], inputs: Sequence[str], target: str) -> DataFrame:
+def fit_linear_by(
+    df: DataFrame, by: Sequence[str], inputs: Sequence[ColumnOrName], target: str
+) -> DataFrame:
     """One row per group with the fields of its own ``LinearFit``. Groups may be of any size."""
     sums = _product_sums(df, by, inputs, target)
     kinds = [pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.list_(pa.float64())]
@@ -75,12 +73,15 @@ def fit_linear_by(df: DataFrame, by: Sequence[str], inputs: Sequence[str], targe
     return sums.mapInArrow(solve, ddl({**dict(sums.dtypes[:-1]), **_FIT_COLUMNS}))
 
 
-def _product_sums(df: DataFrame, by: Sequence[str], inputs: Sequence[str], target: str) -> DataFrame:
+def _product_sums(
+    df: DataFrame, by: Sequence[str], inputs: Sequence[ColumnOrName], target: str
+) -> DataFrame:
     """Per group, the upper triangle of the products of 1, the inputs and the target."""
-    terms = {f"_term{i}": f"double({sql})" for i, sql in enumerate(["1", *inputs, target])}
-    complete = project(df, *by, **terms).dropna(subset=list(terms))
-    products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2))
-    return aggregate(complete, by, sums=f"array({products})")
+    values = (column(value).cast("double") for value in [F.lit(1), *inputs, target])
+    terms = {f"_term{place}": value for place, value in enumerate(values)}
+    complete = df.select(*by, *aliased(terms)).dropna(subset=list(terms))
+    products = (F.sum(a * b) for a, b in combinations_with_replacement(map(F.col, terms), 2))
+    return complete.groupBy(*by).agg(F.array(*products).alias("sums"))
 
 
 def _solve(sums: Sequence[float], width: int) -> LinearFit:

@@ -47,7 +47,7 @@ class Adam:
 
     def step(self, gradient: np.ndarray, state: np.ndarray) -> np.ndarray:
         state[0] += 1
-        mean, square = state[1:].reshape(2, -1)
+        mean, square = state[1:].reshape(2, *gradient.shape)
         mean += (1 - self.mean_decay) * (gradient - mean)
         square += (1 - self.square_decay) * (gradient**2 - square)
         warm_up = (1 - self.square_decay ** state[0]) ** 0.5 / (1 - self.mean_decay ** state[0])
@@ -56,7 +56,7 @@ class Adam:
 
 @dataclass(frozen=True)
 class Run:
-    """A starting network and how to train it. ``l2`` penalises weights, but not biases."""
+    """A starting network, or a stack of them, and how to train it. ``l2`` spares the biases."""
 
     network: Network
     loss: Loss
@@ -71,8 +71,8 @@ class Epoch:
     """The network after an epoch, and means over its examples, each taken before its update."""
 
     network: Network
-    loss: float
-    accuracy: float
+    loss: np.ndarray
+    accuracy: np.ndarray
 
 
 def inputs_of(shard: Shard, columns: Sequence[str], network: Network) -> np.ndarray:
@@ -93,7 +93,7 @@ def train_epochs(examples: Examples, runs: Sequence[Run], epochs: int) -> Iterat
         records, states = _averaged_pass(examples, runs, states, numbers)
         for rows in zip(*records):
             results = [
-                Epoch(run.network.with_weights(row[2:]), float(row[0]), float(row[1]))
+                Epoch(run.network.with_weights(row[..., 2:]), row[..., 0], row[..., 1])
                 for run, row in zip(runs, rows)
             ]
             yield results
@@ -123,9 +123,9 @@ def _train_shard(
     network = run.network.with_weights(weights)
     penalty = np.full_like(weights, run.l2)
     for layer in network.with_weights(penalty).layers:
-        layer[:, -1] = 0
+        layer[..., -1] = 0
 
-    record = np.zeros((len(epochs), 2 + weights.size))
+    record = np.zeros((len(epochs), *weights.shape[:-1], 2 + weights.shape[-1]))
     for row, epoch in zip(record, epochs):
         random = np.random.default_rng([run.seed, epoch, shard.number])
         shuffled = shard.take(random.permutation(len(shard)))
@@ -135,8 +135,8 @@ def _train_shard(
             targets = shuffled.y[batch]
             outputs, loss, gradient = network.gradient(inputs[:, batch], targets, run.loss)
             decay = penalty * weights
-            row[0] += loss + 0.5 * decay @ weights
-            row[1] += np.count_nonzero(outputs.argmax(axis=0) == targets)
+            row[..., 0] += loss + 0.5 * np.vecdot(decay, weights)
+            row[..., 1] += (outputs.argmax(-2) == targets).sum(-1)
             weights -= run.optimizer.step((gradient + decay) / len(targets), state)
-        row[2:] = weights * len(shard)
+        row[..., 2:] = weights * len(shard)
     return record, state * len(shard)

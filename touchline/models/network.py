@@ -1,4 +1,4 @@
-"""Small feed-forward networks. Arrays hold one example per column."""
+"""Small feed-forward networks, as tasks apply them. Arrays hold one example per column."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -8,14 +8,15 @@ from typing import Literal
 import numpy as np
 
 # From outputs and targets to the summed loss and its derivative by the outputs.
-Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray]]
+Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True, eq=False)
 class Network:
     """Named inputs and one matrix per layer, with a row per unit and the bias in the last column.
 
-    The activation follows every layer but the last.
+    The activation follows every layer but the last. Layers with a leading axis make a stack of
+    networks of one shape, which are computed together; every result then has that axis too.
     """
 
     inputs: tuple[str, ...]
@@ -25,56 +26,55 @@ class Network:
     @property
     def weights(self) -> np.ndarray:
         """All weights and biases as one vector."""
-        return np.concatenate([layer.ravel() for layer in self.layers])
+        return np.concatenate([layer.reshape(*layer.shape[:-2], -1) for layer in self.layers], -1)
 
     def with_weights(self, weights: np.ndarray) -> "Network":
-        """A network of the same shape whose layers are views of the vector."""
+        """A network of the same shape whose layers are views of the vector, or a stack of them."""
         layers, start = [], 0
         for layer in self.layers:
-            layers.append(weights[start : start + layer.size].reshape(layer.shape))
-            start += layer.size
+            units, fed = layer.shape[-2:]
+            own = weights[..., start : start + units * fed]
+            layers.append(own.reshape(*weights.shape[:-1], units, fed))
+            start += units * fed
         return replace(self, layers=tuple(layers))
 
     def describe(self) -> dict[str, list]:
         """The input order and the shapes of the parameters."""
-        return {
-            "inputs": list(self.inputs),
-            "layers": [
-                {"weight": [len(layer), layer.shape[1] - 1], "bias": [len(layer)]}
-                for layer in self.layers
-            ],
-        }
+        shapes = (layer.shape for layer in self.layers)
+        layers = [{"weight": [units, fed - 1], "bias": [units]} for units, fed in shapes]
+        return {"inputs": list(self.inputs), "layers": layers}
 
     def outputs(self, x: np.ndarray) -> np.ndarray:
         return self._values(x)[-1]
 
     def gradient(
         self, x: np.ndarray, y: np.ndarray, loss: Loss
-    ) -> tuple[np.ndarray, float, np.ndarray]:
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The outputs, the loss summed over the examples, and that sum's gradient as a vector."""
         *fed, outputs = self._values(x)
         loss_sum, slope = loss(outputs, y)
-        gradient = self.with_weights(vector := np.empty(sum(m.size for m in self.layers)))
-        for depth in reversed(range(len(self.layers))):
-            gradient.layers[depth][:, :-1] = slope @ fed[depth].T
-            gradient.layers[depth][:, -1] = slope.sum(axis=1)
-            if depth:
-                slope = self.layers[depth][:, :-1].T @ slope
-                slope *= fed[depth] > 0 if self.activation == "relu" else 1 - fed[depth] ** 2
-        return outputs, loss_sum, vector
+        slopes = []
+        for layer, values in zip(self.layers[::-1], fed[::-1]):
+            slopes.append(np.concatenate([slope @ values.mT, slope.sum(-1, keepdims=True)], -1))
+            if values is not x:
+                slope = layer[..., :-1].mT @ slope
+                slope *= values > 0 if self.activation == "relu" else 1 - values**2
+        return outputs, loss_sum, Network(self.inputs, tuple(slopes[::-1])).weights
 
     def _values(self, x: np.ndarray) -> list[np.ndarray]:
         values = [x]
         for depth, layer in enumerate(self.layers, start=1):
-            units = layer[:, :-1] @ values[-1]
-            units += layer[:, -1:]
+            units = layer[..., :-1] @ values[-1]
+            units += layer[..., -1:]
             if depth < len(self.layers):
                 units = np.maximum(units, 0) if self.activation == "relu" else np.tanh(units)
             values.append(units)
         return values
 
 
-def normal_start(inputs: Sequence[str], units: Sequence[int], deviation: float, seed: int) -> Network:
+def normal_start(
+    inputs: Sequence[str], units: Sequence[int], deviation: float, seed: int
+) -> Network:
     """Normal weights, and biases drawn evenly within one over the root of a unit's inputs."""
     random = np.random.default_rng(seed)
     layers = tuple(
@@ -96,21 +96,21 @@ def glorot_start(inputs: Sequence[str], units: Sequence[int], seed: int) -> Netw
     return Network(tuple(inputs), layers)
 
 
-def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The loss of one logit per class."""
-    shifted = logits - logits.max(axis=0)
-    log_p = shifted - np.log(np.exp(shifted).sum(axis=0))
-    is_label = np.arange(len(logits))[:, None] == labels
-    return -log_p[is_label].sum(), np.exp(log_p) - is_label
+    shifted = logits - logits.max(-2, keepdims=True)
+    log_p = shifted - np.log(np.exp(shifted).sum(-2, keepdims=True))
+    is_label = np.arange(logits.shape[-2])[:, None] == labels
+    return -(log_p * is_label).sum((-2, -1)), np.exp(log_p) - is_label
 
 
-def log_loss(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+def log_loss(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The loss of a single logit for labels 0 and 1."""
     softplus = np.maximum(logits, 0) + np.log1p(np.exp(-np.abs(logits)))
-    return (softplus - labels * logits).sum(), np.exp(logits - softplus) - labels
+    return (softplus - labels * logits).sum((-2, -1)), np.exp(logits - softplus) - labels
 
 
-def squared_loss(outputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
+def squared_loss(outputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Half the squared error of a single output."""
     error = outputs - targets
-    return 0.5 * (error**2).sum(), error
+    return 0.5 * (error**2).sum((-2, -1)), error

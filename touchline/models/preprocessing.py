@@ -4,18 +4,17 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from touchline.functions.columns import column
 from touchline.functions.numbers import finite
-from touchline.functions.sql import literal, quoted
-from touchline.operators.frames import aggregate, collect_at_most, derive
+from touchline.operators.encoding import MAX_LEVELS
+from touchline.operators.frames import collect_at_most
 from touchline.sources.filesystem import Location
 
 MISSING_LEVEL = "missing"
 
-# Each level becomes a model input, so a category with more of them is a mistake.
-MAX_LEVELS = 10_000
-
 
 @dataclass(frozen=True)
 class Range:
@@ -28,35 +27,32 @@ class Range:
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """Fitted statistics of some measures and one category. Methods return SQL expressions."""
+    """Fitted statistics of some measures and one category."""
 
     ranges: dict[str, Range | None]
     category: str
     levels: list[str]
     fitted_rows: int
 
-    def scaled(self, measure: str) -> str:
+    def scaled(self, measure: str) -> Column:
         """The measure with gaps filled by its mean, where the training bounds are 0 and 1."""
         known = self.ranges[measure]
         if known is None:
-            return "0D"
-        filled = f"coalesce({finite(quoted(measure))}, {literal(known.mean)})"
-        return f"({filled} - {literal(known.low)}) / {literal(known.high - known.low or 1.0)}"
+            return F.lit(0.0)
+        filled = F.coalesce(finite(measure), F.lit(known.mean))
+        return (filled - known.low) / (known.high - known.low or 1.0)
 
-    def level_index(self) -> str:
+    def level_index(self) -> Column:
         """The place of the row's level among the training levels; null for an unseen one."""
-        levels = f"CAST({literal(self.levels)} AS array<string>)"
-        return f"int(nullif(array_position({levels}, {_level(self.category)}), 0) - 1)"
+        place = F.array_position(F.lit(self.levels).cast("array<string>"), _level(self.category))
+        return F.nullifzero(place).cast("int") - 1
 
-    def inputs(self) -> dict[str, str]:
+    def inputs(self) -> dict[str, Column]:
         """Every model input by name: the scaled measures, then one indicator per level."""
         level = _level(self.category)
-        return {
-            **{f"{measure}_scaled": self.scaled(measure) for measure in self.ranges},
-            **{
-                f"{self.category}_level{place}": f"int({level} = {literal(value)})"
-                for place, value in enumerate(self.levels)
-            },
+        return {f"{measure}_scaled": self.scaled(measure) for measure in self.ranges} | {
+            f"{self.category}_level{place}": (level == value).cast("int")
+            for place, value in enumerate(self.levels)
         }
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -69,17 +65,18 @@ class Preprocessor:
         return cls(**{**saved, "ranges": ranges})
 
 
-def _level(category: str) -> str:
-    return f"coalesce({quoted(category)}, {literal(MISSING_LEVEL)})"
+def _level(category: str) -> Column:
+    return F.coalesce(column(category), F.lit(MISSING_LEVEL))
 
 
 def fit_preprocessor(train: DataFrame, measures: Sequence[str], category: str) -> Preprocessor:
     """Fit on the training rows, in one pass that returns a summary per level."""
-    summaries = {"_rows": "count(*)"}
+    summaries = [F.count("*").alias("_rows")]
     for name in measures:
-        value = f"double({finite(quoted(name))})"
-        summaries[name] = f"(count({value}), sum({value}), min({value}), max({value}))"
-    per_level = aggregate(derive(train, _level=_level(category)), ["_level"], **summaries)
+        value = finite(name).cast("double")
+        summary = F.struct(F.count(value), F.sum(value), F.min(value), F.max(value))
+        summaries.append(summary.alias(name))
+    per_level = train.groupBy(_level(category).alias("_level")).agg(*summaries)
     rows = collect_at_most(per_level, MAX_LEVELS, f"levels of {category}")
 
     ranges: dict[str, Range | None] = dict.fromkeys(measures)

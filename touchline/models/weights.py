@@ -5,12 +5,13 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.sql import literal, quoted
+from touchline.functions.columns import column
+from touchline.functions.scores import weighted_sum
 from touchline.models.network import Network
-from touchline.operators.frames import collect_at_most, derive, project, small_table
+from touchline.operators.frames import collect_at_most, small_table
 from touchline.schemas import MODEL_WEIGHTS
 from touchline.sources.tables import read_parquet
 
@@ -25,7 +26,7 @@ _MAX_INLINE_WEIGHTS = 200
 
 def weight_rows(weights: DataFrame, model: str) -> list[Row]:
     """One model's rows of a weights table."""
-    own = weights.where(f"model = {literal(model)}")
+    own = weights.where(F.col("model") == model)
     rows = collect_at_most(own, MAX_WEIGHTS, f"weights in model {model!r}")
     if not rows:
         raise ValueError(f"there is no model {model!r}")
@@ -58,13 +59,13 @@ def network_from_rows(rows: Sequence[Row]) -> Network:
     layers = tuple(np.zeros((widths[layer], fed[layer] + 1)) for layer in sorted(widths))
 
     for row in rows:
-        column = weight_column(row, inputs)
-        if column is None:
-            logger.warning("%s: a weight of first-layer unit %d names no input", model, row.out_unit)
-        elif row.out_unit < 0 or not BIAS <= column < fed[row.layer]:
+        source = weight_column(row, inputs)
+        if source is None:
+            logger.warning("%s: a first-layer weight of unit %d has no input", model, row.out_unit)
+        elif row.out_unit < 0 or not BIAS <= source < fed[row.layer]:
             raise ValueError(f"layer {row.layer} of model {model!r} does not fit the one before it")
         else:
-            layers[row.layer - 1][row.out_unit, column] += row.weight
+            layers[row.layer - 1][row.out_unit, source] += row.weight
     return Network(inputs, layers)
 
 
@@ -99,41 +100,43 @@ def save_network(spark: SparkSession, network: Network, path: str, model: str) -
 
 
 def with_outputs(
-    df: DataFrame, network: Network, name: str, inputs: Mapping[str, str] | None = None
+    df: DataFrame, network: Network, name: str, inputs: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Add the network's outputs as an array, which is null if any input is.
 
-    Each input is the column of its name, unless ``inputs`` gives a SQL expression for it.
+    Each input is the column of its name, unless ``inputs`` gives an expression for it.
     """
-    sources = [(inputs or {}).get(column, quoted(column)) for column in network.inputs]
-    fed = [f"_unit0_{place}" for place in range(len(sources))]
-    rows = derive(df, **{unit: f"double({sql})" for unit, sql in zip(fed, sources)})
+    values = (column((inputs or {}).get(source, source)) for source in network.inputs)
+    fed = {f"_unit0_{place}": value.cast("double") for place, value in enumerate(values)}
+    rows = df.withColumns(fed)
     if network.weights.size <= _MAX_INLINE_WEIGHTS:
-        rows = _with_inline_outputs(rows, network, fed)
+        rows = _with_inline_outputs(rows, network, list(fed))
     else:
-        rows = rows.withColumn("_outputs", _matrix_udf(network)(*fed))
-    complete = " AND ".join(["TRUE", *(f"{unit} IS NOT NULL" for unit in fed)])
-    return project(rows, *df.columns, **{name: f"if({complete}, _outputs, NULL)"})
+        rows = rows.withColumn("_outputs", _matrix_outputs(network, list(fed)))
+    is_complete = sum(map(F.col, fed), F.lit(0.0)).isNotNull()
+    scored = rows.withColumn(name, F.when(is_complete, F.col("_outputs")))
+    return scored.drop(*(set(rows.columns) - set(df.columns)))
 
 
 def _with_inline_outputs(rows: DataFrame, network: Network, fed: list[str]) -> DataFrame:
-    activation = {"relu": "greatest({}, 0D)", "tanh": "tanh({})"}[network.activation]
+    def activated(value: Column) -> Column:
+        return F.greatest(value, F.lit(0.0)) if network.activation == "relu" else F.tanh(value)
+
     for depth, layer in enumerate(network.layers, start=1):
-        units = {}
-        for place, (*weights, bias) in enumerate(layer.tolist()):
-            terms = (f"{literal(weight)} * {source}" for weight, source in zip(weights, fed))
-            value = " + ".join([literal(bias), *terms])
-            is_hidden = depth < len(network.layers)
-            units[f"_unit{depth}_{place}"] = activation.format(value) if is_hidden else value
-        rows, fed = derive(rows, **units), list(units)
-    return derive(rows, _outputs=f"array({', '.join(fed)})")
-
-
-def _matrix_udf(network: Network):
-    def outputs(*columns: pa.Array) -> pa.Array:
-        x = np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
-        values = network.outputs(x)
-        starts = np.arange(0, values.size + 1, len(values), dtype=np.int32)
-        return pa.ListArray.from_arrays(starts, values.T.ravel())
-
-    return F.arrow_udf(outputs, "array<double>")
+        sources = [F.col(name) for name in fed]
+        values = (weighted_sum(sources, weights, bias) for *weights, bias in layer.tolist())
+        if depth < len(network.layers):
+            values = map(activated, values)
+        units = {f"_unit{depth}_{place}": value for place, value in enumerate(values)}
+        rows, fed = rows.withColumns(units), list(units)
+    return rows.withColumn("_outputs", F.array(*fed))
+
+
+def _matrix_outputs(network: Network, fed: list[str]) -> Column:
+    def outputs(*inputs: pa.Array) -> pa.Array:
+        x = np.stack([values.to_numpy(zero_copy_only=False) for values in inputs])
+        results = network.outputs(x)
+        starts = np.arange(0, results.size + 1, len(results), dtype=np.int32)
+        return pa.ListArray.from_arrays(starts, results.T.ravel())
+
+    return F.arrow_udf(outputs, "array<double>")(*fed)

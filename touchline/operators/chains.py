@@ -1,46 +1,100 @@
-"""Following links between rows to their end, for chains of any length."""
+"""Following links between rows to their end, for chains of any length.
 
+Both ways of doing it replace every link's target by that target's own target, again and again, so
+a chain of n links takes about log2(n) passes.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from touchline.operators.frames import project
+from touchline.operators.frames import stack
+from touchline.operators.skew import per_group
 from touchline.sources.scratch import materialize
 
+_ENDS = "scope bigint, node bigint, last bigint, hops bigint"
 
-def chain_ends(links: DataFrame) -> DataFrame:
-    """Where each chain ends, given one link ``(node, target)`` per node that has one.
 
-    Returns ``node``, ``last`` and ``hops`` for every linking node. The last two are null if the
-    chain runs into a loop.
+def chain_ends(links: DataFrame) -> DataFrame:
+    """Where each chain ends, given whole-number columns ``scope``, ``node`` and ``target``.
 
-    Each pass replaces a node's target by its target's target, so a chain of n links takes about
-    log2(n) joins and is never gathered in one place. While an unfinished chain has an end, some
-    node reaches it in every pass; a pass that finishes none therefore leaves only loops.
+    A node links to the node that its target names, if there is one in the same scope. Rows that
+    repeat a node must be copies. Returns ``scope``, ``node``, the ``last`` node reached and the
+    number of ``hops``, once per node. The last two are null if the chain runs into a loop.
     """
-    state, unfinished = _saved(project(links, "node", "target", hops="1L", finished="FALSE"))
-    while unfinished:
+
+    def follow(rows: DataFrame, hot: bool) -> DataFrame:
+        if hot:
+            return _ends_by_joins(rows)
+        return rows.sortWithinPartitions("scope").mapInArrow(_ends_in_task, _ENDS)
+
+    return per_group(links.select("scope", "node", "target"), ["scope"], follow)
+
+
+def _ends_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Work through batches sorted by scope, holding back only the scope that may continue."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        scopes = rows["scope"].to_numpy()
+        complete = np.searchsorted(scopes, scopes[-1])
+        yield _ends_of_batch(rows[:complete])
+        held = rows[complete:]
+    if held is not None:
+        yield _ends_of_batch(held)
+
+
+def _ends_of_batch(rows: pa.RecordBatch) -> pa.RecordBatch:
+    nodes, first_copies = np.unique(rows["node"].to_numpy(), return_index=True)
+    rows = rows.take(first_copies)
+    scopes, targets = rows["scope"].to_numpy(), rows["target"].fill_null(0).to_numpy()
+    named = np.searchsorted(nodes, targets).clip(max=len(nodes) - 1)
+    has_target = rows["target"].is_valid().to_numpy(zero_copy_only=False)
+    is_linked = has_target & (nodes[named] == targets) & (scopes[named] == scopes)
+
+    reached, hops = np.where(is_linked, named, np.arange(len(nodes))), is_linked.astype(np.int64)
+    for _ in range(len(nodes).bit_length()):
+        reached, hops = reached[reached], hops + hops[reached]
+    loops = is_linked[reached]
+    ends = {"last": pa.array(nodes[reached], mask=loops), "hops": pa.array(hops, mask=loops)}
+    return pa.record_batch({"scope": scopes, "node": nodes, **ends})
+
+
+def _ends_by_joins(rows: DataFrame) -> DataFrame:
+    nodes = materialize(rows.distinct(), "nodes")
+    targets = nodes.selectExpr("scope", "node AS target")
+    links = nodes.join(targets, ["scope", "target"], "left_semi")
+    state, unfinished = _saved(links.selectExpr("node", "target", "1L AS hops", "FALSE AS ended"))
+    # While a chain has an end, some node reaches it in every pass. After that only loops are left.
+    before = None
+    while unfinished and unfinished != before:
         before = unfinished
         state, unfinished = _saved(_jump(state))
-        if unfinished == before:
-            break
-    return project(state, "node", last="if(finished, target, NULL)", hops="if(finished, hops, NULL)")
+
+    is_unlinked, ended = F.isnull("ended"), F.col("ended")
+    return nodes.drop("target").join(state, "node", "left").select(
+        "scope",
+        "node",
+        F.when(is_unlinked, F.col("node")).when(ended, F.col("target")).alias("last"),
+        F.when(is_unlinked, 0).when(ended, F.col("hops")).alias("hops"),
+    )
 
 
 def _jump(state: DataFrame) -> DataFrame:
-    onward = project(
-        state, target="node", next_target="target", next_hops="hops", next_finished="finished"
-    )
-    moved = project(
-        state.where("NOT finished").join(onward, "target", "left"),
+    onward = state.select(F.col("node").alias("target"), F.struct("*").alias("next"))
+    moved = state.where("NOT ended").join(onward, "target", "left").select(
         "node",
-        target="coalesce(next_target, target)",
-        hops="hops + coalesce(next_hops, 0)",
-        finished="coalesce(next_finished, TRUE)",
+        F.coalesce("next.target", "target").alias("target"),
+        (F.col("hops") + F.zeroifnull("next.hops")).alias("hops"),
+        F.coalesce("next.ended", F.lit(True)).alias("ended"),
     )
-    return state.where("finished").unionByName(moved)
+    return stack(state.where("ended"), moved)
 
 
 def _saved(state: DataFrame) -> tuple[DataFrame, int]:
     progress = Observation()
-    saved = materialize(state.observe(progress, F.expr("count_if(NOT finished) AS n")), "chains")
-    return saved, progress.get["n"]
+    observed = state.observe(progress, F.count_if(~F.col("ended")).alias("unfinished"))
+    return materialize(observed, "chains"), progress.get["unfinished"]

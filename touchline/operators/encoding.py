@@ -1,30 +1,49 @@
-"""Indicator encoding of text columns whose levels are found in the data."""
+"""Indicator encoding of text columns whose levels are found in the data.
+
+Every distinct value that is not null is a level, and its indicator is named ``<column>_<level>``.
+Indicators are ordered column by column and then by code point. A null sets none of them.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from touchline.functions.columns import column
+from touchline.operators.frames import collect_at_most
+from touchline.operators.running import with_row_index
+
+# Where each level becomes a column or a model input, a category with more of them is a mistake.
+MAX_LEVELS = 10_000
+
+
+def _levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = F.array(*(column(name).cast("string") for name in columns))
+    cells = df.select(F.posexplode(values).alias("column_no", "level"))
+    return cells.where("level IS NOT NULL").distinct()
+
 
-from touchline.functions.sql import literal, quoted
-from touchline.operators.frames import project
-from touchline.operators.history import with_row_index
+def one_hot(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """One 0/1 expression per level of the table, by name. Other tables' new values set none."""
+    levels = sorted(collect_at_most(_levels(df, columns), MAX_LEVELS, "levels"))
+    texts = [column(name).cast("string") for name in columns]
+    return {
+        f"{columns[number]}_{level}": texts[number].eqNullSafe(level).cast("int")
+        for number, level in levels
+    }
 
 
 def indicator_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per indicator: its ``column``, ``level``, ``index`` and ``name``.
+    """One row per indicator: its ``column``, ``level``, ``index`` from 0 and ``name``.
 
-    Every distinct value that is not null is a level. Indicators are numbered from 0, column by
-    column and then by code point. They stay a table, so their number is not limited.
+    The levels stay a table, so their number is not limited.
     """
-    values = ", ".join(f"string({quoted(name)})" for name in columns)
-    cells = df.selectExpr(f"posexplode(array({values})) AS (column_no, level)")
-    levels = cells.where("level IS NOT NULL").distinct()
-    column = f"{literal(list(columns))}[column_no]"
-    return project(
-        with_row_index(levels, ["column_no", "level"], "index"),
-        column=column,
-        level="level",
-        index="int(index)",
-        name=f"concat({column}, '_', level)",
+    source = F.lit(list(columns))[F.col("column_no")]
+    return with_row_index(_levels(df, columns), ["column_no", "level"], "index").select(
+        source.alias("column"),
+        "level",
+        F.col("index").cast("int"),
+        F.concat_ws("_", source, "level").alias("name"),
     )
 
 
@@ -36,6 +55,6 @@ def with_indicator_indexes(
     Spark broadcasts a saved indicator table if its files are small, and shuffles it otherwise.
     """
     for name in columns:
-        levels = indicators.where(f"`column` = {literal(name)}")
-        df = df.join(project(levels, **{name: "level", f"{name}_index": "index"}), name, "left")
+        levels = indicators.where(F.col("column") == name).select("level", "index")
+        df = df.join(levels.toDF(name, f"{name}_index"), name, "left")
     return df

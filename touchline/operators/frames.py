@@ -4,48 +4,30 @@ from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from touchline.functions.columns import aliased, column
 from touchline.functions.dates import as_kickoff
 from touchline.functions.numbers import as_double, as_whole, finite
-from touchline.functions.sql import listed, literal, quoted
 from touchline.schemas import Schema, ddl
 
 
-def project(df: DataFrame, /, *names: str, **expressions: str) -> DataFrame:
-    """Keep the named columns, followed by one column per SQL expression."""
-    computed = (f"{sql} AS {quoted(name)}" for name, sql in expressions.items())
-    return df.selectExpr(*map(quoted, names), *computed)
-
-
-def derive(df: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace one column per SQL expression."""
-    return df.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
-
-
-def aggregate(df: DataFrame, by: Iterable[str], /, **aggregates: str) -> DataFrame:
-    """One row per group, with one column per SQL aggregate."""
-    computed = (F.expr(f"{sql} AS {quoted(name)}") for name, sql in aggregates.items())
-    return df.groupBy(*map(quoted, by)).agg(*computed)
-
-
 def latest(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The whole row with the highest version of every key. Null versions count as lowest.
 
     Spark runs this as a group limit: every task keeps one row per key before the shuffle, so a
     key with very many versions costs no more than any other, and unused columns are never read.
     """
-    newest_first = ", ".join(f"{quoted(name)} DESC NULLS LAST" for name in version)
-    place = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {newest_first})"
-    return df.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, version))
+    placed = df.withColumn("_place", F.row_number().over(newest_first))
+    return placed.where("_place = 1").drop("_place")
 
 
 def last_rows(df: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The rows that come last in the given order. Every task keeps only that many."""
-    return df.orderBy(*(F.desc(quoted(name)) for name in order)).limit(count)
+    return df.orderBy(*map(F.desc, order)).limit(count)
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -55,21 +37,15 @@ def stack(*tables: DataFrame) -> DataFrame:
 
 def only_finite(df: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into nulls in every floating-point column."""
-    return df.selectExpr(
-        *(
-            f"{finite(quoted(name))} AS {quoted(name)}"
-            if kind in ("double", "float")
-            else quoted(name)
-            for name, kind in df.dtypes
-        )
-    )
+    floats = [name for name, kind in df.dtypes if kind in ("double", "float")]
+    return df.withColumns({name: finite(name) for name in floats})
 
 
 def within(df: DataFrame, /, **allowed: Collection[object] | None) -> DataFrame:
     """Keep rows whose columns hold listed values. ``None`` allows all and an empty list none."""
     for name, values in allowed.items():
         if values is not None:
-            df = df.where(F.col(quoted(name)).isin(list(values)))
+            df = df.where(column(name).isin(list(values)))
     return df
 
 
@@ -84,15 +60,15 @@ def conform(df: DataFrame, schema: Schema, sources: Mapping[str, str] | None = N
     for name, kind in schema.items():
         source = name if name in present else (sources or {}).get(name)
         if source not in present:
-            columns[name] = f"CAST(NULL AS {kind})"
+            columns[name] = F.lit(None).cast(kind)
         elif present[source] == "string":
-            columns[name] = _read_as(quoted(source), kind)
+            columns[name] = _read_as(column(source), kind)
         else:
-            columns[name] = f"try_cast({quoted(source)} AS {kind})"
-    return project(df, **columns)
+            columns[name] = column(source).try_cast(kind)
+    return df.select(aliased(columns))
 
 
-def _read_as(text: str, kind: str) -> str:
+def _read_as(text: Column, kind: str) -> Column:
     match kind:
         case "string":
             return text
@@ -102,39 +78,38 @@ def _read_as(text: str, kind: str) -> str:
             return as_whole(text, kind)
         case "timestamp_ntz":
             return as_kickoff(text)
-    return f"try_cast({text} AS {kind})"
+    return text.try_cast(kind)
 
 
 def flatten_structs(df: DataFrame, separator: str = "_") -> DataFrame:
     """Replace structs, at any depth, by one ``parent_child`` column per leaf. Arrays stay whole."""
 
-    def leaves(struct: StructType, parents: tuple[str, ...]) -> Iterator[tuple[str, ...]]:
-        for field in struct:
-            if isinstance(field.dataType, StructType):
-                yield from leaves(field.dataType, (*parents, field.name))
-            else:
-                yield (*parents, field.name)
+    def leaves(name: str, value: Column, kind: DataType) -> Iterator[Column]:
+        if isinstance(kind, StructType):
+            for field in kind:
+                yield from leaves(name + separator + field.name, value[field.name], field.dataType)
+        else:
+            yield value.alias(name)
 
-    paths = leaves(df.schema, ())
-    return project(df, **{separator.join(path): ".".join(map(quoted, path)) for path in paths})
+    fields = (leaves(field.name, column(field.name), field.dataType) for field in df.schema)
+    return df.select([leaf for field in fields for leaf in field])
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: Schema) -> DataFrame:
     """A table of a few rows held in memory, such as weights or a report."""
-    struct = StructType.fromDDL(ddl(schema))
-    records = [dict(zip(schema, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    rows = list(rows)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(schema)}
+    return spark.createDataFrame(pa.table(columns), ddl(schema))
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table with the declared columns and no rows."""
-    nulls = {name: f"CAST({literal(None)} AS {kind})" for name, kind in schema.items()}
-    return project(spark.range(0), **nulls).limit(0)
+    return small_table(spark, [], schema)
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that must be small. One that is not raises, and is never cut short."""
-    rows = df.limit(limit + 1).collect()
+    rows = df.take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"more than {limit:,} {what}")
     return rows

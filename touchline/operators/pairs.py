@@ -2,35 +2,33 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from touchline.functions.sql import listed, quoted
-from touchline.operators.frames import aggregate, project
+from touchline.operators.skew import in_hot_group
 
 
 def with_counterpart(
     df: DataFrame, key: Sequence[str], event: str, party: str, columns: Mapping[str, str]
 ) -> DataFrame:
-    """Give each row values from the other row of its event.
+    """Give each row values from the other row of its event, in one shuffle and without a join.
 
     Rows are counterparts when exactly two, of different parties, share a non-null event.
     ``columns`` maps each new column to the counterpart's column; rows without one get nulls.
 
-    An event of any size is reduced to a count and two rows before the shuffle, and the result is
-    joined back on the unique ``key``, so neither crowded nor unknown events make a hot task.
+    Rows of unknown and of crowded events cannot have one, so they are scattered by their ``key``.
     """
-    side = f"struct({listed(dict.fromkeys([party, *key, *columns.values()]))})"
-    events = aggregate(
-        df.where(f"{quoted(event)} IS NOT NULL"),
-        [event],
-        sides="count(*)",
-        one=f"min({side})",
-        two=f"max({side})",
-    )
-    pairs = events.where(f"sides = 2 AND one.{quoted(party)} != two.{quoted(party)}")
-    counterparts = project(
-        pairs.selectExpr("stack(2, one, two, two, one) AS (own, other)"),
-        **{name: f"own.{quoted(name)}" for name in key},
-        **{name: f"other.{quoted(source)}" for name, source in columns.items()},
-    )
-    return df.join(counterparts, list(key), "left")
+    is_alone = F.isnull(event)
+    if (is_crowded := in_hot_group(df, [event])) is not None:
+        is_alone |= is_crowded
+    scattered = df.withColumn("_scatter", F.when(is_alone, F.hash(*key)))
+
+    together = Window.partitionBy(event, "_scatter").orderBy(party)
+    rows = F.count("*").over(together.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    def other(name: str) -> Column:
+        return F.coalesce(F.lead(name).over(together), F.lag(name).over(together))
+
+    is_paired = F.isnull("_scatter") & (rows == 2) & (other(party) != F.col(party))
+    exchanged = {name: F.when(is_paired, other(source)) for name, source in columns.items()}
+    return scattered.withColumns(exchanged).drop("_scatter")

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import column
 from touchline.functions.numbers import finite
-from touchline.functions.sql import literal, quoted
-from touchline.operators.frames import aggregate, derive, only_finite, project
+from touchline.operators.frames import only_finite
 
 # Ranks of estimated quantiles are off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
@@ -17,40 +17,36 @@ _CONSTANT_MARGIN = 0.001
 
 
 def _by_measure(df: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    cells = ", ".join(f"{literal(name)}, double({quoted(name)})" for name in measures)
-    long = df.selectExpr(*map(quoted, by), f"stack({len(measures)}, {cells}) AS (measure, value)")
-    return derive(long, value=finite("value"))
+    long = df.unpivot(list(by), list(measures), "measure", "value")
+    return long.withColumn("value", finite(F.col("value").cast("double")))
 
 
 def missing_profile(df: DataFrame) -> DataFrame:
     """Per column, how many values are null or not finite, with the worst column in place 1."""
-    counts = ", ".join(
-        f"struct(count({quoted(name)}) AS n_known, {literal(name)} AS column_name)"
-        for name in df.columns
+    counts = only_finite(df).agg(
+        F.count("*").alias("n_rows"),
+        F.array(*(F.count(column(name)) for name in df.columns)).alias("n_known"),
+        F.lit(df.columns).alias("column_name"),
     )
-    summary = aggregate(
-        only_finite(df), [], n_rows="count(*)", columns=f"sort_array(array({counts}))"
-    )
-    return project(
-        summary.selectExpr("n_rows", "posexplode(columns)"),
-        column_name="col.column_name",
-        n_rows="n_rows",
-        n_missing="n_rows - col.n_known",
-        missing_pct="bround(try_divide(100D * (n_rows - col.n_known), n_rows), 2)",
-        place="pos + 1",
+    worst_first = F.sort_array(F.arrays_zip("n_known", "column_name"))
+    n_missing = F.col("n_rows") - F.col("col.n_known")
+    return counts.select("n_rows", F.posexplode(worst_first)).select(
+        "col.column_name",
+        "n_rows",
+        n_missing.alias("n_missing"),
+        F.bround(F.try_divide(100.0 * n_missing, "n_rows"), 2).alias("missing_pct"),
+        (F.col("pos") + 1).alias("place"),
     )
 
 
 def summarize(df: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per group and measure, the number of missing values and the mean and range of the rest."""
-    return aggregate(
-        _by_measure(df, by, measures),
-        [*by, "measure"],
-        n_rows="count(*)",
-        n_missing="count(*) - count(value)",
-        mean_value="avg(value)",
-        min_value="min(value)",
-        max_value="max(value)",
+    return _by_measure(df, by, measures).groupBy(*by, "measure").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("value")).alias("n_missing"),
+        F.avg("value").alias("mean_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )
 
 
@@ -59,31 +55,30 @@ def histogram(df: DataFrame, measures: Sequence[str], bins: int = 10) -> DataFra
 
     Bins are closed on the right, and the first also holds the minimum.
     """
+    if bins < 1:
+        raise ValueError(f"bins must be at least 1, not {bins}")
     values = _by_measure(df, [], measures).where("value IS NOT NULL")
-    margin = f"if(lo < hi, 0, {literal(_CONSTANT_MARGIN)} * if(lo = 0, 1, abs(lo)))"
-    ranges = project(
-        aggregate(values, ["measure"], lo="min(value)", hi="max(value)"),
-        "measure",
-        lo=f"lo - {margin}",
-        hi=f"hi + {margin}",
-    )
-    # One row per measure.
-    placed = derive(
-        values.join(F.broadcast(ranges), "measure"),
-        bin=f"int(least(greatest(ceil({bins} * (value - lo) / (hi - lo)), 1), {bins}))",
-    )
-    filled = aggregate(
-        aggregate(placed, ["measure", "lo", "hi", "bin"], n="count(*)"),
-        ["measure", "lo", "hi"],
-        counts="map_from_entries(collect_list(struct(bin, n)))",
+    least, most = F.min("value"), F.max("value")
+    margin = _CONSTANT_MARGIN * F.when(least < most, 0).when(least == 0, 1).otherwise(F.abs(least))
+    ranges = values.groupBy("measure").agg((least - margin).alias("lo"), (most + margin).alias("hi"))
+
+    lo, width, number = F.col("lo"), F.col("hi") - F.col("lo"), F.col("bin")
+    place = F.ceil(bins * (F.col("value") - lo) / width).cast("int")
+    # The ranges have one row per measure.
+    placed = values.join(F.broadcast(ranges), "measure")
+    placed = placed.withColumn("bin", F.least(F.greatest(place, F.lit(1)), F.lit(bins)))
+    filled = (
+        placed.groupBy("measure", "lo", "hi", "bin")
+        .count()
+        .groupBy("measure", "lo", "hi")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
     )
-    return project(
-        filled.selectExpr("*", f"explode(sequence(1, {bins})) AS bin"),
+    return filled.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins)))).select(
         "measure",
         "bin",
-        lower_edge=f"lo + (bin - 1) * (hi - lo) / {bins}",
-        upper_edge=f"lo + bin * (hi - lo) / {bins}",
-        n_values="coalesce(try_element_at(counts, bin), 0)",
+        (lo + (number - 1) * width / bins).alias("lower_edge"),
+        (lo + number * width / bins).alias("upper_edge"),
+        F.zeroifnull(F.try_element_at("counts", number)).alias("n_values"),
     )
 
 
@@ -91,38 +86,27 @@ def approx_quantiles(
     df: DataFrame, by: Sequence[str], measures: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
     """Per group, measure and percentage, one of the finite values that lies near that rank."""
-    shares = literal([percent / 100 for percent in percents])
-    sketches = aggregate(
-        _by_measure(df, by, measures).where("value IS NOT NULL"),
-        [*by, "measure"],
-        n_values="count(*)",
-        estimates=f"percentile_approx(value, {shares}, {QUANTILE_ACCURACY})",
-    )
-    return project(
-        sketches.selectExpr("*", "posexplode(estimates)"),
-        *by,
-        "measure",
-        pct=f"{literal(list(percents))}[pos]",
-        n_values="n_values",
-        estimate="col",
+    shares = [percent / 100 for percent in percents]
+    values = _by_measure(df, by, measures).where("value IS NOT NULL")
+    sketches = values.groupBy(*by, "measure").agg(
+        F.lit(list(percents)).alias("pct"),
+        F.count("*").alias("n_values"),
+        F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("estimate"),
     )
+    rows = sketches.select(*by, "measure", "n_values", F.inline(F.arrays_zip("pct", "estimate")))
+    return rows.select(sketches.columns)
 
 
-def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
-    """The values that hold about ``share`` of the non-null rows or more, in one pass.
+def frequent_values(df: DataFrame, name: str, share: float) -> DataFrame:
+    """The values of a column that hold about ``share`` of its non-null rows or more, in one pass.
 
     Every value with at least that share is reported and none with less than half of it. A
     frequent-items sketch of fixed size keeps each count within a quarter of the share.
     """
     most_reported = int(2 / share)
     tracked = most_reported * 20
-    summary = aggregate(
-        df.where(f"{quoted(column)} IS NOT NULL"),
-        [],
-        total_rows="count(*)",
-        leaders=f"approx_top_k({quoted(column)}, {most_reported}, {tracked})",
-    )
-    leaders = summary.selectExpr(
-        f"inline(leaders) AS ({quoted(column)}, estimated_rows)", "total_rows"
-    )
-    return leaders.where(f"estimated_rows >= {literal(0.75 * share)} * total_rows")
+    leaders = F.call_function("approx_top_k", column(name), F.lit(most_reported), F.lit(tracked))
+    known = df.where(column(name).isNotNull())
+    summary = known.agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
+    rows = summary.select(F.inline("leaders").alias(name, "estimated_rows"), "total_rows")
+    return rows.where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

@@ -1,28 +1,30 @@
 """Random splits and batches of exact size that repeat however the input is ordered or divided."""
 
-import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
-
-from touchline.functions.sql import listed, literal
-from touchline.operators.frames import aggregate, derive
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 DEFAULT_SEED = 23
 TRAIN_SHARE = Fraction(4, 5)
 
-_BUCKETS_PER_PARTITION = 8
-_MAX_BUCKET_BITS = 14
+# A draw is a hash of this many bits. Each counting pass settles some more of them, until few
+# enough draws are left in question to look at them one by one.
+_DRAW_BITS = 63
+_BITS_PER_PASS = 10
+_FEW_DRAWS = 4096
+
+_MIXING_STEPS = 4
 
 SplitSizes = Callable[[int], dict[str, int]]
 
 
 def train_test(rows: int, train_share: Fraction = TRAIN_SHARE) -> dict[str, int]:
-    """Sizes of a two-way split. The training share is rounded down."""
+    """Sizes of a two-way split. A fraction of a row goes to the test set."""
     train = math.floor(rows * train_share)
     return {"train": train, "test": rows - train}
 
@@ -35,56 +37,74 @@ def train_validation_test(rows: int, train_share: Fraction = TRAIN_SHARE) -> dic
 
 @dataclass(frozen=True)
 class Split:
-    """Rows with a ``split`` column, and the number of rows that hold each of its values."""
+    """Rows with a ``split`` column, and the number of keys that each of its values was given to."""
 
     rows: DataFrame
     sizes: dict[str, int]
 
 
-def _shuffled(
-    df: DataFrame, key: Sequence[str], seed: int, shuffles: int = 1
-) -> tuple[DataFrame, int]:
-    """Each row once per ``_shuffle``, with its ``_rank`` there, and the number of input rows.
-
-    Rows are ordered by a seeded hash of their key. The hash's leading bits name a bucket, so
-    buckets are even in size and are ranked side by side. Only their counts are collected.
-    """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min((partitions * _BUCKETS_PER_PARTITION - 1).bit_length(), _MAX_BUCKET_BITS)
-    copies = df.selectExpr("*", f"explode(sequence(0, {shuffles - 1})) AS _shuffle")
-    draw = f"shiftrightunsigned(xxhash64({literal(seed)}, _shuffle, {listed(key)}), 1)"
-    bucket = f"int(shiftleft(_shuffle, {bits}) + shiftright({draw}, {63 - bits}))"
-    drawn = derive(copies, _bucket=bucket)
-
-    counts = dict(aggregate(drawn, ["_bucket"], n="count(*)").collect())
-    starts = []
-    for shuffle in range(shuffles):
-        buckets = range(shuffle << bits, (shuffle + 1) << bits)
-        starts += accumulate((counts.get(number, 0) for number in buckets[:-1]), initial=0)
-
-    start = f"from_json({literal(json.dumps(starts))}, 'array<bigint>')[_bucket]"
-    place = f"row_number() OVER (PARTITION BY _bucket ORDER BY {draw}, {listed(key)})"
-    ranked = derive(drawn, _rank=f"{start} + {place} - 1").drop("_bucket")
-    return ranked, sum(counts.values()) // shuffles
-
-
 def random_split(
-    df: DataFrame, key: Sequence[str], sizes: SplitSizes = train_test, seed: int = DEFAULT_SEED
+    df: DataFrame,
+    key: Sequence[str],
+    sizes: SplitSizes = train_test,
+    seed: int = DEFAULT_SEED,
+    units: DataFrame | None = None,
 ) -> Split:
-    """Split rows with distinct keys at random, into parts of exactly the given sizes."""
-    ranked, rows = _shuffled(df, key, seed)
-    counts = sizes(rows)
-    ends = zip(counts, accumulate(counts.values()))
-    cases = " ".join(f"WHEN _rank < {end} THEN {literal(name)}" for name, end in ends)
-    return Split(derive(ranked, split=f"CASE {cases} END").drop("_shuffle", "_rank"), counts)
-
-
-def shuffled_batches(
-    df: DataFrame, key: Sequence[str], batch_size: int, epochs: int, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Each row once per ``epoch``, with its ``batch_no`` in that epoch's own random order."""
-    if batch_size < 1 or epochs < 1:
-        raise ValueError("batch size and epochs must be at least 1")
-    ranked, _ = _shuffled(df, key, seed, epochs)
-    batched = derive(ranked, epoch="_shuffle", batch_no=f"_rank DIV {batch_size}")
-    return batched.drop("_shuffle", "_rank")
+    """Split rows at random into parts of exactly the given sizes, without sorting or moving them.
+
+    Keys must be distinct, unless ``units`` lists the distinct ones; rows of one key then stay
+    together. Each key draws a seeded hash, and a part takes all draws between two borders.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 1)
+    draws = (df if units is None else units).select(draw.alias("draw"))
+    open_bits = _DRAW_BITS - _BITS_PER_PASS
+    buckets = _bucket_sizes(draws, open_bits)
+    counts = sizes(sum(buckets.values()))
+
+    parts = [name for name, count in counts.items() if count] or list(counts)[:1]
+    starts = accumulate(counts[name] for name in parts)
+    split = F.lit(parts[0])
+    for name, start in zip(parts[1:], starts):
+        split = F.when(draw >= _draw_at(start, draws, buckets, open_bits), name).otherwise(split)
+    return Split(df.withColumn("split", split), counts)
+
+
+def _bucket_sizes(draws: DataFrame, open_bits: int) -> dict[int, int]:
+    """How many draws agree in all but their last bits, in ascending order."""
+    return dict(sorted(draws.groupBy(F.shiftright("draw", open_bits)).count().collect()))
+
+
+def _draw_at(rank: int, draws: DataFrame, buckets: dict[int, int], open_bits: int) -> int:
+    """The draw with exactly ``rank`` smaller ones, found by narrowing down its bucket."""
+    for bucket, size in buckets.items():
+        if rank < size:
+            break
+        rank -= size
+    if rank == 0:
+        return bucket << open_bits
+    if open_bits == 0:
+        raise ValueError("rows that draw the same hash cannot be split: are their keys distinct?")
+    inside = draws.where(F.shiftright("draw", open_bits) == bucket)
+    open_bits = 0 if size <= _FEW_DRAWS else max(open_bits - _BITS_PER_PASS, 0)
+    return _draw_at(rank, inside, _bucket_sizes(inside, open_bits), open_bits)
+
+
+def with_shuffled_index(df: DataFrame, index: str, rows: int, seed: Column) -> DataFrame:
+    """Replace an index that runs from 0 to ``rows`` - 1 by its place in a random order.
+
+    Each value of ``seed`` gives its own order, and no row is moved or sorted for any of them. The
+    indexes are laid out in a square grid whose lines and columns are then rotated in turns, each
+    by a hash of its own number. Rotations lose no cell, so neither do all of them together (a
+    Feistel network: Black and Rogaway 2002).
+    """
+    width = math.isqrt(max(rows - 1, 0)) + 1
+    line, cell = F.col("_line"), F.col("_cell")
+    line_length = F.least(F.lit(width), rows - line * width)
+    column_length = F.floor((rows - 1 - cell) / width) + 1
+
+    grid = df.withColumns({"_line": F.floor(F.col(index) / width), "_cell": F.col(index) % width})
+    for step in range(_MIXING_STEPS):
+        for moving, fixed, length in (("_cell", line, line_length), ("_line", cell, column_length)):
+            turn = F.pmod(F.xxhash64(F.lit(f"{moving}{step}"), seed, fixed), length)
+            grid = grid.withColumn(moving, F.pmod(F.col(moving) + turn, length))
+    return grid.withColumn(index, line * width + cell).drop("_line", "_cell")

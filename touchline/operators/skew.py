@@ -1,35 +1,48 @@
-"""Tools for tables in which one key may hold a large share of the rows."""
+"""Tools for tables in which one key may hold a large share of the rows.
 
-from collections.abc import Callable, Sequence
+Sizes are estimated here only to choose between plans. Every plan gives the same rows.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.sql import listed, quoted
-from touchline.operators.frames import aggregate, derive, project
+from touchline.functions.columns import aliased
 from touchline.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.touchline.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
-# Stored size of a typical row. It only steers the choice between plans that give the same rows.
+# Stored size of a typical row.
 _BYTES_PER_ROW = 32
 
-Step = Callable[[DataFrame], DataFrame]
+# Parquet's usual row group, which Spark cannot share among tasks.
+ROW_GROUP_BYTES = 128 << 20
 
+# A group at the limit is expected to show this many rows when sizes are estimated.
+_PROBED_ROWS = 200
 
-def max_group_rows(df: DataFrame) -> int:
-    """The most rows of one group that a single task is asked to take."""
-    return int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-def is_small(df: DataFrame) -> bool:
-    """Whether each source of the table is, by file size, no more than one group may hold."""
-    if df.isStreaming:
-        return False
-    limit = max_group_rows(df) * _BYTES_PER_ROW
+
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a single task is asked to take; at least a pair."""
+    return max(int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS))), 2)
+
+
+def _largest_source(df: DataFrame) -> int:
+    """Stored bytes of the largest table that ``df`` reads. One of unknown size counts as huge."""
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return all(sources.apply(i).stats().sizeInBytes() <= limit for i in range(sources.size()))
+    return max(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether every table that ``df`` reads is no larger than one group may be."""
+    limit = max_group_rows(df.sparkSession) * _BYTES_PER_ROW
+    return not df.isStreaming and _largest_source(df) <= limit
 
 
 def reusable(df: DataFrame, label: str) -> DataFrame:
@@ -37,74 +50,81 @@ def reusable(df: DataFrame, label: str) -> DataFrame:
     return df if is_small(df) else materialize(df, label)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hand a small table to all cores before costly work on each row. Large ones have splits."""
-    if not is_small(df):
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, quoted(key))
+def spread(df: DataFrame, *key: str) -> DataFrame:
+    """Before costly work on each row, hand what may be a single split to all cores.
+
+    Rows are dealt out by their unique ``key``, or in turn if they have none.
+    """
+    if df.isStreaming or _largest_source(df) <= ROW_GROUP_BYTES:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *key)
+    return df
 
 
-def hot_groups(df: DataFrame, by: Sequence[str]) -> DataFrame | None:
-    """The keys of the groups that are too large for one task, or ``None`` if there are none."""
+def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Bring each output folder's rows together, sharing a large folder out among several tasks."""
     if is_small(df):
-        return None
-    sizes = aggregate(df, by, _rows="count(*)")
-    hot = materialize(sizes.where(f"_rows > {max_group_rows(df)}").drop("_rows"), "hot-groups")
-    return None if hot.isEmpty() else hot
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *by)
+    return df.hint("rebalance", *by)
 
 
-def per_group(df: DataFrame, by: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
-    """Apply one step to the groups that fit a task, and its spread-out equivalent to the rest.
+def in_hot_group(df: DataFrame, by: Sequence[str]) -> Column | None:
+    """A condition for the rows of groups too large for one task, or ``None`` if there are none.
 
-    The hot keys are a written table, which Spark broadcasts only if its files are small.
+    It names at most one group per shuffle partition. Any group beyond that many is smaller than
+    an average partition, which every task has to manage anyway.
     """
-    keys = hot_groups(df, by)
-    if keys is None:
-        return ordinary(df)
-    most = ordinary(join_lookup(df, keys, by, "left_anti"))
-    rest = hot(join_lookup(df, keys, by, "left_semi"))
-    return most.unionByName(project(rest, *most.columns))
-
-
-def with_group_aggregates(
-    df: DataFrame, by: Sequence[str], /, drop_copies: bool = False, **aggregates: str
+    if is_small(df):
+        return None
+    limit = max_group_rows(df.sparkSession)
+    probed = min(limit, _PROBED_ROWS)
+    group = F.xxhash64(*by)
+    sizes = df.sample(probed / limit, seed=0).groupBy(group.alias("group")).count()
+    largest = sizes.where(F.col("count") > probed).orderBy(F.desc("count"))
+    hot = [row.group for row in largest.take(shuffle_partitions(df.sparkSession))]
+    return group.isin(hot) if hot else None
+
+
+def per_group(
+    df: DataFrame,
+    by: Sequence[str],
+    step: Callable[[DataFrame, bool], DataFrame],
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Add to every row some SQL aggregates of its group, after dropping copies if asked to.
+    """Apply ``step(rows, hot)``, which never mixes groups, to ordinary and to hot groups apart.
 
-    Ordinary groups do all of it in one shuffle, which later steps on the same keys can reuse.
-    Hot groups are aggregated in parts and joined back.
+    Ordinary groups arrive partitioned by ``by``, so all the step's aggregations and windows on
+    those keys share one shuffle. Hot groups arrive as they lie, and must be kept spread out.
+    ``sized_by`` is a table with the same keys whose groups are cheaper to measure and no smaller.
     """
-
-    def once(rows: DataFrame) -> DataFrame:
-        return rows.distinct() if drop_copies else rows
-
-    def in_one_task(rows: DataFrame) -> DataFrame:
-        over = {name: f"{sql} OVER (PARTITION BY {listed(by)})" for name, sql in aggregates.items()}
-        return derive(once(rows.repartition(*map(quoted, by))), **over)
-
-    def in_parts(rows: DataFrame) -> DataFrame:
-        return join_lookup(once(rows), aggregate(once(rows), by, **aggregates), by)
-
-    return per_group(df, by, in_one_task, in_parts)
+    is_hot = in_hot_group(df if sized_by is None else sized_by, by)
+    if is_hot is None:
+        return step(df.repartition(*by), False)
+    ordinary = step(df.where(~is_hot).repartition(*by), False)
+    return ordinary.unionByName(step(df.where(is_hot), True))
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows, of which very many may share a key, to a table with one row per key.
+    """Join rows, of which very many may share a key, to an aggregate with a row or so per key.
 
-    Null keys match each other. That also makes Spark shuffle both sides afresh, which adaptive
-    execution needs in order to split a hot key over several tasks: it leaves a join alone when
-    one side comes straight from an aggregation on the same keys.
+    A large lookup is written down first. Spark then broadcasts it only if its files are small.
+    Otherwise it shuffles both sides afresh, which adaptive execution needs in order to split a hot
+    key: it leaves a join alone when one side comes straight from an aggregation on the same keys.
     """
-    aliases = {key: f"_lookup_{place}" for place, key in enumerate(keys)}
-    same_key = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
-    joined = rows.join(lookup.withColumnsRenamed(aliases), F.expr(same_key), how)
-    return joined.drop(*aliases.values())
+    return rows.join(reusable(lookup, "lookup"), list(keys), how)
 
 
-def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Bring each output folder's rows together, sharing a large folder out among several tasks."""
-    if is_small(df):
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *map(quoted, by))
-    return df.hint("rebalance", *map(quoted, by))
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in another table, however often."""
+    return join_lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def with_group_aggregates(
+    df: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column], hot: bool
+) -> DataFrame:
+    """Add to every row some aggregates of its group, whose keys must not be null."""
+    if hot:
+        return join_lookup(df, df.groupBy(*by).agg(*aliased(aggregates)), by)
+    group = Window.partitionBy(*by)
+    return df.withColumns({name: value.over(group) for name, value in aggregates.items()})

@@ -1,14 +1,17 @@
 """A team's own season so far: totals, means and recent form."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.operators.frames import project
-from touchline.operators.history import History
-from touchline.plans.results.cleaning import read_matches
+from touchline.operators.frames import latest
+from touchline.operators.running import Figure, RecentTotal, RowsAfter, RowsBefore, Total, running
+from touchline.operators.skew import per_group
+from touchline.plans.results.cleaning import read_loads
 from touchline.schemas import MATCH_KEY
 
+TEAM_SEASON = ["team_id", "season"]
 FORM_LENGTH = 3
 RECENT_MATCHES = 5
 
@@ -28,100 +31,103 @@ MEANS = {
     "avg_deep_allowed": "deep_allowed",
 }
 FORM = {"avgn_points": "pts", "avgn_scored_goals": "scored", "avgn_missed_goals": "missed"}
-HISTORY_FEATURES = (*TOTALS, *MEANS, *FORM)
+HISTORY_FEATURES = {**TOTALS, **MEANS, **FORM}
 
-# The only seasons for which the legacy table has features.
-LEGACY_SEASONS = range(2014, 2022)
+# The first and the last season for which the legacy table has features.
+LEGACY_SEASONS = (2014, 2021)
 
 
-def team_season() -> History:
-    """A team's matches of one season, in the order they were played."""
-    return History(["team_id", "season"], ["kickoff"])
+def team_history(
+    loads: DataFrame, figures: Mapping[str, Figure], by: Sequence[str] = TEAM_SEASON
+) -> DataFrame:
+    """The current matches of some dated loads, with running figures in the order of play.
 
+    Finding the current loads and running over them share one shuffle and one sort.
+    """
 
-def season_figures(
-    season: History,
-    inclusive: bool,
-    form_length: int = FORM_LENGTH,
-    features: Sequence[str] = HISTORY_FEATURES,
-) -> dict[str, str]:
-    """History features going into a match or, if ``inclusive``, coming out of it."""
+    def of_current_loads(rows: DataFrame, hot: bool) -> DataFrame:
+        return running(latest(rows, [*by, "kickoff"], ["row_id"]), by, ["kickoff"], figures, hot)
 
-    def figure(name: str) -> str:
-        if name in TOTALS:
-            return f"double({season.total(TOTALS[name], inclusive)})"
-        if name in MEANS:
-            return season.mean(MEANS[name], inclusive)
-        return season.form(FORM[name], form_length, inclusive)
+    return per_group(loads, by, of_current_loads)
 
-    return {name: figure(name) for name in features}
 
+def season_history(
+    loads: DataFrame,
+    features: Collection[str] = HISTORY_FEATURES,
+    inclusive: bool = False,
+    form_length: int = FORM_LENGTH,
+    also: Mapping[str, Figure] | None = None,
+) -> DataFrame:
+    """The current matches with history features going into them or, if ``inclusive``, out of them.
 
-def legacy_figures(season: History, form_length: int = FORM_LENGTH) -> dict[str, str]:
-    """The history features of the legacy table, which contain the very match they describe.
+    Nulls add 0. Means divide by all matches played, and form by its full length even if fewer
+    were. The number of ``earlier_matches`` and any figures in ``also`` come with the same pass.
+    """
+    sums = {
+        name: RecentTotal(FORM[name], form_length, inclusive)
+        if name in FORM
+        else Total(HISTORY_FEATURES[name], inclusive)
+        for name in features
+    }
+    rows = team_history(loads, {"earlier_matches": RowsBefore(), **sums, **(also or {})})
+    played = F.greatest(F.col("earlier_matches") + int(inclusive), F.lit(1))
+    divisors = dict.fromkeys(MEANS, played) | dict.fromkeys(FORM, form_length)
+    return rows.withColumns({name: F.col(name) / divisors.get(name, 1) for name in features})
 
-    A season's first match has zeros and its last two have nulls. A figure is also null where the
+
+def legacy_history(
+    loads: DataFrame,
+    features: Collection[str] = HISTORY_FEATURES,
+    also: Mapping[str, Figure] | None = None,
+) -> DataFrame:
+    """The current matches with the legacy features, which contain the very match they describe.
+
+    A season's first match has zeros and its last two have nulls. A feature is also null where the
     measures that it would have taken in last are unknown.
     """
-    figures = season_figures(season, inclusive=True, form_length=form_length)
-    newest = {
-        **TOTALS,
-        **MEANS,
-        **{
-            name: f"coalesce({', '.join(season.recent(of, form_length, inclusive=True))})"
-            for name, of in FORM.items()
-        },
+    known = {
+        f"known_{name}": RecentTotal(F.isnotnull(measure).cast("int"), FORM_LENGTH, inclusive=True)
+        for name, measure in FORM.items()
     }
-    return {
-        name: f"""CASE
-            WHEN season NOT BETWEEN {LEGACY_SEASONS[0]} AND {LEGACY_SEASONS[-1]} THEN NULL
-            WHEN {season.rows_before()} = 0 THEN 0D
-            WHEN {season.rows_after()} >= 2 AND {newest[name]} IS NOT NULL THEN {figure}
-        END"""
-        for name, figure in figures.items()
-    }
-
+    figures = {"later_matches": RowsAfter(), **known, **(also or {})}
+    rows = season_history(loads, features, inclusive=True, also=figures)
 
-def with_history(matches: DataFrame, form_length: int = FORM_LENGTH) -> DataFrame:
-    """Add the history features, from the team's earlier matches of the season only."""
-    season = team_season()
-    return season.attach(matches, **season_figures(season, False, form_length))
+    is_covered = F.col("season").between(*LEGACY_SEASONS)
+    is_first = is_covered & (F.col("earlier_matches") == 0)
+    is_filled = is_covered & (F.col("later_matches") >= 2)
+    legacy = {}
+    for name in features:
+        is_known = F.col(f"known_{name}") > 0 if name in FORM else F.isnotnull(HISTORY_FEATURES[name])
+        legacy[name] = F.when(is_first, 0.0).when(is_filled & is_known, F.col(name))
+    return rows.withColumns(legacy).drop(*known)
 
 
-def with_recent_points(matches: DataFrame, count: int = RECENT_MATCHES) -> DataFrame:
-    """Add how many of its last ``count`` matches a team has played, and its points in them."""
-    team = History(["team_id"], ["kickoff"])
-    return team.attach(
-        matches,
-        n_matches=f"int(least({team.rows_before()}, {count}))",
-        n_points=team.recent_total("pts", count),
-    )
+def with_recent_points(loads: DataFrame, count: int = RECENT_MATCHES) -> DataFrame:
+    """The current matches with the team's points in its last ``count``, and how many it had."""
+    figures = {"n_matches": RowsBefore(), "n_points": RecentTotal("pts", count)}
+    rows = team_history(loads, figures, by=["team_id"])
+    return rows.withColumn("n_matches", F.least("n_matches", F.lit(count)).cast("int"))
 
 
 def season_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's match number, running totals and running means after every match."""
-    season = team_season()
-    rows = season.attach(
-        read_matches(spark, data_dir),
-        match_no=f"int({season.number()})",
-        **season_figures(season, inclusive=True),
-    )
-    return project(rows, *MATCH_KEY, "season", "match_no", *TOTALS, *MEANS)
+    rows = season_history(read_loads(spark, data_dir), [*TOTALS, *MEANS], inclusive=True)
+    match_no = F.col("earlier_matches").cast("int") + 1
+    return rows.select(*MATCH_KEY, "season", match_no.alias("match_no"), *TOTALS, *MEANS)
 
 
 def rolling_form(spark: SparkSession, data_dir: str, form_length: int = FORM_LENGTH) -> DataFrame:
     """Each team's form going into and coming out of every match."""
-    season = team_season()
-    figures = {
-        f"{name}_{moment}": season.form(measure, form_length, inclusive=moment == "after")
+    sums = {
+        f"{name}_{moment}": RecentTotal(measure, form_length, inclusive=moment == "after")
         for moment in ("before", "after")
         for name, measure in (("points", "pts"), ("scored", "scored"), ("missed", "missed"))
     }
-    rows = season.attach(read_matches(spark, data_dir), **figures)
-    return project(rows, *MATCH_KEY, "season", *figures)
+    form = ((F.col(name) / form_length).alias(name) for name in sums)
+    return team_history(read_loads(spark, data_dir), sums).select(*MATCH_KEY, "season", *form)
 
 
 def recent_points(spark: SparkSession, data_dir: str, count: int = RECENT_MATCHES) -> DataFrame:
     """The points each team earned in its last matches before every match, across seasons."""
-    rows = with_recent_points(read_matches(spark, data_dir), count)
-    return project(rows, *MATCH_KEY, "n_matches", "n_points")
+    rows = with_recent_points(read_loads(spark, data_dir), count)
+    return rows.select(*MATCH_KEY, "n_matches", "n_points")

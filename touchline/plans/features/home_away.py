@@ -1,70 +1,66 @@
 """One row per match, with the home and away teams' figures side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.functions.sql import listed
-from touchline.operators.frames import aggregate, project
 from touchline.operators.skew import join_lookup
-from touchline.plans.features.history import RECENT_MATCHES, with_history, with_recent_points
-from touchline.plans.features.linking import with_match_id
+from touchline.plans.features.history import RECENT_MATCHES, season_history, with_recent_points
+from touchline.plans.features.linking import read_sides, with_match_id
 from touchline.plans.features.table import STYLE_FEATURES
-from touchline.plans.results.cleaning import read_matches
+from touchline.plans.results.cleaning import read_loads
 from touchline.plans.rosters.players import leading_totals
 from touchline.sources.tables import read_table
 
-_MATCH = {
-    "league": "home.league",
-    "season": "home.season",
-    "kickoff": "home.kickoff",
-    "home_team_id": "home.team_id",
-    "away_team_id": "away.team_id",
-}
 
-
-def _both_sides(linked: DataFrame, columns: list[str]) -> DataFrame:
+def _both_sides(linked: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Structs ``home`` and ``away`` of the matches with just one row of each, by two teams."""
-    side = f"struct(team_id, league, season, kickoff, {listed(columns)})"
-    matches = aggregate(
-        linked.where("match_id IS NOT NULL"),
-        ["match_id"],
-        sides="count(*)",
-        home=f"max({side}) FILTER (WHERE h_a = 'h')",
-        away=f"max({side}) FILTER (WHERE h_a = 'a')",
+    side = F.struct("team_id", "league", "season", "kickoff", *columns)
+    matches = linked.where("match_id IS NOT NULL").groupBy("match_id").agg(
+        F.count("*").alias("sides"),
+        F.max(F.when(F.col("h_a") == "h", side)).alias("home"),
+        F.max(F.when(F.col("h_a") == "a", side)).alias("away"),
     )
     return matches.where("sides = 2 AND home.team_id != away.team_id")
 
 
-def _suffixed(columns: list[str]) -> Mapping[str, str]:
-    return {
-        f"{name}_{side[0]}": f"{side}.{name}" for side in ("home", "away") for name in columns
-    }
+def _identity() -> list[Column]:
+    return [
+        *map(F.col, ["match_id", "home.league", "home.season", "home.kickoff"]),
+        F.col("home.team_id").alias("home_team_id"),
+        F.col("away.team_id").alias("away_team_id"),
+    ]
+
+
+def _suffixed(columns: Sequence[str]) -> list[Column]:
+    return [
+        F.col(f"{side}.{name}").alias(f"{name}_{side[0]}")
+        for side in ("home", "away")
+        for name in columns
+    ]
 
 
 def home_away_match_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match with its score and both teams' season totals and style going into it."""
     figures = ["scored_goals_season", "missed_goals_season", *STYLE_FEATURES]
-    rosters = read_table(spark, data_dir, "rosters")
-    linked = with_match_id(with_history(read_matches(spark, data_dir)), rosters)
-    return project(
-        _both_sides(linked, ["scored", "missed", "season_points", *figures]),
-        "match_id",
-        **_MATCH,
-        home_goals="home.scored",
-        away_goals="home.missed",
-        home_points="home.season_points",
-        away_points="away.season_points",
-        **_suffixed(figures),
+    history = season_history(read_loads(spark, data_dir), ["season_points", *figures])
+    linked = with_match_id(history, read_sides(spark, data_dir))
+    return _both_sides(linked, ["scored", "missed", "season_points", *figures]).select(
+        *_identity(),
+        F.col("home.scored").alias("home_goals"),
+        F.col("home.missed").alias("away_goals"),
+        F.col("home.season_points").alias("home_points"),
+        F.col("away.season_points").alias("away_points"),
+        *_suffixed(figures),
     )
 
 
 def match_previews(spark: SparkSession, data_dir: str, count: int = RECENT_MATCHES) -> DataFrame:
     """Every match with both teams' recent points and their best scorer's and provider's totals."""
     figures = ["n_points", "top_goals", "top_assists"]
-    side = ["match_id", "team_id"]
-    rosters = read_table(spark, data_dir, "rosters")
-    linked = with_match_id(with_recent_points(read_matches(spark, data_dir), count), rosters)
-    leaders = project(leading_totals(rosters), *side, "top_goals", "top_assists")
-    sides = join_lookup(linked.where("match_id IS NOT NULL"), leaders, side)
-    return project(_both_sides(sides, figures), "match_id", **_MATCH, **_suffixed(figures))
+    recent = with_recent_points(read_loads(spark, data_dir), count)
+    linked = with_match_id(recent, read_sides(spark, data_dir))
+    leaders = leading_totals(read_table(spark, data_dir, "rosters")).drop("match_date", "season")
+    sides = join_lookup(linked, leaders, ["match_id", "team_id"])
+    return _both_sides(sides, figures).select(*_identity(), *_suffixed(figures))

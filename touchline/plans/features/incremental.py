@@ -3,63 +3,61 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.functions.dates import season_of
-from touchline.functions.sql import literal
-from touchline.operators.frames import derive, latest, project, stack, within
-from touchline.operators.skew import join_lookup
-from touchline.plans.features.history import with_history
-from touchline.plans.features.linking import with_match_id, with_opponent
+from touchline.functions.dates import local_time
+from touchline.operators.frames import stack, within
+from touchline.operators.skew import matching
+from touchline.plans.features.history import TEAM_SEASON, season_history
+from touchline.plans.features.linking import read_sides, with_match_id, with_opponent
 from touchline.plans.features.table import FEATURES, OPPONENT_FEATURES
-from touchline.plans.results.cleaning import current_matches
+from touchline.plans.results.cleaning import read_loads
 from touchline.schemas import CALENDAR, MATCH_KEY, TEAM_ROW
 from touchline.sources.scratch import materialize, output_folder
 from touchline.sources.stored_table import StoredTable
-from touchline.sources.tables import read_table
 
 FIRST_LOAD_END = datetime(2022, 1, 1)
 
 # The load number lets a later update tell corrections from outdated versions.
 _VERSIONED_FEATURES = {**FEATURES, "row_id": "bigint"}
 _LOADED_COLUMNS = [*TEAM_ROW, *CALENDAR, "row_id"]
+_OWN_COLUMNS = [name for name in _VERSIONED_FEATURES if name not in OPPONENT_FEATURES]
 
 
 def feature_store(spark: SparkSession, path: str) -> StoredTable:
-    """A processed table that is divided by league and season."""
-    return StoredTable(spark, path, _VERSIONED_FEATURES, "row_id", ["league", "season"])
+    """A processed table that is divided by league and season, with any stopped update finished."""
+    store = StoredTable(spark, path, _VERSIONED_FEATURES, ["league", "season"])
+    store.recover()
+    return store
 
 
-def rebuild_features(store: StoredTable, loads: DataFrame, rosters: DataFrame) -> None:
-    """Fill the store from all loaded team rows."""
-    store.recover()
-    linked = with_match_id(with_history(current_matches(loads)), rosters)
-    store.overwrite(with_opponent(linked, OPPONENT_FEATURES))
+def rebuild_features(store: StoredTable, loads: DataFrame, sides: DataFrame) -> None:
+    """Fill the store from all dated loads and the rosters' ``match_sides``."""
+    store.overwrite(with_opponent(with_match_id(season_history(loads), sides), OPPONENT_FEATURES))
 
 
-def update_features(store: StoredTable, loads: DataFrame, rosters: DataFrame) -> None:
-    """Apply new, late and corrected team rows. Applying them again changes nothing.
+def update_features(store: StoredTable, loads: DataFrame, sides: DataFrame) -> None:
+    """Apply new, late and corrected dated loads. Applying them again changes nothing.
 
-    A row changes the rest of its team's season, and with that what its opponents see. Just those
+    A load changes the rest of its team's season, and with that what its opponents see. Just those
     rows are recomputed, and only league seasons in which one really differs are written.
     """
-    store.recover()
-    touched = project(loads.where("kickoff IS NOT NULL"), "team_id", season=season_of("kickoff"))
-    seasons = [row.season for row in project(touched, "season").distinct().collect()]
     # Both rows of a match share its day, so no other season can be affected.
+    seasons = [row.season for row in loads.select("season").distinct().collect()]
     saved = within(store.read(), season=seasons)
 
-    stored_rows = join_lookup(saved, touched.distinct(), ["team_id", "season"], "left_semi")
-    versions = stack(
-        project(stored_rows, *_LOADED_COLUMNS), project(current_matches(loads), *_LOADED_COLUMNS)
-    )
-    history = with_history(latest(versions, MATCH_KEY, ["row_id"]))
-    rebuilt = materialize(with_match_id(history, rosters), "rebuilt-seasons")
+    outdated = matching(saved, loads, TEAM_SEASON)
+    history = season_history(stack(outdated.select(_LOADED_COLUMNS), loads.select(_LOADED_COLUMNS)))
+    rebuilt = materialize(with_match_id(history, sides).select(_OWN_COLUMNS), "rebuilt-seasons")
+
+    same_matches = matching(saved, stack(outdated, rebuilt), ["match_id"])
+    opponents = same_matches.join(rebuilt, MATCH_KEY, "left_anti").select(_OWN_COLUMNS)
+    fresh = with_opponent(stack(rebuilt, opponents), OPPONENT_FEATURES)
 
-    matches = project(rebuilt.where("match_id IS NOT NULL"), "match_id").distinct()
-    others = join_lookup(saved.where("match_id IS NOT NULL"), matches, ["match_id"], "left_semi")
-    others = others.join(rebuilt, MATCH_KEY, "left_anti").drop(*OPPONENT_FEATURES)
-    fresh = project(with_opponent(stack(rebuilt, others), OPPONENT_FEATURES), *store.schema)
-    store.upsert(materialize(fresh.subtract(saved), "changed-features"), MATCH_KEY)
+    whole_row = F.struct(*store.schema)
+    compared = fresh.join(saved.select(*MATCH_KEY, whole_row.alias("saved")), MATCH_KEY, "left")
+    changed = compared.where(~whole_row.eqNullSafe(F.col("saved"))).drop("saved")
+    store.upsert(materialize(changed, "changed-features"), MATCH_KEY, among=saved)
 
 
 def incremental_feature_upsert(
@@ -72,17 +70,18 @@ def incremental_feature_upsert(
 
     Returns the updated table with each row's ``change_kind``: inserted, replaced or kept.
     """
-    loads, rosters = (read_table(spark, data_dir, name) for name in ("team_matches", "rosters"))
-    is_first = f"loaded_at < {literal(first_load_end)}"
+    loads = read_loads(spark, data_dir)
+    is_first = F.col("loaded_at") < local_time(first_load_end)
+    sides = materialize(read_sides(spark, data_dir), "sides")
     store = feature_store(spark, f"{output_folder(spark, output_dir)}/processed_by_season")
-    rebuild_features(store, loads.where(is_first), rosters)
-    update_features(store, loads.where(f"NOT {is_first}"), rosters)
-
-    first = project(current_matches(loads.where(is_first)), *MATCH_KEY, first_row_id="row_id")
-    change_kind = """CASE
-        WHEN first_row_id IS NULL THEN 'inserted'
-        WHEN row_id > first_row_id THEN 'replaced'
-        ELSE 'kept'
-    END"""
-    labelled = derive(store.read().join(first, MATCH_KEY, "left"), change_kind=change_kind)
-    return project(labelled, *FEATURES, "change_kind")
+    rebuild_features(store, loads.where(is_first), sides)
+    update_features(store, loads.where(~is_first), sides)
+
+    first = loads.where(is_first).groupBy(*MATCH_KEY).agg(F.max("row_id").alias("first_row_id"))
+    change_kind = (
+        F.when(F.isnull("first_row_id"), "inserted")
+        .when(F.col("row_id") > F.col("first_row_id"), "replaced")
+        .otherwise("kept")
+    )
+    labelled = store.read().join(first, MATCH_KEY, "left")
+    return labelled.select(*FEATURES, change_kind.alias("change_kind"))

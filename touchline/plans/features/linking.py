@@ -3,28 +3,38 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.operators.frames import aggregate, derive, project
-from touchline.operators.history import History
+from touchline.functions.dates import SEASON_START_MONTH, season_of
 from touchline.operators.pairs import with_counterpart
-from touchline.operators.skew import join_lookup, reusable
-from touchline.plans.features.history import RECENT_MATCHES
+from touchline.operators.running import Maximum, RecentTotal, RowsBefore, running
+from touchline.operators.skew import join_lookup, per_group
+from touchline.plans.features.history import RECENT_MATCHES, TEAM_SEASON
 from touchline.plans.results.cleaning import read_matches
 from touchline.plans.rosters.matches import match_sides
 from touchline.schemas import MATCH_KEY
 from touchline.sources.tables import read_table
 
 
-def with_match_id(matches: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Add the number of roster matches that list the team on that day, and the largest one's id.
+def with_match_id(
+    matches: DataFrame, sides: DataFrame, start_month: int = SEASON_START_MONTH
+) -> DataFrame:
+    """Add the number of ``match_sides`` that have the team on that day, and the largest one's id.
 
     Rows without such ``candidates`` stay, with a null ``match_id``. Rows never multiply.
+
+    A team's match days of one season, 366 at most, travel as one map. The join is then on team and
+    season, by which the history features have already partitioned the much wider team rows.
     """
-    team_day = ["team_id", "match_date"]
-    sides = match_sides(rosters).where("match_date IS NOT NULL")
-    days = aggregate(sides, team_day, match_id="max(match_id)", candidates="count(*)")
-    linked = join_lookup(matches, days, team_day, "left")
-    return derive(linked, candidates="coalesce(candidates, 0)")
+    days = sides.dropna().groupBy("team_id", "match_date").agg(
+        F.struct(F.max("match_id").alias("id"), F.count("*").alias("candidates")).alias("match")
+    )
+    calendars = days.groupBy("team_id", season_of("match_date", start_month).alias("season")).agg(
+        F.map_from_entries(F.collect_list(F.struct("match_date", "match"))).alias("calendar")
+    )
+    match = F.try_element_at("calendar", "match_date")
+    link = {"match_id": match["id"], "candidates": F.zeroifnull(match["candidates"])}
+    return join_lookup(matches, calendars, TEAM_SEASON, "left").withColumns(link).drop("calendar")
 
 
 def with_opponent(linked: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -32,9 +42,14 @@ def with_opponent(linked: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return with_counterpart(linked, MATCH_KEY, "match_id", "team_id", columns)
 
 
+def read_sides(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``match_sides`` of a data folder."""
+    return match_sides(read_table(spark, folder, "rosters"))
+
+
 def read_linked_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The current matches of a data folder with their ``match_id``."""
-    return with_match_id(read_matches(spark, folder), read_table(spark, folder, "rosters"))
+    return with_match_id(read_matches(spark, folder), read_sides(spark, folder))
 
 
 def read_paired_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,19 +60,23 @@ def read_paired_matches(spark: SparkSession, folder: str) -> DataFrame:
 def attach_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match id and the opponent of every team row."""
     paired = read_paired_matches(spark, data_dir)
-    return project(paired, *MATCH_KEY, "match_id", "candidates", "opponent_id")
+    return paired.select(*MATCH_KEY, "match_id", "candidates", "opponent_id")
 
 
 def head_to_head_points(
     spark: SparkSession, data_dir: str, count: int = RECENT_MATCHES
 ) -> DataFrame:
     """The points each team earned in its last meetings with the same opponent."""
-    rivalry = History(["team_id", "opponent_id"], ["kickoff"])
     figures = {
-        "n_meetings": f"int(least({rivalry.rows_before()}, {count}))",
-        "n_points": rivalry.recent_total("pts", count),
-        "last_meeting": rivalry.previous("kickoff"),
+        "n_meetings": RowsBefore(),
+        "n_points": RecentTotal("pts", count),
+        "last_meeting": Maximum("kickoff"),
     }
-    paired = read_paired_matches(spark, data_dir).where("opponent_id IS NOT NULL")
-    meetings = reusable(project(paired, *MATCH_KEY, "opponent_id", "pts"), "meetings")
-    return project(rivalry.attach(meetings, **figures), *MATCH_KEY, "opponent_id", *figures)
+    meetings = per_group(
+        read_paired_matches(spark, data_dir).where("opponent_id IS NOT NULL"),
+        ["team_id"],
+        lambda rows, hot: running(rows, ["team_id", "opponent_id"], ["kickoff"], figures, hot),
+        sized_by=read_table(spark, data_dir, "team_matches"),
+    )
+    counted = meetings.withColumn("n_meetings", F.least("n_meetings", F.lit(count)).cast("int"))
+    return counted.select(*MATCH_KEY, "opponent_id", *figures)

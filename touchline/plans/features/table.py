@@ -3,19 +3,20 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.operators.frames import derive, project, within
+from touchline.functions.dates import SEASON_START_MONTH, in_seasons
 from touchline.plans.features.history import (
     FORM,
     FORM_LENGTH,
     HISTORY_FEATURES,
     TOTALS,
-    legacy_figures,
-    team_season,
-    with_history,
+    legacy_history,
+    season_history,
 )
-from touchline.plans.features.linking import with_match_id, with_opponent
-from touchline.plans.results.cleaning import read_matches
+from touchline.plans.features.linking import read_sides, with_match_id, with_opponent
+from touchline.plans.results.cleaning import dated_loads, read_loads
+from touchline.plans.rosters.matches import match_sides
 from touchline.schemas import CALENDAR, TEAM_ROW
 from touchline.sources.scratch import output_folder
 from touchline.sources.tables import read_table, save_parquet
@@ -42,34 +43,35 @@ FEATURES = {
 
 
 def match_features(
-    matches: DataFrame, rosters: DataFrame, form_length: int = FORM_LENGTH
+    team_matches: DataFrame,
+    rosters: DataFrame,
+    columns: Collection[str] = FEATURES,
+    form_length: int = FORM_LENGTH,
+    start_month: int = SEASON_START_MONTH,
 ) -> DataFrame:
-    """The processed table of some current matches. No match affects its own features."""
-    linked = with_match_id(with_history(matches, form_length), rosters)
-    return project(with_opponent(linked, OPPONENT_FEATURES), *FEATURES)
-
-
-def legacy_features(
-    matches: DataFrame, rosters: DataFrame, form_length: int = FORM_LENGTH
-) -> DataFrame:
-    """The legacy table, whose history holds the result and whose opponent columns are copies."""
-    season = team_season()
-    linked = with_match_id(season.attach(matches, **legacy_figures(season, form_length)), rosters)
-    copies = {
-        name: f"if(match_id IS NULL, NULL, {own})" for name, own in OPPONENT_FEATURES.items()
-    }
-    return project(derive(linked, **copies), *FEATURES)
+    """The processed table, or some of its columns. No match affects its own features."""
+    opponent = {name: own for name, own in OPPONENT_FEATURES.items() if name in columns}
+    features = [name for name in HISTORY_FEATURES if name in {*columns, *opponent.values()}]
+    loads = dated_loads(team_matches, start_month)
+    history = season_history(loads, features, form_length=form_length)
+    linked = with_match_id(history, match_sides(rosters), start_month)
+    return with_opponent(linked, opponent).select(*dict.fromkeys(columns))
 
 
 def read_features(
-    spark: SparkSession, folder: str, seasons: Collection[int] | None = None
+    spark: SparkSession,
+    folder: str,
+    columns: Collection[str] = FEATURES,
+    seasons: Collection[int] | None = None,
 ) -> DataFrame:
-    """The processed table of a data folder, computed as far as the caller uses it.
+    """The processed table of a data folder.
 
     No feature looks beyond its own season, so other ``seasons`` can be left out from the start.
     """
-    matches = within(read_matches(spark, folder), season=seasons)
-    return match_features(matches, read_table(spark, folder, "rosters"))
+    team_matches = read_table(spark, folder, "team_matches")
+    if seasons is not None:
+        team_matches = team_matches.where(in_seasons("kickoff", seasons))
+    return match_features(team_matches, read_table(spark, folder, "rosters"), columns)
 
 
 def processed_path(folder: str) -> str:
@@ -77,16 +79,27 @@ def processed_path(folder: str) -> str:
 
 
 def build_match_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    form_length: int = FORM_LENGTH,
+    start_month: int = SEASON_START_MONTH,
 ) -> DataFrame:
     """Save the processed table: both teams' season history and form before every match."""
-    path = processed_path(output_folder(spark, output_dir))
-    return save_parquet(read_features(spark, data_dir), path)
+    tables = (read_table(spark, data_dir, name) for name in ("team_matches", "rosters"))
+    features = match_features(*tables, form_length=form_length, start_month=start_month)
+    return save_parquet(features, processed_path(output_folder(spark, output_dir)))
 
 
 def build_match_features_as_written(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the legacy processed table, for parity checks. It leaks results: never train on it."""
-    table = legacy_features(read_matches(spark, data_dir), read_table(spark, data_dir, "rosters"))
+    """Save the legacy processed table, for parity checks. It leaks results: never train on it.
+
+    Its history includes the match itself, and its opponent columns repeat the team's own values.
+    """
+    linked = with_match_id(legacy_history(read_loads(spark, data_dir)), read_sides(spark, data_dir))
+    is_linked = F.isnotnull("match_id")
+    copies = {name: F.when(is_linked, F.col(own)) for name, own in OPPONENT_FEATURES.items()}
+    table = linked.withColumns(copies).select(*FEATURES)
     return save_parquet(table, f"{output_folder(spark, output_dir)}/processed_legacy")

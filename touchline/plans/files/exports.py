@@ -1,26 +1,44 @@
 """CSV exports for tools that do not read Parquet."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.frames import project
-from touchline.operators.history import with_row_index
-from touchline.operators.skew import is_small, reusable
+from touchline.operators.running import with_row_index
+from touchline.operators.skew import clustered, is_small, spread
 from touchline.plans.results.cleaning import read_matches
 from touchline.schemas import MATCH_KEY, TEAM_ROW
 from touchline.sources.scratch import output_folder
 from touchline.sources.tables import read_table, save_csv, write_csv
 
 
+def save_file_per_group(
+    rows: DataFrame, path: str, by: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Overwrite a tree with one ordered CSV file per group, and return what reading it gives.
+
+    A file has one writer, so each group streams through one task, which sorts on disk if need be.
+    """
+    tasks = [rows.sparkSession.sparkContext.defaultParallelism] if is_small(rows) else []
+    return save_csv(rows.repartition(*tasks, *by).sortWithinPartitions(*by, *order), path, by)
+
+
 def export_team_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write one CSV file per league and team, in kickoff order, and read the tree back."""
-    file = ["league", "team_id"]
-    rows = project(read_matches(spark, data_dir), *TEAM_ROW)
-    tasks = [spark.sparkContext.defaultParallelism] if is_small(rows) else []
-    ordered = rows.repartition(*tasks, *file).sortWithinPartitions(*file, "kickoff")
-    saved = save_csv(ordered, f"{output_folder(spark, output_dir)}/team_files", file)
-    return project(saved, *TEAM_ROW)
+    rows = read_matches(spark, data_dir).select(*TEAM_ROW)
+    path = f"{output_folder(spark, output_dir)}/team_files"
+    return save_file_per_group(rows, path, ["league", "team_id"], ["kickoff"])
+
+
+def export_player_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the player snapshots as CSV, in a folder per league and season, and read them back."""
+    snapshot = ["league", "season"]
+    rows = clustered(read_table(spark, data_dir, "player_seasons"), snapshot)
+    return save_csv(rows, f"{output_folder(spark, output_dir)}/player_files", snapshot)
 
 
 def export_chronological(
@@ -28,9 +46,9 @@ def export_chronological(
 ) -> DataFrame:
     """Number all team rows by kickoff and write CSV files that hold them in name order."""
     details = ["match_date", "league", "team", "h_a", "scored", "missed", "pts"]
-    rows = project(read_matches(spark, data_dir), *MATCH_KEY, *details)
+    rows = read_matches(spark, data_dir).select(*MATCH_KEY, *details)
     numbered = with_row_index(rows, ["kickoff", "team_id"], "row_no")
-    table = reusable(project(numbered, *MATCH_KEY, "row_no", *details), "chronological")
+    table = numbered.select(*MATCH_KEY, "row_no", *details)
     write_csv(table.orderBy("row_no"), f"{output_folder(spark, output_dir)}/chronological")
     return table
 
@@ -39,5 +57,5 @@ def roster_csv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Overwrite the rosters as CSV with a header and read them back in their declared types."""
-    path = f"{output_folder(spark, output_dir)}/rosters.csv"
-    return save_csv(read_table(spark, data_dir, "rosters"), path)
+    rosters = spread(read_table(spark, data_dir, "rosters"))
+    return save_csv(rosters, f"{output_folder(spark, output_dir)}/rosters.csv")

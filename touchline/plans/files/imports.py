@@ -3,11 +3,13 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.operators.frames import derive, latest, only_finite, project, stack, within
+from touchline.operators.frames import only_finite, stack, within
+from touchline.operators.skew import reusable, spread
 from touchline.plans.features.table import match_features
 from touchline.plans.results.cleaning import with_calendar
-from touchline.schemas import MATCH_KEY, TEAM_ROW
+from touchline.schemas import TEAM_ROW
 from touchline.sources import raw_folder
 from touchline.sources.league_pages import history_entries, team_pages
 from touchline.sources.scratch import output_folder, scratch_path
@@ -17,14 +19,13 @@ from touchline.sources.tables import read_table, save_csv, write_csv
 def process_folder(
     spark: SparkSession, raw_dir: str, output_path: str, leagues: Collection[str] | None = None
 ) -> DataFrame:
-    """Turn a raw folder into the processed table, overwrite it as CSV and return the saved rows.
+    """Turn a raw folder of CSV files into the processed table, and overwrite that as CSV.
 
     Of lines that repeat a team and kickoff, the last one of the last file by name counts.
     """
     lines = within(raw_folder.read_team_folder(spark, raw_dir), league=leagues)
-    newest = latest(lines.where("kickoff IS NOT NULL"), MATCH_KEY, ["file_path", "line_index"])
-    rosters = raw_folder.read_roster_file(spark, raw_dir)
-    return save_csv(match_features(with_calendar(newest), rosters), output_path)
+    loads = reusable(lines, "team-lines").withColumn("row_id", F.struct("file_path", "line_index"))
+    return save_csv(match_features(loads, raw_folder.read_roster_file(spark, raw_dir)), output_path)
 
 
 def _unpacked_team_files(spark: SparkSession, folder: str) -> str:
@@ -43,7 +44,7 @@ def process_raw_folder(
 ) -> DataFrame:
     """Unpack the archived raw folder, add the rosters as CSV and process it to a CSV table."""
     raw_dir = _unpacked_team_files(spark, data_dir)
-    write_csv(read_table(spark, data_dir, "rosters"), f"{raw_dir}/{raw_folder.ROSTER_FILE}")
+    write_csv(spread(read_table(spark, data_dir, "rosters")), f"{raw_dir}/{raw_folder.ROSTER_FILE}")
     return process_folder(spark, raw_dir, f"{output_folder(spark, output_dir)}/processed.csv")
 
 
@@ -59,5 +60,5 @@ def union_team_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         "file": raw_folder.parse_team_files(read_table(spark, data_dir, "team_files")),
         "page": history_entries(team_pages(read_table(spark, data_dir, "league_pages"))),
     }
-    rows = stack(*(derive(rows, source=f"'{name}'") for name, rows in sources.items()))
-    return project(rows, "source", "row_id", "file_path", "fetch_id", *TEAM_ROW)
+    rows = stack(*(rows.withColumn("source", F.lit(name)) for name, rows in sources.items()))
+    return rows.select("source", "row_id", "file_path", "fetch_id", *TEAM_ROW)

@@ -3,11 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from touchline.functions.dates import local_time
 from touchline.functions.football import other_side
-from touchline.functions.sql import literal
 from touchline.models.preprocessing import Preprocessor, fit_preprocessor
-from touchline.operators.frames import derive, project
 from touchline.plans.results.cleaning import read_matches
 from touchline.schemas import MATCH_KEY
 from touchline.sources.scratch import output_folder
@@ -18,7 +18,7 @@ GOAL_MEASURES = ("deep", "ppda_att", "ppda_def", "npxg")
 HOLDOUT_START = datetime(2021, 8, 1)
 
 # Columns about the team, and their counterparts about its opponent.
-_COUNTERPARTS = {
+COUNTERPARTS = {
     "deep": "deep_allowed",
     "ppda_att": "ppda_allowed_att",
     "ppda_def": "ppda_allowed_def",
@@ -29,13 +29,15 @@ _COUNTERPARTS = {
 
 def from_other_side(rows: DataFrame) -> DataFrame:
     """Exchange the side, goals and goal measures with the opponent's. Twice changes nothing."""
-    reverse = {theirs: ours for ours, theirs in _COUNTERPARTS.items()}
-    return derive(rows, h_a=other_side(), **_COUNTERPARTS, **reverse)
+    exchanged = {"h_a": other_side()}
+    for ours, theirs in COUNTERPARTS.items():
+        exchanged |= {ours: F.col(theirs), theirs: F.col(ours)}
+    return rows.withColumns(exchanged)
 
 
 def with_time_split(matches: DataFrame, holdout_start: datetime = HOLDOUT_START) -> DataFrame:
     """Add ``is_train``: whether the match was played before the held-out period."""
-    return derive(matches, is_train=f"kickoff < {literal(holdout_start)}")
+    return matches.withColumn("is_train", F.col("kickoff") < local_time(holdout_start))
 
 
 def fit_goal_preprocessor(train: DataFrame) -> Preprocessor:
@@ -44,8 +46,7 @@ def fit_goal_preprocessor(train: DataFrame) -> Preprocessor:
 
 def swap_perspective(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's goal-model inputs and target for the opponent, so one model scores both teams."""
-    swapped = from_other_side(read_matches(spark, data_dir))
-    return project(swapped, *MATCH_KEY, "h_a", *GOAL_MEASURES, "scored")
+    return from_other_side(read_matches(spark, data_dir)).select(*MATCH_KEY, "h_a", *COUNTERPARTS)
 
 
 def prepare_goal_inputs(
@@ -58,11 +59,10 @@ def prepare_goal_inputs(
     matches = with_time_split(read_matches(spark, data_dir), holdout_start)
     preprocessor = fit_goal_preprocessor(matches.where("is_train"))
     preprocessor.save(spark, f"{output_folder(spark, output_dir)}/goal_preprocessor.json")
-    return project(
-        matches,
+    return matches.select(
         *MATCH_KEY,
         "is_train",
-        **{measure: preprocessor.scaled(measure) for measure in GOAL_MEASURES},
-        h_a_index=preprocessor.level_index(),
-        h_a_levels=literal(len(preprocessor.levels)),
+        *(preprocessor.scaled(measure).alias(measure) for measure in GOAL_MEASURES),
+        preprocessor.level_index().alias("h_a_index"),
+        F.lit(len(preprocessor.levels)).alias("h_a_levels"),
     )

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.functions.sql import literal
+from touchline.functions.columns import ColumnOrName
 from touchline.models.least_squares import LinearFit, fit_linear, fit_linear_by
-from touchline.operators.frames import derive, project
+from touchline.operators.skew import reusable
 from touchline.plans.goals.inputs import (
     GOAL_MEASURES,
     HOLDOUT_START,
@@ -23,19 +24,20 @@ PLAY_MEASURES = ("deep", "deep_allowed", "ppda_att", "ppda_allowed_att", "ppda_a
 MIN_LEAGUE_ROWS = 30
 
 
-def _prediction(fit: LinearFit | None, inputs: Sequence[str]) -> str:
-    return "double(NULL)" if fit is None else fit.prediction(inputs)
+def _prediction(fit: LinearFit | None, inputs: Sequence[ColumnOrName]) -> Column:
+    return F.lit(None).cast("double") if fit is None else fit.prediction(inputs)
 
 
 def fit_linear_goals(
     spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Fit goals scored on the preprocessed measures of earlier matches, and predict all."""
-    matches = with_time_split(read_matches(spark, data_dir), holdout_start)
+    rows = read_matches(spark, data_dir).select(*MATCH_KEY, "h_a", *GOAL_MEASURES, "scored")
+    matches = with_time_split(reusable(rows, "goal-rows"), holdout_start)
     train = matches.where("is_train")
     inputs = list(fit_goal_preprocessor(train).inputs().values())
-    fit = fit_linear(train, inputs, ["scored"])["scored"]
-    return project(matches, *MATCH_KEY, "is_train", "scored", predicted=_prediction(fit, inputs))
+    predicted = _prediction(fit_linear(train, inputs, ["scored"])["scored"], inputs)
+    return matches.select(*MATCH_KEY, "is_train", "scored", predicted.alias("predicted"))
 
 
 def fit_expected_goals(
@@ -43,11 +45,11 @@ def fit_expected_goals(
 ) -> DataFrame:
     """Predict expected goals for and against from passing and pressing, with one fit each."""
     matches = with_time_split(read_matches(spark, data_dir), holdout_start)
-    complete = matches.dropna(subset=list(PLAY_MEASURES))
+    complete = matches.dropna(subset=PLAY_MEASURES)
     inputs = [*PLAY_MEASURES, "is_home"]
     fits = fit_linear(complete.where("is_train"), inputs, ["npxg", "npxga"])
-    predictions = {f"predicted_{name}": _prediction(fit, inputs) for name, fit in fits.items()}
-    return project(complete, *MATCH_KEY, "is_train", **predictions)
+    predicted = (_prediction(fit, inputs).alias(f"predicted_{name}") for name, fit in fits.items())
+    return complete.select(*MATCH_KEY, "is_train", *predicted)
 
 
 def league_goal_models(
@@ -59,9 +61,7 @@ def league_goal_models(
     """Fit and save a linear goal model per league with enough matches, and say how well it fits."""
     inputs = [*GOAL_MEASURES, "is_home"]
     fits = fit_linear_by(read_matches(spark, data_dir), ["league"], inputs, "scored")
-    models = derive(
-        fits.where(f"n_rows >= {literal(min_rows)}"),
-        coefficients=f"map_from_arrays({literal(inputs)}, coefficients)",
-    )
+    by_name = F.map_from_arrays(F.lit(inputs), "coefficients")
+    models = fits.where(F.col("n_rows") >= min_rows).withColumn("coefficients", by_name)
     saved = save_parquet(models, f"{output_folder(spark, output_dir)}/league_goal_models")
-    return project(saved, "league", "n_rows", "mse", "r2")
+    return saved.select("league", "n_rows", "mse", "r2")

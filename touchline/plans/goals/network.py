@@ -1,18 +1,24 @@
 """The goal network: training it, and explaining results by scoring both sides of a match."""
 
+import math
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.functions.football import SIDE_FLAGS, result_of_margin
-from touchline.functions.scores import mean_squared_error, r_squared, share
+from touchline.functions.football import result_of_margin, side_flags
+from touchline.functions.scores import accuracy, mean_squared_error, r_squared
 from touchline.models.examples import sharded
 from touchline.models.minibatch import Adam, Epoch, Run, train_epochs
 from touchline.models.network import Network, glorot_start, squared_loss
 from touchline.models.weights import load_network, save_network, with_outputs
-from touchline.operators.frames import aggregate, derive, project
-from touchline.operators.sampling import random_split, train_validation_test
-from touchline.plans.goals.inputs import GOAL_MEASURES, fit_goal_preprocessor, from_other_side
+from touchline.operators.sampling import DEFAULT_SEED, random_split, train_validation_test
+from touchline.plans.goals.inputs import (
+    COUNTERPARTS,
+    GOAL_MEASURES,
+    fit_goal_preprocessor,
+    from_other_side,
+)
 from touchline.plans.results.cleaning import read_matches
 from touchline.schemas import MATCH_KEY
 from touchline.sources.scratch import materialize, output_folder
@@ -33,51 +39,58 @@ _PREDICTIONS = ["predicted_scored", "predicted_missed", "predicted_result", "act
 
 
 def with_predicted_goals(
-    matches: DataFrame, network: Network, name: str, inputs: Mapping[str, str] = SIDE_FLAGS
+    matches: DataFrame, network: Network, name: str, inputs: Mapping[str, Column]
 ) -> DataFrame:
     """Add the goals that the network expects of each row's team."""
-    return derive(with_outputs(matches, network, name, inputs), **{name: f"{name}[0]"})
+    return with_outputs(matches, network, name, inputs).withColumn(name, F.col(name)[0])
 
 
 def with_predicted_results(
-    matches: DataFrame, network: Network, inputs: Mapping[str, str] = SIDE_FLAGS
+    matches: DataFrame, network: Network, inputs: Mapping[str, Column]
 ) -> DataFrame:
     """Score each row for its team and its opponent, and set the implied result by the real one."""
     own = with_predicted_goals(matches, network, "predicted_scored", inputs)
     theirs = with_predicted_goals(from_other_side(own), network, "predicted_missed", inputs)
-    return derive(
-        from_other_side(theirs),
-        predicted_result=result_of_margin("predicted_scored", "predicted_missed"),
-        actual_result=result_of_margin("scored", "missed"),
+    return from_other_side(theirs).withColumns(
+        {
+            "predicted_result": result_of_margin("predicted_scored", "predicted_missed"),
+            "actual_result": result_of_margin("scored", "missed"),
+        }
     )
 
 
 def until_no_improvement(epochs: Iterable[Epoch]) -> tuple[Network, list[float]]:
     """Follow a run until its loss stops falling. Returns its last network and its losses."""
     losses: list[float] = []
-    best, stalled = float("inf"), 0
+    best, stalled = math.inf, 0
     for epoch in epochs:
-        losses.append(epoch.loss)
-        stalled = 0 if epoch.loss < best - MIN_IMPROVEMENT else stalled + 1
-        best = min(best, epoch.loss)
+        losses.append(float(epoch.loss))
+        stalled = 0 if losses[-1] < best - MIN_IMPROVEMENT else stalled + 1
+        best = min(best, losses[-1])
         if stalled >= PATIENCE:
             break
     return epoch.network, losses
 
 
 def fit_goal_network(
-    train: DataFrame, rows: int, inputs: Mapping[str, str]
+    train: DataFrame, rows: int, inputs: Mapping[str, Column]
 ) -> tuple[Network, list[float]]:
     """Train on a table of so many rows. Returns the network and its loss in every epoch."""
     start = glorot_start(list(inputs), [*HIDDEN_UNITS, 1], NETWORK_SEED)
     if not rows:
         return start, []
     run = Run(start, squared_loss, Adam(), BATCH_SIZE, NETWORK_SEED, L2_PENALTY)
-    with sharded(derive(train, **inputs), MATCH_KEY, start.inputs, "scored", rows) as examples:
+    with sharded(train.withColumns(inputs), MATCH_KEY, start.inputs, "scored", rows) as examples:
         return until_no_improvement(epoch for (epoch,) in train_epochs(examples, [run], MAX_EPOCHS))
 
 
-def goal_model_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _agreeing_pct() -> Column:
+    return (100 * accuracy("predicted_result", "actual_result")).alias("agreeing_pct")
+
+
+def goal_model_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Split the matches, train the goal network on one part and explain the results of all.
 
     Saves the preprocessor, the network and a report with each split's size, R-squared and
@@ -85,26 +98,23 @@ def goal_model_study(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = output_folder(spark, output_dir)
     played = read_matches(spark, data_dir).dropna(subset=["scored", "missed"])
-    split = random_split(played, MATCH_KEY, train_validation_test)
-    matches = materialize(split.rows, "goal-study")
-    train = matches.where("split = 'train'")
+    rows = played.select(*MATCH_KEY, "h_a", *COUNTERPARTS, *COUNTERPARTS.values())
+    split = random_split(materialize(rows, "goal-study"), MATCH_KEY, train_validation_test, seed)
+    train = split.rows.where("split = 'train'")
 
     preprocessor = fit_goal_preprocessor(train)
-    network, losses = fit_goal_network(train, split.sizes["train"], preprocessor.inputs())
+    inputs = preprocessor.inputs()
+    network, losses = fit_goal_network(train, split.sizes["train"], inputs)
     preprocessor.save(spark, f"{folder}/goal_study_preprocessor.json")
     save_network(spark, network, f"{folder}/goal_study_model", GOAL_MODEL)
 
-    explained = with_predicted_results(matches, network, preprocessor.inputs())
+    explained = with_predicted_results(split.rows, network, inputs)
     results = save_parquet(
-        project(explained, *MATCH_KEY, "split", "scored", "missed", *_PREDICTIONS),
+        explained.select(*MATCH_KEY, "split", "scored", "missed", *_PREDICTIONS),
         f"{folder}/goal_study_results",
     )
-    quality = aggregate(
-        results,
-        ["split"],
-        r2=r_squared("predicted_scored", "scored"),
-        agreeing_pct=f"100 * {share('predicted_result = actual_result')}",
-    )
+    r2 = r_squared("predicted_scored", "scored").alias("r2")
+    quality = results.groupBy("split").agg(r2, _agreeing_pct())
     report = {
         "sizes": split.sizes,
         "splits": [row.asDict() for row in sorted(quality.collect())],
@@ -122,25 +132,23 @@ def explain_results(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Score both sides of every match with the saved goal network, and compare the results."""
     folder = output_folder(spark, output_dir)
     network = _saved_goal_network(spark, data_dir)
-    explained = with_predicted_results(read_matches(spark, data_dir), network)
+    explained = with_predicted_results(read_matches(spark, data_dir), network, side_flags())
+    agrees = (F.col("predicted_result") == F.col("actual_result")).alias("agrees")
     results = save_parquet(
-        project(explained, *MATCH_KEY, *_PREDICTIONS, agrees="predicted_result = actual_result"),
-        f"{folder}/explained_results",
-    )
-    summary = aggregate(
-        results, [], compared="count(agrees)", agreeing_pct=f"100 * {share('agrees')}"
+        explained.select(*MATCH_KEY, *_PREDICTIONS, agrees), f"{folder}/explained_results"
     )
+    summary = results.agg(F.count("agrees").alias("compared"), _agreeing_pct())
     save_report(spark, folder, "result_agreement", summary.first().asDict())
     return results
 
 
 def goal_model_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league and season, how much of the variation in goals the saved network explains."""
+    network = _saved_goal_network(spark, data_dir)
     complete = read_matches(spark, data_dir).dropna(subset=["scored", *GOAL_MEASURES])
-    return aggregate(
-        with_predicted_goals(complete, _saved_goal_network(spark, data_dir), "predicted"),
-        ["league", "season"],
-        n_rows="count(*)",
-        mse=mean_squared_error("predicted", "scored"),
-        r2=r_squared("predicted", "scored"),
+    scored = with_predicted_goals(complete, network, "predicted", side_flags())
+    return scored.groupBy("league", "season").agg(
+        F.count("*").alias("n_rows"),
+        mean_squared_error("predicted", "scored").alias("mse"),
+        r_squared("predicted", "scored").alias("r2"),
     )

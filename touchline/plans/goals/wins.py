@@ -5,9 +5,10 @@ from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions import scores
-from touchline.functions.football import SIDE_FLAGS
+from touchline.functions.football import side_flags
 from touchline.models.examples import Examples, sharded
 from touchline.models.fullbatch import descend, mean_gradients
 from touchline.models.network import Network, log_loss
@@ -19,7 +20,7 @@ from touchline.models.weights import (
     weight_rows,
     with_outputs,
 )
-from touchline.operators.frames import aggregate, derive, small_table
+from touchline.operators.frames import small_table
 from touchline.plans.goals.inputs import GOAL_MEASURES, fit_goal_preprocessor
 from touchline.plans.results.cleaning import read_matches
 from touchline.schemas import MATCH_KEY
@@ -57,7 +58,7 @@ def _win_examples(
     if scaling_path is not None:
         preprocessor.save(matches.sparkSession, scaling_path)
     scaled = {measure: preprocessor.scaled(measure) for measure in GOAL_MEASURES}
-    prepared = derive(labelled, **scaled, **SIDE_FLAGS)
+    prepared = labelled.withColumns(scaled | side_flags())
     with sharded(prepared, MATCH_KEY, network.inputs, "wins", preprocessor.fitted_rows) as examples:
         yield examples
 
@@ -103,12 +104,11 @@ def tanh_network_step(spark: SparkSession, data_dir: str, rate: float = TANH_RAT
 def win_network_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and accuracy of the saved win classifier, per season."""
     network = load_network(spark, table_path(data_dir, "model_weights"), WIN_MODEL)
-    labelled = read_matches(spark, data_dir).where(_IS_LABELLED).dropna(subset=list(GOAL_MEASURES))
-    scored = with_outputs(labelled, network, "logits", SIDE_FLAGS)
-    return aggregate(
-        derive(scored, p_win=scores.sigmoid("logits[0]")),
-        ["season"],
-        n_rows="count(*)",
-        log_loss=scores.log_loss("p_win", "wins"),
-        accuracy=scores.share("(p_win > 0.5) = (wins = 1)"),
+    labelled = read_matches(spark, data_dir).where(_IS_LABELLED).dropna(subset=GOAL_MEASURES)
+    scored = with_outputs(labelled, network, "logits", side_flags())
+    p_win = scores.sigmoid(F.col("logits")[0])
+    return scored.withColumn("p_win", p_win).groupBy("season").agg(
+        F.count("*").alias("n_rows"),
+        scores.log_loss("p_win", "wins").alias("log_loss"),
+        scores.accuracy((F.col("p_win") > 0.5).cast("int"), "wins").alias("accuracy"),
     )

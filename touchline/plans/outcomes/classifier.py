@@ -6,10 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from touchline.functions.sql import literal
 from touchline.models.examples import Examples, Shard, Sums, sharded
-from touchline.models.minibatch import Descent, Epoch, Run, inputs_of, train_epochs
+from touchline.models.minibatch import TRAINING_PART, Descent, Epoch, Run, inputs_of, train_epochs
 from touchline.models.network import Network, cross_entropy, normal_start
 from touchline.models.weights import load_network, save_network
 from touchline.operators.sampling import DEFAULT_SEED, Split
@@ -24,7 +24,7 @@ ACCURACY_FLOOR = 0.3
 START_DEVIATION = 0.01
 
 # So few ReLU units with such small weights can all go silent and learn nothing. Several starts
-# are trained in the same passes, and the one that does best on the training rows is kept.
+# are trained as one stack, and the one that does best on the training rows is kept.
 STARTS = 4
 
 EPOCH_REPORT = {
@@ -61,24 +61,17 @@ def fit_classifiers(
     split: Split, presets: Sequence[Preset], seed: int = DEFAULT_SEED
 ) -> list[Classifier]:
     """Train one network per preset on the first part of the split, all in the same passes."""
-    runs = [_run(preset, seed + start) for preset in presets for start in range(STARTS)]
     if not split.sizes["train"]:
-        return [_untrained(preset, run, split) for preset, run in zip(presets, runs[::STARTS])]
+        return [_untrained(preset, split, seed) for preset in presets]
 
     inputs = list(dict.fromkeys(name for preset in presets for name in preset.inputs))
-    part = f"array_position({literal(list(split.sizes))}, split) - 1"
+    part = F.array_position(F.lit(list(split.sizes)), F.col("split")) - 1
     with sharded(split.rows, MATCH_KEY, inputs, "label", split.sizes["train"], part) as examples:
-        longest = max(preset.epochs for preset in presets)
-        histories = list(zip(*train_epochs(examples, runs, longest)))
+        runs = [_run(preset, seed) for preset in presets]
+        epochs = train_epochs(examples, runs, max(preset.epochs for preset in presets))
+        histories = [history[: preset.epochs] for preset, history in zip(presets, zip(*epochs))]
         hits = _hits(examples, histories, len(split.sizes))
-
-    classifiers = []
-    for place, preset in enumerate(presets):
-        starts = range(place * STARTS, (place + 1) * STARTS)
-        last = preset.epochs - 1
-        best = max(starts, key=lambda i: (np.isfinite(histories[i][last].loss), hits[i, last, 0]))
-        classifiers.append(_trained(preset, histories[best][: preset.epochs], hits[best], split))
-    return classifiers
+    return [_best_start(*result, split) for result in zip(presets, histories, hits)]
 
 
 def publish(spark: SparkSession, classifier: Classifier, folder: str) -> Network:
@@ -107,26 +100,30 @@ def model_path(folder: str, preset: Preset) -> str:
     return f"{folder}/models/{preset.model}"
 
 
+def _start(preset: Preset, seed: int) -> Network:
+    return normal_start(preset.inputs, [*preset.hidden_units, CLASSES], START_DEVIATION, seed)
+
+
 def _run(preset: Preset, seed: int) -> Run:
-    start = normal_start(preset.inputs, [*preset.hidden_units, CLASSES], START_DEVIATION, seed)
-    return Run(start, cross_entropy, Descent(preset.rate), preset.batch_size, seed)
+    starts = [_start(preset, seed + number) for number in range(STARTS)]
+    stacked = starts[0].with_weights(np.stack([start.weights for start in starts]))
+    return Run(stacked, cross_entropy, Descent(preset.rate), preset.batch_size, seed)
 
 
-def _hits(examples: Examples, histories: Sequence[Sequence[Epoch]], parts: int) -> np.ndarray:
-    """Correct predictions by run, epoch and part of the split, counted in one pass."""
+def _hits(examples: Examples, histories: Sequence[Sequence[Epoch]], parts: int) -> Sums:
+    """Per run, correct predictions by epoch, start and part of the split, counted in one pass."""
     columns = examples.inputs
 
     def count(shard: Shard) -> Sums:
-        hits = np.zeros((len(histories), len(histories[0]), parts))
-        part = shard.part.astype(int)
-        for counts, history in zip(hits, histories):
+        in_part = np.equal.outer(shard.part, np.arange(parts)).astype(float)
+        hits = []
+        for history in histories:
             inputs = inputs_of(shard, columns, history[0].network)
-            for number, epoch in enumerate(history):
-                is_right = epoch.network.outputs(inputs).argmax(axis=0) == shard.y
-                counts[number] = np.bincount(part[is_right], minlength=parts)
-        return [hits]
+            predictions = (epoch.network.outputs(inputs).argmax(-2) for epoch in history)
+            hits.append(np.array([(predicted == shard.y) @ in_part for predicted in predictions]))
+        return hits
 
-    return examples.total(count)[0]
+    return examples.total(count)
 
 
 def _epoch_report(number: int, split: Split, *figures: float | None) -> dict[str, float | None]:
@@ -134,16 +131,21 @@ def _epoch_report(number: int, split: Split, *figures: float | None) -> dict[str
     return dict(zip(EPOCH_REPORT, values, strict=True))
 
 
-def _trained(preset: Preset, history: Sequence[Epoch], hits: np.ndarray, split: Split) -> Classifier:
+def _best_start(
+    preset: Preset, history: Sequence[Epoch], hits: np.ndarray, split: Split
+) -> Classifier:
+    final = history[-1]
+    best = np.where(np.isfinite(final.loss), hits[-1, :, TRAINING_PART], -1).argmax()
     reports = []
     for number, epoch in enumerate(history):
-        counts = zip(split.sizes.items(), hits[number].tolist())
+        counts = zip(split.sizes.items(), hits[number, best].tolist())
         accuracy = {name: right / rows if rows else None for (name, rows), right in counts}
-        figures = (epoch.loss, epoch.accuracy, accuracy.get("test"))
+        figures = (float(epoch.loss[best]), float(epoch.accuracy[best]), accuracy.get("test"))
         reports.append(_epoch_report(number, split, *figures))
-    return Classifier(preset, history[-1].network, accuracy, reports)
+    network = final.network.with_weights(final.network.weights[best])
+    return Classifier(preset, network, accuracy, reports)
 
 
-def _untrained(preset: Preset, run: Run, split: Split) -> Classifier:
+def _untrained(preset: Preset, split: Split, seed: int) -> Classifier:
     reports = [_epoch_report(number, split, None, None, None) for number in range(preset.epochs)]
-    return Classifier(preset, run.network, dict.fromkeys(split.sizes), reports)
+    return Classifier(preset, _start(preset, seed), dict.fromkeys(split.sizes), reports)

@@ -4,18 +4,19 @@ from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.functions.football import SIDE_FLAGS, outcome_label
-from touchline.functions.sql import literal
-from touchline.operators.frames import derive, project, stack, within
-from touchline.operators.history import with_row_index
+from touchline.functions.columns import aliased
+from touchline.functions.football import outcome_label, side_flags
+from touchline.operators.frames import stack, within
+from touchline.operators.running import with_row_index
 from touchline.operators.sampling import (
     DEFAULT_SEED,
     random_split,
-    shuffled_batches,
     train_validation_test,
+    with_shuffled_index,
 )
-from touchline.operators.skew import join_lookup
+from touchline.operators.skew import reusable
 from touchline.plans.features.linking import read_linked_matches
 from touchline.plans.features.table import read_features
 from touchline.plans.goals.inputs import HOLDOUT_START, with_time_split
@@ -30,13 +31,25 @@ def labelled_examples(
     features: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Rows of the processed table that have all the columns and a label, with side indicators."""
-    rows = project(features, *MATCH_KEY, *keep, *columns, **SIDE_FLAGS, label=outcome_label())
-    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in [*columns, "label"]))
+    encoded = aliased(side_flags() | {"label": outcome_label()})
+    return features.select(*MATCH_KEY, *keep, *columns, *encoded).dropna(subset=[*columns, "label"])
+
+
+def read_examples(
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str],
+    keep: Sequence[str] = (),
+    seasons: Collection[int] | None = None,
+) -> DataFrame:
+    """The ``labelled_examples`` of a data folder."""
+    features = read_features(spark, folder, [*MATCH_KEY, "h_a", "pts", *keep, *columns], seasons)
+    return labelled_examples(features, columns, keep)
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default classifier's examples: both teams' form, the side and the outcome."""
-    return labelled_examples(read_features(spark, data_dir), RECENT_FORM.features)
+    return read_examples(spark, data_dir, RECENT_FORM.features)
 
 
 def scoped_training_table(
@@ -49,8 +62,8 @@ def scoped_training_table(
 
     Totals still count matches in other leagues, so only the seasons narrow what is computed.
     """
-    scope = within(read_features(spark, data_dir, seasons), league=leagues)
-    return labelled_examples(scope, SEASON_TOTALS.features, keep=["league", "season"])
+    examples = read_examples(spark, data_dir, SEASON_TOTALS.features, ["league", "season"], seasons)
+    return within(examples, league=leagues)
 
 
 def split_by_match(
@@ -58,17 +71,17 @@ def split_by_match(
 ) -> DataFrame:
     """Split matches 80/20 at random, so that both sides of a match share their split."""
     linked = read_linked_matches(spark, data_dir).where("match_id IS NOT NULL")
-    rows = materialize(project(linked, *MATCH_KEY, "match_id", "season"), "linked-matches")
-    split = random_split(project(rows, "match_id").distinct(), ["match_id"], seed=seed)
+    rows = materialize(linked.select(*MATCH_KEY, "match_id", "season"), "linked-matches")
+    split = random_split(rows, ["match_id"], seed=seed, units=rows.select("match_id").distinct())
     save_report(spark, output_folder(spark, output_dir), "match_split_sizes", split.sizes)
-    return join_lookup(rows, split.rows, ["match_id"])
+    return split.rows
 
 
 def split_three_way(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Split team rows 80/10/10 at random into training, validation and test sets."""
-    rows = project(read_matches(spark, data_dir), *MATCH_KEY, "season")
+    rows = reusable(read_matches(spark, data_dir).select(*MATCH_KEY, "season"), "match-keys")
     split = random_split(rows, MATCH_KEY, train_validation_test, seed)
     save_report(spark, output_folder(spark, output_dir), "split_sizes", split.sizes)
     return split.rows
@@ -82,13 +95,23 @@ def epoch_batches(
     seed: int = DEFAULT_SEED,
     holdout_start: datetime = HOLDOUT_START,
 ) -> DataFrame:
-    """Each row's batch in every epoch. Training rows are reshuffled; test rows stay in order."""
-    rows = with_time_split(project(read_matches(spark, data_dir), *MATCH_KEY), holdout_start)
-    train = shuffled_batches(rows.where("is_train"), MATCH_KEY, batch_size, epochs, seed)
-    test = derive(
-        with_row_index(rows.where("NOT is_train"), ["kickoff", "team_id"], "place"),
-        epoch=f"explode({literal(range(epochs))})",
-        batch_no=f"place DIV {literal(batch_size)}",
+    """Each row's batch in every epoch. Training rows are reshuffled; test rows stay in order.
+
+    The rows are numbered once. All epochs' orders are computed from that number.
+    """
+    if batch_size < 1 or epochs < 1:
+        raise ValueError("batch size and epochs must be at least 1")
+    keys = read_matches(spark, data_dir).select(*MATCH_KEY)
+    rows = with_time_split(with_row_index(keys, ["kickoff", "team_id"], "place"), holdout_start)
+    train_rows = rows.where("is_train").count()
+
+    copies = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    epoch_seed = F.xxhash64(F.lit(seed), "epoch")
+    train = with_shuffled_index(copies.where("is_train"), "place", train_rows, epoch_seed)
+    test = copies.where("NOT is_train").withColumn("place", F.col("place") - train_rows)
+    return stack(train, test).select(
+        *MATCH_KEY,
+        "epoch",
+        F.when(F.col("is_train"), "train").otherwise("test").alias("split"),
+        F.floor(F.col("place") / batch_size).alias("batch_no"),
     )
-    batches = derive(stack(train, test), split="if(is_train, 'train', 'test')")
-    return project(batches, *MATCH_KEY, "epoch", "split", "batch_no")

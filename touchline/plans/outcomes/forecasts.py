@@ -1,21 +1,24 @@
 """Forecasts of matches that have been announced."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions.dates import season_of
+from touchline.functions.football import SIDE_FLAGS
 from touchline.models.network import Network
 from touchline.models.weights import load_network
-from touchline.operators.frames import aggregate, derive, empty_table, latest, project, stack
-from touchline.operators.history import History
+from touchline.operators.frames import empty_table, latest, stack
+from touchline.operators.running import Maximum, with_running
 from touchline.operators.sampling import DEFAULT_SEED, Split
-from touchline.operators.skew import join_lookup
-from touchline.plans.features.history import HISTORY_FEATURES, season_figures, team_season
-from touchline.plans.features.table import read_features
+from touchline.operators.skew import matching, reusable
+from touchline.plans.features.history import HISTORY_FEATURES, TEAM_SEASON, season_history
 from touchline.plans.outcomes.classifier import fit_classifiers, publish
-from touchline.plans.outcomes.examples import labelled_examples
+from touchline.plans.outcomes.examples import read_examples
 from touchline.plans.outcomes.presets import RECENT_FORM
 from touchline.plans.outcomes.scoring import with_logits, with_probabilities
-from touchline.plans.results.cleaning import current_matches
+from touchline.plans.results.cleaning import read_loads
 from touchline.sources.scratch import materialize, output_folder
 from touchline.sources.tables import read_table, save_parquet, table_path
 
@@ -32,10 +35,7 @@ FORECAST = {
     "predicted": "int",
 }
 
-IS_SCHEDULED = "kickoff IS NOT NULL AND home_team_id IS NOT NULL AND away_team_id IS NOT NULL"
-
 _FIXTURE = ["match_id", "kickoff", "home_team_id", "away_team_id"]
-_TEAM_SEASON = ["team_id", "season"]
 
 
 def latest_announcements(announcements: DataFrame) -> DataFrame:
@@ -43,70 +43,50 @@ def latest_announcements(announcements: DataFrame) -> DataFrame:
     return latest(announcements, ["match_id"], ["announced_at"])
 
 
-def with_team_figures(fixtures: DataFrame, loads: DataFrame, features: list[str]) -> DataFrame:
+def with_team_figures(fixtures: DataFrame, loads: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each fixture with structs ``home`` and ``away``: the team's features going into it.
 
     They are those after its last match strictly before the kickoff in the same season, or null.
     Fixtures are sorted in among the played matches to find it, so no pairs are formed.
     """
-    sides = fixtures.selectExpr(
-        *_FIXTURE,
-        f"{season_of('kickoff')} AS season",
-        "stack(2, TRUE, home_team_id, FALSE, away_team_id) AS (at_home, team_id)",
-    )
-    involved = join_lookup(
-        derive(loads, season=season_of("kickoff")),
-        project(sides, *_TEAM_SEASON).distinct(),
-        _TEAM_SEASON,
-        "left_semi",
-    )
-    season = team_season()
-    figures = season_figures(season, inclusive=True, features=features)
-    fields = ", ".join(f"{figure} AS {name}" for name, figure in figures.items())
-    played = season.attach(current_matches(involved), after_match=f"struct(kickoff, {fields})")
-
-    events = stack(
-        derive(sides, is_played="FALSE"),
-        project(played, *_TEAM_SEASON, "kickoff", "after_match", is_played="TRUE"),
-    )
-    timeline = History(_TEAM_SEASON, ["kickoff", "is_played", "match_id", "at_home"])
-    informed = timeline.attach(events, figures=timeline.maximum("after_match"))
-    return aggregate(
-        informed.where("NOT is_played"),
-        _FIXTURE,
-        home="max(figures) FILTER (WHERE at_home)",
-        away="max(figures) FILTER (WHERE NOT at_home)",
+    teams = F.posexplode(F.array("home_team_id", "away_team_id")).alias("side", "team_id")
+    sides = fixtures.select(*_FIXTURE, season_of("kickoff").alias("season"), teams)
+    history = season_history(matching(loads, sides, TEAM_SEASON), features, inclusive=True)
+    played = history.select(*TEAM_SEASON, "kickoff", F.struct("kickoff", *features).alias("after"))
+
+    events = stack(sides, played).withColumn("is_played", F.isnull("side"))
+    order = ["kickoff", "is_played", "match_id", "side"]
+    before = {"before": Maximum("after")}
+    informed = with_running(reusable(events, "timeline"), TEAM_SEASON, order, before)
+    return informed.where("NOT is_played").groupBy(*_FIXTURE).agg(
+        F.min_by("before", "side").alias("home"), F.max_by("before", "side").alias("away")
     )
 
 
 def forecast(announcements: DataFrame, loads: DataFrame, network: Network) -> DataFrame:
     """Forecast every match whose latest announcement has a kickoff and both teams.
 
-    The network sees the match from the home side. It may take any of the history features, of the
-    team or as ``_adv`` of its opponent, and the side indicators.
+    The network sees the match from the home side. It may take any of the history features of the
+    dated ``loads``, of the team or as ``_adv`` of its opponent, and the side indicators.
     """
-    available = {"h_a_h": "1", "h_a_a": "0"}
-    for name in HISTORY_FEATURES:
-        available[name] = f"coalesce(home.{name}, 0D)"
-        available[f"{name}_adv"] = f"coalesce(away.{name}, 0D)"
-    if unknown := [name for name in network.inputs if name not in available]:
-        raise ValueError(f"not known before a match: {', '.join(unknown)}")
-
-    used = {name.removesuffix("_adv") for name in [*network.inputs, "avgn_points"]}
-    features = [name for name in HISTORY_FEATURES if name in used]
-    scheduled = latest_announcements(announcements).where(IS_SCHEDULED)
-    fixtures = derive(
-        with_team_figures(scheduled, loads, features),
-        home_form=available["avgn_points"],
-        away_form=available["avgn_points_adv"],
-    )
-    scored = with_logits(fixtures, network, inputs=available)
-    return project(with_probabilities(scored, ("p_away_win", "p_draw", "p_home_win")), *FORECAST)
+    used = {name.removesuffix("_adv") for name in network.inputs if name not in SIDE_FLAGS}
+    if unknown := used - HISTORY_FEATURES.keys():
+        raise ValueError(f"not known before a match: {', '.join(sorted(unknown))}")
+    features = sorted(used | {"avgn_points"})
+
+    scheduled = latest_announcements(announcements).dropna(subset=_FIXTURE)
+    inputs = {"h_a_h": F.lit(1), "h_a_a": F.lit(0)}
+    for name in features:
+        inputs |= {name: F.zeroifnull(f"home.{name}"), f"{name}_adv": F.zeroifnull(f"away.{name}")}
+    form = {"home_form": inputs["avgn_points"], "away_form": inputs["avgn_points_adv"]}
+    fixtures = with_team_figures(scheduled, loads, features).withColumns(form)
+    scored = with_logits(fixtures, network, inputs=inputs)
+    return with_probabilities(scored, ("p_away_win", "p_draw", "p_home_win")).select(*FORECAST)
 
 
-def _save_forecasts(spark: SparkSession, data: str, network: Network, folder: str) -> DataFrame:
-    fixtures, loads = (read_table(spark, data, name) for name in ("fixtures", "team_matches"))
-    return save_parquet(forecast(fixtures, loads, network), f"{folder}/final")
+def _save_forecasts(spark: SparkSession, source: str, network: Network, folder: str) -> DataFrame:
+    forecasts = forecast(read_table(spark, source, "fixtures"), read_loads(spark, source), network)
+    return save_parquet(forecasts, f"{folder}/final")
 
 
 def predict_fixtures(
@@ -129,10 +109,9 @@ def retrain_and_forecast(
 ) -> DataFrame:
     """Train the form network on all played matches, save it and forecast the fixtures with it."""
     folder = output_folder(spark, output_dir)
-    labelled = labelled_examples(read_features(spark, data_dir), RECENT_FORM.features)
-    examples = derive(materialize(labelled, "examples"), split="'train'")
-    rows = examples.count()
-    if not rows:
+    examples = materialize(read_examples(spark, data_dir, RECENT_FORM.features), "examples")
+    everything = Split(examples.withColumn("split", F.lit("train")), {"train": examples.count()})
+    if not everything.sizes["train"]:
         return empty_table(spark, FORECAST)
-    (classifier,) = fit_classifiers(Split(examples, {"train": rows}), [RECENT_FORM], seed)
+    (classifier,) = fit_classifiers(everything, [RECENT_FORM], seed)
     return _save_forecasts(spark, data_dir, publish(spark, classifier, folder), folder)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.scores import weighted_sum
 from touchline.models.examples import sharded
 from touchline.models.softmax import fit_softmax, indifferent_model
-from touchline.operators.frames import aggregate, derive, project, small_table
+from touchline.models.weights import save_network
+from touchline.operators.frames import small_table
 from touchline.operators.sampling import DEFAULT_SEED, train_test
-from touchline.plans.features.table import read_features
-from touchline.plans.outcomes.examples import labelled_examples
+from touchline.plans.outcomes.examples import read_examples
 from touchline.plans.outcomes.presets import RECENT_FORM, SEASON_TOTALS
 from touchline.plans.outcomes.scoring import (
     CLASSES,
@@ -22,6 +23,7 @@ from touchline.schemas import MATCH_KEY
 from touchline.sources.scratch import materialize, output_folder
 from touchline.sources.tables import save_report
 
+SOFTMAX_MODEL = "softmax"
 MIN_BACKTEST_EXAMPLES = 100
 
 _SEASON_MODEL = {"season": "int", "train_rows": "bigint", "weights": "array<array<double>>"}
@@ -35,34 +37,36 @@ def _report_quality(scored: DataFrame, by: str, folder: str, name: str) -> None:
 def train_softmax_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Fit the linear classifier on season totals and expected points, and return predictions.
+    """Fit and save the linear classifier on season totals and expected points, and predict all.
 
     Expected points describe the match itself, so this model explains results and cannot forecast.
     """
-    features = read_features(spark, data_dir)
-    split = split_examples(features, [*SEASON_TOTALS.features, "xpts"], train_test, seed)
+    folder = output_folder(spark, output_dir)
+    labelled = read_examples(spark, data_dir, [*SEASON_TOTALS.features, "xpts"])
+    split = split_examples(labelled, train_test, seed)
     inputs = [*SEASON_TOTALS.inputs, "xpts"]
     model = indifferent_model(inputs, CLASSES)
     if rows := split.sizes["train"]:
         train = split.rows.where("split = 'train'")
         with sharded(train, MATCH_KEY, inputs, "label", rows) as examples:
             (model,) = fit_softmax(examples, CLASSES, training_parts=[[0]])
+        save_network(spark, model, f"{folder}/models/{SOFTMAX_MODEL}", SOFTMAX_MODEL)
 
     scored = with_probabilities(with_logits(split.rows, model))
-    _report_quality(scored, "split", output_folder(spark, output_dir), "softmax_training")
-    return project(scored, *PREDICTION_COLUMNS)
+    _report_quality(scored, "split", folder, "softmax_training")
+    return scored.select(*PREDICTION_COLUMNS)
 
 
 def season_models(examples: DataFrame, min_examples: int) -> DataFrame:
     """Per season with enough earlier examples, the ``weights`` of a model fitted on just those."""
-    counts = dict(aggregate(examples, ["season"], n="count(*)").collect())
+    counts = dict(examples.groupBy("season").count().collect())
     earlier = {season: [other for other in counts if other < season] for season in counts}
     train_rows = {season: sum(map(counts.get, others)) for season, others in earlier.items()}
     seasons = sorted(season for season in counts if train_rows[season] >= max(min_examples, 1))
 
     models = []
     if seasons:
-        known = examples.where(f"season < {seasons[-1]}")
+        known = examples.where(F.col("season") < seasons[-1])
         rows = train_rows[seasons[-1]]
         with sharded(known, MATCH_KEY, RECENT_FORM.inputs, "label", rows, "season") as shards:
             models = fit_softmax(shards, CLASSES, [earlier[season] for season in seasons])
@@ -78,17 +82,16 @@ def season_backtest(
     min_examples: int = MIN_BACKTEST_EXAMPLES,
 ) -> DataFrame:
     """Predict each season from both teams' form with a model that saw earlier seasons only."""
-    labelled = labelled_examples(read_features(spark, data_dir), RECENT_FORM.features, ["season"])
+    labelled = read_examples(spark, data_dir, RECENT_FORM.features, keep=["season"])
     examples = materialize(labelled, "examples")
-    logits = ", ".join(
-        " + ".join(
-            f"weights[{label}][{place}] * {value}"
-            for place, value in enumerate([*RECENT_FORM.inputs, "1"])
-        )
-        for label in range(CLASSES)
-    )
-    # One row per season.
+    # The models have one row per season.
     modelled = examples.join(F.broadcast(season_models(examples, min_examples)), "season")
-    scored = with_probabilities(derive(modelled, logits=f"array({logits})"))
+
+    inputs = [F.col(name) for name in RECENT_FORM.inputs]
+    logits = []
+    for unit in (F.col("weights")[label] for label in range(CLASSES)):
+        *weights, bias = (unit[place] for place in range(len(inputs) + 1))
+        logits.append(weighted_sum(inputs, weights, bias))
+    scored = with_probabilities(modelled.withColumn("logits", F.array(logits)))
     _report_quality(scored, "season", output_folder(spark, output_dir), "season_backtest")
-    return project(scored, *MATCH_KEY, "season", "train_rows", "label", *PROBABILITIES, "predicted")
+    return scored.select(*MATCH_KEY, "season", "train_rows", "label", *PROBABILITIES, "predicted")

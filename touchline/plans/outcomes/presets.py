@@ -1,16 +1,21 @@
 """Settings of the loss, draw and win networks."""
 
+import tomllib
 from dataclasses import dataclass
+from pathlib import Path
 
 from touchline.functions.football import SIDE_FLAGS
 from touchline.plans.features.history import FORM, TOTALS
+from touchline.plans.features.table import FEATURES
 
 
 @dataclass(frozen=True)
 class Preset:
-    """Which columns of the processed table a network learns from, and how.
+    """Which part of the processed table a network learns from, and how.
 
-    ``model`` is the name under which the trained network is saved.
+    ``model`` is the name under which the trained network is saved. It takes the numeric
+    ``features``, the side, and one indicator per level of any further text ``categories``.
+    ``leagues`` and ``seasons`` narrow the examples; ``None`` keeps all.
     """
 
     name: str
@@ -20,6 +25,9 @@ class Preset:
     rate: float
     epochs: int = 30
     hidden_units: tuple[int, ...] = (3,)
+    categories: tuple[str, ...] = ()
+    leagues: tuple[str, ...] | None = None
+    seasons: tuple[int, ...] | None = None
 
     def __post_init__(self):
         if self.batch_size < 1 or self.epochs < 1 or self.rate <= 0:
@@ -40,3 +48,14 @@ SEASON_TOTALS = Preset(
     "season_totals", "totals_net", _of_both_teams(TOTALS), batch_size=100, rate=0.2
 )
 PRESETS = {preset.name: preset for preset in (RECENT_FORM, SEASON_TOTALS)}
+
+
+def load_preset(name_or_path: str) -> Preset:
+    """A built-in preset by its name, or one from a TOML file with the fields of ``Preset``."""
+    if name_or_path in PRESETS:
+        return PRESETS[name_or_path]
+    fields = tomllib.loads(Path(name_or_path).read_text(encoding="utf-8"))
+    preset = Preset(**{k: tuple(v) if isinstance(v, list) else v for k, v in fields.items()})
+    if unknown := [name for name in (*preset.features, *preset.categories) if name not in FEATURES]:
+        raise ValueError(f"not in the processed table: {', '.join(unknown)}")
+    return preset

@@ -1,42 +1,42 @@
 """Figures and verdicts from the per-batch logs of earlier training runs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions.numbers import finite, total
 from touchline.functions.scores import ratio_of_sums, weighted_mean
-from touchline.functions.sql import literal
-from touchline.operators.frames import aggregate, derive
 from touchline.plans.outcomes.classifier import ACCURACY_FLOOR
 from touchline.sources.tables import read_table
 
-_TRAIN, _TEST = "phase = 'train'", "phase = 'test'"
+
+def _in_phase(phase: str, name: str) -> Column:
+    return F.when(F.col("phase") == phase, F.col(name))
 
 
 def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and accuracies of every logged run and epoch, with batches weighted by their size."""
     batches = read_table(spark, data_dir, "batch_log").drop("preset", "logged_at").distinct()
-    return aggregate(
-        batches,
-        ["run_id", "epoch"],
-        train_rows=total(f"if({_TRAIN}, n_rows, 0)"),
-        test_rows=total(f"if({_TEST}, n_rows, 0)"),
-        train_loss=weighted_mean(finite("mean_loss"), "n_rows", _TRAIN),
-        train_acc=ratio_of_sums("hits", "n_rows", _TRAIN),
-        test_acc=ratio_of_sums("hits", "n_rows", _TEST),
+    return batches.groupBy("run_id", "epoch").agg(
+        total(_in_phase("train", "n_rows")).alias("train_rows"),
+        total(_in_phase("test", "n_rows")).alias("test_rows"),
+        weighted_mean(finite(_in_phase("train", "mean_loss")), "n_rows").alias("train_loss"),
+        ratio_of_sums(_in_phase("train", "hits"), "n_rows").alias("train_acc"),
+        ratio_of_sums(_in_phase("test", "hits"), "n_rows").alias("test_acc"),
     )
 
 
-def training_run_gate(spark: SparkSession, data_dir: str, floor: float = ACCURACY_FLOOR) -> DataFrame:
+def training_run_gate(
+    spark: SparkSession, data_dir: str, floor: float = ACCURACY_FLOOR
+) -> DataFrame:
     """Whether the accuracies of each logged run's last epoch allow its model to be saved."""
-    runs = aggregate(
-        epoch_metrics(spark, data_dir),
-        ["run_id"],
-        last_epoch="max(epoch)",
-        n_epochs="int(count(*))",
-        train_acc="max_by(train_acc, epoch)",
-        test_acc="max_by(test_acc, epoch)",
-    )
-    plausible = " AND ".join(
-        f"{name} > {literal(floor)} AND {name} <= 1" for name in ("train_acc", "test_acc")
+    runs = epoch_metrics(spark, data_dir).groupBy("run_id").agg(
+        F.max("epoch").alias("last_epoch"),
+        F.count("*").cast("int").alias("n_epochs"),
+        F.max_by("train_acc", "epoch").alias("train_acc"),
+        F.max_by("test_acc", "epoch").alias("test_acc"),
     )
-    return derive(runs, passed=f"({plausible}) IS TRUE")
+
+    def is_plausible(name: str) -> Column:
+        return F.isnotnull(name) & (F.col(name) > floor) & (F.col(name) <= 1)
+
+    return runs.withColumn("passed", is_plausible("train_acc") & is_plausible("test_acc"))

@@ -2,15 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from touchline.functions.football import SIDE_FLAGS, outcome_label
-from touchline.functions.scores import arg_max, cross_entropy, share, softmax
-from touchline.functions.sql import literal
+from touchline.functions.football import outcome_label, side_flags
+from touchline.functions.scores import accuracy, arg_max, cross_entropy, softmax
 from touchline.models.network import Network
 from touchline.models.weights import BIAS, load_network, with_outputs
-from touchline.operators.frames import aggregate, derive, project
-from touchline.plans.features.table import read_features
+from touchline.plans.features.table import FEATURES, read_features
 from touchline.plans.outcomes.presets import PRESETS
 from touchline.schemas import MATCH_KEY
 from touchline.sources.tables import read_table, table_path
@@ -19,15 +18,21 @@ from touchline.sources.tables import read_table, table_path
 PROBABILITIES = ("p_loss", "p_draw", "p_win")
 CLASSES = len(PROBABILITIES)
 
+# What scoring needs of the processed table besides the networks' inputs.
+_CONTEXT = [*MATCH_KEY, "league", "season", "h_a", "pts", "season_points_adv"]
+
 
 def with_probabilities(df: DataFrame, names: Sequence[str] = PROBABILITIES) -> DataFrame:
     """From ``logits`` to one probability per label and the ``predicted``, likeliest one."""
     probabilities = dict(zip(names, softmax("logits", CLASSES), strict=True))
-    return derive(df, **probabilities, predicted=arg_max("logits"))
+    return df.withColumns(probabilities | {"predicted": arg_max("logits")})
 
 
 def with_logits(
-    df: DataFrame, network: Network, name: str = "logits", inputs: Mapping[str, str] | None = None
+    df: DataFrame,
+    network: Network,
+    name: str = "logits",
+    inputs: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add the logits of loss, draw and win."""
     if len(network.layers[-1]) != CLASSES:
@@ -37,45 +42,38 @@ def with_logits(
 
 def quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, accuracy and loss, and the accuracy of always guessing its commonest label."""
-    label_counts = ", ".join(f"count_if(label = {label})" for label in range(CLASSES))
-    return aggregate(
-        scored.where("label IS NOT NULL"),
-        by,
-        n_rows="count(*)",
-        accuracy=share("predicted = label"),
-        cross_entropy=cross_entropy("logits", "label", CLASSES),
-        majority_share=f"greatest({label_counts}) / count(*)",
+    commonest = F.greatest(*(F.count_if(F.col("label") == label) for label in range(CLASSES)))
+    return scored.where("label IS NOT NULL").groupBy(*by).agg(
+        F.count("*").alias("n_rows"),
+        accuracy("predicted", "label").alias("accuracy"),
+        cross_entropy("logits", "label", CLASSES).alias("cross_entropy"),
+        (commonest / F.count("*")).alias("majority_share"),
     )
 
 
 def score_matches(features: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
     """One row per ``model`` and processed row that has an opponent, in one pass for all models."""
     rows = features.where("season_points_adv IS NOT NULL")
-    entries = []
-    for place, (model, network) in enumerate(networks.items()):
-        rows = with_logits(rows, network, f"logits{place}", SIDE_FLAGS)
-        entries.append(f"{literal(model)}, logits{place}")
-    by_model = rows.selectExpr(
-        *MATCH_KEY,
-        "league",
-        "season",
-        f"{outcome_label()} AS label",
-        f"explode(map({', '.join(entries)})) AS (model, logits)",
-    )
-    return with_probabilities(by_model)
+    outputs = [f"logits{place}" for place in range(len(networks))]
+    for name, network in zip(outputs, networks.values()):
+        rows = with_logits(rows, network, name, side_flags())
+    by_model = F.explode(F.map_from_arrays(F.lit(list(networks)), F.array(outputs)))
+    label = outcome_label().alias("label")
+    scored = rows.select(*MATCH_KEY, "league", "season", label, by_model.alias("model", "logits"))
+    return with_probabilities(scored)
 
 
 def _scored_by_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     path = table_path(folder, "model_weights")
-    models = [preset.model for preset in PRESETS.values()]
-    networks = {model: load_network(spark, path, model) for model in models}
-    return score_matches(read_features(spark, folder), networks)
+    networks = {p.model: load_network(spark, path, p.model) for p in PRESETS.values()}
+    inputs = [name for network in networks.values() for name in network.inputs if name in FEATURES]
+    return score_matches(read_features(spark, folder, [*_CONTEXT, *inputs]), networks)
 
 
 def score_outcome_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss, draw and win probabilities of every played match under both saved networks."""
     scored = _scored_by_saved_models(spark, data_dir)
-    return project(scored, "model", *MATCH_KEY, *PROBABILITIES, "predicted", "label")
+    return scored.select("model", *MATCH_KEY, *PROBABILITIES, "predicted", "label")
 
 
 def evaluate_outcome_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,42 +84,33 @@ def evaluate_outcome_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def outcome_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which outcomes each saved network mistakes for which, such as draws it never predicts."""
     labelled = _scored_by_saved_models(spark, data_dir).where("label IS NOT NULL")
-    cells = aggregate(labelled, ["model", "label", "predicted"], n_rows="count(*)")
+    cells = labelled.groupBy("model", "label", "predicted").agg(F.count("*").alias("n_rows"))
     # A label has three rows at most.
-    return derive(cells, label_share="n_rows / sum(n_rows) OVER (PARTITION BY model, label)")
+    label_rows = F.sum("n_rows").over(Window.partitionBy("model", "label"))
+    return cells.withColumn("label_share", F.col("n_rows") / label_rows)
 
 
 def outcome_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Whether each saved network's probabilities come true as often as they say, bin by bin."""
     labelled = _scored_by_saved_models(spark, data_dir).where("label IS NOT NULL")
-    claims = labelled.selectExpr(
-        "model", "label", f"posexplode(array({', '.join(PROBABILITIES)})) AS (outcome, p)"
-    )
-    return aggregate(
-        derive(claims, bin=f"int(greatest(ceil(p * {literal(bins)}), 1))"),
-        ["model", "outcome", "bin"],
-        n_rows="count(*)",
-        mean_probability="avg(p)",
-        observed_share=share("label = outcome"),
+    claims = labelled.select("*", F.posexplode(F.array(*PROBABILITIES)).alias("outcome", "p"))
+    number = F.greatest(F.ceil(F.col("p") * bins), F.lit(1)).cast("int")
+    return claims.groupBy("model", "outcome", number.alias("bin")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("p").alias("mean_probability"),
+        accuracy("outcome", "label").alias("observed_share"),
     )
 
 
 def model_parameter_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of every layer of every saved network, and whether it fits the layer before."""
-    weights = project(
-        read_table(spark, data_dir, "model_weights"), "model", "layer", "out_unit", "in_unit"
-    )
-    layers = aggregate(
-        weights.distinct(),
-        ["model", "layer"],
-        n_inputs="max(in_unit) + 1",
-        n_units="max(out_unit) + 1",
-        n_weights=f"count_if(in_unit != {BIAS})",
-        n_biases=f"count_if(in_unit = {BIAS})",
-    )
-    feeding = project(layers, "model", layer="layer + 1", fed="n_units")
-    return project(
-        layers.join(feeding, ["model", "layer"], "left"),
-        *layers.columns,
-        fits="layer = 1 OR (n_inputs <= fed) IS TRUE",
+    weights = read_table(spark, data_dir, "model_weights").drop("input_name", "weight").distinct()
+    layers = weights.groupBy("model", "layer").agg(
+        (F.max("in_unit") + 1).alias("n_inputs"),
+        (F.max("out_unit") + 1).alias("n_units"),
+        F.count_if(F.col("in_unit") != BIAS).alias("n_weights"),
+        F.count_if(F.col("in_unit") == BIAS).alias("n_biases"),
     )
+    layer_before = Window.partitionBy("model").orderBy("layer").rangeBetween(-1, -1)
+    is_fed = F.col("n_inputs") <= F.max("n_units").over(layer_before)
+    return layers.withColumn("fits", (F.col("layer") == 1) | is_fed.eqNullSafe(True))

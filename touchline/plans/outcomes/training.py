@@ -6,7 +6,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.frames import project, small_table
+from touchline.operators.encoding import one_hot
+from touchline.operators.frames import small_table, within
 from touchline.operators.sampling import (
     DEFAULT_SEED,
     Split,
@@ -28,7 +29,7 @@ from touchline.plans.outcomes.classifier import (
     publish,
     publish_if_passed,
 )
-from touchline.plans.outcomes.examples import labelled_examples
+from touchline.plans.outcomes.examples import labelled_examples, read_examples
 from touchline.plans.outcomes.presets import PRESETS, RECENT_FORM, SEASON_TOTALS, Preset
 from touchline.plans.outcomes.scoring import PROBABILITIES, with_logits, with_probabilities
 from touchline.schemas import MATCH_KEY
@@ -52,12 +53,9 @@ _CANDIDATE = {
 }
 
 
-def split_examples(
-    features: DataFrame, columns: Sequence[str], sizes: SplitSizes, seed: int
-) -> Split:
-    """The examples of a processed table, computed once and split at random."""
-    examples = materialize(labelled_examples(features, columns), "examples")
-    return random_split(examples, MATCH_KEY, sizes, seed)
+def split_examples(examples: DataFrame, sizes: SplitSizes, seed: int) -> Split:
+    """Compute labelled examples once and split them at random."""
+    return random_split(materialize(examples, "examples"), MATCH_KEY, sizes, seed)
 
 
 def train_classifier(
@@ -67,27 +65,41 @@ def train_classifier(
 
     Returns the classifier and its predictions for all examples.
     """
-    split = split_examples(features, preset.features, train_test, seed)
+    scope = within(features, league=preset.leagues, season=preset.seasons)
+    examples = labelled_examples(scope, preset.features, keep=preset.categories)
+    if preset.categories:
+        indicators = one_hot(scope, preset.categories)
+        examples = examples.withColumns(indicators)
+        further = (name for name in indicators if name not in preset.inputs)
+        preset = replace(preset, features=(*preset.features, *further))
+
+    split = split_examples(examples, train_test, seed)
     (classifier,) = fit_classifiers(split, [preset], seed)
     network = publish_if_passed(features.sparkSession, classifier, output_dir)
     predictions = with_probabilities(with_logits(split.rows, network))
-    return classifier, project(predictions, *PREDICTION_COLUMNS)
+    return classifier, predictions.select(*PREDICTION_COLUMNS)
+
+
+def _train_and_predict(
+    spark: SparkSession, folder: str, preset: Preset, output_dir: str | None, seed: int
+) -> DataFrame:
+    features = read_features(spark, folder, [*MATCH_KEY, "h_a", "pts", *preset.features])
+    _, predictions = train_classifier(features, preset, output_folder(spark, output_dir), seed)
+    return predictions
 
 
 def train_form_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train, check and save the network on both teams' recent form, and return its predictions."""
-    folder = output_folder(spark, output_dir)
-    return train_classifier(read_features(spark, data_dir), RECENT_FORM, folder, seed)[1]
+    return _train_and_predict(spark, data_dir, RECENT_FORM, output_dir, seed)
 
 
 def train_totals_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train, check and save the network on both teams' season totals, and return predictions."""
-    folder = output_folder(spark, output_dir)
-    return train_classifier(read_features(spark, data_dir), SEASON_TOTALS, folder, seed)[1]
+    return _train_and_predict(spark, data_dir, SEASON_TOTALS, output_dir, seed)
 
 
 def process_then_train(
@@ -125,7 +137,7 @@ def select_outcome_preset(
     """Train every preset at every rate on one split, and save the best by validation accuracy."""
     presets = [replace(preset, rate=rate) for preset in PRESETS.values() for rate in rates]
     columns = list(dict.fromkeys(name for preset in presets for name in preset.features))
-    split = split_examples(read_features(spark, data_dir), columns, train_validation_test, seed)
+    split = split_examples(read_examples(spark, data_dir, columns), train_validation_test, seed)
     candidates = fit_classifiers(split, presets, seed)
     chosen = max(candidates, key=lambda candidate: candidate.accuracy["validation"] or 0)
     publish(spark, chosen, output_folder(spark, output_dir))

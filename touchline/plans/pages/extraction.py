@@ -1,12 +1,13 @@
 """Tables extracted from every fetched page. Repeated fetches each give their own rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions.payloads import is_json, script_payloads
-from touchline.functions.sql import literal
-from touchline.operators.frames import derive, project, stack
+from touchline.operators.frames import stack
+from touchline.operators.skew import spread
 from touchline.sources import league_pages, match_pages
-from touchline.sources.pages import fetched
+from touchline.sources.pages import is_fetched
 from touchline.sources.tables import read_table
 
 PAGE_TABLES = {"league": "league_pages", "match": "match_pages"}
@@ -17,7 +18,7 @@ def read_all_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All fetch attempts of a data folder, with their ``source``: league or match."""
     return stack(
         *(
-            derive(read_table(spark, folder, table), source=literal(source))
+            read_table(spark, folder, table).withColumn("source", F.lit(source))
             for source, table in PAGE_TABLES.items()
         )
     )
@@ -25,14 +26,16 @@ def read_all_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_script_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded text of every payload in the pages' scripts, and whether it is valid JSON."""
-    found = ", ".join(
-        f"transform({script_payloads('html', name)}, "
-        f"decoded -> struct({literal(name)} AS variable, decoded AS json_text))"
-        for name in PAYLOAD_VARIABLES
-    )
-    pages = fetched(read_all_pages(spark, data_dir))
-    payloads = pages.selectExpr("source", "fetch_id", f"inline(concat({found}))")
-    return project(payloads, *payloads.columns, is_valid=is_json("json_text"))
+
+    def labelled(variable: str) -> Column:
+        return F.transform(
+            script_payloads("html", variable),
+            lambda text: F.struct(F.lit(variable).alias("variable"), text.alias("json_text")),
+        )
+
+    pages = spread(read_all_pages(spark, data_dir).where(is_fetched()), "fetch_id")
+    found = F.inline(F.concat(*map(labelled, PAYLOAD_VARIABLES)))
+    return pages.select("source", "fetch_id", found).withColumn("is_valid", is_json("json_text"))
 
 
 def extract_team_histories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.functions.sql import literal
-from touchline.operators.frames import aggregate, derive, project, stack
-from touchline.operators.history import History
+from touchline.operators.frames import stack
+from touchline.operators.running import Maximum, RowsAfter, RowsBefore, Total, running, with_running
 from touchline.plans.pages.extraction import read_all_pages
 from touchline.plans.rosters.matches import high_water_mark
 from touchline.sources.match_pages import with_match_id
-from touchline.sources.pages import FETCH_OUTCOME, FETCHED_OK
+from touchline.sources.pages import fetch_outcome, is_fetched
 from touchline.sources.scratch import output_folder
 from touchline.sources.tables import read_table, save_parquet
 
@@ -26,45 +26,44 @@ def classify_fetches(
 
     Attempts that were refused or failed are also kept in a table of rejects.
     """
-    pages = read_all_pages(spark, data_dir)
-    url = History(["source", "url"], ["fetch_id"])
-    successes = url.total("int(outcome = 'ok')", inclusive=True)
-    attempts = url.attach(
-        project(pages, "source", "fetch_id", "url", "status", outcome=FETCH_OUTCOME),
-        attempt_no=f"int({url.number()})",
-        needs_retry=f"{url.rows_after()} = 0 AND {successes} = 0",
+    attempts = read_all_pages(spark, data_dir).drop("html").withColumn("outcome", fetch_outcome())
+    rejects_path = f"{output_folder(spark, output_dir)}/fetch_rejects"
+    save_parquet(attempts.where("outcome != 'ok'"), rejects_path)
+
+    figures = {
+        "earlier": RowsBefore(),
+        "later": RowsAfter(),
+        "successes": Total(is_fetched().cast("int"), inclusive=True),
+    }
+    return with_running(attempts, ["source", "url"], ["fetch_id"], figures).select(
+        "source",
+        "fetch_id",
+        "url",
+        "status",
+        "outcome",
+        (F.col("earlier") + 1).cast("int").alias("attempt_no"),
+        ((F.col("later") == 0) & (F.col("successes") == 0)).alias("needs_retry"),
     )
-    folder = output_folder(spark, output_dir)
-    saved = save_parquet(attempts, f"{folder}/fetch_attempts")
-    save_parquet(saved.where("outcome != 'ok'"), f"{folder}/fetch_rejects")
-    return saved
 
 
 def league_page_manifest(
     spark: SparkSession, data_dir: str, seasons: Sequence[int] = SEASONS, site: str = SITE
 ) -> DataFrame:
     """The page of every stored league in every season, and how its fetches have gone."""
-    leagues = project(read_table(spark, data_dir, "team_matches"), "league").distinct()
-    wanted = derive(
-        leagues.selectExpr("league", f"explode({literal(list(seasons))}) AS season"),
-        url=f"concat({literal(site)}, '/league/', league, '/', season)",
+    wanted = (
+        read_table(spark, data_dir, "team_matches")
+        .select("league")
+        .distinct()
+        .withColumn("season", F.explode(F.lit(list(seasons))))
+        .withColumn("url", F.concat_ws("/", F.lit(f"{site}/league"), "league", "season"))
     )
-    fetches = aggregate(
-        read_table(spark, data_dir, "league_pages"),
-        ["url"],
-        attempts="count(*)",
-        last_status="max_by(status, fetch_id)",
-        fetched=f"bool_or({FETCHED_OK})",
-    )
-    return project(
-        wanted.join(fetches, "url", "left"),
-        "league",
-        "season",
-        "url",
-        attempts="coalesce(attempts, 0)",
-        last_status="last_status",
-        fetched="fetched IS TRUE",
+    fetches = read_table(spark, data_dir, "league_pages").groupBy("url").agg(
+        F.count("*").alias("attempts"),
+        F.max_by("status", "fetch_id").alias("last_status"),
+        F.bool_or(is_fetched()).alias("fetched"),
     )
+    pages = wanted.join(fetches, "url", "left").fillna({"attempts": 0, "fetched": False})
+    return pages.select("league", "season", *fetches.columns)
 
 
 def pending_match_ids(
@@ -72,14 +71,13 @@ def pending_match_ids(
 ) -> DataFrame:
     """The match pages above the largest stored id, up to the last announced one, in chunks."""
     mark = high_water_mark(read_table(spark, data_dir, "rosters"))
-    limit = read_table(spark, data_dir, "fixtures").selectExpr("max(match_id)").first()[0]
+    limit = read_table(spark, data_dir, "fixtures").agg(F.max("match_id")).first()[0]
     offsets = spark.range(0 if limit is None else max(limit - mark, 0))
-    return project(
-        offsets.selectExpr("id", f"id + 1 + {literal(mark)} AS match_id"),
+    return offsets.withColumn("match_id", F.col("id") + 1 + mark).select(
         "match_id",
-        mark=f"bigint({mark})",
-        chunk_no=f"id DIV {literal(chunk_size)}",
-        url=f"concat({literal(site)}, '/match/', match_id)",
+        F.lit(mark).cast("bigint").alias("mark"),
+        F.floor(F.col("id") / chunk_size).alias("chunk_no"),
+        F.concat_ws("/", F.lit(f"{site}/match"), "match_id").alias("url"),
     )
 
 
@@ -88,25 +86,17 @@ def missing_match_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gaps are read off neighbouring stored ids, so their width costs nothing.
     """
-    stored = project(read_table(spark, data_dir, "rosters"), "match_id", stored="TRUE")
-    pages = with_match_id(read_table(spark, data_dir, "match_pages").where(FETCHED_OK))
-    sightings = stack(stored, project(pages, "match_id", stored="FALSE")).where("match_id >= 1")
-
-    ids = History(by=[], order=["match_id"])
-    placed = ids.attach(
-        aggregate(sightings, ["match_id"], stored="bool_or(stored)"),
-        gap_after=f"coalesce({ids.maximum('if(stored, match_id, NULL)')}, 0)",
-    )
-    gaps = aggregate(
-        placed,
-        ["gap_after"],
-        gap_before="max(match_id) FILTER (WHERE stored)",
-        fetched_ids="count_if(NOT stored)",
-    )
-    return project(
-        gaps.where("gap_before - gap_after > 1"),
-        first_id="gap_after + 1",
-        last_id="gap_before - 1",
-        n_ids="gap_before - gap_after - 1",
-        fetched_ids="fetched_ids",
+    stored = read_table(spark, data_dir, "rosters").selectExpr("match_id", "match_id AS stored_id")
+    pages = with_match_id(read_table(spark, data_dir, "match_pages").where(is_fetched()))
+    named = stack(stored, pages.select("match_id")).where("match_id >= 1")
+    ids = named.groupBy("match_id").agg(F.max("stored_id").alias("stored_id"))
+
+    # All ids form one group, which is therefore always worked through in slices.
+    below = {"stored_below": Maximum("stored_id")}
+    placed = running(ids.withColumn("all", F.lit(0)), ["all"], ["match_id"], below, hot=True)
+    gaps = placed.groupBy((F.zeroifnull("stored_below") + 1).alias("first_id")).agg(
+        (F.max("stored_id") - 1).alias("last_id"),
+        F.count_if(F.isnull("stored_id")).alias("fetched_ids"),
     )
+    n_ids = (F.col("last_id") - F.col("first_id") + 1).alias("n_ids")
+    return gaps.where("first_id <= last_id").select("first_id", "last_id", n_ids, "fetched_ids")

@@ -1,10 +1,10 @@
 """Profiles of the feature table, the goal model's measures and the rosters."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions.dates import as_match_day, season_of
 from touchline.operators import profiling
-from touchline.operators.frames import aggregate, derive
 from touchline.plans.features.table import read_features
 from touchline.plans.goals.inputs import GOAL_MEASURES
 from touchline.plans.results.cleaning import read_matches
@@ -19,7 +19,7 @@ _SKETCH_BITS = 14
 
 def feature_missing_profile(spark: SparkSession, data_dir: str, season: int = 2021) -> DataFrame:
     """The percentage of missing values in each column of one season's features, worst first."""
-    return profiling.missing_profile(read_features(spark, data_dir, [season]))
+    return profiling.missing_profile(read_features(spark, data_dir, seasons=[season]))
 
 
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,17 +40,14 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_season_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of distinct players, teams and matches in each season's rosters."""
-    rosters = derive(read_table(spark, data_dir, "rosters"), day=as_match_day("date_text"))
+    rosters = read_table(spark, data_dir, "rosters").withColumn("day", as_match_day("date_text"))
     counted = {"players": "player_id", "teams": "team_id", "matches": "match_id"}
-    seasons = aggregate(
-        derive(rosters, season=season_of("day")),
-        ["season"],
-        n_rows="count(season)",
-        **{
-            name: f"theta_sketch_estimate(theta_sketch_agg({column}, {_SKETCH_BITS}))"
-            for name, column in counted.items()
-        },
+    estimates = (
+        F.theta_sketch_estimate(F.theta_sketch_agg(ids, _SKETCH_BITS)).alias(name)
+        for name, ids in counted.items()
     )
+    by_season = rosters.groupBy(season_of("day").alias("season"))
+    seasons = by_season.agg(F.count("day").alias("n_rows"), *estimates)
     # Undated rows are dropped as one group here, so that no date is parsed twice.
     return seasons.where("n_rows > 0")
 

@@ -1,107 +1,108 @@
 """Checks of one table against another."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions.numbers import total
-from touchline.functions.scores import correlation
-from touchline.operators.frames import aggregate, derive, project, stack
-from touchline.operators.skew import join_lookup
-from touchline.plans.features.history import legacy_figures, season_figures, team_season
+from touchline.functions.scores import correlation, share
+from touchline.operators.frames import stack
+from touchline.operators.running import RecentTotal, Total
+from touchline.operators.skew import join_lookup, per_group, with_group_aggregates
+from touchline.plans.features.history import FORM_LENGTH, legacy_history
 from touchline.plans.features.linking import read_linked_matches, read_paired_matches
-from touchline.plans.results.cleaning import read_matches
-from touchline.plans.rosters.matches import appearances
+from touchline.plans.results.cleaning import read_loads
 from touchline.schemas import MATCH_KEY
 from touchline.sources.tables import read_table
 
 _SIDE = ["match_id", "team_id"]
 
 
+def _id_if(counts: Column) -> Column:
+    """The roster id of rows that count. All others fall together before a ``distinct`` shuffles."""
+    return F.when(counts, F.col("roster_id")).alias("roster_id")
+
+
 def roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league and season, the team rows that training loses for want of an opponent."""
-    return aggregate(
-        read_paired_matches(spark, data_dir),
-        ["league", "season"],
-        team_rows="count(*)",
-        linked_rows="count(match_id)",
-        paired_rows="count(opponent_id)",
-        lost_share="(count(*) - count(opponent_id)) / count(*)",
+    return read_paired_matches(spark, data_dir).groupBy("league", "season").agg(
+        F.count("*").alias("team_rows"),
+        F.count("match_id").alias("linked_rows"),
+        F.count("opponent_id").alias("paired_rows"),
+        share(F.isnull("opponent_id")).alias("lost_share"),
     )
 
 
+def roster_scores(rosters: DataFrame) -> DataFrame:
+    """Per match and team, its goals by the players' rows, and the score stamped on the match."""
+
+    def scores(rows: DataFrame, hot: bool) -> DataFrame:
+        sides = rows.groupBy(*_SIDE).agg(
+            total("goals").alias("goals"),
+            total(F.when(F.isnotnull("team_id"), F.col("own_goals"))).alias("own_goals"),
+            F.max("home_score").alias("home"),
+            F.max("away_score").alias("away"),
+        )
+        of_match = {
+            "all_own_goals": F.sum("own_goals"),
+            "home_score": F.max("home"),
+            "away_score": F.max("away"),
+        }
+        return with_group_aggregates(sides, ["match_id"], of_match, hot)
+
+    scorer = _id_if((F.col("goals") != 0) | (F.col("own_goals") != 0))
+    rows = rosters.select(*_SIDE, scorer, "goals", "own_goals", "home_score", "away_score")
+    sides = per_group(rows.distinct(), ["match_id"], scores, sized_by=rosters)
+    player_goals = F.col("goals") + F.col("all_own_goals") - F.col("own_goals")
+    return sides.select(*_SIDE, player_goals.alias("player_goals"), "home_score", "away_score")
+
+
 def reconcile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team rows whose goals differ from their players' goals or from the roster's score."""
-    rosters = read_table(spark, data_dir, "rosters")
-    sides = aggregate(
-        appearances(rosters, *_SIDE, "goals", "own_goals").where(
-            "team_id IS NOT NULL AND (goals != 0 OR own_goals != 0)"
-        ),
-        _SIDE,
-        side_goals=total("goals"),
-        side_own_goals=total("own_goals"),
-    )
-    matches = aggregate(
-        stack(project(rosters, "match_id", "home_score", "away_score"), sides),
-        ["match_id"],
-        own_goals=total("side_own_goals"),
-        home_score="max(home_score)",
-        away_score="max(away_score)",
-    )
-    linked = read_linked_matches(spark, data_dir)
-    played = linked.where("match_id IS NOT NULL AND scored IS NOT NULL")
-    compared = project(
-        join_lookup(join_lookup(played, sides, _SIDE, "left"), matches, ["match_id"]),
-        *MATCH_KEY,
-        "match_id",
-        "scored",
-        player_goals="own_goals + coalesce(side_goals - side_own_goals, 0)",
-        header_goals="CASE h_a WHEN 'h' THEN home_score WHEN 'a' THEN away_score END",
-    )
-    return compared.where("scored != player_goals OR scored != header_goals")
+    played = read_linked_matches(spark, data_dir).where("scored IS NOT NULL")
+    compared = join_lookup(played, roster_scores(read_table(spark, data_dir, "rosters")), _SIDE)
+    side = F.col("h_a")
+    stamped = F.when(side == "h", F.col("home_score")).when(side == "a", F.col("away_score"))
+    return compared.select(
+        *MATCH_KEY, "match_id", "scored", "player_goals", stamped.alias("header_goals")
+    ).where("scored != player_goals OR scored != header_goals")
 
 
 def reconcile_player_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's season goals by the stored snapshots and by the rosters, with a verdict."""
     player = ["league", "season", "player_id"]
+    goals = F.zeroifnull("goals")
     snapshots = read_table(spark, data_dir, "player_seasons").distinct()
     linked = read_linked_matches(spark, data_dir).where("match_id IS NOT NULL")
-    competitions = project(linked, *_SIDE, "league", "season").distinct()
-    played = appearances(read_table(spark, data_dir, "rosters"), *_SIDE, "player_id", "goals")
+    competitions = linked.select(*_SIDE, "league", "season").distinct()
+    played = join_lookup(read_table(spark, data_dir, "rosters"), competitions, _SIDE)
     claims = stack(
-        project(snapshots, *player, snapshot_goals="coalesce(goals, 0)"),
-        project(played.join(competitions, _SIDE), *player, roster_goals="coalesce(goals, 0)"),
+        snapshots.select(*player, goals.alias("snapshot_goals")),
+        played.select(*player, _id_if(goals != 0), goals.alias("roster_goals")).distinct(),
     )
-    totals = aggregate(
-        claims.where("player_id IS NOT NULL"),
-        player,
-        snapshot_goals="sum(snapshot_goals)",
-        roster_goals="sum(roster_goals)",
+
+    by_snapshot, by_roster = F.sum("snapshot_goals"), F.sum("roster_goals")
+    verdict = (
+        F.when(by_roster.isNull(), "snapshot_only")
+        .when(by_snapshot.isNull(), "roster_only")
+        .when(by_snapshot == by_roster, "equal")
+        .otherwise("different")
+    )
+    return claims.where("player_id IS NOT NULL").groupBy(*player).agg(
+        by_snapshot.alias("snapshot_goals"),
+        by_roster.alias("roster_goals"),
+        verdict.alias("verdict"),
     )
-    verdict = """CASE
-        WHEN roster_goals IS NULL THEN 'snapshot_only'
-        WHEN snapshot_goals IS NULL THEN 'roster_only'
-        WHEN snapshot_goals = roster_goals THEN 'equal'
-        ELSE 'different'
-    END"""
-    return derive(totals, verdict=verdict)
 
 
 def feature_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, how far legacy features stray from pre-match ones and give the result away."""
-    season = team_season()
-    legacy, prematch = legacy_figures(season), season_figures(season, inclusive=False)
-    both = season.attach(
-        read_matches(spark, data_dir),
-        legacy_points=legacy["season_points"],
-        legacy_form=legacy["avgn_points"],
-        prematch_points=prematch["season_points"],
-        prematch_form=prematch["avgn_points"],
-    )
-    return aggregate(
-        both,
-        ["season"],
-        n_rows="count(*)",
-        legacy_null="count_if(legacy_points IS NULL)",
-        legacy_different="count_if(legacy_points != prematch_points)",
-        corr_legacy=correlation("pts", "legacy_form"),
-        corr_prematch=correlation("pts", "prematch_form", where="legacy_form IS NOT NULL"),
+    prematch = {"prematch_points": Total("pts"), "prematch_recent": RecentTotal("pts", FORM_LENGTH)}
+    rows = legacy_history(read_loads(spark, data_dir), ["season_points", "avgn_points"], prematch)
+    prematch_form = F.when(F.isnotnull("avgn_points"), F.col("prematch_recent") / FORM_LENGTH)
+    return rows.groupBy("season").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("season_points")).alias("legacy_null"),
+        F.count_if(F.col("season_points") != F.col("prematch_points")).alias("legacy_different"),
+        correlation("pts", "avgn_points").alias("corr_legacy"),
+        correlation("pts", prematch_form).alias("corr_prematch"),
     )

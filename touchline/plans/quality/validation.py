@@ -1,10 +1,9 @@
 """Rules that every stored team row should meet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions.numbers import finite
-from touchline.functions.sql import literal
-from touchline.operators.frames import aggregate, project
 from touchline.operators.skew import join_lookup
 from touchline.schemas import MATCH_KEY
 from touchline.sources.scratch import output_folder
@@ -12,45 +11,54 @@ from touchline.sources.tables import read_table, save_parquet
 
 NPXGD_TOLERANCE = 0.001
 
-_STORED_OUTCOME = "(result, pts, wins, draws, loses)"
-_IMPLIED_OUTCOME = """CASE
-    WHEN scored > missed THEN ('w', 3, 1, 0, 0)
-    WHEN scored = missed THEN ('d', 1, 0, 1, 0)
-    ELSE ('l', 0, 0, 0, 1)
-END"""
-_NO_SCORE = "scored IS NULL OR missed IS NULL"
-_NPXGD_ERROR = f"abs({finite('npxgd')} - ({finite('npxg')} - {finite('npxga')}))"
-
-# Each rule's name and the condition under which a row breaks it.
-RULES = {
-    "no_kickoff": "kickoff IS NULL",
-    "superseded": "row_id < current_row_id",
-    "bad_side": "h_a IS NULL OR h_a NOT IN ('h', 'a')",
-    "no_score": _NO_SCORE,
-    "bad_outcome": f"NOT ({_NO_SCORE}) AND NOT ({_STORED_OUTCOME} <=> {_IMPLIED_OUTCOME})",
-    "bad_npxgd": f"{_NPXGD_ERROR} > {literal(NPXGD_TOLERANCE)}",
-}
+# The columns that restate the score, and their values after a win, a draw and a loss.
+_OUTCOME = ("result", "pts", "wins", "draws", "loses")
+_WIN = ("w", 3, 1, 0, 0)
+_DRAW = ("d", 1, 0, 1, 0)
+_LOSS = ("l", 0, 0, 0, 1)
+
+
+def rules() -> dict[str, Column]:
+    """Each rule's name and the condition under which a row breaks it."""
+
+    def is_not(outcome: tuple) -> Column:
+        return ~F.struct(*_OUTCOME).eqNullSafe(F.struct(*map(F.lit, outcome)))
+
+    scored, missed = F.col("scored"), F.col("missed")
+    npxgd_error = finite(F.col("npxgd") - (F.col("npxg") - F.col("npxga")))
+    return {
+        "no_kickoff": F.isnull("kickoff"),
+        "superseded": F.col("row_id") < F.col("current_row_id"),
+        "bad_side": F.isnull("h_a") | ~F.col("h_a").isin("h", "a"),
+        "no_score": scored.isNull() | missed.isNull(),
+        "bad_outcome": (
+            F.when(scored > missed, is_not(_WIN))
+            .when(scored == missed, is_not(_DRAW))
+            .when(scored < missed, is_not(_LOSS))
+        ),
+        "bad_npxgd": F.abs(npxgd_error) > NPXGD_TOLERANCE,
+    }
 
 
 def with_broken_rules(loads: DataFrame) -> DataFrame:
     """Add ``broken_rules``, the names of the rules that each loaded row breaks."""
-    reloaded = aggregate(
-        loads.where("kickoff IS NOT NULL"), MATCH_KEY, loads="count(*)", current_row_id="max(row_id)"
-    ).where("loads > 1")
-    verdicts = ", ".join(f"if({broken}, {literal(name)}, NULL)" for name, broken in RULES.items())
-    return project(
-        join_lookup(loads, reloaded, MATCH_KEY, "left"),
-        *loads.columns,
-        broken_rules=f"array_compact(array({verdicts}))",
-    )
+    matches = loads.where("kickoff IS NOT NULL").groupBy(*MATCH_KEY)
+    versions = matches.agg(F.count("*").alias("loads"), F.max("row_id").alias("current_row_id"))
+    broken = F.array_compact(F.array(*(F.when(breaks, name) for name, breaks in rules().items())))
+    checked = join_lookup(loads, versions.where("loads > 1"), MATCH_KEY, "left")
+    return checked.select(*loads.columns, broken.alias("broken_rules"))
 
 
 def validate_team_matches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Sort the stored results into an accepted and a quarantine table, and list every breach."""
-    folder = output_folder(spark, output_dir)
+    """Sort the stored results into an accepted and a quarantine table, and list every breach.
+
+    One pass writes both, as ``validated/verdict=accepted`` and ``validated/verdict=quarantine``.
+    """
     checked = with_broken_rules(read_table(spark, data_dir, "team_matches"))
-    save_parquet(checked.where("size(broken_rules) = 0").drop("broken_rules"), f"{folder}/accepted")
-    quarantine = save_parquet(checked.where("size(broken_rules) > 0"), f"{folder}/quarantine")
-    return quarantine.selectExpr("row_id", "explode(broken_rules) AS rule", "league", "team_id")
+    verdict = F.when(F.size("broken_rules") > 0, "quarantine").otherwise("accepted")
+    path = f"{output_folder(spark, output_dir)}/validated"
+    saved = save_parquet(checked.withColumn("verdict", verdict), path, ["verdict"])
+    breaches = F.explode("broken_rules").alias("rule")
+    return saved.where("verdict = 'quarantine'").select("row_id", breaches, "league", "team_id")

@@ -3,13 +3,13 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.functions.sql import literal
-from touchline.operators.frames import derive, only_finite, project
+from touchline.operators.frames import only_finite
 from touchline.operators.skew import join_lookup
 from touchline.plans.refresh.stores import open_store
 from touchline.schemas import PLAYER_RECORD
-from touchline.sources.league_pages import newest_pages, player_pages, player_records
+from touchline.sources.league_pages import newest_pages, player_pages, player_records, with_address
 from touchline.sources.scratch import materialize, output_folder
 from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import read_table
@@ -24,17 +24,17 @@ def update_snapshots(
 ) -> DataFrame:
     """Add absent snapshots and replace those of refreshable seasons; no other is rewritten.
 
-    Only a usable page can change a snapshot. Returns the written ones with their ``origin``.
+    Only a usable page can change a snapshot, and pages of snapshots that stay are not parsed.
+    Returns the written snapshots with their ``origin``.
     """
-    stored = project(store.read(), *_SNAPSHOT, is_stored="TRUE").distinct()
-    is_refreshable = f"array_contains(CAST({literal(list(refreshable))} AS array<int>), season)"
-    offered = derive(
-        newest_pages(player_pages(pages)).join(stored, _SNAPSHOT, "left"),
-        origin=f"CASE WHEN is_stored IS NULL THEN 'added' WHEN {is_refreshable} THEN 'replaced' END",
-    )
-    accepted = materialize(offered.where("origin IS NOT NULL"), "player-pages")
+    stored = store.read().select(*_SNAPSHOT, F.lit(True).alias("is_stored")).distinct()
+    is_refreshable = F.col("season").isin(list(refreshable))
+    wanted = join_lookup(with_address(pages), stored.where(~is_refreshable), _SNAPSHOT, "left_anti")
+    offered = newest_pages(player_pages(wanted)).join(stored, _SNAPSHOT, "left")
+    accepted = materialize(offered, "player-pages")
     store.replace_partitions(accepted, player_records(accepted))
-    return project(accepted, *_SNAPSHOT, "origin")
+    origin = F.when(F.col("is_stored"), "replaced").otherwise("added")
+    return accepted.select(*_SNAPSHOT, origin.alias("origin"))
 
 
 def refresh_player_snapshots(
@@ -50,4 +50,4 @@ def refresh_player_snapshots(
     store = open_store(spark, output_folder(spark, output_dir), "player_seasons", data_dir)
     written = update_snapshots(store, read_table(spark, data_dir, "league_pages"), refreshable)
     records = join_lookup(only_finite(store.read()), written, _SNAPSHOT, "left")
-    return project(records, *PLAYER_RECORD, origin="coalesce(origin, 'stored')")
+    return records.fillna({"origin": "stored"}).select(*PLAYER_RECORD, "origin")

@@ -10,7 +10,6 @@ from touchline.plans.refresh.players import update_snapshots
 from touchline.plans.refresh.rosters import add_new_rosters, skipped_fetches_path
 from touchline.plans.refresh.stores import open_store
 from touchline.plans.refresh.team_matches import add_new_matches
-from touchline.plans.results.cleaning import current_matches
 from touchline.sources.scratch import output_folder
 from touchline.sources.tables import read_table, save_parquet
 
@@ -49,7 +48,7 @@ def update_then_process(
             pool.submit(inheritable_thread_target(spark)(step))
             for step in (team_matches, rosters, player_seasons)
         )
-        features = match_features(current_matches(loads.result()), appearances.result())
+        features = match_features(loads.result(), appearances.result())
         processed = save_parquet(features, processed_path(store_dir))
         snapshots.result()
     return processed

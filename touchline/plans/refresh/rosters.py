@@ -1,8 +1,9 @@
 """New rosters from match pages, resuming at the largest stored match id."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.functions.sql import literal
+from touchline.operators.skew import spread
 from touchline.plans.refresh.stores import open_store
 from touchline.plans.rosters.matches import high_water_mark
 from touchline.sources.match_pages import newest_pages, roster_pages, roster_rows, with_match_id
@@ -19,10 +20,10 @@ def add_new_rosters(store: StoredTable, pages: DataFrame, skipped_dir: str) -> i
     their status under ``skipped_dir``, in one folder per mark.
     """
     mark = high_water_mark(store.read())
-    newer = with_match_id(pages).where(f"match_id IS NULL OR match_id > {literal(mark)}")
-    usable = materialize(roster_pages(newer), "roster-pages")
-    save_parquet(rejected_fetches(newer, usable), f"{skipped_dir}/mark={mark}")
-    store.append(roster_rows(newest_pages(usable)))
+    newer = with_match_id(pages).where(F.isnull("match_id") | (F.col("match_id") > mark))
+    parsed = materialize(roster_pages(newer), "roster-pages")
+    save_parquet(rejected_fetches(parsed), f"{skipped_dir}/mark={mark}")
+    store.append(roster_rows(spread(newest_pages(parsed), "match_id")))
     return mark
 
 
@@ -36,4 +37,4 @@ def refresh_rosters(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = open_store(spark, store_dir, "rosters", data_dir)
     pages = read_table(spark, data_dir, "match_pages")
     mark = add_new_rosters(store, pages, skipped_fetches_path(store_dir))
-    return store.read().where(f"match_id > {literal(mark)}")
+    return store.read().where(F.col("match_id") > mark)

@@ -3,18 +3,17 @@
 A store folder has the layout of a data folder, so every other job can read it.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from touchline.schemas import TABLES
+from touchline.sources.filesystem import Location
 from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import read_table, table_path
 
-# For each table, a column that is never null and the columns that divide it into folders.
-_LAYOUTS = {
-    "team_matches": ("row_id", ("league",)),
-    "player_seasons": ("saved_at", ("league", "season")),
-    "rosters": ("roster_id", ()),
-}
+# The columns that divide each table into folders.
+_LAYOUTS = {"team_matches": ("league",), "player_seasons": ("league", "season"), "rosters": ()}
 
 
 def open_store(
@@ -22,11 +21,12 @@ def open_store(
 ) -> StoredTable:
     """A stored table with any stopped change finished.
 
-    If it is absent and ``seed_dir`` names a data folder, it starts as a copy of the table there.
-    That folder is never written to.
+    If it is absent, it starts out with the rows of that table in the data folder ``seed_dir``,
+    which is never written to, or else empty.
     """
-    store = StoredTable(spark, table_path(store_dir, name), TABLES[name], *_LAYOUTS[name])
+    store = StoredTable(spark, table_path(store_dir, name), TABLES[name], _LAYOUTS[name])
     store.recover()
-    if seed_dir is not None and not store.exists():
-        store.append(read_table(spark, seed_dir, name))
+    has_seed = seed_dir is not None and Location(spark, table_path(seed_dir, name)).exists()
+    if has_seed and not store.exists():
+        return replace(store, initial=read_table(spark, seed_dir, name))
     return store

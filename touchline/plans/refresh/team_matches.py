@@ -1,19 +1,22 @@
 """New matches from league pages, and revisions of stored ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.functions.sql import literal
-from touchline.operators.frames import derive, latest, project
-from touchline.operators.history import with_row_index
+from touchline.operators.frames import latest
+from touchline.operators.running import with_row_index
 from touchline.plans.refresh.stores import open_store
-from touchline.plans.results.cleaning import current_matches, read_matches
+from touchline.plans.results.cleaning import current_matches, dated_loads, read_matches
+from touchline.plans.rosters.matches import high_water_mark
 from touchline.schemas import MATCH_KEY, TEAM_ROW
 from touchline.sources.league_pages import history_entries, newest_pages, team_pages
 from touchline.sources.scratch import materialize, output_folder
 from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import read_table
 
-REVISABLE_MEASURES = ("xg", "xga", "npxg", "npxga", "xpts", "scored", "missed", "pts")
+REVISABLE_MEASURES = ["xg", "xga", "npxg", "npxga", "xpts", "scored", "missed", "pts"]
 REVISION_TOLERANCE = 1e-6
 
 
@@ -22,24 +25,18 @@ def published_matches(entries: DataFrame) -> DataFrame:
     return latest(entries.where("kickoff IS NOT NULL"), MATCH_KEY, ["fetch_id", "entry_no"])
 
 
-def _last_load(loads: DataFrame) -> int:
-    return loads.selectExpr("coalesce(max(row_id), 0)").first()[0]
-
-
-def _as_loads(rows: DataFrame, order: list[str], last_load: int) -> DataFrame:
+def _as_loads(rows: DataFrame, order: Sequence[str], last_load: int) -> DataFrame:
     """Give rows the load numbers that follow the stored ones, in the given order."""
-    numbered = with_row_index(rows, order, "row_id")
-    return derive(
-        numbered, row_id=f"row_id + 1 + {literal(last_load)}", loaded_at="localtimestamp()"
-    )
+    stamp = {"row_id": F.col("row_id") + 1 + last_load, "loaded_at": F.localtimestamp()}
+    return with_row_index(rows, order, "row_id").withColumns(stamp)
 
 
 def add_new_matches(store: StoredTable, pages: DataFrame) -> int:
     """Append the published matches that are not stored. Returns the last load number before."""
     stored = store.read()
-    last_load = _last_load(stored)
+    last_load = high_water_mark(stored, "row_id")
     published = published_matches(history_entries(team_pages(pages)))
-    unseen = published.join(project(stored, *MATCH_KEY).distinct(), MATCH_KEY, "left_anti")
+    unseen = published.join(stored.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti")
     store.append(_as_loads(unseen, MATCH_KEY, last_load))
     return last_load
 
@@ -54,11 +51,11 @@ def add_new_seasons(store: StoredTable, pages: DataFrame) -> DataFrame:
     stored = store.read()
     entries = materialize(history_entries(newest_pages(team_pages(pages))), "history-entries")
     openers = entries.where("entry_no = 1 AND kickoff IS NOT NULL")
-    unseen = openers.join(project(stored, *match).distinct(), match, "left_anti")
+    unseen = openers.join(stored.select(*match).distinct(), match, "left_anti")
     accepted = entries.join(unseen, batch, "left_semi")
-    loads = _as_loads(accepted, [*batch, "entry_no"], _last_load(stored))
+    loads = _as_loads(accepted, [*batch, "entry_no"], high_water_mark(stored, "row_id"))
     store.append(loads)
-    return project(loads, "page_season", "entry_no", *TEAM_ROW)
+    return loads.select("page_season", "entry_no", *TEAM_ROW)
 
 
 def refresh_team_matches(
@@ -70,8 +67,8 @@ def refresh_team_matches(
     """
     store = open_store(spark, output_folder(spark, output_dir), "team_matches", data_dir)
     last_load = add_new_matches(store, read_table(spark, data_dir, "league_pages"))
-    origin = f"if(row_id > {literal(last_load)}, 'new', 'stored')"
-    return project(current_matches(store.read()), *TEAM_ROW, origin=origin)
+    origin = F.when(F.col("row_id") > last_load, "new").otherwise("stored")
+    return current_matches(dated_loads(store.read())).select(*TEAM_ROW, origin.alias("origin"))
 
 
 def refresh_team_matches_by_season(
@@ -85,14 +82,13 @@ def refresh_team_matches_by_season(
 def detect_team_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored figures that the source has since changed or filled in, which appending misses."""
     entries = history_entries(team_pages(read_table(spark, data_dir, "league_pages")))
-    values = f"array({', '.join(f'double({name})' for name in REVISABLE_MEASURES)})"
-    published = project(published_matches(entries), *MATCH_KEY, "fetch_id", published=values)
-    stored = project(read_matches(spark, data_dir), *MATCH_KEY, stored=values)
-    figures = stored.join(published, MATCH_KEY).selectExpr(
-        *MATCH_KEY,
-        f"inline(arrays_zip({literal(REVISABLE_MEASURES)}, stored, published))"
-        " AS (measure, stored_value, published_value)",
-        "fetch_id",
+    values = F.array(*REVISABLE_MEASURES)
+    published = published_matches(entries).withColumn("published_value", values)
+    stored = read_matches(spark, data_dir).select(
+        *MATCH_KEY, F.lit(REVISABLE_MEASURES).alias("measure"), values.alias("stored_value")
     )
-    agree = f"abs(published_value - stored_value) <= {literal(REVISION_TOLERANCE)}"
-    return figures.where(f"published_value IS NOT NULL AND ({agree}) IS NOT TRUE")
+    side_by_side = F.inline(F.arrays_zip("measure", "stored_value", "published_value"))
+    figures = stored.join(published, MATCH_KEY).select(*MATCH_KEY, side_by_side, "fetch_id")
+
+    old, new = F.col("stored_value"), F.col("published_value")
+    return figures.where(new.isNotNull() & (old.isNull() | (F.abs(new - old) > REVISION_TOLERANCE)))

@@ -1,39 +1,50 @@
-"""The current version of every stored team row."""
+"""The current version of every stored team row.
+
+The stored results hold one row per load of a team's side of a match. Of the loads that share a
+team and a kickoff, the one with the highest ``row_id`` is current.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions.dates import SEASON_START_MONTH, season_of
 from touchline.functions.football import side_flag
-from touchline.operators.frames import derive, latest, only_finite, project
+from touchline.operators.frames import latest, only_finite
 from touchline.schemas import CALENDAR, MATCH_KEY, TEAM_ROW
 from touchline.sources.tables import read_table
 
 
 def with_calendar(rows: DataFrame, start_month: int = SEASON_START_MONTH) -> DataFrame:
     """Add each team row's ``match_date``, ``season`` and ``is_home`` flag."""
-    return derive(
-        rows,
-        match_date="date(kickoff)",
-        season=season_of("kickoff", start_month),
-        is_home=side_flag("h"),
+    return rows.withColumns(
+        {
+            "match_date": F.to_date("kickoff"),
+            "season": season_of("kickoff", start_month),
+            "is_home": side_flag("h"),
+        }
     )
 
 
-def current_matches(loads: DataFrame, start_month: int = SEASON_START_MONTH) -> DataFrame:
-    """The last load of every team and kickoff, with calendar columns and finite numbers only.
+def dated_loads(loads: DataFrame, start_month: int = SEASON_START_MONTH) -> DataFrame:
+    """The loads that have a kickoff, with calendar columns and finite numbers only."""
+    return with_calendar(only_finite(loads.where("kickoff IS NOT NULL")), start_month)
+
+
+def read_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The dated loads of a data folder."""
+    return dated_loads(read_table(spark, folder, "team_matches"))
+
 
-    The last load wins whole: its nulls are not filled from older ones. Rows without a kickoff
-    belong to no match and are left out.
-    """
-    newest = latest(loads.where("kickoff IS NOT NULL"), MATCH_KEY, ["row_id"])
-    return with_calendar(only_finite(newest), start_month)
+def current_matches(loads: DataFrame) -> DataFrame:
+    """The last of the dated loads of each match. Its nulls are not filled from older ones."""
+    return latest(loads, MATCH_KEY, ["row_id"])
 
 
 def read_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The current matches of a data folder."""
-    return current_matches(read_table(spark, folder, "team_matches"))
+    return current_matches(read_loads(spark, folder))
 
 
 def clean_team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per team and match, with its day, season and home flag."""
-    return project(read_matches(spark, data_dir), *TEAM_ROW, *CALENDAR)
+    return read_matches(spark, data_dir).select(*TEAM_ROW, *CALENDAR)

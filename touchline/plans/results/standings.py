@@ -1,38 +1,30 @@
 """League tables, and how well expected goals tell the result."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from touchline.functions.football import result_of_margin
 from touchline.functions.numbers import total
-from touchline.operators.frames import aggregate, derive, project
-from touchline.operators.skew import join_lookup
+from touchline.operators.skew import join_lookup, reusable
 from touchline.plans.results.cleaning import read_matches
 
 
 def standings(matches: DataFrame) -> DataFrame:
     """Season totals and place of every team. Teams level on points share a place."""
-    teams = aggregate(
-        matches,
-        ["league", "season", "team_id"],
-        team="max_by(team, kickoff)",
-        played="count(*)",
-        points=total("pts"),
-        scored=total("scored"),
-        missed=total("missed"),
-        xpts=total("xpts"),
+    totals = matches.groupBy("league", "season", "team_id").agg(
+        F.max_by("team", "kickoff").alias("team"),
+        F.count("*").alias("played"),
+        total("pts").alias("points"),
+        *(total(name).alias(name) for name in ("scored", "missed", "xpts")),
     )
+    teams = reusable(totals, "season-totals")
+
     # Places are counted over distinct point totals, which are few however large the league is.
     level = ["league", "season", "points"]
-    teams_ahead = """sum(n_teams) OVER (
-        PARTITION BY league, season ORDER BY points DESC
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    )"""
-    places = project(
-        aggregate(teams, level, n_teams="count(*)"),
-        *level,
-        place=f"int(1 + coalesce({teams_ahead}, 0))",
-    )
-    return join_lookup(teams, places, level)
+    table = Window.partitionBy("league", "season").orderBy(F.desc("points"))
+    teams_ahead = F.sum("count").over(table) - F.col("count")
+    places = teams.groupBy(*level).count().withColumn("place", teams_ahead.cast("int") + 1)
+    return join_lookup(teams, places, level).select(*teams.columns, "place")
 
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +34,13 @@ def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xg_margin_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league and season, how often each result by expected goals met each real result."""
-    results = derive(
-        read_matches(spark, data_dir),
-        expected_result=result_of_margin("xg", "xga"),
-        actual_result=result_of_margin("scored", "missed"),
-    ).where("expected_result IS NOT NULL AND actual_result IS NOT NULL")
-    counts = aggregate(
-        results, ["league", "season", "expected_result", "actual_result"], n_rows="count(*)"
+    results = read_matches(spark, data_dir).select(
+        "league",
+        "season",
+        result_of_margin("xg", "xga").alias("expected_result"),
+        result_of_margin("scored", "missed").alias("actual_result"),
     )
+    counts = results.dropna().groupBy(results.columns).agg(F.count("*").alias("n_rows"))
     # A league's season has nine rows at most.
-    return derive(counts, share="n_rows / sum(n_rows) OVER (PARTITION BY league, season)")
+    season_rows = F.sum("n_rows").over(Window.partitionBy("league", "season"))
+    return counts.withColumn("share", F.col("n_rows") / season_rows)

@@ -1,62 +1,82 @@
-"""Matches as the rosters know them: their teams and their date."""
+"""Matches as the rosters know them: their teams and their date.
+
+A match's date is the earliest readable one on any of its rows. Rows with the same ``roster_id``
+are copies and count once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions.dates import as_match_day, season_of
-from touchline.operators.frames import aggregate, derive, last_rows, latest, only_finite, project
-from touchline.operators.skew import reusable, with_group_aggregates
+from touchline.operators.frames import last_rows, latest, only_finite
+from touchline.operators.skew import join_lookup, per_group, reusable, with_group_aggregates
 from touchline.schemas import ROSTERS
 from touchline.sources.tables import read_table
 
 # The columns by which a roster row shows that a team played a match on a day.
-SIGHTING = {name: ROSTERS[name] for name in ("match_id", "team_id", "date_text")}
+SIGHTING = ["match_id", "team_id", "date_text"]
+SIDE = {"match_id": "bigint", "team_id": "bigint", "match_date": "date"}
 
 
-def appearances(rosters: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of each roster row, once. Rows with the same ``roster_id`` are copies."""
-    return project(rosters, "roster_id", *columns).distinct()
+def sightings(rosters: DataFrame) -> DataFrame:
+    """Which ``match_date`` the rows of each match and team give, which may be several or none."""
+    # A side's players all say the same, so they are reduced before any shuffle or date parsing.
+    seen = rosters.select(*SIGHTING).distinct()
+    return seen.select("match_id", "team_id", as_match_day("date_text").alias("match_date"))
 
 
-def _with_match_date(rows: DataFrame) -> DataFrame:
-    """Distinct rows with the earliest readable date on any row of their match, else null."""
-    earliest = f"min({as_match_day('date_text')})"
-    dated = with_group_aggregates(rows, ["match_id"], drop_copies=True, match_date=earliest)
-    return dated.drop("date_text")
+def settled(seen: DataFrame) -> DataFrame:
+    """One row per match and team of some ``sightings``, with the match's earliest date."""
 
+    def with_earliest_date(rows: DataFrame, hot: bool) -> DataFrame:
+        dated = with_group_aggregates(rows, ["match_id"], {"earliest": F.min("match_date")}, hot)
+        return dated.select("match_id", "team_id", "earliest").distinct().toDF(*SIDE)
 
-def dated_appearances(rosters: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of each roster row, once, with ``match_id``, ``match_date`` and ``season``."""
-    rows = project(rosters, "roster_id", "match_id", "date_text", *columns)
-    return derive(_with_match_date(only_finite(rows)), season=season_of("match_date"))
+    return per_group(reusable(seen, "sightings"), ["match_id"], with_earliest_date)
 
 
 def match_sides(rosters: DataFrame) -> DataFrame:
-    """One row per match and team that it lists, with the ``match_date``."""
-    # A side's players all say the same, so they are reduced before any shuffle or date parsing.
-    sightings = reusable(project(rosters, *SIGHTING).distinct(), "sightings")
-    return _with_match_date(sightings).where("team_id IS NOT NULL").distinct()
+    """One row per match and team, with the ``match_date``. Team and date may be unknown."""
+    return settled(sightings(rosters))
+
 
+def with_match_date(rows: DataFrame, rosters: DataFrame) -> DataFrame:
+    """The rows whose match the rosters can date, with its ``match_date`` and ``season``."""
+    spellings = rosters.select("match_id", "date_text").distinct()
+    dates = spellings.groupBy("match_id").agg(F.min(as_match_day("date_text")).alias("match_date"))
+    dated = join_lookup(rows, dates.where("match_date IS NOT NULL"), ["match_id"])
+    return dated.withColumn("season", season_of("match_date"))
 
-def high_water_mark(rosters: DataFrame) -> int:
-    """The largest stored match id, or 0 if there is none."""
-    return rosters.selectExpr("coalesce(max(match_id), 0)").first()[0]
+
+def high_water_mark(df: DataFrame, name: str = "match_id") -> int:
+    """The largest stored id, or 0 if there is none."""
+    return df.agg(F.max(name)).first()[0] or 0
 
 
 def match_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per match and team of the rosters, with the match's date and number of teams."""
-    rows = dated_appearances(read_table(spark, data_dir, "rosters"), "team_id")
-    sides = aggregate(
-        rows.where("team_id IS NOT NULL"), ["match_id", "team_id", "match_date"], n_rows="count(*)"
-    )
-    return with_group_aggregates(reusable(sides, "sides"), ["match_id"], n_teams="count(*)")
+
+    def participants(rows: DataFrame, hot: bool) -> DataFrame:
+        sides = (
+            rows.distinct()
+            .groupBy(*SIGHTING)
+            .count()
+            .groupBy("match_id", "team_id")
+            .agg(F.sum("count").alias("n_rows"), F.min(as_match_day("date_text")).alias("day"))
+        )
+        of_match = {"match_date": F.min("day"), "n_teams": F.count("team_id")}
+        return with_group_aggregates(sides, ["match_id"], of_match, hot)
+
+    rosters = read_table(spark, data_dir, "rosters").select("roster_id", *SIGHTING)
+    teams = per_group(rosters, ["match_id"], participants).where("team_id IS NOT NULL")
+    return teams.select(*SIDE, "n_rows", "n_teams")
 
 
 def last_roster_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The last roster rows by match and roster id, which show where the load stands."""
     rosters = read_table(spark, data_dir, "rosters")
-    order = ["match_id", "roster_id"]
     # Every match has a row, so the last rows lie within as many last matches.
-    last_matches = last_rows(project(rosters, "match_id").distinct(), ["match_id"], count)
-    candidates = rosters.join(last_matches.hint("broadcast"), "match_id", "left_semi")
-    rows = last_rows(latest(candidates, ["roster_id"], ["match_id"]), order, count)
-    return only_finite(project(rows, *ROSTERS))
+    last_matches = last_rows(rosters.select("match_id").distinct(), ["match_id"], count).collect()
+    candidates = rosters.where(F.col("match_id").isin([row.match_id for row in last_matches]))
+    distinct = latest(candidates, ["roster_id"], ["match_id"])
+    return only_finite(last_rows(distinct, ["match_id", "roster_id"], count)).select(*ROSTERS)

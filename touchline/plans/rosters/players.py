@@ -1,75 +1,82 @@
 """What players had done in the season before each match."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions.numbers import total
-from touchline.operators.frames import aggregate, derive, project
-from touchline.operators.history import History
-from touchline.operators.skew import reusable
-from touchline.plans.features.history import FORM_LENGTH
-from touchline.plans.rosters.matches import dated_appearances
+from touchline.operators.frames import only_finite
+from touchline.operators.running import Maximum, RecentTotal, RowsBefore, Total, running
+from touchline.operators.skew import per_group
+from touchline.plans.features.history import FORM_LENGTH, TEAM_SEASON
+from touchline.plans.rosters.matches import with_match_date
 from touchline.sources.tables import read_table
 
 _MATCH_ORDER = ["match_date", "match_id"]
 
 
-def _output_per_match(rows: DataFrame, by: list[str], measures: list[str]) -> DataFrame:
-    """Measures summed per dated match. One id stands in for all unlisted players, so it repeats."""
-    sums = {name: total(name) for name in measures}
-    output = aggregate(rows.where("match_date IS NOT NULL"), [*_MATCH_ORDER, "season", *by], **sums)
-    return reusable(output, "player-matches")
+def _summed_per_match(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One id stands in for all unlisted players, so a player may have several rows in a match."""
+    return rows.groupBy(*by, *_MATCH_ORDER).agg(*(total(name).alias(name) for name in measures))
 
 
 def leading_totals(rosters: DataFrame) -> DataFrame:
-    """Per dated match and team, the highest season totals that any one player brought into it."""
-    rows = dated_appearances(rosters, "team_id", "player_id", "goals", "assists")
-    # Most appearances change no total. They shrink to one nameless row, which keeps their match.
-    contributions = derive(
-        rows.where("team_id IS NOT NULL"),
-        player_id="if(goals != 0 OR assists != 0, player_id, NULL)",
-    )
-    player = History(["team_id", "season", "player_id"], _MATCH_ORDER)
-    running = player.attach(
-        _output_per_match(contributions, ["team_id", "player_id"], ["goals", "assists"]),
-        goals_so_far=player.total("goals", inclusive=True),
-        assists_so_far=player.total("assists", inclusive=True),
-    )
-    after_match = aggregate(
-        running,
-        ["team_id", "season", *_MATCH_ORDER],
-        best_goals="max(goals_so_far) FILTER (WHERE player_id IS NOT NULL)",
-        best_assists="max(assists_so_far) FILTER (WHERE player_id IS NOT NULL)",
-    )
-    # Totals only grow, so the best one ever reached also speaks for players who are absent now.
-    team = History(["team_id", "season"], _MATCH_ORDER)
-    leaders = team.attach(
-        after_match,
-        top_goals=f"coalesce({team.maximum('best_goals')}, 0)",
-        top_assists=f"coalesce({team.maximum('best_assists')}, 0)",
-    )
-    return project(
-        leaders, "match_id", "team_id", "match_date", "season", "top_goals", "top_assists"
-    )
+    """Per dated match and team, the highest season totals that any one player brought into it.
 
+    Goals and assists are counts, so totals only grow. The best total ever reached therefore also
+    speaks for players who are absent now, and no player is paired with matches they missed.
+    """
+    measures = ["goals", "assists"]
+    player = [*TEAM_SEASON, "player_id"]
 
-def squad_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before each match, the highest individual goal and assist totals in each squad."""
-    return leading_totals(read_table(spark, data_dir, "rosters"))
+    def leaders(rows: DataFrame, hot: bool) -> DataFrame:
+        so_far = {name: Total(name, inclusive=True) for name in measures}
+        totals = running(_summed_per_match(rows, player, measures), player, _MATCH_ORDER, so_far, hot)
+        matches = totals.groupBy(*TEAM_SEASON, *_MATCH_ORDER)
+        best = matches.agg(*(F.max(name).alias(name) for name in measures))
+        return running(best, TEAM_SEASON, _MATCH_ORDER, {n: Maximum(n) for n in measures}, hot)
 
+    # Most appearances change no total. They shrink to one blank row, which keeps their match.
+    counts = F.isnotnull("player_id") & (F.greatest(*measures) > 0)
+    details = (F.when(counts, F.col(n)).alias(n) for n in ["roster_id", "player_id", *measures])
+    in_teams = rosters.where("team_id IS NOT NULL")
+    contributions = in_teams.select("match_id", "team_id", *details).distinct()
+
+    before = per_group(with_match_date(contributions, rosters), ["team_id"], leaders, in_teams)
+    tops = (F.zeroifnull(name).alias(f"top_{name}") for name in measures)
+    return before.select("match_id", "team_id", "match_date", "season", *tops)
 
-def player_prematch_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's season totals and scoring form before every match, across clubs.
 
-    The stand-in for unlisted players appears in most matches; ``History`` cuts its seasons up.
+def player_history(rosters: DataFrame, form_length: int = FORM_LENGTH) -> DataFrame:
+    """Per player and dated match, the season's totals and scoring form going into it.
+
+    The stand-in for unlisted players appears in most matches, which makes it a hot group.
     """
     measures = ["minutes", "goals", "assists", "xg"]
-    played = dated_appearances(read_table(spark, data_dir, "rosters"), "player_id", *measures)
-    output = _output_per_match(played.where("player_id IS NOT NULL"), ["player_id"], measures)
-    season = History(["player_id", "season"], _MATCH_ORDER)
+    player = ["player_id", "season"]
     figures = {
-        "prior_matches": season.rows_before(),
-        **{f"prior_{name}": season.total(name) for name in measures},
-        "form_goals": season.form("goals", FORM_LENGTH),
+        "prior_matches": RowsBefore(),
+        **{f"prior_{name}": Total(name) for name in measures},
+        "form_goals": RecentTotal("goals", form_length),
     }
-    rows = season.attach(output, **figures)
-    return project(rows, "player_id", "match_id", "season", *figures)
+
+    def history(rows: DataFrame, hot: bool) -> DataFrame:
+        matches = _summed_per_match(rows.distinct(), player, measures)
+        return running(matches, player, _MATCH_ORDER, figures, hot)
+
+    named = rosters.where("player_id IS NOT NULL")
+    played = only_finite(named.select("roster_id", "match_id", "player_id", *measures))
+    rows = per_group(with_match_date(played, rosters), ["player_id"], history, sized_by=named)
+    rows = rows.withColumn("form_goals", F.col("form_goals") / form_length)
+    return rows.select("player_id", "match_id", "season", *figures)
+
+
+def squad_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before each match, the highest individual goal and assist totals in each squad."""
+    return leading_totals(read_table(spark, data_dir, "rosters"))
+
+
+def player_prematch_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's season totals and scoring form before every match, across clubs."""
+    return player_history(read_table(spark, data_dir, "rosters"))

@@ -7,8 +7,9 @@ from touchline.functions.football import base_position
 from touchline.functions.numbers import total
 from touchline.operators.chains import chain_ends
 from touchline.operators.encoding import indicator_table, with_indicator_indexes
-from touchline.operators.frames import aggregate, derive, project
-from touchline.plans.rosters.matches import appearances, dated_appearances
+from touchline.operators.frames import only_finite
+from touchline.operators.skew import per_group
+from touchline.plans.rosters.matches import with_match_date
 from touchline.sources.scratch import output_folder
 from touchline.sources.tables import read_table, save_parquet
 
@@ -17,30 +18,34 @@ OUTPUT_MEASURES = ("minutes", "goals", "assists", "xg", "xa")
 
 def with_macro_position(rows: DataFrame, position_codes: DataFrame) -> DataFrame:
     """Add ``base_position`` and its group. Unknown positions take the ``Default`` row's group."""
-    groups = project(position_codes, "macro_position", base_position="abbreviation")
+    groups = position_codes.withColumnRenamed("abbreviation", "base_position")
     default = groups.where("base_position = 'Default'").select("macro_position").scalar()
-    found = derive(rows, base_position=base_position()).join(groups, "base_position", "left")
+    found = rows.withColumn("base_position", base_position()).join(groups, "base_position", "left")
     return found.withColumn("macro_position", F.coalesce("macro_position", default))
 
 
 def map_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position group of every appearance."""
-    rows = appearances(read_table(spark, data_dir, "rosters"), "position")
+    rows = read_table(spark, data_dir, "rosters").select("roster_id", "position").distinct()
     mapped = with_macro_position(rows, read_table(spark, data_dir, "position_codes"))
-    return project(mapped, "roster_id", "position", "base_position", "macro_position")
+    return mapped.select("roster_id", "position", "base_position", "macro_position")
 
 
 def position_group_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playing time and attacking output per team, season and position group."""
     rosters = read_table(spark, data_dir, "rosters")
-    rows = dated_appearances(rosters, "team_id", "position", *OUTPUT_MEASURES)
-    placed = rows.where("team_id IS NOT NULL AND match_date IS NOT NULL")
-    return aggregate(
-        with_macro_position(placed, read_table(spark, data_dir, "position_codes")),
-        ["team_id", "season", "macro_position"],
-        appearances="count(*)",
-        **{name: total(name) for name in OUTPUT_MEASURES},
-    )
+    codes = read_table(spark, data_dir, "position_codes")
+
+    def summed(rows: DataFrame, hot: bool) -> DataFrame:
+        grouped = with_macro_position(rows.distinct(), codes)
+        return grouped.groupBy("team_id", "season", "macro_position").agg(
+            F.count("*").alias("appearances"), *(total(n).alias(n) for n in OUTPUT_MEASURES)
+        )
+
+    columns = ["roster_id", "match_id", "team_id", "position", *OUTPUT_MEASURES]
+    played = only_finite(rosters.where("team_id IS NOT NULL").select(columns))
+    dated = with_match_date(played, rosters).drop("match_id", "match_date")
+    return per_group(dated, ["team_id"], summed, sized_by=played)
 
 
 def one_hot_roster_columns(
@@ -48,34 +53,21 @@ def one_hot_roster_columns(
 ) -> DataFrame:
     """Side and position of every appearance as indicators, whose names are saved in order."""
     columns = ["h_a", "position"]
-    rosters = read_table(spark, data_dir, "rosters")
+    rows = read_table(spark, data_dir, "rosters").select("roster_id", *columns)
     path = f"{output_folder(spark, output_dir)}/roster_indicators"
-    indicators = save_parquet(indicator_table(rosters, columns), path)
-    encoded = with_indicator_indexes(appearances(rosters, *columns), indicators, columns)
-    width = indicators.selectExpr("int(count(*))").scalar()
+    indicators = save_parquet(indicator_table(rows, columns), path)
+    encoded = with_indicator_indexes(rows.distinct(), indicators, columns)
+    width = indicators.agg(F.count("*").cast("int")).scalar()
     return encoded.select("roster_id", "h_a_index", "position_index", width.alias("width"))
 
 
 def substitution_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every appearance, who finished the match in that place, or that its links loop."""
-    rosters = read_table(spark, data_dir, "rosters")
-    # Most rows hold a "none" marker that lies below all ids. They are dropped before the shuffle.
-    lowest_id = rosters.selectExpr("min(roster_id)").scalar()
-    replaced = project(
-        rosters.where(F.col("roster_in") >= lowest_id),
-        "match_id",
-        node="roster_id",
-        target="roster_in",
-    )
-    substitutes = project(rosters, "match_id", target="roster_id")
-    links = replaced.distinct().join(substitutes, ["match_id", "target"]).drop("match_id").distinct()
-
-    ends = chain_ends(links)
-    return project(
-        appearances(rosters, "match_id").join(ends, F.expr("roster_id = node"), "left"),
-        "roster_id",
-        "match_id",
-        final_roster_id="if(node IS NULL, roster_id, last)",
-        hops="int(if(node IS NULL, 0, hops))",
-        is_loop="node IS NOT NULL AND last IS NULL",
+    links = read_table(spark, data_dir, "rosters").select("match_id", "roster_id", "roster_in")
+    return chain_ends(links.toDF("scope", "node", "target")).select(
+        F.col("node").alias("roster_id"),
+        F.col("scope").alias("match_id"),
+        F.col("last").alias("final_roster_id"),
+        F.col("hops").cast("int"),
+        F.isnull("last").alias("is_loop"),
     )

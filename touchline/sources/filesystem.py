@@ -45,6 +45,9 @@ class Location:
         """When the file or folder last changed, in milliseconds."""
         return self._system.getFileStatus(self._path).getModificationTime()
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -76,7 +79,7 @@ class WorkFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
-        self._system.mkdirs(self._path)
+        self.make_folder()
 
     def remove(self) -> None:
         self._system.delete(self._path, True)

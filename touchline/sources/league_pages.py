@@ -7,113 +7,103 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import aliased, value_named
 from touchline.functions.numbers import as_whole
 from touchline.functions.payloads import json_items, json_members, opens_with
-from touchline.functions.sql import literal, value_named
-from touchline.operators.frames import conform, derive, flatten_structs, latest, project
+from touchline.operators.frames import conform, flatten_structs, latest
 from touchline.schemas import MATCH_FIGURES, PLAYER_SEASONS, TEAM_ROW
-from touchline.sources.pages import fetched, url_part, with_payload
+from touchline.sources.pages import ATTEMPT, url_part, with_payload
 
 HISTORY_ENTRY = {"fetch_id": "bigint", "page_season": "int", "entry_no": "int", **TEAM_ROW}
 
 _LEAGUE_URL = r"/league/([^/]+)/(\d+)"
 
-# Fields of a history entry that are objects with an attacking and a defending figure.
+# Fields of a history entry: objects with an attacking and a defending figure, and plain ones.
 _PRESSING_FIELDS = ("ppda", "ppda_allowed")
+_PLAIN_FIELDS = ["date", *(name for name in MATCH_FIGURES if not name.startswith(_PRESSING_FIELDS))]
 
 # A player record as the page spells it, and the fields whose columns are called otherwise.
 _PLAYER_FIELDS = """
     id string, player_name string, team_title string, position string, games string, time string,
     goals string, assists string, cards struct<yellow: string, red: string>, xG string, xA string
 """
-_PLAYER_SOURCES = {"player_id": "id", "minutes": "time", "xg": "xG", "xa": "xA"}
+_PLAYER_SOURCES = {
+    "player_id": "id",
+    "minutes": "time",
+    "xg": "xG",
+    "xa": "xA",
+    "saved_at": "fetched_at",
+}
 
 
-def _addressed(pages: DataFrame) -> DataFrame:
-    named = derive(
-        fetched(pages),
-        league=url_part(_LEAGUE_URL, 1),
-        season=as_whole(url_part(_LEAGUE_URL, 2), "int"),
-    )
-    return named.where("season IS NOT NULL")
+def with_address(pages: DataFrame) -> DataFrame:
+    """Add the ``league`` and ``season`` that the url ends in. The season is null if it does not."""
+    season = url_part(_LEAGUE_URL, 2).try_cast("int")
+    return pages.withColumns({"league": url_part(_LEAGUE_URL, 1), "season": season})
+
+
+def _parsed(pages: DataFrame, variable: str, bracket: str) -> DataFrame:
+    parsed = with_payload(with_address(pages), F.isnotnull("season"), variable, bracket)
+    return parsed.select(*ATTEMPT, "league", "season", "is_usable", "payload")
 
 
 def team_pages(pages: DataFrame) -> DataFrame:
-    """The fetched league pages that hold a valid object of teams, as ``payload``."""
-    usable = with_payload(_addressed(pages), "teamsData", "{")
-    return project(usable, "fetch_id", "league", "season", "payload")
+    """Every attempt with its ``league``, ``season`` and, if it is usable, its object of teams."""
+    return _parsed(pages, "teamsData", "{")
 
 
 def player_pages(pages: DataFrame) -> DataFrame:
-    """The fetched league pages that hold a valid list of players, as ``payload``."""
-    usable = with_payload(_addressed(pages), "playersData", "[")
-    return project(usable, "fetch_id", "fetched_at", "league", "season", "payload")
+    """Every attempt with its ``league``, ``season`` and, if it is usable, its list of players."""
+    return _parsed(pages, "playersData", "[")
 
 
-def newest_pages(usable: DataFrame) -> DataFrame:
+def newest_pages(parsed: DataFrame) -> DataFrame:
     """The last usable fetch of every league and season."""
-    return latest(usable, ["league", "season"], ["fetch_id"])
-
-
-def history_entries(usable: DataFrame) -> DataFrame:
-    """One typed row per page of ``team_pages``, team and entry of the team's history."""
-    members = usable.selectExpr("*", f"explode({json_members('payload')})").drop("payload")
-    teams = project(
-        members,
-        "fetch_id",
-        "league",
-        page_season="season",
-        team_id=as_whole("key"),
-        listing="from_json(value, 'title string, history array<string>')",
-    ).where("team_id IS NOT NULL")
-    identity = ["fetch_id", "league", "page_season", "team_id"]
-    entries = teams.selectExpr(
-        *identity,
-        "listing.title AS team",
-        f"posexplode(transform(listing.history, entry -> {json_members('entry')}))",
+    return latest(parsed.where("is_usable"), ["league", "season"], ["fetch_id"])
+
+
+def history_entries(parsed: DataFrame) -> DataFrame:
+    """One typed row per usable page of ``team_pages``, team and entry of the team's history."""
+    page = ["fetch_id", "league", "season"]
+    teams = parsed.select(*page, F.explode(json_members("payload"))).select(
+        *page,
+        as_whole("key").alias("team_id"),
+        F.from_json("value", "title string, history array<string>").alias("listing"),
     )
-    entries = derive(
-        entries, names="transform(map_keys(col), name -> lower(name))", cells="map_values(col)"
+    history = F.transform("listing.history", json_members)
+    entries = teams.where("team_id IS NOT NULL").select(
+        *page, "team_id", "listing.title", F.posexplode(history).alias("place", "entry")
     )
-
-    def field(name: str) -> str:
-        return value_named("names", "cells", name)
-
-    fields = project(
-        entries,
-        *identity,
-        "team",
-        entry_no="pos + 1",
-        kickoff=field("date"),
-        **{name: field(name) for name in MATCH_FIGURES if not name.startswith(_PRESSING_FIELDS)},
-        **{
-            name: f"from_json({field(name)}, 'att string, def string')" for name in _PRESSING_FIELDS
-        },
+    entries = entries.withColumns(
+        {"names": F.transform(F.map_keys("entry"), F.lower), "cells": F.map_values("entry")}
     )
-    return conform(flatten_structs(fields), HISTORY_ENTRY)
-
 
-def player_records(usable: DataFrame) -> DataFrame:
-    """One typed row per page of ``player_pages`` and record, saved at the time of its fetch."""
-    objects = f"filter({json_items('payload')}, item -> {opens_with('item', '{')})"
-    records = f"transform({objects}, item -> from_json(item, {literal(_PLAYER_FIELDS)}))"
-    fields = usable.selectExpr("league", "season", "fetched_at AS saved_at", f"inline({records})")
+    names, cells = F.col("names"), F.col("cells")
+    fields = {name: value_named(names, cells, name) for name in _PLAIN_FIELDS}
+    for name in _PRESSING_FIELDS:
+        fields[name] = F.from_json(value_named(names, cells, name), "att string, def string")
+    fields["entry_no"] = F.col("place") + 1
+    texts = flatten_structs(entries.select(*page, "team_id", "title", *aliased(fields)))
+    sources = {"page_season": "season", "team": "title", "kickoff": "date"}
+    return conform(texts, HISTORY_ENTRY, sources)
+
+
+def player_records(parsed: DataFrame) -> DataFrame:
+    """One typed row per usable page of ``player_pages`` and record, saved when it was fetched."""
+    objects = F.filter(json_items("payload"), lambda item: opens_with(item, "{"))
+    records = F.transform(objects, lambda item: F.from_json(item, _PLAYER_FIELDS))
+    fields = parsed.select("league", "season", "fetched_at", F.inline(records))
     return conform(flatten_structs(fields), PLAYER_SEASONS, _PLAYER_SOURCES)
 
 
-def player_fields(usable: DataFrame) -> DataFrame:
-    """One row per page of ``player_pages``, record and leaf field, whatever the fields are."""
+def player_fields(parsed: DataFrame) -> DataFrame:
+    """One row per usable page of ``player_pages``, record and leaf field, whatever its name."""
+    page = ["fetch_id", "league", "season"]
     # Objects nest to an unknown depth, which no built-in function walks.
     flattened = F.arrow_udf(_flatten_payloads, "array<map<string, string>>")
-    records = usable.select("fetch_id", "league", "season", F.posexplode(flattened("payload")))
-    return project(
-        records.selectExpr("fetch_id", "league", "season", "pos", "explode(col)"),
-        "fetch_id",
-        record_no="pos + 1",
-        field="key",
-        league="league",
-        season="season",
-        field_value="value",
+    records = parsed.where("is_usable").select(*page, F.posexplode(flattened("payload")))
+    return records.select(*page, "pos", F.explode("col").alias("field", "field_value")).select(
+        "fetch_id", (F.col("pos") + 1).alias("record_no"), "field", "league", "season", "field_value"
     )
 
 
@@ -131,7 +121,7 @@ def _leaves(record: dict, prefix: str = "") -> Iterator[tuple[bytes, bytes | Non
         if isinstance(value, dict):
             yield from _leaves(value, f"{prefix}{name}_")
             continue
-        if not isinstance(value, str | None):
+        if value is not None and not isinstance(value, str):
             value = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
         text = None if value is None else value.encode(errors="replace")
         yield (prefix + name).encode(errors="replace"), text

@@ -1,23 +1,16 @@
 """Match pages: one per match, with a header, two line-ups and a payload of player records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from touchline.functions.dates import as_match_day
-from touchline.functions.markup import (
-    after_end_tag,
-    attribute,
-    element,
-    sections,
-    text_of,
-    visible,
-)
+from touchline.functions.markup import after_end_tag, attribute, element, sections, text_of, visible
 from touchline.functions.numbers import as_whole
 from touchline.functions.payloads import json_items, json_members
-from touchline.functions.sql import let, literal
-from touchline.operators.frames import conform, derive, latest, project
+from touchline.operators.frames import conform, latest
 from touchline.operators.skew import spread
 from touchline.schemas import ROSTERS, ddl
-from touchline.sources.pages import fetched, url_part, with_payload
+from touchline.sources.pages import ATTEMPT, is_fetched, url_part, with_payload
 
 # Roster columns and the names that the source gives them.
 ROSTER_SOURCES = {
@@ -31,101 +24,110 @@ ROSTER_SOURCES = {
 }
 
 # What every player record of a page is stamped with.
-_STAMP = {name: ROSTERS[name] for name in ("match_id", "date_text", "home_score", "away_score")}
-_RECORD_FIELDS = {ROSTER_SOURCES.get(name, name): "string" for name in ROSTERS if name not in _STAMP}
+_STAMP = ["match_id", "date_text", "home_score", "away_score"]
+_RECORD = ddl({ROSTER_SOURCES.get(name, name): "string" for name in ROSTERS if name not in _STAMP})
 
 _HEADER = ["match_date", "home_team", "away_team", "home_score", "away_score"]
+_SCORE = r"^(\d{1,9})\s+-\s+(\d{1,9})\z"
 
 
 def with_match_id(pages: DataFrame) -> DataFrame:
     """Add the ``match_id`` that the url ends in, or null."""
-    digits = url_part(r"/match/(\d+)")
-    return derive(pages, match_id=f"try_cast(nullif({digits}, '') AS bigint)")
+    return pages.withColumn("match_id", url_part(r"/match/(\d+)").try_cast("bigint"))
 
 
-def addressed(pages: DataFrame) -> DataFrame:
-    """The fetched pages whose url names a match."""
-    return with_match_id(fetched(pages)).where("match_id IS NOT NULL")
+def _fetched_matches(pages: DataFrame) -> DataFrame:
+    addressed = with_match_id(pages.where(is_fetched())).where("match_id IS NOT NULL")
+    return spread(addressed, "fetch_id")
 
 
 def _with_header(pages: DataFrame) -> DataFrame:
     """Add the page's visible ``markup`` and the date, teams and score that it shows."""
     title = element(element("markup", "div", "header-wrapper"), "span")
-    parts = derive(
-        derive(pages, markup=visible("html")),
-        crumbs=sections(element("markup", "ul", "breadcrumb"), "li"),
-        links=sections(title, "a"),
-    )
-    texts = derive(
-        parts,
-        date_text=text_of(element("try_element_at(crumbs, -1)", "li")),
-        home_team=text_of(element("get(links, 0)", "a")),
-        away_team=text_of(element("get(links, 1)", "a")),
-        score=text_of(after_end_tag("if(size(links) > 1, links[0], NULL)", "a")),
-    )
-    score = literal(r"^(\d{1,9})\s+-\s+(\d{1,9})\z")
-    return derive(
-        texts,
-        match_date=as_match_day("date_text"),
-        home_score=f"int(nullif(regexp_extract(score, {score}, 1), ''))",
-        away_score=f"int(nullif(regexp_extract(score, {score}, 2), ''))",
-    )
+    parts = {
+        "crumbs": sections(element("markup", "ul", "breadcrumb"), "li"),
+        "links": sections(title, "a"),
+    }
+    home_link, away_link = F.get("links", 0), F.get("links", 1)
+    texts = {
+        "date_text": text_of(element(F.try_element_at("crumbs", F.lit(-1)), "li")),
+        "home_team": text_of(element(home_link, "a")),
+        "away_team": text_of(element(away_link, "a")),
+        "score": F.when(away_link.isNotNull(), text_of(after_end_tag(home_link, "a"))),
+    }
+    values = {
+        "match_date": as_match_day("date_text"),
+        "home_score": F.regexp_extract("score", _SCORE, 1).try_cast("int"),
+        "away_score": F.regexp_extract("score", _SCORE, 2).try_cast("int"),
+    }
+    marked_up = pages.withColumn("markup", visible("html"))
+    return marked_up.withColumns(parts).withColumns(texts).withColumns(values)
 
 
 def match_headers(pages: DataFrame) -> DataFrame:
     """Date, teams and score of every fetched match page. Whatever a page lacks is null."""
-    return project(_with_header(addressed(pages)), "fetch_id", "match_id", "date_text", *_HEADER)
+    headers = _with_header(_fetched_matches(pages))
+    return headers.select("fetch_id", "match_id", "date_text", *_HEADER)
 
 
 def roster_pages(pages: DataFrame) -> DataFrame:
-    """The fetched match pages with a valid roster payload, each with its ``records`` as text."""
-    usable = _with_header(with_payload(addressed(pages), "rostersData", "{"))
-    sides = ", ".join(
-        f"coalesce(map_values({json_members(side)}), {json_items(side)}, array())"
-        for side in ("sides.h", "sides.a")
-    )
-    records = let("sides", "from_json(payload, 'h string, a string')", f"concat({sides})")
-    return project(usable, "fetch_id", *_STAMP, records=records)
+    """Every attempt with its match's id, date and score and, if it is usable, its ``sides``."""
+    parsed = with_payload(with_match_id(pages), F.isnotnull("match_id"), "rostersData", "{")
+    sides = F.from_json("payload", "h string, a string")
+    return _with_header(parsed).select(*ATTEMPT, *_STAMP, "is_usable", sides.alias("sides"))
 
 
-def roster_rows(usable: DataFrame) -> DataFrame:
-    """One typed row per page of ``roster_pages`` and record whose id is a whole number."""
-    records = f"transform(records, item -> from_json(item, {literal(ddl(_RECORD_FIELDS))}))"
-    fields = usable.selectExpr("fetch_id", *_STAMP, f"inline({records})")
-    rows = conform(fields, {"fetch_id": "bigint", **ROSTERS}, ROSTER_SOURCES)
-    return rows.where("roster_id IS NOT NULL")
+def newest_pages(parsed: DataFrame) -> DataFrame:
+    """The last usable fetch of every match."""
+    return latest(parsed.where("is_usable"), ["match_id"], ["fetch_id"])
 
 
-def newest_pages(usable: DataFrame) -> DataFrame:
-    """The last usable fetch of every match."""
-    return latest(usable, ["match_id"], ["fetch_id"])
+def _records(parsed: DataFrame) -> DataFrame:
+    """One typed row per record. A page without any keeps one row, with a null ``roster_id``."""
+
+    def listed(side: str) -> Column:
+        return F.coalesce(F.map_values(json_members(side)), json_items(side), F.array())
+
+    texts = F.concat(listed("sides.h"), listed("sides.a"))
+    records = F.transform(texts, lambda text: F.from_json(text, _RECORD))
+    fields = parsed.where("is_usable").select("fetch_id", *_STAMP, F.inline_outer(records))
+    return conform(fields, {"fetch_id": "bigint", **ROSTERS}, ROSTER_SOURCES)
+
+
+def roster_rows(parsed: DataFrame) -> DataFrame:
+    """One typed row per usable page of ``roster_pages`` and record whose id is a whole number."""
+    return _records(parsed).where("roster_id IS NOT NULL")
+
+
+def page_rosters(parsed: DataFrame) -> DataFrame:
+    """One row per usable page of ``roster_pages``, with its roster rows as ``players``."""
+    player = F.when(F.isnotnull("roster_id"), F.struct(*ROSTERS))
+    pages = _records(parsed).groupBy("match_id", "fetch_id")
+    return pages.agg(F.collect_list(player).alias("players"))
 
 
 def match_lineups(pages: DataFrame) -> DataFrame:
     """One row per player in the markup of each match's last page that lists any."""
-    labels = {
-        side: f"coalesce({sections(element('markup', 'div', block), 'label', 'player')}, array())"
-        for side, block in (("h", "roster-home"), ("a", "roster-away"))
-    }
-    both = f"array(map('h', {labels['h']}, 'a', {labels['a']}))"
-    listing = _with_header(addressed(pages)).selectExpr(
-        "fetch_id",
-        "match_id",
-        *_HEADER,
-        f"explode(filter({both}, side -> size(side['h']) + size(side['a']) > 0)) AS sides",
-    )
-    newest = spread(newest_pages(listing), "match_id")
-    sides = newest.selectExpr("match_id", *_HEADER, "explode(sides) AS (h_a, labels)")
-    closed = f"transform(labels, label -> {element('label', 'label')})"
-    players = sides.selectExpr("match_id", "h_a", *_HEADER, f"posexplode({closed}) AS (pos, label)")
-    return project(
-        derive(players, slot="pos + 1", data_id=attribute("label", "data-id")),
+
+    def side(h_a: str, block: str) -> Column:
+        labels = sections(element("markup", "div", block), "label", "player")
+        return F.struct(F.lit(h_a).alias("h_a"), labels.alias("labels"))
+
+    both = F.array(side("h", "roster-home"), side("a", "roster-away"))
+    listings = _with_header(_fetched_matches(pages)).withColumn("sides", both)
+    listings = listings.withColumn("has_players", F.exists("sides", lambda s: F.size(s.labels) > 0))
+    newest = latest(listings, ["match_id"], ["has_players", "fetch_id"])
+
+    sides = spread(newest, "fetch_id").select("match_id", *_HEADER, F.inline("sides"))
+    closed = F.transform("labels", lambda label: element(label, "label"))
+    players = sides.select("match_id", "h_a", *_HEADER, F.posexplode(closed).alias("pos", "label"))
+    return players.withColumn("data_id", attribute("label", "data-id")).select(
         "match_id",
         "h_a",
-        "slot",
+        (F.col("pos") + 1).alias("slot"),
         *_HEADER,
-        player_id=as_whole("data_id"),
-        player=text_of(element("label", "span", "player-name")),
-        position=text_of(element("label", "span", "player-position")),
-        player_time=text_of(element("label", "span", "player-time")),
+        as_whole("data_id").alias("player_id"),
+        text_of(element("label", "span", "player-name")).alias("player"),
+        text_of(element("label", "span", "player-position")).alias("position"),
+        text_of(element("label", "span", "player-time")).alias("player_time"),
     )

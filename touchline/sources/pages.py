@@ -1,52 +1,45 @@
 """What league pages and match pages have in common: fetch outcomes and usable payloads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from touchline.functions.payloads import is_json, opens_with, script_payloads
-from touchline.functions.sql import literal
-from touchline.operators.frames import project
 from touchline.operators.skew import spread
 
-FETCHED_OK = "status = 200"
-FETCH_OUTCOME = (
-    f"CASE WHEN {FETCHED_OK} THEN 'ok' WHEN status IS NULL THEN 'error' ELSE 'not_ok' END"
-)
+OUTCOMES = ("ok", "not_ok", "error")
 
-REJECTED_FETCH = {
-    "fetch_id": "bigint",
-    "url": "string",
-    "fetched_at": "timestamp_ntz",
-    "status": "int",
-    "reason": "string",
-}
+ATTEMPT = {"fetch_id": "bigint", "url": "string", "fetched_at": "timestamp_ntz", "status": "int"}
+REJECTED_FETCH = {**ATTEMPT, "reason": "string"}
 
 
-def url_part(pattern: str, group: int = 1) -> str:
-    """A group of a pattern that must match at the end of the ``url``; empty if it does not."""
-    at_end = literal(pattern + r"\z")
-    return f"regexp_extract(url, {at_end}, {group})"
+def is_fetched() -> Column:
+    """Whether the attempt returned a page; null if the connection failed."""
+    return F.col("status") == 200
+
+
+def fetch_outcome() -> Column:
+    """``ok`` for a page, ``not_ok`` for a refusal and ``error`` for a failed connection."""
+    return F.when(is_fetched(), "ok").when(F.isnull("status"), "error").otherwise("not_ok")
 
 
-def fetched(pages: DataFrame) -> DataFrame:
-    """The attempts that returned a page, shared out for parsing."""
-    return spread(pages.where(FETCHED_OK), "fetch_id")
+def url_part(pattern: str, group: int = 1) -> Column:
+    """A group of a pattern that must match at the end of the ``url``; empty if it does not."""
+    return F.regexp_extract("url", pattern + r"\z", group)
+
 
+def with_payload(pages: DataFrame, is_addressed: Column, variable: str, bracket: str) -> DataFrame:
+    """Add whether each attempt ``is_usable`` and, if so, its decoded ``payload``.
 
-def with_payload(pages: DataFrame, variable: str, bracket: str) -> DataFrame:
-    """The pages whose variable holds a valid JSON object (``{``) or list (``[``), as ``payload``."""
-    is_usable = f"{opens_with('decoded', bracket)} AND {is_json('decoded')}"
-    usable = f"filter({script_payloads('html', variable)}, decoded -> {is_usable})"
-    return pages.selectExpr("*", f"explode({usable}) AS payload")
+    It is usable if it returned a page, its url says what the page is about, and the variable
+    holds a valid JSON object (``{``) or list (``[``).
+    """
+    decoded = script_payloads(F.when(is_fetched() & is_addressed, F.col("html")), variable)
+    valid = F.filter(decoded, lambda text: opens_with(text, bracket) & is_json(text))
+    parsed = spread(pages, "fetch_id").withColumn("payload", F.explode_outer(valid))
+    return parsed.withColumn("is_usable", F.isnotnull("payload"))
 
 
-def rejected_fetches(pages: DataFrame, usable: DataFrame) -> DataFrame:
-    """The attempts that are not among the usable ones: failed, refused or of no use."""
-    attempts = project(
-        pages,
-        "fetch_id",
-        "url",
-        "fetched_at",
-        "status",
-        reason=f"if({FETCHED_OK}, 'unusable', {FETCH_OUTCOME})",
-    )
-    return attempts.join(project(usable, "fetch_id"), "fetch_id", "left_anti")
+def rejected_fetches(parsed: DataFrame) -> DataFrame:
+    """The parsed attempts that give nothing, with the ``reason``: error, not_ok or unusable."""
+    reason = F.when(is_fetched(), "unusable").otherwise(fetch_outcome())
+    return parsed.where("NOT is_usable").select(*ATTEMPT, reason.alias("reason"))

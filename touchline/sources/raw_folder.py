@@ -10,16 +10,17 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.functions.sql import literal, value_named
-from touchline.operators.frames import aggregate, conform, derive, project
-from touchline.operators.skew import join_lookup, spread
+from touchline.functions.columns import aliased, value_named
+from touchline.operators.frames import conform
+from touchline.operators.skew import ROW_GROUP_BYTES, spread
 from touchline.schemas import MATCH_FIGURES, ROSTERS, TEAM_ROW, ddl
 from touchline.sources.filesystem import Location
 from touchline.sources.match_pages import ROSTER_SOURCES
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import CSV_DIALECT
+from touchline.sources.tables import CSV_DIALECT, source_file
 
 ROSTER_FILE = "Rosters/rosters.csv"
 TEAM_FILE_ROW = {"file_path": "string", "line_index": "bigint", **TEAM_ROW}
@@ -36,71 +37,82 @@ _ROSTER_FILE_SOURCES = {
     "away_score": "awayScore",
 }
 
-_TEAM_FILE = literal(r"^([^/]+)/(\d+)-([^/]+)\.csv\z")
-_IS_TEAM_FILE = f"file_path RLIKE {_TEAM_FILE}"
-_FILE_IDENTITY = {
-    "league": f"regexp_extract(file_path, {_TEAM_FILE}, 1)",
-    "team_id": f"try_cast(regexp_extract(file_path, {_TEAM_FILE}, 2) AS bigint)",
-    "team": f"regexp_extract(file_path, {_TEAM_FILE}, 3)",
-}
+_TEAM_FILE = r"^([^/]+)/(\d+)-([^/]+)\.csv\z"
+_CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
+
+
+def _is_team_file() -> Column:
+    return F.col("file_path").rlike(_TEAM_FILE)
+
+
+def _file_identity() -> dict[str, Column]:
+    return {
+        "league": F.regexp_extract("file_path", _TEAM_FILE, 1),
+        "team_id": F.regexp_extract("file_path", _TEAM_FILE, 2).try_cast("bigint"),
+        "team": F.regexp_extract("file_path", _TEAM_FILE, 3),
+    }
 
 
-def _cells(line: str) -> str:
+def _cells(line: Column) -> Column:
     """The cells of one CSV line, without their quotes. Empty cells are null."""
-    cell = literal(r'("(?:[^"]++|"")*+"|[^,]*+),')
-    in_quotes = literal(r'(?s)^".*"\z')
-    return f"""transform(regexp_extract_all({line} || ',', {cell}, 1), cell -> CASE
-        WHEN cell IN ('', '""') THEN NULL
-        WHEN cell RLIKE {in_quotes} THEN replace(substr(cell, 2, length(cell) - 2), '""', '"')
-        ELSE cell
-    END)"""
+
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.isin("", '""'), None).when(cell.like('"%"'), inner).otherwise(cell)
+
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL)), unquoted)
 
 
-def _header_names(header: str) -> str:
+def _header_names(header: Column) -> Column:
     """The column name of every cell. The first cell is the line index, whatever it is called."""
-    name = "if(place = 0, 'line_index', replace(lower(name), '.', '_'))"
-    return f"transform({_cells(header)}, (name, place) -> {name})"
+
+    def name(cell: Column, place: Column) -> Column:
+        return F.when(place == 0, "line_index").otherwise(F.translate(F.lower(cell), ".", "_"))
+
+    return F.transform(_cells(header), name)
 
 
 def _team_rows(lines: DataFrame) -> DataFrame:
     """Typed rows from each line's ``file_path``, header ``names`` and ``cells``."""
-    named = {name: value_named("names", "cells", name) for name in ["line_index", *DECLARED_NAMES]}
-    texts = project(lines, "file_path", **_FILE_IDENTITY, **named)
+    names, cells = F.col("names"), F.col("cells")
+    named = {name: value_named(names, cells, name) for name in ["line_index", *DECLARED_NAMES]}
+    texts = lines.select("file_path", *aliased(_file_identity() | named))
     return conform(texts, TEAM_FILE_ROW, {"kickoff": "date"})
 
 
 def _with_lines(files: DataFrame) -> DataFrame:
     """Add the header ``names`` and the non-blank data ``lines`` of each file's ``body``."""
-    line_end, not_blank = literal(r"\r\n?|\n"), literal(r"\S")
-    return derive(
-        derive(files, lines=f"split(body, {line_end})"),
-        names=_header_names("get(lines, 0)"),
-        lines=f"filter(lines, (line, place) -> place > 0 AND line RLIKE {not_blank})",
+    return files.withColumn("lines", F.split("body", r"\r\n?|\n")).withColumns(
+        {
+            "names": _header_names(F.get("lines", 0)),
+            "lines": F.filter("lines", lambda line, place: (place > 0) & line.rlike(r"\S")),
+        }
     )
 
 
 def parse_team_files(files: DataFrame) -> DataFrame:
     """One typed row per data line of the team files in a table of ``file_path`` and ``body``."""
-    team_files = _with_lines(spread(files.where(_IS_TEAM_FILE), "file_path"))
-    cells = f"explode(transform(lines, line -> {_cells('line')})) AS cells"
-    return _team_rows(team_files.selectExpr("file_path", "names", cells))
+    team_files = _with_lines(spread(files.where(_is_team_file()), "file_path"))
+    cells = F.explode(F.transform("lines", _cells)).alias("cells")
+    return _team_rows(team_files.select("file_path", "names", cells))
 
 
 def inventory(files: DataFrame) -> DataFrame:
     """Per file of such a table: whether it is a team file, whose it is and how its header fits."""
-    declared = literal(DECLARED_NAMES)
-    is_unknown = f"place > 0 AND array_contains({declared}, name) IS NOT TRUE"
-    findings = {
-        **_FILE_IDENTITY,
-        "data_lines": "bigint(size(lines))",
-        "absent_columns": f"size(array_except({declared}, names))",
-        "unknown_columns": f"size(filter(names, (name, place) -> {is_unknown}))",
+
+    def is_unknown(name: Column, place: Column) -> Column:
+        return (place > 0) & (name.isNull() | ~name.isin(DECLARED_NAMES))
+
+    findings = _file_identity() | {
+        "data_lines": F.size("lines").cast("bigint"),
+        "absent_columns": F.size(F.array_except(F.lit(DECLARED_NAMES), "names")),
+        "unknown_columns": F.size(F.filter("names", is_unknown)),
     }
-    return project(
-        derive(_with_lines(files), is_team_file=_IS_TEAM_FILE),
+    is_team_file = _is_team_file()
+    return _with_lines(files).select(
         "file_path",
-        "is_team_file",
-        **{name: f"if(is_team_file, {sql}, NULL)" for name, sql in findings.items()},
+        is_team_file.alias("is_team_file"),
+        *(F.when(is_team_file, finding).alias(name) for name, finding in findings.items()),
     )
 
 
@@ -109,34 +121,38 @@ def read_team_folder(spark: SparkSession, root: str) -> DataFrame:
 
     Files are read in splits, so one very large file is no obstacle.
     """
-    # Paths come percent-encoded, and url_decode would take a plus sign for a space.
-    full_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
     prefix = Location(spark, root).qualified().rstrip("/") + "/"
-    file_path = f"substr({full_path}, {len(prefix) + 1})"
+    file_path = F.substr(source_file(), F.lit(len(prefix) + 1)).alias("file_path")
     listing = {"recursiveFileLookup": "true", "pathGlobFilter": "[0-9]*-*.csv"}
 
     text = spark.read.options(**listing).text(str(root)).where("_metadata.file_block_start = 0")
-    first_splits = project(text, "value", file_path=file_path).where(_IS_TEAM_FILE)
-    first_lines = aggregate(
-        derive(first_splits, place="monotonically_increasing_id()"),
-        ["file_path"],
-        header="min_by(value, place)",
-    )
-    headers = materialize(
-        project(first_lines, "file_path", names=_header_names("header")), "headers"
+    first_splits = text.select(file_path, "value").where(_is_team_file())
+    first_lines = (
+        first_splits.withColumn("place", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(_header_names(F.min_by("value", "place")).alias("names"))
     )
+    headers = materialize(first_lines, "headers")
 
-    width = headers.selectExpr("coalesce(max(size(names)), 1)").first()[0]
+    width = headers.agg(F.max(F.size("names"))).first()[0] or 1
     positions = {f"cell_{place}": "string" for place in range(width)}
     csv = spark.read.schema(ddl(positions)).options(**CSV_DIALECT, **listing).csv(str(root))
-    lines = project(csv, file_path=file_path, cells=f"array({', '.join(positions)})")
-    return _team_rows(join_lookup(lines.where(_IS_TEAM_FILE), headers, ["file_path"]))
+    lines = csv.select(file_path, F.array(*positions).alias("cells")).where(_is_team_file())
+    return _team_rows(lines.join(headers, "file_path"))
 
 
 def read_roster_file(spark: SparkSession, root: str) -> DataFrame:
-    """The folder's rosters in their declared types, with columns found by header name."""
-    text = spark.read.options(**CSV_DIALECT, multiLine="true", enforceSchema="false")
-    return conform(text.csv(f"{root}/{ROSTER_FILE}"), ROSTERS, _ROSTER_FILE_SOURCES)
+    """The folder's rosters in their declared types, with columns found by header name.
+
+    Spark cannot split a file whose cells may hold line breaks. Large files are therefore checked
+    for such cells, and read in splits if they have none.
+    """
+    file = Location(spark, f"{root}/{ROSTER_FILE}")
+    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    is_large = file.size() > file.file_count() * ROW_GROUP_BYTES
+    in_splits = is_large and spark.read.text(file.path).where(leaves_quote_open).isEmpty()
+    reader = spark.read.options(**CSV_DIALECT, multiLine=not in_splits, enforceSchema=False)
+    return conform(reader.csv(file.path), ROSTERS, _ROSTER_FILE_SOURCES)
 
 
 def unpack_files(files: DataFrame, root: str) -> None:
@@ -144,20 +160,21 @@ def unpack_files(files: DataFrame, root: str) -> None:
 
     A task that is run again writes the same bytes to the same paths.
     """
-    uri = quote(Location(files.sparkSession, root).qualified(), safe="/:@")
-    uri = uri.replace("s3a://", "s3://", 1)
+    folder = Location(files.sparkSession, root)
+    folder.make_folder()
+    uri = quote(folder.qualified(), safe="/:@").replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = fs.FileSystem.from_uri(uri)
+        system, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for file in batch.to_pylist():
                 if {"", ".", ".."} & set(file["file_path"].split("/")):
                     raise ValueError(f"not a path inside the folder: {file['file_path']!r}")
-                path = f"{folder}/{file['file_path']}"
+                path = f"{base}/{file['file_path']}"
                 system.create_dir(posixpath.dirname(path))
                 with system.open_output_stream(path, compression=None) as stream:
                     stream.write(file["body"].encode())
             yield batch.select(["file_path"])
 
-    written = project(files, "file_path", "body").mapInArrow(write, "file_path string")
+    written = spread(files, "file_path").mapInArrow(write, "file_path string")
     written.write.format("noop").mode("append").save()

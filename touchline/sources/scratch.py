@@ -1,6 +1,9 @@
 """Working space in the cluster's shared checkpoint folder, where it outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,7 @@ from touchline.sources.filesystem import WorkFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -22,14 +26,30 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this run's own folder, which is removed when the application ends."""
+def _run_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     if shared not in _run_folders:
         folder = WorkFolder(spark, shared, "touchline")
         folder.remove_at_exit()
         _run_folders[shared] = folder.path
-    return f"{_run_folders[shared]}/{label}-{uuid4().hex}"
+    return _run_folders[shared]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside this run's own folder, which is removed when the application ends."""
+    return f"{_step_folder.get() or _run_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give back the working space taken inside the block, so a long-running job stays small."""
+    folder = WorkFolder(spark, _run_folder(spark), "step")
+    outer = _step_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        folder.remove()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -4,57 +4,51 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.functions.sql import quoted
-from touchline.operators.frames import derive, empty_table, project, stack
-from touchline.operators.skew import clustered, join_lookup
+from touchline.operators.frames import empty_table, stack
+from touchline.operators.skew import clustered, join_lookup, matching
 from touchline.schemas import Schema
 from touchline.sources.filesystem import Location, WorkFolder
-from touchline.sources.tables import read_parquet
+from touchline.sources.tables import read_parquet, source_file
 
 _STAGING = "_staging"
 _APPEND, _REPLACE = "append", "replace"
+_STAGED, _PUBLISHED = "_STAGED", "_PUBLISHED"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class StoredTable:
-    """A Parquet folder with one writer at a time.
+    """A Parquet folder with one writer at a time. Partition columns must not be null.
 
     Every change is first written in full to a hidden folder of the table and only then
     published. ``recover`` publishes what a stopped run had staged, so a job that calls it first
     never builds on half a change.
 
-    ``required`` names a column that is never null; nor may partition columns be. Spark replaces
-    only the partitions it has rows for, so an emptied one is left with a single row in which
-    that column is null, and ``read`` skips it.
+    Until its first change the table is absent and stands for the ``initial`` rows, if any.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
-    required: str
     partition_by: Sequence[str] = ()
+    initial: DataFrame | None = None
 
     def exists(self) -> bool:
-        return bool(Location(self.spark, self.path).data_names())
+        return bool(self._folder.data_names()) or (self._folder / "_SUCCESS").exists()
 
     def read(self) -> DataFrame:
-        """The rows as they stand now; none if the table is absent."""
-        if not self.exists():
-            return empty_table(self.spark, self.schema)
-        rows = read_parquet(self.spark, self.path, self.schema)
-        # A folder name cannot tell empty text from null.
-        texts = [name for name in self.partition_by if self.schema[name] == "string"]
-        rows = derive(rows, **{name: f"coalesce({quoted(name)}, '')" for name in texts})
-        return project(rows.where(f"{quoted(self.required)} IS NOT NULL"), *self.schema)
+        """The rows as they stand now."""
+        if self.exists():
+            return self._stored_rows().select(*self.schema)
+        return empty_table(self.spark, self.schema) if self.initial is None else self.initial
 
     def recover(self) -> None:
         """Publish any change that was staged in full by a run that then stopped."""
-        staging = Location(self.spark, self.path) / _STAGING
-        for name in staging.names():
-            staged = staging / name
-            if (staged / "_SUCCESS").exists() and not (staged / "_PUBLISHED").exists():
-                self._publish(staged, name.partition("-")[0])
+        for name in (self._folder / _STAGING).names():
+            change = self._folder / _STAGING / name
+            if (change / _STAGED).exists() and not (change / _PUBLISHED).exists():
+                self._publish(change, kind=name.partition("-")[0])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that do not come from it."""
@@ -62,46 +56,86 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files. Stored files are not touched."""
-        staged = WorkFolder(self.spark, f"{self.path}/{_STAGING}", _APPEND)
-        self._write(rows, staged.path, "static")
-        self._publish(staged, _APPEND)
-        staged.remove()
+        self._change(_APPEND, rows if self.exists() else stack(self.read(), rows))
 
     def replace_partitions(self, partitions: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the listed partitions. Others are not rewritten."""
-        filled = project(rows, *self.partition_by).distinct()
-        emptied = project(partitions, *self.partition_by).subtract(filled)
-        staged = WorkFolder(self.spark, f"{self.path}/{_STAGING}", _REPLACE)
-        content = WorkFolder(self.spark, staged.path, "rows")
-        stack(project(rows, *self.schema), emptied).write.mode("append").parquet(content.path)
-        (staged / "_SUCCESS").write_text("")
-        self._publish(staged, _REPLACE)
-        # The rows go first: while any are left, the marker says that they were published.
-        content.remove()
-        staged.remove()
+        listed = partitions.select(*self.partition_by).distinct()
+        if self.exists():
+            content = rows.select(*self.schema, F.lit(True).alias("_is_row"))
+            self._change(_REPLACE, stack(content, listed))
+        else:
+            kept = join_lookup(self.read(), listed, self.partition_by, "left_anti")
+            self._change(_APPEND, stack(kept, rows))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], among: DataFrame | None = None) -> None:
+        """Insert or replace rows by key, rewriting only partitions that gain or lose a row.
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by key, rewriting only partitions that gain or lose a row."""
-        stored = self.read()
+        ``among`` is the part of ``read``, in whole partitions, to which the change is confined.
+        """
+        stored = self.read() if among is None else among
         replaced = stored.join(rows, list(keys), "left_semi")
-        partitions = project(stack(rows, replaced), *self.partition_by).distinct()
-        neighbours = join_lookup(stored, partitions, self.partition_by, "left_semi")
-        kept = neighbours.join(rows, list(keys), "left_anti")
+        partitions = stack(*(table.select(*self.partition_by) for table in (rows, replaced)))
+        kept = matching(stored, partitions, self.partition_by).join(rows, list(keys), "left_anti")
         self.replace_partitions(partitions, stack(kept, rows))
 
+    @property
+    def _folder(self) -> Location:
+        return Location(self.spark, self.path)
+
+    def _stored_rows(self) -> DataFrame:
+        rows = read_parquet(self.spark, self.path, self.schema)
+        # A folder name cannot tell empty text from null.
+        texts = [name for name in self.partition_by if self.schema[name] == "string"]
+        return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
+
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        rows = project(rows, *self.schema)
+        rows = rows.select(*self.schema)
         if self.partition_by:
             rows = clustered(rows, self.partition_by)
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode).mode("overwrite")
         writer.partitionBy(*self.partition_by).parquet(str(path))
 
-    def _publish(self, staged: Location, kind: str) -> None:
-        """Bring a staged change into the table. Repeating any part of this does no harm."""
+    def _change(self, kind: str, rows: DataFrame) -> None:
+        self._check_layout()
+        change = WorkFolder(self.spark, f"{self.path}/{_STAGING}", kind)
+        content = WorkFolder(self.spark, change.path, "rows")
         if kind == _APPEND:
-            staged.move_data_into(Location(self.spark, self.path))
+            self._write(rows, content.path, "static")
         else:
-            for name in staged.data_names():
-                rows = read_parquet(self.spark, (staged / name).path, self.schema)
-                self._write(rows, self.path, "dynamic")
-        (staged / "_PUBLISHED").write_text("")
+            rows.write.mode("append").parquet(content.path)
+        (change / _STAGED).write_text("")
+        self._publish(change, kind)
+        # The rows go first: while any are left, the marker says that they were published.
+        content.remove()
+        change.remove()
+
+    def _check_layout(self) -> None:
+        prefix = f"{self.partition_by[0]}=" if self.partition_by else ""
+        if not all(name.startswith(prefix) for name in self._folder.data_names()):
+            raise ValueError(f"{self.path} is not divided by {', '.join(self.partition_by)}")
+
+    def _publish(self, change: Location, kind: str) -> None:
+        """Bring a staged change into the table. Repeating any part of this does no harm."""
+        for name in change.data_names():
+            if kind == _APPEND:
+                (change / name).move_data_into(self._folder)
+            else:
+                self._replace_from((change / name).path)
+        (self._folder / "_SUCCESS").write_text("")
+        (change / _PUBLISHED).write_text("")
+
+    def _replace_from(self, path: str) -> None:
+        staged = read_parquet(self.spark, path, {**self.schema, "_is_row": "boolean"})
+        self._write(staged.where("_is_row"), self.path, "dynamic")
+
+        # Spark replaces only the partitions that it has rows for. The others get an empty file.
+        sizes = staged.groupBy(*self.partition_by).agg(F.count("_is_row").alias("n_rows"))
+        emptied = sizes.where("n_rows = 0")
+        if emptied.isEmpty():
+            return
+        folder = F.regexp_replace(source_file(), r"/[^/]*\z", "").alias("folder")
+        stale = matching(self._stored_rows().select("*", folder), emptied, self.partition_by)
+        nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
+        for row in stale.select("folder").distinct().collect():
+            nothing.write.mode("overwrite").parquet(row.folder)

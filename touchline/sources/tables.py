@@ -4,9 +4,10 @@ import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.operators.frames import only_finite, project
+from touchline.operators.frames import only_finite
 from touchline.schemas import TABLES, Schema, ddl
 from touchline.sources.filesystem import Location
 
@@ -37,18 +38,15 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(str(path))
 
 
-def save_parquet(df: DataFrame, path: str) -> DataFrame:
+def save_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a table and return the saved rows."""
-    df.write.mode("overwrite").parquet(str(path))
+    _overwriting(df, partition_by).parquet(str(path))
     return df.sparkSession.read.schema(df.schema).parquet(str(path))
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite a CSV table. Nulls, empty text and non-finite numbers all become empty cells."""
-    writer = only_finite(df).write.options(
-        **CSV_DIALECT, emptyValue="", partitionOverwriteMode="static"
-    )
-    writer.mode("overwrite").partitionBy(*partition_by).csv(str(path))
+    _overwriting(only_finite(df), partition_by).options(**CSV_DIALECT, emptyValue="").csv(str(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -56,7 +54,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     reader = spark.read.schema(ddl(schema)).options(
         **CSV_DIALECT, multiLine="true", lineSep="\n", enforceSchema="false", mode="FAILFAST"
     )
-    return project(reader.csv(str(path)), *schema)
+    return reader.csv(str(path)).select(*schema)
 
 
 def save_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -69,3 +67,14 @@ def save_report(spark: SparkSession, folder: str, name: str, content: object) ->
     """Log a job's findings and keep them as ``<name>.json`` beside its tables."""
     logger.info("%s: %s", name, json.dumps(content))
     Location(spark, f"{folder}/{name}.json").write_text(json.dumps(content, indent=2) + "\n")
+
+
+def source_file() -> Column:
+    """The full path of the file that a row was read from, not percent-encoded."""
+    # url_decode would take a plus sign for a space.
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
+def _overwriting(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*partition_by)

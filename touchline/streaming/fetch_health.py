@@ -3,12 +3,14 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.functions.sql import literal
-from touchline.operators.frames import aggregate, derive, project, stack
+from touchline.functions.dates import hour_start
+from touchline.functions.scores import share
+from touchline.operators.frames import stack
 from touchline.plans.pages.extraction import PAGE_TABLES
-from touchline.sources.pages import FETCH_OUTCOME
+from touchline.sources.pages import ATTEMPT, OUTCOMES, fetch_outcome
 from touchline.sources.scratch import output_folder
 from touchline.streaming.keyed_table import KeyedTable
 from touchline.streaming.runner import replay, start
@@ -22,30 +24,20 @@ FETCH_HEALTH = {
     "failure_share": "double",
 }
 
-_HOUR = ["source", "hour_start"]
-
-# date_trunc would go through the session's time zone, in which some hours do not exist.
-_HOUR_START = "CAST(date(fetched_at) AS timestamp_ntz) + make_dt_interval(0, hour(fetched_at))"
-
 
 def health_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/fetch_health", FETCH_HEALTH, _HOUR)
+    return KeyedTable(spark, f"{folder}/fetch_health", FETCH_HEALTH, ["source", "hour_start"])
 
 
 def start_fetch_health(
     fetches: Mapping[str, DataFrame], folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Count each named stream's attempts per hour. Spark's state is one row per source and hour."""
-    attempts = stack(
-        *(
-            project(pages, source=literal(name), hour_start=_HOUR_START, outcome=FETCH_OUTCOME)
-            for name, pages in fetches.items()
-        )
-    )
-    counts = {f"n_{name}": f"count_if(outcome = '{name}')" for name in ("ok", "not_ok", "error")}
-    hours = derive(
-        aggregate(attempts, _HOUR, **counts),
-        failure_share="(n_not_ok + n_error) / (n_ok + n_not_ok + n_error)",
+    attempts = stack(*(rows.withColumn("source", F.lit(name)) for name, rows in fetches.items()))
+    outcome = fetch_outcome()
+    hours = attempts.groupBy("source", hour_start("fetched_at").alias("hour_start")).agg(
+        *(F.count_if(outcome == name).alias(f"n_{name}") for name in OUTCOMES),
+        share(outcome != "ok").alias("failure_share"),
     )
     return start(hours, health_table(attempts.sparkSession, folder).upsert, folder, interval)
 
@@ -55,6 +47,8 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Stream all fetch attempts and keep hourly counts of good, refused and failed ones."""
     folder = f"{output_folder(spark, output_dir)}/fetch_health_stream"
-    fetches = {name: replay(spark, data_dir, table, folder) for name, table in PAGE_TABLES.items()}
+    fetches = {
+        name: replay(spark, data_dir, table, folder, ATTEMPT) for name, table in PAGE_TABLES.items()
+    }
     start_fetch_health(fetches, folder).awaitTermination()
     return health_table(spark, folder).read()

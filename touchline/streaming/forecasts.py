@@ -5,11 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.models.network import Network
 from touchline.models.weights import load_network
-from touchline.operators.frames import project
 from touchline.plans.outcomes.forecasts import FORECAST, forecast, latest_announcements
 from touchline.plans.outcomes.presets import RECENT_FORM
+from touchline.plans.results.cleaning import read_loads
 from touchline.sources.scratch import output_folder
-from touchline.sources.tables import read_table, table_path
+from touchline.sources.tables import table_path
 from touchline.streaming.keyed_table import KeyedTable
 from touchline.streaming.runner import replay, start
 
@@ -21,7 +21,7 @@ def _forecast_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def read_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """The forecasts that stand."""
-    return project(_forecast_table(spark, folder).read().where("kickoff IS NOT NULL"), *FORECAST)
+    return _forecast_table(spark, folder).read().where("kickoff IS NOT NULL").select(*FORECAST)
 
 
 def start_fixture_predictions(
@@ -31,7 +31,7 @@ def start_fixture_predictions(
     folder: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Forecast each match from its latest announcement and the loaded team rows.
+    """Forecast each match from its latest announcement and the dated loads of team rows.
 
     An announcement without a kickoff or a team deletes the forecast. Only its id and time stay,
     so that an earlier announcement arriving afterwards cannot bring the forecast back.
@@ -39,7 +39,7 @@ def start_fixture_predictions(
     table = _forecast_table(announcements.sparkSession, folder)
 
     def apply(batch: DataFrame) -> None:
-        announced = project(latest_announcements(batch), "match_id", "announced_at")
+        announced = latest_announcements(batch).select("match_id", "announced_at")
         table.upsert(announced.join(forecast(batch, loads, network), "match_id", "left"))
 
     return start(announcements, apply, folder, interval)
@@ -52,6 +52,6 @@ def stream_fixture_predictions(
     folder = f"{output_folder(spark, output_dir)}/forecast_stream"
     network = load_network(spark, table_path(data_dir, "model_weights"), RECENT_FORM.model)
     announcements = replay(spark, data_dir, "fixtures", folder)
-    loads = read_table(spark, data_dir, "team_matches")
+    loads = read_loads(spark, data_dir)
     start_fixture_predictions(announcements, loads, network, folder).awaitTermination()
     return read_forecasts(spark, folder)

@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.operators.frames import empty_table, latest, project
+from touchline.operators.frames import empty_table, latest
 from touchline.schemas import Schema, ddl
 from touchline.sources.filesystem import Location
 from touchline.sources.tables import read_parquet
@@ -37,17 +38,12 @@ class KeyedTable:
 
     def read(self, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``choose`` may drop whole keys before their versions are compared."""
-        rows = self.versions()
-        chosen = rows if choose is None else choose(rows)
-        return project(latest(chosen, self.keys, [*self.version, "_commit"]), *self.schema)
-
-    def versions(self) -> DataFrame:
-        """All rows that have not been merged away, outdated ones included."""
-        stored = {**self.schema, "_commit": "bigint"}
         paths = [f"{self.path}/{name}" for name in self._live_commits()]
         if not paths:
-            return empty_table(self.spark, stored)
-        return self.spark.read.schema(ddl(stored)).parquet(*paths)
+            return empty_table(self.spark, self.schema)
+        rows = self.spark.read.schema(ddl({**self.schema, "_commit": "bigint"})).parquet(*paths)
+        chosen = rows if choose is None else choose(rows)
+        return latest(chosen, self.keys, [*self.version, "_commit"]).select(*self.schema)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, unless a higher version is stored. Returns them as written."""
@@ -65,9 +61,9 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, number: int, kind: str) -> str:
         path = f"{self.path}/{number:012d}-{kind}"
+        stamped = rows.select(*self.schema, F.lit(number).cast("bigint").alias("_commit"))
         # Sorted files let Parquet skip the keys that a reader does not ask for.
-        ordered = project(rows, *self.schema, _commit=f"{number}L").sortWithinPartitions(*self.keys)
-        ordered.write.mode("overwrite").parquet(path)
+        stamped.sortWithinPartitions(*self.keys).write.mode("overwrite").parquet(path)
         return path
 
     def _commit_names(self) -> list[str]:

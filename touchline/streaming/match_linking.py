@@ -1,12 +1,14 @@
 """Team results linked to roster matches, whichever of the two arrives first."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.operators.frames import derive, project, stack
-from touchline.operators.skew import join_lookup
+from touchline.functions.dates import season_of
+from touchline.operators.frames import stack
+from touchline.operators.skew import matching
 from touchline.plans.features.linking import with_match_id
-from touchline.plans.rosters.matches import SIGHTING
+from touchline.plans.rosters.matches import SIDE, SIGHTING, settled, sightings
 from touchline.schemas import MATCH_KEY
 from touchline.sources.scratch import output_folder
 from touchline.streaming.keyed_table import KeyedTable
@@ -21,13 +23,8 @@ def links_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/links", LINK, MATCH_KEY)
 
 
-def _sharing(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    values = project(others.where(f"{column} IS NOT NULL"), column).distinct()
-    return join_lookup(rows, values, [column], "left_semi")
-
-
 def start_match_linking(
-    loads: DataFrame, rosters: DataFrame, folder: str, interval: str | None = None
+    team_matches: DataFrame, rosters: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each result's match id current.
 
@@ -35,31 +32,25 @@ def start_match_linking(
     join cannot express. Both sides are therefore kept in tables, and each batch links anew the
     teams that it names and those of the matches that it names.
     """
-    spark = loads.sparkSession
+    spark = rosters.sparkSession
     results = KeyedTable(spark, f"{folder}/results", _RESULT, MATCH_KEY, ["row_id"])
-    sightings = KeyedTable(spark, f"{folder}/sightings", SIGHTING, list(SIGHTING))
-    links = links_table(spark, folder)
+    sides = KeyedTable(spark, f"{folder}/sides", SIDE, ["match_id", "team_id"])
 
     def apply(batch: DataFrame) -> None:
         new_results = results.upsert(batch.where("row_id IS NOT NULL"))
-        new_sightings = sightings.upsert(
-            project(batch.where("match_id IS NOT NULL"), *SIGHTING).distinct()
-        )
-        seen = sightings.versions()
-        named = stack(new_results, _sharing(seen, new_sightings, "match_id"))
+        seen = sightings(batch.where("match_id IS NOT NULL"))
+        known = sides.read(lambda rows: matching(rows, seen, ["match_id"]))
+        named = stack(new_results, sides.upsert(settled(stack(known, seen))))
 
         def of_named_teams(rows: DataFrame) -> DataFrame:
-            return _sharing(rows, named, "team_id")
+            return matching(rows, named, ["team_id"])
 
-        their_matches = _sharing(seen, of_named_teams(seen), "match_id")
-        their_results = derive(results.read(of_named_teams), match_date="date(kickoff)")
-        fresh = project(with_match_id(their_results, their_matches), *LINK)
-        links.upsert(join_lookup(fresh, links.read(of_named_teams), list(LINK), "left_anti"))
+        calendar = {"match_date": F.to_date("kickoff"), "season": season_of("kickoff")}
+        matches = results.read(of_named_teams).withColumns(calendar)
+        links_table(spark, folder).upsert(with_match_id(matches, sides.read(of_named_teams)))
 
-    arrivals = stack(
-        project(loads.where("kickoff IS NOT NULL"), *_RESULT), project(rosters, *SIGHTING)
-    )
-    return start(arrivals, apply, folder, interval)
+    dated = team_matches.where("kickoff IS NOT NULL")
+    return start(stack(dated.select(*_RESULT), rosters.select(*SIGHTING)), apply, folder, interval)
 
 
 def stream_match_linking(
@@ -67,6 +58,7 @@ def stream_match_linking(
 ) -> DataFrame:
     """Stream results and rosters side by side, and link them by day and team."""
     folder = f"{output_folder(spark, output_dir)}/match_link_stream"
-    loads, rosters = (replay(spark, data_dir, name, folder) for name in ("team_matches", "rosters"))
-    start_match_linking(loads, rosters, folder).awaitTermination()
+    team_matches = replay(spark, data_dir, "team_matches", folder, _RESULT)
+    rosters = replay(spark, data_dir, "rosters", folder, SIGHTING)
+    start_match_linking(team_matches, rosters, folder).awaitTermination()
     return links_table(spark, folder).read()

@@ -3,18 +3,15 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.functions.sql import listed
-from touchline.operators.frames import aggregate, derive, project
-from touchline.plans.refresh.team_matches import published_matches
-from touchline.plans.results.cleaning import current_matches
+from touchline.plans.results.cleaning import read_matches
 from touchline.schemas import MATCH_KEY, ROSTERS, TEAM_ROW, ddl
 from touchline.sources.league_pages import history_entries, team_pages
-from touchline.sources.match_pages import roster_pages, roster_rows
+from touchline.sources.match_pages import page_rosters, roster_pages
 from touchline.sources.pages import REJECTED_FETCH, rejected_fetches
 from touchline.sources.scratch import output_folder
-from touchline.sources.tables import read_table
 from touchline.streaming.keyed_table import KeyedTable
 from touchline.streaming.runner import replay, start
 
@@ -24,7 +21,9 @@ _MATCH_ROSTER = {
     "fetch_id": "bigint",
     "players": f"array<struct<{ddl(ROSTERS)}>>",
 }
-_PUBLISHED_ROW = {**TEAM_ROW, "fetch_id": "bigint"}
+
+# Where a team row was published. Both are null, and so lowest, for the rows that it starts with.
+_PUBLICATION = {"fetch_id": "bigint", "entry_no": "int"}
 
 
 def rejects_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -37,32 +36,38 @@ def roster_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def results_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/team_matches", _PUBLISHED_ROW, MATCH_KEY, ["fetch_id"])
+    schema = TEAM_ROW | _PUBLICATION
+    return KeyedTable(spark, f"{folder}/team_matches", schema, MATCH_KEY, list(_PUBLICATION))
 
 
 def read_rosters(spark: SparkSession, folder: str) -> DataFrame:
     """The ingested rosters, one row per player and match."""
-    return roster_table(spark, folder).read().selectExpr("inline(players)")
+    return roster_table(spark, folder).read().select(F.inline("players"))
+
+
+def read_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The current team rows, each with the ``fetch_id`` of the page that it comes from, if any."""
+    return results_table(spark, folder).read().select(*TEAM_ROW, "fetch_id")
 
 
 def _start_ingest(
-    pages: DataFrame,
-    usable_pages: Callable[[DataFrame], DataFrame],
-    load: Callable[[DataFrame], None],
+    parsed: DataFrame,
+    content: Callable[[DataFrame], DataFrame],
+    table: KeyedTable,
     folder: str,
     interval: str | None,
 ) -> StreamingQuery:
-    rejects = rejects_table(pages.sparkSession, folder)
+    rejects = rejects_table(parsed.sparkSession, folder)
 
     def apply(batch: DataFrame) -> None:
-        usable = usable_pages(batch).persist()
+        batch.persist()
         try:
-            load(usable)
-            rejects.upsert(rejected_fetches(batch, usable))
+            table.upsert(content(batch))
+            rejects.upsert(rejected_fetches(batch))
         finally:
-            usable.unpersist()
+            batch.unpersist()
 
-    return start(pages, apply, folder, interval)
+    return start(parsed, apply, folder, interval)
 
 
 def start_roster_ingest(
@@ -70,29 +75,22 @@ def start_roster_ingest(
 ) -> StreamingQuery:
     """Keep, for every match, the players of its last usable page."""
     table = roster_table(pages.sparkSession, folder)
-
-    def load(usable: DataFrame) -> None:
-        # A group is the content of one page.
-        players = aggregate(
-            roster_rows(usable), ["fetch_id"], players=f"collect_list(struct({listed(ROSTERS)}))"
-        )
-        table.upsert(project(usable, "match_id", "fetch_id").join(players, "fetch_id", "left"))
-
-    return _start_ingest(pages, roster_pages, load, folder, interval)
+    return _start_ingest(roster_pages(pages), page_rosters, table, folder, interval)
 
 
 def start_team_match_upsert(
-    pages: DataFrame, loads: DataFrame, folder: str, interval: str | None = None
+    pages: DataFrame, matches: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Start from the loaded team rows, and let every match that a page lists replace its row."""
+    """Start from some current matches, and let every match that a page lists replace its row."""
     table = results_table(pages.sparkSession, folder)
     if not table.exists():
-        table.upsert(derive(current_matches(loads), fetch_id="bigint(NULL)"))
+        unpublished = {name: F.lit(None).cast(kind) for name, kind in _PUBLICATION.items()}
+        table.upsert(matches.withColumns(unpublished))
 
-    def load(usable: DataFrame) -> None:
-        table.upsert(published_matches(history_entries(usable)))
+    def dated_entries(parsed: DataFrame) -> DataFrame:
+        return history_entries(parsed).where("kickoff IS NOT NULL")
 
-    return _start_ingest(pages, team_pages, load, folder, interval)
+    return _start_ingest(team_pages(pages), dated_entries, table, folder, interval)
 
 
 def stream_roster_ingest(
@@ -110,6 +108,5 @@ def stream_team_match_upsert(
     """Stream the league pages into the stored results, taking over new matches and revisions."""
     folder = f"{output_folder(spark, output_dir)}/team_match_stream"
     pages = replay(spark, data_dir, "league_pages", folder)
-    loads = read_table(spark, data_dir, "team_matches")
-    start_team_match_upsert(pages, loads, folder).awaitTermination()
-    return results_table(spark, folder).read()
+    start_team_match_upsert(pages, read_matches(spark, data_dir), folder).awaitTermination()
+    return read_results(spark, folder)

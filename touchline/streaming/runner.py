@@ -1,19 +1,17 @@
 """File streams with declared schemas, and checkpointed queries over them."""
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.schemas import TABLES, ddl
 from touchline.sources.filesystem import Location
+from touchline.sources.scratch import temporary_scratch
 from touchline.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
 
-_ARRIVAL_FILE_BYTES = 128 << 20
-
 
 def arriving_files(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
@@ -27,32 +25,44 @@ def arriving_files(
 
 
 def replay(
-    spark: SparkSession, source_dir: str, table: str, folder: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    table: str,
+    folder: str,
+    columns: Collection[str] | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
-    """A stored table as a stream of several batches.
+    """A stored table, or some of its columns, as a stream of several batches.
 
-    A table that is a folder of enough files is streamed where it lies. Otherwise its rows are
-    first dealt out over arrival files in ``folder``, once, so that a restart finds the same ones.
+    A table that is a folder of enough files is streamed where it lies. Otherwise it is first cut
+    into arrival files in ``folder``, once, so that a restart finds the same ones.
     """
+    columns = list(columns or TABLES[table])
     source = Location(spark, table_path(source_dir, table))
     arrivals = Location(spark, f"{folder}/arrivals/{table}")
     if arrivals.exists() or len(source.data_names()) < batches:
         if not (arrivals / "_SUCCESS").exists():
-            files = max(batches, math.ceil(source.size() / _ARRIVAL_FILE_BYTES))
-            dealt = read_table(spark, source_dir, table).repartition(files)
-            dealt.write.mode("overwrite").parquet(arrivals.path)
+            rows = read_table(spark, source_dir, table).select(columns)
+            writer = rows.write.option("maxRecordsPerFile", rows.count() // batches + 1)
+            writer.mode("overwrite").parquet(arrivals.path)
         source = arrivals
-    return arriving_files(spark, source.path, table, max(source.file_count() // batches, 1))
+    files_per_batch = max(source.file_count() // batches, 1)
+    return arriving_files(spark, source.path, table, files_per_batch).select(columns)
 
 
 def start(
-    rows: DataFrame, apply: Callable[[DataFrame], None], folder: str, interval: str | None
+    rows: DataFrame, apply: Callable[[DataFrame], object], folder: str, interval: str | None
 ) -> StreamingQuery:
     """Hand every batch to ``apply``, resuming from the checkpoint in ``folder``.
 
     With an ``interval`` such as "1 minute" the query keeps running; without one it ends when it
     has caught up. A batch may be delivered again after a stop, which ``apply`` must tolerate.
     """
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            apply(batch)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()

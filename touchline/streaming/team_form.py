@@ -1,12 +1,15 @@
 """Season totals and current form of every team, kept current as results arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.dates import season_of
-from touchline.operators.frames import project, within
-from touchline.operators.skew import join_lookup
-from touchline.plans.features.history import FORM, TOTALS, season_figures, team_season
+from touchline.operators.frames import within
+from touchline.operators.running import RowsAfter
+from touchline.operators.skew import matching
+from touchline.plans.features.history import FORM, TEAM_SEASON, TOTALS, season_history
+from touchline.schemas import MATCH_KEY, TEAM_MATCHES
 from touchline.sources.scratch import output_folder
 from touchline.streaming.keyed_table import KeyedTable
 from touchline.streaming.runner import replay, start
@@ -19,63 +22,51 @@ TEAM_FORM = {
     **dict.fromkeys([*TOTALS, *FORM], "double"),
 }
 
-_TEAM_SEASON = ["season", "team_id"]
-_RESULT = {
-    "team_id": "bigint",
-    "kickoff": "timestamp_ntz",
-    "row_id": "bigint",
-    "pts": "int",
-    "scored": "int",
-    "missed": "int",
-}
+_RESULT = {name: TEAM_MATCHES[name] for name in (*MATCH_KEY, "row_id", "pts", "scored", "missed")}
 
 
 def form_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/team_form", TEAM_FORM, _TEAM_SEASON)
+    return KeyedTable(spark, f"{folder}/team_form", TEAM_FORM, TEAM_SEASON)
 
 
-def current_form(matches: DataFrame) -> DataFrame:
+def current_form(loads: DataFrame) -> DataFrame:
     """Each team's figures after its last match of every season."""
-    season = team_season()
-    after_match = season.attach(
-        matches,
-        played=season.number(),
-        last_kickoff="kickoff",
-        is_last=f"{season.rows_after()} = 0",
-        **season_figures(season, inclusive=True, features=[*TOTALS, *FORM]),
-    )
-    return project(after_match.where("is_last"), *TEAM_FORM)
-
-
-def start_team_form(loads: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    later = {"later_matches": RowsAfter()}
+    history = season_history(loads, [*TOTALS, *FORM], inclusive=True, also=later)
+    standing = {"played": F.col("earlier_matches") + 1, "last_kickoff": F.col("kickoff")}
+    return history.where("later_matches = 0").withColumns(standing).select(*TEAM_FORM)
+
+
+def start_team_form(
+    team_matches: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Publish new figures for the team seasons that each batch of loaded rows touches.
 
     A correction may replace any earlier match, so the results are kept in a table of their own.
+    As streaming state, a team's whole season would have to fit into one value.
     """
-    spark = loads.sparkSession
-    results = KeyedTable(
-        spark,
-        f"{folder}/results",
-        {**_RESULT, "season": "int"},
-        [*_TEAM_SEASON, "kickoff"],
-        ["row_id"],
-    )
+    spark = team_matches.sparkSession
+    schema = _RESULT | {"season": "int"}
+    results = KeyedTable(spark, f"{folder}/results", schema, ["season", *MATCH_KEY], ["row_id"])
 
     def apply(batch: DataFrame) -> None:
-        touched = project(results.upsert(batch), *_TEAM_SEASON).distinct()
-        seasons = [row.season for row in project(touched, "season").distinct().collect()]
+        arrived = results.upsert(batch)
+        seasons = [row.season for row in arrived.select("season").distinct().collect()]
 
-        def of_touched_teams(rows: DataFrame) -> DataFrame:
-            return join_lookup(within(rows, season=seasons), touched, _TEAM_SEASON, "left_semi")
+        def touched(rows: DataFrame) -> DataFrame:
+            return matching(within(rows, season=seasons), arrived, TEAM_SEASON)
 
-        form_table(spark, folder).upsert(current_form(results.read(of_touched_teams)))
+        form_table(spark, folder).upsert(current_form(results.read(touched)))
 
-    dated = project(loads.where("kickoff IS NOT NULL"), *_RESULT, season=season_of("kickoff"))
-    return start(dated, apply, folder, interval)
+    dated = team_matches.where("kickoff IS NOT NULL").withColumn("season", season_of("kickoff"))
+    return start(dated.select(*schema), apply, folder, interval)
 
 
-def stream_team_form(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_team_form(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the stored results and keep every team's season totals and form current."""
     folder = f"{output_folder(spark, output_dir)}/team_form_stream"
-    start_team_form(replay(spark, data_dir, "team_matches", folder), folder).awaitTermination()
+    team_matches = replay(spark, data_dir, "team_matches", folder, _RESULT)
+    start_team_form(team_matches, folder).awaitTermination()
     return form_table(spark, folder).read()
