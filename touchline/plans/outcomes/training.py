@@ -35,7 +35,7 @@ from touchline.plans.outcomes.scoring import PROBABILITIES, with_logits, with_pr
 from touchline.schemas import MATCH_KEY
 from touchline.sources.filesystem import Location
 from touchline.sources.scratch import materialize, output_folder
-from touchline.sources.tables import read_parquet, table_path
+from touchline.sources.tables import read_csv, read_parquet, table_path
 
 CANDIDATE_RATES = (0.2, 0.5)
 PREDICTION_COLUMNS = [*MATCH_KEY, "label", "split", *PROBABILITIES, "predicted"]
@@ -102,6 +102,23 @@ def train_totals_classifier(
     return _train_and_predict(spark, data_dir, SEASON_TOTALS, output_dir, seed)
 
 
+def train_from_table(
+    spark: SparkSession,
+    processed_table: str,
+    output_dir: str,
+    preset: Preset = RECENT_FORM,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Train, check and save a network from a saved processed table, and report on every epoch.
+
+    The table is read as CSV if its path ends in ``.csv``, and otherwise as Parquet.
+    """
+    read = read_csv if str(processed_table).endswith(".csv") else read_parquet
+    features = read(spark, processed_table, FEATURES)
+    classifier, _ = train_classifier(features, preset, str(output_dir), seed)
+    return small_table(spark, (list(epoch.values()) for epoch in classifier.epochs), EPOCH_REPORT)
+
+
 def process_then_train(
     spark: SparkSession,
     data_dir: str,
@@ -121,10 +138,7 @@ def process_then_train(
     if not stamp.exists() or stamp.read_text() != inputs:
         build_match_features(spark, data_dir, folder)
         stamp.write_text(inputs)
-
-    features = read_parquet(spark, processed_path(folder), FEATURES)
-    classifier, _ = train_classifier(features, preset, folder, seed)
-    return small_table(spark, (list(epoch.values()) for epoch in classifier.epochs), EPOCH_REPORT)
+    return train_from_table(spark, processed_path(folder), folder, preset, seed)
 
 
 def select_outcome_preset(
