@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests import made_up
+from touchline.schemas import TABLES
 from touchline.session import get_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -11,24 +13,29 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = get_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = get_session("local[*, 2]", settings)
     context = session.sparkContext
-    context.setLogLevel("ERROR")
+    context.setLogLevel("OFF")
     if not context.getCheckpointDir():
         context.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data() -> str:
+    """A data folder of a few thousand matches, enough for models to learn from."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def small_data(data_root) -> str:
-    return str(data_root / "sf0.001")
+def odd_data(tmp_path_factory) -> str:
+    """A small data folder in which everything that may be dirty is."""
+    return made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables())
 
 
 @pytest.fixture(scope="session")
-def data(data_root) -> str:
-    return str(data_root / "sf0.01")
+def empty_data(tmp_path_factory) -> str:
+    """A data folder with saved models and no other row."""
+    tables = {name: [] for name in TABLES} | {"model_weights": made_up.model_weights()}
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"), **tables)

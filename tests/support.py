@@ -1,17 +1,32 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from touchline.catalog import sql
+from touchline.operators.frames import small_table
+from touchline.operators.skew import MAX_GROUP_ROWS_SETTING
 from touchline.schemas import TABLES
 
+# Settings under which a group of more than three rows is hot and is cut into several slices.
+EVERYTHING_HOT = {
+    MAX_GROUP_ROWS_SETTING: "3",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of every table that the folder has."""
@@ -31,7 +46,7 @@ def expected_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def expected_frame(data_dir: str, name: str) -> pd.DataFrame:
-    return database(data_dir).execute(sql(name)).df()
+    return pd.DataFrame(expected_rows(data_dir, name))
 
 
 def records(df: DataFrame) -> list[dict]:
@@ -40,13 +55,33 @@ def records(df: DataFrame) -> list[dict]:
 
 def values(df: DataFrame, *columns: str) -> list[tuple]:
     """Some columns of all rows, sorted with nulls first."""
-    return sorted(map(tuple, df.select(*columns or df.columns).collect()), key=_sort_key)
+    chosen = df.select(*columns) if columns else df
+    return sorted(map(tuple, chosen.collect()), key=_sort_key)
+
+
+def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    """A declared table with the given rows. Columns that a row does not name are null."""
+    return small_table(spark, ([row.get(c) for c in TABLES[name]] for row in rows), TABLES[name])
+
+
+def evaluate(spark: SparkSession, expression: Column, inputs: Iterable, kind="string") -> list:
+    """An expression of the column ``x`` at each of the inputs."""
+    rows = small_table(spark, enumerate(inputs), {"place": "int", "x": kind})
+    return [result for _, result in sorted(rows.select("place", expression).collect())]
+
+
+def report(folder: Path | str, name: str):
+    return json.loads(Path(folder, f"{name}.json").read_text())
+
+
+def data_files(folder: Path | str, ending: str = "parquet") -> set[Path]:
+    """The files that Spark would read under a folder, relative to it."""
+    found = (path.relative_to(folder) for path in Path(folder).rglob(f"part-*.{ending}"))
+    return {path for path in found if not any(part.startswith("_") for part in path.parts)}
 
 
 def _sort_key(row: Iterable) -> list:
-    return [
-        (cell is not None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row
-    ]
+    return [(cell is not None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]
 
 
 def _same(left: object, right: object) -> bool:
@@ -70,7 +105,7 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
         return sorted(rows, key=lambda row: _sort_key(row[name] for name in columns))
 
     for got, wanted in zip(in_order(actual), in_order(expected)):
-        wrong = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
+        wrong = {c: (got[c], wanted[c]) for c in got if not _same(got[c], wanted[c])}
         assert not wrong, f"(actual, expected) in row {got}"
 
 
@@ -84,3 +119,17 @@ def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[Non
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[str, Future]]:
+    """Start ``run(**parameters)`` for every selected test that uses the requesting fixture.
+
+    Small jobs spend their time on planning, on one core, so several at once finish much sooner.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    try:
+        yield {test.name: pool.submit(run, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)

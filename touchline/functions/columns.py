@@ -1,6 +1,7 @@
 """Columns from names, and names for columns."""
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
+def column_name(field: Column) -> Column:
+    """The column that a source's field fills: its name in lower case and with "_" for "."."""
+    return F.translate(field, ascii_uppercase + ".", ascii_lowercase + "_")
+
+
 def value_named(names: Column, values: Column, name: str) -> Column:
     """The item of the array ``values`` at the place where ``names`` holds ``name``, else null."""
     return F.get(values, F.array_position(names, name).cast("int") - 1)

@@ -10,9 +10,6 @@ from touchline.functions.columns import ColumnOrName, column
 
 SEASON_START_MONTH = 8
 
-# Month names as match pages abbreviate them.
-_MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
-
 _ISO_DAY = r"^\d{4}-\d\d-\d\d\z"
 _NAMED_DAY = r"^[A-Za-z]{3} \d\d \d{4}\z"
 _KICKOFF = r"^\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
@@ -54,6 +51,5 @@ def as_kickoff(text: ColumnOrName) -> Column:
 def as_match_day(text: ColumnOrName) -> Column:
     """A real date written ``Aug 08 2020`` or ``2020-08-08``, outer spaces aside, else null."""
     day = F.trim(text)
-    month = F.array_position(F.lit(_MONTHS), F.lower(day.substr(1, 3))).cast("string")
-    reordered = F.concat_ws("-", day.substr(8, 4), month, day.substr(5, 2))
-    return F.when(day.rlike(_NAMED_DAY), reordered).when(day.rlike(_ISO_DAY), day).try_cast("date")
+    named = F.try_to_date(day, "MMM dd yyyy")
+    return F.when(day.rlike(_NAMED_DAY), named).when(day.rlike(_ISO_DAY), day.try_cast("date"))

@@ -28,7 +28,7 @@ def as_whole(text: ColumnOrName, kind: str = "bigint") -> Column:
     """The whole number that the text spells: "2" and "2.0" count, "1.5" does not."""
     text = column(text)
     exact = text.try_cast("decimal(38, 18)")
-    is_whole = text.rlike(_DECIMAL_NUMBER) & (exact == F.floor(exact))
+    is_whole = text.rlike(_DECIMAL_NUMBER) & (exact % 1 == 0)
     return F.when(text.rlike(_DIGITS), text.try_cast(kind)).when(is_whole, exact.try_cast(kind))
 
 

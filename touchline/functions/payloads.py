@@ -33,7 +33,8 @@ def script_payloads(html: ColumnOrName, variable: str) -> Column:
 
     Exploding it decodes each page once, however often later steps use the text.
     """
-    pattern = rf"(?s)var(?<![\w$]var)\s+{re.escape(variable)}\s*=\s*JSON\.parse\(('{_SCRIPT_STRING})'"
+    assignment = rf"var(?<![\w$]var)\s+{re.escape(variable)}\s*=\s*"
+    pattern = rf"(?s){assignment}JSON\.parse\(('{_SCRIPT_STRING})'"
     # The opening quote is kept at first, because it tells an empty payload from none.
     found = F.array_remove(F.array(F.regexp_extract(html, pattern, 1)), "")
     return F.transform(F.array_compact(found), lambda text: unescaped(F.ltrim(text, F.lit("'"))))

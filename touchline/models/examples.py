@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -95,7 +95,7 @@ def shard_count(rows: int) -> int:
 def sharded(
     df: DataFrame,
     key: Sequence[str],
-    inputs: Sequence[str],
+    inputs: Sequence[str] | Mapping[str, ColumnOrName],
     target: str,
     rows: int,
     part: ColumnOrName | None = None,
@@ -103,14 +103,16 @@ def sharded(
     """Cache a table of about ``rows`` complete examples, at least one, while the block runs.
 
     Shards follow a hash of the unique ``key``, so they are even, and one that is lost with its
-    executor is rebuilt identically. ``part`` is a whole number by which passes can tell examples
-    apart, such as their split or season; without it, all are in part 0.
+    executor is rebuilt identically. ``inputs`` names columns, or maps names to expressions.
+    ``part`` is a whole number by which passes can tell examples apart, such as their split or
+    season; without it, all are in part 0.
     """
     spark = df.sparkSession
     shards = shard_count(rows)
     partitions = min(shards, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
-    values = map(column, [*inputs, target, F.lit(0) if part is None else part])
+    sources = inputs.values() if isinstance(inputs, Mapping) else inputs
+    values = map(column, [*sources, target, F.lit(0) if part is None else part])
     draw = F.xxhash64(*key)
     numbered = df.select(
         F.pmod(draw, shards).cast("int").alias("shard"),

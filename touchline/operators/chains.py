@@ -66,7 +66,9 @@ def _ends_of_batch(rows: pa.RecordBatch) -> pa.RecordBatch:
 def _ends_by_joins(rows: DataFrame) -> DataFrame:
     nodes = materialize(rows.distinct(), "nodes")
     targets = nodes.selectExpr("scope", "node AS target")
-    links = nodes.join(targets, ["scope", "target"], "left_semi")
+    # A marker for "none" would be the join's hottest key. It usually lies below all real ids.
+    plausible = nodes.where(F.col("target") >= nodes.agg(F.min("node")).scalar())
+    links = plausible.join(targets, ["scope", "target"], "left_semi")
     state, unfinished = _saved(links.selectExpr("node", "target", "1L AS hops", "FALSE AS ended"))
     # While a chain has an end, some node reaches it in every pass. After that only loops are left.
     before = None

@@ -24,7 +24,8 @@ def with_counterpart(
     scattered = df.withColumn("_scatter", F.when(is_alone, F.hash(*key)))
 
     together = Window.partitionBy(event, "_scatter").orderBy(party)
-    rows = F.count("*").over(together.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    everyone = together.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = F.count("*").over(everyone)
 
     def other(name: str) -> Column:
         return F.coalesce(F.lead(name).over(together), F.lag(name).over(together))

@@ -60,7 +60,8 @@ def histogram(df: DataFrame, measures: Sequence[str], bins: int = 10) -> DataFra
     values = _by_measure(df, [], measures).where("value IS NOT NULL")
     least, most = F.min("value"), F.max("value")
     margin = _CONSTANT_MARGIN * F.when(least < most, 0).when(least == 0, 1).otherwise(F.abs(least))
-    ranges = values.groupBy("measure").agg((least - margin).alias("lo"), (most + margin).alias("hi"))
+    bounds = (least - margin).alias("lo"), (most + margin).alias("hi")
+    ranges = values.groupBy("measure").agg(*bounds)
 
     lo, width, number = F.col("lo"), F.col("hi") - F.col("lo"), F.col("bin")
     place = F.ceil(bins * (F.col("value") - lo) / width).cast("int")

@@ -97,7 +97,8 @@ def legacy_history(
     is_filled = is_covered & (F.col("later_matches") >= 2)
     legacy = {}
     for name in features:
-        is_known = F.col(f"known_{name}") > 0 if name in FORM else F.isnotnull(HISTORY_FEATURES[name])
+        measure = HISTORY_FEATURES[name]
+        is_known = F.col(f"known_{name}") > 0 if name in FORM else F.isnotnull(measure)
         legacy[name] = F.when(is_first, 0.0).when(is_filled & is_known, F.col(name))
     return rows.withColumns(legacy).drop(*known)
 

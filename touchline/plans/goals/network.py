@@ -80,7 +80,7 @@ def fit_goal_network(
     if not rows:
         return start, []
     run = Run(start, squared_loss, Adam(), BATCH_SIZE, NETWORK_SEED, L2_PENALTY)
-    with sharded(train.withColumns(inputs), MATCH_KEY, start.inputs, "scored", rows) as examples:
+    with sharded(train, MATCH_KEY, inputs, "scored", rows) as examples:
         return until_no_improvement(epoch for (epoch,) in train_epochs(examples, [run], MAX_EPOCHS))
 
 

@@ -1,11 +1,11 @@
 """Training loss, draw and win networks on a table of examples that is already split."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.models.examples import Examples, Shard, Sums, sharded
@@ -58,13 +58,19 @@ class Classifier:
 
 
 def fit_classifiers(
-    split: Split, presets: Sequence[Preset], seed: int = DEFAULT_SEED
+    split: Split,
+    presets: Sequence[Preset],
+    seed: int = DEFAULT_SEED,
+    derived: Mapping[str, Column] | None = None,
 ) -> list[Classifier]:
-    """Train one network per preset on the first part of the split, all in the same passes."""
+    """Train one network per preset on the first part of the split, all in the same passes.
+
+    ``derived`` gives the expressions of any inputs that are not columns.
+    """
     if not split.sizes["train"]:
         return [_untrained(preset, split, seed) for preset in presets]
 
-    inputs = list(dict.fromkeys(name for preset in presets for name in preset.inputs))
+    inputs = {name: name for preset in presets for name in preset.inputs} | dict(derived or {})
     part = F.array_position(F.lit(list(split.sizes)), F.col("split")) - 1
     with sharded(split.rows, MATCH_KEY, inputs, "label", split.sizes["train"], part) as examples:
         runs = [_run(preset, seed) for preset in presets]

@@ -16,7 +16,7 @@ from touchline.operators.sampling import (
     train_validation_test,
     with_shuffled_index,
 )
-from touchline.operators.skew import reusable
+from touchline.operators.skew import reusable, spread
 from touchline.plans.features.linking import read_linked_matches
 from touchline.plans.features.table import read_features
 from touchline.plans.goals.inputs import HOLDOUT_START, with_time_split
@@ -105,7 +105,8 @@ def epoch_batches(
     rows = with_time_split(with_row_index(keys, ["kickoff", "team_id"], "place"), holdout_start)
     train_rows = rows.where("is_train").count()
 
-    copies = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    every_epoch = F.explode(F.sequence(F.lit(0), F.lit(epochs - 1)))
+    copies = spread(rows, "place").withColumn("epoch", every_epoch)
     epoch_seed = F.xxhash64(F.lit(seed), "epoch")
     train = with_shuffled_index(copies.where("is_train"), "place", train_rows, epoch_seed)
     test = copies.where("NOT is_train").withColumn("place", F.col("place") - train_rows)

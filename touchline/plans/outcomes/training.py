@@ -67,16 +67,14 @@ def train_classifier(
     """
     scope = within(features, league=preset.leagues, season=preset.seasons)
     examples = labelled_examples(scope, preset.features, keep=preset.categories)
-    if preset.categories:
-        indicators = one_hot(scope, preset.categories)
-        examples = examples.withColumns(indicators)
-        further = (name for name in indicators if name not in preset.inputs)
-        preset = replace(preset, features=(*preset.features, *further))
+    indicators = one_hot(scope, preset.categories) if preset.categories else {}
+    further = (name for name in indicators if name not in preset.inputs)
+    preset = replace(preset, features=(*preset.features, *further))
 
     split = split_examples(examples, train_test, seed)
-    (classifier,) = fit_classifiers(split, [preset], seed)
+    (classifier,) = fit_classifiers(split, [preset], seed, indicators)
     network = publish_if_passed(features.sparkSession, classifier, output_dir)
-    predictions = with_probabilities(with_logits(split.rows, network))
+    predictions = with_probabilities(with_logits(split.rows, network, inputs=indicators))
     return classifier, predictions.select(*PREDICTION_COLUMNS)
 
 

@@ -42,8 +42,7 @@ def match_sides(rosters: DataFrame) -> DataFrame:
 
 def with_match_date(rows: DataFrame, rosters: DataFrame) -> DataFrame:
     """The rows whose match the rosters can date, with its ``match_date`` and ``season``."""
-    spellings = rosters.select("match_id", "date_text").distinct()
-    dates = spellings.groupBy("match_id").agg(F.min(as_match_day("date_text")).alias("match_date"))
+    dates = rosters.groupBy("match_id").agg(F.min(as_match_day("date_text")).alias("match_date"))
     dated = join_lookup(rows, dates.where("match_date IS NOT NULL"), ["match_id"])
     return dated.withColumn("season", season_of("match_date"))
 

@@ -32,7 +32,8 @@ def leading_totals(rosters: DataFrame) -> DataFrame:
 
     def leaders(rows: DataFrame, hot: bool) -> DataFrame:
         so_far = {name: Total(name, inclusive=True) for name in measures}
-        totals = running(_summed_per_match(rows, player, measures), player, _MATCH_ORDER, so_far, hot)
+        output = _summed_per_match(rows, player, measures)
+        totals = running(output, player, _MATCH_ORDER, so_far, hot)
         matches = totals.groupBy(*TEAM_SEASON, *_MATCH_ORDER)
         best = matches.agg(*(F.max(name).alias(name) for name in measures))
         return running(best, TEAM_SEASON, _MATCH_ORDER, {n: Maximum(n) for n in measures}, hot)

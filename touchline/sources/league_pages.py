@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import aliased, value_named
+from touchline.functions.columns import aliased, column_name, value_named
 from touchline.functions.numbers import as_whole
 from touchline.functions.payloads import json_items, json_members, opens_with
 from touchline.operators.frames import conform, flatten_structs, latest
@@ -75,7 +75,7 @@ def history_entries(parsed: DataFrame) -> DataFrame:
         *page, "team_id", "listing.title", F.posexplode(history).alias("place", "entry")
     )
     entries = entries.withColumns(
-        {"names": F.transform(F.map_keys("entry"), F.lower), "cells": F.map_values("entry")}
+        {"names": F.transform(F.map_keys("entry"), column_name), "cells": F.map_values("entry")}
     )
 
     names, cells = F.col("names"), F.col("cells")
@@ -103,7 +103,12 @@ def player_fields(parsed: DataFrame) -> DataFrame:
     flattened = F.arrow_udf(_flatten_payloads, "array<map<string, string>>")
     records = parsed.where("is_usable").select(*page, F.posexplode(flattened("payload")))
     return records.select(*page, "pos", F.explode("col").alias("field", "field_value")).select(
-        "fetch_id", (F.col("pos") + 1).alias("record_no"), "field", "league", "season", "field_value"
+        "fetch_id",
+        (F.col("pos") + 1).alias("record_no"),
+        "field",
+        "league",
+        "season",
+        "field_value",
     )
 
 

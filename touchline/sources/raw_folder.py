@@ -13,7 +13,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import aliased, value_named
+from touchline.functions.columns import aliased, column_name, value_named
 from touchline.operators.frames import conform
 from touchline.operators.skew import ROW_GROUP_BYTES, spread
 from touchline.schemas import MATCH_FIGURES, ROSTERS, TEAM_ROW, ddl
@@ -67,7 +67,7 @@ def _header_names(header: Column) -> Column:
     """The column name of every cell. The first cell is the line index, whatever it is called."""
 
     def name(cell: Column, place: Column) -> Column:
-        return F.when(place == 0, "line_index").otherwise(F.translate(F.lower(cell), ".", "_"))
+        return F.when(place == 0, "line_index").otherwise(column_name(cell))
 
     return F.transform(_cells(header), name)
 
