@@ -20,6 +20,7 @@ WITH_GROUPS = [
     "build_match_features_as_written",
     "classify_fetches",
     "head_to_head_points",
+    "incremental_feature_upsert",
     "match_participants",
     "player_prematch_history",
     "position_group_output",
@@ -29,6 +30,7 @@ WITH_GROUPS = [
     "rolling_form",
     "season_standings",
     "squad_leaders",
+    "stream_match_linking",
     "stream_team_form",
     "substitution_chains",
     "validate_team_matches",

@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.made_up import entry, fetch, league_page, match_page, script
 from tests.support import assert_same_rows, evaluate, records, table, values
@@ -52,6 +53,12 @@ def test_only_the_first_complete_payload_of_exactly_that_name_counts(spark):
     assert evaluate(spark, script_payloads("x", "data"), cases) == list(cases.values())
 
 
+def test_a_payload_of_any_length_is_decoded_whole(spark):
+    page = F.concat(F.lit("var data = JSON.parse('"), F.repeat(F.lit("a"), "x"), F.lit("')"))
+    length = F.length(script_payloads(page, "data")[0])
+    assert spark.range(1).selectExpr("int(id) + 25000000 AS x").select(length).first()[0] == 25e6
+
+
 def test_json_must_be_exactly_one_complete_value(spark):
     valid = ['{"a": [1, null]}', " [] ", '"text"', "null", "-1.5e3", '{"a": 1, "a": 2}']
     invalid = ['{"a": 1', '{"a": 1} x', "{} {}", "1, 2", "1]", "['a']", "[1,]", "[NaN]", "01", ""]

@@ -163,14 +163,19 @@ def test_an_earlier_announcement_never_brings_a_withdrawn_forecast_back(spark, o
     assert after(fixture(1, week(7), 1, 2, 1)) == [(2, 2)]
 
 
-def test_a_keyed_table_keeps_its_rows_when_batches_are_merged(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), VERSIONED, ["key"], ["version"], compact_after=2)
-    for row in [(1, 2, "kept"), (2, 1, "first"), (1, 1, "late"), (2, 1, "written last")]:
+def test_small_batches_are_merged_without_rewriting_a_large_one(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), VERSIONED, ["key"], ["version"], max_folders=3)
+    large = keyed.upsert(small_table(spark, [(n, 1, f"text {n}") for n in range(5000)], VERSIONED))
+    for row in [(1, 3, "kept"), (2, 1, "first"), (1, 2, "late"), (2, 1, "written last")]:
         keyed.upsert(small_table(spark, [row], VERSIONED))
-    assert values(keyed.read()) == [(1, 2, "kept"), (2, 1, "written last")]
-    assert len(keyed.obsolete_folders()) == 3
-    still_read = keyed.read().inputFiles()
-    assert not any(old in file for old in keyed.obsolete_folders() for file in still_read)
+
+    rows = values(keyed.read())
+    assert rows[:3] == [(0, 1, "text 0"), (1, 3, "kept"), (2, 1, "written last")]
+    assert len(rows) == 5000
+    still_read, obsolete = keyed.read().inputFiles(), keyed.obsolete_folders()
+    assert set(large.inputFiles()) < set(still_read)
+    assert len(obsolete) == 3
+    assert not any(folder in file for folder in obsolete for file in still_read)
 
 
 def test_a_keyed_table_ignores_a_batch_that_was_not_written_in_full(spark, tmp_path):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import ColumnOrName, column
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ANY_STRING = {"allowUnquotedControlChars": "true", "maxStringLen": str(2**31 - 1)}
 _UNKNOWN_ESCAPE = r"\\(?!x\p{XDigit}{2}|u\p{XDigit}{4}|')"
 _JSON_BACKSLASH = r"\u005C"
 
@@ -25,7 +26,7 @@ def unescaped(text: ColumnOrName) -> Column:
     for old, new in ((r"\'", "'"), ('"', r"\""), (r"\x", r"\u00")):
         text = F.replace(text, F.lit(old), F.lit(new))
     document = F.concat(F.lit('["'), text, F.lit('"]'))
-    return F.from_json(document, "array<string>", {"allowUnquotedControlChars": "true"})[0]
+    return F.from_json(document, "array<string>", _ANY_STRING)[0]
 
 
 def script_payloads(html: ColumnOrName, variable: str) -> Column:

@@ -1,7 +1,7 @@
 """Everyday shaping of tables."""
 
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -30,6 +30,11 @@ def last_rows(df: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     return df.orderBy(*map(F.desc, order)).limit(count)
 
 
+def high_water_mark(df: DataFrame, name: str) -> int:
+    """The largest id in a column, or 0 if there is none."""
+    return df.agg(F.max(name)).first()[0] or 0
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)
@@ -62,13 +67,16 @@ def conform(df: DataFrame, schema: Schema, sources: Mapping[str, str] | None = N
         if source not in present:
             columns[name] = F.lit(None).cast(kind)
         elif present[source] == "string":
-            columns[name] = _read_as(column(source), kind)
+            columns[name] = _read_as(source, kind)
         else:
             columns[name] = column(source).try_cast(kind)
     return df.select(aliased(columns))
 
 
-def _read_as(text: Column, kind: str) -> Column:
+@cache
+def _read_as(name: str, kind: str) -> Column:
+    """Cached, because a stream would otherwise build these long expressions for every batch."""
+    text = column(name)
     match kind:
         case "string":
             return text

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import aliased
+from touchline.functions.columns import ColumnOrName, aliased
 from touchline.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.touchline.maxGroupRows"
@@ -19,6 +19,7 @@ _BYTES_PER_ROW = 32
 
 # Parquet's usual row group, which Spark cannot share among tasks.
 ROW_GROUP_BYTES = 128 << 20
+_BLOCK_BITS = 10
 
 # A group at the limit is expected to show this many rows when sizes are estimated.
 _PROBED_ROWS = 200
@@ -50,16 +51,18 @@ def reusable(df: DataFrame, label: str) -> DataFrame:
     return df if is_small(df) else materialize(df, label)
 
 
-def spread(df: DataFrame, *key: str) -> DataFrame:
-    """Before costly work on each row, hand what may be a single split to all cores.
-
-    Rows are dealt out by their unique ``key``, or in turn if they have none.
-    """
+def spread(df: DataFrame, key: ColumnOrName) -> DataFrame:
+    """Before costly work on each row, deal what may be a single split out to all cores by key."""
     if df.isStreaming or _largest_source(df) <= ROW_GROUP_BYTES:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *key)
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
     return df
 
 
+def spread_blocks(scan: DataFrame) -> DataFrame:
+    """``spread`` for a Parquet scan without a unique key. Neighbouring rows stay together."""
+    return spread(scan, F.shiftright("_metadata.row_index", _BLOCK_BITS))
+
+
 def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Bring each output folder's rows together, sharing a large folder out among several tasks."""
     if is_small(df):
@@ -116,8 +119,16 @@ def join_lookup(
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in another table, however often."""
-    return join_lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+    """The rows whose keys occur in another table, however often.
+
+    A large table is first narrowed to the range of those keys, which a Parquet scan can skip by.
+    """
+    wanted = reusable(others.select(*keys).distinct(), "keys")
+    if not is_small(rows):
+        for key in keys:
+            least, most = (wanted.agg(bound(key)).scalar() for bound in (F.min, F.max))
+            rows = rows.where(F.col(key).between(least, most))
+    return rows.join(wanted, list(keys), "left_semi")
 
 
 def with_group_aggregates(

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.dates import local_time
+from touchline.functions.dates import local_time, season_of
 from touchline.operators.frames import stack, within
 from touchline.operators.skew import matching
 from touchline.plans.features.history import TEAM_SEASON, season_history
@@ -45,19 +45,20 @@ def update_features(store: StoredTable, loads: DataFrame, sides: DataFrame) -> N
     # Both rows of a match share its day, so no other season can be affected.
     seasons = [row.season for row in loads.select("season").distinct().collect()]
     saved = within(store.read(), season=seasons)
+    sides = sides.where(season_of("match_date").isin(seasons))
 
     outdated = matching(saved, loads, TEAM_SEASON)
     history = season_history(stack(outdated.select(_LOADED_COLUMNS), loads.select(_LOADED_COLUMNS)))
     rebuilt = materialize(with_match_id(history, sides).select(_OWN_COLUMNS), "rebuilt-seasons")
 
     same_matches = matching(saved, stack(outdated, rebuilt), ["match_id"])
-    opponents = same_matches.join(rebuilt, MATCH_KEY, "left_anti").select(_OWN_COLUMNS)
-    fresh = with_opponent(stack(rebuilt, opponents), OPPONENT_FEATURES)
+    opponents = same_matches.join(rebuilt, MATCH_KEY, "left_anti")
+    fresh = with_opponent(stack(rebuilt, opponents.select(_OWN_COLUMNS)), OPPONENT_FEATURES)
 
     whole_row = F.struct(*store.schema)
-    compared = fresh.join(saved.select(*MATCH_KEY, whole_row.alias("saved")), MATCH_KEY, "left")
-    changed = compared.where(~whole_row.eqNullSafe(F.col("saved"))).drop("saved")
-    store.upsert(materialize(changed, "changed-features"), MATCH_KEY, among=saved)
+    before = stack(outdated, opponents).select(*MATCH_KEY, whole_row.alias("before"))
+    changed = fresh.join(before, MATCH_KEY, "left").where(~whole_row.eqNullSafe(F.col("before")))
+    store.upsert(materialize(changed.drop("before"), "changed-features"), MATCH_KEY, among=saved)
 
 
 def incremental_feature_upsert(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.running import with_row_index
-from touchline.operators.skew import clustered, is_small, spread
+from touchline.operators.skew import clustered, is_small, spread_blocks
 from touchline.plans.results.cleaning import read_matches
 from touchline.schemas import MATCH_KEY, TEAM_ROW
 from touchline.sources.scratch import output_folder
@@ -57,5 +57,5 @@ def roster_csv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Overwrite the rosters as CSV with a header and read them back in their declared types."""
-    rosters = spread(read_table(spark, data_dir, "rosters"))
+    rosters = spread_blocks(read_table(spark, data_dir, "rosters"))
     return save_csv(rosters, f"{output_folder(spark, output_dir)}/rosters.csv")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.frames import only_finite, stack, within
-from touchline.operators.skew import reusable, spread
+from touchline.operators.skew import reusable, spread_blocks
 from touchline.plans.features.table import match_features
 from touchline.plans.results.cleaning import with_calendar
 from touchline.schemas import TEAM_ROW
@@ -44,7 +44,8 @@ def process_raw_folder(
 ) -> DataFrame:
     """Unpack the archived raw folder, add the rosters as CSV and process it to a CSV table."""
     raw_dir = _unpacked_team_files(spark, data_dir)
-    write_csv(spread(read_table(spark, data_dir, "rosters")), f"{raw_dir}/{raw_folder.ROSTER_FILE}")
+    rosters = spread_blocks(read_table(spark, data_dir, "rosters"))
+    write_csv(rosters, f"{raw_dir}/{raw_folder.ROSTER_FILE}")
     return process_folder(spark, raw_dir, f"{output_folder(spark, output_dir)}/processed.csv")
 
 

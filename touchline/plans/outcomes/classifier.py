@@ -80,19 +80,19 @@ def fit_classifiers(
     return [_best_start(*result, split) for result in zip(presets, histories, hits)]
 
 
-def publish(spark: SparkSession, classifier: Classifier, folder: str) -> Network:
-    """Save the network with its input order, and return it as it loads from there."""
-    model, path = classifier.preset.model, model_path(folder, classifier.preset)
-    save_network(spark, classifier.network, path, model)
-    return load_network(spark, path, model)
+def publish(spark: SparkSession, classifier: Classifier, folder: str) -> str:
+    """Save the network with its input order, and return the path of its weights table."""
+    path = model_path(folder, classifier.preset)
+    save_network(spark, classifier.network, path, classifier.preset.model)
+    return path
 
 
 def publish_if_passed(spark: SparkSession, classifier: Classifier, folder: str) -> Network:
-    """Report on the training and save the network only if it passed. Returns the one to use."""
+    """Report on the training and save the network if it passed. Returns it, reloaded if saved."""
     report = {"preset": classifier.preset.name, "saved": classifier.passed}
     network = classifier.network
     if classifier.passed:
-        network = publish(spark, classifier, folder)
+        network = load_network(spark, publish(spark, classifier, folder), classifier.preset.model)
         report |= network.describe()
     else:
         report["failure"] = f"a final accuracy is not above {ACCURACY_FLOOR}"
@@ -117,17 +117,22 @@ def _run(preset: Preset, seed: int) -> Run:
 
 
 def _hits(examples: Examples, histories: Sequence[Sequence[Epoch]], parts: int) -> Sums:
-    """Per run, correct predictions by epoch, start and part of the split, counted in one pass."""
+    """Per run, correct predictions by epoch, start and part of the split, counted in one pass.
+
+    Those on the training part are counted for the last epoch only.
+    """
     columns = examples.inputs
 
+    def by_part(epoch: Epoch, shard: Shard) -> np.ndarray:
+        predicted = epoch.network.outputs(inputs_of(shard, columns, epoch.network)).argmax(-2)
+        return (predicted == shard.y) @ np.equal.outer(shard.part, range(parts)).astype(float)
+
     def count(shard: Shard) -> Sums:
-        in_part = np.equal.outer(shard.part, np.arange(parts)).astype(float)
-        hits = []
-        for history in histories:
-            inputs = inputs_of(shard, columns, history[0].network)
-            predictions = (epoch.network.outputs(inputs).argmax(-2) for epoch in history)
-            hits.append(np.array([(predicted == shard.y) @ in_part for predicted in predictions]))
-        return hits
+        held_out = shard.take(shard.part != TRAINING_PART)
+        return [
+            np.array([*(by_part(epoch, held_out) for epoch in earlier), by_part(last, shard)])
+            for *earlier, last in histories
+        ]
 
     return examples.total(count)
 

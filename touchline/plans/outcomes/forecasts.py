@@ -19,8 +19,9 @@ from touchline.plans.outcomes.examples import read_examples
 from touchline.plans.outcomes.presets import RECENT_FORM
 from touchline.plans.outcomes.scoring import with_logits, with_probabilities
 from touchline.plans.results.cleaning import read_loads
+from touchline.schemas import FIXTURES
 from touchline.sources.scratch import materialize, output_folder
-from touchline.sources.tables import read_table, save_parquet, table_path
+from touchline.sources.tables import read_parquet, save_parquet, table_path
 
 FORECAST = {
     "match_id": "bigint",
@@ -84,24 +85,22 @@ def forecast(announcements: DataFrame, loads: DataFrame, network: Network) -> Da
     return with_probabilities(scored, ("p_away_win", "p_draw", "p_home_win")).select(*FORECAST)
 
 
-def _save_forecasts(spark: SparkSession, source: str, network: Network, folder: str) -> DataFrame:
-    forecasts = forecast(read_table(spark, source, "fixtures"), read_loads(spark, source), network)
-    return save_parquet(forecasts, f"{folder}/final")
-
-
 def predict_fixtures(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    fixtures_path: str | None = None,
     model_path: str | None = None,
     model: str = RECENT_FORM.model,
 ) -> DataFrame:
     """Forecast the fixtures with a saved model and write them to the final table.
 
-    ``model_path`` is a weights table; by default, that of the data folder.
+    Unless their paths are given, fixtures and weights are those of the data folder.
     """
     network = load_network(spark, model_path or table_path(data_dir, "model_weights"), model)
-    return _save_forecasts(spark, data_dir, network, output_folder(spark, output_dir))
+    fixtures = read_parquet(spark, fixtures_path or table_path(data_dir, "fixtures"), FIXTURES)
+    forecasts = forecast(fixtures, read_loads(spark, data_dir), network)
+    return save_parquet(forecasts, f"{output_folder(spark, output_dir)}/final")
 
 
 def retrain_and_forecast(
@@ -114,4 +113,4 @@ def retrain_and_forecast(
     if not everything.sizes["train"]:
         return empty_table(spark, FORECAST)
     (classifier,) = fit_classifiers(everything, [RECENT_FORM], seed)
-    return _save_forecasts(spark, data_dir, publish(spark, classifier, folder), folder)
+    return predict_fixtures(spark, data_dir, folder, model_path=publish(spark, classifier, folder))

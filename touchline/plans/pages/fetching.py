@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.frames import stack
+from touchline.operators.frames import high_water_mark, stack
 from touchline.operators.running import Maximum, RowsAfter, RowsBefore, Total, running, with_running
 from touchline.plans.pages.extraction import read_all_pages
-from touchline.plans.rosters.matches import high_water_mark
 from touchline.sources.match_pages import with_match_id
 from touchline.sources.pages import fetch_outcome, is_fetched
 from touchline.sources.scratch import output_folder
@@ -70,7 +69,7 @@ def pending_match_ids(
     spark: SparkSession, data_dir: str, chunk_size: int = CHUNK_SIZE, site: str = SITE
 ) -> DataFrame:
     """The match pages above the largest stored id, up to the last announced one, in chunks."""
-    mark = high_water_mark(read_table(spark, data_dir, "rosters"))
+    mark = high_water_mark(read_table(spark, data_dir, "rosters"), "match_id")
     limit = read_table(spark, data_dir, "fixtures").agg(F.max("match_id")).first()[0]
     offsets = spark.range(0 if limit is None else max(limit - mark, 0))
     return offsets.withColumn("match_id", F.col("id") + 1 + mark).select(

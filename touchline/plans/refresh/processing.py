@@ -31,7 +31,7 @@ def update_then_process(
         return store.read()
 
     def rosters() -> DataFrame:
-        store = open_store(spark, store_dir, "rosters", data_dir)
+        store = open_store(spark, store_dir, "rosters", data_dir, copy_seed=output_dir is not None)
         if update:
             pages = read_table(spark, data_dir, "match_pages")
             add_new_rosters(store, pages, skipped_fetches_path(store_dir))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.frames import high_water_mark
 from touchline.operators.skew import spread
 from touchline.plans.refresh.stores import open_store
-from touchline.plans.rosters.matches import high_water_mark
 from touchline.sources.match_pages import newest_pages, roster_pages, roster_rows, with_match_id
 from touchline.sources.pages import rejected_fetches
 from touchline.sources.scratch import materialize, output_folder
@@ -19,7 +19,7 @@ def add_new_rosters(store: StoredTable, pages: DataFrame, skipped_dir: str) -> i
     Pages at or below the mark are not parsed. Other fetches that give nothing are recorded with
     their status under ``skipped_dir``, in one folder per mark.
     """
-    mark = high_water_mark(store.read())
+    mark = high_water_mark(store.read(), "match_id")
     newer = with_match_id(pages).where(F.isnull("match_id") | (F.col("match_id") > mark))
     parsed = materialize(roster_pages(newer), "roster-pages")
     save_parquet(rejected_fetches(parsed), f"{skipped_dir}/mark={mark}")
@@ -34,7 +34,7 @@ def skipped_fetches_path(store_dir: str) -> str:
 def refresh_rosters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the rosters of match pages above the largest stored id, and return the new rows."""
     store_dir = output_folder(spark, output_dir)
-    store = open_store(spark, store_dir, "rosters", data_dir)
+    store = open_store(spark, store_dir, "rosters", data_dir, copy_seed=output_dir is not None)
     pages = read_table(spark, data_dir, "match_pages")
     mark = add_new_rosters(store, pages, skipped_fetches_path(store_dir))
     return store.read().where(F.col("match_id") > mark)

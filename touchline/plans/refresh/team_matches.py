@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.frames import latest
+from touchline.operators.frames import high_water_mark, latest
 from touchline.operators.running import with_row_index
 from touchline.plans.refresh.stores import open_store
 from touchline.plans.results.cleaning import current_matches, dated_loads, read_matches
-from touchline.plans.rosters.matches import high_water_mark
 from touchline.schemas import MATCH_KEY, TEAM_ROW
 from touchline.sources.league_pages import history_entries, newest_pages, team_pages
 from touchline.sources.scratch import materialize, output_folder

@@ -42,16 +42,14 @@ def match_sides(rosters: DataFrame) -> DataFrame:
 
 def with_match_date(rows: DataFrame, rosters: DataFrame) -> DataFrame:
     """The rows whose match the rosters can date, with its ``match_date`` and ``season``."""
-    dates = rosters.groupBy("match_id").agg(F.min(as_match_day("date_text")).alias("match_date"))
+    spellings = rosters.select("match_id", "date_text").distinct()
+    days = spellings.withColumn("day", as_match_day("date_text"))
+    # Under a plain min, Spark would drop the distinct and parse the date of every single row.
+    dates = days.groupBy("match_id").agg(F.min_by("day", "day").alias("match_date"))
     dated = join_lookup(rows, dates.where("match_date IS NOT NULL"), ["match_id"])
     return dated.withColumn("season", season_of("match_date"))
 
 
-def high_water_mark(df: DataFrame, name: str = "match_id") -> int:
-    """The largest stored id, or 0 if there is none."""
-    return df.agg(F.max(name)).first()[0] or 0
-
-
 def match_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per match and team of the rosters, with the match's date and number of teams."""
 

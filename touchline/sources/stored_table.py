@@ -25,7 +25,9 @@ class StoredTable:
     published. ``recover`` publishes what a stopped run had staged, so a job that calls it first
     never builds on half a change.
 
-    Until its first change the table is absent and stands for the ``initial`` rows, if any.
+    Until its first change the table is absent and stands for the ``initial`` rows, if any, which
+    that change copies in. ``borrowed`` rows count as stored too, but stay where they lie; a table
+    that has them can only be appended to.
     """
 
     spark: SparkSession
@@ -33,15 +35,14 @@ class StoredTable:
     schema: Schema
     partition_by: Sequence[str] = ()
     initial: DataFrame | None = None
+    borrowed: DataFrame | None = None
 
     def exists(self) -> bool:
         return bool(self._folder.data_names()) or (self._folder / "_SUCCESS").exists()
 
     def read(self) -> DataFrame:
         """The rows as they stand now."""
-        if self.exists():
-            return self._stored_rows().select(*self.schema)
-        return empty_table(self.spark, self.schema) if self.initial is None else self.initial
+        return self._own_rows() if self.borrowed is None else stack(self.borrowed, self._own_rows())
 
     def recover(self) -> None:
         """Publish any change that was staged in full by a run that then stopped."""
@@ -56,7 +57,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files. Stored files are not touched."""
-        self._change(_APPEND, rows if self.exists() else stack(self.read(), rows))
+        self._change(_APPEND, rows if self.exists() else stack(self._own_rows(), rows))
 
     def replace_partitions(self, partitions: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the listed partitions. Others are not rewritten."""
@@ -83,6 +84,11 @@ class StoredTable:
     def _folder(self) -> Location:
         return Location(self.spark, self.path)
 
+    def _own_rows(self) -> DataFrame:
+        if self.exists():
+            return self._stored_rows().select(*self.schema)
+        return empty_table(self.spark, self.schema) if self.initial is None else self.initial
+
     def _stored_rows(self) -> DataFrame:
         rows = read_parquet(self.spark, self.path, self.schema)
         # A folder name cannot tell empty text from null.

@@ -1,29 +1,37 @@
 """A Parquet table that takes upserts at a cost that depends on the batch, not on the table."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.frames import empty_table, latest
+from touchline.operators.skew import matching
 from touchline.schemas import Schema, ddl
 from touchline.sources.filesystem import Location
 from touchline.sources.tables import read_parquet
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
-_COMMIT_NAME = re.compile(rf"\d{{12}}-({_CHANGES}|{_SNAPSHOT})")
+_FOLDER_NAME = re.compile(r"commits-(\d+)-to-(\d+)")
+
+
+class _Commits(NamedTuple):
+    """The consecutive commits whose rows one folder holds."""
+
+    last: int
+    first: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, stored as a snapshot and the batches of changes that followed it.
+    """One row per key, stored as one folder per batch of changes.
 
     Of a key's rows, the highest ``version`` counts, and then the one written last. Late rows and
     batches that are delivered again after a restart therefore do no harm. A batch counts only once
-    it is written in full. After ``compact_after`` batches they are merged into a new snapshot.
-    Earlier folders are left for readers that still use them; see ``obsolete_folders``.
+    it is written in full. Beyond ``max_folders``, the newest ones are merged into one. Those that
+    it replaces are left for readers that still use them; see ``obsolete_folders``.
     """
 
     spark: SparkSession
@@ -31,50 +39,75 @@ class KeyedTable:
     schema: Schema
     keys: Sequence[str]
     version: Sequence[str] = ()
-    compact_after: int = 24
+    max_folders: int = 24
 
     def exists(self) -> bool:
-        return bool(self._live_commits())
+        return bool(self._live())
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._versions(self._live()))
 
-    def read(self, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``choose`` may drop whole keys before their versions are compared."""
-        paths = [f"{self.path}/{name}" for name in self._live_commits()]
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(ddl({**self.schema, "_commit": "bigint"})).parquet(*paths)
-        chosen = rows if choose is None else choose(rows)
-        return latest(chosen, self.keys, [*self.version, "_commit"]).select(*self.schema)
+    def read_matching(self, others: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The current rows that agree with any row of another table in some of the key columns."""
+        if not set(on) <= set(self.keys):
+            raise ValueError(f"{', '.join(on)} must be among the keys {', '.join(self.keys)}")
+        return self._current(matching(self._versions(self._live()), others, on))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, unless a higher version is stored. Returns them as written."""
-        live = self._live_commits()
-        number = int(live[-1].partition("-")[0]) + 1 if live else 0
-        path = self._commit(rows, number, _CHANGES)
-        if len(live) >= self.compact_after:
-            self._commit(self.read(), number + 1, _SNAPSHOT)
-        return read_parquet(self.spark, path, self.schema)
+        live = self._live()
+        number = live[0].last + 1 if live else 0
+        batch = _Commits(last=number, first=number)
+        self._write(rows, batch)
+        if len(live) >= self.max_folders:
+            self._merge_newest([batch, *live])
+        return read_parquet(self.spark, self._folder(batch), self.schema)
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that a snapshot has replaced, for the owner's retention rules to remove."""
-        oldest = min(self._live_commits(), default="")
-        return [f"{self.path}/{name}" for name in self._commit_names() if name < oldest]
+        """Folders that have been merged into another, for the owner's retention rules to remove."""
+        live = self._live()
+        older = (commits for commits in self._listed() if live and commits < live[0])
+        return [self._folder(commits) for commits in older if commits not in live]
 
-    def _commit(self, rows: DataFrame, number: int, kind: str) -> str:
-        path = f"{self.path}/{number:012d}-{kind}"
-        stamped = rows.select(*self.schema, F.lit(number).cast("bigint").alias("_commit"))
+    def _merge_newest(self, live: Sequence[_Commits]) -> None:
+        """A large folder is rewritten only once the newer ones add up to half its size."""
+        sizes = [Location(self.spark, self._folder(commits)).size() for commits in live]
+        count = 2
+        while count < len(live) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        merged = _Commits(last=live[0].last + 1, first=live[count - 1].first)
+        self._write(self._current(self._versions(live[:count])), merged)
+
+    def _versions(self, live: Sequence[_Commits]) -> DataFrame:
+        stored = {**self.schema, "_commit": "bigint"}
+        if not live:
+            return empty_table(self.spark, stored)
+        return self.spark.read.schema(ddl(stored)).parquet(*map(self._folder, live))
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return latest(versions, self.keys, [*self.version, "_commit"]).select(*self.schema)
+
+    def _write(self, rows: DataFrame, commits: _Commits) -> None:
+        stamped = rows.select(*self.schema, F.lit(commits.last).cast("bigint").alias("_commit"))
         # Sorted files let Parquet skip the keys that a reader does not ask for.
-        stamped.sortWithinPartitions(*self.keys).write.mode("overwrite").parquet(path)
-        return path
+        ordered = stamped.sortWithinPartitions(*self.keys)
+        ordered.write.mode("overwrite").parquet(self._folder(commits))
+
+    def _folder(self, commits: _Commits) -> str:
+        return f"{self.path}/commits-{commits.first:09d}-to-{commits.last:09d}"
 
-    def _commit_names(self) -> list[str]:
-        names = Location(self.spark, self.path).names()
-        return [name for name in names if _COMMIT_NAME.fullmatch(name)]
+    def _listed(self) -> list[_Commits]:
+        """All folders, newest first."""
+        names = map(_FOLDER_NAME.fullmatch, Location(self.spark, self.path).names())
+        found = [_Commits(first=int(name[1]), last=int(name[2])) for name in names if name]
+        return sorted(found, reverse=True)
 
-    def _live_commits(self) -> list[str]:
+    def _live(self) -> list[_Commits]:
+        """The complete folders that no later one has taken in, newest first."""
         live = []
-        for name in reversed(self._commit_names()):
-            if Location(self.spark, f"{self.path}/{name}/_SUCCESS").exists():
-                live.append(name)
-                if name.endswith(_SNAPSHOT):
-                    break
-        return live[::-1]
+        for commits in self._listed():
+            is_merged = bool(live) and commits.last >= live[-1].first
+            if not is_merged and Location(self.spark, f"{self._folder(commits)}/_SUCCESS").exists():
+                live.append(commits)
+        return live

@@ -6,51 +6,58 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.dates import season_of
 from touchline.operators.frames import stack
-from touchline.operators.skew import matching
+from touchline.operators.skew import reusable
 from touchline.plans.features.linking import with_match_id
 from touchline.plans.rosters.matches import SIDE, SIGHTING, settled, sightings
 from touchline.schemas import MATCH_KEY
-from touchline.sources.scratch import output_folder
+from touchline.sources.scratch import materialize, output_folder
 from touchline.streaming.keyed_table import KeyedTable
 from touchline.streaming.runner import replay, start
 
 LINK = {"team_id": "bigint", "kickoff": "timestamp_ntz", "pts": "int", "match_id": "bigint"}
 
 _RESULT = {"team_id": "bigint", "kickoff": "timestamp_ntz", "row_id": "bigint", "pts": "int"}
+_TEAM_DAY = ["match_date", "team_id"]
 
 
 def links_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/links", LINK, MATCH_KEY)
 
 
+def _judged(seen: DataFrame) -> DataFrame:
+    """Every day that some sightings give a match and team, and whether it ``holds``."""
+    claims = reusable(seen, "claims")
+    flagged = stack(claims, settled(claims).withColumn("holds", F.lit(True)))
+    return flagged.groupBy(*SIDE).agg(F.bool_or(F.isnotnull("holds")).alias("holds"))
+
+
 def start_match_linking(
     team_matches: DataFrame, rosters: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each result's match id current.
 
     A late roster row can move a match to an earlier day and so undo a link, which a stream-stream
-    join cannot express. Both sides are therefore kept in tables, and each batch links anew the
-    teams that it names and those of the matches that it names.
+    join cannot express. Both sides are therefore kept in tables. Each batch links anew its own
+    results, and those on any day that a match it names has ever been given.
     """
     spark = rosters.sparkSession
-    results = KeyedTable(spark, f"{folder}/results", _RESULT, MATCH_KEY, ["row_id"])
-    sides = KeyedTable(spark, f"{folder}/sides", SIDE, ["match_id", "team_id"])
+    dated_result = _RESULT | {"match_date": "date", "season": "int"}
+    results = KeyedTable(
+        spark, f"{folder}/results", dated_result, [*_TEAM_DAY, "kickoff"], ["row_id"]
+    )
+    sides = KeyedTable(spark, f"{folder}/sides", SIDE | {"holds": "boolean"}, list(SIDE))
 
     def apply(batch: DataFrame) -> None:
         new_results = results.upsert(batch.where("row_id IS NOT NULL"))
-        seen = sightings(batch.where("match_id IS NOT NULL"))
-        known = sides.read(lambda rows: matching(rows, seen, ["match_id"]))
-        named = stack(new_results, sides.upsert(settled(stack(known, seen))))
-
-        def of_named_teams(rows: DataFrame) -> DataFrame:
-            return matching(rows, named, ["team_id"])
-
-        calendar = {"match_date": F.to_date("kickoff"), "season": season_of("kickoff")}
-        matches = results.read(of_named_teams).withColumns(calendar)
-        links_table(spark, folder).upsert(with_match_id(matches, sides.read(of_named_teams)))
+        seen = materialize(sightings(batch.where("match_id IS NOT NULL")), "sightings")
+        known = sides.read_matching(seen, ["match_id"]).select(*SIDE)
+        days = stack(new_results, sides.upsert(_judged(stack(known, seen))))
+        matches, candidates = (table.read_matching(days, _TEAM_DAY) for table in (results, sides))
+        links_table(spark, folder).upsert(with_match_id(matches, candidates.where("holds")))
 
-    dated = team_matches.where("kickoff IS NOT NULL")
-    return start(stack(dated.select(*_RESULT), rosters.select(*SIGHTING)), apply, folder, interval)
+    calendar = {"match_date": F.to_date("kickoff"), "season": season_of("kickoff")}
+    dated = team_matches.select(*_RESULT).where("kickoff IS NOT NULL").withColumns(calendar)
+    return start(stack(dated, rosters.select(*SIGHTING)), apply, folder, interval)
 
 
 def stream_match_linking(

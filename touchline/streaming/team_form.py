@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.dates import season_of
-from touchline.operators.frames import within
 from touchline.operators.running import RowsAfter
-from touchline.operators.skew import matching
 from touchline.plans.features.history import FORM, TEAM_SEASON, TOTALS, season_history
 from touchline.schemas import MATCH_KEY, TEAM_MATCHES
 from touchline.sources.scratch import output_folder
@@ -50,13 +48,8 @@ def start_team_form(
     results = KeyedTable(spark, f"{folder}/results", schema, ["season", *MATCH_KEY], ["row_id"])
 
     def apply(batch: DataFrame) -> None:
-        arrived = results.upsert(batch)
-        seasons = [row.season for row in arrived.select("season").distinct().collect()]
-
-        def touched(rows: DataFrame) -> DataFrame:
-            return matching(within(rows, season=seasons), arrived, TEAM_SEASON)
-
-        form_table(spark, folder).upsert(current_form(results.read(touched)))
+        touched = results.read_matching(results.upsert(batch), TEAM_SEASON)
+        form_table(spark, folder).upsert(current_form(touched))
 
     dated = team_matches.where("kickoff IS NOT NULL").withColumn("season", season_of("kickoff"))
     return start(dated.select(*schema), apply, folder, interval)
