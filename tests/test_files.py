@@ -1,6 +1,7 @@
 """Raw folders, CSV exports and the side tables that checks write. All files here are made up."""
 
 import csv
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,11 +9,14 @@ from pyspark.errors import PythonException
 
 from tests.made_up import week
 from tests.support import data_files, database, expected_rows, settings, table, values
+from touchline.operators.frames import small_table
+from touchline.plans.features.table import FEATURES
 from touchline.plans.files.exports import export_chronological, export_team_files
 from touchline.plans.files.imports import process_folder
 from touchline.plans.pages.fetching import classify_fetches
 from touchline.plans.quality.validation import validate_team_matches
 from touchline.sources import raw_folder
+from touchline.sources.processed_file import legacy_names, read_processed_file
 from touchline.sources.tables import save_csv
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000"}
@@ -60,7 +64,7 @@ def test_a_large_team_file_is_read_in_splits_under_its_own_header(spark, tmp_pat
 @pytest.mark.parametrize("name, is_split", [('Bo ""B"", Jr', True), ("two\nlines", False)])
 def test_a_large_roster_file_is_split_if_it_can_be(spark, tmp_path, monkeypatch, name, is_split):
     body = "id,player\n" + "".join(f'{line},"{name}"\n' for line in range(500))
-    monkeypatch.setattr(raw_folder, "ROW_GROUP_BYTES", 100)
+    monkeypatch.setattr("touchline.sources.tables.SPLIT_BYTES", 100)
     with settings(spark, SMALL_SPLITS):
         root = write_files(tmp_path, {raw_folder.ROSTER_FILE: body})
         rows = raw_folder.read_roster_file(spark, root)
@@ -69,6 +73,16 @@ def test_a_large_roster_file_is_split_if_it_can_be(spark, tmp_path, monkeypatch,
         assert values(rows, "roster_id", "player") == expected
 
 
+def test_a_legacy_processed_file_is_read_by_its_own_names(spark, tmp_path):
+    header = ",npxGD,date,H team,h_a_boolean,matchId,avg_xGA_season,avg_ppda_allowed.def_adv"
+    write_files(tmp_path, {"processed.csv": f"{header}\n7,-0.5,2020-08-08,A,1,81.0,1.5,\n"})
+    columns = "npxgd match_date team is_home match_id avg_xga_season avg_ppda_allowed_def_adv"
+    schema = {name: FEATURES[name] for name in columns.split()}
+    assert list(legacy_names(schema).values()) == header.split(",")[1:]
+    rows = read_processed_file(spark, tmp_path / "processed.csv", schema)
+    assert values(rows) == [(-0.5, week(0).date(), "A", 1, 81, 1.5, None)]
+
+
 def test_archived_files_cannot_be_unpacked_outside_the_folder(spark, tmp_path):
     files = table(spark, "team_files", [{"file_path": "../1-Out.csv", "body": ""}])
     with pytest.raises(PythonException, match="not a path inside"):
@@ -84,6 +98,14 @@ def test_any_text_survives_a_csv_table(spark, tmp_path):
     assert values(saved) == rows
 
 
+def test_times_survive_a_csv_table_in_any_time_zone(spark, tmp_path):
+    skipped_hour = datetime(2022, 3, 27, 2, 30)
+    times = [(skipped_hour.replace(microsecond=fraction),) for fraction in (0, 1, 500_000)]
+    with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        rows = small_table(spark, times, {"kickoff": "timestamp_ntz"})
+        assert values(save_csv(rows, tmp_path / "times")) == times
+
+
 def test_a_new_export_leaves_just_one_ordered_file_per_team(spark, data, odd_data, tmp_path):
     export_team_files(spark, data, tmp_path)
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):

@@ -7,6 +7,9 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 from pyspark import TaskContext
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Row
 
 from tests.support import settings, values
@@ -164,6 +167,19 @@ def test_least_squares_takes_the_smallest_of_the_best_fits(spark, x):
     assert fit.mse == pytest.approx(np.mean((coefficients @ x + intercept - y) ** 2), abs=1e-9)
 
 
+def test_linear_fits_agree_with_those_of_mllib(spark):
+    df = frame(spark, CLASSES)
+    assembled = VectorAssembler(inputCols=INPUTS, outputCol="features").transform(df)
+    theirs = LinearRegression(labelCol="y", solver="normal").fit(assembled)
+    assert_allclose(fit_linear(df, INPUTS, ["y"])["y"].coefficients, theirs.coefficients)
+
+    theirs = LogisticRegression(labelCol="y", family="multinomial").fit(assembled)
+    with shards(df) as cached:
+        (ours,) = fit_softmax(cached, 3, training_parts=[[0]])
+    _, loss, _ = ours.gradient(X, CLASSES, network.cross_entropy)
+    assert loss / ROWS == pytest.approx(theirs.summary.objectiveHistory[-1], rel=1e-4)
+
+
 def test_least_squares_per_group_and_without_rows_or_variation(spark):
     extra = ["id % 2 AS half", "if(id % 2 = 0, y, 2) AS z", "double(NULL) AS none"]
     df = frame(spark, NOISY).selectExpr("*", *extra)

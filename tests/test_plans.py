@@ -6,9 +6,11 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tests.support import settings
+from tests.support import EVERYTHING_HOT, settings
 from touchline.catalog import jobs
+from touchline.operators.skew import matching
 from touchline.plans.features.table import read_features
+from touchline.sources.tables import read_table
 
 
 def plan_of(spark, build) -> str:
@@ -37,6 +39,13 @@ def test_a_choice_of_seasons_reaches_the_scan(spark, data):
     assert "GreaterThanOrEqual(kickoff,2021-08-01T00:00)" in plan
 
 
+def test_the_range_of_some_keys_reaches_the_scan_of_a_large_table(spark, data):
+    rosters, wanted = read_table(spark, data, "rosters"), spark.range(300, 310).toDF("match_id")
+    with settings(spark, EVERYTHING_HOT):
+        plan = plan_of(spark, lambda: matching(rosters, wanted, ["match_id"]))
+    assert "GreaterThanOrEqual(match_id,300), LessThanOrEqual(match_id,309)" in plan
+
+
 def test_versions_are_reduced_before_the_shuffle_and_unused_columns_are_not_read(spark, data):
     plan = plan_of(spark, lambda: jobs()["swap_perspective"](spark, data))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

@@ -1,6 +1,7 @@
 """Columns from names, and names for columns."""
 
 from collections.abc import Mapping
+from functools import cache
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -11,9 +12,12 @@ ColumnOrName = Column | str
 
 def column(value: ColumnOrName) -> Column:
     """A column as it is, or the column of exactly that name, even one with dots in it."""
-    if isinstance(value, str):
-        return F.col("`" + value.replace("`", "``") + "`")
-    return value
+    return _named(value) if isinstance(value, str) else value
+
+
+@cache
+def _named(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def aliased(columns: Mapping[str, Column]) -> list[Column]:

@@ -20,6 +20,15 @@ _HIDDEN = (
 )
 _OUTER_SPACE = r"(?U)^\s++|(?<!\s)\s++\z"
 
+# A fold over markup that is cut at the tags of one name. It takes parts until all have been closed.
+_NOTHING_TAKEN = "struct(0 AS depth, string(NULL) AS html)"
+_TAKE_PART = """(taken, part) -> CASE
+    WHEN taken.html IS NULL THEN struct(1 AS depth, part AS html)
+    WHEN taken.depth = 0 THEN taken
+    WHEN part NOT LIKE '</%' THEN struct(taken.depth + 1 AS depth, taken.html || part AS html)
+    ELSE struct(taken.depth - 1 AS depth, taken.html || if(taken.depth > 1, part, '') AS html)
+END"""
+
 # Apache Commons Text ships with Spark. It decodes numeric entities and those that HTML 4 names.
 _ENTITY_DECODER = ("org.apache.commons.text.StringEscapeUtils", "unescapeHtml4")
 
@@ -42,16 +51,8 @@ def element(html: ColumnOrName, tag: str, css_class: str | None = None) -> Colum
     same_name = f"</?{_name(tag)}"
     # This stops at the next tag of the same name, unless that one opens a nested element.
     pattern = rf"(?s){_start_tag(tag, css_class)}{_up_to(same_name)}(?:<(?!/).*)?"
-
-    def take(seen: Column, part: Column) -> Column:
-        depth = seen.depth + F.when(part.startswith("</"), -1).otherwise(1)
-        html = F.concat_ws("", seen.html, F.when(depth > 0, part))
-        is_open = (seen.depth > 0) | seen.html.isNull()
-        return F.when(is_open, F.struct(depth.alias("depth"), html.alias("html"))).otherwise(seen)
-
     parts = _cut_at(F.regexp_extract(html, pattern, 0), same_name)
-    nothing = F.expr("struct(0 AS depth, string(NULL) AS html)")
-    return F.aggregate(parts, nothing, take).html
+    return F.call_function("aggregate", parts, F.expr(_NOTHING_TAKEN), F.expr(_TAKE_PART)).html
 
 
 def after_end_tag(html: ColumnOrName, tag: str) -> Column:

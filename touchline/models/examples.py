@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName, column
-from touchline.operators.skew import shuffle_partitions
+from touchline.operators.skew import task_count
 
 MAX_SHARD_ROWS = 100_000
 
@@ -107,9 +107,8 @@ def sharded(
     ``part`` is a whole number by which passes can tell examples apart, such as their split or
     season; without it, all are in part 0.
     """
-    spark = df.sparkSession
     shards = shard_count(rows)
-    partitions = min(shards, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    partitions = min(shards, task_count(df.sparkSession))
 
     sources = inputs.values() if isinstance(inputs, Mapping) else inputs
     values = map(column, [*sources, target, F.lit(0) if part is None else part])

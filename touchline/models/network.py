@@ -57,7 +57,8 @@ class Network:
         for layer, values in zip(self.layers[::-1], fed[::-1]):
             slopes.append(np.concatenate([slope @ values.mT, slope.sum(-1, keepdims=True)], -1))
             if values is not x:
-                slope = layer[..., :-1].mT @ slope
+                back = layer[..., :-1].mT
+                slope = back * slope if layer.shape[-2] == 1 else back @ slope
                 slope *= values > 0 if self.activation == "relu" else 1 - values**2
         return outputs, loss_sum, Network(self.inputs, tuple(slopes[::-1])).weights
 
@@ -106,7 +107,7 @@ def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, n
 
 def log_loss(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The loss of a single logit for labels 0 and 1."""
-    softplus = np.maximum(logits, 0) + np.log1p(np.exp(-np.abs(logits)))
+    softplus = np.maximum(logits, 0) + np.log(1 + np.exp(-np.abs(logits)))
     return (softplus - labels * logits).sum((-2, -1)), np.exp(logits - softplus) - labels
 
 

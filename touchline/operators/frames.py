@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from touchline.functions.columns import aliased, column
-from touchline.functions.dates import as_kickoff
 from touchline.functions.numbers import as_double, as_whole, finite
 from touchline.schemas import Schema, ddl
 
@@ -84,8 +83,6 @@ def _read_as(name: str, kind: str) -> Column:
             return as_double(text)
         case "int" | "bigint":
             return as_whole(text, kind)
-        case "timestamp_ntz":
-            return as_kickoff(text)
     return text.try_cast(kind)
 
 

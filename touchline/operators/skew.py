@@ -17,9 +17,10 @@ DEFAULT_MAX_GROUP_ROWS = 250_000
 # Stored size of a typical row.
 _BYTES_PER_ROW = 32
 
-# Parquet's usual row group, which Spark cannot share among tasks.
-ROW_GROUP_BYTES = 128 << 20
-_BLOCK_BITS = 10
+# What one task usually reads. It is also Parquet's usual row group, which cannot be shared out.
+SPLIT_BYTES = 128 << 20
+
+_BLOCK_ROWS = 1024
 
 # A group at the limit is expected to show this many rows when sizes are estimated.
 _PROBED_ROWS = 200
@@ -29,6 +30,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to use every core and to keep each one's share of a large table manageable."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task is asked to take; at least a pair."""
     return max(int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS))), 2)
@@ -53,14 +59,19 @@ def reusable(df: DataFrame, label: str) -> DataFrame:
 
 def spread(df: DataFrame, key: ColumnOrName) -> DataFrame:
     """Before costly work on each row, deal what may be a single split out to all cores by key."""
-    if df.isStreaming or _largest_source(df) <= ROW_GROUP_BYTES:
+    if df.isStreaming or _largest_source(df) <= SPLIT_BYTES:
         return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
     return df
 
 
 def spread_blocks(scan: DataFrame) -> DataFrame:
     """``spread`` for a Parquet scan without a unique key. Neighbouring rows stay together."""
-    return spread(scan, F.shiftright("_metadata.row_index", _BLOCK_BITS))
+    return spread(scan, F.floor(F.col("_metadata.row_index") / _BLOCK_ROWS))
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """Let each task read several splits, since every task's sketch must be merged in one place."""
+    return df.coalesce(task_count(df.sparkSession))
 
 
 def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -124,11 +135,16 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     A large table is first narrowed to the range of those keys, which a Parquet scan can skip by.
     """
     wanted = reusable(others.select(*keys).distinct(), "keys")
-    if not is_small(rows):
-        for key in keys:
-            least, most = (wanted.agg(bound(key)).scalar() for bound in (F.min, F.max))
-            rows = rows.where(F.col(key).between(least, most))
-    return rows.join(wanted, list(keys), "left_semi")
+    candidates = rows if is_small(rows) else _in_range_of(rows, wanted)
+    return candidates.join(wanted, list(keys), "left_semi")
+
+
+def _in_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    # The bounds travel as text, which no time zone can shift.
+    ranges = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
+    for (name, kind), bounds in zip(keys.dtypes, keys.agg(*ranges).first()):
+        rows = rows.where(F.col(name).between(*(F.lit(bound).cast(kind) for bound in bounds)))
+    return rows
 
 
 def with_group_aggregates(

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.running import with_row_index
 from touchline.operators.skew import clustered, is_small, spread_blocks
+from touchline.plans.features.table import FEATURES, read_features
 from touchline.plans.results.cleaning import read_matches
-from touchline.schemas import MATCH_KEY, TEAM_ROW
+from touchline.schemas import CHRONOLOGICAL, MATCH_KEY, TEAM_ROW
+from touchline.sources.processed_file import legacy_names, read_processed_file
 from touchline.sources.scratch import output_folder
 from touchline.sources.tables import read_table, save_csv, write_csv
 
@@ -47,12 +49,27 @@ def export_chronological(
     """Number all team rows by kickoff and write CSV files that hold them in name order."""
     details = ["match_date", "league", "team", "h_a", "scored", "missed", "pts"]
     rows = read_matches(spark, data_dir).select(*MATCH_KEY, *details)
-    numbered = with_row_index(rows, ["kickoff", "team_id"], "row_no")
+    numbered = with_row_index(rows, CHRONOLOGICAL, "row_no")
     table = numbered.select(*MATCH_KEY, "row_no", *details)
     write_csv(table.orderBy("row_no"), f"{output_folder(spark, output_dir)}/chronological")
     return table
 
 
+def export_processed_file(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the processed table for older notebooks: numbered by date, under the legacy names.
+
+    Returns what reading it back gives.
+    """
+    schema = {"row_no": "bigint", **FEATURES}
+    numbered = with_row_index(read_features(spark, data_dir), CHRONOLOGICAL, "row_no")
+    renamed = numbered.select(*schema).toDF(*legacy_names(schema).values())
+    path = f"{output_folder(spark, output_dir)}/processed.csv"
+    write_csv(renamed.orderBy("row_no"), path)
+    return read_processed_file(spark, path, schema)
+
+
 def roster_csv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from touchline.plans.features.table import read_features
 from touchline.plans.goals.inputs import HOLDOUT_START, with_time_split
 from touchline.plans.outcomes.presets import RECENT_FORM, SEASON_TOTALS
 from touchline.plans.results.cleaning import read_matches
-from touchline.schemas import MATCH_KEY
+from touchline.schemas import CHRONOLOGICAL, MATCH_KEY
 from touchline.sources.scratch import materialize, output_folder
 from touchline.sources.tables import save_report
 
@@ -102,7 +102,7 @@ def epoch_batches(
     if batch_size < 1 or epochs < 1:
         raise ValueError("batch size and epochs must be at least 1")
     keys = read_matches(spark, data_dir).select(*MATCH_KEY)
-    rows = with_time_split(with_row_index(keys, ["kickoff", "team_id"], "place"), holdout_start)
+    rows = with_time_split(with_row_index(keys, CHRONOLOGICAL, "place"), holdout_start)
     train_rows = rows.where("is_train").count()
 
     every_epoch = F.explode(F.sequence(F.lit(0), F.lit(epochs - 1)))

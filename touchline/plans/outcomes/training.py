@@ -34,8 +34,9 @@ from touchline.plans.outcomes.presets import PRESETS, RECENT_FORM, SEASON_TOTALS
 from touchline.plans.outcomes.scoring import PROBABILITIES, with_logits, with_probabilities
 from touchline.schemas import MATCH_KEY
 from touchline.sources.filesystem import Location
+from touchline.sources.processed_file import read_processed_file
 from touchline.sources.scratch import materialize, output_folder
-from touchline.sources.tables import read_csv, read_parquet, table_path
+from touchline.sources.tables import read_parquet, table_path
 
 CANDIDATE_RATES = (0.2, 0.5)
 PREDICTION_COLUMNS = [*MATCH_KEY, "label", "split", *PROBABILITIES, "predicted"]
@@ -109,9 +110,9 @@ def train_from_table(
 ) -> DataFrame:
     """Train, check and save a network from a saved processed table, and report on every epoch.
 
-    The table is read as CSV if its path ends in ``.csv``, and otherwise as Parquet.
+    A path that ends in ``.csv`` is read as CSV, also under the legacy names, and others as Parquet.
     """
-    read = read_csv if str(processed_table).endswith(".csv") else read_parquet
+    read = read_processed_file if str(processed_table).endswith(".csv") else read_parquet
     features = read(spark, processed_table, FEATURES)
     classifier, _ = train_classifier(features, preset, str(output_dir), seed)
     return small_table(spark, (list(epoch.values()) for epoch in classifier.epochs), EPOCH_REPORT)

@@ -25,19 +25,20 @@ def sightings(rosters: DataFrame) -> DataFrame:
     return seen.select("match_id", "team_id", as_match_day("date_text").alias("match_date"))
 
 
-def settled(seen: DataFrame) -> DataFrame:
-    """One row per match and team of some ``sightings``, with the match's earliest date."""
-
-    def with_earliest_date(rows: DataFrame, hot: bool) -> DataFrame:
-        dated = with_group_aggregates(rows, ["match_id"], {"earliest": F.min("match_date")}, hot)
-        return dated.select("match_id", "team_id", "earliest").distinct().toDF(*SIDE)
-
-    return per_group(reusable(seen, "sightings"), ["match_id"], with_earliest_date)
+def with_earliest_date(seen: DataFrame) -> DataFrame:
+    """Add to some ``sightings`` the ``earliest`` date that any of them gives the match."""
+    earliest = {"earliest": F.min("match_date")}
+    return per_group(
+        reusable(seen, "sightings"),
+        ["match_id"],
+        lambda rows, hot: with_group_aggregates(rows, ["match_id"], earliest, hot),
+    )
 
 
 def match_sides(rosters: DataFrame) -> DataFrame:
     """One row per match and team, with the ``match_date``. Team and date may be unknown."""
-    return settled(sightings(rosters))
+    dated = with_earliest_date(sightings(rosters))
+    return dated.select("match_id", "team_id", "earliest").distinct().toDF(*SIDE)
 
 
 def with_match_date(rows: DataFrame, rosters: DataFrame) -> DataFrame:

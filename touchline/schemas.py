@@ -4,8 +4,9 @@ from collections.abc import Mapping
 
 Schema = Mapping[str, str]
 
-# One team's side of one match.
+# One team's side of one match, and the order of all such rows in time.
 MATCH_KEY = ["team_id", "kickoff"]
+CHRONOLOGICAL = ["kickoff", "team_id"]
 
 # What the source publishes about a team's side of a match. "missed" means goals conceded.
 MATCH_FIGURES = {

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import aliased, column_name, value_named
+from touchline.functions.dates import as_kickoff
 from touchline.functions.numbers import as_whole
 from touchline.functions.payloads import json_items, json_members, opens_with
 from touchline.operators.frames import conform, flatten_structs, latest
@@ -84,8 +85,8 @@ def history_entries(parsed: DataFrame) -> DataFrame:
         fields[name] = F.from_json(value_named(names, cells, name), "att string, def string")
     fields["entry_no"] = F.col("place") + 1
     texts = flatten_structs(entries.select(*page, "team_id", "title", *aliased(fields)))
-    sources = {"page_season": "season", "team": "title", "kickoff": "date"}
-    return conform(texts, HISTORY_ENTRY, sources)
+    dated = texts.withColumn("kickoff", as_kickoff("date"))
+    return conform(dated, HISTORY_ENTRY, {"page_season": "season", "team": "title"})
 
 
 def player_records(parsed: DataFrame) -> DataFrame:

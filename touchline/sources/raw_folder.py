@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import aliased, column_name, value_named
+from touchline.functions.dates import as_kickoff
 from touchline.operators.frames import conform
-from touchline.operators.skew import ROW_GROUP_BYTES, spread
+from touchline.operators.skew import spread
 from touchline.schemas import MATCH_FIGURES, ROSTERS, TEAM_ROW, ddl
 from touchline.sources.filesystem import Location
 from touchline.sources.match_pages import ROSTER_SOURCES
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import CSV_DIALECT, source_file
+from touchline.sources.tables import CSV_DIALECT, read_csv_by_header, source_file
 
 ROSTER_FILE = "Rosters/rosters.csv"
 TEAM_FILE_ROW = {"file_path": "string", "line_index": "bigint", **TEAM_ROW}
@@ -77,7 +78,7 @@ def _team_rows(lines: DataFrame) -> DataFrame:
     names, cells = F.col("names"), F.col("cells")
     named = {name: value_named(names, cells, name) for name in ["line_index", *DECLARED_NAMES]}
     texts = lines.select("file_path", *aliased(_file_identity() | named))
-    return conform(texts, TEAM_FILE_ROW, {"kickoff": "date"})
+    return conform(texts.withColumn("kickoff", as_kickoff("date")), TEAM_FILE_ROW)
 
 
 def _with_lines(files: DataFrame) -> DataFrame:
@@ -142,17 +143,8 @@ def read_team_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_roster_file(spark: SparkSession, root: str) -> DataFrame:
-    """The folder's rosters in their declared types, with columns found by header name.
-
-    Spark cannot split a file whose cells may hold line breaks. Large files are therefore checked
-    for such cells, and read in splits if they have none.
-    """
-    file = Location(spark, f"{root}/{ROSTER_FILE}")
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    is_large = file.size() > file.file_count() * ROW_GROUP_BYTES
-    in_splits = is_large and spark.read.text(file.path).where(leaves_quote_open).isEmpty()
-    reader = spark.read.options(**CSV_DIALECT, multiLine=not in_splits, enforceSchema=False)
-    return conform(reader.csv(file.path), ROSTERS, _ROSTER_FILE_SOURCES)
+    """The folder's rosters in their declared types, with columns found by header name."""
+    return read_csv_by_header(spark, f"{root}/{ROSTER_FILE}", ROSTERS, _ROSTER_FILE_SOURCES)
 
 
 def unpack_files(files: DataFrame, root: str) -> None:

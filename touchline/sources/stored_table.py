@@ -38,7 +38,7 @@ class StoredTable:
     borrowed: DataFrame | None = None
 
     def exists(self) -> bool:
-        return bool(self._folder.data_names()) or (self._folder / "_SUCCESS").exists()
+        return (self._folder / "_SUCCESS").exists() or bool(self._folder.data_names())
 
     def read(self) -> DataFrame:
         """The rows as they stand now."""

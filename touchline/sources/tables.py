@@ -2,12 +2,14 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.frames import only_finite
+from touchline.functions.columns import column
+from touchline.operators.frames import conform, only_finite
+from touchline.operators.skew import SPLIT_BYTES
 from touchline.schemas import TABLES, Schema, ddl
 from touchline.sources.filesystem import Location
 
@@ -46,7 +48,10 @@ def save_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite a CSV table. Nulls, empty text and non-finite numbers all become empty cells."""
-    _overwriting(only_finite(df), partition_by).options(**CSV_DIALECT, emptyValue="").csv(str(path))
+    # Unlike the writer's format, a cast shows a fraction of a second only where there is one.
+    times = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
+    cells = only_finite(df).withColumns({name: column(name).cast("string") for name in times})
+    _overwriting(cells, partition_by).options(**CSV_DIALECT, emptyValue="").csv(str(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -57,6 +62,24 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return reader.csv(str(path)).select(*schema)
 
 
+def read_csv_by_header(
+    spark: SparkSession, path: str, schema: Schema, sources: Mapping[str, str]
+) -> DataFrame:
+    """A CSV table from any tool, whose columns are found by name and then made to ``conform``.
+
+    Spark cannot split a file whose cells may hold line breaks. Large files are therefore checked
+    for such cells, and read in splits if they have none.
+    """
+    files = Location(spark, path)
+    count = files.file_count()
+    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    are_large = files.size() > count * SPLIT_BYTES
+    in_splits = are_large and spark.read.text(files.path).where(leaves_quote_open).isEmpty()
+    # Several files must all have the same header. Spark's check of that fails on an unnamed column.
+    reader = spark.read.options(**CSV_DIALECT, multiLine=not in_splits, enforceSchema=count == 1)
+    return conform(reader.csv(files.path), schema, sources)
+
+
 def save_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a CSV table and return what reading it back gives."""
     write_csv(df, path, partition_by)

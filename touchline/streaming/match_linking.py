@@ -8,9 +8,9 @@ from touchline.functions.dates import season_of
 from touchline.operators.frames import stack
 from touchline.operators.skew import reusable
 from touchline.plans.features.linking import with_match_id
-from touchline.plans.rosters.matches import SIDE, SIGHTING, settled, sightings
+from touchline.plans.rosters.matches import SIDE, SIGHTING, sightings, with_earliest_date
 from touchline.schemas import MATCH_KEY
-from touchline.sources.scratch import materialize, output_folder
+from touchline.sources.scratch import output_folder
 from touchline.streaming.keyed_table import KeyedTable
 from touchline.streaming.runner import replay, start
 
@@ -26,9 +26,9 @@ def links_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def _judged(seen: DataFrame) -> DataFrame:
     """Every day that some sightings give a match and team, and whether it ``holds``."""
-    claims = reusable(seen, "claims")
-    flagged = stack(claims, settled(claims).withColumn("holds", F.lit(True)))
-    return flagged.groupBy(*SIDE).agg(F.bool_or(F.isnotnull("holds")).alias("holds"))
+    days = F.explode(F.array_distinct(F.array("match_date", "earliest")))
+    claims = with_earliest_date(seen).withColumn("match_date", days)
+    return claims.withColumn("holds", F.col("match_date") == F.col("earliest"))
 
 
 def start_match_linking(
@@ -49,7 +49,7 @@ def start_match_linking(
 
     def apply(batch: DataFrame) -> None:
         new_results = results.upsert(batch.where("row_id IS NOT NULL"))
-        seen = materialize(sightings(batch.where("match_id IS NOT NULL")), "sightings")
+        seen = reusable(sightings(batch.where("match_id IS NOT NULL")), "sightings")
         known = sides.read_matching(seen, ["match_id"]).select(*SIDE)
         days = stack(new_results, sides.upsert(_judged(stack(known, seen))))
         matches, candidates = (table.read_matching(days, _TEAM_DAY) for table in (results, sides))

@@ -40,7 +40,7 @@ def replay(
     columns = list(columns or TABLES[table])
     source = Location(spark, table_path(source_dir, table))
     arrivals = Location(spark, f"{folder}/arrivals/{table}")
-    if arrivals.exists() or len(source.data_names()) < batches:
+    if arrivals.exists() or source.file_count() <= batches:
         if not (arrivals / "_SUCCESS").exists():
             rows = read_table(spark, source_dir, table).select(columns)
             writer = rows.write.option("maxRecordsPerFile", rows.count() // batches + 1)
