@@ -46,6 +46,11 @@ def test_a_result_is_saved_and_shown(spark, run, odd_data, tmp_path, capsys):
     assert "n_points" in capsys.readouterr().out
 
 
+def test_a_result_is_never_saved_over_an_existing_path(run, odd_data):
+    with pytest.raises(SystemExit, match="already exists"):
+        run("recent_points", odd_data, "--save", odd_data)
+
+
 def test_a_processed_csv_table_can_be_trained_from(run, odd_data, tmp_path):
     processed = tmp_path / "processed.csv"
     run("build_match_features", odd_data, "--save", processed, "--csv")

@@ -45,7 +45,7 @@ def test_a_folder_with_the_sources_own_column_names_is_processed(spark, tmp_path
         "Rosters/rosters.csv": rosters,
     }
     root = write_files(tmp_path / "raw data+1", files)
-    processed = process_folder(spark, root, str(tmp_path / "processed.csv"), leagues=["La liga"])
+    processed = process_folder(spark, root, tmp_path, leagues=["La liga"])
     columns = ["team", "kickoff", "match_id", "avg_xg_season", "season_points_adv"]
     assert values(processed, *columns) == [
         ("Other", week(1), 81, 0.0, 3.0),

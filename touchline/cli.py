@@ -13,6 +13,7 @@ from touchline.plans.files.imports import process_folder
 from touchline.plans.outcomes.presets import Preset, load_preset
 from touchline.plans.outcomes.training import train_from_table
 from touchline.session import get_session
+from touchline.sources.filesystem import Location
 from touchline.sources.tables import save_csv, save_parquet
 
 SHOWN_ROWS = 20
@@ -36,7 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
         command.add_argument("--master", help="Spark master, unless spark-submit names one")
-        command.add_argument("--save", metavar="PATH", help="overwrite PATH with the result")
+        command.add_argument("--save", metavar="PATH", help="write the result to this new path")
         command.add_argument("--csv", action="store_true", help="save as CSV, not Parquet")
     return parser
 
@@ -66,7 +67,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
 
-    result = commands()[name](get_session(master), **arguments)
+    spark = get_session(master)
+    if path is not None and Location(spark, path).exists():
+        raise SystemExit(f"{path} already exists")
+    result = commands()[name](spark, **arguments)
     if path is not None:
         result = save_csv(result, path) if as_csv else save_parquet(result, path)
     result.show(SHOWN_ROWS)

@@ -14,8 +14,8 @@ from touchline.sources.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.touchline.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
-# Stored size of a typical row.
-_BYTES_PER_ROW = 32
+# Stored size of a typical value, after Parquet's encoding and compression.
+_BYTES_PER_CELL = 2
 
 # What one task usually reads. It is also Parquet's usual row group, which cannot be shared out.
 SPLIT_BYTES = 128 << 20
@@ -40,16 +40,17 @@ def max_group_rows(spark: SparkSession) -> int:
     return max(int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS))), 2)
 
 
-def _largest_source(df: DataFrame) -> int:
-    """Stored bytes of the largest table that ``df`` reads. One of unknown size counts as huge."""
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return max(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+def _sources(df: DataFrame) -> list[tuple[int, int]]:
+    """Stored bytes and number of columns of each table that ``df`` reads. Unknown size is huge."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    tables = map(leaves.apply, range(leaves.size()))
+    return [(table.stats().sizeInBytes(), table.output().size()) for table in tables]
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether every table that ``df`` reads is no larger than one group may be."""
-    limit = max_group_rows(df.sparkSession) * _BYTES_PER_ROW
-    return not df.isStreaming and _largest_source(df) <= limit
+    """Whether every table that ``df`` reads has, by its size, no more rows than a group may."""
+    per_column = max_group_rows(df.sparkSession) * _BYTES_PER_CELL
+    return not df.isStreaming and all(size <= width * per_column for size, width in _sources(df))
 
 
 def reusable(df: DataFrame, label: str) -> DataFrame:
@@ -59,7 +60,7 @@ def reusable(df: DataFrame, label: str) -> DataFrame:
 
 def spread(df: DataFrame, key: ColumnOrName) -> DataFrame:
     """Before costly work on each row, deal what may be a single split out to all cores by key."""
-    if df.isStreaming or _largest_source(df) <= SPLIT_BYTES:
+    if df.isStreaming or all(size <= SPLIT_BYTES for size, _ in _sources(df)):
         return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
     return df
 
@@ -152,6 +153,7 @@ def with_group_aggregates(
 ) -> DataFrame:
     """Add to every row some aggregates of its group, whose keys must not be null."""
     if hot:
-        return join_lookup(df, df.groupBy(*by).agg(*aliased(aggregates)), by)
+        rows = reusable(df, "hot-groups")
+        return join_lookup(rows, rows.groupBy(*by).agg(*aliased(aggregates)), by)
     group = Window.partitionBy(*by)
     return df.withColumns({name: value.over(group) for name, value in aggregates.items()})

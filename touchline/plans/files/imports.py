@@ -9,6 +9,7 @@ from touchline.operators.frames import only_finite, stack, within
 from touchline.operators.skew import reusable, spread_blocks
 from touchline.plans.features.table import match_features
 from touchline.plans.results.cleaning import with_calendar
+from touchline.plans.rosters.matches import SIGHTING
 from touchline.schemas import TEAM_ROW
 from touchline.sources import raw_folder
 from touchline.sources.league_pages import history_entries, team_pages
@@ -17,15 +18,18 @@ from touchline.sources.tables import read_table, save_csv, write_csv
 
 
 def process_folder(
-    spark: SparkSession, raw_dir: str, output_path: str, leagues: Collection[str] | None = None
+    spark: SparkSession, raw_dir: str, output_dir: str, leagues: Collection[str] | None = None
 ) -> DataFrame:
-    """Turn a raw folder of CSV files into the processed table, and overwrite that as CSV.
+    """Turn a raw folder of CSV files into the processed table, and overwrite ``processed.csv``.
 
     Of lines that repeat a team and kickoff, the last one of the last file by name counts.
     """
     lines = within(raw_folder.read_team_folder(spark, raw_dir), league=leagues)
+    rosters = raw_folder.read_roster_file(spark, raw_dir).select(*SIGHTING).distinct()
+    # Parsing text is the costly part, so large inputs are parsed only once.
     loads = reusable(lines, "team-lines").withColumn("row_id", F.struct("file_path", "line_index"))
-    return save_csv(match_features(loads, raw_folder.read_roster_file(spark, raw_dir)), output_path)
+    features = match_features(loads, reusable(rosters, "sightings"))
+    return save_csv(features, f"{output_dir}/processed.csv")
 
 
 def _unpacked_team_files(spark: SparkSession, folder: str) -> str:
@@ -46,7 +50,7 @@ def process_raw_folder(
     raw_dir = _unpacked_team_files(spark, data_dir)
     rosters = spread_blocks(read_table(spark, data_dir, "rosters"))
     write_csv(rosters, f"{raw_dir}/{raw_folder.ROSTER_FILE}")
-    return process_folder(spark, raw_dir, f"{output_folder(spark, output_dir)}/processed.csv")
+    return process_folder(spark, raw_dir, output_folder(spark, output_dir))
 
 
 def team_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,23 +82,32 @@ def train_classifier(
 def _train_and_predict(
     spark: SparkSession, folder: str, preset: Preset, output_dir: str | None, seed: int
 ) -> DataFrame:
-    features = read_features(spark, folder, [*MATCH_KEY, "h_a", "pts", *preset.features])
+    columns = [*MATCH_KEY, "league", "season", "h_a", "pts", *preset.features, *preset.categories]
+    features = read_features(spark, folder, columns, preset.seasons)
     _, predictions = train_classifier(features, preset, output_folder(spark, output_dir), seed)
     return predictions
 
 
 def train_form_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    preset: Preset = RECENT_FORM,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train, check and save the network on both teams' recent form, and return its predictions."""
-    return _train_and_predict(spark, data_dir, RECENT_FORM, output_dir, seed)
+    return _train_and_predict(spark, data_dir, preset, output_dir, seed)
 
 
 def train_totals_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    preset: Preset = SEASON_TOTALS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train, check and save the network on both teams' season totals, and return predictions."""
-    return _train_and_predict(spark, data_dir, SEASON_TOTALS, output_dir, seed)
+    return _train_and_predict(spark, data_dir, preset, output_dir, seed)
 
 
 def train_from_table(

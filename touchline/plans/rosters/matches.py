@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import as_match_day, season_of
 from touchline.operators.frames import last_rows, latest, only_finite
-from touchline.operators.skew import join_lookup, per_group, reusable, with_group_aggregates
+from touchline.operators.skew import join_lookup, per_group, with_group_aggregates
 from touchline.schemas import ROSTERS
 from touchline.sources.tables import read_table
 
@@ -25,19 +25,18 @@ def sightings(rosters: DataFrame) -> DataFrame:
     return seen.select("match_id", "team_id", as_match_day("date_text").alias("match_date"))
 
 
-def with_earliest_date(seen: DataFrame) -> DataFrame:
+def with_earliest_date(seen: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Add to some ``sightings`` the ``earliest`` date that any of them gives the match."""
-    earliest = {"earliest": F.min("match_date")}
-    return per_group(
-        reusable(seen, "sightings"),
-        ["match_id"],
-        lambda rows, hot: with_group_aggregates(rows, ["match_id"], earliest, hot),
-    )
+
+    def dated(rows: DataFrame, hot: bool) -> DataFrame:
+        return with_group_aggregates(rows, ["match_id"], {"earliest": F.min("match_date")}, hot)
+
+    return per_group(seen, ["match_id"], dated, sized_by)
 
 
 def match_sides(rosters: DataFrame) -> DataFrame:
     """One row per match and team, with the ``match_date``. Team and date may be unknown."""
-    dated = with_earliest_date(sightings(rosters))
+    dated = with_earliest_date(sightings(rosters), sized_by=rosters)
     return dated.select("match_id", "team_id", "earliest").distinct().toDF(*SIDE)
 
 

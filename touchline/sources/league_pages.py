@@ -114,11 +114,14 @@ def player_fields(parsed: DataFrame) -> DataFrame:
 
 
 def _flatten_payloads(payloads: pa.Array) -> pa.Array:
-    pages = [
-        [dict(_leaves(item)) if isinstance(item, dict) else None for item in json.loads(payload)]
-        for payload in payloads.to_pylist()
-    ]
-    return pa.array(pages, pa.list_(pa.map_(pa.string(), pa.string())))
+    """Only one page at a time is held as Python objects, which are many times its size."""
+
+    def page(payload: str) -> pa.Array:
+        items = json.loads(payload)
+        records = [dict(_leaves(item)) if isinstance(item, dict) else None for item in items]
+        return pa.array([records], pa.list_(pa.map_(pa.string(), pa.string())))
+
+    return pa.concat_arrays([page(payload.as_py()) for payload in payloads])
 
 
 def _leaves(record: dict, prefix: str = "") -> Iterator[tuple[bytes, bytes | None]]:
