@@ -5,11 +5,15 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import EVERYTHING_HOT, settings
 from touchline.catalog import jobs
-from touchline.operators.skew import matching
+from touchline.functions.dates import season_of
+from touchline.operators.skew import MAX_GROUP_ROWS_SETTING, matching
+from touchline.plans.features.linking import with_match_id
 from touchline.plans.features.table import read_features
+from touchline.plans.rosters.matches import with_match_date
 from touchline.sources.tables import read_table
 
 
@@ -21,6 +25,25 @@ def plan_of(spark, build) -> str:
     return text.getvalue()
 
 
+def is_split_by_adaptive_execution(spark, build) -> bool:
+    """Whether a join shares a hot key among tasks, with all sizes scaled down to the test's."""
+    scaled_down = {
+        MAX_GROUP_ROWS_SETTING: 10,
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+
+    def executed():
+        df = build().agg(F.max(F.hash("*")))
+        df.collect()
+        return df
+
+    with settings(spark, scaled_down):
+        return "skew=true" in plan_of(spark, executed)
+
+
 def shuffle_keys(plan: str) -> list[list[str]]:
     exchanges = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
     return [re.findall(r"(\w+)#", keys) for keys in exchanges]
@@ -46,6 +69,28 @@ def test_the_range_of_some_keys_reaches_the_scan_of_a_large_table(spark, data):
     assert "GreaterThanOrEqual(match_id,300), LessThanOrEqual(match_id,309)" in plan
 
 
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third have ``key`` 0, each with a day."""
+    return spark.range(0, 90_000, numPartitions=6).selectExpr(
+        "xxhash64(id) AS id",
+        "if(id % 3 = 0, 0, id DIV 30) AS key",
+        "date_add(DATE '2020-08-01', int(id % 300)) AS day",
+    )
+
+
+def test_a_hot_team_is_shared_out_when_match_ids_are_attached(spark, skewed):
+    matches = skewed.toDF("id", "team_id", "match_date")
+    matches = matches.withColumn("season", season_of("match_date"))
+    sides = skewed.toDF("match_id", "team_id", "match_date")
+    assert is_split_by_adaptive_execution(spark, lambda: with_match_id(matches, sides))
+
+
+def test_a_hot_match_is_shared_out_when_dates_are_attached(spark, skewed):
+    rosters = skewed.selectExpr("id", "key AS match_id", "string(day) AS date_text")
+    assert is_split_by_adaptive_execution(spark, lambda: with_match_date(rosters, rosters))
+
+
 def test_versions_are_reduced_before_the_shuffle_and_unused_columns_are_not_read(spark, data):
     plan = plan_of(spark, lambda: jobs()["swap_perspective"](spark, data))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

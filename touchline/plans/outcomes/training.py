@@ -162,7 +162,8 @@ def select_outcome_preset(
     split = split_examples(read_examples(spark, data_dir, columns), train_validation_test, seed)
     candidates = fit_classifiers(split, presets, seed)
     chosen = max(candidates, key=lambda candidate: candidate.accuracy["validation"] or 0)
-    publish(spark, chosen, output_folder(spark, output_dir))
+    if split.sizes["train"]:
+        publish(spark, chosen, output_folder(spark, output_dir))
     rows = [
         (
             number,
