@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -17,8 +18,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.default.parallelism": "3",
     }
-    # As on a cluster, a task that fails is tried again.
-    session = get_session("local[*, 2]", settings)
+    # As on a cluster, a task that fails is tried again, and workers do not start in the checkout.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = get_session("local[*, 2]", settings)
     context = session.sparkContext
     context.setLogLevel("OFF")
     if not context.getCheckpointDir():

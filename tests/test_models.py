@@ -99,6 +99,25 @@ def test_full_batch_descent_equals_one_step_at_a_time(spark, monkeypatch, window
     assert_allclose(trained.network.weights, model.weights, atol=1e-8, rtol=0)
 
 
+def test_an_example_held_on_a_kink_costs_few_passes(spark, monkeypatch):
+    # Descent pulls the first example's unit to 0 from either side, so it keeps flipping.
+    x, y = np.array([[1.0, 1.0], [0.0, 1.0], [0.0, 0.0]]), np.array([0.0, 1.0])
+    start = model = network.Network(INPUTS, (np.array([[0.0, 1, 0, 0]]), np.array([[1.0, 0]])))
+    is_on = []
+    for _ in range(200):
+        is_on.append(model.layers[0][0, [0, -1]].sum() > 0)
+        gradient = model.gradient(x, y, network.log_loss)[2]
+        model = model.with_weights(model.weights - 0.01 * gradient / 2)
+    assert np.count_nonzero(np.diff(is_on)) > 100
+
+    passes, measure = [], fullbatch._measure
+    monkeypatch.setattr(fullbatch, "_measure", lambda *a: passes.append(a) or measure(*a))
+    with shards(frame(spark, y, x)) as cached:
+        trained = fullbatch.descend(cached, start, network.log_loss, 0.01, 200)
+    assert_allclose(trained.network.weights, model.weights, atol=1e-9)
+    assert len(passes) < 5
+
+
 def test_an_epoch_of_one_batch_per_shard_is_an_exact_gradient_step(spark):
     start = network.glorot_start(INPUTS, [4, 3], seed=3)
     outputs, loss, gradient = start.gradient(X, CLASSES, network.cross_entropy)

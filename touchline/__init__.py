@@ -6,5 +6,6 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# Task code travels with the task, so executors do not need the package installed.
+# Task code travels with the task, so executors do not need the package installed. It must keep to
+# plain functions and classes, not cached ones, and return only built-in, NumPy or Arrow values.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

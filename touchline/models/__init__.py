@@ -1,5 +1,5 @@
 """Models and their distributed training.
 
-Examples stay on the executors throughout. Each pass over them returns sums whose size depends on
+The examples are cached on the executors. What a pass over them returns has a size that depends on
 the model alone, never on the number of examples.
 """

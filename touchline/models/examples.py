@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -28,6 +28,11 @@ _SMALL_SHARD_ROWS = 4_000
 _FAN_IN = 64
 
 Sums = Sequence[np.ndarray | float]
+Combine = Callable[[Sums, Sums], Sums]
+
+
+def add_sums(left: Sums, right: Sums) -> Sums:
+    return [a + b for a, b in zip(left, right, strict=True)]
 
 
 @dataclass(frozen=True)
@@ -66,22 +71,23 @@ class Examples:
     def rows_per_task(self) -> float:
         return self.rows / self.partitions
 
-    def total(self, measure: Callable[[Shard], Sums]) -> Sums:
-        """Run one pass: apply a function to every shard and add up its results item by item."""
+    def total(self, measure: Callable[[Shard], Sums], combine: Combine = add_sums) -> Sums:
+        """Run one pass: apply a function to every shard and combine its results pair by pair."""
         height = len(self.inputs) + 2
 
         def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = (block for batch in batches for block in zip(*batch.columns))
-            return _summed(measure(_unpacked(*block, height)) for block in blocks)
+            return _combined((measure(_unpacked(*block, height)) for block in blocks), combine)
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _summed(pickle.loads(sums.as_py()) for batch in batches for sums in batch[0])
+            results = (pickle.loads(sums.as_py()) for batch in batches for sums in batch[0])
+            return _combined(results, combine)
 
         partial, count = self.blocks.mapInArrow(measure_blocks, "sums binary"), self.partitions
         while count > _FAN_IN:
             count = math.ceil(count / _FAN_IN)
             partial = partial.repartition(count).mapInArrow(merge, "sums binary")
-        return reduce(_add, (pickle.loads(row.sums) for row in partial.collect()))
+        return reduce(combine, (pickle.loads(row.sums) for row in partial.collect()))
 
 
 def shard_count(rows: int) -> int:
@@ -139,11 +145,6 @@ def _unpacked(number: pa.Scalar, block: pa.Scalar, height: int) -> Shard:
     return Shard(number.as_py(), matrix[:-2], matrix[-2], matrix[-1])
 
 
-def _add(left: Sums, right: Sums) -> Sums:
-    return [a + b for a, b in zip(left, right, strict=True)]
-
-
-def _summed(results: Iterable[Sums]) -> Iterator[pa.RecordBatch]:
-    results = iter(results)
+def _combined(results: Iterator[Sums], combine: Combine) -> Iterator[pa.RecordBatch]:
     if (first := next(results, None)) is not None:
-        yield pa.record_batch({"sums": [pickle.dumps(list(reduce(_add, results, first)))]})
+        yield pa.record_batch({"sums": [pickle.dumps(list(reduce(combine, results, first)))]})

@@ -4,14 +4,14 @@ Step t needs the weights that step t - 1 leaves, so the plain method costs one S
 Here a pass computes the exact gradient at a guess of each of the next steps' weights. Adding those
 gradients up gives better guesses, and steps are accepted for as long as their guess was right
 (Picard iteration on a sliding window: Shih et al. 2023). The first guess is always right, so every
-pass advances, and the result is that of the plain method.
+pass advances, and the result is that of the plain method however the guesses are made.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from touchline.models.examples import Examples, Shard, Sums
+from touchline.models.examples import Examples, Shard, Sums, add_sums
 from touchline.models.network import Loss, Network
 
 # A guess counts as right if no weight is further than this from where the earlier steps lead.
@@ -25,6 +25,10 @@ _MAX_WINDOW = 256
 # Few enough examples for a step's intermediate values to stay in the processor's cache.
 _ROWS_AT_ONCE = 8_192
 
+# Descent can hold an example on the kink of a ReLU, where it switches a unit on and off from step
+# to step. No trend foresees that, so guesses follow this many of the nearest examples exactly.
+_BORDERLINE_EXAMPLES = 32
+
 
 @dataclass(frozen=True)
 class Trajectory:
@@ -34,12 +38,43 @@ class Trajectory:
     costs: list[float]
 
 
-def mean_gradients(
-    examples: Examples, network: Network, loss: Loss, candidates: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean loss over all examples and its gradient, at each row of candidate weights."""
+def mean_gradient(examples: Examples, network: Network, loss: Loss) -> np.ndarray:
+    """The gradient of the mean loss over all examples."""
+    rows, _, (gradient,), _ = _measure(examples, network, loss, network.weights[None])
+    return gradient / rows
+
+
+def descend(
+    examples: Examples, network: Network, loss: Loss, rate: float, steps: int
+) -> Trajectory:
+    """Take gradient steps that each cover all examples and update all weights together."""
+    window = int(np.clip(_EXAMPLE_STEPS_PER_TASK / examples.rows_per_task, 1, _MAX_WINDOW))
+    guesses, costs = np.tile(network.weights, (window, 1)), []
+
+    def gradient_of(borderline: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return network.with_weights(weights).gradient(borderline[1:-1], borderline[-1], loss)[2]
+
+    while len(costs) < steps:
+        guesses = guesses[: steps - len(costs)]
+        rows, losses, gradients, borderline = _measure(examples, network, loss, guesses)
+        reached = guesses[0] - rate * np.cumsum(gradients / rows, axis=0)
+        is_right = np.abs(reached[:-1] - guesses[1:]).max(axis=1) <= GUESS_TOLERANCE
+        accepted = 1 + int(np.cumprod(is_right).sum())
+        costs += (losses[:accepted] / rows).tolist()
+
+        steady = gradients - gradient_of(borderline, guesses)
+        path = [reached[accepted - 1]]
+        for expected in (*steady[accepted:], *_continued(steady, accepted - 1)):
+            path.append(path[-1] - rate * (expected + gradient_of(borderline, path[-1])) / rows)
+        guesses = np.array(path)
+    return Trajectory(network.with_weights(guesses[0]), costs)
+
+
+def _measure(examples: Examples, network: Network, loss: Loss, candidates: np.ndarray) -> Sums:
+    """One pass: the examples' number, loss and gradient sums per candidate, and borderline ones."""
     if network.inputs != examples.inputs:
         raise ValueError(f"the network takes {network.inputs}, not {examples.inputs}")
+    first_layer = network.with_weights(candidates[0]).layers[0]
 
     def measure(shard: Shard) -> Sums:
         losses, gradients = np.zeros(len(candidates)), np.zeros_like(candidates)
@@ -49,33 +84,18 @@ def mean_gradients(
                 _, loss_sum, gradient = network.with_weights(weights).gradient(some.x, some.y, loss)
                 losses[place] += loss_sum
                 gradients[place] += gradient
-        return len(shard), losses, gradients
+        distance = np.abs(first_layer[:, :-1] @ shard.x + first_layer[:, -1:]).min(axis=0)
+        return len(shard), losses, gradients, _nearest(np.vstack([distance, shard.x, shard.y]))
 
-    rows, losses, gradients = examples.total(measure)
-    return losses / rows, gradients / rows
+    def combine(left: Sums, right: Sums) -> Sums:
+        return *add_sums(left[:-1], right[:-1]), _nearest(np.hstack([left[-1], right[-1]]))
 
+    return examples.total(measure, combine)
 
-def descend(
-    examples: Examples, network: Network, loss: Loss, rate: float, steps: int
-) -> Trajectory:
-    """Take gradient steps that each cover all examples and update all weights together."""
-    window = int(np.clip(_EXAMPLE_STEPS_PER_TASK / examples.rows_per_task, 1, _MAX_WINDOW))
-
-    def path(start: np.ndarray, gradients: np.ndarray) -> np.ndarray:
-        return np.cumsum(np.vstack([start, -rate * gradients]), axis=0)
 
-    weights, costs = network.weights, []
-    expected = np.zeros((window, weights.size))
-    while len(costs) < steps:
-        guesses = path(weights, expected[: steps - len(costs)])[:-1]
-        losses, gradients = mean_gradients(examples, network, loss, guesses)
-        reached = path(weights, gradients)
-        is_right = np.abs(reached[1:-1] - guesses[1:]).max(axis=1) <= GUESS_TOLERANCE
-        accepted = 1 + int(np.cumprod(is_right).sum())
-        weights = reached[accepted]
-        costs += losses[:accepted].tolist()
-        expected = np.vstack([gradients[accepted:], _continued(gradients, accepted)])
-    return Trajectory(network.with_weights(weights), costs)
+def _nearest(examples: np.ndarray) -> np.ndarray:
+    """The borderline ones of some examples, each a column of distance, inputs and target."""
+    return examples[:, examples[0].argsort()[:_BORDERLINE_EXAMPLES]]
 
 
 def _continued(gradients: np.ndarray, steps: int) -> np.ndarray:

@@ -15,9 +15,11 @@ from touchline.models.network import Loss, Network
 
 TRAINING_PART = 0
 
-# Shards are averaged after every epoch, unless that would be after only a few steps.
+# Shards are averaged after every epoch, unless that would be after only a few steps. Even then a
+# pass covers few epochs at first, while weights move fast, and later a share of those done so far.
 _STEPS_PER_PASS = 100
-_MAX_EPOCHS_PER_PASS = 5
+_EARLY_EPOCHS_PER_PASS = 5
+_LATER_SHARE_PER_PASS = 0.2
 
 
 @dataclass(frozen=True)
@@ -86,10 +88,8 @@ def train_epochs(examples: Examples, runs: Sequence[Run], epochs: int) -> Iterat
     Passes are made on demand, so the caller stops training by no longer asking.
     """
     steps_per_epoch = examples.rows_per_shard / max(run.batch_size for run in runs)
-    stride = int(np.clip(_STEPS_PER_PASS / steps_per_epoch, 1, _MAX_EPOCHS_PER_PASS))
     states = [run.optimizer.start(run.network.weights.size) for run in runs]
-    for first in range(0, epochs, stride):
-        numbers = range(first, min(first + stride, epochs))
+    for numbers in _epochs_by_pass(epochs, steps_per_epoch):
         records, states = _averaged_pass(examples, runs, states, numbers)
         for rows in zip(*records):
             results = [
@@ -100,6 +100,15 @@ def train_epochs(examples: Examples, runs: Sequence[Run], epochs: int) -> Iterat
         runs = [replace(run, network=result.network) for run, result in zip(runs, results)]
 
 
+def _epochs_by_pass(epochs: int, steps_per_epoch: float) -> Iterator[range]:
+    done = 0
+    while done < epochs:
+        most = max(_EARLY_EPOCHS_PER_PASS, done * _LATER_SHARE_PER_PASS)
+        stride = int(np.clip(_STEPS_PER_PASS / steps_per_epoch, 1, most))
+        yield range(done, min(done + stride, epochs))
+        done += stride
+
+
 def _averaged_pass(
     examples: Examples, runs: Sequence[Run], states: Sequence[np.ndarray], epochs: range
 ) -> tuple[list[np.ndarray], list[np.ndarray]]:

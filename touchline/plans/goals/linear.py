@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import ColumnOrName
+from touchline.functions.columns import ColumnOrName, column
+from touchline.functions.scores import weighted_sum
 from touchline.models.least_squares import LinearFit, fit_linear, fit_linear_by
 from touchline.operators.skew import reusable
 from touchline.plans.goals.inputs import (
@@ -25,7 +26,9 @@ MIN_LEAGUE_ROWS = 30
 
 
 def _prediction(fit: LinearFit | None, inputs: Sequence[ColumnOrName]) -> Column:
-    return F.lit(None).cast("double") if fit is None else fit.prediction(inputs)
+    if fit is None:
+        return F.lit(None).cast("double")
+    return weighted_sum(map(column, inputs), fit.coefficients, fit.intercept)
 
 
 def fit_linear_goals(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions import scores
 from touchline.functions.football import side_flags
 from touchline.models.examples import Examples, sharded
-from touchline.models.fullbatch import descend, mean_gradients
+from touchline.models.fullbatch import descend, mean_gradient
 from touchline.models.network import Network, log_loss
 from touchline.models.weights import (
     load_network,
@@ -90,7 +90,7 @@ def tanh_network_step(spark: SparkSession, data_dir: str, rate: float = TANH_RAT
     with _win_examples(read_matches(spark, data_dir), network) as examples:
         if examples is None:
             return small_table(spark, [(*place, None, None) for place in places], _WEIGHT_STEP)
-        _, (gradient,) = mean_gradients(examples, network, log_loss, network.weights[None])
+        gradient = mean_gradient(examples, network, log_loss)
 
     slopes = network.with_weights(gradient).layers
     steps = []
