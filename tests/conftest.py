@@ -13,14 +13,10 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.default.parallelism": "3",
-    }
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     # As on a cluster, a task that fails is tried again, and workers do not start in the checkout.
     with chdir(tmp_path_factory.mktemp("workers")):
-        session = get_session("local[*, 2]", settings)
+        session = get_session("local[8, 2]", settings)
     context = session.sparkContext
     context.setLogLevel("OFF")
     if not context.getCheckpointDir():
