@@ -56,8 +56,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     else:
         reading = {"type": _READERS.get(kind, kind)}
     option = "--" + parameter.name.replace("_", "-")
-    shown_default = getattr(parameter.default, "name", parameter.default)
-    command.add_argument(option, default=parameter.default, help=f"[{shown_default}]", **reading)
+    default = parameter.default
+    hint = None if default is None else f"default: {getattr(default, 'name', default)}"
+    command.add_argument(option, default=default, help=hint, **reading)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
