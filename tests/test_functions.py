@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import evaluate, settings
-from touchline.functions import dates, football, numbers, scores
+from touchline.functions import dates, match_terms, numbers, scores
 
 
 def check(spark, expression, cases: dict, kind="string"):
@@ -67,22 +67,22 @@ def test_whole_numbers_from_text_stay_exact(spark):
 
 
 def test_labels_cap_points_and_leave_unknown_ones_unknown(spark):
-    check(spark, football.outcome_label("x"), {0: 0, 1: 1, 3: 2, -1: None, None: None}, "int")
+    check(spark, match_terms.outcome_label("x"), {0: 0, 1: 1, 3: 2, -1: None, None: None}, "int")
 
 
 def test_a_margin_of_exactly_half_a_goal_is_a_draw(spark):
     cases = {0.51: "w", 0.5: "d", -0.5: "d", -0.51: "l", None: None}
-    check(spark, football.result_of_margin("x", F.lit(0)), cases, "double")
+    check(spark, match_terms.result_of_margin("x", F.lit(0)), cases, "double")
 
 
 def test_sides_are_matched_exactly(spark):
-    check(spark, football.side_flag("h", "x"), {"h": 1, "a": 0, "H": 0, " h": 0, None: 0})
-    check(spark, football.other_side("x"), {"h": "a", "a": "h", "H": "H", None: None})
+    check(spark, match_terms.side_flag("h", "x"), {"h": 1, "a": 0, "H": 0, " h": 0, None: 0})
+    check(spark, match_terms.other_side("x"), {"h": "a", "a": "h", "H": "H", None: None})
 
 
 def test_one_flank_letter_is_dropped_from_a_position(spark):
     cases = {"DR": "D", "AML": "AM", "DLR": "DL", "GK": "GK", "L": "", "dr": "dr", "R\n": "R\n"}
-    check(spark, football.base_position("x"), cases)
+    check(spark, match_terms.base_position("x"), cases)
 
 
 def test_softmax_survives_huge_logits_and_ties_go_to_the_lowest_class(spark):

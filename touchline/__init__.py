@@ -1,4 +1,4 @@
-"""Football match analytics on Spark: from stored web pages to features, models and forecasts."""
+"""Match analytics on Spark: from stored web pages to features, models and forecasts."""
 
 import sys
 

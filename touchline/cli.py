@@ -28,7 +28,7 @@ def commands() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="touchline", description="Football analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="touchline", description="Match analytics on Spark.")
     subparsers = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in commands().items():
         description = inspect.getdoc(job)

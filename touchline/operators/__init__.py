@@ -1 +1 @@
-"""DataFrame operators that take column names as arguments and know nothing about football."""
+"""DataFrame operators that take column names as arguments and know nothing about matches."""

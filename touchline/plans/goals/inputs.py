@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import local_time
-from touchline.functions.football import other_side
+from touchline.functions.match_terms import other_side
 from touchline.models.preprocessing import Preprocessor, fit_preprocessor
 from touchline.plans.results.cleaning import read_matches
 from touchline.schemas import MATCH_KEY

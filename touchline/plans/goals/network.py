@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.football import result_of_margin, side_flags
+from touchline.functions.match_terms import result_of_margin, side_flags
 from touchline.functions.scores import accuracy, mean_squared_error, r_squared
 from touchline.models.examples import sharded
 from touchline.models.minibatch import Adam, Epoch, Run, train_epochs

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import scores
-from touchline.functions.football import side_flags
+from touchline.functions.match_terms import side_flags
 from touchline.models.examples import Examples, sharded
 from touchline.models.fullbatch import descend, mean_gradient
 from touchline.models.network import Network, log_loss

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import aliased
-from touchline.functions.football import outcome_label, side_flags
+from touchline.functions.match_terms import outcome_label, side_flags
 from touchline.operators.frames import stack, within
 from touchline.operators.running import with_row_index
 from touchline.operators.sampling import (

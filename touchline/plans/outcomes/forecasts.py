@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import season_of
-from touchline.functions.football import SIDE_FLAGS
+from touchline.functions.match_terms import SIDE_FLAGS
 from touchline.models.network import Network
 from touchline.models.weights import load_network
 from touchline.operators.frames import empty_table, latest, stack

@@ -4,7 +4,7 @@ import tomllib
 from dataclasses import dataclass
 from pathlib import Path
 
-from touchline.functions.football import SIDE_FLAGS
+from touchline.functions.match_terms import SIDE_FLAGS
 from touchline.plans.features.history import FORM, TOTALS
 from touchline.plans.features.table import FEATURES
 

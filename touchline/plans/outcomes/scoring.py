@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.football import outcome_label, side_flags
+from touchline.functions.match_terms import outcome_label, side_flags
 from touchline.functions.scores import accuracy, arg_max, cross_entropy, softmax
 from touchline.models.network import Network
 from touchline.models.weights import BIAS, load_network, with_outputs

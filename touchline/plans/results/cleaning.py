@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import SEASON_START_MONTH, season_of
-from touchline.functions.football import side_flag
+from touchline.functions.match_terms import side_flag
 from touchline.operators.frames import latest, only_finite
 from touchline.schemas import CALENDAR, MATCH_KEY, TEAM_ROW
 from touchline.sources.tables import read_table

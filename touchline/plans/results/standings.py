@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.football import result_of_margin
+from touchline.functions.match_terms import result_of_margin
 from touchline.functions.numbers import total
 from touchline.operators.skew import join_lookup, reusable
 from touchline.plans.results.cleaning import read_matches

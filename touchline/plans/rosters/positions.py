@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.football import base_position
+from touchline.functions.match_terms import base_position
 from touchline.functions.numbers import total
 from touchline.operators.chains import chain_ends
 from touchline.operators.encoding import indicator_table, with_indicator_indexes
