@@ -80,7 +80,7 @@ def fit_chain_model(
     labels: Sequence[Sequence[int]],
     penalty: float = 1.0,
     min_chains: int = 3,
-    n_steps: int = 150,
+    n_steps: int = 100,
 ) -> ChainModel:
     """Maximise the likelihood less ``penalty`` times half the squared parameters, by Rprop.
 

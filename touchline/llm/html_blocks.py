@@ -53,6 +53,8 @@ class _Element:
     zone: str = "plain"
     context: frozenset[str] = frozenset()
     names: tuple[str, ...] = ()
+    # Steps down from the element with the most prose, as far as 3; None outside of it.
+    depth: int | None = None
 
 
 class _Leaf(NamedTuple):
@@ -200,6 +202,10 @@ def _assign_context(elements: list[_Element], leaves: list[_Leaf]) -> None:
         parent = element.parent or element
         own = (mark for mark, marked in marks.items() if marked is element)
         element.context = parent.context.union([element.tag], own)
+        if element is marks["most prose"]:
+            element.depth = 0
+        elif parent.depth is not None:
+            element.depth = min(parent.depth + 1, 3)
         element.names = (*element.words, *parent.names)[:6]
 
 
@@ -213,7 +219,7 @@ def _features(leaf: _Leaf, best_zone: str, title: str) -> list[str]:
         f"links around {3 * around.n_linked // around.n_chars}",
         f"length {min(len(text).bit_length(), 10)}",
         f"sentence {text[-1] in '.!?。'}",
-        f"lies with {'most prose' in element.context} {'headline' in element.context}",
+        f"depth {element.depth} with headline {'headline' in element.context}",
     ]
     return [
         f"zone {zone}",

@@ -27,8 +27,10 @@ PARTS = {
     "wrapper": (None, "container page row wrapper has-sidebar"),
 }
 
+_SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstv" for vowel in "aeiou"]
 
-def starter_pages(spark: SparkSession, count: int = 1200, seed: int = 0) -> DataFrame:
+
+def starter_pages(spark: SparkSession, count: int = 1000, seed: int = 0) -> DataFrame:
     """``html`` and ``main_text`` of made-up pages."""
     random = Random(seed)
     pages = (_Page(random).compose() for _ in range(count))
@@ -43,9 +45,10 @@ class _Page:
 
     def compose(self) -> tuple[str, str]:
         headline = self.words(1, 10, self.pick("", "", "."))
-        middle = self.part("article", self.article(headline)) + self.some("related", "comments")
+        middle = self.part(self.pick("article", "article", "article", "main"), self.article(headline))
+        middle += self.some("related", "comments", naming=1)
         if self.chance(0.4):
-            middle = self.part("main", self.some("advert") + middle)
+            middle = self.part("main", self.some("advert", naming=1) + middle)
         columns = [middle, self.some("sidebar", chance=0.6)]
         self.random.shuffle(columns)
         if self.style == "table":
@@ -66,7 +69,7 @@ class _Page:
 
     def words(self, least: int, most: int, ending: str = "") -> str:
         def word() -> str:
-            return "".join(self.random.choices(["ka", "lo", "mi", "ne", "su"], k=self.pick(1, 2, 3)))
+            return "".join(self.random.choices(_SYLLABLES, k=self.pick(1, 2, 3)))
 
         return " ".join(word() for _ in range(self.random.randint(least, most))).capitalize() + ending
 
@@ -76,18 +79,21 @@ class _Page:
     def repeated(self, make, least: int, most: int) -> str:
         return "".join(make() for _ in range(self.random.randint(least, most)))
 
-    def part(self, kind: str, inner: str) -> str:
+    def part(self, kind: str, inner: str, naming: float = 0.9) -> str:
         """A container that says what it holds as plainly as the page's style does."""
         tag, names = PARTS[kind]
         if tag and (kind == "form" or self.style == "semantic" and self.chance(0.85)):
             return f"<{tag}>{inner}</{tag}>"
-        is_named = self.style in ("semantic", "named") and self.chance(0.9)
-        name = self.pick(*names.split()) if is_named else f"c{self.random.randrange(100)}"
+        is_named = self.style in ("semantic", "named") and self.chance(naming)
+        if self.style == "table" and self.chance(0.5):
+            return f"<table><tr><td>{inner}</td></tr></table>"
+        name = self.pick(*names.split()) if is_named else self.random.randrange(100)
         tag = self.pick("div", "div", "div", "section")
         return f'<{tag} {self.pick("class", "id")}="{name}">{inner}</{tag}>'
 
-    def some(self, *kinds: str, chance: float = 0.35) -> str:
-        return "".join(self.part(kind, self.furniture(kind)) for kind in kinds if self.chance(chance))
+    def some(self, *kinds: str, chance: float = 0.35, naming: float = 0.9) -> str:
+        chosen = (kind for kind in kinds if self.chance(chance))
+        return "".join(self.part(kind, self.furniture(kind), naming) for kind in chosen)
 
     def link(self, most: int = 2) -> str:
         return f'<a href="/">{self.words(1, most)}</a> '
@@ -152,9 +158,10 @@ class _Page:
                     inner = self.repeated(lambda: self.line("p", self.prose()), 1, 4)
                     return "<{0}>{1}</{0}>".format(self.pick("blockquote", "div", "section"), inner)
                 case 6 | 7 if self.style in ("semantic", "named"):
-                    return self.some(self.pick("advert", "related", "form", "notice"), chance=1)
+                    kind = self.pick("advert", "related", "form", "notice", "sidebar")
+                    return self.some(kind, chance=1, naming=1)
             return self.line(paragraph_tag, self.prose())
 
         body = self.repeated(block, 1, self.pick(2, 8, 20))
-        ending = self.some("footer", "comments", chance=0.15) if self.style == "semantic" else ""
+        ending = self.some("footer", "comments", chance=0.15 * (self.style == "semantic"), naming=1)
         return opening + self.pick(body, body, body, f"<div>{body}</div>") + ending
