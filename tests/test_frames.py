@@ -50,13 +50,8 @@ def test_indicators_are_ordered_by_column_and_code_point(spark):
     listed = encoding.indicator_table(rows, ["side", "role"])
     assert values(listed, "index", "name") == list(enumerate(names))
 
-    indicators = encoding.one_hot(rows, ["side", "role"])
-    assert list(indicators) == names
-    assert values(rows.select(*indicators.values())) == [
-        (0, 0, 1, 0, 0),
-        (0, 1, 0, 0, 1),
-        (1, 0, 0, 1, 0),
-    ]
+    indexed = encoding.with_indicator_indexes(rows, listed, ["side", "role"])
+    assert values(indexed, "side_index", "role_index") == [(None, 2), (0, 3), (1, 4)]
 
 
 def test_histogram_bins_are_closed_on_the_right(spark):

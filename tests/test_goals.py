@@ -1,5 +1,6 @@
 """Goal and win models against NumPy on the rows that DuckDB selects."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
@@ -7,12 +8,13 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from tests.support import database, expected_frame, report
+from tests import made_up
+from tests.support import assert_same_rows, database, expected_frame, expected_rows, report
 from touchline.models.preprocessing import Preprocessor
 from touchline.models.weights import load_network
 from touchline.operators.sampling import train_validation_test
 from touchline.plans.goals import linear, network, wins
-from touchline.plans.goals.inputs import GOAL_MEASURES
+from touchline.plans.goals.inputs import GOAL_MEASURES, prepare_goal_inputs
 from touchline.plans.results.cleaning import read_matches
 from touchline.schemas import MATCH_KEY
 
@@ -53,6 +55,25 @@ def test_linear_goals(spark, data_dir, matches):
     assert_allclose(result.predicted, expected, atol=1e-9)
 
 
+def test_the_side_may_have_any_number_of_values(spark, tmp_path):
+    loads = [
+        made_up.load(n, n, made_up.week(0), n % 3, h_a=f"side {n % 20_000}", deep=float(n % 7))
+        for n in range(22_000)
+    ]
+    folder = made_up.write_tables(
+        tmp_path, team_matches=loads, model_weights=made_up.model_weights()
+    )
+    assert_same_rows(
+        prepare_goal_inputs(spark, folder), expected_rows(folder, "prepare_goal_inputs")
+    )
+    # A level with one row is fitted exactly.
+    fitted = linear.fit_linear_goals(spark, folder)
+    alone = fitted.where("team_id BETWEEN 2000 AND 19999").toPandas()
+    assert_allclose(alone.predicted, alone.scored, atol=1e-9)
+    assert wins.tanh_network_step(spark, folder).dropna().count() == 57
+    assert wins.train_win_network(spark, folder, steps=1).count() == 1
+
+
 def test_expected_goals(spark, data_dir, matches):
     complete = matches.dropna(subset=linear.PLAY_MEASURES)
     inputs = complete[[*linear.PLAY_MEASURES, "is_home"]]
@@ -151,9 +172,10 @@ def test_the_goal_network_matches_a_linear_fit_and_holds_on_unseen_matches(spark
     assert r_squared(result.predicted_missed, result.missed) > 0
 
     model = load_network(spark, tmp_path / "goal_study_model", network.GOAL_MODEL)
-    preprocessor = Preprocessor.load(spark, tmp_path / "goal_study_preprocessor.json")
+    preprocessor = Preprocessor.load(spark, tmp_path / "goal_study_preprocessor", "h_a")
+    model = replace(model, indexes=("h_a_index",), n_levels=preprocessor.levels.count())
     current = read_matches(spark, data)
-    rescored = network.with_predicted_results(current, model, preprocessor.inputs())
+    rescored = network.with_predicted_results(current, model, preprocessor.apply)
     again = by_match(rescored.dropna(subset=["scored", "missed"]).toPandas())
-    assert preprocessor.fitted_rows == is_train.sum()
+    assert preprocessor.scaling.fitted_rows == is_train.sum()
     assert_allclose(again.predicted_missed, result.predicted_missed)

@@ -13,9 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Row
 
 from tests.support import settings, values
-from touchline.functions.columns import aliased
 from touchline.models import examples, fullbatch, network, weights
-from touchline.models.least_squares import fit_linear, fit_linear_by
+from touchline.models.least_squares import fit_linear, fit_linear_by, fit_linear_with_levels
 from touchline.models.minibatch import Adam, Descent, Run, train_epochs
 from touchline.models.preprocessing import Preprocessor, fit_preprocessor
 from touchline.models.softmax import fit_softmax
@@ -61,7 +60,7 @@ def test_gradients_equal_finite_differences(activation, loss, outputs, y):
 
 
 def test_a_pass_counts_every_example_once_across_many_shards(spark, monkeypatch):
-    monkeypatch.setattr(examples, "shard_count", lambda rows: 40)
+    monkeypatch.setattr(examples, "shard_count", lambda spark, rows: 40)
     monkeypatch.setattr(examples, "_FAN_IN", 2)
 
     def summed(shard):
@@ -77,10 +76,11 @@ def test_a_pass_counts_every_example_once_across_many_shards(spark, monkeypatch)
     assert_allclose(sums, X.sum(axis=1))
 
 
-@pytest.mark.parametrize("rows", [1, 10**5, 10**7, 10**12])
-def test_shards_stay_bounded_and_are_never_alone(rows):
-    assert examples.shard_count(rows) > 1
-    assert rows / examples.shard_count(rows) <= examples.MAX_SHARD_ROWS
+@pytest.mark.parametrize("rows", [1, 4_000, 4_001, 32_000, 10**7, 10**12])
+def test_one_rule_gives_the_shards_at_every_size(spark, rows):
+    assert examples.shard_count(spark, rows) == math.ceil(rows / examples.DEFAULT_SHARD_ROWS)
+    with settings(spark, {examples.SHARD_ROWS_SETTING: "50"}):
+        assert examples.shard_count(spark, rows) == math.ceil(rows / 50)
 
 
 @pytest.mark.parametrize("window, steps", [(1, 4), (256, 150)])
@@ -129,22 +129,67 @@ def test_an_epoch_of_one_batch_per_shard_is_an_exact_gradient_step(spark):
     assert_allclose(epoch.accuracy, np.mean(outputs.argmax(0) == CLASSES))
 
 
-def test_training_depends_on_neither_partitioning_nor_the_other_starts_of_a_stack(spark):
-    first, second = (network.glorot_start(INPUTS, [4, 1], seed) for seed in (4, 5))
-    stacked = first.with_weights(np.stack([first.weights, second.weights]))
-
-    def trained(df, start):
-        run = Run(start, network.squared_loss, Adam(0.01), batch_size=32, seed=0, l2=0.01)
-        with shards(df) as cached:
-            return [epoch for (epoch,) in train_epochs(cached, [run], 10)]
-
-    alone = trained(frame(spark, NOISY), second)
+def test_several_epochs_equal_a_run_written_out_in_numpy(spark):
+    df, start = frame(spark, CLASSES), network.glorot_start(INPUTS, [4, 3], seed=3)
+    run = Run(start, network.cross_entropy, Descent(0.3), batch_size=64, seed=9)
+    with settings(spark, {examples.SHARD_ROWS_SETTING: "200"}), shards(df) as cached:
+        found = [epoch for (epoch,) in train_epochs(cached, [run], 7)]
+
+    draws = sorted(values(df.selectExpr("xxhash64(id)", "id")))
+    members = [np.array([row for draw, row in draws if draw % 3 == shard]) for shard in range(3)]
+    layers = start.layers
+    for number, epoch in enumerate(found):
+        averaged, loss = [0, 0], 0
+        for shard, rows in enumerate(members):
+            first, second = (layer.copy() for layer in layers)
+            order = rows[np.random.default_rng([9, number, shard]).permutation(len(rows))]
+            for batch in np.split(order, range(64, len(order), 64)):
+                x = np.vstack([X[:, batch], np.ones(len(batch))])
+                hidden = np.vstack([np.maximum(first @ x, 0), np.ones(len(batch))])
+                p = np.exp(second @ hidden) / np.exp(second @ hidden).sum(axis=0)
+                wanted = np.eye(3)[:, CLASSES[batch].astype(int)]
+                loss -= (wanted * np.log(p)).sum() / ROWS
+                error = (p - wanted) / len(batch)
+                first -= 0.3 * (second[:, :-1].T @ error * (hidden[:-1] > 0)) @ x.T
+                second -= 0.3 * error @ hidden.T
+            averaged = [a + len(rows) / ROWS * own for a, own in zip(averaged, (first, second))]
+        layers = averaged
+        assert_allclose(epoch.network.weights, np.concatenate([layer.ravel() for layer in layers]))
+        assert epoch.loss == pytest.approx(loss)
+
+
+def test_training_depends_on_neither_partitioning_nor_the_runs_that_share_its_passes(spark):
+    starts = (network.glorot_start(INPUTS, [4, 1], seed) for seed in (4, 5))
+    first, second = (Run(start, network.squared_loss, Adam(0.01), 32, 0, 0.01) for start in starts)
+
+    def trained(df, runs):
+        with settings(spark, {examples.SHARD_ROWS_SETTING: "300"}), shards(df) as cached:
+            return [epochs[-1] for epochs in train_epochs(cached, runs, 10)]
+
+    alone = trained(frame(spark, NOISY), [second])
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        together = trained(frame(spark, NOISY).orderBy("a").repartition(5), stacked)
-    assert_allclose(together[-1].network.weights[1], alone[-1].network.weights)
+        together = trained(frame(spark, NOISY).orderBy("a").repartition(5), [first, second])
+    assert_allclose(together[-1].network.weights, alone[-1].network.weights)
     assert alone[-1].loss < 0.6 * alone[0].loss
 
 
+def test_indexes_of_levels_stand_for_their_indicators():
+    dense = network.glorot_start([*INPUTS, "p", "q", "r", "s"], [4, 3], seed=7)
+    indexed = replace(dense, indexes=("first", "second"), n_levels=4)
+    indexes = np.vstack([np.arange(ROWS) % 3 - 1, np.arange(ROWS) % 2 + 2])
+    indicators = (np.arange(4)[:, None, None] == indexes).any(axis=1)
+    expected = dense.gradient(np.vstack([X, indicators]), CLASSES, network.cross_entropy)
+    found = indexed.gradient(np.vstack([X, indexes]), CLASSES, network.cross_entropy)
+    assert indexed.sources == (*INPUTS, "first", "second")
+    for own, wanted in zip(found, expected, strict=True):
+        assert_allclose(own, wanted)
+
+
+def test_a_softmax_fit_that_has_not_converged_is_an_error(spark):
+    with shards(frame(spark, CLASSES)) as cached, pytest.raises(ArithmeticError, match="converge"):
+        fit_softmax(cached, 3, training_parts=[[0]], max_passes=2)
+
+
 def test_softmax_fits_reach_the_optimum_of_their_own_parts(spark):
     collinear = np.vstack([1000 * X[0], X[1], 1 - X[1]])
     df = frame(spark, CLASSES, collinear)
@@ -186,6 +231,20 @@ def test_least_squares_takes_the_smallest_of_the_best_fits(spark, x):
     assert fit.mse == pytest.approx(np.mean((coefficients @ x + intercept - y) ** 2), abs=1e-9)
 
 
+@pytest.mark.parametrize("n_levels", [1, 7, 500])
+def test_least_squares_with_levels_equals_that_on_their_indicators(spark, n_levels):
+    levels = np.arange(ROWS) % n_levels
+    # The last input is constant within each level, so only the norm can settle its coefficient.
+    x = np.vstack([X[:2], levels % 5])
+    df = frame(spark, NOISY, x)
+    fit = fit_linear_with_levels(df, INPUTS, df.id % n_levels, "y")
+    coefficients, intercept = least_norm_fit(np.vstack([x, np.eye(n_levels)[:, levels]]), NOISY)
+    effects = [effect for _, effect in values(fit.effects)]
+    assert_allclose(
+        [*fit.coefficients, *effects, fit.intercept], [*coefficients, intercept], atol=1e-8
+    )
+
+
 def test_linear_fits_agree_with_those_of_mllib(spark):
     df = frame(spark, CLASSES)
     assembled = VectorAssembler(inputCols=INPUTS, outputCol="features").transform(df)
@@ -212,13 +271,14 @@ def test_a_saved_preprocessor_applies_training_statistics_to_other_rows(spark, t
     schema = {"x": "double", "constant": "double", "none": "double", "side": "string"}
     train = [(1.0, 4.0, None, "h"), (3.0, 4.0, math.nan, None), (math.inf, 4.0, None, "h")]
     fitted = fit_preprocessor(small_table(spark, train, schema), list(schema)[:3], "side")
-    fitted.save(spark, tmp_path / "preprocessor.json")
-    loaded = Preprocessor.load(spark, tmp_path / "preprocessor.json")
+    fitted.save(spark, tmp_path)
+    loaded = Preprocessor.load(spark, tmp_path, "side")
 
-    assert loaded == fitted
-    assert loaded.levels == ["h", "missing"]
+    assert loaded.scaling == fitted.scaling
+    assert values(loaded.levels, "index", "level") == [(0, "h"), (1, "missing")]
     others = small_table(spark, [(5.0, 4.0, 7.0, "unseen"), (math.nan, 6.0, None, None)], schema)
-    assert values(others.select(aliased(loaded.inputs()))) == [(0.5, 2, 0, 0, 1), (2, 0, 0, 0, 0)]
+    prepared = values(loaded.apply(others), *loaded.scaling.inputs(), "side_index")
+    assert prepared == [(0.5, 2, 0, 1), (2, 0, 0, None)]
 
 
 @pytest.mark.parametrize("units", [[3, 2], [40, 20, 2]], ids=["as expressions", "as matrices"])

@@ -10,19 +10,15 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName, column
 from touchline.operators.skew import task_count
 
-MAX_SHARD_ROWS = 100_000
-
-# Shards come in sets of eight, which share out evenly over cores. Small inputs get fewer, so that
-# each has enough to learn from.
-_SHARD_SET = 8
-_MIN_SHARDS = 2
-_SMALL_SHARD_ROWS = 4_000
+# Rows per shard. With the batch size it fixes the steps between two averagings of the weights.
+SHARD_ROWS_SETTING = "spark.touchline.shardRows"
+DEFAULT_SHARD_ROWS = 4_000
 
 # At most this many partial sums meet in one place.
 _FAN_IN = 64
@@ -63,10 +59,6 @@ class Examples:
     shards: int
     partitions: int
 
-    @property
-    def rows_per_shard(self) -> float:
-        return self.rows / self.shards
-
     @property
     def rows_per_task(self) -> float:
         return self.rows / self.partitions
@@ -90,11 +82,9 @@ class Examples:
         return reduce(combine, (pickle.loads(row.sums) for row in partial.collect()))
 
 
-def shard_count(rows: int) -> int:
-    """It depends on the number of rows alone, so the cluster's size never changes a model."""
-    if rows < _SHARD_SET * _SMALL_SHARD_ROWS:
-        return max(math.ceil(rows / _SMALL_SHARD_ROWS), _MIN_SHARDS)
-    return _SHARD_SET * math.ceil(rows / (_SHARD_SET * MAX_SHARD_ROWS))
+def shard_count(spark: SparkSession, rows: int) -> int:
+    """It follows from the rows and one setting, so the cluster's size never changes a model."""
+    return math.ceil(rows / int(spark.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS))))
 
 
 @contextmanager
@@ -113,7 +103,7 @@ def sharded(
     ``part`` is a whole number by which passes can tell examples apart, such as their split or
     season; without it, all are in part 0.
     """
-    shards = shard_count(rows)
+    shards = shard_count(df.sparkSession, rows)
     partitions = min(shards, task_count(df.sparkSession))
 
     sources = inputs.values() if isinstance(inputs, Mapping) else inputs

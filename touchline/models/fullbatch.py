@@ -84,8 +84,10 @@ def _measure(examples: Examples, network: Network, loss: Loss, candidates: np.nd
                 _, loss_sum, gradient = network.with_weights(weights).gradient(some.x, some.y, loss)
                 losses[place] += loss_sum
                 gradients[place] += gradient
-        distance = np.abs(first_layer[:, :-1] @ shard.x + first_layer[:, -1:]).min(axis=0)
-        return len(shard), losses, gradients, _nearest(np.vstack([distance, shard.x, shard.y]))
+        # Borderline examples only serve to guess, and a single step is not guessed.
+        near = shard if len(candidates) > 1 else shard.take(slice(0))
+        distance = np.abs(first_layer[:, :-1] @ near.x + first_layer[:, -1:]).min(axis=0)
+        return len(shard), losses, gradients, _nearest(np.vstack([distance, near.x, near.y]))
 
     def combine(left: Sums, right: Sums) -> Sums:
         return *add_sums(left[:-1], right[:-1]), _nearest(np.hstack([left[-1], right[-1]]))

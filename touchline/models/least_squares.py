@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName, aliased, column
+from touchline.functions.scores import weighted_sum
 from touchline.schemas import ddl
+from touchline.sources.scratch import materialize
 
 # Directions in which the inputs vary by less than this share of their size count as constant.
 _RANK_TOLERANCE = 1e-11
@@ -35,6 +37,15 @@ class LinearFit:
     coefficients: list[float]
 
 
+@dataclass(frozen=True)
+class LevelFit:
+    """The like with one indicator per level. ``effects`` has each ``level`` and its ``effect``."""
+
+    intercept: float
+    coefficients: list[float]
+    effects: DataFrame
+
+
 def fit_linear(
     df: DataFrame, inputs: Sequence[ColumnOrName], targets: Sequence[str]
 ) -> dict[str, LinearFit | None]:
@@ -68,6 +79,34 @@ def fit_linear_by(
     return sums.mapInArrow(solve, ddl({**dict(sums.dtypes[:-1]), **_FIT_COLUMNS}))
 
 
+def fit_linear_with_levels(
+    df: DataFrame, inputs: Sequence[ColumnOrName], level: ColumnOrName, target: str
+) -> LevelFit | None:
+    """Fit on the inputs and an indicator per level; ``None`` without a complete row.
+
+    The indicators are never built. The inputs' coefficients follow from the spread within the
+    levels, and each level's effect from its means, so any number of levels takes the same plan.
+    """
+    by_level = _product_sums(df.withColumn("_level", column(level)), ["_level"], inputs, target)
+    levels = materialize(by_level, "level-sums")
+    sums, width = F.col("sums"), len(inputs)
+    means = [sums[place] / sums[0] for place in range(width + 2)]
+    pairs = [a * b for a, b in combinations_with_replacement(means, 2)]
+    terms = ([sums[place] for place in range(len(pairs))], [sums[0] * p for p in pairs], pairs)
+    totals = levels.agg(*(F.array(*map(F.sum, row)) for row in terms)).first()
+    if totals[0][0] is None:
+        return None
+
+    moments, of_means, unweighted = (_moments(row, width) for row in totals)
+    centre = unweighted[0, 1:]
+    between = totals[2][0] * (unweighted[1:, 1:] - np.outer(centre, centre))
+    coefficients = _least_norm((moments - of_means)[1:, 1:], moments, between)
+    intercept = float(centre[-1] - coefficients @ centre[:-1])
+    effect = means[-1] - weighted_sum(means[1:-1], coefficients.tolist(), intercept)
+    effects = levels.select(F.col("_level").alias("level"), effect.alias("effect"))
+    return LevelFit(intercept, coefficients.tolist(), effects)
+
+
 def _product_sums(
     df: DataFrame, by: Sequence[str], inputs: Sequence[ColumnOrName], target: str
 ) -> DataFrame:
@@ -79,14 +118,15 @@ def _product_sums(
     return complete.groupBy(*by).agg(F.array(*products).alias("sums"))
 
 
-def _solve(sums: Sequence[float], width: int) -> LinearFit:
-    rows = sums[0]
+def _moments(sums: Sequence[float], width: int) -> np.ndarray:
+    """The full matrix of mean products, from the sums of its upper triangle."""
     moments = np.zeros((width + 2, width + 2))
-    moments[np.triu_indices(width + 2)] = np.divide(sums, rows)
-    moments += np.triu(moments, 1).T
-    means = moments[0, 1:]
-    covariance = moments[1:, 1:] - np.outer(means, means)
+    moments[np.triu_indices(width + 2)] = np.divide(sums, sums[0])
+    return moments + np.triu(moments, 1).T
+
 
+def _least_norm(covariance: np.ndarray, moments: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The smallest best coefficients. The scatter ``between`` levels adds their effects' size."""
     # Rank is judged on inputs scaled to equal size, so that their units do not matter.
     size = np.sqrt(np.diag(moments)[1:-1])
     size[size == 0] = 1
@@ -95,10 +135,17 @@ def _solve(sums: Sequence[float], width: int) -> LinearFit:
     directions = directions / size[:, None]
     informative, constant = directions[:, varies], directions[:, ~varies]
     coefficients = informative @ (informative.T @ covariance[:-1, -1] / spreads[varies])
-    # Moving along a constant direction changes no fitted value, so that part is taken out.
-    basis = np.linalg.qr(constant).Q
-    coefficients -= basis @ (basis.T @ coefficients)
+    # Moving along a constant direction changes no fitted value, so the norm decides how far.
+    basis, norm = np.linalg.qr(constant).Q, np.eye(len(size)) + between[:-1, :-1]
+    pull = basis.T @ (between[:-1, -1] - norm @ coefficients)
+    return coefficients + basis @ np.linalg.solve(basis.T @ norm @ basis, pull)
 
+
+def _solve(sums: Sequence[float], width: int) -> LinearFit:
+    rows, moments = sums[0], _moments(sums, width)
+    means = moments[0, 1:]
+    covariance = moments[1:, 1:] - np.outer(means, means)
+    coefficients = _least_norm(covariance, moments, np.zeros_like(covariance))
     variance = covariance[-1, -1]
     mse = max(float(variance - coefficients @ covariance[:-1, -1]), 0.0)
     r2 = float(1 - mse / variance) if variance > _RANK_TOLERANCE * moments[-1, -1] else None

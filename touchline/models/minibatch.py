@@ -1,8 +1,9 @@
-"""Mini-batch training on all shards at once, with periodic averaging of the weights.
+"""Mini-batch training on all shards at once, with the weights averaged after every epoch.
 
 One Spark job per batch would take longer than the arithmetic by orders of magnitude. Instead each
 shard takes ordinary mini-batch steps from the same weights, and the results are averaged by shard
-size (local SGD: Zinkevich et al. 2010, McMahan et al. 2017). Any number of runs share each pass.
+size (local SGD: Zinkevich et al. 2010, McMahan et al. 2017). An epoch is one pass at every size of
+input, and any number of runs share it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,12 +16,6 @@ from touchline.models.network import Loss, Network
 
 TRAINING_PART = 0
 
-# Shards are averaged after every epoch, unless that would be after only a few steps. Even then a
-# pass covers few epochs at first, while weights move fast, and later a share of those done so far.
-_STEPS_PER_PASS = 100
-_EARLY_EPOCHS_PER_PASS = 5
-_LATER_SHARE_PER_PASS = 0.2
-
 
 @dataclass(frozen=True)
 class Descent:
@@ -49,7 +44,7 @@ class Adam:
 
     def step(self, gradient: np.ndarray, state: np.ndarray) -> np.ndarray:
         state[0] += 1
-        mean, square = state[1:].reshape(2, *gradient.shape)
+        mean, square = state[1:].reshape(2, -1)
         mean += (1 - self.mean_decay) * (gradient - mean)
         square += (1 - self.square_decay) * (gradient**2 - square)
         warm_up = (1 - self.square_decay ** state[0]) ** 0.5 / (1 - self.mean_decay ** state[0])
@@ -58,7 +53,7 @@ class Adam:
 
 @dataclass(frozen=True)
 class Run:
-    """A starting network, or a stack of them, and how to train it. ``l2`` spares the biases."""
+    """A starting network and how to train it. ``l2`` spares the biases."""
 
     network: Network
     loss: Loss
@@ -73,13 +68,13 @@ class Epoch:
     """The network after an epoch, and means over its examples, each taken before its update."""
 
     network: Network
-    loss: np.ndarray
-    accuracy: np.ndarray
+    loss: float
+    accuracy: float
 
 
 def inputs_of(shard: Shard, columns: Sequence[str], network: Network) -> np.ndarray:
     """The rows of a shard's matrix that a network takes, in its order."""
-    return shard.x[[columns.index(name) for name in network.inputs]]
+    return shard.x[[columns.index(name) for name in network.sources]]
 
 
 def train_epochs(examples: Examples, runs: Sequence[Run], epochs: int) -> Iterator[list[Epoch]]:
@@ -87,36 +82,25 @@ def train_epochs(examples: Examples, runs: Sequence[Run], epochs: int) -> Iterat
 
     Passes are made on demand, so the caller stops training by no longer asking.
     """
-    steps_per_epoch = examples.rows_per_shard / max(run.batch_size for run in runs)
     states = [run.optimizer.start(run.network.weights.size) for run in runs]
-    for numbers in _epochs_by_pass(epochs, steps_per_epoch):
-        records, states = _averaged_pass(examples, runs, states, numbers)
-        for rows in zip(*records):
-            results = [
-                Epoch(run.network.with_weights(row[..., 2:]), row[..., 0], row[..., 1])
-                for run, row in zip(runs, rows)
-            ]
-            yield results
+    for epoch in range(epochs):
+        records, states = _averaged_pass(examples, runs, states, epoch)
+        results = [
+            Epoch(run.network.with_weights(record[2:]), *record[:2].tolist())
+            for run, record in zip(runs, records)
+        ]
+        yield results
         runs = [replace(run, network=result.network) for run, result in zip(runs, results)]
 
 
-def _epochs_by_pass(epochs: int, steps_per_epoch: float) -> Iterator[range]:
-    done = 0
-    while done < epochs:
-        most = max(_EARLY_EPOCHS_PER_PASS, done * _LATER_SHARE_PER_PASS)
-        stride = int(np.clip(_STEPS_PER_PASS / steps_per_epoch, 1, most))
-        yield range(done, min(done + stride, epochs))
-        done += stride
-
-
 def _averaged_pass(
-    examples: Examples, runs: Sequence[Run], states: Sequence[np.ndarray], epochs: range
+    examples: Examples, runs: Sequence[Run], states: Sequence[np.ndarray], epoch: int
 ) -> tuple[list[np.ndarray], list[np.ndarray]]:
     columns = examples.inputs
 
     def train(shard: Shard) -> Sums:
         shard = shard.take(shard.part == TRAINING_PART)
-        trained = [_train_shard(shard, columns, *job, epochs) for job in zip(runs, states)]
+        trained = [_train_shard(shard, columns, *job, epoch) for job in zip(runs, states)]
         return [len(shard), *(item for pair in trained for item in pair)]
 
     rows, *sums = examples.total(train)
@@ -125,27 +109,25 @@ def _averaged_pass(
 
 
 def _train_shard(
-    shard: Shard, columns: Sequence[str], run: Run, state: np.ndarray, epochs: range
+    shard: Shard, columns: Sequence[str], run: Run, state: np.ndarray, epoch: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A row of loss, hits and weights per epoch, and the optimizer's state, all as sums."""
+    """Loss, hits and weights in one vector, and the optimizer's state, all as sums over rows."""
     weights, state = run.network.weights, state.copy()
     network = run.network.with_weights(weights)
     penalty = np.full_like(weights, run.l2)
     for layer in network.with_weights(penalty).layers:
-        layer[..., -1] = 0
-
-    record = np.zeros((len(epochs), *weights.shape[:-1], 2 + weights.shape[-1]))
-    for row, epoch in zip(record, epochs):
-        random = np.random.default_rng([run.seed, epoch, shard.number])
-        shuffled = shard.take(random.permutation(len(shard)))
-        inputs = inputs_of(shuffled, columns, network)
-        for start in range(0, len(shard), run.batch_size):
-            batch = slice(start, start + run.batch_size)
-            targets = shuffled.y[batch]
-            outputs, loss, gradient = network.gradient(inputs[:, batch], targets, run.loss)
-            decay = penalty * weights
-            row[..., 0] += loss + 0.5 * np.vecdot(decay, weights)
-            row[..., 1] += (outputs.argmax(-2) == targets).sum(-1)
-            weights -= run.optimizer.step((gradient + decay) / len(targets), state)
-        row[..., 2:] = weights * len(shard)
-    return record, state * len(shard)
+        layer[:, -1] = 0
+
+    random = np.random.default_rng([run.seed, epoch, shard.number])
+    shuffled = shard.take(random.permutation(len(shard)))
+    inputs = inputs_of(shuffled, columns, network)
+    loss_sum = hits = 0.0
+    for start in range(0, len(shard), run.batch_size):
+        batch = slice(start, start + run.batch_size)
+        targets = shuffled.y[batch]
+        outputs, loss, gradient = network.gradient(inputs[:, batch], targets, run.loss)
+        decay = penalty * weights
+        loss_sum += loss + 0.5 * decay @ weights
+        hits += np.count_nonzero(outputs.argmax(0) == targets)
+        weights -= run.optimizer.step((gradient + decay) / len(targets), state)
+    return np.concatenate([[loss_sum, hits], weights * len(shard)]), state * len(shard)

@@ -17,11 +17,21 @@ class Network:
 
     The activation follows every layer but the last. Layers with a leading axis make a stack of
     networks of one shape, which are computed together; every result then has that axis too.
+
+    The last ``n_levels`` inputs may be indicators, of which few are 1. They are then fed as one row
+    per name in ``indexes``, which holds the number of an indicator that is 1, or -1 for none.
     """
 
     inputs: tuple[str, ...]
     layers: tuple[np.ndarray, ...]
     activation: Literal["relu", "tanh"] = "relu"
+    indexes: tuple[str, ...] = ()
+    n_levels: int = 0
+
+    @property
+    def sources(self) -> tuple[str, ...]:
+        """The names of the rows that the network is fed."""
+        return (*self.inputs[: len(self.inputs) - self.n_levels], *self.indexes)
 
     @property
     def weights(self) -> np.ndarray:
@@ -51,26 +61,40 @@ class Network:
         self, x: np.ndarray, y: np.ndarray, loss: Loss
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The outputs, the loss summed over the examples, and that sum's gradient as a vector."""
-        *fed, outputs = self._values(x)
+        *hidden, outputs = self._values(x)
         loss_sum, slope = loss(outputs, y)
         slopes = []
-        for layer, values in zip(self.layers[::-1], fed[::-1]):
+        for layer, values in zip(self.layers[:0:-1], hidden[::-1]):
             slopes.append(np.concatenate([slope @ values.mT, slope.sum(-1, keepdims=True)], -1))
-            if values is not x:
-                back = layer[..., :-1].mT
-                slope = back * slope if layer.shape[-2] == 1 else back @ slope
-                slope *= values > 0 if self.activation == "relu" else 1 - values**2
-        return outputs, loss_sum, Network(self.inputs, tuple(slopes[::-1])).weights
+            back = layer[..., :-1].mT
+            slope = back * slope if layer.shape[-2] == 1 else back @ slope
+            slope *= values > 0 if self.activation == "relu" else 1 - values**2
+
+        numbers, indexes = self._split(x)
+        by_level = np.zeros((*slope.shape[:-1], self.n_levels))
+        for index in indexes:
+            np.add.at(by_level.T, index[index >= 0], slope[..., index >= 0].T)
+        first = np.concatenate([slope @ numbers.T, by_level, slope.sum(-1, keepdims=True)], -1)
+        return outputs, loss_sum, Network(self.inputs, (first, *slopes[::-1])).weights
+
+    def _split(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        count = len(x) - len(self.indexes)
+        return x[:count], x[count:].astype(int)
 
     def _values(self, x: np.ndarray) -> list[np.ndarray]:
-        values = [x]
-        for depth, layer in enumerate(self.layers, start=1):
-            units = layer[..., :-1] @ values[-1]
+        """The values of every layer's units."""
+        first, *later = self.layers
+        numbers, indexes = self._split(x)
+        units = first[..., : len(numbers)] @ numbers
+        units += first[..., -1:]
+        for index in indexes:
+            units[..., index >= 0] += first[..., len(numbers) + index[index >= 0]]
+        hidden = []
+        for layer in later:
+            hidden.append(np.maximum(units, 0) if self.activation == "relu" else np.tanh(units))
+            units = layer[..., :-1] @ hidden[-1]
             units += layer[..., -1:]
-            if depth < len(self.layers):
-                units = np.maximum(units, 0) if self.activation == "relu" else np.tanh(units)
-            values.append(units)
-        return values
+        return [*hidden, units]
 
 
 def normal_start(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import column
 from touchline.functions.numbers import finite
-from touchline.operators.encoding import MAX_LEVELS
-from touchline.operators.frames import collect_at_most
+from touchline.operators.encoding import INDICATOR, indicator_table
 from touchline.sources.filesystem import Location
+from touchline.sources.tables import read_parquet, save_parquet
 
 MISSING_LEVEL = "missing"
 
@@ -26,12 +26,10 @@ class Range:
 
 
 @dataclass(frozen=True)
-class Preprocessor:
-    """Fitted statistics of some measures and one category."""
+class Scaling:
+    """The fitted range of some measures; ``None`` for one without a training value."""
 
     ranges: dict[str, Range | None]
-    category: str
-    levels: list[str]
     fitted_rows: int
 
     def scaled(self, measure: str) -> Column:
@@ -42,48 +40,67 @@ class Preprocessor:
         filled = F.coalesce(finite(measure), F.lit(known.mean))
         return (filled - known.low) / (known.high - known.low or 1.0)
 
-    def level_index(self) -> Column:
-        """The place of the row's level among the training levels; null for an unseen one."""
-        place = F.array_position(F.lit(self.levels).cast("array<string>"), _level(self.category))
-        return F.nullifzero(place).cast("int") - 1
-
     def inputs(self) -> dict[str, Column]:
-        """Every model input by name: the scaled measures, then one indicator per level."""
-        level = _level(self.category)
-        return {f"{measure}_scaled": self.scaled(measure) for measure in self.ranges} | {
-            f"{self.category}_level{place}": (level == value).cast("int")
-            for place, value in enumerate(self.levels)
-        }
+        """Every scaled measure, under the name that it has as a model's input."""
+        return {f"{measure}_scaled": self.scaled(measure) for measure in self.ranges}
 
     def save(self, spark: SparkSession, path: str) -> None:
         Location(spark, path).write_text(json.dumps(asdict(self), indent=2) + "\n")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Preprocessor":
+    def load(cls, spark: SparkSession, path: str) -> "Scaling":
         saved = json.loads(Location(spark, path).read_text())
         ranges = {name: known and Range(**known) for name, known in saved["ranges"].items()}
-        return cls(**{**saved, "ranges": ranges})
+        return cls(ranges, saved["fitted_rows"])
+
+
+@dataclass(frozen=True)
+class Preprocessor:
+    """A scaling, and the ``indicator_table`` of one category with any number of levels."""
+
+    scaling: Scaling
+    category: str
+    levels: DataFrame
+
+    @property
+    def index_name(self) -> str:
+        return f"{self.category}_index"
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Add the scaling's inputs, and the index of the row's level, which is null if unseen."""
+        indexes = self.levels.select("level", "index").toDF("_level", self.index_name)
+        added = self.scaling.inputs() | {"_level": level_of(self.category)}
+        rows = df.drop(self.index_name).withColumns(added)
+        return rows.join(indexes, "_level", "left").drop("_level")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.scaling.save(spark, f"{folder}/scaling.json")
+        save_parquet(self.levels, f"{folder}/levels")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, category: str) -> "Preprocessor":
+        levels = read_parquet(spark, f"{folder}/levels", INDICATOR)
+        return cls(Scaling.load(spark, f"{folder}/scaling.json"), category, levels)
 
 
-def _level(category: str) -> Column:
+def level_of(category: str) -> Column:
+    """The category's value, with null as a level of its own."""
     return F.coalesce(column(category), F.lit(MISSING_LEVEL))
 
 
+def fit_scaling(train: DataFrame, measures: Sequence[str]) -> Scaling:
+    """Fit on the training rows, in one aggregation."""
+    values = (finite(name).cast("double") for name in measures)
+    summaries = (F.struct(F.avg(value), F.min(value), F.max(value)) for value in values)
+    rows, *found = train.agg(F.count("*"), *summaries).first()
+    ranges = {
+        name: None if mean is None else Range(min(max(mean, low), high), low, high)
+        for name, (mean, low, high) in zip(measures, found)
+    }
+    return Scaling(ranges, rows)
+
+
 def fit_preprocessor(train: DataFrame, measures: Sequence[str], category: str) -> Preprocessor:
-    """Fit on the training rows, in one pass that returns a summary per level."""
-    summaries = [F.count("*").alias("_rows")]
-    for name in measures:
-        value = finite(name).cast("double")
-        summary = F.struct(F.count(value), F.sum(value), F.min(value), F.max(value))
-        summaries.append(summary.alias(name))
-    per_level = train.groupBy(_level(category).alias("_level")).agg(*summaries)
-    rows = collect_at_most(per_level, MAX_LEVELS, f"levels of {category}")
-
-    ranges: dict[str, Range | None] = dict.fromkeys(measures)
-    for name in measures:
-        if known := sorted(tuple(row[name]) for row in rows if row[name][0]):
-            counts, sums, lows, highs = zip(*known)
-            low, high = min(lows), max(highs)
-            ranges[name] = Range(min(max(sum(sums) / sum(counts), low), high), low, high)
-    levels = sorted(row["_level"] for row in rows)
-    return Preprocessor(ranges, category, levels, sum(row["_rows"] for row in rows))
+    """Fit the scaling of the measures, and find the levels of the category."""
+    levels = indicator_table(train.select(level_of(category).alias(category)), [category])
+    return Preprocessor(fit_scaling(train, measures), category, levels)

@@ -12,7 +12,7 @@ import numpy as np
 from touchline.models.examples import Examples, Shard, Sums
 from touchline.models.network import Network, cross_entropy
 
-MAX_PASSES = 60
+MAX_PASSES = 200
 
 # A fit ends when the next step promises to lower the loss by less than this share of it.
 _RELATIVE_GAIN = 1e-5
@@ -48,17 +48,24 @@ def indifferent_model(inputs: Sequence[str], classes: int) -> Network:
 
 
 def fit_softmax(
-    examples: Examples, classes: int, training_parts: Sequence[Collection[int]]
+    examples: Examples,
+    classes: int,
+    training_parts: Sequence[Collection[int]],
+    max_passes: int = MAX_PASSES,
 ) -> list[Network]:
-    """One model with intercepts and no penalty per set of parts, each of which has examples."""
+    """One model with intercepts and no penalty per set of parts, each of which has examples.
+
+    A fit that has not converged after ``max_passes`` is an error, and never returned.
+    """
     zeros = indifferent_model(examples.inputs, classes)
     fits = [_Fit(list(parts), zeros, zeros) for parts in training_parts]
-    for _ in range(MAX_PASSES):
-        running = [fit for fit in fits if not fit.finished]
-        if not running:
-            break
+    passes = 0
+    while running := [fit for fit in fits if not fit.finished]:
+        if passes == max_passes:
+            raise ArithmeticError(f"a softmax fit did not converge in {passes} passes")
         for fit, rows, *sums in zip(running, *_measure(examples, running)):
             fit.advance(*(item / rows for item in sums))
+        passes += 1
     return [fit.best for fit in fits]
 
 

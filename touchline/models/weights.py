@@ -99,17 +99,26 @@ def save_network(spark: SparkSession, network: Network, path: str, model: str) -
     weights_table(spark, network, model).coalesce(1).write.mode("overwrite").parquet(str(path))
 
 
+def indicator_names(indicators: DataFrame, units: int) -> list[str]:
+    """The names in an ``indicator_table``, in order, as inputs of a layer of so many units."""
+    named = indicators.select("index", "name")
+    rows = collect_at_most(named, MAX_WEIGHTS // units, "levels, too many for a model's weights")
+    return [name for _, name in sorted(rows)]
+
+
 def with_outputs(
     df: DataFrame, network: Network, name: str, inputs: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Add the network's outputs as an array, which is null if any input is.
 
-    Each input is the column of its name, unless ``inputs`` gives an expression for it.
+    Each input is the column of its name, unless ``inputs`` gives an expression for it. A null
+    index sets no indicator.
     """
-    values = (column((inputs or {}).get(source, source)) for source in network.inputs)
+    given = {index: F.coalesce(index, F.lit(-1)) for index in network.indexes} | dict(inputs or {})
+    values = (column(given.get(source, source)) for source in network.sources)
     fed = {f"_unit0_{place}": value.cast("double") for place, value in enumerate(values)}
     rows = df.withColumns(fed)
-    if network.weights.size <= _MAX_INLINE_WEIGHTS:
+    if network.weights.size <= _MAX_INLINE_WEIGHTS and not network.indexes:
         rows = _with_inline_outputs(rows, network, list(fed))
     else:
         rows = rows.withColumn("_outputs", _matrix_outputs(network, list(fed)))

@@ -6,15 +6,13 @@ Indicators are ordered column by column and then by code point. A null sets none
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import column
-from touchline.operators.frames import collect_at_most
 from touchline.operators.running import with_row_index
 
-# Where each level becomes a column or a model input, a category with more of them is a mistake.
-MAX_LEVELS = 10_000
+INDICATOR = {"column": "string", "level": "string", "index": "int", "name": "string"}
 
 
 def _levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -23,16 +21,6 @@ def _levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.where("level IS NOT NULL").distinct()
 
 
-def one_hot(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """One 0/1 expression per level of the table, by name. Other tables' new values set none."""
-    levels = sorted(collect_at_most(_levels(df, columns), MAX_LEVELS, "levels"))
-    texts = [column(name).cast("string") for name in columns]
-    return {
-        f"{columns[number]}_{level}": texts[number].eqNullSafe(level).cast("int")
-        for number, level in levels
-    }
-
-
 def indicator_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per indicator: its ``column``, ``level``, ``index`` from 0 and ``name``.
 

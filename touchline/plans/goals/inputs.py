@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.dates import local_time
 from touchline.functions.match_terms import other_side
 from touchline.models.preprocessing import Preprocessor, fit_preprocessor
+from touchline.operators.skew import reusable
 from touchline.plans.results.cleaning import read_matches
 from touchline.schemas import MATCH_KEY
 from touchline.sources.scratch import output_folder
@@ -40,6 +41,12 @@ def with_time_split(matches: DataFrame, holdout_start: datetime = HOLDOUT_START)
     return matches.withColumn("is_train", F.col("kickoff") < local_time(holdout_start))
 
 
+def read_goal_rows(spark: SparkSession, folder: str, holdout_start: datetime) -> DataFrame:
+    """The side, measures and goals of a data folder's matches, with ``is_train``."""
+    rows = read_matches(spark, folder).select(*MATCH_KEY, "h_a", *GOAL_MEASURES, "scored")
+    return with_time_split(reusable(rows, "goal-rows"), holdout_start)
+
+
 def fit_goal_preprocessor(train: DataFrame) -> Preprocessor:
     return fit_preprocessor(train, GOAL_MEASURES, "h_a")
 
@@ -56,13 +63,13 @@ def prepare_goal_inputs(
     holdout_start: datetime = HOLDOUT_START,
 ) -> DataFrame:
     """Fit imputation, scaling and side encoding on training rows, save them and apply them."""
-    matches = with_time_split(read_matches(spark, data_dir), holdout_start)
+    matches = read_goal_rows(spark, data_dir, holdout_start)
     preprocessor = fit_goal_preprocessor(matches.where("is_train"))
-    preprocessor.save(spark, f"{output_folder(spark, output_dir)}/goal_preprocessor.json")
-    return matches.select(
+    preprocessor.save(spark, f"{output_folder(spark, output_dir)}/goal_preprocessor")
+    return preprocessor.apply(matches).select(
         *MATCH_KEY,
         "is_train",
-        *(preprocessor.scaled(measure).alias(measure) for measure in GOAL_MEASURES),
-        preprocessor.level_index().alias("h_a_index"),
-        F.lit(len(preprocessor.levels)).alias("h_a_levels"),
+        *(preprocessor.scaling.scaled(measure).alias(measure) for measure in GOAL_MEASURES),
+        preprocessor.index_name,
+        F.lit(preprocessor.levels.count()).alias("h_a_levels"),
     )

@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName, column
 from touchline.functions.scores import weighted_sum
-from touchline.models.least_squares import LinearFit, fit_linear, fit_linear_by
-from touchline.operators.skew import reusable
+from touchline.models.least_squares import (
+    LevelFit,
+    LinearFit,
+    fit_linear,
+    fit_linear_by,
+    fit_linear_with_levels,
+)
+from touchline.models.preprocessing import fit_scaling, level_of
 from touchline.plans.goals.inputs import (
     GOAL_MEASURES,
     HOLDOUT_START,
-    fit_goal_preprocessor,
+    read_goal_rows,
     with_time_split,
 )
 from touchline.plans.results.cleaning import read_matches
@@ -25,7 +31,7 @@ PLAY_MEASURES = ("deep", "deep_allowed", "ppda_att", "ppda_allowed_att", "ppda_a
 MIN_LEAGUE_ROWS = 30
 
 
-def _prediction(fit: LinearFit | None, inputs: Sequence[ColumnOrName]) -> Column:
+def _prediction(fit: LinearFit | LevelFit | None, inputs: Sequence[ColumnOrName]) -> Column:
     if fit is None:
         return F.lit(None).cast("double")
     return weighted_sum(map(column, inputs), fit.coefficients, fit.intercept)
@@ -35,11 +41,14 @@ def fit_linear_goals(
     spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Fit goals scored on the preprocessed measures of earlier matches, and predict all."""
-    rows = read_matches(spark, data_dir).select(*MATCH_KEY, "h_a", *GOAL_MEASURES, "scored")
-    matches = with_time_split(reusable(rows, "goal-rows"), holdout_start)
+    matches = read_goal_rows(spark, data_dir, holdout_start).withColumn("level", level_of("h_a"))
     train = matches.where("is_train")
-    inputs = list(fit_goal_preprocessor(train).inputs().values())
-    predicted = _prediction(fit_linear(train, inputs, ["scored"])["scored"], inputs)
+    inputs = list(fit_scaling(train, GOAL_MEASURES).inputs().values())
+    fit = fit_linear_with_levels(train, inputs, "level", "scored")
+    predicted = _prediction(fit, inputs)
+    if fit is not None:
+        matches = matches.join(fit.effects, "level", "left")
+        predicted += F.zeroifnull("effect")
     return matches.select(*MATCH_KEY, "is_train", "scored", predicted.alias("predicted"))
 
 

@@ -1,7 +1,8 @@
 """The goal network: training it, and explaining results by scoring both sides of a match."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from touchline.functions.scores import accuracy, mean_squared_error, r_squared
 from touchline.models.examples import sharded
 from touchline.models.minibatch import Adam, Epoch, Run, train_epochs
 from touchline.models.network import Network, glorot_start, squared_loss
-from touchline.models.weights import load_network, save_network, with_outputs
+from touchline.models.preprocessing import Preprocessor
+from touchline.models.weights import indicator_names, load_network, save_network, with_outputs
 from touchline.operators.sampling import DEFAULT_SEED, random_split, train_validation_test
 from touchline.plans.goals.inputs import (
     COUNTERPARTS,
@@ -37,20 +39,27 @@ MIN_IMPROVEMENT = 1e-4
 
 _PREDICTIONS = ["predicted_scored", "predicted_missed", "predicted_result", "actual_result"]
 
+# Adds the columns that a network takes to some matches.
+Preparation = Callable[[DataFrame], DataFrame]
+
+
+def _with_side_flags(matches: DataFrame) -> DataFrame:
+    return matches.withColumns(side_flags())
+
 
 def with_predicted_goals(
-    matches: DataFrame, network: Network, name: str, inputs: Mapping[str, Column]
+    matches: DataFrame, network: Network, name: str, prepare: Preparation = _with_side_flags
 ) -> DataFrame:
     """Add the goals that the network expects of each row's team."""
-    return with_outputs(matches, network, name, inputs).withColumn(name, F.col(name)[0])
+    return with_outputs(prepare(matches), network, name).withColumn(name, F.col(name)[0])
 
 
 def with_predicted_results(
-    matches: DataFrame, network: Network, inputs: Mapping[str, Column]
+    matches: DataFrame, network: Network, prepare: Preparation = _with_side_flags
 ) -> DataFrame:
     """Score each row for its team and its opponent, and set the implied result by the real one."""
-    own = with_predicted_goals(matches, network, "predicted_scored", inputs)
-    theirs = with_predicted_goals(from_other_side(own), network, "predicted_missed", inputs)
+    own = with_predicted_goals(matches, network, "predicted_scored", prepare)
+    theirs = with_predicted_goals(from_other_side(own), network, "predicted_missed", prepare)
     return from_other_side(theirs).withColumns(
         {
             "predicted_result": result_of_margin("predicted_scored", "predicted_missed"),
@@ -64,7 +73,7 @@ def until_no_improvement(epochs: Iterable[Epoch]) -> tuple[Network, list[float]]
     losses: list[float] = []
     best, stalled = math.inf, 0
     for epoch in epochs:
-        losses.append(float(epoch.loss))
+        losses.append(epoch.loss)
         stalled = 0 if losses[-1] < best - MIN_IMPROVEMENT else stalled + 1
         best = min(best, losses[-1])
         if stalled >= PATIENCE:
@@ -72,15 +81,16 @@ def until_no_improvement(epochs: Iterable[Epoch]) -> tuple[Network, list[float]]
     return epoch.network, losses
 
 
-def fit_goal_network(
-    train: DataFrame, rows: int, inputs: Mapping[str, Column]
-) -> tuple[Network, list[float]]:
-    """Train on a table of so many rows. Returns the network and its loss in every epoch."""
-    start = glorot_start(list(inputs), [*HIDDEN_UNITS, 1], NETWORK_SEED)
-    if not rows:
+def fit_goal_network(train: DataFrame, preprocessor: Preprocessor) -> tuple[Network, list[float]]:
+    """Train on the rows that the preprocessor was fitted on. Also returns each epoch's loss."""
+    levels = indicator_names(preprocessor.levels, HIDDEN_UNITS[0])
+    inputs = [*preprocessor.scaling.inputs(), *levels]
+    start = glorot_start(inputs, [*HIDDEN_UNITS, 1], NETWORK_SEED)
+    start = replace(start, indexes=(preprocessor.index_name,), n_levels=len(levels))
+    if not (rows := preprocessor.scaling.fitted_rows):
         return start, []
     run = Run(start, squared_loss, Adam(), BATCH_SIZE, NETWORK_SEED, L2_PENALTY)
-    with sharded(train, MATCH_KEY, inputs, "scored", rows) as examples:
+    with sharded(preprocessor.apply(train), MATCH_KEY, start.sources, "scored", rows) as examples:
         return until_no_improvement(epoch for (epoch,) in train_epochs(examples, [run], MAX_EPOCHS))
 
 
@@ -103,12 +113,11 @@ def goal_model_study(
     train = split.rows.where("split = 'train'")
 
     preprocessor = fit_goal_preprocessor(train)
-    inputs = preprocessor.inputs()
-    network, losses = fit_goal_network(train, split.sizes["train"], inputs)
-    preprocessor.save(spark, f"{folder}/goal_study_preprocessor.json")
+    network, losses = fit_goal_network(train, preprocessor)
+    preprocessor.save(spark, f"{folder}/goal_study_preprocessor")
     save_network(spark, network, f"{folder}/goal_study_model", GOAL_MODEL)
 
-    explained = with_predicted_results(split.rows, network, inputs)
+    explained = with_predicted_results(split.rows, network, preprocessor.apply)
     results = save_parquet(
         explained.select(*MATCH_KEY, "split", "scored", "missed", *_PREDICTIONS),
         f"{folder}/goal_study_results",
@@ -132,7 +141,7 @@ def explain_results(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Score both sides of every match with the saved goal network, and compare the results."""
     folder = output_folder(spark, output_dir)
     network = _saved_goal_network(spark, data_dir)
-    explained = with_predicted_results(read_matches(spark, data_dir), network, side_flags())
+    explained = with_predicted_results(read_matches(spark, data_dir), network)
     agrees = (F.col("predicted_result") == F.col("actual_result")).alias("agrees")
     results = save_parquet(
         explained.select(*MATCH_KEY, *_PREDICTIONS, agrees), f"{folder}/explained_results"
@@ -146,7 +155,7 @@ def goal_model_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league and season, how much of the variation in goals the saved network explains."""
     network = _saved_goal_network(spark, data_dir)
     complete = read_matches(spark, data_dir).dropna(subset=["scored", *GOAL_MEASURES])
-    scored = with_predicted_goals(complete, network, "predicted", side_flags())
+    scored = with_predicted_goals(complete, network, "predicted")
     return scored.groupBy("league", "season").agg(
         F.count("*").alias("n_rows"),
         mean_squared_error("predicted", "scored").alias("mse"),

@@ -12,6 +12,7 @@ from touchline.functions.match_terms import side_flags
 from touchline.models.examples import Examples, sharded
 from touchline.models.fullbatch import descend, mean_gradient
 from touchline.models.network import Network, log_loss
+from touchline.models.preprocessing import fit_scaling
 from touchline.models.weights import (
     load_network,
     network_from_rows,
@@ -21,7 +22,7 @@ from touchline.models.weights import (
     with_outputs,
 )
 from touchline.operators.frames import small_table
-from touchline.plans.goals.inputs import GOAL_MEASURES, fit_goal_preprocessor
+from touchline.plans.goals.inputs import GOAL_MEASURES
 from touchline.plans.results.cleaning import read_matches
 from touchline.schemas import MATCH_KEY
 from touchline.sources.scratch import output_folder
@@ -51,15 +52,15 @@ def _win_examples(
 ) -> Iterator[Examples | None]:
     """The labelled matches with filled and scaled measures, or ``None`` if there are none."""
     labelled = matches.where(_IS_LABELLED)
-    preprocessor = fit_goal_preprocessor(labelled)
-    if not preprocessor.fitted_rows:
+    scaling = fit_scaling(labelled, GOAL_MEASURES)
+    if not scaling.fitted_rows:
         yield None
         return
     if scaling_path is not None:
-        preprocessor.save(matches.sparkSession, scaling_path)
-    scaled = {measure: preprocessor.scaled(measure) for measure in GOAL_MEASURES}
+        scaling.save(matches.sparkSession, scaling_path)
+    scaled = {measure: scaling.scaled(measure) for measure in GOAL_MEASURES}
     prepared = labelled.withColumns(scaled | side_flags())
-    with sharded(prepared, MATCH_KEY, network.inputs, "wins", preprocessor.fitted_rows) as examples:
+    with sharded(prepared, MATCH_KEY, network.inputs, "wins", scaling.fitted_rows) as examples:
         yield examples
 
 
@@ -74,7 +75,7 @@ def train_win_network(
     folder = output_folder(spark, output_dir)
     start = load_network(spark, table_path(data_dir, "model_weights"), START_MODEL)
     matches = read_matches(spark, data_dir)
-    with _win_examples(matches, start, f"{folder}/win_preprocessor.json") as examples:
+    with _win_examples(matches, start, f"{folder}/win_scaling.json") as examples:
         if examples is None:
             return small_table(spark, [], _COST_CURVE)
         trained = descend(examples, start, log_loss, rate, steps)

@@ -1,11 +1,11 @@
 """Training loss, draw and win networks on a table of examples that is already split."""
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from touchline.models.examples import Examples, Shard, Sums, sharded
@@ -23,10 +23,6 @@ logger = logging.getLogger(__name__)
 ACCURACY_FLOOR = 0.3
 START_DEVIATION = 0.01
 
-# So few ReLU units with such small weights can all go silent and learn nothing. Several starts
-# are trained as one stack, and the one that does best on the training rows is kept.
-STARTS = 4
-
 EPOCH_REPORT = {
     "epoch": "int",
     "train_rows": "bigint",
@@ -42,13 +38,16 @@ class Classifier:
     """A trained network, its final accuracy on each split and an ``EPOCH_REPORT`` per epoch.
 
     Training figures of an epoch are measured during it, and test accuracy after it. A figure over
-    no rows is ``None``.
+    no rows is ``None``. So few ReLU units with such small weights can all go silent: the network
+    has ``stalled`` if it gets no more training rows right than the commonest label would.
     """
 
     preset: Preset
     network: Network
     accuracy: dict[str, float | None]
     epochs: list[dict[str, float | None]]
+    stalled: bool
+    starts: int
 
     @property
     def passed(self) -> bool:
@@ -58,26 +57,30 @@ class Classifier:
 
 
 def fit_classifiers(
-    split: Split,
-    presets: Sequence[Preset],
-    seed: int = DEFAULT_SEED,
-    derived: Mapping[str, Column] | None = None,
+    split: Split, presets: Sequence[Preset], seed: int = DEFAULT_SEED, levels: Sequence[str] = ()
 ) -> list[Classifier]:
     """Train one network per preset on the first part of the split, all in the same passes.
 
-    ``derived`` gives the expressions of any inputs that are not columns.
+    ``levels`` names the indicators that the presets' index columns refer to.
     """
     if not split.sizes["train"]:
-        return [_untrained(preset, split, seed) for preset in presets]
+        return [_untrained(preset, _start(preset, levels, seed), split) for preset in presets]
 
-    inputs = {name: name for preset in presets for name in preset.inputs} | dict(derived or {})
+    inputs = {name: name for preset in presets for name in preset.inputs}
+    inputs |= {name: F.coalesce(name, F.lit(-1)) for preset in presets for name in preset.indexes}
     part = F.array_position(F.lit(list(split.sizes)), F.col("split")) - 1
+    trained, pending, starts = {}, list(presets), 0
     with sharded(split.rows, MATCH_KEY, inputs, "label", split.sizes["train"], part) as examples:
-        runs = [_run(preset, seed) for preset in presets]
-        epochs = train_epochs(examples, runs, max(preset.epochs for preset in presets))
-        histories = [history[: preset.epochs] for preset, history in zip(presets, zip(*epochs))]
-        hits = _hits(examples, histories, len(split.sizes))
-    return [_best_start(*result, split) for result in zip(presets, histories, hits)]
+        while pending:
+            runs = [_run(preset, levels, seed + starts) for preset in pending]
+            epochs = train_epochs(examples, runs, max(preset.epochs for preset in pending))
+            histories = [history[: preset.epochs] for preset, history in zip(pending, zip(*epochs))]
+            label_counts, *hits = _hits(examples, histories, len(split.sizes))
+            starts += 1
+            for preset, history, own_hits in zip(pending, histories, hits):
+                trained[preset] = _judged(preset, history, own_hits, label_counts, split, starts)
+            pending = [one for one in pending if trained[one].stalled and starts <= one.redraws]
+    return [trained[preset] for preset in presets]
 
 
 def publish(spark: SparkSession, classifier: Classifier, folder: str) -> str:
@@ -89,10 +92,18 @@ def publish(spark: SparkSession, classifier: Classifier, folder: str) -> str:
 
 def publish_if_passed(spark: SparkSession, classifier: Classifier, folder: str) -> Network:
     """Report on the training and save the network if it passed. Returns it, reloaded if saved."""
-    report = {"preset": classifier.preset.name, "saved": classifier.passed}
+    report = {
+        "preset": classifier.preset.name,
+        "saved": classifier.passed,
+        "stalled": classifier.stalled,
+        "starts": classifier.starts,
+    }
+    if classifier.stalled:
+        logger.warning("%s is no better than the commonest result", classifier.preset.model)
     network = classifier.network
     if classifier.passed:
-        network = load_network(spark, publish(spark, classifier, folder), classifier.preset.model)
+        saved = load_network(spark, publish(spark, classifier, folder), classifier.preset.model)
+        network = replace(network, layers=saved.layers)
         report |= network.describe()
     else:
         report["failure"] = f"a final accuracy is not above {ACCURACY_FLOOR}"
@@ -106,30 +117,32 @@ def model_path(folder: str, preset: Preset) -> str:
     return f"{folder}/models/{preset.model}"
 
 
-def _start(preset: Preset, seed: int) -> Network:
-    return normal_start(preset.inputs, [*preset.hidden_units, CLASSES], START_DEVIATION, seed)
+def _start(preset: Preset, levels: Sequence[str], seed: int) -> Network:
+    units = [*preset.hidden_units, CLASSES]
+    start = normal_start([*preset.inputs, *levels], units, START_DEVIATION, seed)
+    return replace(start, indexes=preset.indexes, n_levels=len(levels))
 
 
-def _run(preset: Preset, seed: int) -> Run:
-    starts = [_start(preset, seed + number) for number in range(STARTS)]
-    stacked = starts[0].with_weights(np.stack([start.weights for start in starts]))
-    return Run(stacked, cross_entropy, Descent(preset.rate), preset.batch_size, seed)
+def _run(preset: Preset, levels: Sequence[str], seed: int) -> Run:
+    start = _start(preset, levels, seed)
+    return Run(start, cross_entropy, Descent(preset.rate), preset.batch_size, seed)
 
 
 def _hits(examples: Examples, histories: Sequence[Sequence[Epoch]], parts: int) -> Sums:
-    """Per run, correct predictions by epoch, start and part of the split, counted in one pass.
+    """In one pass: the training rows per label, then per run its hits by epoch and part.
 
-    Those on the training part are counted for the last epoch only.
+    Hits on the training part are counted for the last epoch only.
     """
     columns = examples.inputs
 
     def by_part(epoch: Epoch, shard: Shard) -> np.ndarray:
-        predicted = epoch.network.outputs(inputs_of(shard, columns, epoch.network)).argmax(-2)
-        return (predicted == shard.y) @ np.equal.outer(shard.part, range(parts)).astype(float)
+        predicted = epoch.network.outputs(inputs_of(shard, columns, epoch.network)).argmax(0)
+        return np.bincount(shard.part[predicted == shard.y].astype(int), minlength=parts)
 
     def count(shard: Shard) -> Sums:
         held_out = shard.take(shard.part != TRAINING_PART)
-        return [
+        labels = np.bincount(shard.y[shard.part == TRAINING_PART].astype(int), minlength=CLASSES)
+        return [labels] + [
             np.array([*(by_part(epoch, held_out) for epoch in earlier), by_part(last, shard)])
             for *earlier, last in histories
         ]
@@ -142,21 +155,24 @@ def _epoch_report(number: int, split: Split, *figures: float | None) -> dict[str
     return dict(zip(EPOCH_REPORT, values, strict=True))
 
 
-def _best_start(
-    preset: Preset, history: Sequence[Epoch], hits: np.ndarray, split: Split
+def _judged(
+    preset: Preset,
+    history: Sequence[Epoch],
+    hits: np.ndarray,
+    label_counts: np.ndarray,
+    split: Split,
+    starts: int,
 ) -> Classifier:
-    final = history[-1]
-    best = np.where(np.isfinite(final.loss), hits[-1, :, TRAINING_PART], -1).argmax()
     reports = []
     for number, epoch in enumerate(history):
-        counts = zip(split.sizes.items(), hits[number, best].tolist())
+        counts = zip(split.sizes.items(), hits[number].tolist())
         accuracy = {name: right / rows if rows else None for (name, rows), right in counts}
-        figures = (float(epoch.loss[best]), float(epoch.accuracy[best]), accuracy.get("test"))
+        figures = (epoch.loss, epoch.accuracy, accuracy.get("test"))
         reports.append(_epoch_report(number, split, *figures))
-    network = final.network.with_weights(final.network.weights[best])
-    return Classifier(preset, network, accuracy, reports)
+    stalled = bool(hits[-1, TRAINING_PART] <= label_counts.max())
+    return Classifier(preset, history[-1].network, accuracy, reports, stalled, starts)
 
 
-def _untrained(preset: Preset, split: Split, seed: int) -> Classifier:
+def _untrained(preset: Preset, start: Network, split: Split) -> Classifier:
     reports = [_epoch_report(number, split, None, None, None) for number in range(preset.epochs)]
-    return Classifier(preset, _start(preset, seed), dict.fromkeys(split.sizes), reports)
+    return Classifier(preset, start, dict.fromkeys(split.sizes), reports, stalled=True, starts=0)

@@ -14,8 +14,9 @@ class Preset:
     """Which part of the processed table a network learns from, and how.
 
     ``model`` is the name under which the trained network is saved. It takes the numeric
-    ``features``, the side, and one indicator per level of any further text ``categories``.
-    ``leagues`` and ``seasons`` narrow the examples; ``None`` keeps all.
+    ``features``, home and away flags if ``side`` is set, and one indicator per level of the
+    ``categories``. ``leagues`` and ``seasons`` narrow the examples; ``None`` keeps all. A start
+    that learns no more than the commonest result is drawn again, up to ``redraws`` times.
     """
 
     name: str
@@ -28,15 +29,26 @@ class Preset:
     categories: tuple[str, ...] = ()
     leagues: tuple[str, ...] | None = None
     seasons: tuple[int, ...] | None = None
+    side: bool = True
+    redraws: int = 3
 
     def __post_init__(self):
         if self.batch_size < 1 or self.epochs < 1 or self.rate <= 0:
             raise ValueError(f"preset {self.name!r} needs a positive batch size, rate and epochs")
+        if self.side and "h_a" in self.categories:
+            raise ValueError(f"preset {self.name!r} has h_a as a category, so side must be false")
+        if not self.inputs and not self.categories:
+            raise ValueError(f"preset {self.name!r} has no input")
 
     @property
     def inputs(self) -> tuple[str, ...]:
-        """The features followed by the side indicators."""
-        return (*self.features, *SIDE_FLAGS)
+        """The features, followed by the side flags if they are wanted."""
+        return (*self.features, *(SIDE_FLAGS if self.side else ()))
+
+    @property
+    def indexes(self) -> tuple[str, ...]:
+        """The columns that say which indicator each category sets."""
+        return tuple(f"{name}_index" for name in self.categories)
 
 
 def _of_both_teams(features: dict[str, str]) -> tuple[str, ...]:
@@ -45,7 +57,7 @@ def _of_both_teams(features: dict[str, str]) -> tuple[str, ...]:
 
 RECENT_FORM = Preset("recent_form", "form_net", _of_both_teams(FORM), batch_size=200, rate=0.5)
 SEASON_TOTALS = Preset(
-    "season_totals", "totals_net", _of_both_teams(TOTALS), batch_size=100, rate=0.2
+    "season_totals", "totals_net", _of_both_teams(TOTALS), batch_size=100, rate=0.2, redraws=0
 )
 PRESETS = {preset.name: preset for preset in (RECENT_FORM, SEASON_TOTALS)}
 

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.operators.encoding import one_hot
+from touchline.models.weights import indicator_names
+from touchline.operators.encoding import indicator_table, with_indicator_indexes
 from touchline.operators.frames import small_table, within
 from touchline.operators.sampling import (
     DEFAULT_SEED,
@@ -26,17 +28,18 @@ from touchline.plans.outcomes.classifier import (
     EPOCH_REPORT,
     Classifier,
     fit_classifiers,
+    model_path,
     publish,
     publish_if_passed,
 )
 from touchline.plans.outcomes.examples import labelled_examples, read_examples
 from touchline.plans.outcomes.presets import PRESETS, RECENT_FORM, SEASON_TOTALS, Preset
-from touchline.plans.outcomes.scoring import PROBABILITIES, with_logits, with_probabilities
+from touchline.plans.outcomes.scoring import CLASSES, PROBABILITIES, with_logits, with_probabilities
 from touchline.schemas import MATCH_KEY
 from touchline.sources.filesystem import Location
 from touchline.sources.processed_file import read_processed_file
 from touchline.sources.scratch import materialize, output_folder
-from touchline.sources.tables import read_parquet, table_path
+from touchline.sources.tables import read_parquet, save_parquet, table_path
 
 CANDIDATE_RATES = (0.2, 0.5)
 PREDICTION_COLUMNS = [*MATCH_KEY, "label", "split", *PROBABILITIES, "predicted"]
@@ -64,28 +67,33 @@ def train_classifier(
 ) -> tuple[Classifier, DataFrame]:
     """Train on 80% of a processed table's examples, report, and save the model if it passes.
 
-    Returns the classifier and its predictions for all examples.
+    The levels of the preset's categories are those of all rows in its scope, examples or not. They
+    are saved beside the model. Returns the classifier and its predictions for all examples.
     """
     scope = within(features, league=preset.leagues, season=preset.seasons)
-    examples = labelled_examples(scope, preset.features, keep=preset.categories)
-    indicators = one_hot(scope, preset.categories) if preset.categories else {}
-    further = (name for name in indicators if name not in preset.inputs)
-    preset = replace(preset, features=(*preset.features, *further))
-
+    indicators, levels = None, []
+    if preset.categories:
+        scope = materialize(scope, "scope")
+        indicators = indicator_table(scope, preset.categories)
+        levels = indicator_names(indicators, [*preset.hidden_units, CLASSES][0])
+        scope = with_indicator_indexes(scope, indicators, preset.categories)
+
+    examples = labelled_examples(scope, preset.features, keep=preset.indexes)
     split = split_examples(examples, train_test, seed)
-    (classifier,) = fit_classifiers(split, [preset], seed, indicators)
+    (classifier,) = fit_classifiers(split, [preset], seed, levels)
     network = publish_if_passed(features.sparkSession, classifier, output_dir)
-    predictions = with_probabilities(with_logits(split.rows, network, inputs=indicators))
-    return classifier, predictions.select(*PREDICTION_COLUMNS)
+    if classifier.passed and indicators is not None:
+        save_parquet(indicators, f"{model_path(output_dir, preset)}_levels")
+    predictions = with_probabilities(with_logits(split.rows, network))
+    return classifier, predictions.select(*PREDICTION_COLUMNS, *preset.indexes)
 
 
 def _train_and_predict(
     spark: SparkSession, folder: str, preset: Preset, output_dir: str | None, seed: int
-) -> DataFrame:
+) -> tuple[Classifier, DataFrame]:
     columns = [*MATCH_KEY, "league", "season", "h_a", "pts", *preset.features, *preset.categories]
     features = read_features(spark, folder, columns, preset.seasons)
-    _, predictions = train_classifier(features, preset, output_folder(spark, output_dir), seed)
-    return predictions
+    return train_classifier(features, preset, output_folder(spark, output_dir), seed)
 
 
 def train_form_classifier(
@@ -96,7 +104,7 @@ def train_form_classifier(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train, check and save the network on both teams' recent form, and return its predictions."""
-    return _train_and_predict(spark, data_dir, preset, output_dir, seed)
+    return _train_and_predict(spark, data_dir, preset, output_dir, seed)[1]
 
 
 def train_totals_classifier(
@@ -107,7 +115,29 @@ def train_totals_classifier(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train, check and save the network on both teams' season totals, and return predictions."""
-    return _train_and_predict(spark, data_dir, preset, output_dir, seed)
+    return _train_and_predict(spark, data_dir, preset, output_dir, seed)[1]
+
+
+def train_configured_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    numeric: Sequence[str] = RECENT_FORM.features,
+    categorical: Sequence[str] = ("league",),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Train, check and save the network on your own numeric and categorical columns.
+
+    Either list may be empty, and the side is an input only if ``h_a`` is listed. The predictions
+    show each row's ``<column>_index`` among the indicators, and the model's ``n_inputs``.
+    """
+    columns = {"features": tuple(numeric), "categories": tuple(categorical)}
+    preset = replace(RECENT_FORM, name="configured", model="configured_net", side=False, **columns)
+    classifier, predictions = _train_and_predict(spark, data_dir, preset, output_dir, seed)
+    n_inputs = F.lit(len(classifier.network.inputs)).alias("n_inputs")
+    return predictions.select(
+        *MATCH_KEY, "label", *preset.indexes, n_inputs, "split", *PROBABILITIES, "predicted"
+    )
 
 
 def train_from_table(
