@@ -9,6 +9,7 @@ from tests.support import EVERYTHING_HOT, assert_same_rows, settings, values
 from touchline.operators import skew
 from touchline.operators.chains import chain_ends
 from touchline.operators.frames import small_table
+from touchline.operators.intervals import covering_maximum
 from touchline.operators.pairs import with_counterpart
 from touchline.operators.running import (
     Maximum,
@@ -97,6 +98,36 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_shared_among_tasks(spark):
     assert max(per_task.values()) < size // 9
 
 
+def test_a_hot_key_is_found_however_well_its_rows_compress(spark):
+    rows = materialize(spark.range(600_000).selectExpr("7L AS key", "'same' AS text"), "copies")
+    assert not skew.is_small(rows)
+    assert skew.in_hot_group(rows, ["key"]) is not None
+    assert skew.is_small(materialize(rows.limit(1000), "few"))
+
+
+def test_covering_maximum_equals_looking_at_every_interval(spark):
+    draw = random.Random(3)
+    points = [
+        (group, place, size) for group, size in enumerate([1, 8, 37]) for place in range(size)
+    ]
+    intervals = [
+        (group, start, draw.randint(start, size), draw.randint(-50, 50))
+        for group, start, size in draw.sample(points, 20)
+    ]
+
+    def largest(group: int, place: int) -> int | None:
+        holding = (x for own, start, end, x in intervals if own == group and start <= place < end)
+        return max(holding, default=None)
+
+    found = covering_maximum(
+        small_table(spark, points, dict.fromkeys(["group", "place", "n_places"], "bigint")),
+        small_table(spark, intervals, dict.fromkeys(["group", "start", "end", "x"], "bigint")),
+        ["group"],
+        ["x"],
+    )
+    assert values(found) == [(*point, largest(*point[:2])) for point in points]
+
+
 def test_a_table_of_unknown_size_is_not_taken_for_small(spark):
     known = spark.range(3)
     unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id bigint")

@@ -1,10 +1,12 @@
 """Tools for tables in which one key may hold a large share of the rows.
 
-Sizes are estimated here only to choose between plans. Every plan gives the same rows.
+Sizes are measured here only to choose between plans. Every plan gives the same rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import lru_cache
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from touchline.sources.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.touchline.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
-# Stored size of a typical value, after Parquet's encoding and compression.
+# A table with more stored bytes than this per allowed row and column is large without counting.
 _BYTES_PER_CELL = 2
 
 # What one task usually reads. It is also Parquet's usual row group, which cannot be shared out.
@@ -40,17 +42,41 @@ def max_group_rows(spark: SparkSession) -> int:
     return max(int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS))), 2)
 
 
-def _sources(df: DataFrame) -> list[tuple[int, int]]:
-    """Stored bytes and number of columns of each table that ``df`` reads. Unknown size is huge."""
+def _sources(df: DataFrame) -> list[JavaObject]:
+    """The plan of each table that ``df`` reads."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    tables = map(leaves.apply, range(leaves.size()))
-    return [(table.stats().sizeInBytes(), table.output().size()) for table in tables]
+    return [leaves.apply(place) for place in range(leaves.size())]
+
+
+def _stored_bytes(source: JavaObject) -> int:
+    """Unknown size is huge."""
+    return source.stats().sizeInBytes()
+
+
+@lru_cache(maxsize=1024)
+def _parquet_rows(spark: SparkSession, paths: str, stored_bytes: int) -> int:
+    """Counted from the files' footers, and again whenever the table's size has changed."""
+    reader = spark.read.schema("_none int").option("recursiveFileLookup", "true")
+    return reader.parquet(*paths.split("\0")).coalesce(1).count()
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether every table that ``df`` reads has, by its size, no more rows than a group may."""
-    per_column = max_group_rows(df.sparkSession) * _BYTES_PER_CELL
-    return not df.isStreaming and all(size <= width * per_column for size, width in _sources(df))
+    """Whether every table that ``df`` reads has no more rows than a group may.
+
+    Parquet can pack any number of equal rows into a few bytes, so small files have theirs counted.
+    """
+    limit = max_group_rows(df.sparkSession)
+
+    def is_within_limit(source: JavaObject) -> bool:
+        size = _stored_bytes(source)
+        if size > source.output().size() * limit * _BYTES_PER_CELL:
+            return False
+        if source.nodeName() != "LogicalRelation" or source.relation().toString() != "parquet":
+            return True
+        paths = source.relation().location().rootPaths().mkString("\0")
+        return _parquet_rows(df.sparkSession, paths, size) <= limit
+
+    return not df.isStreaming and all(map(is_within_limit, _sources(df)))
 
 
 def reusable(df: DataFrame, label: str) -> DataFrame:
@@ -60,7 +86,7 @@ def reusable(df: DataFrame, label: str) -> DataFrame:
 
 def spread(df: DataFrame, key: ColumnOrName) -> DataFrame:
     """Before costly work on each row, deal what may be a single split out to all cores by key."""
-    if df.isStreaming or all(size <= SPLIT_BYTES for size, _ in _sources(df)):
+    if df.isStreaming or all(_stored_bytes(table) <= SPLIT_BYTES for table in _sources(df)):
         return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
     return df
 

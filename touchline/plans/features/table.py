@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.dates import SEASON_START_MONTH, in_seasons
+from touchline.functions.dates import SEASON_START_MONTH, in_seasons, season_of
 from touchline.plans.features.history import (
     FORM,
     FORM_LENGTH,
@@ -48,13 +48,21 @@ def match_features(
     columns: Collection[str] = FEATURES,
     form_length: int = FORM_LENGTH,
     start_month: int = SEASON_START_MONTH,
+    seasons: Collection[int] | None = None,
 ) -> DataFrame:
-    """The processed table, or some of its columns. No match affects its own features."""
+    """The processed table, or some of its columns. No match affects its own features.
+
+    No feature looks beyond its own season, so other ``seasons`` can be left out from the start.
+    """
+    sides = match_sides(rosters)
+    if seasons is not None:
+        team_matches = team_matches.where(in_seasons("kickoff", seasons, start_month))
+        sides = sides.where(season_of("match_date", start_month).isin(list(seasons)))
     opponent = {name: own for name, own in OPPONENT_FEATURES.items() if name in columns}
     features = [name for name in HISTORY_FEATURES if name in {*columns, *opponent.values()}]
     loads = dated_loads(team_matches, start_month)
     history = season_history(loads, features, form_length=form_length)
-    linked = with_match_id(history, match_sides(rosters), start_month)
+    linked = with_match_id(history, sides, start_month)
     return with_opponent(linked, opponent).select(*dict.fromkeys(columns))
 
 
@@ -64,14 +72,9 @@ def read_features(
     columns: Collection[str] = FEATURES,
     seasons: Collection[int] | None = None,
 ) -> DataFrame:
-    """The processed table of a data folder.
-
-    No feature looks beyond its own season, so other ``seasons`` can be left out from the start.
-    """
-    team_matches = read_table(spark, folder, "team_matches")
-    if seasons is not None:
-        team_matches = team_matches.where(in_seasons("kickoff", seasons))
-    return match_features(team_matches, read_table(spark, folder, "rosters"), columns)
+    """The processed table of a data folder."""
+    tables = (read_table(spark, folder, name) for name in ("team_matches", "rosters"))
+    return match_features(*tables, columns, seasons=seasons)
 
 
 def processed_path(folder: str) -> str:

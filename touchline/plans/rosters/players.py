@@ -6,14 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import total
-from touchline.operators.frames import only_finite
-from touchline.operators.running import Maximum, RecentTotal, RowsBefore, Total, running
-from touchline.operators.skew import per_group
+from touchline.operators.frames import only_finite, stack
+from touchline.operators.intervals import covering_maximum
+from touchline.operators.running import (
+    Maximum,
+    RecentTotal,
+    RowsAfter,
+    RowsBefore,
+    Total,
+    running,
+    with_running,
+)
+from touchline.operators.skew import join_lookup, per_group
 from touchline.plans.features.history import FORM_LENGTH, TEAM_SEASON
 from touchline.plans.rosters.matches import with_match_date
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table
 
 _MATCH_ORDER = ["match_date", "match_id"]
+_PLAYER = [*TEAM_SEASON, "player_id"]
+_OUTPUT = ["goals", "assists"]
+_TOTALS_SO_FAR = {name: Total(name, inclusive=True) for name in _OUTPUT}
 
 
 def _summed_per_match(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -24,29 +37,54 @@ def _summed_per_match(rows: DataFrame, by: Sequence[str], measures: Sequence[str
 def leading_totals(rosters: DataFrame) -> DataFrame:
     """Per dated match and team, the highest season totals that any one player brought into it.
 
-    Goals and assists are counts, so totals only grow. The best total ever reached therefore also
-    speaks for players who are absent now, and no player is paired with matches they missed.
+    No player is paired with the matches they missed. Teams with a negative count, such as a goal
+    that was struck off, take a longer way than the others.
     """
-    measures = ["goals", "assists"]
-    player = [*TEAM_SEASON, "player_id"]
+    in_teams = rosters.where("team_id IS NOT NULL")
+    corrections = in_teams.where("goals < 0 OR assists < 0").select("team_id")
+    if corrections.isEmpty():
+        before = _growing_leaders(in_teams, rosters)
+    else:
+        steady, corrected = (
+            join_lookup(in_teams, corrections.distinct(), ["team_id"], how)
+            for how in ("left_anti", "left_semi")
+        )
+        before = stack(_growing_leaders(steady, rosters), _changing_leaders(corrected, rosters))
+    tops = (F.zeroifnull(name).alias(f"top_{name}") for name in _OUTPUT)
+    return before.select("match_id", "team_id", "match_date", "season", *tops)
+
+
+def _growing_leaders(in_teams: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Where totals only grow, the best one ever reached is still the best."""
 
     def leaders(rows: DataFrame, hot: bool) -> DataFrame:
-        so_far = {name: Total(name, inclusive=True) for name in measures}
-        output = _summed_per_match(rows, player, measures)
-        totals = running(output, player, _MATCH_ORDER, so_far, hot)
+        output = _summed_per_match(rows, _PLAYER, _OUTPUT)
+        totals = running(output, _PLAYER, _MATCH_ORDER, _TOTALS_SO_FAR, hot)
         matches = totals.groupBy(*TEAM_SEASON, *_MATCH_ORDER)
-        best = matches.agg(*(F.max(name).alias(name) for name in measures))
-        return running(best, TEAM_SEASON, _MATCH_ORDER, {n: Maximum(n) for n in measures}, hot)
+        best = matches.agg(*(F.max(name).alias(name) for name in _OUTPUT))
+        return running(best, TEAM_SEASON, _MATCH_ORDER, {n: Maximum(n) for n in _OUTPUT}, hot)
 
     # Most appearances change no total. They shrink to one blank row, which keeps their match.
-    counts = F.isnotnull("player_id") & (F.greatest(*measures) > 0)
-    details = (F.when(counts, F.col(n)).alias(n) for n in ["roster_id", "player_id", *measures])
-    in_teams = rosters.where("team_id IS NOT NULL")
+    counts = F.isnotnull("player_id") & (F.greatest(*_OUTPUT) > 0)
+    details = (F.when(counts, F.col(n)).alias(n) for n in ["roster_id", "player_id", *_OUTPUT])
     contributions = in_teams.select("match_id", "team_id", *details).distinct()
-
-    before = per_group(with_match_date(contributions, rosters), ["team_id"], leaders, in_teams)
-    tops = (F.zeroifnull(name).alias(f"top_{name}") for name in measures)
-    return before.select("match_id", "team_id", "match_date", "season", *tops)
+    return per_group(with_match_date(contributions, rosters), ["team_id"], leaders, in_teams)
+
+
+def _changing_leaders(in_teams: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Where totals can fall, each holds only up to its player's next appearance."""
+    distinct = in_teams.select("roster_id", "match_id", "team_id", "player_id", *_OUTPUT).distinct()
+    rows = materialize(with_match_date(distinct, rosters), "appearances")
+    match = [*TEAM_SEASON, *_MATCH_ORDER]
+    around = {"place": RowsBefore(), "later": RowsAfter()}
+    matches = with_running(rows.select(*match).distinct(), TEAM_SEASON, _MATCH_ORDER, around)
+    matches = materialize(matches.withColumn("n_places", F.expr("place + later + 1")), "matches")
+
+    output = _summed_per_match(rows.where("player_id IS NOT NULL"), _PLAYER, _OUTPUT)
+    totals = with_running(output.join(matches, match), _PLAYER, ["place"], _TOTALS_SO_FAR)
+    totals = with_running(totals, _PLAYER, ["later"], {"after_next": Maximum("later")})
+    bounds = {"start": F.col("place") + 1, "end": F.col("n_places") - F.zeroifnull("after_next")}
+    return covering_maximum(matches, totals.withColumns(bounds), TEAM_SEASON, _OUTPUT)
 
 
 def player_history(rosters: DataFrame, form_length: int = FORM_LENGTH) -> DataFrame:
