@@ -112,21 +112,47 @@ class TestRosterRefresh:
         skipped = spark.read.parquet(skipped_fetches_path(tmp_path))
         assert values(skipped, "mark", "fetch_id", "status") == [(5, 4, 429)]
 
-    def test_a_stop_after_some_files_loses_and_doubles_nothing(
+    def test_a_stop_before_a_new_store_is_published_loses_and_doubles_nothing(
         self, spark, data_dir, tmp_path, monkeypatch
     ):
-        def move_half(staged: Location, target: Location):
-            for name in staged.data_names()[::2]:
-                Path(staged.path, name).rename(Path(target.path, name))
+        def stop(*arguments):
             raise Stopped
 
         with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(Location, "move_data_into", move_half)
+            patch.setattr(Location, "rename_to", stop)
             refresh_rosters(spark, data_dir, tmp_path)
         refresh_rosters(spark, data_dir, tmp_path)
         assert values(read_table(spark, tmp_path, "rosters"), "roster_id") == [(50,), *self.NEW_IDS]
 
 
+def test_a_stop_after_half_an_append_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    store = StoredTable(spark, str(tmp_path / "table"), NUMBERS)
+    store.append(spark.range(3).selectExpr("id", "'a' AS part"))
+
+    def write_half(table: StoredTable, rows):
+        rows.where("id % 2 = 0").write.mode("append").parquet(table.path)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(StoredTable, "_writer", write_half)
+        store.append(spark.range(3, 10).selectExpr("id", "'a' AS part"))
+    assert store.read().count() == 6
+    for _ in range(2):
+        store.recover()
+        assert values(store.read(), "id") == [(number,) for number in range(10)]
+
+
+def test_many_partitions_are_emptied_in_one_rewrite(spark, tmp_path):
+    rows = spark.range(20).selectExpr("id", "concat('part ', id) AS part")
+    store = StoredTable(spark, str(tmp_path / "table"), NUMBERS, ["part"])
+    store.append(rows)
+    store.replace_partitions(
+        rows.where("id > 0"), rows.where("id = 1").selectExpr("7L AS id", "part")
+    )
+    assert values(store.read()) == [(0, "part 0"), (7, "part 1")]
+    assert len(data_files(tmp_path / "table")) == 2
+
+
 def test_stores_can_start_from_pages_alone(spark, tmp_path):
     sides = {"home": [{"id": 1, "team_id": 1}], "away": [{"id": 2, "team_id": 2}]}
     data_dir = write_tables(

@@ -21,6 +21,7 @@ from tests.support import (
     expected_rows,
     records,
     run_ahead,
+    settings,
     table,
     values,
 )
@@ -31,7 +32,7 @@ from touchline.plans.results.cleaning import dated_loads
 from touchline.sources.tables import table_path
 from touchline.streaming import forecasts, match_linking, page_ingest, team_form
 from touchline.streaming.keyed_table import KeyedTable
-from touchline.streaming.runner import arriving_files
+from touchline.streaming.runner import BATCH_BYTES_SETTING, arriving_files, replay, start
 
 VERSIONED = {"key": "int", "version": "int", "text": "string"}
 
@@ -178,6 +179,34 @@ def test_small_batches_are_merged_without_rewriting_a_large_one(spark, tmp_path)
     assert not any(folder in file for folder in obsolete for file in still_read)
 
 
+def test_merged_folders_of_this_run_are_retired_and_no_others(spark, tmp_path):
+    keyed = KeyedTable(
+        spark, str(tmp_path), VERSIONED, ["key"], ["version"], max_folders=2, grace=3
+    )
+    earlier = tmp_path / "commits-000000000-to-000000000"
+    spark.sql("SELECT -1 key, 1 version, 'old' text, 0L _commit").write.parquet(str(earlier))
+    for key in range(12):
+        keyed.upsert(small_table(spark, [(key, 1, "new")], VERSIONED))
+    assert values(keyed.read(), "key") == [(key,) for key in range(-1, 12)]
+    assert len(list(tmp_path.iterdir())) <= 8
+    assert str(earlier) in keyed.obsolete_folders()
+
+
+def test_the_size_of_a_batch_is_limited_in_bytes(spark, odd_data, tmp_path):
+    def batch_rows(folder: Path) -> list[int]:
+        counts = []
+        rows = replay(spark, odd_data, "team_matches", folder)
+        start(rows, lambda batch: counts.append(batch.count()), folder, None).awaitTermination()
+        return counts
+
+    usual = batch_rows(tmp_path / "usual")
+    with settings(spark, {BATCH_BYTES_SETTING: "2500"}):
+        limited = batch_rows(tmp_path / "limited")
+    assert sum(limited) == sum(usual)
+    assert len(usual) > 1
+    assert max(limited) < max(usual) / 1.5
+
+
 def test_a_keyed_table_ignores_a_batch_that_was_not_written_in_full(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), VERSIONED, ["key"], ["version"])
     for row in [(1, 1, "whole"), (1, 2, "half")]:

@@ -75,7 +75,11 @@ def conform(df: DataFrame, schema: Schema, sources: Mapping[str, str] | None = N
 @cache
 def _read_as(name: str, kind: str) -> Column:
     """Cached, because a stream would otherwise build these long expressions for every batch."""
-    text = column(name)
+    return read_as(column(name), kind)
+
+
+def read_as(text: Column, kind: str) -> Column:
+    """A text as a value of the given type, or null if it cannot be read as one."""
     match kind:
         case "string":
             return text

@@ -16,17 +16,14 @@ from touchline.sources.tables import read_table, table_path
 _LAYOUTS = {"team_matches": ("league",), "player_seasons": ("league", "season"), "rosters": ()}
 
 
-def open_store(
-    spark: SparkSession, store_dir: str, name: str, seed_dir: str, copy_seed: bool = True
-) -> StoredTable:
+def open_store(spark: SparkSession, store_dir: str, name: str, seed_dir: str) -> StoredTable:
     """A stored table with any stopped change finished.
 
     If it is absent, it starts out with the rows of that table in the data folder ``seed_dir``, or
-    else empty. A store that will not be kept need not ``copy_seed``, and reads it where it lies.
+    else empty.
     """
     store = StoredTable(spark, table_path(store_dir, name), TABLES[name], _LAYOUTS[name])
     store.recover()
     if store.exists() or not Location(spark, table_path(seed_dir, name)).exists():
         return store
-    seed = read_table(spark, seed_dir, name)
-    return replace(store, initial=seed) if copy_seed else replace(store, borrowed=seed)
+    return replace(store, initial=read_table(spark, seed_dir, name))

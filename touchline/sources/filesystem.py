@@ -62,23 +62,19 @@ class Location:
         finally:
             stream.close()
 
-    def move_data_into(self, folder: "Location") -> None:
-        """Move this folder's data into another, merging subfolders of the same name."""
-        present = set(folder.names())
-        for name in self.data_names():
-            source, target = self / name, folder / name
-            if name not in present:
-                if not self._system.rename(source._path, target._path):
-                    raise OSError(f"could not move {source.path} to {target.path}")
-            elif self._system.getFileStatus(source._path).isDirectory():
-                source.move_data_into(target)
+    def rename_to(self, target: "Location") -> None:
+        """Give this file or folder a path that is not in use."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
 
-class WorkFolder(Location):
-    """A new folder with a unique name, made by this run. Nothing else can be removed."""
+class OwnFolder(Location):
+    """A folder that this run has made at a path that was free. Nothing else can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(self.path)
         self.make_folder()
 
     def remove(self) -> None:
@@ -86,3 +82,10 @@ class WorkFolder(Location):
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)
+
+
+class WorkFolder(OwnFolder):
+    """A new folder with a unique name."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")

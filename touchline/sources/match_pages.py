@@ -1,5 +1,7 @@
 """Match pages: one per match, with a header, two line-ups and a payload of player records."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from touchline.functions.dates import as_match_day
 from touchline.functions.markup import after_end_tag, attribute, element, sections, text_of, visible
 from touchline.functions.numbers import as_whole
 from touchline.functions.payloads import json_items, json_members
-from touchline.operators.frames import conform, latest
+from touchline.operators.frames import conform, latest, read_as
 from touchline.operators.skew import spread
 from touchline.schemas import ROSTERS, ddl
 from touchline.sources.pages import ATTEMPT, is_fetched, url_part, with_payload
@@ -82,28 +84,40 @@ def newest_pages(parsed: DataFrame) -> DataFrame:
     return latest(parsed.where("is_usable"), ["match_id"], ["fetch_id"])
 
 
-def _records(parsed: DataFrame) -> DataFrame:
-    """One typed row per record. A page without any keeps one row, with a null ``roster_id``."""
+def _records() -> Column:
+    """The records of both sides of a page, with their fields as text."""
 
     def listed(side: str) -> Column:
         return F.coalesce(F.map_values(json_members(side)), json_items(side), F.array())
 
     texts = F.concat(listed("sides.h"), listed("sides.a"))
-    records = F.transform(texts, lambda text: F.from_json(text, _RECORD))
-    fields = parsed.where("is_usable").select("fetch_id", *_STAMP, F.inline_outer(records))
-    return conform(fields, {"fetch_id": "bigint", **ROSTERS}, ROSTER_SOURCES)
+    return F.transform(texts, lambda text: F.from_json(text, _RECORD))
 
 
 def roster_rows(parsed: DataFrame) -> DataFrame:
     """One typed row per usable page of ``roster_pages`` and record whose id is a whole number."""
-    return _records(parsed).where("roster_id IS NOT NULL")
+    fields = parsed.where("is_usable").select("fetch_id", *_STAMP, F.inline_outer(_records()))
+    rows = conform(fields, {"fetch_id": "bigint", **ROSTERS}, ROSTER_SOURCES)
+    return rows.where("roster_id IS NOT NULL")
 
 
 def page_rosters(parsed: DataFrame) -> DataFrame:
     """One row per usable page of ``roster_pages``, with its roster rows as ``players``."""
-    player = F.when(F.isnotnull("roster_id"), F.struct(*ROSTERS))
-    pages = _records(parsed).groupBy("match_id", "fetch_id")
-    return pages.agg(F.collect_list(player).alias("players"))
+    return parsed.where("is_usable").select("match_id", "fetch_id", _players().alias("players"))
+
+
+@cache
+def _players() -> Column:
+    """Cached, because a stream would otherwise build this long expression for every batch."""
+
+    def typed(record: Column) -> Column:
+        def value(name: str, kind: str) -> Column:
+            source = ROSTER_SOURCES.get(name, name)
+            return F.col(name) if name in _STAMP else read_as(record[source], kind)
+
+        return F.struct(*(value(name, kind).alias(name) for name, kind in ROSTERS.items()))
+
+    return F.filter(F.transform(_records(), typed), lambda player: player["roster_id"].isNotNull())
 
 
 def match_lineups(pages: DataFrame) -> DataFrame:

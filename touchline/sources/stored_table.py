@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.frames import empty_table, stack
@@ -12,22 +12,24 @@ from touchline.schemas import Schema
 from touchline.sources.filesystem import Location, WorkFolder
 from touchline.sources.tables import read_parquet, source_file
 
-_STAGING = "_staging"
-_APPEND, _REPLACE = "append", "replace"
+# Kinds of change, in the alphabetical order in which stopped ones are finished.
+_APPEND, _CREATE, _OVERWRITE, _REPLACE = "append", "create", "overwrite", "replace"
 _STAGED, _PUBLISHED = "_STAGED", "_PUBLISHED"
 
+# Emptying a partition takes a job of its own. Beyond so many, the table is rewritten in one.
+_MAX_EMPTIED_SINGLY = 16
+
 
 @dataclass(frozen=True, eq=False)
 class StoredTable:
     """A Parquet folder with one writer at a time. Partition columns must not be null.
 
-    Every change is first written in full to a hidden folder of the table and only then
-    published. ``recover`` publishes what a stopped run had staged, so a job that calls it first
-    never builds on half a change.
+    Every change is first written in full to a hidden folder beside the table. A new table is then
+    published by renaming that folder, and any other change by a Spark write. ``recover`` publishes
+    what a stopped run had staged, so a job that calls it first never builds on half a change.
 
     Until its first change the table is absent and stands for the ``initial`` rows, if any, which
-    that change copies in. ``borrowed`` rows count as stored too, but stay where they lie; a table
-    that has them can only be appended to.
+    that change copies in.
     """
 
     spark: SparkSession
@@ -35,39 +37,41 @@ class StoredTable:
     schema: Schema
     partition_by: Sequence[str] = ()
     initial: DataFrame | None = None
-    borrowed: DataFrame | None = None
 
     def exists(self) -> bool:
         return (self._folder / "_SUCCESS").exists() or bool(self._folder.data_names())
 
     def read(self) -> DataFrame:
         """The rows as they stand now."""
-        return self._own_rows() if self.borrowed is None else stack(self.borrowed, self._own_rows())
+        if self.exists():
+            return self._stored_rows().select(*self.schema)
+        return empty_table(self.spark, self.schema) if self.initial is None else self.initial
 
     def recover(self) -> None:
         """Publish any change that was staged in full by a run that then stopped."""
-        for name in (self._folder / _STAGING).names():
-            change = self._folder / _STAGING / name
+        for name in self._staging.names():
+            change = self._staging / name
             if (change / _STAGED).exists() and not (change / _PUBLISHED).exists():
-                self._publish(change, kind=name.partition("-")[0])
+                self._publish(change, kind=name.partition("-")[0], is_resumed=True)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that do not come from it."""
-        self._write(rows, self.path, "static")
+        self._writer(rows).mode("overwrite").parquet(str(self.path))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows as new files. Stored files are not touched."""
-        self._change(_APPEND, rows if self.exists() else stack(self._own_rows(), rows))
+        """Add rows that differ from all stored ones, as new files. Stored files are not touched."""
+        new = rows if self.exists() else stack(self.read(), rows)
+        self._change(_APPEND if self._folder.exists() else _CREATE, new.select(*self.schema))
 
     def replace_partitions(self, partitions: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the listed partitions. Others are not rewritten."""
+        """Make ``rows`` the whole content of the listed partitions. Others keep their rows."""
         listed = partitions.select(*self.partition_by).distinct()
         if self.exists():
             content = rows.select(*self.schema, F.lit(True).alias("_is_row"))
             self._change(_REPLACE, stack(content, listed))
         else:
             kept = join_lookup(self.read(), listed, self.partition_by, "left_anti")
-            self._change(_APPEND, stack(kept, rows))
+            self._change(_OVERWRITE if self._folder.exists() else _CREATE, stack(kept, rows))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], among: DataFrame | None = None) -> None:
         """Insert or replace rows by key, rewriting only partitions that gain or lose a row.
@@ -84,10 +88,10 @@ class StoredTable:
     def _folder(self) -> Location:
         return Location(self.spark, self.path)
 
-    def _own_rows(self) -> DataFrame:
-        if self.exists():
-            return self._stored_rows().select(*self.schema)
-        return empty_table(self.spark, self.schema) if self.initial is None else self.initial
+    @property
+    def _staging(self) -> Location:
+        parent, _, name = self._folder.qualified().rpartition("/")
+        return Location(self.spark, f"{parent}/_staging/{name}")
 
     def _stored_rows(self) -> DataFrame:
         rows = read_parquet(self.spark, self.path, self.schema)
@@ -95,21 +99,18 @@ class StoredTable:
         texts = [name for name in self.partition_by if self.schema[name] == "string"]
         return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
 
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
+    def _writer(self, rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
         rows = rows.select(*self.schema)
         if self.partition_by:
             rows = clustered(rows, self.partition_by)
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode).mode("overwrite")
-        writer.partitionBy(*self.partition_by).parquet(str(path))
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        return writer.partitionBy(*self.partition_by)
 
     def _change(self, kind: str, rows: DataFrame) -> None:
         self._check_layout()
-        change = WorkFolder(self.spark, f"{self.path}/{_STAGING}", kind)
+        change = WorkFolder(self.spark, self._staging.path, kind)
         content = WorkFolder(self.spark, change.path, "rows")
-        if kind == _APPEND:
-            self._write(rows, content.path, "static")
-        else:
-            rows.write.mode("append").parquet(content.path)
+        (self._writer(rows) if kind == _CREATE else rows.write).mode("append").parquet(content.path)
         (change / _STAGED).write_text("")
         self._publish(change, kind)
         # The rows go first: while any are left, the marker says that they were published.
@@ -117,23 +118,32 @@ class StoredTable:
         change.remove()
 
     def _check_layout(self) -> None:
-        prefix = f"{self.partition_by[0]}=" if self.partition_by else ""
-        if not all(name.startswith(prefix) for name in self._folder.data_names()):
+        prefix = f"{self.partition_by[0]}=" if self.partition_by else None
+        if prefix and not all(name.startswith(prefix) for name in self._folder.data_names()):
             raise ValueError(f"{self.path} is not divided by {', '.join(self.partition_by)}")
 
-    def _publish(self, change: Location, kind: str) -> None:
-        """Bring a staged change into the table. Repeating any part of this does no harm."""
+    def _publish(self, change: Location, kind: str, is_resumed: bool = False) -> None:
+        """Bring a staged change into the table, of which a resumed one may have brought a part."""
         for name in change.data_names():
-            if kind == _APPEND:
-                (change / name).move_data_into(self._folder)
+            content = change / name
+            if kind == _CREATE:
+                content.rename_to(self._folder)
+                continue
+            staged = read_parquet(self.spark, content.path, {**self.schema, "_is_row": "boolean"})
+            if kind == _OVERWRITE:
+                self.overwrite(staged)
+            elif kind == _REPLACE:
+                self._replace_by(staged)
             else:
-                self._replace_from((change / name).path)
+                missing = staged.drop("_is_row")
+                if is_resumed and self.exists():
+                    missing = missing.exceptAll(self.read())
+                self._writer(missing).mode("append").parquet(str(self.path))
         (self._folder / "_SUCCESS").write_text("")
         (change / _PUBLISHED).write_text("")
 
-    def _replace_from(self, path: str) -> None:
-        staged = read_parquet(self.spark, path, {**self.schema, "_is_row": "boolean"})
-        self._write(staged.where("_is_row"), self.path, "dynamic")
+    def _replace_by(self, staged: DataFrame) -> None:
+        self._writer(staged.where("_is_row"), "dynamic").mode("overwrite").parquet(str(self.path))
 
         # Spark replaces only the partitions that it has rows for. The others get an empty file.
         sizes = staged.groupBy(*self.partition_by).agg(F.count("_is_row").alias("n_rows"))
@@ -142,6 +152,12 @@ class StoredTable:
             return
         folder = F.regexp_replace(source_file(), r"/[^/]*\z", "").alias("folder")
         stale = matching(self._stored_rows().select("*", folder), emptied, self.partition_by)
+        folders = stale.select("folder").distinct().take(_MAX_EMPTIED_SINGLY + 1)
+        if len(folders) > _MAX_EMPTIED_SINGLY:
+            self._change(
+                _OVERWRITE, join_lookup(self.read(), emptied, self.partition_by, "left_anti")
+            )
+            return
         nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
-        for row in stale.select("folder").distinct().collect():
+        for row in folders:
             nothing.write.mode("overwrite").parquet(row.folder)

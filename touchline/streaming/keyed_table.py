@@ -1,5 +1,6 @@
 """A Parquet table that takes upserts at a cost that depends on the batch, not on the table."""
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 from touchline.operators.frames import empty_table, latest
 from touchline.operators.skew import matching
 from touchline.schemas import Schema, ddl
-from touchline.sources.filesystem import Location
+from touchline.sources.filesystem import Location, OwnFolder
 from touchline.sources.tables import read_parquet
 
 _FOLDER_NAME = re.compile(r"commits-(\d+)-to-(\d+)")
 
+# The folders that this run has written, by path. Only those may be removed.
+_own_folders: dict[str, OwnFolder] = {}
+
 
 class _Commits(NamedTuple):
     """The consecutive commits whose rows one folder holds."""
@@ -31,7 +35,7 @@ class KeyedTable:
     Of a key's rows, the highest ``version`` counts, and then the one written last. Late rows and
     batches that are delivered again after a restart therefore do no harm. A batch counts only once
     it is written in full. Beyond ``max_folders``, the newest ones are merged into one. Those that
-    it replaces are left for readers that still use them; see ``obsolete_folders``.
+    it replaces stay for ``grace`` further commits, for readers that still use them, and then go.
     """
 
     spark: SparkSession
@@ -40,6 +44,7 @@ class KeyedTable:
     keys: Sequence[str]
     version: Sequence[str] = ()
     max_folders: int = 24
+    grace: int = 24
 
     def exists(self) -> bool:
         return bool(self._live())
@@ -62,10 +67,11 @@ class KeyedTable:
         self._write(rows, batch)
         if len(live) >= self.max_folders:
             self._merge_newest([batch, *live])
+            self._retire(merged_by=number - self.grace)
         return read_parquet(self.spark, self._folder(batch), self.schema)
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that have been merged into another, for the owner's retention rules to remove."""
+        """Folders merged into another. Those of earlier runs are for their owner to remove."""
         live = self._live()
         older = (commits for commits in self._listed() if live and commits < live[0])
         return [self._folder(commits) for commits in older if commits not in live]
@@ -79,6 +85,14 @@ class KeyedTable:
         merged = _Commits(last=live[0].last + 1, first=live[count - 1].first)
         self._write(self._current(self._versions(live[:count])), merged)
 
+    def _retire(self, merged_by: int) -> None:
+        """Remove this run's folders that had been merged into another by the given commit."""
+        still_read = {*self._live(merged_by), *self._live()}
+        for commits in self._listed():
+            is_unused = commits.last <= merged_by and commits not in still_read
+            if is_unused and self._folder(commits) in _own_folders:
+                _own_folders.pop(self._folder(commits)).remove()
+
     def _versions(self, live: Sequence[_Commits]) -> DataFrame:
         stored = {**self.schema, "_commit": "bigint"}
         if not live:
@@ -92,7 +106,10 @@ class KeyedTable:
         stamped = rows.select(*self.schema, F.lit(commits.last).cast("bigint").alias("_commit"))
         # Sorted files let Parquet skip the keys that a reader does not ask for.
         ordered = stamped.sortWithinPartitions(*self.keys)
-        ordered.write.mode("overwrite").parquet(self._folder(commits))
+        path = self._folder(commits)
+        if not Location(self.spark, path).exists():
+            _own_folders[path] = OwnFolder(self.spark, path)
+        ordered.write.mode("overwrite").parquet(path)
 
     def _folder(self, commits: _Commits) -> str:
         return f"{self.path}/commits-{commits.first:09d}-to-{commits.last:09d}"
@@ -103,10 +120,10 @@ class KeyedTable:
         found = [_Commits(first=int(name[1]), last=int(name[2])) for name in names if name]
         return sorted(found, reverse=True)
 
-    def _live(self) -> list[_Commits]:
+    def _live(self, as_of: float = math.inf) -> list[_Commits]:
         """The complete folders that no later one has taken in, newest first."""
         live = []
-        for commits in self._listed():
+        for commits in (listed for listed in self._listed() if listed.last <= as_of):
             is_merged = bool(live) and commits.last >= live[-1].first
             if not is_merged and Location(self.spark, f"{self._folder(commits)}/_SUCCESS").exists():
                 live.append(commits)

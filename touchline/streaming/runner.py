@@ -10,16 +10,26 @@ from touchline.sources.filesystem import Location
 from touchline.sources.scratch import temporary_scratch
 from touchline.sources.tables import read_table, table_path
 
-REPLAY_BATCHES = 3
+# The stored bytes that one batch reads, and so the most work that a failure repeats.
+BATCH_BYTES_SETTING = "spark.touchline.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 1 << 30
+
+MIN_REPLAY_BATCHES = 3
+
+
+def max_batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
 
 
 def arriving_files(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, table: str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, with a declared table's columns."""
+    """A stream of the Parquet files that arrive in a folder, with a declared table's columns.
+
+    A batch takes files up to ``batch_bytes``, by default the session's limit, and at least one.
+    """
     reader = spark.readStream.schema(ddl(TABLES[table]))
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxBytesPerTrigger", batch_bytes or max_batch_bytes(spark))
     # By default Spark would ignore files that are a week older than the newest one.
     return reader.option("maxFileAge", "36500d").parquet(str(path))
 
@@ -30,9 +40,8 @@ def replay(
     table: str,
     folder: str,
     columns: Collection[str] | None = None,
-    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
-    """A stored table, or some of its columns, as a stream of several batches.
+    """A stored table, or some of its columns, as a stream of several batches of bounded size.
 
     A table that is a folder of enough files is streamed where it lies. Otherwise it is first cut
     into arrival files in ``folder``, once, so that a restart finds the same ones.
@@ -40,14 +49,15 @@ def replay(
     columns = list(columns or TABLES[table])
     source = Location(spark, table_path(source_dir, table))
     arrivals = Location(spark, f"{folder}/arrivals/{table}")
-    if arrivals.exists() or source.file_count() <= batches:
+    batches = max(source.size() // max_batch_bytes(spark) + 1, MIN_REPLAY_BATCHES)
+    if arrivals.exists() or source.file_count() <= MIN_REPLAY_BATCHES:
         if not (arrivals / "_SUCCESS").exists():
             rows = read_table(spark, source_dir, table).select(columns)
             writer = rows.write.option("maxRecordsPerFile", rows.count() // batches + 1)
             writer.mode("overwrite").parquet(arrivals.path)
         source = arrivals
-    files_per_batch = max(source.file_count() // batches, 1)
-    return arriving_files(spark, source.path, table, files_per_batch).select(columns)
+    batch_bytes = min(max_batch_bytes(spark), source.size() // MIN_REPLAY_BATCHES + 1)
+    return arriving_files(spark, source.path, table, batch_bytes).select(columns)
 
 
 def start(
