@@ -1,5 +1,6 @@
 """Extraction from pages, against plain Python. All pages here are made up, most of them corrupt."""
 
+import html.entities
 import json
 import random
 import re
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tests.made_up import entry, fetch, league_page, match_page, script
 from tests.support import assert_same_rows, evaluate, records, table, values
+from touchline.functions.markup import text_of
 from touchline.functions.payloads import is_json, script_payloads
 from touchline.plans.pages.extraction import load_match_lineups
 from touchline.sources import league_pages, match_pages
@@ -96,6 +98,36 @@ def test_player_fields_flatten_to_any_depth(spark):
     ]
 
 
+def test_player_fields_keep_numbers_as_written_and_strings_as_strings(spark):
+    record = r"""[{
+        "big": 1e999, "long": 0.12345678901234567890, "round": 1e3, "minus": -0, "yes": true,
+        "list": [1.50, "a \"1\" b", {"k": 2E2}], "text": "{\"not\": \"nested\"}", "empty": "",
+        "a_b": 1, "a": {"b": 2}
+    }]"""
+    pages = table(spark, "league_pages", [league_page(1, players=record)])
+    fields = league_pages.player_fields(league_pages.player_pages(pages))
+    assert values(fields, "field", "field_value") == [
+        ("a_b", "1"),
+        ("big", "1e999"),
+        ("empty", ""),
+        ("list", r'[1.50,"a \"1\" b",{"k":2E2}]'),
+        ("long", "0.12345678901234567890"),
+        ("minus", "-0"),
+        ("round", "1e3"),
+        ("text", '{"not": "nested"}'),
+        ("yes", "true"),
+    ]
+
+
+def test_character_references_are_decoded_as_in_html5(spark):
+    references = [f"&{name}" for name in html.entities.html5]
+    references += "Vara&zcaron;din &Lstrok;od&zacute; &#146; &#129; &#x1F600; &#X41 &#0065x".split()
+    references += "&amp;lt; &notit; &unknown; & &; &# &#x; &&gt;".split()
+    references += ["&#0;", "&#xD800;", "&#99999999999;"]
+    texts = [f"[{reference}]" for reference in references] + ["&lt;&gt;"]
+    assert evaluate(spark, text_of("x"), texts) == list(map(html.unescape, texts))
+
+
 def test_rosters_come_from_usable_pages_and_the_others_say_why_not(spark):
     pages = [
         match_page(1, 5, home=[], away=[{"id": "9", "time": 64.0}, {"id": 1.5}, "no object"]),

@@ -14,6 +14,8 @@ from touchline.operators.skew import MAX_GROUP_ROWS_SETTING, matching
 from touchline.plans.features.linking import with_match_id
 from touchline.plans.features.table import read_features
 from touchline.plans.rosters.matches import with_match_date
+from touchline.sources.match_pages import page_rosters, roster_pages
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table
 
 
@@ -102,6 +104,11 @@ def test_a_payload_is_decoded_once_per_page(spark, data, name):
     assert plan_of(spark, lambda: jobs()[name](spark, data)).count(r"JSON\.parse") == 1
 
 
+def test_the_players_of_a_page_are_typed_without_regrouping(spark, data):
+    parsed = materialize(roster_pages(read_table(spark, data, "match_pages")), "pages")
+    assert "Exchange" not in plan_of(spark, lambda: page_rosters(parsed))
+
+
 @pytest.mark.parametrize("name", ["classify_fetches", "league_page_manifest"])
 def test_fetch_reports_never_read_the_pages_themselves(spark, data, name):
     assert "html" not in plan_of(spark, lambda: jobs()[name](spark, data))
@@ -112,6 +119,7 @@ def test_fetch_reports_never_read_the_pages_themselves(spark, data, name):
     [
         "epoch_batches",
         "evaluate_outcome_models",
+        "extract_player_fields",
         "head_to_head_points",
         "load_match_lineups",
         "match_previews",

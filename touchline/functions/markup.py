@@ -5,6 +5,7 @@ The patterns use possessive quantifiers, so a long page neither backtracks nor o
 
 import re
 from collections.abc import Callable
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,8 +30,12 @@ _TAKE_PART = """(taken, part) -> CASE
     ELSE struct(taken.depth - 1 AS depth, taken.html || if(taken.depth > 1, part, '') AS html)
 END"""
 
-# Apache Commons Text ships with Spark. It decodes numeric entities and those that HTML 4 names.
-_ENTITY_DECODER = ("org.apache.commons.text.StringEscapeUtils", "unescapeHtml4")
+# HTML's named references as one text to search, shortest first: "&name;", its value, a space.
+_NAMED = "".join(f"&{name}{html5[name]} " for name in sorted(html5, key=len) if ";" in name)
+# Some old names count without their semicolon, even at the start of a longer word.
+_BARE_NAME = "^&(?:" + "|".join(sorted((n for n in html5 if ";" not in n), reverse=True)) + ")"
+# HTML reads the numbers 128 to 159 as Windows-1252.
+_WINDOWS_1252 = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160))
 
 
 def visible(html: ColumnOrName) -> Column:
@@ -68,17 +73,45 @@ def attribute(html: ColumnOrName, name: str) -> Column:
 
 
 def text_of(html: ColumnOrName) -> Column:
-    """The text with tags removed, entities decoded and outer white space trimmed."""
+    """The text with tags removed, references decoded as in HTML5 and outer space trimmed."""
 
     def decode(plain: Column) -> Column:
-        respelled = F.replace(plain, F.lit("&apos;"), F.lit("&#39;"))
-        decoded = F.try_reflect(*map(F.lit, _ENTITY_DECODER), respelled)
-        return F.coalesce(F.when(plain.contains("&"), decoded), plain)
+        decoded = F.concat_ws("", F.transform(F.split(plain, "(?=&)"), _with_reference_decoded))
+        return F.when(plain.contains("&"), decoded).otherwise(plain)
 
     text = _computed_once(F.regexp_replace(html, _ANY_TAG, ""), decode)
     return F.regexp_replace(text, _OUTER_SPACE, "")
 
 
+def _with_reference_decoded(piece: Column) -> Column:
+    """A text with the character reference that it may begin with decoded."""
+
+    def after(reference: Column) -> Column:
+        return F.substr(piece, F.length(reference) + 1)
+
+    def by_name(pattern: str, ending: str) -> Column:
+        reference, table = F.regexp_substr(piece, F.lit(pattern)), F.lit(_NAMED)
+        key = F.concat(reference, F.lit(ending))
+        entry = F.substr(table, F.nullifzero(F.position(key, table)) + F.length(key), F.lit(2))
+        return F.concat(F.substring_index(entry, " ", 1), after(reference))
+
+    numbered = F.regexp_substr(piece, F.lit(r"^&#(?:\d+|[xX]\p{XDigit}+);?"))
+    decimal = F.regexp_extract(piece, r"^&#0*(\d{1,7})(?!\d)", 1)
+    hexadecimal = F.regexp_extract(piece, r"^&#[xX]0*(\p{XDigit}{1,6})(?!\p{XDigit})", 1)
+    code = F.coalesce(decimal.try_cast("int"), F.conv(hexadecimal, 16, 10).try_cast("int"))
+    by_number = F.concat(_computed_once(code, _character), after(numbered))
+    return F.coalesce(by_number, by_name(r"^&\p{Alnum}+;", ""), by_name(_BARE_NAME, ";"), piece)
+
+
+def _character(code: Column) -> Column:
+    is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    return (
+        F.when(code.between(128, 159), F.substr(F.lit(_WINDOWS_1252), code - 127, F.lit(1)))
+        .when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        .otherwise("\N{REPLACEMENT CHARACTER}")
+    )
+
+
 def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 

@@ -15,6 +15,10 @@ _JSON_BACKSLASH = r"\u005C"
 # Text up to the closing quote. Escapes need stepping through only if one precedes the next quote.
 _SCRIPT_STRING = r"(?:[^']*+(?<!\\)|(?:[^'\\]++|\\.)*+)"
 
+# Two noncharacters, which Unicode sets aside for a program's own use.
+_MARK = "\ufdd0\ufdd1"
+_JSON_SCALAR = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+
 
 def unescaped(text: ColumnOrName) -> Column:
     r"""Undo ``\xNN``, ``\uNNNN``, ``\'`` and ``\\`` once, from left to right, and nothing else.
@@ -66,3 +70,56 @@ def json_members(text: ColumnOrName) -> Column:
 def json_items(text: ColumnOrName) -> Column:
     """A JSON list as an array with the text of its items."""
     return F.from_json(text, "array<string>")
+
+
+def flat_objects(text: ColumnOrName) -> Column:
+    """Per item of a JSON list, its leaves as ``field`` and ``field_value``; null if no object.
+
+    Names of nested objects are joined by "_", and the first of two equal names wins. A string
+    loses its quotes, and any other value is JSON without white space, its numbers as written.
+    """
+    # As marked strings, numbers keep their spelling and no string can be taken for an object.
+    marked = F.regexp_replace(text, _JSON_SCALAR, f'"{_MARK}$1{_MARK}$2"')
+
+    def leaves(item: Column) -> Column:
+        levels = F.sequence(F.lit(1), F.regexp_count(item, F.lit(r"\{")))
+        whole = F.array(_field(F.lit(None).cast("string"), item))
+        return F.when(item.startswith("{"), F.aggregate(levels, whole, _opened, _unmarked))
+
+    return F.transform(json_items(marked), leaves)
+
+
+def _field(name: Column, value: Column) -> Column:
+    return F.struct(name.alias("field"), value.alias("field_value"))
+
+
+def _opened(fields: Column, _level: Column) -> Column:
+    """The fields, with every one that is an object replaced by its members."""
+
+    def is_object(field: Column) -> Column:
+        return field["field_value"].startswith("{")
+
+    def members(field: Column) -> Column:
+        def named(entry: Column) -> Column:
+            return _field(F.concat_ws("_", field["field"], entry["key"]), entry["value"])
+
+        inner = F.transform(F.map_entries(json_members(field["field_value"])), named)
+        return F.when(is_object(field), inner).otherwise(F.array(field))
+
+    opened = F.flatten(F.transform(fields, members))
+    return F.when(F.exists(fields, is_object), opened).otherwise(fields)
+
+
+def _unmarked(fields: Column) -> Column:
+    def plain(field: Column) -> Column:
+        value = field["field_value"]
+        in_list = F.regexp_replace(value, f'"{_MARK}{_MARK}([^"]+)"', "$1")
+        value = F.when(value.startswith("["), in_list).otherwise(value)
+        return _field(*(F.replace(part, F.lit(_MARK)) for part in (field["field"], value)))
+
+    def first_of_each(items: Column) -> Column:
+        names = items["field"]
+        firsts = F.filter(items, lambda item, at: F.array_position(names, item["field"]) == at + 1)
+        return F.when(F.size(F.array_distinct(names)) < F.size(items), firsts).otherwise(items)
+
+    return F.transform(F.array(F.transform(fields, plain)), first_of_each)[0]

@@ -1,16 +1,12 @@
 """League pages: one per league and season, with each team's matches and a list of players."""
 
-import json
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import aliased, column_name, value_named
 from touchline.functions.dates import as_kickoff
 from touchline.functions.numbers import as_whole
-from touchline.functions.payloads import json_items, json_members, opens_with
+from touchline.functions.payloads import flat_objects, json_items, json_members, opens_with
 from touchline.operators.frames import conform, flatten_structs, latest
 from touchline.schemas import MATCH_FIGURES, PLAYER_SEASONS, TEAM_ROW
 from touchline.sources.pages import ATTEMPT, url_part, with_payload
@@ -97,40 +93,15 @@ def player_records(parsed: DataFrame) -> DataFrame:
     return conform(flatten_structs(fields), PLAYER_SEASONS, _PLAYER_SOURCES)
 
 
-def player_fields(parsed: DataFrame) -> DataFrame:
-    """One row per usable page of ``player_pages``, record and leaf field, whatever its name."""
+def flat_records(parsed: DataFrame) -> DataFrame:
+    """One row per usable page of ``player_pages`` and record, with all its leaf ``fields``."""
     page = ["fetch_id", "league", "season"]
-    # Objects nest to an unknown depth, which no built-in function walks.
-    flattened = F.arrow_udf(_flatten_payloads, "array<map<string, string>>")
-    records = parsed.where("is_usable").select(*page, F.posexplode(flattened("payload")))
-    return records.select(*page, "pos", F.explode("col").alias("field", "field_value")).select(
-        "fetch_id",
-        (F.col("pos") + 1).alias("record_no"),
-        "field",
-        "league",
-        "season",
-        "field_value",
-    )
-
+    items = F.posexplode_outer(flat_objects("payload")).alias("place", "fields")
+    records = parsed.where("is_usable").select(*page, items).where("fields IS NOT NULL")
+    return records.select(*page, (F.col("place") + 1).alias("record_no"), "fields")
 
-def _flatten_payloads(payloads: pa.Array) -> pa.Array:
-    """Only one page at a time is held as Python objects, which are many times its size."""
 
-    def page(payload: str) -> pa.Array:
-        items = json.loads(payload)
-        records = [dict(_leaves(item)) if isinstance(item, dict) else None for item in items]
-        return pa.array([records], pa.list_(pa.map_(pa.string(), pa.string())))
-
-    return pa.concat_arrays([page(payload.as_py()) for payload in payloads])
-
-
-def _leaves(record: dict, prefix: str = "") -> Iterator[tuple[bytes, bytes | None]]:
-    """Names and values as UTF-8, in which half a surrogate pair becomes "?" as it does in Spark."""
-    for name, value in record.items():
-        if isinstance(value, dict):
-            yield from _leaves(value, f"{prefix}{name}_")
-            continue
-        if value is not None and not isinstance(value, str):
-            value = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-        text = None if value is None else value.encode(errors="replace")
-        yield (prefix + name).encode(errors="replace"), text
+def player_fields(parsed: DataFrame) -> DataFrame:
+    """One row per usable page of ``player_pages``, record and leaf field, whatever its name."""
+    fields = flat_records(parsed).select("*", F.inline("fields"))
+    return fields.select("fetch_id", "record_no", "field", "league", "season", "field_value")
