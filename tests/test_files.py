@@ -7,15 +7,21 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from tests.made_up import week
+from tests.made_up import league_page, load, week, write_tables
 from tests.support import data_files, database, expected_rows, settings, table, values
 from touchline.operators.frames import small_table
 from touchline.plans.features.table import FEATURES
 from touchline.plans.files.exports import export_chronological, export_team_files
-from touchline.plans.files.imports import process_folder
+from touchline.plans.files.imports import (
+    export_raw_folder,
+    process_folder,
+    read_team_files,
+    team_file_inventory,
+)
+from touchline.plans.files.wide_snapshots import read_wide_snapshot, save_wide_player_snapshots
 from touchline.plans.pages.fetching import classify_fetches
 from touchline.plans.quality.validation import validate_team_matches
-from touchline.sources import raw_folder
+from touchline.sources import named_files, raw_folder
 from touchline.sources.processed_file import legacy_names, read_processed_file
 from touchline.sources.tables import save_csv
 
@@ -54,6 +60,64 @@ def test_a_folder_with_the_sources_own_column_names_is_processed(spark, tmp_path
     ]
 
 
+def test_no_name_of_a_league_or_a_team_costs_a_line(spark, tmp_path):
+    paths = [
+        "A/1-x.csv", "_B/2-y.csv", ".C/3-z.csv", "A/4-FC: y.csv", "_a=b/5-w.csv", "D: 1/6-*.csv"
+    ]
+    paths += ["_B/7-é: %41.csv", "_B/notes.csv", "_B/old/8-v.csv"]
+    files = [
+        {"file_path": path, "body": ",pts\r\n" + "".join(f"{n},3\r\n" for n in range(1500 * place))}
+        for place, path in enumerate(paths, start=1)
+    ]
+    folder = write_tables(tmp_path, team_files=files)
+    loaded = read_team_files(spark, folder).where("pts = 3").groupBy("league", "team").count()
+    counted = team_file_inventory(spark, folder).where("is_team_file")
+    assert values(loaded) == values(counted, "league", "team", "data_lines")
+    assert counted.count() == 7
+
+
+def test_a_second_raw_export_keeps_no_former_name_and_no_former_line(spark, tmp_path):
+    def exported(*loads: dict) -> list[tuple]:
+        folder = write_tables(tmp_path / "data", team_matches=list(loads), rosters=[])
+        return values(export_raw_folder(spark, folder, tmp_path), "file_path", "line_index", "pts")
+
+    first = load(1, 1, week(1), team="A/B: 1", xg=1.5, deep=float("nan"))
+    assert exported(first, load(2, 2, week(0))) == [
+        ("North/1-A_B: 1.csv", 0, 3),
+        ("North/2-Team 2.csv", 0, 3),
+    ]
+    (line,) = csv_rows(tmp_path / "raw/North/1-A_B: 1.csv")
+    assert len(line) == 22
+    assert [line[name] for name in ("", "xG", "deep", "date")] == ["0", "1.5", "", str(week(1))]
+
+    renamed = load(3, 1, week(2), 0, 1, team="New")
+    assert exported(renamed, first) == [("North/1-New.csv", 0, 3), ("North/1-New.csv", 1, 0)]
+    names = {path.name for path in (tmp_path / "raw/North").iterdir()}
+    assert names == {"1-New.csv", "2-Team 2.csv"}
+
+
+def test_wide_snapshots_have_their_own_columns_and_only_some_are_replaced(spark, tmp_path):
+    def page(fetch_id: int, season: int, players, **attempt) -> dict:
+        return league_page(fetch_id, players=players, path=f"league/_A b/{season}", **attempt)
+
+    def saved(*pages: dict) -> list[tuple]:
+        folder = write_tables(tmp_path / "data", league_pages=list(pages))
+        cells = save_wide_player_snapshots(spark, folder, tmp_path)
+        return values(cells, "season", "record_no", "field", "field_value")
+
+    odd = ' "Zoë",\r\n007 '
+    records = [{"id": odd}, "no object", {}, {"ID": "", "cards": {"red": 1}}]
+    assert len(saved(page(1, 2019, records), page(2, 2020, [{"id": 1}]))) == 10
+    wide = read_wide_snapshot(spark, tmp_path / "raw", "_A b", 2019)
+    assert wide.columns == ["ID", "cards_red", "id"]
+    assert values(wide) == [(None, None, None), (None, None, odd), (None, "1", None)]
+    assert [row[""] for row in csv_rows(tmp_path / "raw/_A b/PLAYERS/2019.csv")] == ["0", "2", "3"]
+
+    later = saved(*(page(season, season, [{"new": season}]) for season in (2019, 2020, 2021)))
+    assert later[9:] == [(2020, 1, "new", "2020"), (2021, 1, "new", "2021")]
+    assert saved(page(7, 2020, [], status=500), page(8, 2020, "[{")) == later
+
+
 def test_a_large_team_file_is_read_in_splits_under_its_own_header(spark, tmp_path):
     body = ",pts,xG\n" + "".join(f"{line},{line % 4},0.5\n" for line in range(1000))
     with settings(spark, SMALL_SPLITS):
@@ -86,7 +150,7 @@ def test_a_legacy_processed_file_is_read_by_its_own_names(spark, tmp_path):
 def test_archived_files_cannot_be_unpacked_outside_the_folder(spark, tmp_path):
     files = table(spark, "team_files", [{"file_path": "../1-Out.csv", "body": ""}])
     with pytest.raises(PythonException, match="not a path inside"):
-        raw_folder.unpack_files(files, str(tmp_path / "raw"))
+        named_files.write_files(files, str(tmp_path / "raw"))
     assert not (tmp_path / "1-Out.csv").exists()
 
 

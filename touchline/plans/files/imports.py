@@ -7,34 +7,47 @@ from pyspark.sql import functions as F
 
 from touchline.operators.frames import only_finite, stack, within
 from touchline.operators.skew import reusable, spread_blocks
-from touchline.plans.features.table import match_features
-from touchline.plans.results.cleaning import with_calendar
+from touchline.plans.features.table import FEATURES, match_features
+from touchline.plans.results.cleaning import read_matches, with_calendar
 from touchline.plans.rosters.matches import SIGHTING
 from touchline.schemas import TEAM_ROW
 from touchline.sources import raw_folder
 from touchline.sources.league_pages import history_entries, team_pages
+from touchline.sources.named_files import write_files
 from touchline.sources.scratch import output_folder, scratch_path
 from touchline.sources.tables import read_table, save_csv, write_csv
 
 
 def process_folder(
-    spark: SparkSession, raw_dir: str, output_dir: str, leagues: Collection[str] | None = None
+    spark: SparkSession,
+    raw_dir: str,
+    output_dir: str,
+    leagues: Collection[str] | None = None,
+    with_origin: bool = False,
 ) -> DataFrame:
     """Turn a raw folder of CSV files into the processed table, and overwrite ``processed.csv``.
 
     Of lines that repeat a team and kickoff, the last one of the last file by name counts.
+    ``with_origin`` adds the ``file_path`` and ``line_index`` of that line.
     """
+    origin = ["file_path", "line_index"]
     lines = within(raw_folder.read_team_folder(spark, raw_dir), league=leagues)
     rosters = raw_folder.read_roster_file(spark, raw_dir).select(*SIGHTING).distinct()
     # Parsing text is the costly part, so large inputs are parsed only once.
-    loads = reusable(lines, "team-lines").withColumn("row_id", F.struct("file_path", "line_index"))
-    features = match_features(loads, reusable(rosters, "sightings"))
+    loads = reusable(lines, "team-lines").withColumn("row_id", F.struct(*origin))
+    columns = [*origin, *FEATURES] if with_origin else FEATURES
+    features = match_features(loads, reusable(rosters, "sightings"), columns)
     return save_csv(features, f"{output_dir}/processed.csv")
 
 
+def _add_rosters(spark: SparkSession, folder: str, raw_dir: str) -> None:
+    rosters = spread_blocks(read_table(spark, folder, "rosters"))
+    write_csv(rosters, f"{raw_dir}/{raw_folder.ROSTER_FILE}")
+
+
 def _unpacked_team_files(spark: SparkSession, folder: str) -> str:
     raw_dir = scratch_path(spark, "raw")
-    raw_folder.unpack_files(read_table(spark, folder, "team_files"), raw_dir)
+    write_files(read_table(spark, folder, "team_files"), raw_dir)
     return raw_dir
 
 
@@ -48,11 +61,24 @@ def process_raw_folder(
 ) -> DataFrame:
     """Unpack the archived raw folder, add the rosters as CSV and process it to a CSV table."""
     raw_dir = _unpacked_team_files(spark, data_dir)
-    rosters = spread_blocks(read_table(spark, data_dir, "rosters"))
-    write_csv(rosters, f"{raw_dir}/{raw_folder.ROSTER_FILE}")
+    _add_rosters(spark, data_dir, raw_dir)
     return process_folder(spark, raw_dir, output_folder(spark, output_dir))
 
 
+def export_raw_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, raw_dir: str | None = None
+) -> DataFrame:
+    """Write the stored results and rosters as a raw folder, and process those very files.
+
+    The folder is ``raw`` in the output folder, unless ``raw_dir`` names another.
+    """
+    folder = output_folder(spark, output_dir)
+    raw_dir = raw_dir or f"{folder}/raw"
+    raw_folder.write_team_folder(read_matches(spark, data_dir), raw_dir)
+    _add_rosters(spark, data_dir, raw_dir)
+    return process_folder(spark, raw_dir, folder, with_origin=True)
+
+
 def team_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which archived files are team files, whose they are and which columns they lack."""
     return raw_folder.inventory(read_table(spark, data_dir, "team_files"))

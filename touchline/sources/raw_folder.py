@@ -4,20 +4,17 @@ Team files differ in which columns they have and in what order. Spark binds a CS
 position, so their cells are read by position and then named from each file's own header.
 """
 
-import posixpath
-from collections.abc import Iterator
-from urllib.parse import quote
+import re
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import aliased, column_name, value_named
 from touchline.functions.dates import as_kickoff
-from touchline.operators.frames import conform
+from touchline.operators.frames import conform, only_finite
 from touchline.operators.skew import spread
-from touchline.schemas import MATCH_FIGURES, ROSTERS, TEAM_ROW, ddl
+from touchline.schemas import ROSTERS, TEAM_ROW, ddl
+from touchline.sources import named_files
 from touchline.sources.filesystem import Location
 from touchline.sources.match_pages import ROSTER_SOURCES
 from touchline.sources.scratch import materialize
@@ -26,8 +23,12 @@ from touchline.sources.tables import CSV_DIALECT, read_csv_by_header, source_fil
 ROSTER_FILE = "Rosters/rosters.csv"
 TEAM_FILE_ROW = {"file_path": "string", "line_index": "bigint", **TEAM_ROW}
 
-# Header names of a team file, lower-cased and with "_" for ".".
-DECLARED_NAMES = [*MATCH_FIGURES, "date"]
+# The header of a team file, and its names in lower case and with "_" for ".".
+TEAM_FILE_HEADER = (
+    ",h_a,xG,xGA,npxG,npxGA,deep,deep_allowed,scored,missed,xpts,result,date,wins,draws,loses,pts,"
+    "npxGD,ppda.att,ppda.def,ppda_allowed.att,ppda_allowed.def"
+)
+DECLARED_NAMES = TEAM_FILE_HEADER.lower().replace(".", "_").split(",")[1:]
 
 # Older roster files keep the source's names for these columns too.
 _ROSTER_FILE_SOURCES = {
@@ -39,6 +40,8 @@ _ROSTER_FILE_SOURCES = {
 }
 
 _TEAM_FILE = r"^([^/]+)/(\d+)-([^/]+)\.csv\z"
+# Spark skips folders with such names, and Hadoop cannot open a file with a colon in its name.
+_HIDDEN_FOLDER = r"^[_.]|\._COPYING_(/|$)"
 _CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
@@ -120,53 +123,82 @@ def inventory(files: DataFrame) -> DataFrame:
 def read_team_folder(spark: SparkSession, root: str) -> DataFrame:
     """One typed row per data line of the team files under ``root``. Other files are not opened.
 
-    Files are read in splits, so one very large file is no obstacle.
+    Spark reads files in splits, so one very large file is no obstacle. Those whose names it cannot
+    deal with are read by the executors themselves.
     """
-    prefix = Location(spark, root).qualified().rstrip("/") + "/"
+    folder = Location(spark, root)
+    prefix = folder.qualified().rstrip("/") + "/"
     file_path = F.substr(source_file(), F.lit(len(prefix) + 1)).alias("file_path")
     listing = {"recursiveFileLookup": "true", "pathGlobFilter": "[0-9]*-*.csv"}
+    has_colon = F.col("_metadata.file_path").rlike(":[^/]*$")
+    is_visible = _is_team_file() & ~F.col("file_path").rlike(_HIDDEN_FOLDER)
 
-    text = spark.read.options(**listing).text(str(root)).where("_metadata.file_block_start = 0")
-    first_splits = text.select(file_path, "value").where(_is_team_file())
+    text = spark.read.options(**listing).text(folder.path).where(~has_colon)
+    first_splits = text.where("_metadata.file_block_start = 0").select(file_path, "value")
     first_lines = (
-        first_splits.withColumn("place", F.monotonically_increasing_id())
+        first_splits.where(is_visible)
+        .withColumn("place", F.monotonically_increasing_id())
         .groupBy("file_path")
         .agg(_header_names(F.min_by("value", "place")).alias("names"))
     )
-    headers = materialize(first_lines, "headers")
+    unopened = spark.read.format("binaryFile").options(**listing).load(folder.path).where(has_colon)
+    unopened = unopened.select(file_path).where(is_visible)
+    headers = materialize(first_lines.unionByName(unopened, allowMissingColumns=True), "headers")
+    width, n_unopened = headers.agg(F.max(F.size("names")), F.count_if(F.isnull("names"))).first()
 
-    width = headers.agg(F.max(F.size("names"))).first()[0] or 1
-    positions = {f"cell_{place}": "string" for place in range(width)}
-    csv = spark.read.schema(ddl(positions)).options(**CSV_DIALECT, **listing).csv(str(root))
-    lines = csv.select(file_path, F.array(*positions).alias("cells")).where(_is_team_file())
-    return _team_rows(lines.join(headers, "file_path"))
+    positions = {f"cell_{place}": "string" for place in range(width or 1)}
+    csv = spark.read.schema(ddl(positions)).options(**CSV_DIALECT, **listing).csv(folder.path)
+    lines = csv.where(~has_colon).select(file_path, F.array(*positions).alias("cells"))
+    rows = _team_rows(lines.where(is_visible).join(headers, "file_path"))
 
-
-def read_roster_file(spark: SparkSession, root: str) -> DataFrame:
-    """The folder's rosters in their declared types, with columns found by header name."""
-    return read_csv_by_header(spark, f"{root}/{ROSTER_FILE}", ROSTERS, _ROSTER_FILE_SOURCES)
+    hidden = [name for name in folder.names() if re.search(_HIDDEN_FOLDER, name)]
+    if not hidden and not n_unopened:
+        return rows
+    files = headers.where("names IS NULL").select("file_path")
+    files = files.union(named_files.list_files(spark, root, hidden).where(_is_team_file()))
+    return rows.union(parse_team_files(named_files.read_in_pieces(files, root)))
 
 
-def unpack_files(files: DataFrame, root: str) -> None:
-    """Write each ``body`` to its ``file_path`` under ``root``, from the executors.
+def write_team_folder(matches: DataFrame, root: str) -> None:
+    """Write one team file per league and team, in kickoff order, under the team's latest name.
 
-    A task that is run again writes the same bytes to the same paths.
+    Nothing is deleted from an earlier export: the file of a renamed team takes the new name, and
+    that of a team without matches is left with its header only.
     """
-    folder = Location(files.sparkSession, root)
-    folder.make_folder()
-    uri = quote(folder.qualified(), safe="/:@").replace("s3a://", "s3://", 1)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for file in batch.to_pylist():
-                if {"", ".", ".."} & set(file["file_path"].split("/")):
-                    raise ValueError(f"not a path inside the folder: {file['file_path']!r}")
-                path = f"{base}/{file['file_path']}"
-                system.create_dir(posixpath.dirname(path))
-                with system.open_output_stream(path, compression=None) as stream:
-                    stream.write(file["body"].encode())
-            yield batch.select(["file_path"])
-
-    written = spread(files, "file_path").mapInArrow(write, "file_path string")
-    written.write.format("noop").mode("append").save()
+    rows = only_finite(matches).withColumns(
+        {"league": named_files.path_name("league"), "date": F.col("kickoff").cast("string")[1:19]}
+    )
+    team = Window.partitionBy("league", "team_id")
+    name = F.regexp_replace(F.max_by("team", "kickoff").over(team), "/|^$", "_")
+    index = F.row_number().over(team.orderBy("kickoff")) - 1
+    cells = F.array(index.cast("string"), *(F.col(n).cast("string") for n in DECLARED_NAMES))
+    header = F.when(index == 0, TEAM_FILE_HEADER)
+    lines = rows.select(
+        F.format_string("%s/%d-%s.csv", "league", "team_id", name).alias("file_path"),
+        index.alias("line_index"),
+        F.concat_ws("\n", header, named_files.csv_line(cells), F.lit("")).alias("body"),
+    )
+
+    if Location(matches.sparkSession, root).exists():
+        lines = materialize(lines, "team-lines")
+        _supersede_team_files(lines.where("line_index = 0").select("file_path"), root)
+    named_files.write_files(lines, root, ["line_index"])
+
+
+def _supersede_team_files(current: DataFrame, root: str) -> None:
+    spark = current.sparkSession
+
+    def others() -> DataFrame:
+        present = named_files.list_files(spark, root, Location(spark, root).names())
+        stale = present.where(_is_team_file()).join(current, "file_path", "left_anti")
+        return materialize(stale, "stale-files")
+
+    successors = current.withColumns(_file_identity()).withColumnRenamed("file_path", "new_path")
+    renamed = others().withColumns(_file_identity()).join(successors, ["league", "team_id"])
+    named_files.rename_files(renamed, root)
+    named_files.write_files(others().withColumn("body", F.lit(TEAM_FILE_HEADER + "\n")), root)
+
+
+def read_roster_file(spark: SparkSession, root: str) -> DataFrame:
+    """The folder's rosters in their declared types, with columns found by header name."""
+    return read_csv_by_header(spark, f"{root}/{ROSTER_FILE}", ROSTERS, _ROSTER_FILE_SOURCES)
