@@ -290,7 +290,8 @@ class _OddWorld:
             kickoff = week(draw.randrange(40), draw.choice([2020, 2021, 2022]))
             row = fixture(last_match + number // 2, kickoff, draw.randint(1, 5), 2, number)
             row = self.spoiled(row, "match_id", "announced_at")
-            self.tables["fixtures"] += [row] * draw.randint(1, 2)
+            league = [*LEAGUES, *LEAGUES, None][number % 5]
+            self.tables["fixtures"] += [row | {"league": league}] * draw.randint(1, 2)
         for _ in range(40):
             snapshot = {"league": draw.choice(LEAGUES), "season": draw.choice([2015, 2020])}
             row = {"player_id": draw.randrange(100, 104), "goals": draw.randrange(3), "xg": 0.5}

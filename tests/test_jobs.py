@@ -25,6 +25,7 @@ WITH_GROUPS = [
     "player_prematch_history",
     "position_group_output",
     "predict_fixtures",
+    "project_final_standings",
     "recent_points",
     "reconcile_scores",
     "rolling_form",
@@ -33,6 +34,7 @@ WITH_GROUPS = [
     "stream_match_linking",
     "stream_team_form",
     "substitution_chains",
+    "validate_rosters",
     "validate_team_matches",
 ]
 

@@ -1,10 +1,12 @@
-"""Rules that every stored team row should meet."""
+"""Rules that every stored team row and roster row should meet."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.dates import as_match_day
 from touchline.functions.numbers import finite
-from touchline.operators.skew import join_lookup
+from touchline.operators.frames import latest
+from touchline.operators.skew import join_lookup, reusable
 from touchline.schemas import MATCH_KEY
 from touchline.sources.scratch import output_folder
 from touchline.sources.tables import read_table, save_parquet
@@ -17,6 +19,8 @@ _WIN = ("w", 3, 1, 0, 0)
 _DRAW = ("d", 1, 0, 1, 0)
 _LOSS = ("l", 0, 0, 0, 1)
 
+_COUNTS = ("minutes", "goals", "own_goals", "shots", "key_passes", "assists")
+
 
 def rules() -> dict[str, Column]:
     """Each rule's name and the condition under which a row breaks it."""
@@ -44,9 +48,65 @@ def with_broken_rules(loads: DataFrame) -> DataFrame:
     """Add ``broken_rules``, the names of the rules that each loaded row breaks."""
     matches = loads.where("kickoff IS NOT NULL").groupBy(*MATCH_KEY)
     versions = matches.agg(F.count("*").alias("loads"), F.max("row_id").alias("current_row_id"))
-    broken = F.array_compact(F.array(*(F.when(breaks, name) for name, breaks in rules().items())))
     checked = join_lookup(loads, versions.where("loads > 1"), MATCH_KEY, "left")
-    return checked.select(*loads.columns, broken.alias("broken_rules"))
+    return checked.select(*loads.columns, _broken(rules()))
+
+
+def roster_rules() -> dict[str, Column]:
+    """The same for a roster row. A null breaks any rule on its value."""
+
+    def unless(condition: Column) -> Column:
+        return ~condition.eqNullSafe(True)
+
+    return {
+        "no_id": F.isnull("team_id") | F.isnull("player_id"),
+        "player_twice": F.col("n_appearances") > 1,
+        "bad_side": unless(F.col("h_a").isin("h", "a")),
+        "bad_date": as_match_day("date_text").isNull(),
+        "bad_cards": unless(F.col("yellow_card").isin(0, 1, 2) & F.col("red_card").isin(0, 1)),
+        "bad_count": unless(F.forall(F.array(*_COUNTS), lambda count: count >= 0)),
+        "bad_link": F.col("n_unanswered") > 0,
+    }
+
+
+def with_broken_roster_rules(rosters: DataFrame) -> DataFrame:
+    """Every roster row once, with ``broken_rules``."""
+    rows = reusable(latest(rosters, ["roster_id"], ["match_id"]), "roster-rows")
+    player = ["match_id", "player_id"]
+    appearances = rows.groupBy(*player).agg(F.count("player_id").alias("n_appearances"))
+
+    # A substitution is stated by the row that leaves and by the row that comes on.
+    def statement(link: str, leaves: str, enters: str) -> Column:
+        pair = F.struct(F.col(leaves).alias("leaves"), F.col(enters).alias("enters"))
+        return F.when(F.col(link) != 0, pair)
+
+    both = F.array(
+        statement("roster_in", "roster_id", "roster_in"),
+        statement("roster_out", "roster_out", "roster_id"),
+    )
+    unanswered = (
+        rows.select("match_id", "roster_id", F.inline(F.array_compact(both)))
+        .groupBy("match_id", "leaves", "enters")
+        .agg(F.min("roster_id").alias("roster_id"), F.max("roster_id").alias("other_id"))
+        .where("roster_id = other_id")
+        .groupBy("roster_id")
+        .agg(F.count("*").alias("n_unanswered"))
+    )
+    checked = join_lookup(rows, appearances.where("n_appearances > 1"), player, "left")
+    checked = join_lookup(checked, unanswered, ["roster_id"], "left")
+    return checked.select(*rosters.columns, _broken(roster_rules()))
+
+
+def _broken(conditions: dict[str, Column]) -> Column:
+    names = (F.when(breaks, name) for name, breaks in conditions.items())
+    return F.array_compact(F.array(*names)).alias("broken_rules")
+
+
+def _sorted_out(checked: DataFrame, path: str) -> DataFrame:
+    """Write the accepted and the quarantined rows, and return the latter once per ``rule``."""
+    verdict = F.when(F.size("broken_rules") > 0, "quarantine").otherwise("accepted")
+    saved = save_parquet(checked.withColumn("verdict", verdict), path, ["verdict"])
+    return saved.where("verdict = 'quarantine'").withColumn("rule", F.explode("broken_rules"))
 
 
 def validate_team_matches(
@@ -57,8 +117,17 @@ def validate_team_matches(
     One pass writes both, as ``validated/verdict=accepted`` and ``validated/verdict=quarantine``.
     """
     checked = with_broken_rules(read_table(spark, data_dir, "team_matches"))
-    verdict = F.when(F.size("broken_rules") > 0, "quarantine").otherwise("accepted")
-    path = f"{output_folder(spark, output_dir)}/validated"
-    saved = save_parquet(checked.withColumn("verdict", verdict), path, ["verdict"])
-    breaches = F.explode("broken_rules").alias("rule")
-    return saved.where("verdict = 'quarantine'").select("row_id", breaches, "league", "team_id")
+    breaches = _sorted_out(checked, f"{output_folder(spark, output_dir)}/validated")
+    return breaches.select("row_id", "rule", "league", "team_id")
+
+
+def validate_rosters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Sort the roster rows into an accepted and a quarantine table, and list every breach.
+
+    Both lie under ``validated_rosters``, like those of ``validate_team_matches``.
+    """
+    checked = with_broken_roster_rules(read_table(spark, data_dir, "rosters"))
+    breaches = _sorted_out(checked, f"{output_folder(spark, output_dir)}/validated_rosters")
+    return breaches.select("roster_id", "rule", "match_id", "team_id")
