@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from types import NoneType, UnionType
 from typing import get_args
@@ -27,10 +27,10 @@ def commands() -> dict[str, Job]:
     return jobs() | {stage.__name__: stage for stage in (process_folder, train_from_table)}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="touchline", description="Match analytics on Spark.")
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="touchline", description="Run a job on Spark.")
     subparsers = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in commands().items():
+    for name, job in (offered or commands()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = subparsers.add_parser(name, help=summary, description=description)
@@ -61,9 +61,10 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     command.add_argument(option, default=default, help=hint, **reading)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, save its result if asked to, and show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run one of the offered jobs, save its result if asked to, and show the first rows."""
+    offered = offered or commands()
+    arguments = vars(build_parser(offered).parse_args(argv))
     name, master, path, as_csv = (arguments.pop(key) for key in ("job", "master", "save", "csv"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
@@ -71,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = get_session(master)
     if path is not None and Location(spark, path).exists():
         raise SystemExit(f"{path} already exists")
-    result = commands()[name](spark, **arguments)
+    result = offered[name](spark, **arguments)
     if path is not None:
         result = save_csv(result, path) if as_csv else save_parquet(result, path)
     result.show(SHOWN_ROWS)
