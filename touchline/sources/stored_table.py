@@ -133,7 +133,7 @@ class StoredTable:
             if kind == _OVERWRITE:
                 self.overwrite(staged)
             elif kind == _REPLACE:
-                self._replace_by(staged)
+                self._replace_from(staged)
             else:
                 missing = staged.drop("_is_row")
                 if is_resumed and self.exists():
@@ -142,7 +142,7 @@ class StoredTable:
         (self._folder / "_SUCCESS").write_text("")
         (change / _PUBLISHED).write_text("")
 
-    def _replace_by(self, staged: DataFrame) -> None:
+    def _replace_from(self, staged: DataFrame) -> None:
         self._writer(staged.where("_is_row"), "dynamic").mode("overwrite").parquet(str(self.path))
 
         # Spark replaces only the partitions that it has rows for. The others get an empty file.
