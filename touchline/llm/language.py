@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import ColumnOrName
 from touchline.llm import batches
 from touchline.llm.expressions import let, or_empty, total
-from touchline.llm.tables import row_key, settle, without_rows
+from touchline.llm.tables import frugally, row_key, settle, without_rows
 
 UNDETERMINED = "und"
 MIN_CONFIDENCE = 0.8
@@ -81,7 +81,8 @@ def train_language_model(labelled: DataFrame, max_languages: int = 100) -> Langu
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 
     partial = rows.where(F.col("lang").isin(languages)).mapInArrow(count, "cell long, n long")
-    cells = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    with frugally(labelled.sparkSession):
+        cells = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), _BUCKETS))
     counts.ravel()[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)

@@ -14,6 +14,7 @@ See ``parity`` for the sketches. Shingles are compared as 64-bit hashes.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -28,7 +29,7 @@ from touchline.llm import batches
 from touchline.llm.components import connected_components, with_component
 from touchline.llm.expressions import ceil_div, positions
 from touchline.llm.parity import Similarity
-from touchline.llm.tables import row_key, settle, without_rows
+from touchline.llm.tables import row_key, settle, settle_alone, without_rows
 from touchline.operators.skew import shuffle_partitions
 
 _BUCKETS_PER_PARTITION = 4
@@ -74,6 +75,11 @@ def drop_near_duplicates(
 
 
 def _classes(docs: DataFrame, width: int, similarity: Similarity, block_tokens: int) -> DataFrame:
+    joined = partial(_joined, docs, width, similarity, block_tokens)
+    return settle_alone(docs.sparkSession, joined, "classes")
+
+
+def _joined(docs: DataFrame, width: int, similarity: Similarity, block_tokens: int) -> DataFrame:
     rows = settle(_screened(docs, width, similarity), "screened")
     nodes = settle(_distinct_sets(rows), "sets")
     cells = settle(_cells(nodes, similarity), "cells")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm import batches
-from touchline.llm.tables import hash_sample, rewrite_texts, row_key
+from touchline.llm.tables import frugally, hash_sample, rewrite_texts, row_key
 
 REDACTION = "<SECRET>"
 
@@ -72,7 +72,8 @@ def corpus_dictionary(docs: DataFrame, size: int = 20_000) -> list[str]:
 
     counts = docs.select("text").mapInArrow(count, "word string, n long")
     totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in totals.orderBy(F.desc("n"), "word").take(size)]
+    with frugally(docs.sparkSession):
+        return [row.word for row in totals.orderBy(F.desc("n"), "word").take(size)]
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
@@ -122,7 +123,9 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source") -> D
     Null and empty texts have no candidate, and texts of any length are scanned whole. A null path
     says nothing. Repeated rows repeat their findings. Other columns are ignored.
     """
-    described = find_candidates(docs, path).select("*", _features(model.dictionary, model.cues))
+    # The shuffle shares out a text full of candidates, and spares each task a second Python worker.
+    candidates = find_candidates(docs, path).repartition("row", "start")
+    described = candidates.select("*", _features(model.dictionary, model.cues))
     score = vector_to_array("probability")[1].alias("score")
     return model.forest.transform(described).select(
         "row.doc_id", "row", "start", "end", *CONTEXT, score

@@ -1,11 +1,12 @@
 """The corpus tables, and how results that were worked out apart find their rows again."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, scratch_path, temporary_scratch
 from touchline.sources.tables import read_parquet, table_path
 
 CORPUS_TABLES = {
@@ -22,7 +23,10 @@ CORPUS_TABLES = {
     "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,19 +34,36 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), CORPUS_TABLES[name])
 
 
+@contextmanager
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Let the block's jobs hand texts to Python in small batches, and release their shuffle files."""
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+    for name, value in _STEP_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def settle(df: DataFrame, label: str) -> DataFrame:
-    """Write a step's result to the shared folder and let Spark release the step's shuffle files.
+    """Write a step's result to the shared folder, ``frugally``.
 
-    Later steps start from the written table, so they need neither those files nor the executors
-    that held them, and a long job takes no more local disk than its largest step.
+    Later steps start from the written table, so they need neither its shuffle files nor the
+    executors that held them, and a long job takes no more local disk than its largest step.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with frugally(df.sparkSession):
         return materialize(df, label)
-    finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+
+
+def settle_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``settle`` what ``build`` gives, and give back the tables that it wrote on the way."""
+    path = scratch_path(spark, label)
+    with temporary_scratch(spark), frugally(spark):
+        result = build()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
 
 
 def is_held_out() -> Column:
