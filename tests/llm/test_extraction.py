@@ -36,28 +36,31 @@ LINES = [
 ]
 STORY = f"""<h1>{LINES[0]}</h1>
     <p>The river rose by <b>two</b>
-       metres over<i>night</i> &amp; flooded the <a href="/map">lower town</a>, where shops&#32;stayed shut.
+       metres over<i>night</i> &amp; flooded the <a href="/map">lower town</a>,
+       where shops&#32;stayed shut.
     <p>Nobody was<script>document.write("</p><p>x")</script> hurt.</p>{{inset}}
     <h2>{LINES[3]}</h2><p>{LINES[4]}</p>"""
 PLAIN_STORY = STORY.format(inset="")
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>{n}</a>" for n in ("Home", "World", "Sport")) + "</ul>"
-OPINION = "<p>I have said for years that this would happen, and nobody at the council ever listened.</p>"
+OPINION = "<p>I have said for years that this would happen, and nobody ever listened.</p>"
 
 PAGES = {
     "semantic": f"""<header><h1>The Daily</h1></header><nav>{MENU}</nav><main><article>{PLAIN_STORY}
         </article><section id="comments"><h3>Comments</h3><article>{OPINION * 9}</article></section>
         </main><aside>{OPINION}</aside><footer>All rights reserved.</footer>""",
     "named": f"""<div class="cookieNotice">We use cookies to improve this site for you.</div>
-        <div id="nav">{MENU}</div><div class="layout has-sidebar"><div class="post">{PLAIN_STORY}</div>
-        <div class="sidebar">{OPINION}</div></div><div class="comments"><div class="content">{OPINION}
+        <div id="nav">{MENU}</div>
+        <div class="layout has-sidebar"><div class="post">{PLAIN_STORY}</div>
+        <div class="sidebar">{OPINION}</div></div>
+        <div class="comments"><div class="content">{OPINION}
         </div></div><div class="footer">Contact us at the office.</div>""",
     "furniture inside": "<article>"
-    + STORY.format(inset="<div class='ad'>Buy dry boots today, two pairs for the price of one.</div>")
-    + f"<form><p>Sign up for our letter.<input></form><div class='comment'>{OPINION}</div></article>",
+    + STORY.format(inset="<div class='ad'>Buy dry boots today, two for one.</div>")
+    + f"<form><p>Sign up for news.<input></form><div class='comment'>{OPINION}</div></article>",
     "meaningless names": f"""<div class="q1">{MENU}</div><div class="zz">{PLAIN_STORY}</div>
         <div class="k9">{MENU}</div><div class="u">&copy; 2024 The Daily</div>""",
     "table": f"<table><tr><td>{MENU}<td>{PLAIN_STORY}<tr><td>&copy; 2024 The Daily</table>",
-    "all in a form": f"<form><nav>{MENU}</nav><main>{PLAIN_STORY}</main><footer>Imprint</footer></form>",
+    "all in a form": f"<form><nav>{MENU}</nav><main>{PLAIN_STORY}</main><footer>Imprint",
     "bare": f"<title>x</title><style>p {{}}</style><!-- <p>old</p> --><![weird]>{PLAIN_STORY}",
 }
 
@@ -82,7 +85,8 @@ def test_composed_pages_that_it_was_not_trained_on(spark, model):
     right = found = wanted = 0
     for page, main_text in starter_pages(spark, count=300, seed=1).collect():
         lines, expected = set(main_lines(model, page)), set(main_text.split("\n"))
-        right, found, wanted = right + len(lines & expected), found + len(lines), wanted + len(expected)
+        right += len(lines & expected)
+        found, wanted = found + len(lines), wanted + len(expected)
     assert min(right / found, right / wanted) > 0.95
 
 
@@ -91,7 +95,9 @@ def test_odd_pages(spark, model):
     cases += [(PAGES["semantic"], "\n".join(LINES))] * 2
     cases.append(("<article>" + f"<p>{LINES[4]}" * 20_000, "\n".join(LINES[4:] * 20_000)))
     cases.append(("<div>" * 20_000 + f"</span></p><article>{PLAIN_STORY}", "\n".join(LINES)))
-    pages = with_clashing_columns(corpus_table(spark, "pages", [(None, None, page) for page, _ in cases]))
+    pages = with_clashing_columns(
+        corpus_table(spark, "pages", [(None, None, page) for page, _ in cases])
+    )
 
     found = records(with_main_text(pages.withColumn("text", F.lit(0)), model))
     assert in_order((row["html"], row["text"]) for row in found) == in_order(cases)
@@ -101,7 +107,9 @@ def test_odd_pages(spark, model):
 
 def test_only_plainly_marked_pages_label_themselves(spark):
     plain = f"<nav>{MENU}</nav><article>{PLAIN_STORY}</article>"
-    pages = corpus_table(spark, "pages", [(1, None, page) for page in [plain, None, *PAGES.values()]])
+    pages = corpus_table(
+        spark, "pages", [(1, None, page) for page in [plain, None, *PAGES.values()]]
+    )
     labelled = self_labelled_pages(pages)
     assert values(labelled.dropna()) == [(plain, "\n".join(LINES))]
     with pytest.raises(ValueError, match="no labelled"):
@@ -114,19 +122,26 @@ def test_stored_pages(spark, data):
         lines = (" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts)
         return "\n".join(filter(None, lines))
 
-    expected = [(*row, article(page), len(article(page))) for *row, page in stored_rows(data, "pages")]
+    expected = [
+        (*row, article(page), len(article(page))) for *row, page in stored_rows(data, "pages")
+    ]
     assert values(extract_main_texts(spark, data)) == sorted(expected)
 
 
+MARKUP_PIECES = [" ", *'< > </ <! [ -- p div li td h1 a body svg title &# & ; = " x 9'.split()]
+
+
 @hypothesis_settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! [ -- p div li td h1 a body svg title &# & ; = \" x 9".split() + [" "])))
+@given(st.lists(st.sampled_from(MARKUP_PIECES)))
 def test_no_markup_breaks_the_reader(pieces):
     assert all(block.text for block in page_blocks("".join(pieces)))
 
 
 def test_viterbi_likelihood_and_gradient_equal_brute_force():
     draw, names = np.random.default_rng(0), list("abcd")
-    chains = [[[f for f in names if draw.random() < 0.5] for _ in range(n)] for n in (1, 2, 5, 8, 8)]
+    chains = [
+        [[f for f in names if draw.random() < 0.5] for _ in range(n)] for n in (1, 2, 5, 8, 8)
+    ]
     labels = [tuple(draw.integers(2, size=len(chain))) for chain in chains]
     parameters = draw.normal(size=8)
     field = ChainModel(dict(zip(names, parameters)), parameters[4:].reshape(2, 2).tolist())
@@ -142,6 +157,8 @@ def test_viterbi_likelihood_and_gradient_equal_brute_force():
         expected += scores[own] - np.logaddexp.reduce(list(scores.values()))
 
     measure = Likelihood(chains, labels, names).with_gradient
-    slopes = [(measure(parameters + d)[0] - measure(parameters - d)[0]) / 2e-6 for d in 1e-6 * np.eye(8)]
+    slopes = [
+        (measure(parameters + d)[0] - measure(parameters - d)[0]) / 2e-6 for d in 1e-6 * np.eye(8)
+    ]
     assert measure(parameters)[0] == pytest.approx(expected)
     assert_allclose(measure(parameters)[1], slopes, atol=1e-5)

@@ -24,7 +24,8 @@ class ChainModel:
         outside, inside, steps = 0.0, 0.0, []
         for place, features in enumerate(chain):
             if place:
-                to_out, to_in = (outside + stay_out, inside + leave), (outside + enter, inside + stay_in)
+                to_out = outside + stay_out, inside + leave
+                to_in = outside + enter, inside + stay_in
                 steps.append((to_out[1] > to_out[0], to_in[1] > to_in[0]))
                 outside, inside = max(to_out), max(to_in)
             inside += sum(self.weights.get(feature, 0.0) for feature in features)
@@ -39,7 +40,9 @@ class Likelihood:
 
     def __init__(self, chains: Sequence[Chain], labels: Sequence[Sequence[int]], names: list[str]):
         numbers = {name: number for number, name in enumerate(names)}
-        items = [sorted(numbers[f] for f in item if f in numbers) for chain in chains for item in chain]
+        items = [
+            sorted(numbers[f] for f in item if f in numbers) for chain in chains for item in chain
+        ]
         self.features = np.array([number for item in items for number in item], np.intp)
         self.owners = np.repeat(np.arange(len(items)), [len(item) for item in items])
         self.labels = np.concatenate(labels).astype(int)

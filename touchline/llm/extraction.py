@@ -24,7 +24,8 @@ def train_extractor(
     Pages without HTML, without a block or with a null ``main_text`` teach nothing, and at least
     one must be left. An empty ``main_text`` says that the page has no article.
     """
-    pages = hash_sample(labelled.select("html", "main_text").dropna(), max_pages, "html", "main_text")
+    known = labelled.select("html", "main_text").dropna()
+    pages = hash_sample(known, max_pages, *known.columns)
     chains, labels = [], []
     for html, main_text in pages.toLocalIterator():
         if len(html) <= max_chars and (blocks := page_blocks(html)):

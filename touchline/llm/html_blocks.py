@@ -17,19 +17,29 @@ UNSHOWN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
-CLOSED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+CLOSED_BY = {
+    "li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"
+}
 
 # Tags, and words in classes, ids and roles, that hint at the furniture of a page or at its content.
 FURNITURE_HINTS = frozenset(
     "ad ads advert advertisement advertising adverts alert aside banner bottom breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "discussion foot footer form gdpr header hidden login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo rail recommended related replies reply "
-    "responses search share sharing side sidebar signup social sponsor sponsored subscribe tags "
-    "toolbar topbar widget".split()
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog discussion foot footer form gdpr header hidden login masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo rail recommended related replies "
+    "reply responses search share sharing side sidebar signup social sponsor sponsored subscribe "
+    "tags toolbar topbar widget".split()
 )
 CONTENT_HINTS = frozenset("article content entry main post story".split())
 
+# Phrases that are common in the short texts of furniture.
+STOCK_PHRASES = (
+    *("©", "advertisement", "all rights reserved", "cookies", "copyright", "log in", "newsletter"),
+    *("privacy policy", "reply", "share this", "sign up", "sponsored", "subscribe"),
+)
+_STOCK_PHRASE = re.compile("|".join(STOCK_PHRASES))
+_SHORT_TEXT_CHARS = 200
+
 _ZONES = ("plain", "content", "article")
 
 
@@ -137,10 +147,14 @@ def page_blocks(html: str | None) -> list[Block]:
     reader.close()
     _measure(reader.elements, reader.leaves)
     _assign_zones(reader.elements)
-    _assign_context(reader.elements, reader.leaves)
+    headline = _headline_place(reader.leaves, reader.title)
+    _assign_context(reader.elements, reader.leaves, headline)
     zones = {leaf.element.zone for leaf in reader.leaves}
     best_zone = next((zone for zone in reversed(_ZONES) if zone in zones), "none")
-    return [Block(leaf.text, _features(leaf, best_zone, reader.title)) for leaf in reader.leaves]
+    return [
+        Block(leaf.text, _features(leaf, best_zone, reader.title, is_early=place < headline))
+        for place, leaf in enumerate(reader.leaves)
+    ]
 
 
 def _attribute_words(attrs: list[tuple[str, str | None]]) -> list[str]:
@@ -174,7 +188,8 @@ def _assign_zones(elements: list[_Element]) -> None:
         hints = FURNITURE_HINTS.intersection(names)
         # Such as a form around the whole page, or a "has-sidebar" around the article.
         is_most = 2 * (element.n_chars - element.n_linked) > page.n_chars - page.n_linked
-        is_wrapper = element.has_article or element.has_headline and is_most
+        is_story = element.has_headline and (is_most or element.tag == "article")
+        is_wrapper = element.has_article or is_story
         if zone == "furniture":
             element.zone = zone
         elif hints == {"header"} and zone != "plain":
@@ -183,20 +198,33 @@ def _assign_zones(elements: list[_Element]) -> None:
             element.zone = "furniture"
         elif element.tag == "article":
             element.zone = "article"
+        elif zone == "plain" and CONTENT_HINTS.intersection(names):
+            element.zone = "content"
         else:
-            element.zone = "content" if zone == "plain" and CONTENT_HINTS.intersection(names) else zone
+            element.zone = zone
 
 
-def _assign_context(elements: list[_Element], leaves: list[_Leaf]) -> None:
+def _headline_place(leaves: list[_Leaf], title: str) -> int:
+    """Of the top headings outside furniture, the one with most of the title, or else -1."""
+    claims = [
+        (len(text) * (text in title), -place)
+        for place, (text, element, n_linked) in enumerate(leaves)
+        if element.tag == "h1" or element.tag == "h2" and text in title
+        if element.zone != "furniture" and not n_linked
+    ]
+    return -max(claims)[1] if claims else -1
+
+
+def _assign_context(elements: list[_Element], leaves: list[_Leaf], headline: int) -> None:
     """Hand down ancestor tags, and marks for lying with the most prose or with the headline."""
     prose, beside_headline = Counter(), None
-    for text, element, n_linked in leaves:
+    for place, (text, element, n_linked) in enumerate(leaves):
         if element.zone != "furniture":
             container = element.parent if element.tag in ("p", "h1", "h2", "h3") else element
             prose[container] += len(text) - n_linked
             prose[container.parent] += (len(text) - n_linked) / 2
-            if element.tag == "h1" and not n_linked:
-                beside_headline = beside_headline or container
+            if place == headline:
+                beside_headline = container
     marks = {"most prose": max(prose, key=prose.get, default=None), "headline": beside_headline}
     for element in elements:
         parent = element.parent or element
@@ -209,22 +237,24 @@ def _assign_context(elements: list[_Element], leaves: list[_Leaf]) -> None:
         element.names = (*element.words, *parent.names)[:6]
 
 
-def _features(leaf: _Leaf, best_zone: str, title: str) -> list[str]:
+def _features(leaf: _Leaf, best_zone: str, title: str, is_early: bool) -> list[str]:
     text, element, n_linked = leaf
     zone, around = element.zone, element.parent or element
+    phrase = len(text) < _SHORT_TEXT_CHARS and _STOCK_PHRASE.search(text.lower())
     own = [
         f"tag {element.tag}",
         f"best zone {best_zone}",
         f"links {3 * n_linked // len(text)}",
         f"links around {3 * around.n_linked // around.n_chars}",
         f"length {min(len(text).bit_length(), 10)}",
+        f"stock phrase {bool(phrase)}",
+        f"before headline {is_early}",
         f"sentence {text[-1] in '.!?。'}",
         f"depth {element.depth} with headline {'headline' in element.context}",
     ]
     return [
         f"zone {zone}",
         f"in title {len(text) > 3 and text in title}",
-        f"copyright {'©' in text}",
         *own,
         *(f"{zone}: {feature}" for feature in own),
         *(f"in {tag}" for tag in element.context),

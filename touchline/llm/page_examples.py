@@ -2,13 +2,14 @@
 
 A crawl labels only its well-marked pages itself. These composed ones add the other common ways of
 laying out an article and its furniture: named containers, containers whose names say nothing, and
-tables. No feature depends on the words of a text, so those are random syllables.
+tables. But for a few stock phrases no feature depends on words, so those are random syllables.
 """
 
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.llm.html_blocks import STOCK_PHRASES
 from touchline.operators.frames import small_table
 
 # For each part of a page: the element that HTML has for it, if any, and class names in common use.
@@ -37,6 +38,10 @@ def starter_pages(spark: SparkSession, count: int = 1000, seed: int = 0) -> Data
     return small_table(spark, pages, {"html": "string", "main_text": "string"})
 
 
+def _inside(tag: str, inner: str) -> str:
+    return f"<{tag}>{inner}</{tag}>"
+
+
 class _Page:
     def __init__(self, random: Random):
         self.random = random
@@ -45,14 +50,14 @@ class _Page:
 
     def compose(self) -> tuple[str, str]:
         headline = self.words(1, 10, self.pick("", "", "."))
-        middle = self.part(self.pick("article", "article", "article", "main"), self.article(headline))
+        middle = self.part(self.pick(*["article"] * 3, "main"), self.article(headline))
         middle += self.some("related", "comments", naming=1)
         if self.chance(0.4):
             middle = self.part("main", self.some("advert", naming=1) + middle)
         columns = [middle, self.some("sidebar", chance=0.6)]
         self.random.shuffle(columns)
         if self.style == "table":
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
+            columns = ["<table><tr>", *(_inside("td", cell) for cell in columns), "</tr></table>"]
         top = self.some("notice") + self.some("header", "menu", chance=0.7) + self.some("advert")
         bottom = self.some("form", "advert") + self.some("footer", chance=0.8) + self.some("notice")
         body = top + "".join(columns) + bottom
@@ -71,10 +76,15 @@ class _Page:
         def word() -> str:
             return "".join(self.random.choices(_SYLLABLES, k=self.pick(1, 2, 3)))
 
-        return " ".join(word() for _ in range(self.random.randint(least, most))).capitalize() + ending
+        count = self.random.randint(least, most)
+        return " ".join(word() for _ in range(count)).capitalize() + ending
 
     def prose(self) -> str:
-        return self.words(*self.pick((1, 6), (5, 25), (20, 90)), self.pick(".", ".", ".", "?", ""))
+        ending = self.phrase(0.03) + self.pick(".", ".", ".", "?", "")
+        return self.words(*self.pick((1, 6), (5, 25), (20, 90)), ending)
+
+    def phrase(self, probability: float) -> str:
+        return f" {self.pick(*STOCK_PHRASES)}" if self.chance(probability) else ""
 
     def repeated(self, make, least: int, most: int) -> str:
         return "".join(make() for _ in range(self.random.randint(least, most)))
@@ -83,7 +93,7 @@ class _Page:
         """A container that says what it holds as plainly as the page's style does."""
         tag, names = PARTS[kind]
         if tag and (kind == "form" or self.style == "semantic" and self.chance(0.85)):
-            return f"<{tag}>{inner}</{tag}>"
+            return _inside(tag, inner)
         is_named = self.style in ("semantic", "named") and self.chance(naming)
         if self.style == "table" and self.chance(0.5):
             return f"<table><tr><td>{inner}</td></tr></table>"
@@ -103,9 +113,9 @@ class _Page:
         return self.pick(listed, listed, self.repeated(lambda: self.link(most), 2, 6))
 
     def furniture(self, kind: str) -> str:
-        text = self.words(3, self.pick(12, 40), self.pick(".", ""))
+        text = self.words(3, self.pick(12, 40), self.phrase(0.3) + self.pick(".", ""))
         note = self.pick(text, f"<p>{text}</p>", f"<p>{text} {self.link()}</p>")
-        heading = self.pick("", "<{0}>{1}</{0}>".format(self.pick("h2", "h3", "h4"), self.words(1, 3)))
+        heading = self.pick("", _inside(self.pick("h2", "h3", "h4"), self.words(1, 3)))
         match kind:
             case "menu":
                 return self.links()
@@ -148,15 +158,19 @@ class _Page:
                     return self.line(self.pick("h2", "h3", "h4"), self.words(1, 7))
                 case 2:
                     items = self.repeated(lambda: self.line("li", self.words(1, 15)), 1, 5)
-                    return "<{0}>{1}</{0}>".format(self.pick("ul", "ol"), items)
+                    return _inside(self.pick("ul", "ol"), items)
                 case 3:
-                    cells = self.repeated(lambda: self.line(self.pick("td", "th"), self.words(1, 4)), 2, 6)
+                    cells = self.repeated(
+                        lambda: self.line(self.pick("td", "th"), self.words(1, 4)), 2, 6
+                    )
                     return f"<table><tr>{cells}</tr></table>"
                 case 4:
-                    return self.line(self.pick("blockquote", "pre", "figcaption", "dd"), self.prose())
+                    return self.line(
+                        self.pick("blockquote", "pre", "figcaption", "dd"), self.prose()
+                    )
                 case 5:
                     inner = self.repeated(lambda: self.line("p", self.prose()), 1, 4)
-                    return "<{0}>{1}</{0}>".format(self.pick("blockquote", "div", "section"), inner)
+                    return _inside(self.pick("blockquote", "div", "section"), inner)
                 case 6 | 7 if self.style in ("semantic", "named"):
                     kind = self.pick("advert", "related", "form", "notice", "sidebar")
                     return self.some(kind, chance=1, naming=1)
