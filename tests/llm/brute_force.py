@@ -19,13 +19,17 @@ def windows(items: list[str], width: int) -> list[tuple]:
     return [tuple(items[start : start + width]) for start in range(count)]
 
 
+def shingles(text: str | None, width: int = 5) -> set[tuple]:
+    return set(windows(words((text or "").translate(_LOWER)), width))
+
+
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
 def near_duplicate_classes(docs: list[tuple], width: int = 5, percent: int = 75) -> list[tuple]:
     """Compares every two texts that share a shingle."""
-    sets = [set(windows(words((text or "").translate(_LOWER)), width)) for _, text in docs]
+    sets = [shingles(text, width) for _, text in docs]
     groups = [{place} for place in range(len(docs))]
     holders = defaultdict(list)
     for place, own in enumerate(sets):
@@ -89,7 +93,9 @@ def source_targets(sizes: dict[str | None, int], cycle=(5, 2, 1), max_repeats=3)
     targets = {}
     while weights:
         level = Fraction(sum(sizes.values()) - sum(targets.values()), sum(weights.values()))
-        above = [source for source in weights if level * weights[source] > max_repeats * sizes[source]]
+        above = [
+            source for source in weights if level * weights[source] > max_repeats * sizes[source]
+        ]
         if not above:
             return targets | {source: float(level * weight) for source, weight in weights.items()}
         for source in above:

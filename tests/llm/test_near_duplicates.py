@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all texts that share a shingle."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -24,7 +25,7 @@ from tests.support import records, settings, values
 from touchline.llm import near_duplicates
 from touchline.llm.components import connected_components
 from touchline.llm.jobs import group_near_duplicates
-from touchline.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from touchline.llm.near_duplicates import drop_near_duplicates, jaccard_join, near_duplicate_classes
 from touchline.llm.parity import FIRST_BAND_SIZE, Similarity, bit_sketches
 
 
@@ -84,16 +85,32 @@ def test_a_large_group_of_near_copies_is_linked_in_bounded_tiles_without_pairs(s
     assert sum(tile_sizes) < 3 * len(rows)
 
 
+def test_the_join_lists_every_link_between_different_sets_once(spark):
+    rows = list(enumerate(hard_texts(random.Random(3))))
+    sets = [brute_force.shingles(text) for _, text in rows]
+    firsts = [sets.index(own) if own else place for place, own in enumerate(sets)]
+    expected = [
+        (a, b)
+        for a, b in combinations(sorted(set(firsts)), 2)
+        if (shared := len(sets[a] & sets[b])) and 7 * shared >= 3 * (len(sets[a]) + len(sets[b]))
+    ]
+    joined = jaccard_join(documents(spark, [*rows, (None, rows[0][1])]), block_tokens=20_000)
+    assert values(joined.membership) == list(enumerate(firsts))
+    assert values(joined.pairs) == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
 
 @hypothesis_settings(deadline=None, database=None)
-@given(st.integers(1, 1500), st.floats(0, 0.4), st.floats(0, 0.4), st.integers(0, 12), st.integers(0, 99))
+@given(st.integers(1, 1500), *[st.floats(0, 0.4)] * 2, st.integers(0, 12), st.integers(0, 99))
 def test_sketches_never_separate_similar_sets(n_shared, left_share, right_share, crowding, seed):
     # Shifting the tokens crowds them into few segments.
     n_left, n_right = int(n_shared * left_share), int(n_shared * right_share)
-    tokens = np.random.default_rng(seed).integers(2**64, size=n_left + n_shared + n_right, dtype="u8")
+    tokens = np.random.default_rng(seed).integers(
+        2**64, size=n_left + n_shared + n_right, dtype="u8"
+    )
     sets = [np.sort(own >> crowding) for own in (tokens[: n_left + n_shared], tokens[n_left:])]
     left, right = bit_sketches(sets)
     assert np.bitwise_count(left ^ right).sum() <= n_left + n_right

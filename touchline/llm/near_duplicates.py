@@ -1,4 +1,4 @@
-"""The exact Jaccard self-join of word shingles, by parity sketches, reduced to its classes.
+"""The exact Jaccard self-join of word shingles, by parity sketches.
 
 1. *Screen.* Segment digests meet in packed arrays. A text with too few segments that any other
    text has cannot have a partner, and most texts end here.
@@ -13,10 +13,11 @@
 See ``parity`` for the sketches. Shingles are compared as 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,15 @@ _TOKENS_PER_SET = 512
 # One set in this many is put in a second block of its cell, which ties the blocks together.
 _BRIDGE_EVERY = 8
 
+_PAIRS_PER_BATCH = 1 << 16
+
+
+class JaccardJoin(NamedTuple):
+    """``membership``: ``doc_id``, ``representative_id``. ``pairs``: ``left_id``, ``right_id``."""
+
+    membership: DataFrame
+    pairs: DataFrame
+
 
 def near_duplicate_classes(
     docs: DataFrame, width: int = 5, percent: int = 75, block_tokens: int = 1 << 19
@@ -74,6 +84,30 @@ def drop_near_duplicates(
     return without_rows(docs, classes.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def jaccard_join(
+    docs: DataFrame, width: int = 5, percent: int = 75, block_tokens: int = 1 << 19
+) -> JaccardJoin:
+    """Every single link, for when classes are not enough. See ``near_duplicate_classes``.
+
+    Texts with equal sets are represented by their smallest id, and each link between two
+    representatives is listed once, the smaller id first. Rows without an id are left out.
+    """
+    similarity = Similarity(percent)
+    rows = settle(_screened(docs.dropna(subset="doc_id"), width, similarity), "screened")
+    nodes = settle(_distinct_sets(rows), "sets")
+    all_apart = _cells(nodes, similarity).withColumn("component", F.col("node"))
+
+    def similar(members: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+        return np.sort(members[np.fromiter(similarity.pairs(sets), (np.intp, 2))])
+
+    found = _compared(_remaining_tiles(all_apart, block_tokens), nodes, similar).distinct()
+    ids = nodes.select("node", "first_id")
+    named = found.join(ids.toDF("one", "a"), "one").join(ids.toDF("other", "b"), "other")
+    pairs = named.select(F.least("a", "b").alias("left_id"), F.greatest("a", "b").alias("right_id"))
+    members = _named(rows, nodes.select("fingerprint", "first_id"), "representative_id")
+    return JaccardJoin(members.select("doc_id", "representative_id"), pairs)
+
+
 def _classes(docs: DataFrame, width: int, similarity: Similarity, block_tokens: int) -> DataFrame:
     joined = partial(_joined, docs, width, similarity, block_tokens)
     return settle_alone(docs.sparkSession, joined, "classes")
@@ -91,11 +125,15 @@ def _joined(docs: DataFrame, width: int, similarity: Similarity, block_tokens: i
     members = settle(with_component(nodes.drop("shingles"), components), "members")
     names = settle(members.groupBy("component").agg(F.min("first_id").alias("name")), "names")
     named = members.join(names, "component").select("fingerprint", "name")
-    linkable = rows.where("fingerprint is not null").join(named, "fingerprint")
-    alone = rows.where("fingerprint is null").withColumn("name", F.col("row.doc_id"))
-    return linkable.unionByName(alone).select(
-        "row", "row.doc_id", "n_shingles", F.col("name").alias("component_id")
-    )
+    return _named(rows, named, "component_id")
+
+
+def _named(rows: DataFrame, names: DataFrame, name: str) -> DataFrame:
+    """Give screened rows the id that is listed for their fingerprint, or without one their own."""
+    has_set = F.isnotnull("fingerprint")
+    listed = rows.where(has_set).join(names.toDF("fingerprint", name), "fingerprint")
+    alone = rows.where(~has_set).withColumn(name, F.col("row.doc_id"))
+    return listed.unionByName(alone).select("row", "row.doc_id", "n_shingles", name)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +159,9 @@ def _screened(docs: DataFrame, width: int, similarity: Similarity) -> DataFrame:
     # Rows with the same id pool their counts, which can only let more of them pass.
     holder = F.coalesce(F.col("doc_id").try_cast("bigint"), F.xxhash64("doc_id", "text"))
     texts = docs.select(row_key(), holder.alias("holder"), "text")
-    counts = settle(_shared_counts(texts.select("holder", "text"), width, similarity), "shared")
+    # A task that is run again must cut the same batches, whatever order its rows arrive in.
+    ordered = texts.select("holder", "text").sortWithinPartitions("holder", "text")
+    counts = settle(_shared_counts(ordered, width, similarity), "shared")
     schema = StructType([texts.schema["row"]]).add("n_shingles", "long").add("shingles", "binary")
     screened = texts.join(counts, "holder", "left").mapInArrow(screen, schema)
     return screened.withColumn("fingerprint", F.when(F.length("shingles") > 0, F.md5("shingles")))
@@ -240,7 +280,7 @@ def _remaining_tiles(members: DataFrame, block_tokens: int) -> DataFrame:
     cells = present.join(settle(sizes, "sizes"), "component").groupBy("cell")
     divided = settle(cells.agg(leader, F.count("*").alias("n")).where("n > 1"), "divided")
 
-    merged = members.join(divided, "cell").select("leader", "node", "weight", "component").distinct()
+    merged = members.join(divided, "cell").drop("cell", "n").distinct()
     is_outsider = F.col("component") != F.col("leader")
 
     def blocks(chosen: Column) -> Column:
@@ -262,18 +302,38 @@ def _remaining_tiles(members: DataFrame, block_tokens: int) -> DataFrame:
 def _links(placed: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of components that verified links join: fewer per tile than the tile has nodes."""
 
-    def link(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merged(components: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+        lowest = similarity.merge_classes(components, sets)
+        return np.column_stack([components, lowest])[components != lowest]
+
+    return _compared(placed, nodes, merged)
+
+
+def _compared(
+    placed: DataFrame,
+    nodes: DataFrame,
+    compare: Callable[[np.ndarray, list[np.ndarray]], np.ndarray],
+) -> DataFrame:
+    """The pairs that a function makes of each tile's components and sets."""
+
+    def by_tile(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (member for batch in rows for member in zip(*batch.to_pydict().values()))
-        pairs = [np.empty((2, 0), np.int64)]
+        pairs, count = [], 0
         for _, tile in groupby(members, itemgetter(0)):
-            _, components, cells = zip(*tile)
-            before = np.array(components)
-            after = similarity.merge_classes(before, [np.frombuffer(c, np.uint64) for c in cells])
-            pairs.append(np.stack([before, after])[:, before != after])
-        yield pa.record_batch(list(np.hstack(pairs)), names=["node", "component"])
+            _, components, sets = zip(*tile)
+            pairs.append(compare(np.array(components), [np.frombuffer(s, np.uint64) for s in sets]))
+            count += len(pairs[-1])
+            if count >= _PAIRS_PER_BATCH:
+                yield as_batch(pairs)
+                pairs, count = [], 0
+        if pairs:
+            yield as_batch(pairs)
+
+    def as_batch(pairs: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch(list(np.concatenate(pairs).T), names=["one", "other"])
 
     tiles = placed.join(nodes, "node").select(
         F.explode("tiles").alias("tile"), "component", "shingles"
     )
     ordered = tiles.repartition("tile").sortWithinPartitions("tile")
-    return ordered.mapInArrow(link, "node long, component long")
+    return ordered.mapInArrow(by_tile, "one long, other long")

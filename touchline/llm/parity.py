@@ -13,7 +13,7 @@ After Arasu et al., "Efficient Exact Set-Similarity Joins" (2006), and Mitzenmac
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -95,20 +95,33 @@ class Similarity:
 
         Sets already in one class are not compared, so n near copies take about n comparisons.
         """
-        classes = classes.copy()
-        sizes = np.array([len(tokens) for tokens in sets])
-        sketches = bit_sketches(sets)
+        classes, is_near = classes.copy(), self._sketch_filter(sets)
         for first, tokens in enumerate(sets):
             others = first + np.flatnonzero(classes[first:] != classes[first])
-            if not len(others):
-                continue
-            distances = np.bitwise_count(sketches[others] ^ sketches[first]).sum(axis=1)
-            for other in others[distances <= self.max_difference(sizes[first], sizes[others])]:
+            for other in others[is_near(first, others)] if len(others) else ():
                 low, high = sorted((classes[first], classes[other]))
                 if low != high and self.holds(tokens, sets[other]):
                     classes[classes == high] = low
         return classes
 
+    def pairs(self, sets: Sequence[np.ndarray]) -> Iterator[tuple[int, int]]:
+        """The places of every two similar sets."""
+        is_near = self._sketch_filter(sets)
+        for first, tokens in enumerate(sets):
+            others = np.arange(first + 1, len(sets))
+            near = others[is_near(first, others)]
+            yield from ((first, other) for other in near if self.holds(tokens, sets[other]))
+
+    def _sketch_filter(self, sets: Sequence[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
+        """A test of one set against others that every similar one passes."""
+        sizes, sketches = np.array([len(tokens) for tokens in sets]), bit_sketches(sets)
+
+        def is_near(first: int, others: np.ndarray) -> np.ndarray:
+            distances = np.bitwise_count(sketches[others] ^ sketches[first]).sum(axis=1)
+            return distances <= self.max_difference(sizes[first], sizes[others])
+
+        return is_near
+
 
 def bit_sketches(sets: Sequence[np.ndarray]) -> np.ndarray:
     """A row of 64-bit words per set. No two rows differ in more bits than their sets in tokens."""
