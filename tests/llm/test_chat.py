@@ -19,7 +19,8 @@ DIGEST = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"]
 
 def awkward_turns() -> list[tuple]:
     draw = random.Random(1)
-    pieces = [chat.OPEN, chat.SAY, chat.CLOSE, "</turn>", "<", "turn>", "\\", "\\\\", "$1", "😀", "\n", " a "]
+    pieces = [chat.OPEN, chat.SAY, chat.CLOSE, "</turn>", "<", "turn>"]
+    pieces += ["\\", "\\\\", "$1", "😀", "\n", " a "]
 
     def text() -> str:
         return "".join(draw.choices(pieces, k=draw.randrange(12)))
@@ -67,7 +68,8 @@ def test_a_conversation_by_hand(spark):
     roles = ["system", "user", "assistant", "user", "assistant", "user"]
     turns = corpus_table(spark, "conversations", zip([1] * 6, range(6), roles, said))
     first, second = values(chat.format_windows(turns, 5, 2), "first_turn", "text", "loss_spans")
-    system, repeated = "<turn>system<say>s</turn>\n", "<turn>assistant<say>c</turn>\n<turn>user<say>d</turn>\n"
+    system = "<turn>system<say>s</turn>\n"
+    repeated = "<turn>assistant<say>c</turn>\n<turn>user<say>d</turn>\n"
     assert first == (0, f"{system}<turn>user<say>a b</turn>\n{repeated}", [(72, 73)])
     new = "<turn>assistant<say><\\/turn></turn>\n<turn>user<say>e\\\\</turn>\n"
     assert second == (4, system + repeated + new, [(99, 107)])

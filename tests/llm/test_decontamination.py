@@ -25,7 +25,9 @@ from touchline.llm.decontamination import (
 from touchline.llm.jobs import find_contamination
 
 QUESTION = "Which of the two trains, A or B, reaches Zürich first?"
-ITEMS = [(10, QUESTION), (9, QUESTION.upper()), (2, "forty-two"), (None, "no id"), (3, None), (4, "?")]
+ITEMS = [
+    (10, QUESTION), (9, QUESTION.upper()), (2, "forty-two"), (None, "no id"), (3, None), (4, "?")
+]
 
 
 @pytest.mark.parametrize("max_bytes", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
@@ -33,27 +35,37 @@ def test_overlaps_equal_a_plain_scan(spark, max_bytes):
     draw = random.Random(1)
     items = ITEMS * 2 + [(20 + n, " ".join(random_words(draw, n, 3))) for n in range(4, 30)]
     texts = [" ".join(random_words(draw, count, 3)) for count in [*range(1, 60), 100_000]]
-    texts += [f"Q: {QUESTION.lower()} A: Forty_Two", QUESTION[:-14], "forty", "NO\x7fID", *BLANK_TEXTS]
+    texts += [
+        f"Q: {QUESTION.lower()} A: Forty_Two", QUESTION[:-14], "forty", "NO\x7fID", *BLANK_TEXTS
+    ]
     rows = [*enumerate(texts), (0, QUESTION), (None, QUESTION), (None, None)]
     docs, benchmark = documents(spark, rows + rows[-9:]), corpus_table(spark, "benchmark", items)
 
-    found = find_overlaps(*map(with_clashing_columns, (docs, benchmark)), max_broadcast_bytes=max_bytes)
+    found = find_overlaps(
+        *map(with_clashing_columns, (docs, benchmark)), max_broadcast_bytes=max_bytes
+    )
     assert in_order(found.drop("row").collect()) == in_order(brute_force.overlaps(rows, items))
 
 
 def test_stored_documents_equal_a_plain_scan(spark, data):
-    overlaps = brute_force.overlaps(stored_rows(data, "documents", 2), stored_rows(data, "benchmark"))
+    overlaps = brute_force.overlaps(
+        stored_rows(data, "documents", 2), stored_rows(data, "benchmark")
+    )
 
     def digest(items: list[int]) -> str:
         return brute_force.sha256(",".join(sorted(map(str, items))))
 
-    expected = [(*doc, len(hit), len(items), digest(items), bool(hit)) for *doc, hit, items in overlaps]
+    expected = [
+        (*doc, len(hit), len(items), digest(items), bool(hit)) for *doc, hit, items in overlaps
+    ]
     assert values(find_contamination(spark, data)) == sorted(expected)
     assert any(row[-1] for row in expected)
 
 
 def test_spans_or_documents_are_removed_and_all_else_stays(spark):
-    rows = [(1, f"« Intro.\n{QUESTION}\nIt is FORTY two!", "en", None, 0), (1, " clean "), (None, None)]
+    rows = [
+        (1, f"« Intro.\n{QUESTION}\nIt is FORTY two!", "en", None, 0), (1, " clean "), (None, None)
+    ]
     docs = with_clashing_columns(documents(spark, rows * 2))
     benchmark = corpus_table(spark, "benchmark", ITEMS)
 

@@ -24,13 +24,17 @@ EITHER = "hotel"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(1, ENGLISH, "en-GB"), (2, GERMAN, "DE"), (3, None, "fr"), (4, "xyz", None), (5, "q", "?")]
+    rows = [
+        (1, ENGLISH, "en-GB"), (2, GERMAN, "DE"), (3, None, "fr"), (4, "xyz", None), (5, "q", "?")
+    ]
     return language.train_language_model(with_clashing_columns(documents(spark, rows)))
 
 
 @pytest.fixture(scope="module")
 def verdicts(spark, model) -> dict[str, list]:
-    rows = [("crowd", ENGLISH, "en", "www.english.com"), ("crowd", GERMAN, "de", "www.german.com")] * 40
+    rows = [
+        ("crowd", ENGLISH, "en", "www.english.com"), ("crowd", GERMAN, "de", "www.german.com")
+    ] * 40
     rows += [
         ("declared", EITHER, "de-AT", None),
         ("host", EITHER, None, "WWW.german.com"),
@@ -96,10 +100,12 @@ def test_empty_tables(spark, model):
 
 
 def test_signals_of_a_page(spark):
-    html = "<HTML class=x LANG='pt-BR'><nav>Home</nav><script>a<b</script><p>Olá&nbsp;<!-- c -->mundo"
+    html = "<HTML class=x LANG='pt-BR'><nav>Home</nav><script>a<b</script>"
+    html += "<p>Olá&nbsp;<!-- c -->mundo"
     pages = corpus_table(spark, "pages", [(1, "https://me@Blog.Site.br:8080/x?y", html), (2,)])
     first, second = sorted(language.page_signals(pages, F.col("page_id")).collect())
-    assert (first.text.split(), first.declared, first.host) == (["Olá", "mundo"], "pt-BR", "Blog.Site.br")
+    assert first.text.split() == ["Olá", "mundo"]
+    assert (first.declared, first.host) == ("pt-BR", "Blog.Site.br")
     assert second == (2, None, None, None)
 
 

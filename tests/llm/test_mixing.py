@@ -13,7 +13,9 @@ from touchline.llm.jobs import mix_documents, weighted_mixture
 from touchline.llm.mixing import mix_sources, pack_sources, permuted
 
 BLOCK_WORDS, SHARD_BLOCKS = 16, 200
-WEIGHTS = [("large", 1.0), ("large", 1.0), ("small", 4.0), (None, 1.0), ("unwanted", 0.0), ("absent", 9.0)]
+WEIGHTS = [
+    ("large", 1.0), ("large", 1.0), ("small", 4.0), (None, 1.0), ("unwanted", 0.0), ("absent", 9.0)
+]
 
 
 def made_up_rows() -> list[tuple]:
@@ -42,7 +44,9 @@ def mixed(spark) -> tuple[list[dict], list[dict]]:
 def test_every_source_gives_its_target_and_the_excess_is_shared_by_weight(mixed):
     usage, _ = mixed
     rest = sum(row["size"] for row in usage) - 3 * 103
-    expected = {"small": 3 * 103, "large": rest * 2 / 3, None: rest / 3, "unwanted": 0, "unlisted": 0}
+    expected = {
+        "small": 3 * 103, "large": rest * 2 / 3, None: rest / 3, "unwanted": 0, "unlisted": 0
+    }
     assert {row["source"]: row["target"] for row in usage} == pytest.approx(expected)
     for source, target in expected.items():
         assert sum(row["taken"] for row in usage if row["source"] == source) == round(target)
@@ -72,7 +76,9 @@ def test_shards_are_numbered_without_gaps_and_hold_the_sources_by_chance_in_prop
         shards[block["shard"]][block["slot"]] = block["source"]
     assert sum(map(len, shards.values())) == len(mixed[1])
     assert all(sorted(slots) == list(range(len(slots))) for slots in [shards, *shards.values()])
-    shares = [list(shards[n].values()).count("large") / len(shards[n]) for n in range(len(shards) - 2)]
+    shares = [
+        list(shards[n].values()).count("large") / len(shards[n]) for n in range(len(shards) - 2)
+    ]
     assert all(0.5 < share < 0.8 for share in shares)
     assert len(set(shares)) > 3
     assert sum(shards[0][slot] != shards[0][slot + 1] for slot in range(100)) > 20
@@ -82,7 +88,8 @@ def test_a_mix_depends_on_its_seed_and_not_on_partitioning(spark, mixed):
     docs = documents(spark, made_up_rows()[::-1]).repartition(3)
     with settings(spark, {"spark.sql.shuffle.partitions": "21"}):
         assert in_order(mixture(docs).blocks().collect()) == in_order(b.values() for b in mixed[1])
-    assert in_order(mixture(docs, seed=1).usage().collect()) != in_order(u.values() for u in mixed[0])
+    reseeded = mixture(docs, seed=1).usage().collect()
+    assert in_order(reseeded) != in_order(row.values() for row in mixed[0])
 
 
 def check_against_cyclic_weights(usage: list[dict], rows: list[tuple]) -> None:
@@ -101,11 +108,13 @@ def check_against_cyclic_weights(usage: list[dict], rows: list[tuple]) -> None:
 
 
 def test_stored_documents(spark, data):
-    check_against_cyclic_weights(records(mix_documents(spark, data)), stored_rows(data, "documents"))
+    check_against_cyclic_weights(
+        records(mix_documents(spark, data)), stored_rows(data, "documents")
+    )
 
 
 def test_limits_that_are_reached_one_after_another(spark):
-    sizes = {"": 1, "B": 0, "a": 900, "é": 115, "￿": 45, "😀": 400, None: 130}
+    sizes = {"": 1, "B": 0, "a": 900, "é": 115, "\uffff": 45, "😀": 400, None: 130}
     rows = [(size, "x " * size, None, source) for source, size in sizes.items()] * 2
     check_against_cyclic_weights(records(weighted_mixture(documents(spark, rows)).usage()), rows)
 

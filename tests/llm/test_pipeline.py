@@ -54,7 +54,9 @@ def test_one_document_of_each_group_stays(outputs):
 
 def test_documents_with_benchmark_passages_go(outputs, data):
     overlaps = brute_force.overlaps([row[:2] for row in outputs[2]], stored_rows(data, "benchmark"))
-    assert in_order(outputs[3]) == in_order(row for row, own in zip(outputs[2], overlaps) if not own[2])
+    assert in_order(outputs[3]) == in_order(
+        row for row, own in zip(outputs[2], overlaps) if not own[2]
+    )
     assert len(outputs[3]) < len(outputs[2])
 
 
@@ -63,7 +65,8 @@ def test_secrets_are_blanked(outputs):
         text, count = re.subn(r'(?i)(?<=token = ")[0-9a-f]{40}', REDACTION, text)
         return doc_id, text, lang, source, len(text) if count else n_chars
 
-    assert in_order(outputs[4]) == in_order(blanked(*row) for row in outputs[3]) != in_order(outputs[3])
+    assert in_order(outputs[4]) == in_order(blanked(*row) for row in outputs[3])
+    assert in_order(outputs[4]) != in_order(outputs[3])
 
 
 def test_the_mix_is_made_of_what_is_left_in_the_weights_of_its_sources(outputs):

@@ -39,8 +39,12 @@ def review(draw: random.Random, label: int) -> str:
 def reviews(spark):
     draw = random.Random(1)
     rows = [(n, review(draw, n % 2)) for n in range(300)]
-    docs = documents(spark, [*rows, rows[0], (None, rows[1][1]), *((-1, text) for text in BLANK_TEXTS)])
-    labels = [(n, n % 2) for n in range(200)] + [(0, 0), (1, 0), (2, None), (3, 7), (None, 1), (999, 1)]
+    docs = documents(
+        spark, [*rows, rows[0], (None, rows[1][1]), *((-1, text) for text in BLANK_TEXTS)]
+    )
+    labels = [(n, n % 2) for n in range(200)] + [
+        (0, 0), (1, 0), (2, None), (3, 7), (None, 1), (999, 1)
+    ]
     return with_clashing_columns(docs), with_clashing_columns(corpus_table(spark, "labels", labels))
 
 
@@ -58,8 +62,12 @@ def test_dual_descent_reaches_the_least_hinge_loss():
 
 
 def test_log_count_ratios_by_hand():
-    examples = [Example(np.array(own), None, sign) for own, sign in [([0, 1], 1), ([0], 1), ([2], -1)]]
-    assert_allclose(np.exp(log_count_ratios(examples, 3)), np.divide([3, 2, 1], 6) / [0.25, 0.25, 0.5])
+    examples = [
+        Example(np.array(own), None, sign) for own, sign in [([0, 1], 1), ([0], 1), ([2], -1)]
+    ]
+    assert_allclose(
+        np.exp(log_count_ratios(examples, 3)), np.divide([3, 2, 1], 6) / [0.25, 0.25, 0.5]
+    )
 
 
 def test_word_pairs_are_learned_and_whole_texts_are_scored(spark, reviews):
@@ -74,7 +82,9 @@ def test_word_pairs_are_learned_and_whole_texts_are_scored(spark, reviews):
     assert kept_clashing_columns(rows)
 
     long = [(label, "so " * 1_000_000 + review(random.Random(2), label)) for label in (0, 1)]
-    (_, low), (_, high) = values(with_quality_score(documents(spark, long), model), "doc_id", "score")
+    (_, low), (_, high) = values(
+        with_quality_score(documents(spark, long), model), "doc_id", "score"
+    )
     assert 0 <= low < 0.5 < high <= 1
 
 

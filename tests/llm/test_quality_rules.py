@@ -64,19 +64,25 @@ def test_the_rules_behind_noisy_labels_are_recovered(spark):
     assert sorted(shapes) == [[("a", False)], [("a", True), ("b", True)]]
 
     as_sql = F.expr(" OR ".join(rules.describe()))
-    verdicts = values(examples(1000, noise=0).select("bad", rules.rejected_by().isNotNull(), as_sql))
+    verdicts = values(
+        examples(1000, noise=0).select("bad", rules.rejected_by().isNotNull(), as_sql)
+    )
     assert sum(bad == rejected for bad, rejected, _ in verdicts) > 970
     assert all(rejected == by_sql for _, rejected, by_sql in verdicts)
 
 
 def test_of_equally_good_thresholds_the_one_with_most_room_wins(spark):
     rows = [(1.0 + n % 2, 1.0 + 8 * (n % 2), float(n), n % 2 == 1) for n in range(60)]
-    rules = learn_decision_list(small_table(spark, rows, EXAMPLE), ["a", "b", "noise"], F.col("bad"))
+    rules = learn_decision_list(
+        small_table(spark, rows, EXAMPLE), ["a", "b", "noise"], F.col("bad")
+    )
     assert rules.describe() == ["b > 5"]
 
 
 def test_the_first_rule_that_holds_is_named_and_unknown_values_meet_none(spark):
-    rules = DecisionList(((Threshold("a", True, 2),), (Threshold("a", True, 1), Threshold("b", False, 0))))
+    rules = DecisionList(
+        ((Threshold("a", True, 2),), (Threshold("a", True, 1), Threshold("b", False, 0)))
+    )
     rows = [(3.0, 0.0), (1.5, 0.0), (1.5, 1.0), (1.5, None), (math.nan, 0.0)]
     found = spark.createDataFrame(rows, "a double, b double").select(rules.rejected_by()).collect()
     assert [verdict for (verdict,) in found] == ["a > 2", "a > 1 AND b <= 0", None, None, None]
@@ -90,7 +96,9 @@ def test_without_bad_examples_there_is_no_rule(spark, rows):
 def test_stored_documents(spark, data):
     found = values(apply_quality_rules(spark, data), "doc_id", *BASE, "kept")
     texts, labels = (dict(stored_rows(data, name, 2)) for name in ("documents", "labels"))
-    assert [row[:7] for row in found] == [(n, *brute_force.base_statistics(texts[n])) for n in sorted(texts)]
+    assert [row[:7] for row in found] == [
+        (n, *brute_force.base_statistics(texts[n])) for n in sorted(texts)
+    ]
     assert not any(failed and kept for *_, failed, kept in found)
     unseen = [row for row in found if zlib.crc32(str(row[0]).encode()) % 4 == 2 and not row[6]]
     for label in (0, 1):

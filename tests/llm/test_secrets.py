@@ -63,14 +63,18 @@ def model(spark):
 
 def test_secrets_are_blanked_and_everything_else_stays(spark, model):
     filler = "plain words " * 100_000
-    cases = [(line.format(value), line.format(secrets.REDACTION), 1) for line, value in SECRETS.items()]
+    cases = [
+        (line.format(value), line.format(secrets.REDACTION), 1) for line, value in SECRETS.items()
+    ]
     cases.append((*(f"{text} {filler}\n{text}" for text in cases[0][:2]), 2))
     cases += [(text, text, 0) for text in FALSE_ALARMS + BLANK_TEXTS]
     cases += cases[:2]
     docs = with_clashing_columns(documents(spark, [(None, text) for text, *_ in cases]))
 
     found = records(secrets.redact_secrets(docs.withColumn("n_secrets", F.lit("own")), model))
-    assert in_order((row["text"], row["n_secrets"]) for row in found) == in_order(c[1:] for c in cases)
+    assert in_order(
+        (row["text"], row["n_secrets"]) for row in found
+    ) == in_order(c[1:] for c in cases)
     assert all(row["n_chars"] == len(row["text"]) for row in found if row["n_secrets"])
     assert kept_clashing_columns(found)
 
@@ -97,7 +101,9 @@ def test_reviewed_findings_can_teach_what_a_path_means(spark):
     docs = documents(spark, [(n, f"token={drawn(30)}", None, paths[n % 2]) for n in range(200)])
     findings = secrets.find_candidates(docs.where("doc_id >= 20"))
     reviewed = findings.withColumn("is_secret", F.col("path") == paths[0])
-    scored = secrets.scan_secrets(docs.where("doc_id < 20"), secrets.train_secret_model(reviewed, []))
+    scored = secrets.scan_secrets(
+        docs.where("doc_id < 20"), secrets.train_secret_model(reviewed, [])
+    )
     assert values(scored.where("score >= 0.5"), "doc_id") == [(n,) for n in range(0, 20, 2)]
     with pytest.raises(ValueError, match="both"):
         secrets.train_secret_model(reviewed.where("is_secret"), [])
@@ -115,6 +121,8 @@ def test_no_rows_give_no_rows(spark, model):
 
 def test_stored_documents_lose_their_tokens_and_nothing_else(spark, data):
     token = re.compile(r'(?i)(?<=token = ")[0-9a-f]{40}')
-    expected = [(n, *token.subn(secrets.REDACTION, text)) for n, text in stored_rows(data, "documents", 2)]
+    expected = [
+        (n, *token.subn(secrets.REDACTION, text)) for n, text in stored_rows(data, "documents", 2)
+    ]
     assert values(redact_documents(spark, data), "doc_id", "text", "n_secrets") == sorted(expected)
     assert any(count for *_, count in expected)

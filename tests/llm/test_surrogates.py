@@ -20,21 +20,28 @@ from touchline.llm.personal_data import GIVEN_NAMES
 from touchline.llm.surrogates import replace_personal_data, surrogate_table
 
 TEXTS = {
-    "email": "Jo.Doe7@mail.example.com|jo.doe7@mail.example.com|boss@mail.example.com|иван@почта.рф",
+    "email": "Jo.Doe7@mail.example.com|jo.doe7@mail.example.com|boss@mail.example.com"
+    "|иван@почта.рф",
     "phone": "+1 (212) 555-0142|212-555-0142|+12125550142|+44 20 7946 0958",
     "card": "4111 1111 1111 1111|4111111111111111|5500-0000-0000-0005|0123456789012345",
     "ip": "192.0.2.17|192.0.2.17|8.8.8.8",
     "ssn": "078-05-1120",
     "iban": "DE89 3704 0044 0532 0130 00|GB82WEST12345698765432",
-    "names": "Anna Schmidt|Ms. Schmidt|Schmidt|Anna|John Miller|Ольга Петрова|Иван Петров|Νίκος Παππάς",
+    "names": "Anna Schmidt|Ms. Schmidt|Schmidt|Anna|John Miller"
+    "|Ольга Петрова|Иван Петров|Νίκος Παππάς",
     "elsewhere": "Write to jo.doe7@mail.example.com, said Dr Schmidt.",
     "long": "plain words " * 200_000 + "192.0.2.17",
 }
-CLEAN = ["Miller wrote version 1.2.3.4.5 on 2024-01-15 at 10:30, for $1,234,567 @ 999.1.1.1.", *BLANK_TEXTS]
+CLEAN = [
+    "Miller wrote version 1.2.3.4.5 on 2024-01-15 at 10:30, for $1,234,567 @ 999.1.1.1.",
+    *BLANK_TEXTS,
+]
 
 
 def shape(text: str) -> str:
-    return "".join("0" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text)
+    return "".join(
+        "0" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text
+    )
 
 
 def only_digits(text: str) -> str:
@@ -75,7 +82,9 @@ def test_an_entity_has_one_surrogate_in_every_notation_and_text(replaced):
 
 def test_surrogates_are_valid_of_their_kind(replaced):
     for card in replaced["card"]:
-        doubled = (int(digit) * (1 + place % 2) for place, digit in enumerate(only_digits(card)[::-1]))
+        doubled = (
+            int(digit) * (1 + place % 2) for place, digit in enumerate(only_digits(card)[::-1])
+        )
         assert sum(sum(divmod(value, 10)) for value in doubled) % 10 == 0
     for iban in replaced["iban"]:
         assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4] if c != " ")) % 97 == 1
@@ -107,9 +116,9 @@ def test_clean_texts_other_columns_and_repeated_rows_stay(rows):
 
 def test_the_key_alone_decides_the_surrogates(spark, replaced):
     docs = documents(spark, [(7, TEXTS["card"])])
-    same, other = (replace_personal_data(docs, key).first().text.split("|") for key in ("a key", "b"))
-    assert same == replaced["card"]
-    assert not set(same) & set(other)
+    same, other = (replace_personal_data(docs, key).first().text for key in ("a key", "another"))
+    assert same.split("|") == replaced["card"]
+    assert not set(other.split("|")) & set(replaced["card"])
 
 
 def test_entities_stay_distinct_and_hidden_when_their_format_runs_out(spark):

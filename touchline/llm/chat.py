@@ -52,9 +52,13 @@ def bpe_counter(spark: SparkSession, ranks_path: str) -> TokenCounter:
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = tiktoken.Encoding("", pat_str=BPE_SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        bpe = tiktoken.Encoding(
+            "", pat_str=BPE_SPLIT, mergeable_ranks=ranks.value, special_tokens={}
+        )
         for texts in batches:
-            yield pa.array([len(bpe.encode_ordinary(text)) for text in texts.to_pylist()], pa.int64())
+            yield pa.array(
+                [len(bpe.encode_ordinary(text)) for text in texts.to_pylist()], pa.int64()
+            )
 
     return count_tokens
 
@@ -97,8 +101,8 @@ def format_windows(
         reach = (floor_div(F.col("start") + ahead, section_tokens) for ahead in (0, history))
         turn = F.struct("start", "tokens", "rank", "role", written.alias("written"))
         is_system = (F.col("rank") == 0) & (F.col("role") == SYSTEM)
-        by_section = placed.withColumn("section", F.explode(F.sequence(*reach))).groupBy(*by, "section")
-        grouped = by_section.agg(
+        copies = placed.withColumn("section", F.explode(F.sequence(*reach)))
+        grouped = copies.groupBy(*by, "section").agg(
             F.sort_array(F.collect_list(turn)).alias("turns"),
             F.max(F.when(is_system, turn)).alias("own_system"),
         )
@@ -113,9 +117,11 @@ def read_turns(text: ColumnOrName) -> Column:
     """The ``role`` and ``text`` of each turn of a window, as they were before formatting."""
     pattern = F.lit(f"(?s){OPEN}(.*?){SAY}(.*?){CLOSE}")
     roles, texts = (F.regexp_extract_all(text, pattern, group) for group in (1, 2))
-    return F.zip_with(
-        roles, texts, lambda r, t: F.struct(_unescaped(r).alias("role"), _unescaped(t).alias("text"))
-    )
+
+    def restored(role: Column, said: Column) -> Column:
+        return F.struct(_unescaped(role).alias("role"), _unescaped(said).alias("text"))
+
+    return F.zip_with(roles, texts, restored)
 
 
 def read_targets(text: ColumnOrName, loss_spans: ColumnOrName) -> Column:
@@ -135,7 +141,9 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     digest has to be taken in order, so a conversation streams through one task, a batch at a time.
     """
     new_turns = F.filter(read_turns("text"), lambda _, place: place >= F.col("n_repeated"))
-    lines = F.transform(new_turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    lines = F.transform(
+        new_turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))
+    )
     parts = windows.select(
         "conv_id",
         "first_turn",
@@ -159,11 +167,14 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
             n_turns += len(piece["turns"])
             loss_chars += len(piece["targets"])
             n_chars += piece["n_chars"]
-        return conv_id, n_turns, said.hexdigest(), loss_chars, targets.hexdigest(), n_chars, n_windows
+        digests = n_turns, said.hexdigest(), loss_chars, targets.hexdigest()
+        return conv_id, *digests, n_chars, n_windows
 
     def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (piece for batch in batches for piece in batch.to_pylist())
-        rows = (dict(zip(names, digest(*group))) for group in groupby(pieces, itemgetter("conv_id")))
+        rows = (
+            dict(zip(names, digest(*group))) for group in groupby(pieces, itemgetter("conv_id"))
+        )
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
@@ -181,7 +192,7 @@ def _unescaped(text: Column) -> Column:
 
 
 def _spans(section_start: Column, budget: int, history: int) -> Column:
-    """Per window of a section, the token offsets of its ``opening``, ``first`` new turn and ``limit``."""
+    """Per window, the token offsets of its ``opening``, ``first`` new turn and ``limit``."""
     system_tokens = F.zeroifnull("system.tokens")
     room = budget - system_tokens
 
@@ -201,8 +212,8 @@ def _spans(section_start: Column, budget: int, history: int) -> Column:
 
 def _window(span: Column) -> Column:
     def is_inside(turn: Column) -> Column:
-        fits = (turn["start"] >= span["opening"]) & (turn["start"] + turn["tokens"] <= span["limit"])
-        return fits | (turn["start"] == span["first"])
+        start, end = turn["start"], turn["start"] + turn["tokens"]
+        return (start == span["first"]) | (start >= span["opening"]) & (end <= span["limit"])
 
     def mask(state: Column, turn: Column) -> Column:
         end = state["offset"] + F.length(turn["written"])

@@ -117,7 +117,7 @@ def _grow(rows: DataFrame, statistics: Sequence[str], is_bad: Column, limit: int
 
 
 def _histograms(rows: DataFrame, statistics: Sequence[str], is_bad: Column) -> list[Row]:
-    """Per statistic and bin, in order: the range of values, and the numbers of bad and good rows."""
+    """Per statistic and bin, in order: the range of values and the bad and good rows."""
     known = F.array(*(finite(name).cast("double") for name in statistics))
     values = rows.select(is_bad.alias("is_bad"), F.posexplode(known).alias("place", "value"))
     octave = F.floor(F.log2(F.abs("value")) * _BINS_PER_OCTAVE)
@@ -149,7 +149,8 @@ def _splits(statistic: str, histogram: list[Row]) -> Iterator[tuple[float, float
         for above, (n_bad, n_good) in sides.items():
             if n_bad:
                 gain = n_bad * (purity(n_bad, n_good) - purity(*everything))
-                yield gain, gap, n_good, Threshold(statistic, above, _between(lower.high, upper.low))
+                threshold = Threshold(statistic, above, _between(lower.high, upper.low))
+                yield gain, gap, n_good, threshold
 
 
 def _between(low: float, high: float) -> float:
@@ -160,7 +161,7 @@ def _between(low: float, high: float) -> float:
 
 
 def _prune(rows: DataFrame, rule: Rule, is_bad: Column, held: Column) -> tuple[Rule, int, int]:
-    """The shortest start of a rule that is best on ``held`` rows, and all bad and good it covers."""
+    """The shortest start of a rule that is best on ``held`` rows, and its bad and good rows."""
     starts = [rule[:length] for length in range(1, len(rule) + 1)]
     kinds = (held & is_bad, held & ~is_bad, is_bad, ~is_bad)
     tallies = (F.array(*(F.count_if(_covers(start) & kind) for kind in kinds)) for start in starts)

@@ -76,7 +76,9 @@ def find_overlaps(
     return per_text.select("row.doc_id", "n_words", "hit_words", "item_ids", "row")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS
+) -> DataFrame:
     """The documents without a hit, with all their columns and repeats. See ``find_overlaps``."""
     return without_rows(docs, _contaminated(docs, benchmark, width))
 
@@ -94,7 +96,8 @@ def cut_contaminated_spans(
         opening = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
         return F.concat(opening, let(matches(text, f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), clean))
 
-    return rewrite_texts(docs, _contaminated(docs, benchmark, width).select("row", "hit_words"), cut)
+    hits = _contaminated(docs, benchmark, width).select("row", "hit_words")
+    return rewrite_texts(docs, hits, cut)
 
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:

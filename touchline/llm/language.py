@@ -130,7 +130,7 @@ def identify_languages(
     posterior = _softmax(F.zip_with("evidence", context, lambda text, rest: text + rest))
 
     def likeliest(scores: str) -> Column:
-        best = F.element_at(F.lit(classes), F.array_position(scores, F.array_max(scores)).cast("int"))
+        best = F.lit(classes)[F.array_position(scores, F.array_max(scores)) - 1]
         return F.when(F.col("has_letters"), best).otherwise(UNDETERMINED)
 
     fused = rows.join(hosts, "host").withColumn("posterior", posterior)
@@ -150,7 +150,8 @@ def drop_unidentified(
     """The documents that ``identify_languages`` accepts, with all their columns and repeats."""
     context = ("lang", "source")
     verdicts = identify_languages(document_signals(docs, row_key(*context)), model, min_confidence)
-    return without_rows(docs, verdicts.where("not accepted").select(F.col("key").alias("row")), *context)
+    rejected = verdicts.where("not accepted").withColumnRenamed("key", "row")
+    return without_rows(docs, rejected, *context)
 
 
 def document_signals(docs: DataFrame, key: Column) -> DataFrame:
@@ -232,7 +233,7 @@ def _softmax(scores: Column) -> Column:
 
 
 def _smoothed(votes: Column, own_votes: Column, parent: Column, strength: float) -> Column:
-    """A level's language shares as seen by one of its members: Dirichlet smoothing, leaving it out."""
+    """A level's language shares without one of its members, smoothed towards the level above."""
     others = F.zip_with(votes, own_votes, lambda whole, own: F.greatest(whole - own, F.lit(0.0)))
     return _normalised(F.zip_with(others, parent, lambda count, share: count + strength * share))
 

@@ -82,7 +82,7 @@ class Mixture:
         )
 
     def usage(self) -> DataFrame:
-        """Per input row: its ``size``, the words ``taken`` with repeats, and its source's figures."""
+        """Per input row: its ``size``, the words ``taken`` with repeats, and its ``target``."""
         own = ["origin", "lane", "place", "doc_id", "size"]
         cut = F.inline_outer(_pieces(self.packing.block_words))
         pieces = self.packing.documents.select(*own, cut)
@@ -149,7 +149,8 @@ def permuted(index: Column, count: Column, key: Column) -> Column:
 
     def swap_or_not(value: Column, step: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, step), count) - value, count)
-        return F.when(F.xxhash64(key, step, F.greatest(value, partner)) < 0, partner).otherwise(value)
+        swaps = F.xxhash64(key, step, F.greatest(value, partner)) < 0
+        return F.when(swaps, partner).otherwise(value)
 
     return F.aggregate(positions(F.lit(_SHUFFLE_ROUNDS)), index.cast("bigint"), swap_or_not)
 
@@ -159,7 +160,7 @@ def _origin() -> Column:
 
 
 def _lane(spark: SparkSession, rank: Column) -> Column:
-    """The leading bits of a hash. Their number follows the cluster and does not affect the order."""
+    """The leading bits of a hash. Their number follows the cluster and changes no order."""
     bits = (4 * task_count(spark)).bit_length()
     return (F.shiftright(rank, 64 - bits) + (1 << bits - 1)).alias("lane")
 
@@ -256,7 +257,7 @@ def _shard_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     ranges = settle(ranges.withColumn("bucket", F.explode(buckets)), "tickets")
     ticket = F.pmod(F.xxhash64(F.lit(seed), "id"), n_slots)
     slots = spark.range(n_slots, numPartitions=task_count(spark))
-    drawn = slots.withColumn("bucket", floor_div(ticket, _TICKETS_PER_BUCKET)).join(ranges, "bucket")
+    drawn = slots.join(ranges, floor_div(ticket, _TICKETS_PER_BUCKET) == F.col("bucket"))
     shard = floor_div(F.col("id"), shard_blocks).alias("shard")
     counts = drawn.where(ticket.between(first, last)).groupBy("origin", shard).count()
 

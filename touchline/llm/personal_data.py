@@ -18,7 +18,8 @@ GIVEN_NAMES = {
     "James Javier John Joseph José Juan Klaus Luis Matthew Michael Mohammed Pablo Paul Peter "
     "Rahul Richard Robert Stefan Steven Thomas William",
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Пётр Сергей",
+    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай "
+    "Пётр Сергей",
     ("Greek", "female"): "Αικατερίνη Αναστασία Βασιλική Γεωργία Ελένη Ιωάννα Μαρία",
     ("Greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
 }
@@ -27,12 +28,13 @@ GIVEN_NAMES = {
 TITLES = "Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_USER = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+"
 _LABEL = r"[\p{L}\p{N}-]{1,63}+"
 
 # The formats of each kind, in the order in which they are tried. A card number need not pass its
 # check digit, because a mistyped one gives the real one away.
 FORMATS = {
-    "email": rf"[\p{{L}}\p{{N}}][\p{{L}}\p{{N}}._%+-]{{0,63}}+@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
+    "email": rf"{_USER}@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "card": r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",

@@ -110,7 +110,8 @@ class _Lines:
         return self.pick(value, value, value.upper())
 
     def password(self) -> str:
-        word, number = self.some_words(1, 1)[0].title(), self.drawn(digits, self.random.randint(1, 4))
+        word = self.some_words(1, 1)[0].title()
+        number = self.drawn(digits, self.random.randint(1, 4))
         generated = self.drawn(_BASE62 + "!#%&*", self.random.randint(8, 20))
         return self.pick(word + number + self.pick("", "!", "#"), generated)
 

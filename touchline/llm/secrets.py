@@ -66,7 +66,9 @@ def corpus_dictionary(docs: DataFrame, size: int = 20_000) -> list[str]:
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.small_batches(rows):
             _, indices, words = batches.split_words(pc.ascii_lower(batch["text"]))
-            counts = pa.record_batch({"word": words, "n": np.bincount(indices, minlength=len(words))})
+            counts = pa.record_batch(
+                {"word": words, "n": np.bincount(indices, minlength=len(words))}
+            )
             shape = f"^[a-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}$"
             yield counts.filter(pc.match_substring_regex(words, shape))
 
@@ -114,7 +116,7 @@ def train_secret_model(
     learner = RandomForestClassifier(
         numTrees=n_trees, maxDepth=12, featureSubsetStrategy="onethird", seed=seed
     )
-    return SecretModel(learner.fit(examples), words, cues)
+    return SecretModel(learner.fit(settle(examples, "examples")), words, cues)
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source") -> DataFrame:
@@ -158,7 +160,9 @@ def redact_secrets(
 
 
 def _candidates(text: str) -> Iterator[tuple]:
-    found = (match for pattern in CANDIDATE_PATTERNS for match in re.finditer(pattern, text, re.ASCII))
+    found = (
+        match for pattern in CANDIDATE_PATTERNS for match in re.finditer(pattern, text, re.ASCII)
+    )
     free_from = 0
     for match in sorted(found, key=lambda match: match.start(1)):
         (start, end), value = match.span(1), match[1]
@@ -199,7 +203,9 @@ def _learn_cues(findings: list[dict]) -> dict[tuple[str, str], float]:
 
 def _features(dictionary: Set[str], cues: Mapping[tuple[str, str], float]) -> Column:
     def describe(value: str, *context: str | None) -> list[float]:
-        figures = [*_spelling(value), _coverage(value, dictionary), _coverage(value, PLACEHOLDER_WORDS)]
+        figures = [
+            *_spelling(value), _coverage(value, dictionary), _coverage(value, PLACEHOLDER_WORDS)
+        ]
         for place, words in _neighbours(*context).items():
             weights = [cues.get((place, word), 0.0) for word in words] or [0.0]
             figures += [min(weights), max(weights)]
@@ -215,7 +221,9 @@ def _features(dictionary: Set[str], cues: Mapping[tuple[str, str], float]) -> Co
 
 def _spelling(value: str) -> list[float]:
     """Length, entropy, and the share of each kind of character and of each transition."""
-    kinds = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in value]
+    kinds = [
+        "a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in value
+    ]
     transitions = Counter(pairwise(kinds))
     counts = [
         *(kinds.count(kind) for kind in "aA0-"),

@@ -38,7 +38,9 @@ ALPHABETS = {
 }
 
 # Endings by which surnames show gender in Slavic languages and in Greek. A surrogate keeps them.
-GENDERED_ENDINGS = "ova ová ska ski ov ова ева ина ская ский ов ев ин ος ης ας ου ός ής άς ού".split()
+GENDERED_ENDINGS = (
+    "ov ova ová ska ski ев ева ин ина ов ова ская ский ας άς ης ής ος ός ου ού".split()
+)
 
 # After this many collisions a format counts as used up, and every further draw is one longer.
 _DRAWS_IN_FORMAT = 6
@@ -66,10 +68,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     table = surrogate_table(mentions.select("kind", "value"), key)
     placed = F.collect_set(F.struct("place", _as_mentioned().alias("text")))
-    edits = (
-        mentions.join(table, ["kind", "value"])
-        .groupBy("row")
-        .agg(F.sort_array(placed)["text"].alias("replacements"), F.max("surnames").alias("surnames"))
+    edits = mentions.join(table, ["kind", "value"]).groupBy("row").agg(
+        F.sort_array(placed)["text"].alias("replacements"), F.max("surnames").alias("surnames")
     )
 
     def replaced(text: Column) -> Column:
@@ -77,7 +77,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         pieces = F.zip_with(between, "replacements", lambda kept, new: F.concat_ws("", kept, new))
         return F.concat_ws("", pieces)
 
-    return rewrite_texts(docs, edits, replaced, n_replaced=F.zeroifnull(F.array_size("replacements")))
+    n_replaced = F.zeroifnull(F.array_size("replacements"))
+    return rewrite_texts(docs, edits, replaced, n_replaced=n_replaced)
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
@@ -89,9 +90,10 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     for attempt in count():
         if pending.isEmpty():
             return table
+        # Real values and surrogates already given out enter as claims by nobody.
         taken = distinct.union(table.select("kind", "surrogate")).withColumn("by", F.lit(None))
-        claims = pending.select("kind", _drawn(key, attempt).alias("surrogate"), "value").union(taken)
-        contests = claims.groupBy("kind", "surrogate").agg(
+        claims = pending.select("kind", _drawn(key, attempt).alias("surrogate"), "value")
+        contests = claims.union(taken).groupBy("kind", "surrogate").agg(
             F.min("value").alias("value"), F.bool_and(F.isnotnull("value")).alias("is_free")
         )
         won = settle(contests.where("is_free").drop("is_free"), "surrogates")
@@ -122,18 +124,19 @@ def _drawn(key: str, attempt: int) -> Column:
         return _lookalike(F.concat(shape, F.lit(filler * extra)), seed(drawn_from, attempt))
 
     # Addresses at one domain stay at one domain, and the surnames of a family stay alike.
-    user, domain, suffix = (F.regexp_extract(value, r"^(.*)(@.*)(\..*)$", part) for part in (1, 2, 3))
+    user, domain, suffix = (F.regexp_extract(value, r"^(.*)(@.*)(\..*)$", n) for n in (1, 2, 3))
     gendered = f"^(.{{2,}}?)({'|'.join(GENDERED_ENDINGS)})?$"
-    stem, ending = (F.regexp_extract(value, gendered, part) for part in (1, 2))
-    middle = F.substring(value, 2, F.length(value) - 2)
-    return (
-        F.when(kind == "email", F.concat(redrawn(user, "a"), _lookalike(domain, seed(domain)), suffix))
-        .when(kind == SURNAME, F.initcap(F.concat(redrawn(stem, "a", stem), ending)))
-        .when(kind == "ip", F.concat(_address(value, seed(value, attempt)), redrawn(F.lit(""), "0")))
-        .when(kind == "card", let(F.concat(F.left(value, F.lit(1)), redrawn(middle, "0")), _with_luhn))
-        .when(kind == "iban", _iban(F.left(value, F.lit(2)), redrawn(F.substr(value, F.lit(5)), "0")))
-        .otherwise(redrawn(value, "0"))
-    )
+    stem, ending = (F.regexp_extract(value, gendered, n) for n in (1, 2))
+    network, account = F.left(value, F.lit(1)), F.substring(value, 2, F.length(value) - 2)
+    by_kind = {
+        "email": F.concat(redrawn(user, "a"), _lookalike(domain, seed(domain)), suffix),
+        SURNAME: F.initcap(F.concat(redrawn(stem, "a", stem), ending)),
+        "ip": F.concat(_address(value, seed(value, attempt)), redrawn(F.lit(""), "0")),
+        "card": let(F.concat(network, redrawn(account, "0")), _with_luhn),
+        "iban": _iban(F.left(value, F.lit(2)), redrawn(F.substr(value, F.lit(5)), "0")),
+    }
+    own = (F.when(kind == name, surrogate) for name, surrogate in by_kind.items())
+    return F.coalesce(*own, redrawn(value, "0"))
 
 
 def _characters(text: Column) -> Column:
@@ -142,13 +145,14 @@ def _characters(text: Column) -> Column:
 
 def _lookalike(shape: Column, seed: Column) -> Column:
     """New digits for digits, and for letters pronounceable ones of their script. The rest stays."""
+    scripts = {rf"\p{{Is{script}}}": alphabets for script, alphabets in ALPHABETS.items()}
+    scripts[r"\p{L}"] = ALPHABETS["Latin"]
 
     def drawn(bound_seed: Column) -> Column:
         def like(character: Column, place: Column) -> Column:
             pool = F.when(character.rlike(r"\p{N}"), "0123456789")
-            for script, alphabets in ALPHABETS.items():
-                pool = pool.when(character.rlike(rf"\p{{Is{script}}}"), F.lit(list(alphabets))[place % 2])
-            pool = pool.when(character.rlike(r"\p{L}"), F.lit(list(ALPHABETS["Latin"]))[place % 2])
+            for letters, alphabets in scripts.items():
+                pool = pool.when(character.rlike(letters), F.lit(list(alphabets))[place % 2])
             roll = F.xxhash64(bound_seed, place)
             return let(
                 pool.otherwise(character),

@@ -36,7 +36,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @contextmanager
 def frugally(spark: SparkSession) -> Iterator[None]:
-    """Let the block's jobs hand texts to Python in small batches, and release their shuffle files."""
+    """Let the block's jobs hand Python small batches, and release their shuffle files."""
     before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     for name, value in _STEP_SETTINGS.items():
         spark.conf.set(name, value)
