@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm import batches
-from touchline.llm.tables import frugally, hash_sample, rewrite_texts, row_key
+from touchline.llm.tables import frugally, hash_sample, rewrite_texts, row_key, settle
 
 REDACTION = "<SECRET>"
 
