@@ -112,8 +112,9 @@ def test_only_plainly_marked_pages_label_themselves(spark):
     )
     labelled = self_labelled_pages(pages)
     assert values(labelled.dropna()) == [(plain, "\n".join(LINES))]
+    assert main_lines(train_extractor(labelled), plain) == LINES
     with pytest.raises(ValueError, match="no labelled"):
-        train_extractor(labelled.where("main_text IS NULL"))
+        train_extractor(labelled, max_page_blocks=len(LINES))
 
 
 def test_stored_pages(spark, data):

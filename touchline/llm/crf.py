@@ -87,10 +87,8 @@ def fit_chain_model(
 ) -> ChainModel:
     """Maximise the likelihood less ``penalty`` times half the squared parameters, by Rprop.
 
-    Features of fewer than ``min_chains`` chains are left out. No chain may be empty.
+    Features of fewer than ``min_chains`` chains are left out. There must be chains, none empty.
     """
-    if not chains:
-        raise ValueError("there is no labelled chain to learn from")
     counts = Counter(name for chain in chains for name in {name for item in chain for name in item})
     names = sorted(name for name, count in counts.items() if count >= min(min_chains, len(chains)))
     likelihood = Likelihood(chains, labels, names)

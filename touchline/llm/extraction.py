@@ -5,6 +5,10 @@ by hand, taken from pages whose markup leaves no doubt (``self_labelled_pages``)
 (``page_examples``). Extraction is one pass without a shuffle.
 """
 
+import json
+import sys
+from collections.abc import Iterator
+from dataclasses import asdict
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -17,22 +21,35 @@ from touchline.llm.tables import hash_sample
 
 
 def train_extractor(
-    labelled: DataFrame, max_pages: int = 2000, max_chars: int = 32_000_000
+    labelled: DataFrame,
+    max_pages: int = 2000,
+    max_page_blocks: int = 500,
+    max_blocks: int = 100_000,
 ) -> ChainModel:
-    """Fit on a hash sample of at most ``max_pages`` pages with ``max_chars`` of HTML in all.
+    """Fit on a hash sample of labelled pages, in one task.
 
-    Pages without HTML, without a block or with a null ``main_text`` teach nothing, and at least
-    one must be left. An empty ``main_text`` says that the page has no article.
+    The sample is bounded by ``max_pages`` pages of at most ``max_page_blocks`` blocks each, and by
+    ``max_blocks`` in all; a page is in it whole or not at all. Pages without HTML, without a block
+    or with a null ``main_text`` teach nothing, and at least one must be left. An empty
+    ``main_text`` says that the page has no article.
     """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chains, labels, room = [], [], max_blocks
+        for page in (page for batch in batches for page in batch.to_pylist()):
+            blocks = page_blocks(page["html"])
+            if 0 < len(blocks) <= min(max_page_blocks, room):
+                chains.append([list(map(sys.intern, block.features)) for block in blocks])
+                labels.append(_aligned(blocks, page["main_text"]))
+                room -= len(blocks)
+        if chains:
+            yield pa.record_batch({"model": [json.dumps(asdict(fit_chain_model(chains, labels)))]})
+
     known = labelled.select("html", "main_text").dropna()
-    pages = hash_sample(known, max_pages, *known.columns)
-    chains, labels = [], []
-    for html, main_text in pages.toLocalIterator():
-        if len(html) <= max_chars and (blocks := page_blocks(html)):
-            chains.append([block.features for block in blocks])
-            labels.append(_aligned(blocks, main_text))
-            max_chars -= len(html)
-    return fit_chain_model(chains, labels)
+    fitted = hash_sample(known, max_pages, *known.columns).mapInArrow(fit, "model string").collect()
+    if not fitted:
+        raise ValueError("there is no labelled page to learn from")
+    return ChainModel(**json.loads(fitted[0].model))
 
 
 def with_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:

@@ -91,10 +91,10 @@ def train_quality_model(
         describe, "rank long, label int, features binary"
     )
     ordered = described.repartition(1).sortWithinPartitions("rank")
-    ((weights, bias),) = ordered.mapInArrow(fit, "weights binary, bias double").collect() or [
-        (bytes(16 * _BUCKETS), 0.0)
-    ]
-    return QualityModel(np.frombuffer(weights), bias)
+    fitted = ordered.mapInArrow(fit, "weights binary, bias double").collect()
+    if not fitted:
+        return _calibrated_model([], cost)
+    return QualityModel(np.frombuffer(fitted[0].weights), fitted[0].bias)
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel) -> DataFrame:
