@@ -37,8 +37,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of every group of exact and near copies, keep the document with the smallest id.
 
-    Null and blank texts are copies of nothing. A null id loses against any other, and rows that
-    tie for the smallest id all stay.
+    Null and blank texts are copies of nothing. A null id loses against any other, a repeated
+    row stays once, and different texts that tie for the smallest id all stay.
     """
     return drop_near_duplicates(docs.select(COLUMNS))
 

@@ -77,7 +77,8 @@ def test_a_large_group_of_near_copies_is_linked_in_bounded_tiles_without_pairs(s
         return link(placed, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_links", measured)
-    docs = with_clashing_columns(documents(spark, [*rows, (None, rows[5][1]), (-1, ""), (-2, "")]))
+    odd = [rows[0], (None, rows[5][1]), (-1, ""), (-2, "")]
+    docs = with_clashing_columns(documents(spark, rows + odd))
     kept = records(drop_near_duplicates(docs, block_tokens=100_000))
     assert sorted(row["doc_id"] for row in kept) == [-2, -1, 0]
     assert kept_clashing_columns(kept)

@@ -48,8 +48,8 @@ def test_only_texts_in_no_known_language_go(outputs):
 def test_one_document_of_each_group_stays(outputs):
     classes = brute_force.near_duplicate_classes([row[:2] for row in outputs[1]])
     expected = [row for row, (doc_id, _, first) in zip(outputs[1], classes) if doc_id == first]
-    assert in_order(outputs[2]) == in_order(expected)
-    assert len(outputs[2]) < len(outputs[1])
+    assert in_order(outputs[2]) == in_order(set(expected))
+    assert len(outputs[2]) < len(expected) < len(outputs[1])
 
 
 def test_documents_with_benchmark_passages_go(outputs, data):

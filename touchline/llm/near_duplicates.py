@@ -30,7 +30,7 @@ from touchline.llm import batches
 from touchline.llm.components import connected_components, with_component
 from touchline.llm.expressions import ceil_div, positions
 from touchline.llm.parity import Similarity
-from touchline.llm.tables import row_key, settle, settle_alone, without_rows
+from touchline.llm.tables import one_row_each, row_key, settle, settle_alone, without_rows
 from touchline.operators.skew import shuffle_partitions
 
 _BUCKETS_PER_PARTITION = 4
@@ -77,11 +77,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of every class, with all its columns.
 
-    Rows that tie for that id all stay, as do the rows of a class without any id and texts without
-    a word. See ``near_duplicate_classes``.
+    Of rows equal in that id and in their text, one stays. Different texts that tie for it all stay,
+    also in a class without any id, and so do all texts without a word. See
+    ``near_duplicate_classes``.
     """
     classes = _classes(docs, width, Similarity(percent), block_tokens)
-    return without_rows(docs, classes.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    firsts = classes.where(is_first & (F.col("n_shingles") > 0)).groupBy("row").count()
+    repeated = settle(firsts.where("count > 1").select("row"), "repeated")
+    kept = without_rows(docs, classes.where(~is_first).select("row").union(repeated))
+    return kept if repeated.isEmpty() else kept.union(one_row_each(docs, repeated))
 
 
 def jaccard_join(

@@ -93,6 +93,13 @@ def without_rows(docs: DataFrame, rejected: DataFrame, *content: str) -> DataFra
     return _packed(docs, *content).join(keys, "row", "left_anti").select("document.*")
 
 
+def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """For every listed ``row_key``, one of the documents that have it, and always the same one."""
+    listed = _packed(docs).join(keys, "row", "left_semi").groupBy("row")
+    first = F.min_by("document", F.to_json("document")).alias("document")
+    return listed.agg(first).select("document.*")
+
+
 def rewrite_texts(
     docs: DataFrame, edits: DataFrame, edited: Callable[[Column], Column], **added: Column
 ) -> DataFrame:
