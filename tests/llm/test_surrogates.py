@@ -30,6 +30,7 @@ TEXTS = {
     "names": "Anna Schmidt|Ms. Schmidt|Schmidt|Anna|John Miller"
     "|Ольга Петрова|Иван Петров|Νίκος Παππάς",
     "elsewhere": "Write to jo.doe7@mail.example.com, said Dr Schmidt.",
+    "title only": "Ask Herr Schmidt",
     "long": "plain words " * 200_000 + "192.0.2.17",
 }
 CLEAN = [
@@ -76,6 +77,7 @@ def test_an_entity_has_one_surrogate_in_every_notation_and_text(replaced):
     assert phone[3].startswith("+44 ")
     assert only_digits(card[0]) == card[1]
     assert ip[0] == ip[1]
+    assert replaced["title only"] == [f"Ask Herr {replaced['names'][2]}"]
     assert replaced["long"] == ["plain words " * 200_000 + ip[0]]
     assert replaced["elsewhere"] == [f"Write to {email[1]}, said Dr {replaced['names'][2]}."]
 

@@ -7,7 +7,7 @@ the same for all ways of writing it.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.llm.expressions import matches
+from touchline.llm.expressions import matches, or_empty
 
 # Common given names that are not also ordinary words, by script and gender.
 GIVEN_NAMES = {
@@ -47,21 +47,26 @@ GIVEN_NAME, SURNAME = "given_name", "surname"
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _NAME = r"\p{Lu}\p{Ll}{1,40}(?:\p{Lu}\p{Ll}{1,40})?"
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_NUMBERS = "|".join(pattern for kind, pattern in FORMATS.items() if kind != "email")
+
+# Goes on with a list of names. The look-aheads spare most words the long lists of alternatives.
+_MENTION = rf"{_START}(?:{FORMATS['email']}|(?=[\d+(]|[A-Z]{{2}})(?:{_NUMBERS})|(?=\p{{Lu}})(?:"
+_LEAD = rf"(?:(?:{'|'.join(TITLES)})\.?|{_GIVEN})(?: (?:{_GIVEN}|\p{{Lu}}\.)(?= )){{0,3}}"
+_FULL_NAME = rf"{_LEAD} (?:O')?({_NAME}(?:-{_NAME})?)"
+
+
+def has_mention(text: Column) -> Column:
+    return or_empty(text).rlike(f"{_MENTION}{_GIVEN}|{_FULL_NAME})){_END}")
 
 
 def mention_pattern(surnames: Column) -> Column:
     """A pattern for every mention in a text that has these ``surnames_in`` it."""
-    numbers = "|".join(pattern for kind, pattern in FORMATS.items() if kind != "email")
-    # The look-aheads spare most words the long lists of alternatives.
-    opening = rf"{_START}(?:{FORMATS['email']}|(?=[\d+(]|[A-Z]{{2}})(?:{numbers})|(?=\p{{Lu}})(?:"
-    return F.concat(F.lit(opening), F.concat_ws("|", F.lit(_GIVEN), surnames), F.lit(f")){_END}"))
+    return F.concat(F.lit(_MENTION), F.concat_ws("|", F.lit(_GIVEN), surnames), F.lit(f")){_END}"))
 
 
 def surnames_in(text: Column) -> Column:
     """The words that follow a title or a known given name, and so are names throughout the text."""
-    lead = rf"(?:(?:{'|'.join(TITLES)})\.?|{_GIVEN})(?: (?:{_GIVEN}|\p{{Lu}}\.)(?= )){{0,3}}"
-    pattern = rf"(?=\p{{Lu}}){_START}{lead} (?:O')?({_NAME}(?:-{_NAME})?){_END}"
-    found = F.regexp_extract_all(text, F.lit(pattern), 1)
+    found = F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){_START}{_FULL_NAME}{_END}"), 1)
     return F.array_distinct(matches(F.concat_ws(" ", found), r"\p{L}+"))
 
 

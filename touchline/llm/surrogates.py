@@ -24,6 +24,7 @@ from touchline.llm.personal_data import (
     GIVEN_NAMES,
     SURNAME,
     canonical,
+    has_mention,
     kind_of,
     mention_pattern,
     surnames_in,
@@ -56,6 +57,33 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     a surrogate, the smallest gets it and the others draw again. An input column called
     ``n_replaced`` is replaced and all others are kept. No rows give no rows.
     """
+    # Matching twice costs less than shuffling the many texts that need no change.
+    is_personal = has_mention(F.col("text"))
+    changed = _replaced(settle(docs.where(is_personal), "personal"), key)
+    return docs.where(~is_personal).withColumn("n_replaced", F.lit(0)).unionByName(changed)
+
+
+def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
+    """The ``surrogate`` of each distinct ``kind`` and canonical ``value``."""
+    distinct = settle(entities.select("kind", "value").distinct(), "entities")
+    is_given = F.col("kind") == GIVEN_NAME
+    table = distinct.where(is_given).withColumn("surrogate", _given_names(key)[F.col("value")])
+    pending = distinct.where(~is_given)
+    for attempt in count():
+        if pending.isEmpty():
+            return table
+        # Real values and surrogates already given out enter as claims by nobody.
+        taken = distinct.union(table.select("kind", "surrogate")).withColumn("by", F.lit(None))
+        claims = pending.select("kind", _drawn(key, attempt).alias("surrogate"), "value")
+        contests = claims.union(taken).groupBy("kind", "surrogate").agg(
+            F.min("value").alias("value"), F.bool_and(F.isnotnull("value")).alias("is_free")
+        )
+        won = settle(contests.where("is_free").drop("is_free"), "surrogates")
+        table = table.unionByName(won)
+        pending = settle(pending.join(won, ["kind", "value"], "left_anti"), "pending")
+
+
+def _replaced(docs: DataFrame, key: str) -> DataFrame:
     named = docs.select(row_key(), "text", surnames_in(F.col("text")).alias("surnames"))
     found = matches("text", mention_pattern(F.col("surnames")))
     mentions = named.select("row", "surnames", F.posexplode(found).alias("place", "mention"))
@@ -81,26 +109,6 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return rewrite_texts(docs, edits, replaced, n_replaced=n_replaced)
 
 
-def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """The ``surrogate`` of each distinct ``kind`` and canonical ``value``."""
-    distinct = settle(entities.select("kind", "value").distinct(), "entities")
-    is_given = F.col("kind") == GIVEN_NAME
-    table = distinct.where(is_given).withColumn("surrogate", _given_names(key)[F.col("value")])
-    pending = distinct.where(~is_given)
-    for attempt in count():
-        if pending.isEmpty():
-            return table
-        # Real values and surrogates already given out enter as claims by nobody.
-        taken = distinct.union(table.select("kind", "surrogate")).withColumn("by", F.lit(None))
-        claims = pending.select("kind", _drawn(key, attempt).alias("surrogate"), "value")
-        contests = claims.union(taken).groupBy("kind", "surrogate").agg(
-            F.min("value").alias("value"), F.bool_and(F.isnotnull("value")).alias("is_free")
-        )
-        won = settle(contests.where("is_free").drop("is_free"), "surrogates")
-        table = table.unionByName(won)
-        pending = settle(pending.join(won, ["kind", "value"], "left_anti"), "pending")
-
-
 def _given_names(key: str) -> Column:
     """A map that sends each name to the next of its script and gender, in a keyed order."""
     names, successors = [], []
