@@ -89,18 +89,24 @@ def _with_reference_decoded(piece: Column) -> Column:
     def after(reference: Column) -> Column:
         return F.substr(piece, F.length(reference) + 1)
 
-    def by_name(pattern: str, ending: str) -> Column:
-        reference, table = F.regexp_substr(piece, F.lit(pattern)), F.lit(_NAMED)
-        key = F.concat(reference, F.lit(ending))
-        entry = F.substr(table, F.nullifzero(F.position(key, table)) + F.length(key), F.lit(2))
-        return F.concat(F.substring_index(entry, " ", 1), after(reference))
+    def by_name(reference: Column) -> Column:
+        key = F.concat(F.rtrim(reference, F.lit(";")), F.lit(";"))
+
+        def entry(table: Column) -> Column:
+            return F.substr(table, F.nullifzero(F.position(key, table)) + F.length(key), F.lit(2))
+
+        # Bound to a name, the long table stands in the plan only once.
+        value = F.substring_index(_computed_once(F.lit(_NAMED), entry), " ", 1)
+        return F.concat(value, after(reference))
 
     numbered = F.regexp_substr(piece, F.lit(r"^&#(?:\d+|[xX]\p{XDigit}+);?"))
     decimal = F.regexp_extract(piece, r"^&#0*(\d{1,7})(?!\d)", 1)
     hexadecimal = F.regexp_extract(piece, r"^&#[xX]0*(\p{XDigit}{1,6})(?!\p{XDigit})", 1)
     code = F.coalesce(decimal.try_cast("int"), F.conv(hexadecimal, 16, 10).try_cast("int"))
     by_number = F.concat(_computed_once(code, _character), after(numbered))
-    return F.coalesce(by_number, by_name(r"^&\p{Alnum}+;", ""), by_name(_BARE_NAME, ";"), piece)
+    names = (F.regexp_substr(piece, F.lit(name)) for name in (r"^&\p{Alnum}+;", _BARE_NAME))
+    readings = F.array_compact(F.transform(F.array(*names), by_name))
+    return F.coalesce(by_number, F.get(readings, 0), piece)
 
 
 def _character(code: Column) -> Column:
