@@ -168,7 +168,8 @@ def _screened(docs: DataFrame, width: int, similarity: Similarity) -> DataFrame:
     ordered = texts.select("holder", "text").sortWithinPartitions("holder", "text")
     counts = settle(_shared_counts(ordered, width, similarity), "shared")
     schema = StructType([texts.schema["row"]]).add("n_shingles", "long").add("shingles", "binary")
-    screened = texts.join(counts, "holder", "left").mapInArrow(screen, schema)
+    # Hashing the narrow side lets the texts stream past without being sorted.
+    screened = texts.join(counts.hint("shuffle_hash"), "holder", "left").mapInArrow(screen, schema)
     return screened.withColumn("fingerprint", F.when(F.length("shingles") > 0, F.md5("shingles")))
 
 
@@ -178,7 +179,8 @@ def _shared_counts(texts: DataFrame, width: int, similarity: Similarity) -> Data
     A segment that repeats within a batch is known to be shared and sends a single stand-in to its
     bucket, so a passage that a third of all texts have fills no bucket.
     """
-    n_buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
+    n_partitions = shuffle_partitions(texts.sparkSession)
+    n_buckets = _BUCKETS_PER_PARTITION * n_partitions
 
     def deal(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.small_batches(rows):
@@ -198,7 +200,7 @@ def _shared_counts(texts: DataFrame, width: int, similarity: Similarity) -> Data
             counts = np.diff(starts, append=len(order))
             yield pa.record_batch(
                 {
-                    "bucket": buckets[order[starts]].astype(np.int64),
+                    "bucket": buckets[order[starts]].astype(np.int32),
                     "keys": batches.pack(digests.astype(np.uint32)[order], counts),
                     "holders": batches.pack(holders[order], counts),
                 }
@@ -209,8 +211,9 @@ def _shared_counts(texts: DataFrame, width: int, similarity: Similarity) -> Data
         _, holders = batches.unpack(bucket["holders"], np.int64)
         return pa.table({"holder": holders[(keys == _KNOWN_SHARED) | _is_repeated(keys)]})
 
-    dealt = texts.mapInArrow(deal, "bucket long, keys binary, holders binary")
-    holders = dealt.groupBy("bucket").applyInArrow(sharing, "holder long")
+    dealt = texts.mapInArrow(deal, "bucket int, keys binary, holders binary")
+    buckets = dealt.repartitionById(n_partitions, "bucket").groupBy("bucket")
+    holders = buckets.applyInArrow(sharing, "holder long")
     return holders.groupBy("holder").agg(F.count("*").alias("shared"))
 
 
@@ -337,7 +340,7 @@ def _compared(
     def as_batch(pairs: list[np.ndarray]) -> pa.RecordBatch:
         return pa.record_batch(list(np.concatenate(pairs).T), names=["one", "other"])
 
-    tiles = placed.join(nodes, "node").select(
+    tiles = placed.hint("shuffle_hash").join(nodes, "node").select(
         F.explode("tiles").alias("tile"), "component", "shingles"
     )
     ordered = tiles.repartition("tile").sortWithinPartitions("tile")
