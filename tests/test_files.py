@@ -3,12 +3,21 @@
 import csv
 from datetime import datetime
 from pathlib import Path
+from statistics import median_low
 
 import pytest
 from pyspark.errors import PythonException
 
 from tests.made_up import league_page, load, week, write_tables
-from tests.support import data_files, database, expected_rows, settings, table, values
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    database,
+    expected_rows,
+    settings,
+    table,
+    values,
+)
 from touchline.operators.frames import small_table
 from touchline.plans.features.table import FEATURES
 from touchline.plans.files.exports import export_chronological, export_team_files
@@ -21,6 +30,7 @@ from touchline.plans.files.imports import (
 from touchline.plans.files.wide_snapshots import read_wide_snapshot, save_wide_player_snapshots
 from touchline.plans.pages.fetching import classify_fetches
 from touchline.plans.quality.validation import validate_team_matches
+from touchline.plans.results.cleaning import with_calendar
 from touchline.sources import named_files, raw_folder
 from touchline.sources.processed_file import legacy_names, read_processed_file
 from touchline.sources.tables import save_csv
@@ -121,10 +131,30 @@ def test_wide_snapshots_have_their_own_columns_and_only_some_are_replaced(spark,
 def test_a_large_team_file_is_read_in_splits_under_its_own_header(spark, tmp_path):
     body = ",pts,xG\n" + "".join(f"{line},{line % 4},0.5\n" for line in range(1000))
     with settings(spark, SMALL_SPLITS):
-        rows = raw_folder.read_team_folder(spark, write_files(tmp_path, {"L/1-A.csv": body}))
+        root = write_files(tmp_path, {"L/1-A.csv": body})
+        rows = raw_folder.read_team_folder(spark, root, max_whole_bytes=2000)
+        assert rows.rdd.getNumPartitions() > 1
         assert values(rows, "line_index", "pts") == [(line, line % 4) for line in range(1000)]
 
 
+def test_team_files_of_ordinary_size_are_scanned_once(spark, tmp_path, capsys):
+    root = write_files(tmp_path, {"L/1-A.csv": "\ufeff,pts\n0,3\n", "L/2-Empty.csv": ""})
+    rows = raw_folder.read_team_folder(spark, root)
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert values(rows, "team", "line_index", "pts") == [("A", 0, 3)]
+
+
+@pytest.mark.parametrize("folder", ["data", "odd_data"])
+def test_team_files_give_the_same_rows_whole_and_in_splits(spark, tmp_path, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    files = dict(database(data_dir).execute("SELECT file_path, body FROM team_files").fetchall())
+    root, expected = write_files(tmp_path, files), expected_rows(data_dir, "read_team_files")
+    for limit in (0, median_low(map(len, files.values()))):
+        assert_same_rows(with_calendar(raw_folder.read_team_folder(spark, root, limit)), expected)
+
+
 @pytest.mark.parametrize("name, is_split", [('Bo ""B"", Jr', True), ("two\nlines", False)])
 def test_a_large_roster_file_is_split_if_it_can_be(spark, tmp_path, monkeypatch, name, is_split):
     body = "id,player\n" + "".join(f'{line},"{name}"\n' for line in range(500))

@@ -9,7 +9,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import aliased, column_name, value_named
+from touchline.functions.columns import ColumnOrName, aliased, column_name, value_named
 from touchline.functions.dates import as_kickoff
 from touchline.operators.frames import conform, only_finite
 from touchline.operators.skew import spread
@@ -39,6 +39,10 @@ _ROSTER_FILE_SOURCES = {
     "away_score": "awayScore",
 }
 
+# Some six thousand matches, which is more than a century of one team's.
+MAX_WHOLE_BYTES = 1 << 20
+
+_LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "[0-9]*-*.csv"}
 _TEAM_FILE = r"^([^/]+)/(\d+)-([^/]+)\.csv\z"
 # Spark skips folders with such names, and Hadoop cannot open a file with a colon in its name.
 _HIDDEN_FOLDER = r"^[_.]|\._COPYING_(/|$)"
@@ -64,7 +68,9 @@ def _cells(line: Column) -> Column:
         inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
         return F.when(cell.isin("", '""'), None).when(cell.like('"%"'), inner).otherwise(cell)
 
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL)), unquoted)
+    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL)), unquoted)
+    plain = F.transform(F.split(line, ","), lambda cell: F.when(cell != "", cell))
+    return F.when(line.contains('"'), quoted).otherwise(plain)
 
 
 def _header_names(header: Column) -> Column:
@@ -120,43 +126,57 @@ def inventory(files: DataFrame) -> DataFrame:
     )
 
 
-def read_team_folder(spark: SparkSession, root: str) -> DataFrame:
+def read_team_folder(
+    spark: SparkSession, root: str, max_whole_bytes: int = MAX_WHOLE_BYTES
+) -> DataFrame:
     """One typed row per data line of the team files under ``root``. Other files are not opened.
 
-    Spark reads files in splits, so one very large file is no obstacle. Those whose names it cannot
-    deal with are read by the executors themselves.
+    A file of up to ``max_whole_bytes`` is read once, with its header. A larger one is read in
+    splits, and one whose name Spark cannot deal with is read by the executors themselves.
     """
     folder = Location(spark, root)
-    prefix = folder.qualified().rstrip("/") + "/"
-    file_path = F.substr(source_file(), F.lit(len(prefix) + 1)).alias("file_path")
-    listing = {"recursiveFileLookup": "true", "pathGlobFilter": "[0-9]*-*.csv"}
     has_colon = F.col("_metadata.file_path").rlike(":[^/]*$")
-    is_visible = _is_team_file() & ~F.col("file_path").rlike(_HIDDEN_FOLDER)
+    is_large = F.col("_metadata.file_size") > max_whole_bytes
+    listed = spark.read.format("binaryFile").options(**_LISTING).load(folder.path)
+    body = F.make_valid_utf8(F.col("content").cast("string")).alias("body")
+    rows = parse_team_files(_of_team_files(folder, listed.where(~has_colon & ~is_large), body))
+
+    others = _of_team_files(folder, listed.where(has_colon | is_large), has_colon.alias("colon"))
+    n_large, n_unopened = others.agg(F.count_if(~F.col("colon")), F.count_if("colon")).first()
+    if n_large:
+        rows = rows.union(_read_in_splits(folder, is_large & ~has_colon))
+    hidden = [name for name in folder.names() if re.search(_HIDDEN_FOLDER, name)]
+    if hidden or n_unopened:
+        files = others.where("colon").select("file_path")
+        files = files.union(named_files.list_files(spark, root, hidden).where(_is_team_file()))
+        rows = rows.union(parse_team_files(named_files.read_in_pieces(files, root)))
+    return rows
 
-    text = spark.read.options(**listing).text(folder.path).where(~has_colon)
-    first_splits = text.where("_metadata.file_block_start = 0").select(file_path, "value")
+
+def _of_team_files(folder: Location, scan: DataFrame, content: ColumnOrName) -> DataFrame:
+    """``file_path`` and some content of a scan of the folder, for its visible team files."""
+    prefix = folder.qualified().rstrip("/") + "/"
+    rows = scan.select(F.substr(source_file(), F.lit(len(prefix) + 1)).alias("file_path"), content)
+    return rows.where(_is_team_file() & ~F.col("file_path").rlike(_HIDDEN_FOLDER))
+
+
+def _read_in_splits(folder: Location, is_chosen: Column) -> DataFrame:
+    """The rows of some files, whose first splits are read ahead for their headers."""
+    text = folder.spark.read.options(**_LISTING).text(folder.path).where(is_chosen)
     first_lines = (
-        first_splits.where(is_visible)
+        _of_team_files(folder, text.where("_metadata.file_block_start = 0"), "value")
         .withColumn("place", F.monotonically_increasing_id())
         .groupBy("file_path")
         .agg(_header_names(F.min_by("value", "place")).alias("names"))
     )
-    unopened = spark.read.format("binaryFile").options(**listing).load(folder.path).where(has_colon)
-    unopened = unopened.select(file_path).where(is_visible)
-    headers = materialize(first_lines.unionByName(unopened, allowMissingColumns=True), "headers")
-    width, n_unopened = headers.agg(F.max(F.size("names")), F.count_if(F.isnull("names"))).first()
+    headers = materialize(first_lines, "headers")
+    (width,) = headers.agg(F.max(F.size("names"))).first()
 
     positions = {f"cell_{place}": "string" for place in range(width or 1)}
-    csv = spark.read.schema(ddl(positions)).options(**CSV_DIALECT, **listing).csv(folder.path)
-    lines = csv.where(~has_colon).select(file_path, F.array(*positions).alias("cells"))
-    rows = _team_rows(lines.where(is_visible).join(headers, "file_path"))
-
-    hidden = [name for name in folder.names() if re.search(_HIDDEN_FOLDER, name)]
-    if not hidden and not n_unopened:
-        return rows
-    files = headers.where("names IS NULL").select("file_path")
-    files = files.union(named_files.list_files(spark, root, hidden).where(_is_team_file()))
-    return rows.union(parse_team_files(named_files.read_in_pieces(files, root)))
+    reader = folder.spark.read.schema(ddl(positions)).options(**CSV_DIALECT, **_LISTING)
+    cells = F.array(*positions).alias("cells")
+    lines = _of_team_files(folder, reader.csv(folder.path).where(is_chosen), cells)
+    return _team_rows(lines.join(headers, "file_path"))
 
 
 def write_team_folder(matches: DataFrame, root: str) -> None:
