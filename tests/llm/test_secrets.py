@@ -4,7 +4,10 @@ import random
 import re
 from string import ascii_letters, ascii_uppercase, digits
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import (
@@ -17,6 +20,7 @@ from tests.llm.made_up import (
 )
 from tests.support import records, values
 from touchline.llm import secrets
+from touchline.llm.forest import as_arrays
 from touchline.llm.jobs import redact_documents
 from touchline.llm.secret_examples import starter_findings
 
@@ -85,6 +89,35 @@ def test_it_is_the_forest_that_clears_the_false_alarms(spark, model):
     assert all(FALSE_ALARMS[row.doc_id][row.start : row.end] == row.value for row in findings)
 
 
+def test_redaction_is_one_pass_without_a_shuffle(spark, model, capsys):
+    docs = documents(spark, [(1, f"token: {HEX}")])
+    secrets.redact_secrets(docs, model).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("redacted(") == 1
+
+
+def test_a_text_may_hold_more_secrets_than_are_judged_at_once(spark, model):
+    docs = documents(spark, [(1, f"token: {HEX}\n" * 5000), (2, "plain"), (3, f"token: {HEX}")])
+    found = values(secrets.redact_secrets(docs.coalesce(1), model), "doc_id", "text", "n_secrets")
+    line = f"token: {secrets.REDACTION}"
+    assert found == [(1, f"{line}\n" * 5000, 5000), (2, "plain", 0), (3, line, 1)]
+
+
+@pytest.mark.parametrize("depth", [0, 8])
+def test_the_forest_votes_in_arrays_as_it_does_in_mllib(spark, depth):
+    draw = np.random.default_rng(0)
+    features = draw.integers(0, 5, (400, 4)).astype(float)
+    labels = features[:, 0] * features[:, 1] + draw.normal(size=400) > features[:, 2]
+    rows = [(Vectors.dense(row), float(label)) for row, label in zip(features, labels)]
+    learner = RandomForestClassifier(numTrees=7, maxDepth=depth, seed=1)
+    fitted = learner.fit(spark.createDataFrame(rows, ["features", "label"]))
+
+    # Halves lie exactly on the thresholds between whole numbers.
+    unseen = draw.integers(-1, 10, (100, 4)) / 2
+    expected = [fitted.predictProbability(Vectors.dense(row))[1] for row in unseen]
+    assert as_arrays(spark, fitted).votes(unseen) == pytest.approx(expected, abs=1e-12)
+
+
 def test_accuracy_on_findings_that_it_was_not_trained_on(spark, model):
     unseen = starter_findings(spark, DICTIONARY, count=1000, seed=1).select(
         F.struct("is_secret", "value").alias("doc_id"),

@@ -39,7 +39,7 @@ def starter_findings(
     schema = {"text": "string", "source": "string", "secret": "string"}
     lines = small_table(spark, (maker.line() for _ in range(count)), schema)
     found = find_candidates(lines.withColumnRenamed("secret", "doc_id"))
-    is_secret = F.col("row.doc_id").contains(F.col("value")).alias("is_secret")
+    is_secret = F.col("doc_id").contains(F.col("value")).alias("is_secret")
     return settle(found.select(*CONTEXT, is_secret), "findings")
 
 

@@ -4,25 +4,30 @@ The forest sees a candidate's length, its transitions between kinds of character
 dictionary words cover, and what the words of its path and next to it have meant in labelled
 findings. Those findings have the columns that ``find_candidates`` gives, so reviewed results of
 one scan can train the next. ``secret_examples`` has a set to start from.
+
+A text is searched, judged and redacted by the task that reads it, so a scan shuffles nothing.
 """
 
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Set
+from collections.abc import Iterable, Iterator, Mapping, Set
 from dataclasses import dataclass
-from itertools import pairwise, product
+from itertools import groupby, islice, pairwise, product
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm import batches
-from touchline.llm.tables import frugally, hash_sample, rewrite_texts, row_key, settle
+from touchline.llm.forest import Forest, as_arrays
+from touchline.llm.tables import frugally, hash_sample, settle, with_new_text
 
 REDACTION = "<SECRET>"
 
@@ -46,16 +51,25 @@ CONTEXT = ("value", "before", "after", "path")
 _CONTEXT_CHARS = 48
 _SHORTEST_WORD, _LONGEST_WORD = 4, 10
 _MIN_CUE_COUNT = 10
-_CANDIDATE = pa.struct(
-    {"start": pa.int32(), "end": pa.int32()} | dict.fromkeys(CONTEXT[:3], pa.string())
-)
+_CANDIDATES_PER_VOTE = 4096
+
+_CANDIDATE_DDL = "start int, end int, value string, before string, after string"
+_CANDIDATE = {"start": pa.int32(), "end": pa.int32()} | dict.fromkeys(CONTEXT[:3], pa.string())
+
+
+class _Candidate(NamedTuple):
+    start: int
+    end: int
+    value: str
+    before: str
+    after: str
 
 
 @dataclass(frozen=True)
 class SecretModel:
     """The forest, and the ``dictionary`` and word ``cues`` from which its inputs are worked out."""
 
-    forest: RandomForestClassificationModel
+    forest: Forest
     dictionary: Set[str]
     cues: Mapping[tuple[str, str], float]
 
@@ -79,19 +93,16 @@ def corpus_dictionary(docs: DataFrame, size: int = 20_000) -> list[str]:
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """One row per candidate: ``row``, ``start``, ``end`` (code points from 0) and the ``CONTEXT``.
+    """Per candidate: ``doc_id``, ``start``, ``end`` (code points from 0) and the ``CONTEXT``.
 
     ``path`` names the column that says where a text comes from.
     """
 
-    @F.arrow_udf("array<struct<start int, end int, value string, before string, after string>>")
+    @F.arrow_udf(f"array<struct<{_CANDIDATE_DDL}>>")
     def proposed(texts: pa.Array) -> pa.Array:
-        # Arrow's matcher is many times faster than Python's, and few texts get past it.
-        may_have = pc.match_substring_regex(texts, "|".join(CANDIDATE_PATTERNS))
-        chosen = pc.if_else(may_have, texts, None).to_pylist()
-        return pa.array([text and list(_candidates(text)) for text in chosen], pa.list_(_CANDIDATE))
+        return _listed_by_text(_proposals(texts), len(texts), _CANDIDATE)
 
-    rows = docs.select(row_key(), F.col(path).alias("path"), F.inline_outer(proposed("text")))
+    rows = docs.select("doc_id", F.col(path).alias("path"), F.inline_outer(proposed("text")))
     return rows.where("value is not null")
 
 
@@ -111,27 +122,38 @@ def train_secret_model(
     if len(sample["is_secret"].unique()) < 2:
         raise ValueError("the findings must hold both secrets and false alarms")
     words, cues = PLACEHOLDER_WORDS.union(dictionary), _learn_cues(sample.to_pylist())
-    rows = findings.sparkSession.createDataFrame(sample).coalesce(1)
-    examples = rows.select(_features(words, cues), F.col("is_secret").cast("double").alias("label"))
+
+    @F.arrow_udf("array<double>")
+    def described(*columns: pa.Array) -> pa.Array:
+        contexts = zip(*(column.to_pylist() for column in columns))
+        return pa.array([_features(words, cues, *row) for row in contexts], pa.list_(pa.float64()))
+
+    spark = findings.sparkSession
+    examples = spark.createDataFrame(sample).coalesce(1).select(
+        array_to_vector(described(*CONTEXT)).alias("features"),
+        F.col("is_secret").cast("double").alias("label"),
+    )
     learner = RandomForestClassifier(
         numTrees=n_trees, maxDepth=12, featureSubsetStrategy="onethird", seed=seed
     )
-    return SecretModel(learner.fit(settle(examples, "examples")), words, cues)
+    return SecretModel(as_arrays(spark, learner.fit(settle(examples, "examples"))), words, cues)
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source") -> DataFrame:
-    """The rows of ``find_candidates`` with ``doc_id`` and ``score``, the forest's vote from 0 to 1.
+    """The rows of ``find_candidates`` with their ``score``, the forest's vote from 0 to 1.
 
     Null and empty texts have no candidate, and texts of any length are scanned whole. A null path
     says nothing. Repeated rows repeat their findings. Other columns are ignored.
     """
-    # The shuffle shares out a text full of candidates, and spares each task a second Python worker.
-    candidates = find_candidates(docs, path).repartition("row", "start")
-    described = candidates.select("*", _features(model.dictionary, model.cues))
-    score = vector_to_array("probability")[1].alias("score")
-    return model.forest.transform(described).select(
-        "row.doc_id", "row", "start", "end", *CONTEXT, score
-    )
+
+    @F.arrow_udf(f"array<struct<{_CANDIDATE_DDL}, score double>>")
+    def judged(texts: pa.Array, paths: pa.Array) -> pa.Array:
+        scored = _scored(model, texts, paths)
+        findings = ((place, (*candidate, score)) for place, candidate, score in scored)
+        return _listed_by_text(findings, len(texts), _CANDIDATE | {"score": pa.float64()})
+
+    found = F.inline_outer(judged("text", path))
+    return docs.select("doc_id", F.col(path).alias("path"), found).where("value is not null")
 
 
 def redact_secrets(
@@ -139,27 +161,57 @@ def redact_secrets(
 ) -> DataFrame:
     """All documents with each secret replaced by ``REDACTION``, and with their ``n_secrets``.
 
-    A score that ties with ``min_score`` counts as a secret. Rows equal in id and text are treated
-    alike. A null text stays null. An input column called ``n_secrets`` is replaced and all others
-    are kept. No rows give no rows.
+    A score that ties with ``min_score`` counts as a secret. Every row is judged by its own text,
+    of any length, and its own path, whether or not its id is null or repeated. A null text stays
+    null. An input column called ``n_secrets`` is replaced and all others are kept. No rows give no
+    rows.
     """
 
-    @F.arrow_udf("string")
-    def blanked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(_blanked, texts.to_pylist(), spans.to_pylist()), pa.string())
-
-    secrets = scan_secrets(docs, model, path).where(F.col("score") >= min_score)
-    spans = F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")
-    return rewrite_texts(
-        docs,
-        secrets.groupBy("row").agg(spans),
-        # Only the texts that change are sent to Python.
-        lambda text: blanked(F.when(F.col("spans").isNotNull(), text), "spans"),
-        n_secrets=F.zeroifnull(F.array_size("spans")),
-    )
-
-
-def _candidates(text: str) -> Iterator[tuple]:
+    @F.arrow_udf("text string, count int")
+    def redacted(texts: pa.Array, paths: pa.Array) -> pa.Array:
+        # Only the texts that change are sent back.
+        changed, counts = [None] * len(texts), np.zeros(len(texts), np.int32)
+        secrets = (found for found in _scored(model, texts, paths) if found[2] >= min_score)
+        for place, own in groupby(secrets, itemgetter(0)):
+            spans = [(candidate.start, candidate.end) for _, candidate, _ in own]
+            changed[place], counts[place] = _blanked(texts[place].as_py(), spans), len(spans)
+        fields = [pa.array(changed, pa.string()), pa.array(counts)]
+        return pa.StructArray.from_arrays(fields, ["text", "count"])
+
+    rows = docs.select(F.struct("*").alias("document"), redacted("text", path).alias("redacted"))
+    return with_new_text(rows, F.col("redacted.text"), n_secrets=F.col("redacted.count"))
+
+
+def _proposals(texts: pa.Array) -> Iterator[tuple[int, _Candidate]]:
+    """Every candidate with the place of its text, in order."""
+    # Arrow's matcher is many times faster than Python's, and few texts get past it.
+    may_have = pc.match_substring_regex(texts, "|".join(CANDIDATE_PATTERNS))
+    for place in pc.indices_nonzero(may_have).to_pylist():
+        yield from ((place, candidate) for candidate in _candidates(texts[place].as_py()))
+
+
+def _scored(
+    model: SecretModel, texts: pa.Array, paths: pa.Array
+) -> Iterator[tuple[int, _Candidate, float]]:
+    """The ``_proposals`` with the forest's votes, taken on a bounded number at a time."""
+    proposals = _proposals(texts)
+    while some := list(islice(proposals, _CANDIDATES_PER_VOTE)):
+        contexts = ((c.value, c.before, c.after, paths[place].as_py()) for place, c in some)
+        features = np.array([_features(model.dictionary, model.cues, *row) for row in contexts])
+        votes = model.forest.votes(features).tolist()
+        yield from ((*proposal, vote) for proposal, vote in zip(some, votes))
+
+
+def _listed_by_text(
+    items: Iterable[tuple[int, tuple]], n_texts: int, fields: Mapping[str, pa.DataType]
+) -> pa.Array:
+    lists = [[] for _ in range(n_texts)]
+    for place, item in items:
+        lists[place].append(item)
+    return pa.array(lists, pa.list_(pa.struct(fields)))
+
+
+def _candidates(text: str) -> Iterator[_Candidate]:
     found = (
         match for pattern in CANDIDATE_PATTERNS for match in re.finditer(pattern, text, re.ASCII)
     )
@@ -169,13 +221,11 @@ def _candidates(text: str) -> Iterator[tuple]:
         is_plain_word = value.isalpha() and value[1:].islower() and match[0] == value
         if start >= free_from and not is_plain_word:
             before = text[max(start - _CONTEXT_CHARS, 0) : start]
-            yield start, end, value, before, text[end : end + _CONTEXT_CHARS]
+            yield _Candidate(start, end, value, before, text[end : end + _CONTEXT_CHARS])
             free_from = end
 
 
-def _blanked(text: str | None, spans: list[list[int]] | None) -> str | None:
-    if text is None:
-        return None
+def _blanked(text: str, spans: list[tuple[int, int]]) -> str:
     cuts = [0, *(edge for span in spans for edge in span), len(text)]
     return REDACTION.join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
 
@@ -201,22 +251,14 @@ def _learn_cues(findings: list[dict]) -> dict[tuple[str, str], float]:
     return {cue: math.log((secret[cue] + 1) / (seen[cue] - secret[cue] + 1)) for cue in common}
 
 
-def _features(dictionary: Set[str], cues: Mapping[tuple[str, str], float]) -> Column:
-    def describe(value: str, *context: str | None) -> list[float]:
-        figures = [
-            *_spelling(value), _coverage(value, dictionary), _coverage(value, PLACEHOLDER_WORDS)
-        ]
-        for place, words in _neighbours(*context).items():
-            weights = [cues.get((place, word), 0.0) for word in words] or [0.0]
-            figures += [min(weights), max(weights)]
-        return figures
-
-    @F.arrow_udf("array<double>")
-    def described(*columns: pa.Array) -> pa.Array:
-        figures = map(describe, *(column.to_pylist() for column in columns))
-        return pa.array(figures, pa.list_(pa.float64()))
-
-    return array_to_vector(described(*CONTEXT)).alias("features")
+def _features(
+    dictionary: Set[str], cues: Mapping[tuple[str, str], float], value: str, *context: str | None
+) -> list[float]:
+    figures = [*_spelling(value), _coverage(value, dictionary), _coverage(value, PLACEHOLDER_WORDS)]
+    for place, words in _neighbours(*context).items():
+        weights = [cues.get((place, word), 0.0) for word in words] or [0.0]
+        figures += [min(weights), max(weights)]
+    return figures
 
 
 def _spelling(value: str) -> list[float]:

@@ -110,9 +110,14 @@ def rewrite_texts(
     """
     marked = settle(edits, "edits").withColumn("is_edited", F.lit(True))
     text = F.when(F.col("is_edited"), edited(F.col("document.text")))
-    rows = _packed(docs).join(marked, "row", "left").withColumn("new_text", text)
+    return with_new_text(_packed(docs).join(marked, "row", "left"), text, **added)
+
+
+def with_new_text(rows: DataFrame, text: Column, **added: Column) -> DataFrame:
+    """The fields of the struct ``document``, with ``text``, unless null, in place of its own."""
+    rows = rows.withColumn("new_text", text)
     changes = {"text": F.coalesce("new_text", "document.text")}
-    if "n_chars" in docs.columns:
+    if "n_chars" in rows.schema["document"].dataType.names:
         changes["n_chars"] = F.coalesce(F.length("new_text"), "document.n_chars")
     document = F.col("document")
     for name, value in (changes | added).items():
