@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import column
 from touchline.functions.numbers import finite
 from touchline.operators.frames import only_finite
-from touchline.operators.skew import for_sketching
+from touchline.operators.skew import partial_sketches
 
 # Ranks of estimated quantiles are off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
@@ -107,8 +107,13 @@ def frequent_values(df: DataFrame, name: str, share: float) -> DataFrame:
     """
     most_reported = int(2 / share)
     tracked = most_reported * 20
-    leaders = F.call_function("approx_top_k", column(name), F.lit(most_reported), F.lit(tracked))
-    known = for_sketching(df.where(column(name).isNotNull()))
-    summary = known.agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
+    sketch = F.call_function("approx_top_k_accumulate", column(name), F.lit(tracked))
+    known = df.where(column(name).isNotNull())
+    parts = partial_sketches(known, [], {"sketch": sketch, "n_rows": F.count("*")})
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(most_reported))
+    # With a grouping key, no sketches give no row, and nothing has to be merged.
+    whole = parts.groupBy(F.lit(True))
+    summary = whole.agg(leaders.alias("leaders"), F.sum("n_rows").alias("total_rows"))
     rows = summary.select(F.inline("leaders").alias(name, "estimated_rows"), "total_rows")
     return rows.where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

@@ -96,9 +96,13 @@ def spread_blocks(scan: DataFrame) -> DataFrame:
     return spread(scan, F.floor(F.col("_metadata.row_index") / _BLOCK_ROWS))
 
 
-def for_sketching(df: DataFrame) -> DataFrame:
-    """Let each task read several splits, since every task's sketch must be merged in one place."""
-    return df.coalesce(task_count(df.sparkSession))
+def partial_sketches(df: DataFrame, by: Sequence[str], sketches: Mapping[str, Column]) -> DataFrame:
+    """Mergeable aggregates in a bounded number of rows per group, for the caller to merge.
+
+    Every split keeps a task of its own, and no task has to merge the sketches of all splits.
+    """
+    lane = F.spark_partition_id() % task_count(df.sparkSession)
+    return df.withColumn("_lane", lane).groupBy(*by, "_lane").agg(*aliased(sketches)).drop("_lane")
 
 
 def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:

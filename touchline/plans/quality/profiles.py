@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import as_match_day, season_of
 from touchline.operators import profiling
-from touchline.operators.skew import for_sketching
+from touchline.operators.skew import partial_sketches
 from touchline.plans.features.table import read_features
 from touchline.plans.goals.inputs import GOAL_MEASURES
 from touchline.plans.results.cleaning import read_matches
@@ -41,15 +41,17 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_season_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of distinct players, teams and matches in each season's rosters."""
-    rosters = for_sketching(read_table(spark, data_dir, "rosters"))
-    dated = rosters.withColumn("day", as_match_day("date_text"))
+    dated = read_table(spark, data_dir, "rosters").withColumn("day", as_match_day("date_text"))
     counted = {"players": "player_id", "teams": "team_id", "matches": "match_id"}
+    sketches = {name: F.theta_sketch_agg(ids, _SKETCH_BITS) for name, ids in counted.items()}
+    parts = partial_sketches(
+        dated.withColumn("season", season_of("day")), ["season"], sketches | {"n": F.count("day")}
+    )
     estimates = (
-        F.theta_sketch_estimate(F.theta_sketch_agg(ids, _SKETCH_BITS)).alias(name)
-        for name, ids in counted.items()
+        F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name)
+        for name in counted
     )
-    by_season = dated.groupBy(season_of("day").alias("season"))
-    seasons = by_season.agg(F.count("day").alias("n_rows"), *estimates)
+    seasons = parts.groupBy("season").agg(F.sum("n").alias("n_rows"), *estimates)
     # Undated rows are dropped as one group here, so that no date is parsed twice.
     return seasons.where("n_rows > 0")
 
