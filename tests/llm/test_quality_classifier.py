@@ -57,10 +57,19 @@ def test_dual_descent_reaches_the_least_hinge_loss():
     def objective(point: np.ndarray) -> float:
         return point @ point / 2 + 0.5 * np.maximum(1 - signs * (x @ point[:4] + point[4]), 0).sum()
 
-    best = np.append(*fit_hinge(examples, 4, cost=0.5, tolerance=1e-7, max_epochs=100_000))
+    *fitted, converged = fit_hinge(examples, 4, cost=0.5, tolerance=1e-7, max_epochs=100_000)
+    best = np.append(*fitted)
+    assert converged
     assert all(objective(best + step) > objective(best) for step in draw.normal(0, 0.01, (500, 5)))
 
 
+def test_a_fit_that_runs_out_of_epochs_says_so(spark, reviews, caplog):
+    assert train_quality_model(*reviews).converged
+    assert "not converged" not in caplog.text
+    assert not train_quality_model(*reviews, max_epochs=1).converged
+    assert "not converged" in caplog.text
+
+
 def test_log_count_ratios_by_hand():
     examples = [
         Example(np.array(own), None, sign) for own, sign in [([0, 1], 1), ([0], 1), ([2], -1)]

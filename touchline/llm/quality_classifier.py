@@ -9,6 +9,7 @@ There are two families of n-grams. Those of words tell what a text is about. Tho
 such as "Aa a a." or "A!! A!!", tell how it is written, in any language.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from touchline.llm import batches
 from touchline.llm.tables import hash_sample
 
+logger = logging.getLogger(__name__)
+
 WORD_WIDTHS = (1, 2)
 SHAPE_WIDTHS = (1, 2, 3, 4)
 
@@ -33,10 +36,14 @@ _FOLDS = 3
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The log odds of label 1 are ``bias`` plus the ``weights`` times a text's feature values."""
+    """The log odds of label 1 are ``bias`` plus the ``weights`` times a text's feature values.
+
+    ``converged`` is false if the descent ran out of epochs before it met its tolerance.
+    """
 
     weights: np.ndarray
     bias: float
+    converged: bool = True
 
 
 class Example(NamedTuple):
@@ -54,12 +61,13 @@ def train_quality_model(
     max_examples: int = 10_000,
     max_ngrams: int = 20_000_000,
     cost: float = 1.0,
+    max_epochs: int = 200,
 ) -> QualityModel:
     """Fit on the texts of a hash sample of ``labels``, matched by ``doc_id``.
 
     One task runs the descent. The sample that it holds is bounded by ``max_examples`` documents
     and by ``max_ngrams`` n-grams in all; a text is in it whole or not at all. ``cost`` weighs the
-    hinge loss against the size of the weights.
+    hinge loss against the size of the weights. A fit that needs over ``max_epochs`` is reported.
 
     Labels other than 0 and 1, or without an id or a document, are ignored. A repeated label counts
     once, and an id with both labels is an example of both. Unless both classes have examples,
@@ -84,17 +92,20 @@ def train_quality_model(
                 values = _values(np.zeros(len(features), int), features)
                 examples.append(Example(features, values, 2 * row["label"] - 1))
                 room -= len(features)
-        model = _calibrated_model(examples, cost)
-        yield pa.record_batch({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+        model = _calibrated_model(examples, cost, max_epochs)
+        yield pa.RecordBatch.from_pylist([vars(model) | {"weights": model.weights.tobytes()}])
 
     described = texts.select(rank, "label", "text").mapInArrow(
         describe, "rank long, label int, features binary"
     )
     ordered = described.repartition(1).sortWithinPartitions("rank")
-    fitted = ordered.mapInArrow(fit, "weights binary, bias double").collect()
+    fitted = ordered.mapInArrow(fit, "weights binary, bias double, converged boolean").collect()
     if not fitted:
-        return _calibrated_model([], cost)
-    return QualityModel(np.frombuffer(fitted[0].weights), fitted[0].bias)
+        return _calibrated_model([], cost, max_epochs)
+    weights, bias, converged = fitted[0]
+    if not converged:
+        logger.warning("the quality model has not converged in %d epochs", max_epochs)
+    return QualityModel(np.frombuffer(weights), bias, converged)
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -131,11 +142,12 @@ def fit_hinge(
     cost: float,
     tolerance: float = 0.05,
     max_epochs: int = 200,
-) -> tuple[np.ndarray, float]:
+) -> tuple[np.ndarray, float, bool]:
     """Weights and bias that minimise half their squares plus ``cost`` times the hinge losses.
 
     Each step solves for one example's dual variable. Examples beyond the margin rest until the
-    others have settled, and descent ends when no projected gradient exceeds ``tolerance``.
+    others have settled, and descent ends when no projected gradient exceeds ``tolerance``. The
+    third result says whether that happened within ``max_epochs``.
     """
     weights, bias = np.zeros(n_features), 0.0
     duals = [0.0] * len(examples)
@@ -154,9 +166,9 @@ def fit_hinge(
                 bias, duals[place], worst = bias + step, dual, max(worst, abs(gradient))
                 unsettled.append(place)
         if worst <= tolerance and active is everyone:
-            break
+            return weights, bias, True
         active = unsettled if worst > tolerance else everyone
-    return weights, bias
+    return weights, bias, False
 
 
 def _ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -186,14 +198,16 @@ def _values(owners: np.ndarray, features: np.ndarray) -> np.ndarray:
     return (np.bincount(families)[families] ** -0.5).astype(np.float32)
 
 
-def _fit_scaled(examples: list[Example], cost: float) -> tuple[np.ndarray, float]:
+def _fit_scaled(
+    examples: list[Example], cost: float, max_epochs: int
+) -> tuple[np.ndarray, float, bool]:
     ratios = log_count_ratios(examples, 2 * _BUCKETS).astype(np.float32)
     scaled = [one._replace(values=one.values * ratios[one.features]) for one in examples]
-    weights, bias = fit_hinge(scaled, 2 * _BUCKETS, cost)
-    return weights * ratios, bias
+    weights, bias, converged = fit_hinge(scaled, 2 * _BUCKETS, cost, max_epochs=max_epochs)
+    return weights * ratios, bias, converged
 
 
-def _calibrated_model(examples: list[Example], cost: float) -> QualityModel:
+def _calibrated_model(examples: list[Example], cost: float, max_epochs: int) -> QualityModel:
     examples = sorted(examples, key=lambda example: example.sign)
     is_good = np.array([example.sign > 0 for example in examples], bool)
     n_good, n_bad = is_good.sum(), (~is_good).sum()
@@ -203,13 +217,13 @@ def _calibrated_model(examples: list[Example], cost: float) -> QualityModel:
     margins = np.empty(len(examples))
     for fold in range(_FOLDS):
         others = [example for place, example in enumerate(examples) if place % _FOLDS != fold]
-        weights, bias = _fit_scaled(others, cost)
+        weights, bias, _ = _fit_scaled(others, cost, max_epochs)
         unseen = examples[fold::_FOLDS]
         margins[fold::_FOLDS] = [weights[one.features] @ one.values + bias for one in unseen]
     targets = np.where(is_good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
     slope, intercept = _fit_sigmoid(margins, targets)
-    weights, bias = _fit_scaled(examples, cost)
-    return QualityModel(slope * weights, float(slope * bias + intercept))
+    weights, bias, converged = _fit_scaled(examples, cost, max_epochs)
+    return QualityModel(slope * weights, float(slope * bias + intercept), converged)
 
 
 def _fit_sigmoid(margins: np.ndarray, targets: np.ndarray) -> np.ndarray:
