@@ -23,6 +23,9 @@ CORPUS_TABLES = {
     "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 
+# A key of two numbers takes about a hundred bytes in a hash table.
+MAX_BROADCAST_KEYS = 1_000_000
+
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
@@ -88,9 +91,15 @@ def row_key(*content: str) -> Column:
 
 
 def without_rows(docs: DataFrame, rejected: DataFrame, *content: str) -> DataFrame:
-    """The documents, with all their columns, whose ``row_key`` is not among the rejected ones."""
-    keys = settle(rejected.select("row"), "rejected")
-    return _packed(docs, *content).join(keys, "row", "left_anti").select("document.*")
+    """The documents, with all their columns, whose ``row_key`` is not among the rejected ones.
+
+    Up to ``MAX_BROADCAST_KEYS`` keys are broadcast, and no text moves. More are hashed partition
+    by partition, so that the texts stream past them without being sorted.
+    """
+    keys = settle(rejected.select("row").distinct(), "rejected")
+    strategy = "broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "shuffle_hash"
+    kept = _packed(docs, *content).join(keys.hint(strategy), "row", "left_anti")
+    return kept.select("document.*")
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
