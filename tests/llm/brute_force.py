@@ -1,6 +1,7 @@
 """What the exact operators must give, in plain Python and with no regard for speed."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -119,3 +120,78 @@ def conversation_digests(rows: list[tuple]) -> list[tuple]:
         answers = "".join(text for role, text in turns if role == "assistant")
         digests.append((conv_id, len(turns), sha256(said), len(answers), sha256(answers)))
     return digests
+
+
+def best_fit_decreasing(lengths: list[int], window: int) -> list[tuple[int, int, int]]:
+    """Sequence, offset and length of every piece, placed one by one."""
+    filled, places = [], []
+    for length in sorted(lengths, reverse=True):
+        fitting = [number for number, used in enumerate(filled) if used + length <= window]
+        number = max(fitting, key=filled.__getitem__, default=len(filled))
+        filled += [0] * (number == len(filled))
+        places.append((number, filled[number], length))
+        filled[number] += length
+    return sorted(places)
+
+
+def whole_vectors(rows: list[tuple], multiple: int = 1) -> list[tuple]:
+    """The rows of id, vector and label whose vector is usable, scaled and filled up with zeros."""
+
+    def is_usable(vector: list | None) -> bool:
+        return vector is not None and all(x is not None and math.isfinite(x) for x in vector)
+
+    kept = [row for row in rows if is_usable(row[1])]
+    width = math.ceil(max((len(row[1]) for row in kept), default=0) / multiple) * multiple
+    return [
+        (vec_id, [math.floor(256 * x) for x in vector] + [0] * (width - len(vector)), label)
+        for vec_id, vector, label in kept
+    ]
+
+
+def product_codes(rows: list[tuple], n_parts: int, n_entries: int, n_rounds: int) -> tuple:
+    """The codebooks, and the id, code and error of every usable row."""
+    kept = sorted(whole_vectors(rows, n_parts), key=lambda row: (row[0] is None, row[0], row[1]))
+    depth = len(kept[0][1]) // n_parts
+    codebooks, assignments = [], []
+    for start in range(0, depth * n_parts, depth):
+        points = [vector[start : start + depth] for _, vector, _ in kept]
+        entries = points[:n_entries]
+        for _ in range(n_rounds):
+            members = defaultdict(list)
+            for point in points:
+                members[_nearest(point, entries)[1]].append(point)
+            entries = [
+                [sum(axis) // len(axis) for axis in zip(*members[number])] or entry
+                for number, entry in enumerate(entries)
+            ]
+        codebooks.append(entries)
+        assignments.append([_nearest(point, entries) for point in points])
+    coded = [
+        (row[0], bytes(number for _, number in own), sum(error for error, _ in own))
+        for row, own in zip(kept, zip(*assignments))
+    ]
+    return codebooks, coded
+
+
+def _nearest(point: list[int], entries: list[list[int]]) -> tuple[int, int]:
+    distances = (sum((x - y) ** 2 for x, y in zip(point, entry)) for entry in entries)
+    return min((distance, number) for number, distance in enumerate(distances))
+
+
+def triples(rows: list[tuple], anchor_every: int, n_positives=5, n_negatives=10) -> list[tuple]:
+    kept = [row for row in whole_vectors(rows) if row[0] is not None and row[2] is not None]
+    found = []
+    for place, (anchor_id, anchor, label) in enumerate(kept):
+        if anchor_id % anchor_every:
+            continue
+        ranking = sorted(
+            (-sum(x * y for x, y in zip(anchor, vector)), vec_id, other_label == label)
+            for vec_id, vector, other_label in kept[:place] + kept[place + 1 :]
+        )
+        positives = [(vec_id, -score) for score, vec_id, is_alike in ranking if is_alike]
+        others = [(vec_id, -score) for score, vec_id, is_alike in ranking if not is_alike]
+        for positive_id, best in positives[:n_positives]:
+            inside = [other for other in others if 30 * best <= 100 * other[1] <= 90 * best]
+            for rank, (vec_id, score) in enumerate(inside[:n_negatives], start=1):
+                found.append((anchor_id, positive_id, rank, vec_id, best, score))
+    return found

@@ -1,5 +1,6 @@
 """Texts and tables that are made up for the tests."""
 
+import math
 import random
 from collections.abc import Iterable
 
@@ -18,6 +19,7 @@ CLASHING_NAMES = (
 ).split()
 
 BLANK_TEXTS = [None, "", " \t\n\v\f\r"]
+UNUSABLE_VECTORS = [None, [0.5, None], [math.nan, 0.5], [0.5, math.inf], [-math.inf] * 40]
 
 
 def corpus_table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
@@ -59,3 +61,8 @@ def edited(draw: random.Random, words: list[str], edits: int) -> list[str]:
         place = draw.randrange(len(words))
         words[place : place + draw.randrange(2)] = random_words(draw, draw.randrange(2))
     return words
+
+
+def random_vector(draw: random.Random, width: int, steps: int) -> list[float]:
+    """Components that single precision holds exactly, up to so many 512ths from zero."""
+    return [draw.randint(-steps, steps) / 512 for _ in range(width)]

@@ -1,19 +1,34 @@
-"""The jobs whose results SQL can state, against DuckDB."""
+"""The jobs against DuckDB where SQL can state their results, and all of them on empty tables."""
 
 import duckdb
 import pytest
 
+from tests.llm.made_up import corpus_table
 from tests.support import assert_same_rows
-from touchline.catalog import sql
-from touchline.llm.jobs import find_contamination, group_near_duplicates
+from touchline.catalog import has_sql, sql
+from touchline.llm.__main__ import COMMANDS
+from touchline.llm.tables import CORPUS_TABLES
 
 
-@pytest.mark.parametrize("job", [find_contamination, group_near_duplicates])
+@pytest.fixture(scope="module")
+def empty_corpus(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty-corpus")
+    for name in CORPUS_TABLES:
+        corpus_table(spark, name, []).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [job for job in COMMANDS if has_sql(job.__name__)])
 def test_job_gives_the_rows_of_its_sql(spark, data, job):
     connection = duckdb.connect()
-    for name in ("documents", "benchmark"):
+    for name in CORPUS_TABLES:
         connection.read_parquet(f"{data}/{name}.parquet").create_view(name)
     stated = connection.sql(sql(job.__name__))
     expected = [dict(zip(stated.columns, row)) for row in stated.fetchall()]
     assert expected
     assert_same_rows(job(spark, data), expected)
+
+
+@pytest.mark.parametrize("job", COMMANDS)
+def test_job_gives_no_rows_for_empty_tables(spark, empty_corpus, job):
+    assert job(spark, empty_corpus).collect() == []

@@ -14,6 +14,10 @@ COMMANDS = (
     jobs.redact_documents,
     jobs.mix_documents,
     jobs.format_conversations,
+    jobs.pack_documents,
+    jobs.list_packed_pieces,
+    jobs.compress_embeddings,
+    jobs.mine_hard_negatives,
 )
 
 if __name__ == "__main__":

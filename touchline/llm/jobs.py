@@ -1,14 +1,14 @@
 """Each operator with its production settings, applied to the whole tables of a data folder."""
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import chat, extraction, language, mixing, secrets
+from touchline.llm import chat, extraction, language, mixing, packing, secrets
 from touchline.llm.decision_lists import learn_decision_list
 from touchline.llm.decontamination import find_overlaps
+from touchline.llm.hard_negatives import mine_negatives
 from touchline.llm.near_duplicates import near_duplicate_classes
 from touchline.llm.page_examples import starter_pages
 from touchline.llm.quality_classifier import train_quality_model, with_quality_score
@@ -16,6 +16,8 @@ from touchline.llm.secret_examples import starter_findings
 from touchline.llm.surrogates import replace_personal_data
 from touchline.llm.tables import is_held_out, read_corpus, settle
 from touchline.llm.text_statistics import RATIOS, text_statistics
+from touchline.llm.vector_codes import train_codebooks, with_codes
+from touchline.llm.vocabularies import token_encoder, vocabulary_path
 from touchline.operators.running import with_row_index
 
 logger = logging.getLogger(__name__)
@@ -23,6 +25,9 @@ logger = logging.getLogger(__name__)
 MIN_QUALITY = 0.7
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID, PAD_ID = 2, 0
+ANCHOR_EVERY = 100
 
 # Spark hides settings with "secret" in their name. The fallback is public, and for trials only.
 SURROGATE_KEY_SETTING = "spark.touchline.surrogateSecret"
@@ -115,6 +120,51 @@ def redact_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_secrets(read_corpus(spark, data_dir, "documents"))
 
 
+def pack_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack the tokens of all documents into padded training sequences."""
+    placed = packing.place_pieces(_document_pieces(spark, data_dir, tokenizer_dir))
+    return packing.assemble_sequences(placed, PAD_ID)
+
+
+def list_packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Say where ``pack_documents`` puts every piece of a document, with a checksum of its ids."""
+    placed = packing.place_pieces(_document_pieces(spark, data_dir, tokenizer_dir).drop("ids"))
+    return placed.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every vector a code of 16 bytes, and report the error per vector and per label."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    codebooks = train_codebooks(vectors)
+    # Within a struct, a null label equals itself.
+    coded = with_codes(vectors, codebooks).withColumn("label", F.struct("label"))
+    codes = settle(coded.drop("embedding"), "codes")
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return codes.join(settle(by_label, "label-errors"), "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest()).alias("codebooks_sha256"),
+    )
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find positives and hard negatives among all vectors, for every hundredth id as an anchor."""
+    return training_triples(read_corpus(spark, data_dir, "embeddings"))
+
+
+def training_triples(vectors: DataFrame) -> DataFrame:
+    """The triples of the anchors whose id is a multiple of ``ANCHOR_EVERY``."""
+    return mine_negatives(vectors, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
 def weighted_mixture(docs: DataFrame) -> mixing.Mixture:
     """The mix in which the sources, in order and null last, take ``SOURCE_WEIGHTS`` in turn."""
     packing = mixing.pack_sources(docs)
@@ -126,7 +176,7 @@ def weighted_mixture(docs: DataFrame) -> mixing.Mixture:
 
 def training_windows(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Windows measured in BPE tokens. The vocabulary's folder defaults to ``$TOKENIZER_DIR``."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    path = vocabulary_path(VOCABULARY_FILE, tokenizer_dir)
     return chat.format_windows(turns, count_tokens=chat.bpe_counter(turns.sparkSession, path))
 
 
@@ -137,5 +187,10 @@ def without_secrets(docs: DataFrame) -> DataFrame:
     return secrets.redact_secrets(docs, secrets.train_secret_model(findings, dictionary))
 
 
+def _document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None) -> DataFrame:
+    encode = token_encoder(spark, vocabulary_path(PACKING_TOKENIZER_FILE, tokenizer_dir))
+    return packing.cut_documents(read_corpus(spark, data_dir, "documents"), encode, END_ID)
+
+
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir, "labels").where(~is_held_out())

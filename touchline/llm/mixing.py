@@ -9,11 +9,11 @@ or the list of sources on one machine, and equal seeds give equal mixes on any c
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.expressions import SPACE, WORD, ceil_div, floor_div, let, matches, positions
-from touchline.llm.offsets import lane_totals, sum_before, with_offsets
+from touchline.llm.offsets import hash_lane, lane_totals, sum_before, with_offsets
 from touchline.llm.tables import settle
 from touchline.operators.skew import task_count
 
@@ -110,7 +110,7 @@ def pack_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0)
         "text",
         F.size(matches("text", WORD)).cast("bigint").alias("size"),
         rank.alias("rank"),
-        _lane(docs.sparkSession, rank),
+        hash_lane(docs.sparkSession, rank),
     )
     lanes = lane_totals(rows, ["origin"], "size")
     sizes = lanes.groupBy("origin").agg(F.sum("lane_size").alias("source_size"))
@@ -159,12 +159,6 @@ def _origin() -> Column:
     return F.struct("source").alias("origin")
 
 
-def _lane(spark: SparkSession, rank: Column) -> Column:
-    """The leading bits of a hash. Their number follows the cluster and changes no order."""
-    bits = (4 * task_count(spark)).bit_length()
-    return (F.shiftright(rank, 64 - bits) + (1 << bits - 1)).alias("lane")
-
-
 def _spaced_words(text: Column) -> Column:
     return matches(text, f"{WORD}{SPACE}*")
 
@@ -246,7 +240,7 @@ def _shard_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """
     spark = quotas.sparkSession
     rank = F.xxhash64("origin")
-    owners = quotas.select("origin", "quota", F.lit(0).alias("urn"), _lane(spark, rank))
+    owners = quotas.select("origin", "quota", F.lit(0).alias("urn"), hash_lane(spark, rank))
     lanes = lane_totals(owners, ["urn"], "quota")
     n_slots = lanes.agg(F.sum("lane_size")).first()[0] or 1
     n_shards = -(-n_slots // shard_blocks)

@@ -6,11 +6,18 @@ their lane, and only one total per lane meets the rest of its group.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName
 from touchline.llm.tables import settle
+from touchline.operators.skew import task_count
+
+
+def hash_lane(spark: SparkSession, rank: Column) -> Column:
+    """The leading bits of a hash. Their number follows the cluster and changes no order."""
+    bits = (4 * task_count(spark)).bit_length()
+    return (F.shiftright(rank, 64 - bits) + (1 << bits - 1)).alias("lane")
 
 
 def sum_before(size: ColumnOrName, window: WindowSpec) -> Column:

@@ -21,6 +21,7 @@ CORPUS_TABLES = {
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
     "benchmark": {"item_id": "bigint", "text": "string"},
     "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
+    "embeddings": {"vec_id": "bigint", "embedding": "array<float>", "label": "int"},
 }
 
 # A key of two numbers takes about a hundred bytes in a hash table.
