@@ -172,7 +172,7 @@ def test_the_goal_network_matches_a_linear_fit_and_holds_on_unseen_matches(spark
     assert r_squared(result.predicted_missed, result.missed) > 0
 
     model = load_network(spark, tmp_path / "goal_study_model", network.GOAL_MODEL)
-    preprocessor = Preprocessor.load(spark, tmp_path / "goal_study_preprocessor", "h_a")
+    preprocessor = Preprocessor.load(spark, tmp_path / "goal_study_preprocessor")
     model = replace(model, indexes=("h_a_index",), n_levels=preprocessor.levels.count())
     current = read_matches(spark, data)
     rescored = network.with_predicted_results(current, model, preprocessor.apply)

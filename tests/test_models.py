@@ -270,9 +270,9 @@ def test_least_squares_per_group_and_without_rows_or_variation(spark):
 def test_a_saved_preprocessor_applies_training_statistics_to_other_rows(spark, tmp_path):
     schema = {"x": "double", "constant": "double", "none": "double", "side": "string"}
     train = [(1.0, 4.0, None, "h"), (3.0, 4.0, math.nan, None), (math.inf, 4.0, None, "h")]
-    fitted = fit_preprocessor(small_table(spark, train, schema), list(schema)[:3], "side")
+    fitted = fit_preprocessor(small_table(spark, train, schema), list(schema)[:3], ["side"])
     fitted.save(spark, tmp_path)
-    loaded = Preprocessor.load(spark, tmp_path, "side")
+    loaded = Preprocessor.load(spark, tmp_path)
 
     assert loaded.scaling == fitted.scaling
     assert values(loaded.levels, "index", "level") == [(0, "h"), (1, "missing")]

@@ -3,13 +3,17 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from touchline.functions.columns import column
+from touchline.functions.columns import aliased, column
 from touchline.functions.numbers import finite
 from touchline.operators.encoding import INDICATOR, indicator_table
+from touchline.operators.frames import small_table
 from touchline.sources.filesystem import Location
 from touchline.sources.tables import read_parquet, save_parquet
 
@@ -56,36 +60,72 @@ class Scaling:
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """A scaling, and the ``indicator_table`` of one category with any number of levels."""
+    """A scaling, and the ``indicator_table`` of some categories with any number of levels.
+
+    Its inputs are numbered from 0: the measures, and then each category's levels, in list order.
+    """
 
     scaling: Scaling
-    category: str
+    categories: tuple[str, ...]
     levels: DataFrame
 
     @property
-    def index_name(self) -> str:
-        return f"{self.category}_index"
+    def index_names(self) -> tuple[str, ...]:
+        return tuple(f"{category}_index" for category in self.categories)
+
+    @cached_property
+    def width(self) -> int:
+        """The number of inputs."""
+        return len(self.scaling.ranges) + self.levels.count()
+
+    def input_table(self) -> DataFrame:
+        """``input_index`` and ``input_name``, which is a measure or ``<category>_<level>``."""
+        schema = {"input_index": "int", "input_name": "string"}
+        measures = small_table(self.levels.sparkSession, enumerate(self.scaling.ranges), schema)
+        return measures.union(self.levels.select(F.col("index") + len(self.scaling.ranges), "name"))
 
     def apply(self, df: DataFrame) -> DataFrame:
-        """Add the scaling's inputs, and the index of the row's level, which is null if unseen."""
-        indexes = self.levels.select("level", "index").toDF("_level", self.index_name)
-        added = self.scaling.inputs() | {"_level": level_of(self.category)}
-        rows = df.drop(self.index_name).withColumns(added)
-        return rows.join(indexes, "_level", "left").drop("_level")
+        """Add the scaling's inputs and, per category, the indicator that is 1; null if unseen."""
+        rows = df.drop(*self.index_names).withColumns(self.scaling.inputs())
+        for category, index_name in zip(self.categories, self.index_names):
+            own = self.levels.where(F.col("column") == category).select("level", "index")
+            rows = rows.withColumn("_level", level_of(category))
+            rows = rows.join(own.toDF("_level", index_name), "_level", "left").drop("_level")
+        return rows
+
+    def with_vector(self, df: DataFrame, name: str = "features") -> DataFrame:
+        """Add all inputs as one sparse ``pyspark.ml`` vector, with an entry for every measure."""
+        scaled, sources = self.scaling.inputs(), [*self.scaling.ranges, *self.categories]
+        own = df.select(F.struct("*").alias("_row"), *map(column, dict.fromkeys(sources)))
+        ones = (column(index) + len(scaled) for index in self.index_names)
+        indices = F.array_compact(F.array(*map(F.lit, range(len(scaled))), *ones))
+        values = F.array(*map(column, scaled), *[F.lit(1.0)] * len(self.categories))
+        vector = _sparse_vector(self.width, indices, F.slice(values, 1, F.size(indices)))
+        added = F.col("_row").withField(f"`{name}`", vector).alias("_row")
+        return self.apply(own).select(added).select("_row.*")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.scaling.save(spark, f"{folder}/scaling.json")
+        Location(spark, f"{folder}/categories.json").write_text(json.dumps(self.categories) + "\n")
         save_parquet(self.levels, f"{folder}/levels")
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, category: str) -> "Preprocessor":
+    def load(cls, spark: SparkSession, folder: str) -> "Preprocessor":
+        categories = json.loads(Location(spark, f"{folder}/categories.json").read_text())
         levels = read_parquet(spark, f"{folder}/levels", INDICATOR)
-        return cls(Scaling.load(spark, f"{folder}/scaling.json"), category, levels)
+        return cls(Scaling.load(spark, f"{folder}/scaling.json"), tuple(categories), levels)
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds one, but it reads a vector's own fields from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    written = F.to_json(F.struct(F.struct(*aliased(fields)).alias("vector")))
+    return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def level_of(category: str) -> Column:
     """The category's value, with null as a level of its own."""
-    return F.coalesce(column(category), F.lit(MISSING_LEVEL))
+    return F.coalesce(column(category).cast("string"), F.lit(MISSING_LEVEL))
 
 
 def fit_scaling(train: DataFrame, measures: Sequence[str]) -> Scaling:
@@ -100,7 +140,14 @@ def fit_scaling(train: DataFrame, measures: Sequence[str]) -> Scaling:
     return Scaling(ranges, rows)
 
 
-def fit_preprocessor(train: DataFrame, measures: Sequence[str], category: str) -> Preprocessor:
-    """Fit the scaling of the measures, and find the levels of the category."""
-    levels = indicator_table(train.select(level_of(category).alias(category)), [category])
-    return Preprocessor(fit_scaling(train, measures), category, levels)
+def fit_preprocessor(
+    train: DataFrame, measures: Sequence[str], categories: Sequence[str]
+) -> Preprocessor:
+    """Fit the scaling of the measures, and find the levels of all categories in one pass.
+
+    Either list may be empty, and a name that a list repeats counts once.
+    """
+    categories = tuple(dict.fromkeys(categories))
+    filled = train.select(*(level_of(category).alias(category) for category in categories))
+    levels = indicator_table(filled, categories)
+    return Preprocessor(fit_scaling(train, measures), categories, levels)

@@ -16,7 +16,7 @@ INDICATOR = {"column": "string", "level": "string", "index": "int", "name": "str
 
 
 def _levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = F.array(*(column(name).cast("string") for name in columns))
+    values = F.array(*(column(name).cast("string") for name in columns)).cast("array<string>")
     cells = df.select(F.posexplode(values).alias("column_no", "level"))
     return cells.where("level IS NOT NULL").distinct()
 
@@ -26,7 +26,7 @@ def indicator_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The levels stay a table, so their number is not limited.
     """
-    source = F.lit(list(columns))[F.col("column_no")]
+    source = F.lit(list(columns)).cast("array<string>")[F.col("column_no")]
     return with_row_index(_levels(df, columns), ["column_no", "level"], "index").select(
         source.alias("column"),
         "level",

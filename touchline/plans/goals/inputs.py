@@ -1,5 +1,6 @@
 """The measures from which goals are modelled, seen from either side."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from touchline.functions.dates import local_time
 from touchline.functions.match_terms import other_side
 from touchline.models.preprocessing import Preprocessor, fit_preprocessor
-from touchline.operators.skew import reusable
+from touchline.operators.skew import join_lookup, reusable
 from touchline.plans.results.cleaning import read_matches
 from touchline.schemas import MATCH_KEY
 from touchline.sources.scratch import output_folder
+from touchline.sources.tables import save_parquet
 
 GOAL_MEASURES = ("deep", "ppda_att", "ppda_def", "npxg")
 
@@ -48,7 +50,7 @@ def read_goal_rows(spark: SparkSession, folder: str, holdout_start: datetime) ->
 
 
 def fit_goal_preprocessor(train: DataFrame) -> Preprocessor:
-    return fit_preprocessor(train, GOAL_MEASURES, "h_a")
+    return fit_preprocessor(train, GOAL_MEASURES, ["h_a"])
 
 
 def swap_perspective(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +72,38 @@ def prepare_goal_inputs(
         *MATCH_KEY,
         "is_train",
         *(preprocessor.scaling.scaled(measure).alias(measure) for measure in GOAL_MEASURES),
-        preprocessor.index_name,
+        *preprocessor.index_names,
         F.lit(preprocessor.levels.count()).alias("h_a_levels"),
     )
+
+
+def build_design_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    numeric: Sequence[str] = GOAL_MEASURES,
+    categorical: Sequence[str] = ("h_a", "league", "team"),
+    holdout_start: datetime = HOLDOUT_START,
+) -> DataFrame:
+    """Turn every match into one vector of scaled numbers and indicators, fitted on training rows.
+
+    Saves the preprocessor, and the vectors as ``design_matrix``. Returns their entries, numbered
+    and named, without the indicators that are 0.
+    """
+    folder = output_folder(spark, output_dir)
+    used = dict.fromkeys([*MATCH_KEY, *numeric, *categorical])
+    rows = read_matches(spark, data_dir).select(*used)
+    matches = with_time_split(reusable(rows, "design-rows"), holdout_start)
+    preprocessor = fit_preprocessor(matches.where("is_train"), numeric, categorical)
+    preprocessor.save(spark, f"{folder}/design_preprocessor")
+
+    row = [*MATCH_KEY, "is_train"]
+    vectors = preprocessor.with_vector(matches).select(*row, "features")
+    sparse = F.unwrap_udt("features")
+    entry = F.inline(F.arrays_zip(sparse["indices"], sparse["values"]))
+    entries = save_parquet(vectors, f"{folder}/design_matrix").select(
+        *row, entry.alias("input_index", "input_value")
+    )
+    return join_lookup(entries, preprocessor.input_table(), ["input_index"]).select(
+        *row, "input_index", "input_name", "input_value", F.lit(preprocessor.width).alias("width")
+    )

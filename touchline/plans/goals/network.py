@@ -86,7 +86,7 @@ def fit_goal_network(train: DataFrame, preprocessor: Preprocessor) -> tuple[Netw
     levels = indicator_names(preprocessor.levels, HIDDEN_UNITS[0])
     inputs = [*preprocessor.scaling.inputs(), *levels]
     start = glorot_start(inputs, [*HIDDEN_UNITS, 1], NETWORK_SEED)
-    start = replace(start, indexes=(preprocessor.index_name,), n_levels=len(levels))
+    start = replace(start, indexes=preprocessor.index_names, n_levels=len(levels))
     if not (rows := preprocessor.scaling.fitted_rows):
         return start, []
     run = Run(start, squared_loss, Adam(), BATCH_SIZE, NETWORK_SEED, L2_PENALTY)
