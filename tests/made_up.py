@@ -37,6 +37,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_files(root: Path, files: dict[str, str]) -> str:
+    for name, body in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(body.encode(errors="surrogateescape"))
+    return str(root)
+
+
 def week(number: float, season: int = 2020) -> datetime:
     """The kickoff so many weeks into a season."""
     return datetime(season, 8, 8, 15) + timedelta(weeks=number)

@@ -80,6 +80,15 @@ def data_files(folder: Path | str, ending: str = "parquet") -> set[Path]:
     return {path for path in found if not any(part.startswith("_") for part in path.parts)}
 
 
+def file_texts(folder: Path | str) -> dict[str, str]:
+    """Every file under a folder, hidden or not, byte for byte."""
+    return {
+        str(path.relative_to(folder)): path.read_bytes().decode(errors="surrogateescape")
+        for path in Path(folder).rglob("*")
+        if path.is_file()
+    }
+
+
 def _sort_key(row: Iterable) -> list:
     return [(cell is not None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]
 

@@ -1,19 +1,25 @@
 """Raw folders, CSV exports and the side tables that checks write. All files here are made up."""
 
 import csv
+import re
 from datetime import datetime
 from pathlib import Path
 from statistics import median_low
+from uuid import uuid4
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.made_up import league_page, load, week, write_tables
+from tests.made_up import league_page, load, week, write_files, write_tables
 from tests.support import (
     assert_same_rows,
     data_files,
     database,
     expected_rows,
+    file_texts,
+    records,
     settings,
     table,
     values,
@@ -30,6 +36,7 @@ from touchline.plans.files.imports import (
 from touchline.plans.files.wide_snapshots import read_wide_snapshot, save_wide_player_snapshots
 from touchline.plans.pages.fetching import classify_fetches
 from touchline.plans.quality.validation import validate_team_matches
+from touchline.plans.refresh.folder import refresh_raw_folder
 from touchline.plans.results.cleaning import with_calendar
 from touchline.sources import named_files, raw_folder
 from touchline.sources.processed_file import legacy_names, read_processed_file
@@ -38,13 +45,6 @@ from touchline.sources.tables import save_csv
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000"}
 
 
-def write_files(root: Path, files: dict[str, str]) -> str:
-    for name, body in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_text(body, encoding="utf-8")
-    return str(root)
-
-
 def csv_rows(path: Path) -> list[dict]:
     with path.open(encoding="utf-8", newline="") as file:
         return list(csv.DictReader(file))
@@ -102,8 +102,16 @@ def test_a_second_raw_export_keeps_no_former_name_and_no_former_line(spark, tmp_
 
     renamed = load(3, 1, week(2), 0, 1, team="New")
     assert exported(renamed, first) == [("North/1-New.csv", 0, 3), ("North/1-New.csv", 1, 0)]
-    names = {path.name for path in (tmp_path / "raw/North").iterdir()}
-    assert names == {"1-New.csv", "2-Team 2.csv"}
+    assert {path.name for path in (tmp_path / "raw/North").iterdir()} == {"1-New.csv"}
+
+    before = (tmp_path / "raw/North/1-New.csv").read_text()
+    assert exported(load(4, 1, week(3), league="", team="")) == [("_/1-_.csv", 0, 3)]
+    files = file_texts(tmp_path / "raw")
+    assert [name for name in files if name.endswith(".csv") and "Rosters" not in name] == [
+        "_/1-_.csv"
+    ]
+    kept = [text for name, text in files.items() if name.startswith(named_files.SUPERSEDED)]
+    assert len(kept) == 3 and before in kept
 
 
 def test_wide_snapshots_have_their_own_columns_and_only_some_are_replaced(spark, tmp_path):
@@ -137,6 +145,30 @@ def test_a_large_team_file_is_read_in_splits_under_its_own_header(spark, tmp_pat
         assert values(rows, "line_index", "pts") == [(line, line % 4) for line in range(1000)]
 
 
+def test_malformed_lines_give_equal_rows_at_any_file_size(spark, tmp_path):
+    lines = ['1,"h,d,1', '2,h",d,"1', '3,"h""",d', '4,"h"x,"d,e",0', " ", '"5",,"",x', '",",d,3,9']
+    body = "".join(line + ending for ending in ("\n", "\r\n", "\r") for line in lines) * 60
+    root = write_files(tmp_path, {"_L/1-A: b.csv": f'\ufeff"i,x",h_a,result,pts\n{body}'})
+    (tmp_path / "_L/2-B.csv").write_bytes(b"\n,h_a\n0,\xff\n")
+    with settings(spark, SMALL_SPLITS):
+        whole, split = (
+            records(raw_folder.read_team_lines(spark, root, limit)) for limit in (10**9, 0)
+        )
+    assert_same_rows(split, whole)
+
+    own = sorted((row for row in split if row["team_id"] == 1), key=lambda row: row["line_no"])
+    assert [row["line_no"] for row in own] == list(range(1, 6 * 180 + 1))
+    columns = ["line_index", "h_a", "result", "pts", "unreadable"]
+    assert [[row[name] for name in columns] for row in own] == 180 * [
+        [1, '"h', "d", 1, []],
+        [2, 'h"', "d", None, ["pts"]],
+        [3, 'h"', "d", None, []],
+        [4, '"h"x', "d,e", 0, []],
+        [5, None, None, None, ["pts"]],
+        [None, "d", "3", 9, []],
+    ]
+
+
 def test_team_files_of_ordinary_size_are_scanned_once(spark, tmp_path, capsys):
     root = write_files(tmp_path, {"L/1-A.csv": "\ufeff,pts\n0,3\n", "L/2-Empty.csv": ""})
     rows = raw_folder.read_team_folder(spark, root)
@@ -161,7 +193,7 @@ def test_a_large_roster_file_is_split_if_it_can_be(spark, tmp_path, monkeypatch,
     monkeypatch.setattr("touchline.sources.tables.SPLIT_BYTES", 100)
     with settings(spark, SMALL_SPLITS):
         root = write_files(tmp_path, {raw_folder.ROSTER_FILE: body})
-        rows = raw_folder.read_roster_file(spark, root)
+        rows = raw_folder.read_rosters(spark, root)
         assert (rows.rdd.getNumPartitions() > 1) == is_split
         expected = [(line, name.replace('""', '"')) for line in range(500)]
         assert values(rows, "roster_id", "player") == expected
@@ -179,9 +211,42 @@ def test_a_legacy_processed_file_is_read_by_its_own_names(spark, tmp_path):
 
 def test_archived_files_cannot_be_unpacked_outside_the_folder(spark, tmp_path):
     files = table(spark, "team_files", [{"file_path": "../1-Out.csv", "body": ""}])
-    with pytest.raises(PythonException, match="not a path inside"):
-        named_files.write_files(files, str(tmp_path / "raw"))
-    assert not (tmp_path / "1-Out.csv").exists()
+    with pytest.raises(SparkRuntimeException, match="not a path inside"):
+        named_files.write_files(files.withColumnRenamed("body", "line"), str(tmp_path / "raw"))
+    assert file_texts(tmp_path) == {}
+
+
+def test_spark_writes_the_lines_of_each_named_file_in_order(spark, tmp_path):
+    names = ["a.txt", "_b/.c: 100% [x]=é.csv", "d/e/f"]
+    lines = spark.range(30_000).selectExpr("id", "string(id) AS line", "-id AS rank").repartition(5)
+    named = lines.withColumn("file_path", F.lit(names)[F.col("id") % 3])
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
+        assert named_files.write_files(named, str(tmp_path), ["rank"]) == set(names)
+    assert file_texts(tmp_path) == {
+        name: "".join(f"{line}\n" for line in reversed(range(place, 30_000, 3)))
+        for place, name in enumerate(names)
+    }
+
+
+@pytest.mark.parametrize("job", [export_raw_folder, save_wide_player_snapshots, refresh_raw_folder])
+def test_named_files_need_no_python_and_no_path_that_python_can_open(
+    spark, odd_data, tmp_path, monkeypatch, capsys, job
+):
+    mount = f"mount{uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{mount}.link./data"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    write = DataFrameWriter.text
+
+    def explain_and_write(writer: DataFrameWriter, path: str) -> None:
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "text", explain_and_write)
+    result = job(spark, odd_data, f"viewfs://{mount}/data/out")
+    result.explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+    assert_same_rows(result, expected_rows(odd_data, job.__name__))
+    assert list(tmp_path.glob("out/raw/*/**/[0-9]*.csv"))
 
 
 def test_any_text_survives_a_csv_table(spark, tmp_path):

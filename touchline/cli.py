@@ -12,6 +12,8 @@ from touchline.catalog import Job, jobs
 from touchline.plans.files.imports import process_folder
 from touchline.plans.outcomes.presets import Preset, load_preset
 from touchline.plans.outcomes.training import train_from_table
+from touchline.plans.refresh.folder import refresh_folder
+from touchline.plans.refresh.team_files import import_folder
 from touchline.session import get_session
 from touchline.sources.filesystem import Location
 from touchline.sources.tables import save_csv, save_parquet
@@ -23,8 +25,9 @@ _READERS = {datetime: datetime.fromisoformat, Preset: load_preset}
 
 
 def commands() -> dict[str, Job]:
-    """All jobs on a data folder, and the two stages that start from other paths."""
-    return jobs() | {stage.__name__: stage for stage in (process_folder, train_from_table)}
+    """All jobs on a data folder, and the stages that start from other paths."""
+    stages = process_folder, refresh_folder, import_folder, train_from_table
+    return jobs() | {stage.__name__: stage for stage in stages}
 
 
 def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:

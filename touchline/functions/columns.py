@@ -30,6 +30,6 @@ def column_name(field: Column) -> Column:
     return F.translate(field, ascii_uppercase + ".", ascii_lowercase + "_")
 
 
-def value_named(names: Column, values: Column, name: str) -> Column:
+def value_named(names: Column, values: Column, name: Column | str) -> Column:
     """The item of the array ``values`` at the place where ``names`` holds ``name``, else null."""
     return F.get(values, F.array_position(names, name).cast("int") - 1)

@@ -1,26 +1,12 @@
 -- The processed table of the stored results as their files name them, with each row's line.
-WITH
-named AS (
-    SELECT * EXCLUDE (match_date, season, is_home) REPLACE (
-        replace(league, '/', '_') AS league,
-        replace(arg_max(team, kickoff) OVER (PARTITION BY league, team_id), '/', '_') AS team,
-        nullif(h_a, '') AS h_a,
-        nullif(result, '') AS result
-    )
-    FROM (${clean_team_matches})
-),
-lines AS (
-    SELECT
-        league || '/' || team_id || '-' || team || '.csv' AS file_path,
-        row_number() OVER (PARTITION BY league, team_id ORDER BY kickoff) - 1 AS line_index,
-        team_id, kickoff
-    FROM named
-)
+WITH lines AS (${exported_lines})
 SELECT *
-FROM lines
+FROM (SELECT file_path, line_index, team_id, kickoff FROM lines)
 JOIN (
     WITH team_matches AS (
-        SELECT *, row_number() OVER (ORDER BY team_id, kickoff) AS row_id FROM named
+        SELECT * EXCLUDE (file_path, line_index),
+            row_number() OVER (ORDER BY team_id, kickoff) AS row_id
+        FROM lines
     )
     SELECT * FROM (${build_match_features})
 ) USING (team_id, kickoff)

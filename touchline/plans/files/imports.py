@@ -11,11 +11,11 @@ from touchline.plans.features.table import FEATURES, match_features
 from touchline.plans.results.cleaning import read_matches, with_calendar
 from touchline.plans.rosters.matches import SIGHTING
 from touchline.schemas import TEAM_ROW
-from touchline.sources import raw_folder
+from touchline.sources import raw_folder, raw_writer
 from touchline.sources.league_pages import history_entries, team_pages
 from touchline.sources.named_files import write_files
 from touchline.sources.scratch import output_folder, scratch_path
-from touchline.sources.tables import read_table, save_csv, write_csv
+from touchline.sources.tables import read_table, save_csv
 
 
 def process_folder(
@@ -32,7 +32,7 @@ def process_folder(
     """
     origin = ["file_path", "line_index"]
     lines = within(raw_folder.read_team_folder(spark, raw_dir), league=leagues)
-    rosters = raw_folder.read_roster_file(spark, raw_dir).select(*SIGHTING).distinct()
+    rosters = raw_folder.read_rosters(spark, raw_dir).select(*SIGHTING).distinct()
     # Parsing text is the costly part, so large inputs are parsed only once.
     loads = reusable(lines, "team-lines").withColumn("row_id", F.struct(*origin))
     columns = [*origin, *FEATURES] if with_origin else FEATURES
@@ -41,26 +41,34 @@ def process_folder(
 
 
 def _add_rosters(spark: SparkSession, folder: str, raw_dir: str) -> None:
-    rosters = spread_blocks(read_table(spark, folder, "rosters"))
-    write_csv(rosters, f"{raw_dir}/{raw_folder.ROSTER_FILE}")
+    raw_writer.write_rosters(spread_blocks(read_table(spark, folder, "rosters")), raw_dir)
 
 
-def _unpacked_team_files(spark: SparkSession, folder: str) -> str:
+def write_raw_folder(spark: SparkSession, folder: str, raw_dir: str) -> None:
+    """Write the current results and all rosters of a data folder in the raw layout."""
+    raw_writer.write_team_folder(read_matches(spark, folder), raw_dir)
+    _add_rosters(spark, folder, raw_dir)
+
+
+def unpacked_team_files(spark: SparkSession, folder: str) -> str:
+    """Lay the archived files of a data folder out in working space, and say where."""
     raw_dir = scratch_path(spark, "raw")
-    write_files(read_table(spark, folder, "team_files"), raw_dir)
+    # The writer ends the last line itself.
+    lines = F.regexp_replace("body", r"\n\z", "")
+    write_files(read_table(spark, folder, "team_files").withColumn("line", lines), raw_dir)
     return raw_dir
 
 
 def read_team_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived raw folder and read its team files into one typed table."""
-    return with_calendar(raw_folder.read_team_folder(spark, _unpacked_team_files(spark, data_dir)))
+    return with_calendar(raw_folder.read_team_folder(spark, unpacked_team_files(spark, data_dir)))
 
 
 def process_raw_folder(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Unpack the archived raw folder, add the rosters as CSV and process it to a CSV table."""
-    raw_dir = _unpacked_team_files(spark, data_dir)
+    raw_dir = unpacked_team_files(spark, data_dir)
     _add_rosters(spark, data_dir, raw_dir)
     return process_folder(spark, raw_dir, output_folder(spark, output_dir))
 
@@ -74,8 +82,7 @@ def export_raw_folder(
     """
     folder = output_folder(spark, output_dir)
     raw_dir = raw_dir or f"{folder}/raw"
-    raw_folder.write_team_folder(read_matches(spark, data_dir), raw_dir)
-    _add_rosters(spark, data_dir, raw_dir)
+    write_raw_folder(spark, data_dir, raw_dir)
     return process_folder(spark, raw_dir, folder, with_origin=True)
 
 

@@ -1,21 +1,5 @@
--- The cells of every data line, named by the header of its file.
-WITH
-split_lines AS (
-    SELECT
-        * EXCLUDE (lines, line),
-        [
-            nullif(if(cell[1] = '"', replace(cell[2:-2], '""', '"'), cell), '')
-            FOR cell IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
-        ] AS cells
-    FROM (SELECT *, unnest(lines) AS line FROM (${team_file_lines}))
-),
-texts AS (
-    SELECT
-        * EXCLUDE (names, cells),
-        try_cast(cells[1] AS BIGINT) AS line_index,
-        map(names, list_resize(cells[2:], len(names))) AS field
-    FROM split_lines
-)
+-- The typed cells of every data line, with its calendar columns.
+WITH texts AS (SELECT * EXCLUDE (line_no) FROM (${team_file_cells}))
 SELECT
     *,
     kickoff::DATE AS match_date,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import value_named
+from touchline.functions.csv_text import csv_cell, csv_cells, csv_record, csv_records
 from touchline.operators.frames import stack, within
 from touchline.operators.skew import join_lookup
 from touchline.plans.refresh.players import REFRESHABLE_SEASONS
@@ -19,18 +20,21 @@ _SNAPSHOT_FILE = r"^([^/]+)/PLAYERS/(\d+)\.csv\z"
 
 
 def snapshot_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path``, ``league`` and ``season`` of the snapshots under a folder."""
-    folders = [f"{league}/PLAYERS" for league in Location(spark, root).names()]
+    """``file_path``, ``league``, ``season`` and ``body`` of the snapshots under a folder."""
+    folders = (f"{league}/PLAYERS" for league in named_files.folder_names(spark, root))
+    present = [folder for folder in folders if Location(spark, f"{root}/{folder}").exists()]
     league, season = (F.regexp_extract("file_path", _SNAPSHOT_FILE, part) for part in (1, 2))
-    files = named_files.list_files(spark, root, folders)
-    return files.withColumns({"league": league, "season": season.try_cast("int")}).dropna()
+    files = named_files.whole_files(spark, root, present, "*.csv")
+    addressed = files.withColumns({"league": league, "season": season.try_cast("int")})
+    return addressed.where("season IS NOT NULL")
 
 
 def write_snapshots(
     pages: DataFrame, root: str, refreshable: Collection[int] = REFRESHABLE_SEASONS
 ) -> None:
     """Write the last usable page of every league season that has no file yet or is refreshable."""
-    stored = snapshot_files(pages.sparkSession, root)
+    named_files.restore_missing(pages.sparkSession, root)
+    stored = snapshot_files(pages.sparkSession, root).drop("body")
     final = materialize(stored.where(~F.col("season").isin(list(refreshable))), "final-snapshots")
     path = F.format_string("%s/PLAYERS/%d.csv", named_files.path_name("league"), "season")
     wanted = with_address(pages).withColumn("file_path", path).join(final, "file_path", "left_anti")
@@ -51,34 +55,44 @@ def write_snapshots(
     lines = join_lookup(records, columns, ["file_path"]).select(
         "file_path", "record_no", F.concat(index, cells).alias("cells")
     )
-    body = F.concat(named_files.csv_line("cells"), F.lit("\n"))
-    named_files.write_files(stack(headers, lines).withColumn("body", body), root, ["record_no"])
+    line = csv_record(F.transform("cells", csv_cell))
+    named_files.write_files(stack(headers, lines).withColumn("line", line), root, ["record_no"])
 
 
 def read_snapshot_cells(spark: SparkSession, root: str) -> DataFrame:
     """One row per snapshot, record and named column. An empty cell is null."""
-    files = materialize(snapshot_files(spark, root), "snapshots")
-    records = named_files.read_csv_records(files, root).join(files, "file_path")
-    cells = records.select("*", F.posexplode("names").alias("column_no", "field"))
-    return cells.where("column_no > 0").select(
+    records = _records(snapshot_files(spark, root))
+    cells = records.select("*", F.posexplode_outer("names").alias("column_no", "field"))
+    return cells.where("cells IS NOT NULL AND column_no > 0").select(
         "league",
         "season",
         (F.get("cells", 0).try_cast("int") + 1).alias("record_no"),
         "field",
         "column_no",
-        F.nullif(F.get("cells", "column_no"), F.lit("")).alias("field_value"),
+        F.get("cells", "column_no").alias("field_value"),
     )
 
 
 def read_wide_snapshot(spark: SparkSession, root: str, league: str, season: int) -> DataFrame:
     """One snapshot with a text column per field. One without a record has no column either."""
-    chosen = within(snapshot_files(spark, root), league=[league], season=[season])
-    if chosen.isEmpty():
+    records = _records(within(snapshot_files(spark, root), league=[league], season=[season]))
+    if not (header := records.select("names").first()):
         raise ValueError(f"there is no snapshot of {league!r} in {season}")
-    records = named_files.read_csv_records(chosen, root)
-    names = next((row.names for row in records.select("names").take(1)), [])
-    cells = (F.nullif(F.get("cells", place), F.lit("")) for place in range(1, len(names)))
-    return records.select(*cells).toDF(*names[1:])
+    cells = (F.get("cells", place) for place in range(1, len(header.names)))
+    return records.where("cells IS NOT NULL").select(*cells).toDF(*header.names[1:])
+
+
+def _records(files: DataFrame) -> DataFrame:
+    """The header ``names`` with each record's ``cells``, which are null if a file has no record.
+
+    A snapshot comes from a single page, so its file is read whole.
+    """
+    # The unnamed first cell is given a name, lest a header without any other pass for a blank line.
+    split = files.withColumn("records", csv_records(F.concat(F.lit("index"), "body")))
+    names = F.transform(csv_cells(F.col("records")[0]), lambda name: F.coalesce(name, F.lit("")))
+    cells = F.transform(F.slice("records", 2, F.size("records")), csv_cells)
+    named = split.withColumn("names", names)
+    return named.select("league", "season", "names", F.explode_outer(cells).alias("cells"))
 
 
 def save_wide_player_snapshots(

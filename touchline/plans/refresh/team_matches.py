@@ -24,7 +24,7 @@ def published_matches(entries: DataFrame) -> DataFrame:
     return latest(entries.where("kickoff IS NOT NULL"), MATCH_KEY, ["fetch_id", "entry_no"])
 
 
-def _as_loads(rows: DataFrame, order: Sequence[str], last_load: int) -> DataFrame:
+def as_loads(rows: DataFrame, order: Sequence[str], last_load: int) -> DataFrame:
     """Give rows the load numbers that follow the stored ones, in the given order."""
     stamp = {"row_id": F.col("row_id") + 1 + last_load, "loaded_at": F.localtimestamp()}
     return with_row_index(rows, order, "row_id").withColumns(stamp)
@@ -36,7 +36,7 @@ def add_new_matches(store: StoredTable, pages: DataFrame) -> int:
     last_load = high_water_mark(stored, "row_id")
     published = published_matches(history_entries(team_pages(pages)))
     unseen = published.join(stored.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti")
-    store.append(_as_loads(unseen, MATCH_KEY, last_load))
+    store.append(as_loads(unseen, MATCH_KEY, last_load))
     return last_load
 
 
@@ -52,7 +52,7 @@ def add_new_seasons(store: StoredTable, pages: DataFrame) -> DataFrame:
     openers = entries.where("entry_no = 1 AND kickoff IS NOT NULL")
     unseen = openers.join(stored.select(*match).distinct(), match, "left_anti")
     accepted = entries.join(unseen, batch, "left_semi")
-    loads = _as_loads(accepted, [*batch, "entry_no"], high_water_mark(stored, "row_id"))
+    loads = as_loads(accepted, [*batch, "entry_no"], high_water_mark(stored, "row_id"))
     store.append(loads)
     return loads.select("page_season", "entry_no", *TEAM_ROW)
 

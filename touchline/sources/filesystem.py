@@ -1,9 +1,19 @@
 """Folder operations through Spark's own file system client, so any path that Spark reads works."""
 
+from contextlib import suppress
+from copy import copy
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Options under which Spark reads local files as a ``PlainLocation`` handles them.
+PLAIN_FILE_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
@@ -30,6 +40,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def folder_names(self) -> list[str]:
+        """The names of the folders among them."""
+        entries = self._system.listStatus(self._path) if self.exists() else ()
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def data_names(self) -> list[str]:
         """The names that Spark does not hide when it reads this folder."""
         return [name for name in self.names() if not name.startswith(("_", "."))]
@@ -68,6 +83,41 @@ class Location:
             raise OSError(f"could not move {self.path} to {target.path}")
 
 
+class PlainLocation(Location):
+    """A location whose files people and other tools handle too.
+
+    On a local disk Hadoop keeps a checksum beside every file, which rules out a colon in its name
+    and any later change by hand. These files get none.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        gateway = spark.sparkContext._gateway
+        self._make_path = getattr(gateway.jvm, "org.apache.hadoop.fs.Path")
+        if is_instance_of(gateway, self._system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            self._system = self._system.getRawFileSystem()
+
+    def __truediv__(self, name: str) -> "PlainLocation":
+        inner = copy(self)
+        inner.path = f"{self.path}/{name}"
+        inner._path = self._make_path(inner.path)
+        return inner
+
+    def replace(self, target: "PlainLocation") -> None:
+        """Make this file the new content of another, which need not exist."""
+        self._system.mkdirs(target._path.getParent())
+        # A local disk does it in one step. Others refuse a plain move onto a file, each in its way.
+        with suppress(Py4JJavaError):
+            if self._system.rename(self._path, target._path):
+                return
+        gateway = self.spark.sparkContext._gateway
+        choices = getattr(gateway.jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwriting = gateway.new_array(choices, 1)
+        overwriting[0] = choices.OVERWRITE
+        files = getattr(gateway.jvm, "org.apache.hadoop.fs.FileUtil")
+        files.rename(self._system, self._path, target._path, overwriting)
+
+
 class OwnFolder(Location):
     """A folder that this run has made at a path that was free. Nothing else can be removed."""
 

@@ -1,37 +1,31 @@
-"""Text files whose names matter, listed, read and written by the executors.
+"""Text files whose names matter, read and written by Spark.
 
-Spark's writers name files themselves, and its readers skip or trip over some names. These
-functions go through Arrow's file systems instead: local and mounted disks, HDFS, S3 and GCS. Every
-``file_path`` is relative to a ``root`` folder. A task that is run again does the same once more.
+Spark's writers name files themselves, so they write to a staging folder, from which each finished
+file is moved to its name through Spark's own file system client. Only names pass through the
+driver, as they do in any Spark read or commit. Every ``file_path`` is relative to a ``root``.
 """
 
-import csv
-import io
 import posixpath
-import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
-from urllib.parse import quote
-from uuid import uuid4
-
-import pyarrow as pa
-from pyarrow import fs
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from touchline.functions.columns import ColumnOrName
-from touchline.operators.frames import small_table
 from touchline.operators.skew import task_count
-from touchline.sources.filesystem import Location
+from touchline.sources.filesystem import PLAIN_FILE_OPTIONS, PlainLocation, WorkFolder
+from touchline.sources.tables import source_file
 
-_ROWS_PER_BATCH = 1024
-_PIECE_CHARS = 32 << 10
+STAGING, SUPERSEDED = "_staging", "_superseded"
+BYTE_ORDER_MARK = "\ufeff"
 
-# From the root's file system and the rows of a task, to the rows that it gives.
-_FileWork = Callable[[fs.FileSystem, Iterator[dict]], Iterable[tuple]]
+_OWN_FOLDER = re.compile(rf"(?:{STAGING}|{SUPERSEDED})-[0-9a-f]{{32}}")
+_STAGED, _SETTLED = "_STAGED", "_SETTLED"
+_LEAVES_ROOT = r"(?:^|/)\.{0,2}(?:/|\z)"
+_MOVES_AT_ONCE = 8
 
 
 def path_name(text: ColumnOrName) -> Column:
@@ -39,115 +33,109 @@ def path_name(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, r"/|^\.{0,2}\z", "_")
 
 
-def csv_line(cells: ColumnOrName) -> Column:
-    """An array of texts as a line of CSV. Nulls are empty cells."""
-
-    def written(cell: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike('[,"\r\n]'), quoted).otherwise(cell)
-
-    return F.array_join(F.transform(cells, written), ",", "")
-
-
-def list_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """The ``file_path`` of every file directly inside any of the folders."""
-
-    def listing(system: fs.FileSystem, rows: Iterator[dict]) -> Iterator[tuple]:
-        for row in rows:
-            if system.get_file_info(row["folder"]).type == fs.FileType.Directory:
-                entries = system.get_file_info(fs.FileSelector(row["folder"]))
-                yield from ((entry.path,) for entry in entries if entry.is_file)
-
-    names = small_table(spark, zip(folders), {"folder": "string"})
-    return _on_executors(names, root, listing, "file_path string")
-
+def folder_names(spark: SparkSession, root: str) -> list[str]:
+    """The folders directly under ``root``, also those whose names Spark would skip as hidden."""
+    names = PlainLocation(spark, root).folder_names()
+    return [name for name in names if not _OWN_FOLDER.fullmatch(name)]
 
-def read_in_pieces(files: DataFrame, root: str) -> DataFrame:
-    """``file_path`` and ``body`` of short runs of whole lines, each under the file's first line."""
 
-    def pieces(system: fs.FileSystem, rows: Iterator[dict]) -> Iterator[tuple]:
-        for row in rows:
-            with _opened(system, row["file_path"]) as text:
-                header = text.readline()
-                while lines := text.readlines(_PIECE_CHARS):
-                    yield row["file_path"], "".join([header, *lines])
+def whole_files(spark: SparkSession, root: str, folders: Sequence[str], pattern: str) -> DataFrame:
+    """``file_path``, ``file_size`` and ``body`` of the folders' files whose names fit a pattern.
 
-    return _on_executors(_by_file(files), root, pieces, "file_path string, body string")
-
-
-def read_csv_records(files: DataFrame, root: str) -> DataFrame:
-    """``file_path``, the file's header ``names`` and the ``cells`` of every record after it."""
-
-    def records(system: fs.FileSystem, rows: Iterator[dict]) -> Iterator[tuple]:
-        csv.field_size_limit(sys.maxsize)
-        for row in rows:
-            with _opened(system, row["file_path"]) as text:
-                reader = csv.reader(text)
-                names = next(reader, None) or [""]
-                yield from ((row["file_path"], names, cells) for cells in reader if cells)
-
-    schema = "file_path string, names array<string>, cells array<string>"
-    return _on_executors(_by_file(files), root, records, schema)
-
-
-def write_files(parts: DataFrame, root: str, order: Sequence[str] = ()) -> None:
-    """Make each ``file_path`` hold the ``body`` of its rows, in order. None is seen half done.
-
-    A file has one writer, so its rows stream through one task, which sorts on disk if need be.
+    A file is opened only if its body is used. An empty one gives no row.
     """
+    text = F.col("content").cast("string")
+    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    body = F.make_valid_utf8(unmarked).alias("body")
+    return _scan(spark, root, folders, [body], format="binaryFile", pathGlobFilter=pattern)
+
+
+def file_lines(
+    spark: SparkSession,
+    root: str,
+    folders: Sequence[str],
+    pattern: str,
+    is_wanted: Column,
+    ending: str | None = None,
+) -> DataFrame:
+    """Every ``line`` of such files, read in splits, in the order of its ``split`` and ``place``.
+
+    ``is_wanted`` chooses files by path and size. Lines end in CR, LF or both, unless one ``ending``
+    is given, and keep their bytes. A byte order mark is left out.
+    """
+    line = [F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line")]
+    lines = _scan(spark, root, folders, line, format="text", pathGlobFilter=pattern, lineSep=ending)
+    return lines.where(is_wanted).withColumn("place", F.monotonically_increasing_id())
 
-    def write(system: fs.FileSystem, rows: Iterator[dict]) -> Iterator[tuple]:
-        for path, own in groupby(rows, itemgetter("file_path")):
-            if {"", ".", ".."} & set(path.split("/")):
-                raise ValueError(f"not a path inside the folder: {path!r}")
-            if folder := posixpath.dirname(path):
-                system.create_dir(folder)
-            draft = posixpath.join(folder, f".{uuid4().hex}.draft")
-            with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-                for row in own:
-                    stream.write(row["body"].encode())
-            system.move(draft, path)
-            yield (path,)
-
-    Location(parts.sparkSession, root).make_folder()
-    ordered = _by_file(parts).sortWithinPartitions("file_path", *order)
-    _run(ordered.select("file_path", "body"), root, write)
-
-
-def rename_files(changes: DataFrame, root: str) -> None:
-    """Give each ``file_path`` its ``new_path``, unless a file has that name already."""
-
-    def rename(system: fs.FileSystem, rows: Iterator[dict]) -> Iterator[tuple]:
-        for row in rows:
-            if not system.get_file_info(row["new_path"]).is_file:
-                system.move(row["file_path"], row["new_path"])
-                yield (row["new_path"],)
-
-    _run(changes.select("file_path", "new_path").repartition("new_path"), root, rename)
-
-
-def _by_file(rows: DataFrame) -> DataFrame:
-    return rows.repartition(task_count(rows.sparkSession), "file_path")
-
-
-def _opened(system: fs.FileSystem, path: str) -> io.TextIOWrapper:
-    stream = system.open_input_stream(path, compression=None)
-    return io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
-
-
-def _on_executors(rows: DataFrame, root: str, work: _FileWork, columns: str) -> DataFrame:
-    uri = quote(Location(rows.sparkSession, root).qualified(), safe="/:@")
-    schema = to_arrow_schema(StructType.fromDDL(columns))
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        inputs = (row for batch in batches for row in batch.to_pylist())
-        results = iter(work(fs.SubTreeFileSystem(base, system), inputs))
-        while some := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), schema=schema)
-
-    return rows.mapInArrow(task, columns)
 
+def write_files(lines: DataFrame, root: str, order: Sequence[str] = ()) -> set[str]:
+    """Make each ``file_path`` hold the ``line`` of all its rows, in order, and return the paths.
 
-def _run(rows: DataFrame, root: str, work: _FileWork) -> None:
-    _on_executors(rows, root, work, "file_path string").write.format("noop").mode("append").save()
+    No file is seen half done. A file has one writer, so its lines stream through one task, which
+    sorts on disk if need be.
+    """
+    spark, path = lines.sparkSession, F.col("file_path")
+    problem = F.raise_error(F.concat(F.lit("not a path inside the folder: "), path))
+    rooted = F.when(path.rlike(_LEAVES_ROOT), problem).otherwise(F.concat(F.lit("/"), path))
+    steps = {"in": F.regexp_extract(rooted, "(?s).*/", 0), "as": F.substring_index(path, "/", -1)}
+    by_file = lines.withColumns(steps).repartition(task_count(spark), *steps)
+    writer = by_file.sortWithinPartitions(*steps, *order).select(*steps, "line").write
+
+    staging = WorkFolder(spark, root, STAGING)
+    try:
+        writer.option("maxRecordsPerFile", 0).partitionBy(*steps).mode("append").text(staging.path)
+    except Exception:
+        staging.remove()
+        raise
+    staged = PlainLocation(spark, staging.path)
+    (staged / _STAGED).write_text("")
+    files, folder = dict(_staged_files(staged)), PlainLocation(spark, root)
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(lambda name: files[name].replace(folder / name), files))
+    staging.remove()
+    return set(files)
+
+
+def restore_missing(spark: SparkSession, root: str) -> None:
+    """Move in the files that a stopped ``write_files`` had finished, where none has their name.
+
+    An object store replaces a file in two steps, between which only the staged one exists.
+    """
+    folder = PlainLocation(spark, root)
+    for staged in (folder / name for name in folder.folder_names() if name.startswith(STAGING)):
+        if (staged / _STAGED).exists():
+            for name, file in _staged_files(staged):
+                if not (folder / name).exists():
+                    file.replace(folder / name)
+            (staged / _STAGED).rename_to(staged / _SETTLED)
+
+
+def set_aside(spark: SparkSession, root: str, moves: Iterable[tuple[str, str]]) -> None:
+    """Keep files that are no longer current in a new ``SUPERSEDED`` folder, under other paths."""
+    folder, shelf = PlainLocation(spark, root), None
+    for path, new_path in moves:
+        shelf = shelf or PlainLocation(spark, WorkFolder(spark, root, SUPERSEDED).path)
+        (shelf / posixpath.dirname(new_path)).make_folder()
+        (folder / path).rename_to(shelf / new_path)
+
+
+def _scan(
+    spark: SparkSession, root: str, folders: Sequence[str], content: list[Column], **options
+) -> DataFrame:
+    prefix = PlainLocation(spark, root).qualified().rstrip("/") + "/"
+    # Folders are taken by their names as they are, neither as patterns nor as partitions.
+    literally = {"__globPaths__": False, "recursiveFileLookup": True}
+    given = {name: value for name, value in options.items() if value is not None}
+    paths = [prefix + name for name in folders]
+    scan = spark.read.load(paths, **given, **literally, **PLAIN_FILE_OPTIONS)
+    file_path = F.substr(source_file(), F.lit(len(prefix) + 1)).alias("file_path")
+    return scan.select(file_path, "_metadata.file_size", *content)
+
+
+def _staged_files(staged: PlainLocation) -> Iterator[tuple[str, PlainLocation]]:
+    """Each file that waits in a staging folder, after the path that it is to have."""
+    for outer in staged.folder_names():
+        for inner in (staged / outer).folder_names():
+            path = "".join(unquote(step.partition("=")[2]) for step in (outer, inner))
+            holder = staged / f"{outer}/{inner}"
+            yield from ((path[1:], holder / name) for name in holder.data_names())

@@ -1,28 +1,34 @@
-"""The raw data folder: ``<league>/<team id>-<team>.csv`` files and ``Rosters/rosters.csv``.
+"""Reading the raw data folder: ``<league>/<team id>-<team>.csv`` files and the folder ``Rosters``.
 
 Team files differ in which columns they have and in what order. Spark binds a CSV schema by
-position, so their cells are read by position and then named from each file's own header.
+position, so they are read as lines, whose cells are then named from each file's own header.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import ColumnOrName, aliased, column_name, value_named
+from touchline.functions.columns import aliased, column_name, value_named
+from touchline.functions.csv_text import csv_cells
 from touchline.functions.dates import as_kickoff
-from touchline.operators.frames import conform, only_finite
-from touchline.operators.skew import spread
-from touchline.schemas import ROSTERS, TEAM_ROW, ddl
+from touchline.operators.frames import conform, empty_table, stack
+from touchline.operators.running import RowsBefore, Total
+from touchline.operators.skew import join_lookup, spread
+from touchline.schemas import ROSTERS, TEAM_ROW
 from touchline.sources import named_files
 from touchline.sources.filesystem import Location
 from touchline.sources.match_pages import ROSTER_SOURCES
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import CSV_DIALECT, read_csv_by_header, source_file
+from touchline.sources.tables import read_csv, read_csv_by_header
 
 ROSTER_FILE = "Rosters/rosters.csv"
+APPENDED_ROSTERS = "Rosters/appended.csv"
+
+TEAM_FILE_PATTERN = "[0-9]*-*.csv"
 TEAM_FILE_ROW = {"file_path": "string", "line_index": "bigint", **TEAM_ROW}
 
+# Of lines that repeat a team and kickoff, the last in this order counts.
+LINE_ORDER = ["file_path", "line_index", "line_no"]
+
 # The header of a team file, and its names in lower case and with "_" for ".".
 TEAM_FILE_HEADER = (
     ",h_a,xG,xGA,npxG,npxGA,deep,deep_allowed,scored,missed,xpts,result,date,wins,draws,loses,pts,"
@@ -42,18 +48,15 @@ _ROSTER_FILE_SOURCES = {
 # Some six thousand matches, which is more than a century of one team's.
 MAX_WHOLE_BYTES = 1 << 20
 
-_LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "[0-9]*-*.csv"}
 _TEAM_FILE = r"^([^/]+)/(\d+)-([^/]+)\.csv\z"
-# Spark skips folders with such names, and Hadoop cannot open a file with a colon in its name.
-_HIDDEN_FOLDER = r"^[_.]|\._COPYING_(/|$)"
-_CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
-def _is_team_file() -> Column:
+def is_team_file() -> Column:
     return F.col("file_path").rlike(_TEAM_FILE)
 
 
-def _file_identity() -> dict[str, Column]:
+def file_identity() -> dict[str, Column]:
+    """What the ``file_path`` of a team file says."""
     return {
         "league": F.regexp_extract("file_path", _TEAM_FILE, 1),
         "team_id": F.regexp_extract("file_path", _TEAM_FILE, 2).try_cast("bigint"),
@@ -61,50 +64,22 @@ def _file_identity() -> dict[str, Column]:
     }
 
 
-def _cells(line: Column) -> Column:
-    """The cells of one CSV line, without their quotes. Empty cells are null."""
-
-    def unquoted(cell: Column) -> Column:
-        inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.isin("", '""'), None).when(cell.like('"%"'), inner).otherwise(cell)
-
-    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL)), unquoted)
-    plain = F.transform(F.split(line, ","), lambda cell: F.when(cell != "", cell))
-    return F.when(line.contains('"'), quoted).otherwise(plain)
-
-
-def _header_names(header: Column) -> Column:
+def header_names(header: Column) -> Column:
     """The column name of every cell. The first cell is the line index, whatever it is called."""
 
     def name(cell: Column, place: Column) -> Column:
         return F.when(place == 0, "line_index").otherwise(column_name(cell))
 
-    return F.transform(_cells(header), name)
-
-
-def _team_rows(lines: DataFrame) -> DataFrame:
-    """Typed rows from each line's ``file_path``, header ``names`` and ``cells``."""
-    names, cells = F.col("names"), F.col("cells")
-    named = {name: value_named(names, cells, name) for name in ["line_index", *DECLARED_NAMES]}
-    texts = lines.select("file_path", *aliased(_file_identity() | named))
-    return conform(texts.withColumn("kickoff", as_kickoff("date")), TEAM_FILE_ROW)
+    return F.transform(csv_cells(header), name)
 
 
-def _with_lines(files: DataFrame) -> DataFrame:
-    """Add the header ``names`` and the non-blank data ``lines`` of each file's ``body``."""
-    return files.withColumn("lines", F.split("body", r"\r\n?|\n")).withColumns(
-        {
-            "names": _header_names(F.get("lines", 0)),
-            "lines": F.filter("lines", lambda line, place: (place > 0) & line.rlike(r"\S")),
-        }
-    )
+def has_text(line: Column) -> Column:
+    return line.rlike(r"\S")
 
 
 def parse_team_files(files: DataFrame) -> DataFrame:
     """One typed row per data line of the team files in a table of ``file_path`` and ``body``."""
-    team_files = _with_lines(spread(files.where(_is_team_file()), "file_path"))
-    cells = F.explode(F.transform("lines", _cells)).alias("cells")
-    return _team_rows(team_files.select("file_path", "names", cells))
+    return _typed(_lines_of_bodies(files)).select(*TEAM_FILE_ROW)
 
 
 def inventory(files: DataFrame) -> DataFrame:
@@ -113,112 +88,117 @@ def inventory(files: DataFrame) -> DataFrame:
     def is_unknown(name: Column, place: Column) -> Column:
         return (place > 0) & (name.isNull() | ~name.isin(DECLARED_NAMES))
 
-    findings = _file_identity() | {
+    findings = file_identity() | {
         "data_lines": F.size("lines").cast("bigint"),
         "absent_columns": F.size(F.array_except(F.lit(DECLARED_NAMES), "names")),
         "unknown_columns": F.size(F.filter("names", is_unknown)),
     }
-    is_team_file = _is_team_file()
     return _with_lines(files).select(
         "file_path",
-        is_team_file.alias("is_team_file"),
-        *(F.when(is_team_file, finding).alias(name) for name, finding in findings.items()),
+        is_team_file().alias("is_team_file"),
+        *(F.when(is_team_file(), finding).alias(name) for name, finding in findings.items()),
     )
 
 
-def read_team_folder(
+def read_team_lines(
     spark: SparkSession, root: str, max_whole_bytes: int = MAX_WHOLE_BYTES
 ) -> DataFrame:
-    """One typed row per data line of the team files under ``root``. Other files are not opened.
+    """Every data line of the team files under ``root``. Other files are not opened.
 
-    A file of up to ``max_whole_bytes`` is read once, with its header. A larger one is read in
-    splits, and one whose name Spark cannot deal with is read by the executors themselves.
+    Besides the typed ``TEAM_FILE_ROW`` there are the ``line`` as it is written, its ``line_no``
+    among the file's data lines, from 1, and the sorted names of its ``unreadable`` cells.
+
+    A file of up to ``max_whole_bytes`` is cut into lines by the task that reads it, and a larger
+    one by Spark's reader, in splits. The lines then go through the same parser.
     """
-    folder = Location(spark, root)
-    has_colon = F.col("_metadata.file_path").rlike(":[^/]*$")
-    is_large = F.col("_metadata.file_size") > max_whole_bytes
-    listed = spark.read.format("binaryFile").options(**_LISTING).load(folder.path)
-    body = F.make_valid_utf8(F.col("content").cast("string")).alias("body")
-    rows = parse_team_files(_of_team_files(folder, listed.where(~has_colon & ~is_large), body))
-
-    others = _of_team_files(folder, listed.where(has_colon | is_large), has_colon.alias("colon"))
-    n_large, n_unopened = others.agg(F.count_if(~F.col("colon")), F.count_if("colon")).first()
-    if n_large:
-        rows = rows.union(_read_in_splits(folder, is_large & ~has_colon))
-    hidden = [name for name in folder.names() if re.search(_HIDDEN_FOLDER, name)]
-    if hidden or n_unopened:
-        files = others.where("colon").select("file_path")
-        files = files.union(named_files.list_files(spark, root, hidden).where(_is_team_file()))
-        rows = rows.union(parse_team_files(named_files.read_in_pieces(files, root)))
-    return rows
-
-
-def _of_team_files(folder: Location, scan: DataFrame, content: ColumnOrName) -> DataFrame:
-    """``file_path`` and some content of a scan of the folder, for its visible team files."""
-    prefix = folder.qualified().rstrip("/") + "/"
-    rows = scan.select(F.substr(source_file(), F.lit(len(prefix) + 1)).alias("file_path"), content)
-    return rows.where(_is_team_file() & ~F.col("file_path").rlike(_HIDDEN_FOLDER))
-
-
-def _read_in_splits(folder: Location, is_chosen: Column) -> DataFrame:
-    """The rows of some files, whose first splits are read ahead for their headers."""
-    text = folder.spark.read.options(**_LISTING).text(folder.path).where(is_chosen)
-    first_lines = (
-        _of_team_files(folder, text.where("_metadata.file_block_start = 0"), "value")
-        .withColumn("place", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(_header_names(F.min_by("value", "place")).alias("names"))
-    )
-    headers = materialize(first_lines, "headers")
-    (width,) = headers.agg(F.max(F.size("names"))).first()
+    if not Location(spark, root).exists():
+        raise FileNotFoundError(root)
+    listing = spark, root, named_files.folder_names(spark, root), TEAM_FILE_PATTERN
+    files = named_files.whole_files(*listing).where(is_team_file())
+    is_large = F.col("file_size") > max_whole_bytes
+    lines = _lines_of_bodies(files.where(~is_large))
+    if not files.where(is_large).isEmpty():
+        split_lines = named_files.file_lines(*listing, is_large & is_team_file())
+        lines = lines.unionByName(_lines_of_splits(materialize(split_lines, "split-lines")))
+    return _typed(lines)
 
-    positions = {f"cell_{place}": "string" for place in range(width or 1)}
-    reader = folder.spark.read.schema(ddl(positions)).options(**CSV_DIALECT, **_LISTING)
-    cells = F.array(*positions).alias("cells")
-    lines = _of_team_files(folder, reader.csv(folder.path).where(is_chosen), cells)
-    return _team_rows(lines.join(headers, "file_path"))
 
+def read_team_folder(
+    spark: SparkSession, root: str, max_whole_bytes: int = MAX_WHOLE_BYTES
+) -> DataFrame:
+    """One typed row per data line of the team files under ``root``. See ``read_team_lines``."""
+    return read_team_lines(spark, root, max_whole_bytes).select(*TEAM_FILE_ROW)
 
-def write_team_folder(matches: DataFrame, root: str) -> None:
-    """Write one team file per league and team, in kickoff order, under the team's latest name.
 
-    Nothing is deleted from an earlier export: the file of a renamed team takes the new name, and
-    that of a team without matches is left with its header only.
-    """
-    rows = only_finite(matches).withColumns(
-        {"league": named_files.path_name("league"), "date": F.col("kickoff").cast("string")[1:19]}
-    )
-    team = Window.partitionBy("league", "team_id")
-    name = F.regexp_replace(F.max_by("team", "kickoff").over(team), "/|^$", "_")
-    index = F.row_number().over(team.orderBy("kickoff")) - 1
-    cells = F.array(index.cast("string"), *(F.col(n).cast("string") for n in DECLARED_NAMES))
-    header = F.when(index == 0, TEAM_FILE_HEADER)
-    lines = rows.select(
-        F.format_string("%s/%d-%s.csv", "league", "team_id", name).alias("file_path"),
-        index.alias("line_index"),
-        F.concat_ws("\n", header, named_files.csv_line(cells), F.lit("")).alias("body"),
+def read_rosters(spark: SparkSession, root: str) -> DataFrame:
+    """The folder's rosters, if any, in their declared types, with columns found by header name."""
+    first, later = (Location(spark, f"{root}/{name}") for name in (ROSTER_FILE, APPENDED_ROSTERS))
+    tables = []
+    if first.exists():
+        tables.append(read_csv_by_header(spark, first.path, ROSTERS, _ROSTER_FILE_SOURCES))
+    if later.exists():
+        tables.append(read_csv(spark, later.path, ROSTERS))
+    return stack(*tables) if tables else empty_table(spark, ROSTERS)
+
+
+def _with_lines(files: DataFrame) -> DataFrame:
+    """Add the header ``names`` and the non-blank data ``lines`` of each file's ``body``."""
+    return files.withColumn("lines", F.split("body", r"\r\n?|\n")).withColumns(
+        {
+            "names": header_names(F.get("lines", 0)),
+            "lines": F.filter("lines", lambda line, place: (place > 0) & has_text(line)),
+        }
     )
 
-    if Location(matches.sparkSession, root).exists():
-        lines = materialize(lines, "team-lines")
-        _supersede_team_files(lines.where("line_index = 0").select("file_path"), root)
-    named_files.write_files(lines, root, ["line_index"])
 
+def _lines_of_bodies(files: DataFrame) -> DataFrame:
+    team_files = _with_lines(spread(files.where(is_team_file()), "file_path"))
+    lines = team_files.select("file_path", "names", F.posexplode_outer("lines").alias("n", "line"))
+    line_no = (F.col("n") + 1).cast("bigint").alias("line_no")
+    return lines.where("line IS NOT NULL").select("file_path", "names", line_no, "line")
 
-def _supersede_team_files(current: DataFrame, root: str) -> None:
-    spark = current.sparkSession
 
-    def others() -> DataFrame:
-        present = named_files.list_files(spark, root, Location(spark, root).names())
-        stale = present.where(_is_team_file()).join(current, "file_path", "left_anti")
-        return materialize(stale, "stale-files")
+def _lines_of_splits(lines: DataFrame) -> DataFrame:
+    """Every split learns its file's header and how many data lines come before it."""
+    split = ["file_path", "split"]
+    summaries = lines.groupBy(*split).agg(
+        F.min("place").alias("first_place"),
+        F.make_valid_utf8(F.min_by("line", "place")).alias("opening"),
+        F.count_if(has_text(F.col("line"))).alias("n_lines"),
+    )
+    has_header, in_file = F.col("split") == 0, Window.partitionBy("file_path").orderBy("split")
+    n_data_lines = F.col("n_lines") - (has_header & has_text(F.col("opening"))).cast("int")
+    splits = summaries.withColumn("n_lines", n_data_lines).select(
+        *split,
+        F.when(has_header, F.col("first_place")).alias("header_place"),
+        F.first("opening").over(in_file).alias("header"),
+        Total("n_lines").over(in_file).alias("earlier"),
+    )
+    named = join_lookup(lines, splits.withColumn("names", header_names(F.col("header"))), split)
+    data = named.where(has_text(F.col("line")) & ~F.col("place").eqNullSafe(F.col("header_place")))
+    line_no = F.col("earlier") + RowsBefore().over(Window.partitionBy(*split).orderBy("place")) + 1
+    return data.select(
+        "file_path", "names", line_no.alias("line_no"), F.make_valid_utf8("line").alias("line")
+    )
+
 
-    successors = current.withColumns(_file_identity()).withColumnRenamed("file_path", "new_path")
-    renamed = others().withColumns(_file_identity()).join(successors, ["league", "team_id"])
-    named_files.rename_files(renamed, root)
-    named_files.write_files(others().withColumn("body", F.lit(TEAM_FILE_HEADER + "\n")), root)
+def _typed(lines: DataFrame) -> DataFrame:
+    """The one parser, from a ``line`` and its file's header ``names``."""
+    written = {
+        name: value_named(F.col("names"), F.col("cells"), name)
+        for name in ["line_index", *DECLARED_NAMES]
+    }
+    texts = lines.withColumn("cells", csv_cells("line")).select(
+        "file_path", "line_no", "line", *aliased(file_identity() | written)
+    )
+    checked = sorted(DECLARED_NAMES)
+    added = {"kickoff": as_kickoff("date"), "is_filled": F.array(*map(F.isnotnull, checked))}
+    schema = {**TEAM_FILE_ROW, "line_no": "bigint", "line": "string", "is_filled": "array<boolean>"}
+    rows = conform(texts.withColumns(added), schema)
 
+    def if_unreadable(place: int, name: str) -> Column:
+        is_lost = F.isnull("kickoff" if name == "date" else name)
+        return F.when(F.col("is_filled")[place] & is_lost, name)
 
-def read_roster_file(spark: SparkSession, root: str) -> DataFrame:
-    """The folder's rosters in their declared types, with columns found by header name."""
-    return read_csv_by_header(spark, f"{root}/{ROSTER_FILE}", ROSTERS, _ROSTER_FILE_SOURCES)
+    unreadable = F.array(*(if_unreadable(*cell) for cell in enumerate(checked)))
+    return rows.withColumn("unreadable", F.array_compact(unreadable)).drop("is_filled")

@@ -46,12 +46,13 @@ def save_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(str(path))
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
     """Overwrite a CSV table. Nulls, empty text and non-finite numbers all become empty cells."""
     # Unlike the writer's format, a cast shows a fraction of a second only where there is one.
     times = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
     cells = only_finite(df).withColumns({name: column(name).cast("string") for name in times})
-    _overwriting(cells, partition_by).options(**CSV_DIALECT, emptyValue="").csv(str(path))
+    writer = _overwriting(cells, partition_by).options(**CSV_DIALECT, **options, emptyValue="")
+    writer.csv(str(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
