@@ -31,8 +31,8 @@ from touchline.llm.vocabularies import packed_ids, token_encoder, vocabulary_pat
 
 ODD_TEXTS = [
     *BLANK_TEXTS,
-    "It's 2024: ΟΔΟΣ İstanbul café ́x 😀😀 日本語のテキスト",
-    "no\xa0break and\x1cother\x85spaces​ \0 we 'll",
+    "It's 2024: ΟΔΟΣ İstanbul cafe\u0301 \u0301x 😀😀 日本語のテキスト",
+    "no\xa0break and\x1cother\x85spaces\u200b \0 we 'll",
     "an <|endoftext|> inside",
     "x" * 5000,
 ]
@@ -124,10 +124,27 @@ def test_a_piece_that_cannot_be_placed_raises(spark, length):
         place_pieces(pieces, 8, ["doc_id"])
 
 
-def test_words_that_were_forgotten_are_encoded_again(monkeypatch):
-    monkeypatch.setattr(vocabularies, "_REMEMBERED_WORDS", 50)
+@pytest.fixture
+def encoder() -> vocabularies._Encoder:
     with open(vocabulary_path(jobs.PACKING_TOKENIZER_FILE), encoding="utf-8") as file:
-        encoder, draw = vocabularies._Encoder(file.read(), {}), random.Random(4)
+        return vocabularies._Encoder(file.read(), {})
+
+
+def test_the_short_cuts_are_taken_and_change_no_id(encoder):
+    assert encoder.ignores_spacing and encoder.plain_word.fullmatch("Größe,")
+    draw = random.Random(5)
+    alphabets = ["aeInrst'", "abß.,!1", list(map(chr, range(0x600))), vocabularies._LETTERS]
+    texts = [
+        "".join(draw.choices(draw.choice(alphabets), k=draw.randint(1, 6))) + draw.choice(" .)")
+        for _ in range(20_000)
+    ]
+    found = [unpacked(ids) + [2] for ids in encoder.encode(pa.array(texts)).to_pylist()]
+    assert found == reference_ids(jobs.PACKING_TOKENIZER_FILE, texts)
+
+
+def test_words_that_were_forgotten_are_encoded_again(encoder, monkeypatch):
+    monkeypatch.setattr(vocabularies, "_REMEMBERED_WORDS", 50)
+    draw = random.Random(4)
     texts = [" ".join(random_words(draw, 20, 200)) for _ in range(30)]
     found = [unpacked(encoder.encode(pa.array([text]))[0].as_py()) + [2] for text in texts]
     assert found == reference_ids(jobs.PACKING_TOKENIZER_FILE, texts)

@@ -18,10 +18,10 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    """Runs of whole texts with about ``SLICE_BYTES`` each."""
+def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> list[slice]:
+    """Runs of whole texts with about that many bytes each."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    starts = run_starts(ends // SLICE_BYTES).tolist()
+    starts = run_starts(ends // n_bytes).tolist()
     return list(map(slice, starts, [*starts[1:], len(texts)]))
 
 

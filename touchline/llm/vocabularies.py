@@ -1,6 +1,7 @@
 """The files of public tokenizers: where they lie, and the token ids that they give a text."""
 
 import os
+import re
 import struct
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -24,9 +25,14 @@ TokenEncoder = Callable[[Column], Column]
 _REMEMBERED_WORDS = 680_000
 _REMEMBERED_CHARS = 32
 
-_TEXTS_PER_CALL = 2048
+_BYTES_AT_ONCE = 4 << 20
 _SPACED_PROBE = " It's  a\ttest,\n\nno 42\r\n"
 
+# The letters of the Latin, Greek and Cyrillic scripts, and the marks that often follow a word.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+_ENDINGS = ".,;:!?)"
+_NO_WORD = "(?!)"
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in a folder, by default that in ``$TOKENIZER_DIR``."""
@@ -52,14 +58,18 @@ def token_encoder(spark: SparkSession, path: str) -> TokenEncoder:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(*shared.value)
         for texts in batches:
-            for rows in text_slices(texts):
+            for rows in text_slices(texts, _BYTES_AT_ONCE):
                 yield encoder.encode(texts[rows].fill_null(""))
 
     return token_ids
 
 
 class _Encoder:
-    """Encodes each distinct word only once, if the tokenizer takes no notice of white space."""
+    """A tokenizer with two short cuts, each taken only if it gives the same ids on a probe.
+
+    If white space does not matter, each distinct word is encoded once. If a run of letters is
+    always one piece, it is spelt by a table and handed straight to the model.
+    """
 
     def __init__(self, definition: str, remembered: dict[str, bytes]):
         # A task has one core.
@@ -67,18 +77,26 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.remembered = remembered
-        whole, *words = self._each([_SPACED_PROBE, *_SPACED_PROBE.split()])
-        self.ignores_spacing = whole == b"".join(words)
+        self.model, self.remembered = self.tokenizer.model, remembered
+        by_word = b"".join(map(self._in_full, _SPACED_PROBE.split()))
+        self.ignores_spacing = by_word == self._in_full(_SPACED_PROBE)
+
+        self.endings = {mark: self._in_full(mark) for mark in ["", *_ENDINGS]}
+        self.spellings = dict(self._letter_spellings())
+        letters = "".join(map(chr, self.spellings))
+        self.plain_word = re.compile(f"([{letters}]+)([{_ENDINGS}]?)" if letters else _NO_WORD)
+        probes = [letters, *(letters[::-7] + mark for mark in _ENDINGS)]
+        if any(self._of_word(probe) != self._in_full(probe) for probe in probes):
+            self.plain_word = re.compile(_NO_WORD)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self.ignores_spacing:
-            return pa.array(self._each(texts.to_pylist()), pa.binary())
+            return pa.array(map(self._in_full, texts.to_pylist()), pa.binary())
         pieces = pc.ascii_split_whitespace(texts)
         words = pieces.values.dictionary_encode()
-        ids = pa.array(self._of_words(words.dictionary.to_pylist()), pa.binary())
-        by_text = pa.ListArray.from_arrays(pieces.offsets, ids.take(words.indices))
-        return pc.binary_join(by_text, b"")
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._of_words(distinct), pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, ids), b"")
 
     def _of_words(self, words: list[str]) -> list[bytes]:
         ids = list(map(self.remembered.get, words))
@@ -87,14 +105,25 @@ class _Encoder:
             # The latest words go, since those that came first tend to be the common ones.
             while len(self.remembered) > _REMEMBERED_WORDS // 2:
                 self.remembered.popitem()
-        for place, own in zip(unknown, self._each([words[place] for place in unknown])):
-            ids[place] = own
-            if len(words[place]) <= _REMEMBERED_CHARS:
-                self.remembered[words[place]] = own
+        for place in unknown:
+            ids[place] = self._of_word(word := words[place])
+            if len(word) <= _REMEMBERED_CHARS:
+                self.remembered[word] = ids[place]
         return ids
 
-    def _each(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL]
-            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield packed_ids(encoding.ids)
+    def _of_word(self, word: str) -> bytes:
+        if plain := self.plain_word.fullmatch(word):
+            tokens = self.model.tokenize(plain[1].translate(self.spellings))
+            return packed_ids([token.id for token in tokens]) + self.endings[plain[2]]
+        return self._in_full(word)
+
+    def _in_full(self, text: str) -> bytes:
+        return packed_ids(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def _letter_spellings(self) -> Iterator[tuple[int, str]]:
+        """What the model is given for each letter that stays one piece."""
+        normaliser, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        for letter in _LETTERS if splitter is not None else ():
+            normal = letter if normaliser is None else normaliser.normalize_str(letter)
+            if len(pieces := splitter.pre_tokenize_str(normal)) == 1:
+                yield ord(letter), pieces[0][0]
