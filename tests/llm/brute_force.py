@@ -195,3 +195,48 @@ def triples(rows: list[tuple], anchor_every: int, n_positives=5, n_negatives=10)
             for rank, (vec_id, score) in enumerate(inside[:n_negatives], start=1):
                 found.append((anchor_id, positive_id, rank, vec_id, best, score))
     return found
+
+
+def _trigram_buckets(text: str) -> Counter:
+    spaced = re.sub(rb"[^a-z\x80-\xff]", b"\0", f" {text.lower()} ".encode())
+    trigrams = (spaced[at - 1 : at + 2] for at in range(1, len(spaced) - 1) if spaced[at])
+    return Counter(int.from_bytes(trigram) * 2654435761 % 2**32 >> 15 for trigram in trigrams)
+
+
+def language_posteriors(labelled: list[tuple], rows: list[tuple], home: dict[str, str]) -> list:
+    """For rows of text, declaration, host, domain and suffix, the posterior of every language."""
+    counts = defaultdict(Counter)
+    for text, language in labelled:
+        counts[language] += _trigram_buckets(text)
+    classes = [*counts, "und"]
+
+    def normalised(weights: dict) -> dict:
+        return {language: weight / sum(weights.values()) for language, weight in weights.items()}
+
+    def vote(text: str) -> dict:
+        scores = {"und": 0.0} | {
+            language: sum(
+                n * math.log(0.95 * own[bucket] / own.total() * 32**3 + 0.05) / 3
+                for bucket, n in _trigram_buckets(text).items()
+            )
+            for language, own in counts.items()
+        }
+        return normalised({name: math.exp(s - max(scores.values())) for name, s in scores.items()})
+
+    voted = [(vote(text), *rest, place) for place, (text, *rest) in enumerate(rows)]
+    overall = normalised({name: 1 + sum(row[0][name] for row in voted) for name in classes})
+    posteriors = []
+    for own in voted:
+        votes, declared, _, _, suffix, _ = own
+        prior = dict(overall)
+        if suffix in home:
+            prior = {name: 0.8 * (name == home[suffix]) + 0.2 * prior[name] for name in classes}
+        for level, member in ((4, 3), (3, 2), (2, 5)):
+            others = [r[0] for r in voted if r[level] == own[level] and r[member] != own[member]]
+            prior = normalised({n: sum(r[n] for r in others) + 5 * prior[n] for n in classes})
+        for name in classes if declared else ():
+            alike = sum(row[0][name] for row in voted if row[1] == declared)
+            any_tag = sum(row[0][name] for row in voted if row[1])
+            prior[name] *= (alike + 9 * (name == declared) + 1 / len(classes)) / (any_tag + 10)
+        posteriors.append(normalised({name: votes[name] * prior[name] for name in classes}))
+    return posteriors

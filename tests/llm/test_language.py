@@ -1,8 +1,14 @@
 """Language identification: held-out accuracy, and what each kind of evidence can decide."""
 
+import random
+from itertools import product
+from string import ascii_lowercase
+
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from tests.llm import brute_force
 from tests.llm.made_up import (
     BLANK_TEXTS,
     corpus_table,
@@ -85,6 +91,45 @@ def test_no_declaration_makes_a_language_of_what_fits_none(verdicts, kind):
     assert {(row.language, row.accepted) for row in verdicts[kind]} == {("und", False)}
 
 
+def test_posteriors_equal_a_fusion_in_plain_python(spark, model):
+    draw, words = random.Random(1), [*f"{ENGLISH} {GERMAN}".split(), "xqzj", "погода"]
+    places = [
+        (f"{name}{domain}.{suffix}", f"{domain}.{suffix}", suffix.split(".")[-1])
+        for name, domain, suffix in product(["", "www."], "ab", ["com", "de", "co.uk"])
+    ]
+    rows = [
+        (" ".join(draw.choices(words, k=size)), draw.choice(["en", "de", "und", None]), *place)
+        for size, place in product([1, 1, 2, 3, 8, 400], [*places, ("bare", "bare", "")])
+    ]
+    given = [(key, *row[:3]) for key, row in enumerate(rows)]
+    texts = spark.createDataFrame(given, "key int, text string, declared string, host string")
+    texts = texts.replace("und", "fr", "declared")
+    found = values(language.identify_languages(texts, model), "key", "language", "confidence")
+
+    labelled, home = [(ENGLISH, "en"), (GERMAN, "de")], {"de": "de", "uk": "en"}
+    expected = brute_force.language_posteriors(labelled, rows, home)
+    assert [row[1] for row in found] == [max(own, key=own.get) for own in expected]
+    assert [row[2] for row in found] == pytest.approx([max(own.values()) for own in expected])
+    assert sum(row[2] < 0.99 for row in found) > 5
+
+
+@pytest.mark.parametrize("n_languages", [103, 1500])
+def test_every_declared_language_is_modelled_and_keeps_its_documents(spark, n_languages):
+    draw, rows = random.Random(2), []
+    for letters in list(product(ascii_lowercase, repeat=3))[:n_languages]:
+        words = ["".join(draw.choices(ascii_lowercase, k=5)) for _ in range(8)]
+        texts = (" ".join(draw.choices(words, k=30)) for _ in range(draw.randint(1, 4)))
+        rows += [(None, text, "".join(letters), "one source") for text in texts]
+    docs = documents(spark, rows)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert in_order(row[:4] for row in kept.collect()) == in_order(rows)
+
+
+def test_a_model_that_does_not_fit_raises(spark):
+    with pytest.raises(ValueError, match="raise max_cells"):
+        language.train_language_model(documents(spark, [(1, ENGLISH, "en")]), max_cells=10)
+
+
 def test_rejected_documents_go_and_the_others_stay_as_they_are(spark, model):
     staying = [(1, ENGLISH, "en", "a"), (1, ENGLISH, "en", "a"), (None, GERMAN, None, None)]
     docs = with_clashing_columns(documents(spark, [*staying, (1, "42", "en"), (None, None)]))
@@ -109,6 +154,21 @@ def test_signals_of_a_page(spark):
     assert second == (2, None, None, None)
 
 
+def test_no_markup_costs_a_page_its_text(spark, model):
+    as_references = "".join(f"&#{ord(letter)};" for letter in ENGLISH)
+    pages = [
+        f"<nav-bar></nav-bar><p>{ENGLISH}",
+        f"<p>{as_references}</p>",
+        f"<script-box><footer-note>{ENGLISH}",
+        "<nav>" * 20_000 + f"<p>{ENGLISH}",
+        f"<ASIDE class=x>{GERMAN}</aside >{ENGLISH.replace(' ', '<br>')}<!-- {GERMAN}",
+    ]
+    rows = corpus_table(spark, "pages", [(n, None, page) for n, page in enumerate(pages)])
+    signals = language.page_signals(rows, F.col("page_id"))
+    assert [row.text.split() for row in signals.collect()] == [ENGLISH.split()] * len(pages)
+    assert values(language.identify_languages(signals, model), "language") == [("en",)] * len(pages)
+
+
 def test_held_out_documents_are_identified_without_their_declaration(spark, data):
     docs = read_corpus(spark, data, "documents")
     trained = language.train_language_model(docs.where(~is_held_out()))

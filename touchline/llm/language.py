@@ -6,21 +6,27 @@ The text model counts letter trigrams. The other two factors are estimated from
 by summing what the texts alone suggest: how often declarations are right, and which languages each
 host writes. A host borrows strength from its domain, that from its suffix, and that from the whole
 corpus and the suffix's country.
+
+There may be any number of languages. The model holds only the trigrams that each has been seen to
+use, and a text or host is counted only under the languages that contend for it.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName
+from touchline.functions.markup import text_of, visible
 from touchline.llm import batches
-from touchline.llm.expressions import let, or_empty, total
-from touchline.llm.tables import frugally, row_key, settle, without_rows
+from touchline.llm.expressions import or_empty
+from touchline.llm.tables import row_key, settle, without_rows
+from touchline.operators.skew import join_lookup
 
 UNDETERMINED = "und"
 MIN_CONFIDENCE = 0.8
@@ -50,45 +56,85 @@ _BACKGROUND_SHARE = 0.05
 
 # Trigrams overlap threefold, so each counts as a third of an observation.
 _TRIGRAM_WEIGHT = 1 / 3
+_UNSEEN_LOG_ODDS = _TRIGRAM_WEIGHT * math.log(_BACKGROUND_SHARE)
 
+# Among 10**15 texts, host and declaration together favour no language by more than 10**80. One
+# whose likelihood is behind by this factor thus has a posterior that doubles cannot add to 1.
+_NEGLIGIBLE = 1e-100
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """Per language and trigram bucket, the log-likelihood against that of an unknown language."""
+# Texts and languages are multiplied in blocks of these sizes.
+_TEXTS_AT_ONCE, _LANGUAGES_AT_ONCE = 64, 64
 
-    languages: list[str]
-    log_odds: np.ndarray
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """Log-likelihoods of trigram buckets, against those of an unknown language.
 
-def train_language_model(labelled: DataFrame, max_languages: int = 100) -> LanguageModel:
-    """Count the trigrams of every ``text`` under its ``lang``.
+    A bucket that a language never had has ``_UNSEEN_LOG_ODDS``. The others have their ``lifts`` on
+    top of that, and are listed by ``cells``, bucket * number of languages + language, ascending.
+    """
 
-    The model's size is bounded by ``max_languages``; those with the most texts are modelled. Rows
-    with a null text or no readable language tag teach nothing. No rows give a model of no language.
+    languages: list[str]
+    cells: np.ndarray
+    lifts: np.ndarray
+
+    def log_odds(self, texts: pa.Array) -> np.ndarray:
+        """For a few texts, the log-likelihood in each language and, last, an unknown one's 0."""
+        owners, buckets = _trigrams(texts)
+        is_used = np.zeros(_BUCKETS, bool)
+        is_used[buckets] = True
+        used, places = np.flatnonzero(is_used), np.empty(_BUCKETS, np.intp)
+        places[used] = np.arange(len(used))
+        counts = np.bincount(owners * len(used) + places[buckets], None, len(texts) * len(used))
+        counts = counts.reshape(len(texts), len(used)).astype(float)
+
+        unseen = _UNSEEN_LOG_ODDS * counts.sum(axis=1, keepdims=True)
+        firsts = range(0, len(self.languages), _LANGUAGES_AT_ONCE)
+        known = (unseen + counts @ self._dense_lifts(used, first) for first in firsts)
+        return np.hstack([*known, np.zeros_like(unseen)])
+
+    def _dense_lifts(self, buckets: np.ndarray, first: int) -> np.ndarray:
+        """A row per bucket and a column for each of the next languages from ``first`` on."""
+        width = min(_LANGUAGES_AT_ONCE, len(self.languages) - first)
+        lowest = (buckets * len(self.languages) + first).astype(self.cells.dtype)
+        starts, ends = np.searchsorted(self.cells, [lowest, lowest + width])
+        rows = np.repeat(np.arange(len(buckets)), ends - starts)
+        listed = np.arange(len(rows)) + (ends - np.cumsum(ends - starts))[rows]
+        lifts = np.zeros((len(buckets), width))
+        lifts[rows, self.cells[listed] - lowest[rows]] = self.lifts[listed]
+        return lifts
+
+
+def train_language_model(labelled: DataFrame, max_cells: int = 1 << 25) -> LanguageModel:
+    """Count the trigrams of every ``text`` under its ``lang``. Every declared language is modelled.
+
+    The model takes 8 bytes for each language and bucket that occur together. If there are more than
+    ``max_cells`` of those, this raises; nothing is ever left out, so there are no ties to break.
+
+    Rows with a null text or no readable language tag teach nothing. Texts of any length count
+    whole, and repeated ones each time. Other columns are ignored. No rows give no language.
     """
     rows = labelled.select(language_code("lang").alias("lang"), "text").dropna()
-    commonest = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
-    languages = sorted(row.lang for row in commonest)
+    # Codes have two or three letters, so there are under 20,000.
+    languages = sorted(row.lang for row in rows.select("lang").distinct().collect())
 
     def count(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), _BUCKETS), np.int64)
         for batch in batches.small_batches(texts):
-            for language in batch["lang"].unique().to_pylist():
-                buckets, _ = _trigrams(batch["text"].filter(pc.equal(batch["lang"], language)))
-                counts[languages.index(language)] += np.bincount(buckets, minlength=_BUCKETS)
-        counts[:, 0] = 0
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
-
-    partial = rows.where(F.col("lang").isin(languages)).mapInArrow(count, "cell long, n long")
-    with frugally(labelled.sparkSession):
-        cells = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(languages), _BUCKETS))
-    counts.ravel()[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    odds = (1 - _BACKGROUND_SHARE) * shares * _BACKGROUND_TRIGRAMS + _BACKGROUND_SHARE
-    odds[:, 0] = 1
-    return LanguageModel(languages, (_TRIGRAM_WEIGHT * np.log(odds)).astype(np.float32))
+            numbers = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.uint32)
+            owners, buckets = _trigrams(batch["text"])
+            cells, counts = np.unique_counts(buckets * len(languages) + numbers[owners])
+            yield pa.record_batch({"cell": cells.astype(np.int64), "n": counts})
+
+    partial = rows.mapInArrow(count, "cell long, n long")
+    summed = settle(partial.groupBy("cell").agg(F.sum("n").alias("n")), "trigram-counts")
+    if (n_cells := summed.count()) > max_cells:
+        raise ValueError(f"{len(languages)} languages take {n_cells:,} cells; raise max_cells")
+    cells, counts = (column.to_numpy() for column in summed.toArrow().sort_by("cell").columns)
+    own = cells % max(len(languages), 1)
+    shares = counts / np.bincount(own, counts)[own]
+    ratios = (1 - _BACKGROUND_SHARE) * shares * _BACKGROUND_TRIGRAMS / _BACKGROUND_SHARE
+    lifts = _TRIGRAM_WEIGHT * np.log1p(ratios)
+    return LanguageModel(languages, cells.astype(np.uint32), lifts.astype(np.float32))
 
 
 def identify_languages(
@@ -109,39 +155,37 @@ def identify_languages(
     rows without a host share one. Ties go to the first language in alphabetical order. Every row,
     repeated or not, gives one row. Other columns are ignored; no rows give no rows.
     """
-    classes = [*model.languages, UNDETERMINED]
     tag = language_code("declared")
     declared = F.when(tag.isin(model.languages), tag).when(tag.isNotNull(), UNDETERMINED)
     scored = texts.select(
         "key",
-        declared.alias("declared"),
+        or_empty(declared).alias("declared"),
         F.lower(or_empty("host")).alias("host"),
-        or_empty("text").rlike(r"\p{L}").alias("has_letters"),
-        _text_evidence(texts, model).alias("evidence"),
+        _contenders(texts, model).alias("contenders"),
     )
-    nothing = F.lit([0.0] * len(classes))
-    votes = F.when(F.col("has_letters"), _softmax(F.col("evidence"))).otherwise(nothing)
-    rows = settle(scored.withColumn("votes", votes), "language-evidence")
-
-    overall, declaration = _corpus_statistics(rows, classes)
-    hosts = _host_priors(rows, classes, overall, prior_strength)
-    prior = _smoothed(F.col("host_votes"), F.col("votes"), F.col("inherited"), prior_strength)
-    context = F.zip_with(prior, declaration, lambda host, declared: F.log(host * declared))
-    posterior = _softmax(F.zip_with("evidence", context, lambda text, rest: text + rest))
-
-    def likeliest(scores: str) -> Column:
-        best = F.lit(classes)[F.array_position(scores, F.array_max(scores)) - 1]
-        return F.when(F.col("has_letters"), best).otherwise(UNDETERMINED)
-
-    fused = rows.join(hosts, "host").withColumn("posterior", posterior)
-    judged = fused.select(
-        "key",
-        likeliest("posterior").alias("language"),
-        F.when(F.col("has_letters"), F.array_max("posterior")).otherwise(0.0).alias("confidence"),
-        likeliest("evidence").alias("text_language"),
+    rows = settle(scored.withColumn("row_no", F.monotonically_increasing_id()), "language-votes")
+    votes = rows.select("*", F.inline("contenders")).drop("contenders")
+
+    declarations = _declarations(votes, len(model.languages) + 1)
+    hosts = _host_priors(votes, declarations, prior_strength)
+    joined = votes.join(hosts, ["host", "language"]).join(declarations, ["declared", "language"])
+    # All languages of a text have the same divisor in their prior, so it is left out.
+    prior = _others("host_votes", "vote") + prior_strength * F.col("inherited")
+    weighed = joined.withColumn("weight", F.col("vote") * prior * F.col("declaration"))
+
+    def likeliest(score: str) -> Column:
+        ranking = F.struct(-F.col(score), F.col("language") == UNDETERMINED, "language")
+        return F.min(ranking)["language"]
+
+    judged = weighed.groupBy("row_no", "key").agg(
+        likeliest("weight").alias("language"),
+        (F.max("weight") / F.sum("weight")).alias("confidence"),
+        likeliest("vote").alias("text_language"),
     )
-    is_known = F.col("language") != UNDETERMINED
-    return judged.withColumn("accepted", is_known & (F.col("confidence") >= min_confidence))
+    no_verdict = map(F.lit, [UNDETERMINED, 0.0, UNDETERMINED])
+    letterless = rows.where(F.size("contenders") == 0).select("key", *no_verdict)
+    is_accepted = (F.col("language") != UNDETERMINED) & (F.col("confidence") >= min_confidence)
+    return judged.drop("row_no").union(letterless).withColumn("accepted", is_accepted)
 
 
 def drop_unidentified(
@@ -161,14 +205,20 @@ def document_signals(docs: DataFrame, key: Column) -> DataFrame:
 
 
 def page_signals(pages: DataFrame, key: Column) -> DataFrame:
-    """Web pages as input: their visible text, the root element's ``lang`` and the url's host."""
-    furniture = r"<(script|style|nav|aside|footer)\b.*?(?:</\1\s*>|\z)"
-    markup = rf"(?is)<!--.*?(?:-->|\z)|{furniture}|<[^<>]*>|&#?\w+;"
+    """Web pages as input: their visible text, the root element's ``lang`` and the url's host.
+
+    Closed ``nav``, ``aside`` and ``footer`` elements are left out, since they speak the site's
+    language, and references are decoded. Of broken markup, only an open comment or script hides
+    what follows it. A page of any length is read whole. A null ``html`` or ``url`` gives nulls, and
+    what cannot be found is empty. Every row gives one row; other columns are ignored.
+    """
+    furniture = r"(?i)<(nav|aside|footer)(?=[\s/>])(?:[^<]++|<(?!/?\1[\s/>]))*+</\1\s*>"
+    content = F.regexp_replace(visible("html"), furniture, " ")
     declared = r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?([\w-]+)"""
     host = r"^\s*(?:[\w+.-]+:)?(?://)(?:[^/?#]*@)?([^/?#:\s]*[^/?#:\s.])"
     return pages.select(
         key.alias("key"),
-        F.regexp_replace("html", markup, " ").alias("text"),
+        text_of(F.replace(content, F.lit("<"), F.lit(" <"))).alias("text"),
         F.regexp_extract("html", declared, 1).alias("declared"),
         F.regexp_extract("url", host, 1).alias("host"),
     )
@@ -181,9 +231,9 @@ def language_code(tag: ColumnOrName) -> Column:
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of the three bytes around every byte, and where each text starts among them.
+    """Owner and bucket of the three bytes around every byte of a letter.
 
-    All of ASCII but its letters reads as one separator, and a trigram around that has bucket 0.
+    All of ASCII but its letters reads as one separator.
     """
     lowered = pc.utf8_lower(texts.cast(pa.string()).fill_null(""))
     padded = pc.binary_join_element_wise(lowered, "", " ")
@@ -193,87 +243,73 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     letters = np.pad(raw * is_letter, 1).astype(np.uint32)
     packed = letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]
     # Knuth's multiplicative hash.
-    buckets = packed * np.uint32(2654435761) >> (32 - _BUCKET_BITS)
-    return (buckets * is_letter).astype(np.intp), np.cumsum(sizes) - sizes
-
-
-def _text_evidence(texts: DataFrame, model: LanguageModel) -> Column:
-    """The text's log-likelihood in each language and, last, the 0 of an unknown one."""
-    shared = texts.sparkSession.sparkContext.broadcast(model.log_odds)
-
-    @F.arrow_udf("array<double>")
-    def evidence(batch: pa.Array) -> pa.Array:
-        scores = np.zeros((len(batch), len(shared.value) + 1))
-        for rows in batches.text_slices(batch):
-            buckets, starts = _trigrams(batch[rows])
-            for language, log_odds in enumerate(shared.value):
-                scores[rows, language] = np.add.reduceat(log_odds[buckets], starts, dtype=float)
-        lists = pa.FixedSizeListArray.from_arrays(scores.ravel(), scores.shape[1])
-        return lists.cast(pa.list_(pa.float64()))
-
-    return evidence("text")
-
-
-def _summed(votes: str, count: int) -> Column:
-    return F.array(*(F.sum(F.col(votes)[place]) for place in range(count)))
-
-
-def _normalised(weights: Column) -> Column:
-    def shares(bound: Column) -> Column:
-        return let(total(bound, "double"), lambda whole: F.transform(bound, lambda w: w / whole))
-
-    return let(weights, shares)
-
-
-def _softmax(scores: Column) -> Column:
-    def relative(bound: Column) -> Column:
-        return let(F.array_max(bound), lambda best: F.transform(bound, lambda s: F.exp(s - best)))
-
-    return _normalised(let(scores, relative))
-
-
-def _smoothed(votes: Column, own_votes: Column, parent: Column, strength: float) -> Column:
-    """A level's language shares without one of its members, smoothed towards the level above."""
-    others = F.zip_with(votes, own_votes, lambda whole, own: F.greatest(whole - own, F.lit(0.0)))
-    return _normalised(F.zip_with(others, parent, lambda count, share: count + strength * share))
-
-
-def _corpus_statistics(rows: DataFrame, classes: list[str]) -> tuple[np.ndarray, Column]:
-    """The share of each language, and P(the row's declaration | language) as a column."""
-    counts = dict(rows.groupBy("declared").agg(_summed("votes", len(classes))).collect())
-    overall = np.sum([np.ones(len(classes)), *counts.values()], axis=0)
+    buckets = packed[is_letter] * np.uint32(2654435761) >> (32 - _BUCKET_BITS)
+    n_letters = np.add.reduceat(is_letter, np.cumsum(sizes) - sizes)
+    return np.repeat(np.arange(len(sizes)), n_letters), buckets
+
+
+def _contenders(texts: DataFrame, model: LanguageModel) -> Column:
+    """Each ``language`` with the ``vote`` that the text alone gives it; none without a letter."""
+    shared = texts.sparkSession.sparkContext.broadcast((model.languages, model.cells, model.lifts))
+
+    @F.arrow_udf("array<struct<language string, vote double>>")
+    def contenders(batch: pa.Array) -> pa.Array:
+        own, lists = LanguageModel(*shared.value), []
+        names = pa.array([*own.languages, UNDETERMINED])
+        has_letter = np.array(pc.match_substring_regex(batch, r"\pL").fill_null(False))
+        for start in range(0, len(batch), _TEXTS_AT_ONCE):
+            some = slice(start, start + _TEXTS_AT_ONCE)
+            scores = own.log_odds(batch[some])
+            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+            rows, listed = np.nonzero((odds > _NEGLIGIBLE) & has_letter[some, None])
+            fields = names.take(listed), odds[rows, listed] / odds.sum(axis=1)[rows]
+            entries = pa.StructArray.from_arrays(fields, ["language", "vote"])
+            offsets = np.searchsorted(rows, np.arange(len(scores) + 1))
+            lists.append(pa.ListArray.from_arrays(offsets, entries))
+        return pa.concat_arrays(lists)
+
+    return contenders("text")
+
+
+def _others(votes: str, own_votes: str) -> Column:
+    """A level's votes without those of one of its members."""
+    return F.greatest(F.col(votes) - F.col(own_votes), F.lit(0.0))
+
+
+def _declarations(votes: DataFrame, n_classes: int) -> DataFrame:
+    """P(``declared`` | ``language``) as ``declaration``, and the language's ``overall`` share."""
+    pairs = settle(votes.groupBy("declared", "language").agg(F.sum("vote").alias("n")), "confusion")
+    n_texts = pairs.agg(F.sum("n")).first()[0] or 0
+    is_declared, of_language = F.col("declared") != "", Window.partitionBy("language")
     # Before any text is seen, a declaration is taken to be right nine times in ten.
-    assumed = 9 * np.eye(len(classes)) + 1 / len(classes)
-    confusion = assumed + [counts.get(name, np.zeros(len(classes))) for name in classes]
-    table = F.map_from_arrays(F.lit(classes), _matrix(confusion / confusion.sum(axis=0)))
-    likelihood = F.coalesce(table[F.col("declared")], F.lit([1.0] * len(classes)))
-    return overall / overall.sum(), likelihood
+    assumed = 9 * (F.col("declared") == F.col("language")).cast("int") + 1 / n_classes
+    n_declared = F.sum(F.when(is_declared, F.col("n"))).over(of_language)
+    likelihood = F.when(is_declared, (F.col("n") + assumed) / (n_declared + 10)).otherwise(1.0)
+    overall = (F.sum("n").over(of_language) + 1) / (n_texts + n_classes)
+    table = pairs.withColumns({"declaration": likelihood, "overall": overall})
+    return settle(table.drop("n"), "declarations")
 
 
-def _matrix(values: np.ndarray) -> Column:
-    return F.from_json(F.lit(str(values.tolist())), "array<array<double>>")
-
-
-def _host_priors(
-    rows: DataFrame, classes: list[str], overall: np.ndarray, strength: float
-) -> DataFrame:
-    """Per ``host``: its texts' summed ``host_votes`` and the prior ``inherited`` from above."""
+def _host_priors(votes: DataFrame, declarations: DataFrame, strength: float) -> DataFrame:
+    """Per ``host`` and ``language``: the summed ``host_votes``, and the prior ``inherited``."""
     registered = r"[^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)$|^[^.]*$"
-    by_host = rows.groupBy("host").agg(_summed("votes", len(classes)).alias("host_votes"))
+    by_host = votes.groupBy("host", "language").agg(F.sum("vote").alias("host_votes"))
     levels = {
         "domain": F.regexp_extract("host", registered, 0),
         "suffix": F.regexp_extract("host", r"\.([a-z][^.]*)$", 1),
     }
-    hosts = joined = settle(by_host.withColumns(levels), "hosts")
-    for level in levels:
-        votes = _summed("host_votes", len(classes)).alias(f"{level}_votes")
-        joined = joined.join(settle(hosts.groupBy(level).agg(votes), level), level)
-
-    prior = F.lit(overall.tolist())
-    for language, is_it in zip(classes, np.eye(len(classes))):
-        if language in COUNTRY_SUFFIXES:
-            at_home = F.col("suffix").isin(COUNTRY_SUFFIXES[language])
-            prior = F.when(at_home, F.lit((0.8 * is_it + 0.2 * overall).tolist())).otherwise(prior)
-    prior = _smoothed(F.col("suffix_votes"), F.col("domain_votes"), prior, strength)
-    prior = _smoothed(F.col("domain_votes"), F.col("host_votes"), prior, strength)
-    return settle(joined.select("host", "host_votes", prior.alias("inherited")), "host-priors")
+    hosts = settle(by_host.withColumns(levels), "hosts")
+    joined = hosts.join(declarations.select("language", "overall").distinct(), "language")
+    sums = {f"{level}_texts": [level] for level in ["host", *levels]}
+    for name, keys in (sums | {f"{level}_votes": [level, "language"] for level in levels}).items():
+        joined = join_lookup(joined, hosts.groupBy(keys).agg(F.sum("host_votes").alias(name)), keys)
+
+    prior = F.col("overall")
+    for language, suffixes in COUNTRY_SUFFIXES.items():
+        at_home = 0.8 * (F.col("language") == language).cast("int") + 0.2 * F.col("overall")
+        prior = F.when(F.col("suffix").isin(suffixes), at_home).otherwise(prior)
+    for level, member in (("suffix", "domain"), ("domain", "host")):
+        n_votes, n_texts = (_others(f"{level}_{n}", f"{member}_{n}") for n in ("votes", "texts"))
+        prior = (n_votes + strength * prior) / (n_texts + strength)
+    table = joined.select("host", "language", "host_votes", prior.alias("inherited"))
+    return settle(table, "host-priors")
