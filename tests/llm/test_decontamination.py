@@ -16,6 +16,7 @@ from tests.llm.made_up import (
     with_clashing_columns,
 )
 from tests.support import records, values
+from touchline.llm import decontamination
 from touchline.llm.decontamination import (
     MAX_BROADCAST_BYTES,
     cut_contaminated_spans,
@@ -30,7 +31,7 @@ ITEMS = [
 ]
 
 
-@pytest.mark.parametrize("max_bytes", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("max_bytes", [MAX_BROADCAST_BYTES, 800], ids=["whole", "in parts"])
 def test_overlaps_equal_a_plain_scan(spark, max_bytes):
     draw = random.Random(1)
     items = ITEMS * 2 + [(20 + n, " ".join(random_words(draw, n, 3))) for n in range(4, 30)]
@@ -47,6 +48,28 @@ def test_overlaps_equal_a_plain_scan(spark, max_bytes):
     assert in_order(found.drop("row").collect()) == in_order(brute_force.overlaps(rows, items))
 
 
+@pytest.mark.parametrize("max_bytes, n_scans", [(MAX_BROADCAST_BYTES, 1), (400_000, 2)])
+def test_only_hits_leave_the_scan_however_large_the_benchmark(
+    spark, monkeypatch, max_bytes, n_scans
+):
+    draw, written, settle = random.Random(2), [], decontamination.settle
+    items = [(n, " ".join(random_words(draw, n % 60 + 1, 3000))) for n in range(4000)]
+    rows = [(n, " ".join(random_words(draw, 1000, 3000))) for n in range(100)] + items[50:60]
+
+    def counted(df, label):
+        table = settle(df, label)
+        written.extend([table.count()] * (label == "candidates"))
+        return table
+
+    monkeypatch.setattr(decontamination, "settle", counted)
+    benchmark = corpus_table(spark, "benchmark", items)
+    found = find_overlaps(documents(spark, rows), benchmark, max_broadcast_bytes=max_bytes)
+    expected = brute_force.overlaps(rows, items)
+    assert in_order(found.drop("row").collect()) == in_order(expected)
+    assert len(written) == n_scans
+    assert sum(written) <= sum(n_scans + len(hit) for _, _, hit, _ in expected) < 4000
+
+
 def test_stored_documents_equal_a_plain_scan(spark, data):
     overlaps = brute_force.overlaps(
         stored_rows(data, "documents", 2), stored_rows(data, "benchmark")

@@ -1,8 +1,8 @@
 """Finding and removing passages of test items in training texts, with built-in functions only.
 
-The hashes of the items' windows are broadcast. Each executor slides over its own texts, looks up
-the windows that open with a known word, and confirms a hit by comparing the words themselves. Only
-hits and one row per text are shuffled.
+A compact set of the hashes of the items' windows is broadcast. Each executor slides over its own
+texts and looks up the windows that open with a known word. Only those that it finds leave the task,
+to be confirmed by comparing the words themselves.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.expressions import let, matches, positions
 from touchline.llm.tables import rewrite_texts, row_key, settle, without_rows
+from touchline.operators.frames import stack
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 256 << 20
@@ -19,8 +20,13 @@ MAX_BROADCAST_BYTES = 256 << 20
 # All of ASCII but its letters and digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
-# What a word or an item id takes in a broadcast row, besides its characters.
-_BYTES_PER_ELEMENT = 24
+# Opening words are known by a hash of so many values, which bounds their table at some 30 MB.
+_OPENINGS = 1 << 18
+
+# The set is a table of buckets, each with an array of about this many 32-bit fingerprints. A hash
+# then takes 4 bytes in its array, and under 4 more as its share of the bucket's row and slot.
+_BUCKET_SIZE = 32
+_BYTES_PER_HASH = 8
 
 
 def find_overlaps(
@@ -34,7 +40,8 @@ def find_overlaps(
     Words are runs of ASCII letters, digits and other scripts, with A-Z lower-cased. A window is
     ``width`` consecutive words of an item's ``text``, or all words of a shorter item.
     ``hit_words`` lists the positions, from 0, of the words inside any occurrence of a window.
-    Windows that take over ``max_broadcast_bytes`` are joined by a shuffle, with the same result.
+    A set of more than ``max_broadcast_bytes``, by default 33 million windows, is broadcast in parts
+    of that size, and the texts are scanned once for each.
 
     Null and empty texts and items have no words. Texts of any length are scanned whole. Rows equal
     in id and text are reported once, and a null id is an id like any other. Repeated items count
@@ -42,38 +49,25 @@ def find_overlaps(
     benchmark hits nothing, and no documents give no rows.
     """
     windows = settle(_windows(benchmark, width), "windows")
-    elements = F.size("window") + F.size("item_ids")
-    size = _BYTES_PER_ELEMENT * elements + F.octet_length(F.concat_ws("", "window"))
-    n_bytes, widths = windows.agg(F.sum(size), F.collect_set(F.size("window"))).first()
-
-    texts = docs.select(row_key(), _normalised_words().alias("words"))
-    starts = texts.select("*", F.posexplode_outer("words").alias("start", "word"))
-    # One row of every text gets through all filters, so that clean texts are reported too.
-    is_first = F.zeroifnull("start") == 0
-    known = windows.withColumn("digest", F.xxhash64("window"))
-    if (n_bytes or 0) <= max_broadcast_bytes:
-        by_opening = windows.groupBy(F.xxhash64(F.col("window")[0]).alias("opening"))
-        openings = F.broadcast(by_opening.agg(F.collect_set(F.size("window")).alias("widths")))
-        starts = starts.join(openings, F.xxhash64("word") == F.col("opening"), "left")
-        starts = starts.where(is_first | F.col("widths").isNotNull())
-        known = F.broadcast(known)
-    else:
-        starts = starts.withColumn("widths", F.lit(widths))
-
-    seen = starts.withColumn("width", F.explode_outer("widths")).select(
-        "row",
-        "start",
-        F.size("words").cast("bigint").alias("n_words"),
-        F.slice("words", F.col("start") + 1, "width").alias("seen"),
-    )
-    is_hit = F.col("seen") == F.col("window")
-    found = seen.join(known, F.xxhash64("seen") == F.col("digest"), "left").where(is_first | is_hit)
-    covered = F.sequence("start", F.col("start") + F.size("window") - 1)
-    per_text = found.groupBy("row", "n_words").agg(
-        _union_of(F.when(is_hit, covered)).alias("hit_words"),
-        _union_of(F.when(is_hit, F.col("item_ids"))).alias("item_ids"),
+    opening = F.pmod(F.xxhash64(F.col("window")[0]), _OPENINGS).alias("opening")
+    openings = windows.groupBy(opening).agg(F.collect_set(F.size("window")).alias("widths"))
+    n_buckets = windows.count() // _BUCKET_SIZE + 1
+    per_part = max(max_broadcast_bytes // (_BUCKET_SIZE * _BYTES_PER_HASH), 1)
+
+    def scan(first: int) -> DataFrame:
+        hashes = windows.withColumns(_hashed(n_buckets))
+        part = hashes.where(F.col("bucket").between(first, first + per_part - 1))
+        buckets = part.groupBy("bucket").agg(F.collect_list("fingerprint").alias("fingerprints"))
+        return settle(_candidates(docs, openings, buckets, n_buckets), "candidates")
+
+    scans = [scan(first) for first in range(0, n_buckets, per_part)]
+    hits = stack(*scans).join(windows, "window")
+    covered = F.sequence("start", F.col("start") + F.array_size("window") - 1)
+    per_text = stack(hits, scans[0].where("start = 0").drop("window")).groupBy("row", "n_words")
+    found = per_text.agg(
+        _union_of(covered).alias("hit_words"), _union_of(F.col("item_ids")).alias("item_ids")
     )
-    return per_text.select("row.doc_id", "n_words", "hit_words", "item_ids", "row")
+    return found.select("row.doc_id", "n_words", "hit_words", "item_ids", "row")
 
 
 def drop_contaminated(
@@ -104,6 +98,40 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFram
     return find_overlaps(docs, benchmark, width).where(F.size("hit_words") > 0)
 
 
+def _hashed(n_buckets: int) -> dict[str, Column]:
+    """Where the set keeps a ``window``, and what it keeps of it."""
+    digest = F.xxhash64("window")
+    upper_half = F.shiftright(digest, 32).cast("int")
+    return {"bucket": F.pmod(digest, n_buckets), "fingerprint": upper_half}
+
+
+def _candidates(
+    docs: DataFrame, openings: DataFrame, buckets: DataFrame, n_buckets: int
+) -> DataFrame:
+    """Each ``window`` whose hash is in the set, with its ``start`` and its text's ``n_words``.
+
+    Every text also has a row at start 0, with or without a window, so clean ones are reported too.
+    """
+    texts = docs.select(row_key(), _normalised_words().alias("words"))
+    starts = texts.select("*", F.posexplode_outer("words").alias("start", "word")).withColumns(
+        {"start": F.zeroifnull("start"), "opening": F.pmod(F.xxhash64("word"), _OPENINGS)}
+    )
+    is_first = F.col("start") == 0
+    opened = starts.join(F.broadcast(openings), "opening", "left")
+    opened = opened.where(is_first | F.isnotnull("widths"))
+    sized = opened.withColumn("n", F.explode_outer("widths"))
+    seen = sized.withColumn("window", F.slice("words", F.col("start") + 1, "n"))
+
+    looked_up = seen.withColumns(_hashed(n_buckets)).join(F.broadcast(buckets), "bucket", "left")
+    is_listed = F.array_contains("fingerprints", F.col("fingerprint"))
+    return looked_up.where(is_listed | is_first & F.col("n").eqNullSafe(F.get("widths", 0))).select(
+        "row",
+        F.size("words").cast("bigint").alias("n_words"),
+        "start",
+        F.when(is_listed, F.col("window")).alias("window"),
+    )
+
+
 def _normalised_words() -> Column:
     return matches(F.translate("text", ascii_uppercase, ascii_lowercase), f"[^{_SEPARATORS}]+")
 
