@@ -61,9 +61,60 @@ PAGES = {
         <div class="k9">{MENU}</div><div class="u">&copy; 2024 The Daily</div>""",
     "table": f"<table><tr><td>{MENU}<td>{PLAIN_STORY}<tr><td>&copy; 2024 The Daily</table>",
     "all in a form": f"<form><nav>{MENU}</nav><main>{PLAIN_STORY}</main><footer>Imprint",
+    "blog": f"""<div id="page" class="site"><a class="skip-link" href="#c">Skip to content</a>
+        <header id="masthead" class="site-header"><p class="site-title"><a href="/">The Daily</a>
+        </p></header><div id="content" class="site-content"><main id="main" class="site-main">
+        <article id="post-7" class="post-7 post hentry category-social tag-search">
+        <div class="entry-content clearfix">{PLAIN_STORY}<div class="sharedaddy sd-sharing-enabled">
+        <h3>Share this:</h3>{MENU}</div></div><footer class="entry-footer">Posted in news</footer>
+        </article><div id="comments" class="comments-area"><h2 class="comments-title">2 notes</h2>
+        <ol class="comment-list"><li class="comment even">{OPINION}<li>{OPINION}</ol></div></main>
+        <div id="secondary" class="widget-area" role="complementary">{OPINION}</div></div></div>""",
+    "utility classes": f"""<nav class="navbar border-bottom">{MENU}</nav><div class="container">
+        <div class="row g-5"><div class="col-md-8 pb-4 border-bottom">{PLAIN_STORY}</div>
+        <div class="col-md-4 sidebar">{OPINION}</div></div></div><footer>Imprint</footer>""",
+    "custom elements": f"""<app-root><site-header>The Daily</site-header><nav-bar>{MENU}</nav-bar>
+        <app-story>{PLAIN_STORY}</app-story><comment-list>{OPINION * 2}</comment-list>
+        <site-footer>Imprint and contact</site-footer></app-root>""",
     "bare": f"<title>x</title><style>p {{}}</style><!-- <p>old</p> --><![weird]>{PLAIN_STORY}",
 }
 
+HEADLINE, FIRST, SECOND, SUBHEADING, LAST = (html.escape(line) for line in LINES)
+OPENING, CLOSING = f"<p>{FIRST}</p><p>{SECOND}</p>", f"<h2>{SUBHEADING}</h2><p>{LAST}</p>"
+
+# What follows the headline in articles whose names hint at furniture and mean none.
+MISLEADING = {
+    "styled wrapper": f'<div class="border-bottom">{OPENING}{CLOSING}</div>',
+    "styled part": f'<div class="side-by-side">{OPENING}</div>{CLOSING}',
+    "styled paragraph": f'<p class="margin-bottom">{FIRST}</p><p>{SECOND}</p>{CLOSING}',
+    "state of the page": f'<div class="body has-ads">{OPENING}{CLOSING}</div>',
+    "chapter": f'{OPENING}<section id="discussion"><h2>Discussion</h2><p>{LAST}</p></section>',
+    "chapter by another name": f'{OPENING}<section id="discussion">{CLOSING}</section>',
+    "untitled chapter": f'<section id="discussion">{OPENING}</section>{CLOSING}',
+    "anchors": f"""<h2 id="binary-search">Binary search</h2>{OPENING}
+        <h2 id="related-work">Related work</h2><p>{LAST}</p>""",
+    "anchor by another name": f'{OPENING}<h2 id="related-work">{SUBHEADING}</h2><p>{LAST}</p>',
+    "inline anchor": f'{OPENING}<h2><span id="Social_life">Social life</span></h2><p>{LAST}</p>',
+    "recipe": f'{OPENING}<section id="oat-cookies"><h2>Oat cookies</h2><p>{LAST}</p></section>',
+    "highlighted code": f'{OPENING}<pre>x = 1 <span class="comment"># one</span></pre>{CLOSING}',
+}
+
+# Furniture between two paragraphs of an article.
+INSETS = [
+    '<span class="advert">Buy dry boots today, two for one.</span>',
+    "<cookie-banner>We store small files on your device.</cookie-banner>",
+    "<cookie-banner><p>We store small files on your device.</p><p>Accept</p></cookie-banner>",
+    '<span class="ad"><span>Buy</span> boots.</span><ad-slot>Buy coats.</ad-slot>',
+    '<a class="promo" href="/boots">Buy dry boots today</a>',
+    '<p class="sponsored">This story is brought to you by a maker of boots.</p>',
+    '<div class="google-ad">Buy dry boots today, two for one.</div>',
+    '<div class="newsletter-cta"><p>Get our stories by mail every morning.</p></div>',
+    f'<section id="comments"><h2>Comments</h2>{OPINION * 3}</section>',
+    f'<section id="discussion"><div class="comment"><b>Ann</b>{OPINION}</div></section>',
+    f'<div class="related-stories"><h3>Related stories</h3>{MENU}</div>',
+    "<div hidden>Your session has run out.</div>",
+]
+
 
 @pytest.fixture(scope="module")
 def model(spark) -> ChainModel:
@@ -81,6 +132,28 @@ def test_the_same_story_comes_out_of_every_layout(model, layout):
     assert main_lines(model, PAGES[layout]) == LINES
 
 
+@pytest.mark.parametrize("frame", ["<article>{}</article>", '<div class="post">{}</div>'])
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_the_model_overrules_hints_that_mislead(model, layout, frame):
+    article = frame.format(f"<h1>{HEADLINE}</h1>{MISLEADING[layout]}")
+    blocks = page_blocks(article)
+    for page in (article, f"<nav>{MENU}</nav>{article}<footer>All rights reserved.</footer>"):
+        assert main_lines(model, page) == [block.text for block in blocks]
+    # Dropping whatever has a hint would lose text.
+    assert any(block.is_hinted() for block in blocks) or layout == "highlighted code"
+
+
+@pytest.mark.parametrize("inset", INSETS)
+def test_furniture_between_paragraphs_goes(model, inset):
+    assert main_lines(model, f"<article>{STORY.format(inset=inset)}</article>") == LINES
+
+
+@pytest.mark.parametrize("inset", INSETS[:4])
+def test_furniture_within_a_paragraph_goes_and_leaves_it_whole(model, inset):
+    story = PLAIN_STORY.replace("Nobody was", f"Nobody {inset} was")
+    assert main_lines(model, f"<article>{story}</article>") == LINES
+
+
 def test_composed_pages_that_it_was_not_trained_on(spark, model):
     right = found = wanted = 0
     for page, main_text in starter_pages(spark, count=300, seed=1).collect():
@@ -130,6 +203,7 @@ def test_stored_pages(spark, data):
 
 
 MARKUP_PIECES = [" ", *'< > </ <! [ -- p div li td h1 a body svg title &# & ; = " x 9'.split()]
+MARKUP_PIECES += ['<b class="ad">', "</b>", "<ad-slot>", "</ad-slot>", "<i id=side>", "<p>", "<h1>"]
 
 
 @hypothesis_settings(deadline=None, database=None)

@@ -76,14 +76,14 @@ def with_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 def self_labelled_pages(pages: DataFrame, max_pages: int = 300) -> DataFrame:
     """Of a hash sample of ``max_pages``, those whose own markup settles their ``main_text``.
 
-    That is so when one ``article`` element holds no furniture, and all else is furniture. For any
-    other page ``main_text`` is null.
+    That is so when nothing in the one ``article`` element hints at furniture, and all else does.
+    For any other page ``main_text`` is null.
     """
 
     def settled(html: str | None) -> str | None:
         blocks = page_blocks(html)
         inside = [block for block in blocks if "in article" in block.features]
-        unmarked = [block for block in blocks if "zone furniture" not in block.features]
+        unmarked = [block for block in blocks if not block.is_hinted()]
         is_plain = inside and inside == unmarked and html.lower().count("<article") == 1
         return "\n".join(block.text for block in inside) if is_plain else None
 

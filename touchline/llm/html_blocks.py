@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -20,15 +21,32 @@ UNSHOWN_TAGS = frozenset(
 CLOSED_BY = {
     "li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"
 }
+VOID_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# Tags, and words in classes, ids and roles, that hint at each kind of furniture. A hint is only
+# evidence for the model to weigh, since "border-bottom" is no footer.
+FURNITURE_HINTS = {
+    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar",
+    "header": "banner header masthead topbar",
+    "footer": "bottom contentinfo copyright foot footer",
+    "sidebar": "aside complementary rail side sidebar widget",
+    "notice": "alert consent cookie cookies dialog gdpr hidden modal notice popup",
+    "advert": "ad ads advert advertisement advertising adverts promo sponsor sponsored",
+    "form": "form login newsletter search signup subscribe",
+    "comments": "comment comments discussion replies reply responses",
+    "related": "recommended related share sharing social tags",
+}
+# Those of them that are also everyday words. What is learned of one carries over to the others.
+EVERYDAY_HINTS = frozenset(
+    "advertising alert banner bottom cookies copyright discussion foot form header hidden menu "
+    "navigation rail related responses search share sharing side social tags".split()
+)
 
-# Tags, and words in classes, ids and roles, that hint at the furniture of a page or at its content.
-FURNITURE_HINTS = frozenset(
-    "ad ads advert advertisement advertising adverts alert aside banner bottom breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog discussion foot footer form gdpr header hidden login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo rail recommended related replies "
-    "reply responses search share sharing side sidebar signup social sponsor sponsored subscribe "
-    "tags toolbar topbar widget".split()
+# Words that only describe the layout, and those that hint at content.
+LAYOUT_HINTS = frozenset(
+    "area bar block box container inline inner item left links list page panel posts right section "
+    "site slot top unit wrap wrapper".split()
 )
 CONTENT_HINTS = frozenset("article content entry main post story".split())
 
@@ -41,31 +59,80 @@ _STOCK_PHRASE = re.compile("|".join(STOCK_PHRASES))
 _SHORT_TEXT_CHARS = 200
 
 _ZONES = ("plain", "content", "article")
+_KINDS = {word: kind for kind, words in FURNITURE_HINTS.items() for word in words.split()}
+_TELLING_WORDS = LAYOUT_HINTS.union(_KINDS, CONTENT_HINTS)
+
+# An inline element of such a class is no part of the sentence around it.
+_INTERRUPTIONS = frozenset("ad ads advert advertisement adverts sponsored".split())
 
 
 class Block(NamedTuple):
     text: str
     features: list[str]
 
+    def is_hinted(self) -> bool:
+        """Whether the tag or name of an ancestor hints at furniture, rightly or not."""
+        return any(feature.startswith("hint ") for feature in self.features)
+
+
+class _Name(NamedTuple):
+    """The words of one class, of an id or of a tag. A role and a hiding style count as tags."""
+
+    source: str
+    words: list[str]
+
+    def manner(self) -> str:
+        if self.source == "tag":
+            return "tag"
+        return "plain" if _TELLING_WORDS.issuperset(self.words) else "mixed"
+
+
+@dataclass(eq=False, slots=True)
+class _Run:
+    """Text that has been read and is not yet a leaf, and the innermost element around all of it."""
+
+    pieces: list[str] = field(default_factory=list)
+    n_linked: int = 0
+    holder: "_Element | None" = None
+
 
 @dataclass(eq=False, slots=True)
 class _Element:
     tag: str
     parent: "_Element | None"
     words: list[str] = field(default_factory=list)
+    hinting: list[_Name] = field(default_factory=list)
     is_shown: bool = True
+    # For an inline element, the nearest ancestor that is not.
+    host: "_Element | None" = None
+    interrupted: _Run | None = None
     # About all that lies inside.
     n_chars: int = 0
     n_linked: int = 0
+    n_direct: int = 0
+    n_leaves: int = 0
+    heading: str = ""
     has_headline: bool = False
     has_article: bool = False
     # From the ancestors.
     zone: str = "plain"
+    in_story: bool = False
+    hints: frozenset[str] = frozenset()
     context: frozenset[str] = frozenset()
     names: tuple[str, ...] = ()
     # Steps down from the element with the most prose, as far as 3; None outside of it.
     depth: int | None = None
 
+    @property
+    def block(self) -> "_Element":
+        return self.host or self
+
+    @property
+    def container(self) -> "_Element":
+        """The element that holds this one's text as one of its paragraphs."""
+        block = self.block
+        return block.parent if block.tag == "p" or block.tag in HEADING_TAGS else block
+
 
 class _Leaf(NamedTuple):
     text: str
@@ -74,175 +141,269 @@ class _Leaf(NamedTuple):
 
 
 class _Reader(HTMLParser):
-    """Collects block elements in page order, and the runs of text between their tags."""
+    """Collects block and hinting elements in page order, and the runs of text between blocks."""
 
     def __init__(self):
         super().__init__()
         self.current = _Element("body", None)
         self.elements, self.leaves = [self.current], []
         self.open_tags = Counter()
-        self.pieces, self.n_linked, self.in_link, self.title = [], 0, False, ""
+        self.run, self.in_link, self.title = _Run(), False, ""
 
     def handle_starttag(self, tag, attrs):
-        if tag == "a":
-            self.in_link = any(name == "href" for name, _ in attrs)
-        elif tag == "br":
+        if tag == "br":
             self.handle_data(" ")
-        elif tag in UNSHOWN_TAGS:
+        elif tag in UNSHOWN_TAGS or tag in BLOCK_TAGS and not self.current.is_shown:
             self._open(tag, [])
-        elif tag in BLOCK_TAGS and self.current.is_shown:
-            self._end_block()
-            while self.current.tag in ("p", *CLOSED_BY.get(tag, "").split()):
+        elif tag in BLOCK_TAGS:
+            self._end_run()
+            while self.current.block.tag in ("p", *CLOSED_BY.get(tag, "").split()):
                 self._close()
             if tag not in ("hr", "body"):
-                self._open(tag, _attribute_words(attrs))
-        elif tag in BLOCK_TAGS:
-            self._open(tag, [])
+                self._open(tag, _names(tag, attrs))
+        elif self.current.is_shown and tag not in VOID_TAGS and tag not in ("html", "head"):
+            if attrs or "-" in tag or self.open_tags[tag]:
+                self._open_inline(tag, _names(tag, attrs))
+            if tag == "a":
+                self.in_link = any(name == "href" for name, _ in attrs)
 
     def handle_endtag(self, tag):
         if tag == "a":
             self.in_link = False
-        elif self.open_tags[tag]:
+        if self.open_tags[tag]:
             while self._close() != tag:
                 pass
 
     def handle_data(self, data):
         if self.current.is_shown:
-            self.pieces.append(data)
-            self.n_linked += len(data.strip()) if self.in_link else 0
+            self.run.pieces.append(data)
+            if shown := data.strip():
+                self.run.n_linked += len(shown) if self.in_link else 0
+                if not (self.run.holder and self.current.host):
+                    self.run.holder = self.current
         elif self.current.tag == "title" and not self.title:
             self.title = " ".join(data.split())
 
     def close(self):
         super().close()
-        self._end_block()
+        while self.current.parent:
+            self._close()
+        self._end_run()
 
-    def _open(self, tag: str, words: list[str]) -> None:
+    def _open(self, tag: str, names: list[_Name]) -> None:
         is_shown = self.current.is_shown and tag not in UNSHOWN_TAGS
-        self.current = _Element(tag, self.current, words, is_shown)
+        words = [word for name in names for word in name.words if word != tag]
+        self.current = _Element(tag, self.current, words, _hinting(names), is_shown)
         self.elements.append(self.current)
         self.open_tags[tag] += 1
 
+    def _open_inline(self, tag: str, names: list[_Name]) -> None:
+        """Only hints matter, and tags that would else close an ancestor of their name too early."""
+        hinting, host = _hinting(names), self.current.block
+        if not hinting and not self.open_tags[tag]:
+            return
+        self._open(tag, names)
+        clear = [name for name in hinting if name.manner() != "mixed" and name.source != "id"]
+        is_widget = bool(clear) and "-" in tag
+        self.current.host = None if is_widget else host
+        if is_widget or any(_INTERRUPTIONS.intersection(name.words) for name in clear):
+            self.current.interrupted, self.run = self.run, _Run()
+
     def _close(self) -> str:
         closed = self.current
-        if closed.is_shown:
-            self._end_block()
-            self.in_link = False
+        if closed.interrupted or closed.is_shown and not closed.host:
+            self._end_run()
+            self.run, self.in_link = closed.interrupted or self.run, False
         self.current = closed.parent
         self.open_tags[closed.tag] -= 1
         return closed.tag
 
-    def _end_block(self) -> None:
-        if self.pieces:
-            if text := " ".join("".join(self.pieces).split()):
-                self.leaves.append(_Leaf(text, self.current, min(self.n_linked, len(text))))
-            self.pieces, self.n_linked = [], 0
+    def _end_run(self) -> None:
+        if self.run.holder:
+            text = " ".join("".join(self.run.pieces).split())
+            self.leaves.append(_Leaf(text, self.run.holder, min(self.run.n_linked, len(text))))
+        if self.run.pieces:
+            self.run = _Run()
 
 
 def page_blocks(html: str | None) -> list[Block]:
-    """The page's blocks in order, with references decoded and white space reduced to one space."""
+    """The page's blocks in order, with references decoded and white space reduced to one space.
+
+    An advert or a widget in the middle of a paragraph is a block of its own, before that paragraph.
+    """
     reader = _Reader()
     # Browsers read "<![" as the start of a comment; the parser raises on some of its forms.
     reader.feed((html or "").replace("<![", "<! ["))
     reader.close()
-    _measure(reader.elements, reader.leaves)
-    _assign_zones(reader.elements)
-    headline = _headline_place(reader.leaves, reader.title)
-    _assign_context(reader.elements, reader.leaves, headline)
-    zones = {leaf.element.zone for leaf in reader.leaves}
+    elements, leaves = reader.elements, reader.leaves
+    _measure(elements, leaves)
+    headline = _headline_place(elements, leaves, reader.title)
+    story = _story_of(leaves[headline]) if headline >= 0 else None
+    _assign_zones(elements, story)
+    _assign_context(elements, leaves, story)
+    zones = {leaf.element.zone for leaf in leaves}
     best_zone = next((zone for zone in reversed(_ZONES) if zone in zones), "none")
     return [
         Block(leaf.text, _features(leaf, best_zone, reader.title, is_early=place < headline))
-        for place, leaf in enumerate(reader.leaves)
+        for place, leaf in enumerate(leaves)
     ]
 
 
-def _attribute_words(attrs: list[tuple[str, str | None]]) -> list[str]:
-    words = []
-    for name, value in attrs:
-        if name in ("class", "id", "role", "itemprop"):
-            words += map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", value or ""))
-        elif name == "hidden" or name == "style" and re.search(r"display:\s*none", value or ""):
-            words.append("hidden")
-    return words
+def _words(text: str) -> list[str]:
+    return [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", text)]
+
+
+def _names(tag: str, attrs: list[tuple[str, str | None]]) -> list[_Name]:
+    names = [_Name("class", _words(tag)) if "-" in tag else _Name("tag", [tag])]
+    for source, value in attrs:
+        if source in ("class", "id", "itemprop"):
+            names += (_Name(source, _words(name)) for name in (value or "").split())
+        elif source == "role":
+            names.append(_Name("tag", _words(value or "")))
+        elif source == "hidden" or source == "style" and re.search(r"display:\s*none", value or ""):
+            names.append(_Name("tag", ["hidden"]))
+    return names
+
+
+def _hinting(names: list[_Name]) -> list[_Name]:
+    return [name for name in names if not _KINDS.keys().isdisjoint(name.words)]
 
 
 def _measure(elements: list[_Element], leaves: list[_Leaf]) -> None:
     for text, element, n_linked in leaves:
         element.n_chars += len(text)
         element.n_linked += n_linked
+        element.n_leaves += 1
+        element.container.n_direct += len(text)
+        opened = element
+        while opened and not opened.heading:
+            opened.heading = text if element.block.tag in HEADING_TAGS else "-"
+            opened = opened.parent
     for element in reversed(elements[1:]):
         parent = element.parent
         parent.n_chars += element.n_chars
         parent.n_linked += element.n_linked
+        parent.n_leaves += element.n_leaves
         parent.has_headline |= element.has_headline or element.tag == "h1"
         is_article = element.tag == "main" or element.tag == "article" and element.has_headline
         parent.has_article |= element.has_article or is_article
 
-
-def _assign_zones(elements: list[_Element]) -> None:
-    """Sum up each element's ancestors in one word. What lies within furniture is furniture."""
     page = elements[0]
-    for element in elements[1:]:
-        zone, names = element.parent.zone, [element.tag, *element.words]
-        hints = FURNITURE_HINTS.intersection(names)
-        # Such as a form around the whole page, or a "has-sidebar" around the article.
+    for element in elements:
+        # What wraps the article is no furniture: a form around the page, or a "has-sidebar".
         is_most = 2 * (element.n_chars - element.n_linked) > page.n_chars - page.n_linked
         is_story = element.has_headline and (is_most or element.tag == "article")
-        is_wrapper = element.has_article or is_story
+        if is_story or element.has_article or element.tag == "main" or not element.n_chars:
+            element.hinting = []
+
+
+def _headline_place(elements: list[_Element], leaves: list[_Leaf], title: str) -> int:
+    """Of the top headings outside plain furniture, the one with most of the title, or else -1."""
+    _assign_zones(elements, None)
+    claims = [
+        (len(text) * (text in title), element.zone != "doubtful", -place)
+        for place, (text, element, n_linked) in enumerate(leaves)
+        if element.block.tag == "h1" or element.block.tag == "h2" and text in title
+        if element.zone != "furniture" and not n_linked
+    ]
+    return -max(claims)[-1] if claims else -1
+
+
+def _story_of(headline: _Leaf) -> _Element:
+    """The innermost element that has the headline and more than a header's worth of other text."""
+    story = headline.element.container
+    while story.parent and (story.n_leaves == 1 or story.zone == "heading"):
+        story = story.parent
+    return story
+
+
+def _assign_zones(elements: list[_Element], story: _Element | None) -> None:
+    """Sum up each element's ancestors in one word. What lies within furniture is furniture."""
+    for element in elements[1:]:
+        zone, in_story = element.parent.zone, element.parent.in_story
         if zone == "furniture":
             element.zone = zone
-        elif hints == {"header"} and zone != "plain":
-            element.zone = "heading"
-        elif hints and not is_wrapper and element.tag != "main":
-            element.zone = "furniture"
-        elif element.tag == "article":
+        elif element.hinting:
+            words, manners, _ = map(set, zip(*_readings(element)))
+            is_heading = words == {"header"} and (zone != "plain" or in_story)
+            is_clear = bool(manners & {"tag", "plain"})
+            element.zone = "heading" if is_heading else "furniture" if is_clear else "doubtful"
+        elif element.tag == "article" and zone != "doubtful":
             element.zone = "article"
-        elif zone == "plain" and CONTENT_HINTS.intersection(names):
+        elif zone == "plain" and CONTENT_HINTS.intersection([element.tag, *element.words]):
             element.zone = "content"
         else:
             element.zone = zone
+        element.in_story = in_story or element is story or element.zone == "article"
 
 
-def _headline_place(leaves: list[_Leaf], title: str) -> int:
-    """Of the top headings outside furniture, the one with most of the title, or else -1."""
-    claims = [
-        (len(text) * (text in title), -place)
-        for place, (text, element, n_linked) in enumerate(leaves)
-        if element.tag == "h1" or element.tag == "h2" and text in title
-        if element.zone != "furniture" and not n_linked
+def _readings(element: _Element) -> list[tuple[str, str, str]]:
+    """Each hinting word of an element, with the manner and the source of its name.
+
+    Within the story, a name that only repeats the element's heading is a title.
+    """
+    titled = set(_words(element.heading)) if element.parent.in_story else set()
+    return [
+        (word, name.manner() + " title" * is_title, name.source)
+        for name in element.hinting
+        for is_title in [name.source != "tag" and titled.issuperset(name.words)]
+        for word in name.words
+        if word in _KINDS
     ]
-    return -max(claims)[1] if claims else -1
 
 
-def _assign_context(elements: list[_Element], leaves: list[_Leaf], headline: int) -> None:
-    """Hand down ancestor tags, and marks for lying with the most prose or with the headline."""
-    prose, beside_headline = Counter(), None
-    for place, (text, element, n_linked) in enumerate(leaves):
+def _hint_features(element: _Element) -> Iterator[str]:
+    """What an element's hints say, each together with where it lies and what it holds."""
+    parent, block = element.parent, element.block
+    place = "story" if parent.in_story else "page"
+    role = "heading" if block.tag in HEADING_TAGS else element.tag
+    role = role if role in ("heading", "p", "section") else "box"
+    links = min(4 * element.n_linked // element.n_chars, 2)
+    is_most = 3 * element.n_chars > 2 * parent.n_chars
+    form = "note" if element.n_leaves == 1 else "prose" if is_most else "passage"
+    if element.n_leaves > 1 and 2 * element.n_direct < element.n_chars:
+        form = f"nested {form}"
+    for word, manner, source in _readings(element):
+        for subject in (word, f"any {_KINDS[word]}", f"everyday {word in EVERYDAY_HINTS}"):
+            yield f"hint {subject} {manner} in {place}"
+            yield f"hint {subject} in {place} on {form}"
+            yield f"hint {subject} {manner} in {place} on {form} {role}, most {is_most}"
+            yield f"hint {subject} in {place} as {source} of {role}"
+        yield f"hint {manner} in {place} as {source} of {role}"
+        yield f"hint {manner} in {place} on {form}, most {is_most}"
+        yield f"hint {manner} in {place} with links {links}"
+
+
+def _assign_context(elements: list[_Element], leaves: list[_Leaf], story: _Element | None) -> None:
+    """Hand down ancestor tags and hints, and marks for lying with the most prose or headline."""
+    prose = Counter()
+    for text, element, n_linked in leaves:
         if element.zone != "furniture":
-            container = element.parent if element.tag in ("p", "h1", "h2", "h3") else element
-            prose[container] += len(text) - n_linked
-            prose[container.parent] += (len(text) - n_linked) / 2
-            if place == headline:
-                beside_headline = container
-    marks = {"most prose": max(prose, key=prose.get, default=None), "headline": beside_headline}
+            prose[element.container] += len(text) - n_linked
+            prose[element.container.parent] += (len(text) - n_linked) / 2
+    marks = {"most prose": max(prose, key=prose.get, default=None), "headline": story}
     for element in elements:
         parent = element.parent or element
         own = (mark for mark, marked in marks.items() if marked is element)
-        element.context = parent.context.union([element.tag], own)
+        element.context = parent.context.union(BLOCK_TAGS.intersection([element.tag]), own)
+        own_hints = element.hinting and _hint_features(element)
+        element.hints = parent.hints.union(own_hints) if own_hints else parent.hints
         if element is marks["most prose"]:
             element.depth = 0
         elif parent.depth is not None:
             element.depth = min(parent.depth + 1, 3)
-        element.names = (*element.words, *parent.names)[:6]
+        element.names = (*(w for w in element.words if w not in _KINDS), *parent.names)[:6]
 
 
 def _features(leaf: _Leaf, best_zone: str, title: str, is_early: bool) -> list[str]:
     text, element, n_linked = leaf
-    zone, around = element.zone, element.parent or element
+    zone, block = element.zone, element.block
+    around = block.parent or block
+    if element.in_story and zone in ("furniture", "doubtful"):
+        zone = f"{zone} in story"
     phrase = len(text) < _SHORT_TEXT_CHARS and _STOCK_PHRASE.search(text.lower())
     own = [
-        f"tag {element.tag}",
+        f"tag {block.tag}",
         f"best zone {best_zone}",
         f"links {3 * n_linked // len(text)}",
         f"links around {3 * around.n_linked // around.n_chars}",
@@ -250,7 +411,7 @@ def _features(leaf: _Leaf, best_zone: str, title: str, is_early: bool) -> list[s
         f"stock phrase {bool(phrase)}",
         f"before headline {is_early}",
         f"sentence {text[-1] in '.!?。'}",
-        f"depth {element.depth} with headline {'headline' in element.context}",
+        f"depth {block.depth} with headline {'headline' in element.context}",
     ]
     return [
         f"zone {zone}",
@@ -259,4 +420,5 @@ def _features(leaf: _Leaf, best_zone: str, title: str, is_early: bool) -> list[s
         *(f"{zone}: {feature}" for feature in own),
         *(f"in {tag}" for tag in element.context),
         *(f"named {word}" for word in set(element.names)),
+        *element.hints,
     ]

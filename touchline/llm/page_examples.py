@@ -2,14 +2,16 @@
 
 A crawl labels only its well-marked pages itself. These composed ones add the other common ways of
 laying out an article and its furniture: named containers, containers whose names say nothing, and
-tables. But for a few stock phrases no feature depends on words, so those are random syllables.
+tables. Many have names inside their article that only look like those of furniture, and furniture
+in inline and custom elements. But for hints and a few stock phrases no feature depends on words, so
+those are random syllables.
 """
 
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.llm.html_blocks import STOCK_PHRASES
+from touchline.llm.html_blocks import FURNITURE_HINTS, STOCK_PHRASES
 from touchline.operators.frames import small_table
 
 # For each part of a page: the element that HTML has for it, if any, and class names in common use.
@@ -28,24 +30,31 @@ PARTS = {
     "wrapper": (None, "container page row wrapper has-sidebar"),
 }
 
+# Hints that also serve to style ordinary text, and those that may be all of a chapter's title.
+STYLING_WORDS = "alert banner bottom foot form header hidden rail side".split()
+CHAPTER_WORDS = "discussion responses".split()
+TOPIC_WORDS = "advertising consent cookies copyright form menu navigation search social".split()
+
+_HINT_WORDS = " ".join(FURNITURE_HINTS.values()).split()
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstv" for vowel in "aeiou"]
 
 
-def starter_pages(spark: SparkSession, count: int = 1000, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 1200, seed: int = 0) -> DataFrame:
     """``html`` and ``main_text`` of made-up pages."""
     random = Random(seed)
     pages = (_Page(random).compose() for _ in range(count))
     return small_table(spark, pages, {"html": "string", "main_text": "string"})
 
 
-def _inside(tag: str, inner: str) -> str:
-    return f"<{tag}>{inner}</{tag}>"
+def _inside(tag: str, inner: str, attributes: str = "") -> str:
+    return f"<{tag}{attributes}>{inner}</{tag}>"
 
 
 class _Page:
     def __init__(self, random: Random):
         self.random = random
         self.style = random.choice(["semantic", "semantic", "named", "named", "opaque", "table"])
+        self.misleads = random.random() < 0.5
         self.lines: list[str] = []
 
     def compose(self) -> tuple[str, str]:
@@ -89,17 +98,41 @@ class _Page:
     def repeated(self, make, least: int, most: int) -> str:
         return "".join(make() for _ in range(self.random.randint(least, most)))
 
-    def part(self, kind: str, inner: str, naming: float = 0.9) -> str:
+    def part(self, kind: str, inner: str, naming: float = 0.9, tagging: float = 0.85) -> str:
         """A container that says what it holds as plainly as the page's style does."""
         tag, names = PARTS[kind]
-        if tag and (kind == "form" or self.style == "semantic" and self.chance(0.85)):
-            return _inside(tag, inner)
         is_named = self.style in ("semantic", "named") and self.chance(naming)
+        is_form = kind == "form" and (not is_named or self.chance(tagging))
+        if tag and (is_form or self.style == "semantic" and self.chance(tagging)):
+            return _inside(tag, inner)
         if self.style == "table" and self.chance(0.5):
             return f"<table><tr><td>{inner}</td></tr></table>"
-        name = self.pick(*names.split()) if is_named else self.random.randrange(100)
+        name = self.name(kind, names) if is_named else str(self.random.randrange(100))
+        if is_named and kind in FURNITURE_HINTS:
+            if inner.startswith("<h") and self.chance(0.4):
+                inner = f"{inner[:4]}{name.replace('-', ' ').capitalize()} {inner[4:]}"
+            if self.chance(0.12):
+                return _inside(name if "-" in name else f"{name}-box", inner)
+            if "<" not in inner and self.chance(0.5):
+                return _inside(self.pick("span", "span", "ins", "p"), inner, f' class="{name}"')
+            if kind == "notice" and self.chance(0.15):
+                return _inside("div", inner, self.pick(" hidden", " role=dialog", " role=alert"))
         tag = self.pick("div", "div", "div", "section")
-        return f'<{tag} {self.pick("class", "id")}="{name}">{inner}</{tag}>'
+        return _inside(tag, inner, f' {self.pick("class", "id")}="{name}"')
+
+    def name(self, kind: str, usual: str) -> str:
+        """A usual name, or any hint of the kind, now and then with a word of the site's own."""
+        name = self.pick(*self.pick(usual, FURNITURE_HINTS.get(kind, usual)).split())
+        is_own = self.chance(0.45 if kind in ("advert", "notice", "form", "related") else 0.2)
+        return self.mixed(name) if is_own and name not in STYLING_WORDS else name
+
+    def mixed(self, word: str) -> str:
+        return "-".join(self.random.sample([word, self.words(1, 1).lower()], 2))
+
+    def styling(self, probability: float, words: list[str] = STYLING_WORDS) -> str:
+        """Now and then, a class that hints at furniture and means none."""
+        is_styled = self.misleads and self.chance(probability)
+        return f' class="{self.mixed(self.pick(*words))}"' if is_styled else ""
 
     def some(self, *kinds: str, chance: float = 0.35, naming: float = 0.9) -> str:
         chosen = (kind for kind in kinds if self.chance(chance))
@@ -127,7 +160,8 @@ class _Page:
             case "sidebar" | "related":
                 return heading + self.pick("", "", note) + self.links(8)
             case "form":
-                return f"{self.pick('', note)}<label>{self.words(1, 3)}</label><input>"
+                label = f"<label>{self.words(1, 3)}</label>"
+                return self.pick(label, note + label, note, heading + note) + "<input>"
             case "comments":
                 return heading + self.repeated(self.comment, 1, 5)
         return note
@@ -135,16 +169,51 @@ class _Page:
     def comment(self) -> str:
         tag, name = self.pick("div", "div", "li", "article"), self.words(1, 2)
         author = self.pick("", f"<b>{name}</b>", f"<div>{name} {self.link()}</div>")
-        return f"<{tag}>{author}<p>{self.prose()}</p></{tag}>"
+        named = ' class="comment"' * (self.style in ("semantic", "named") and self.chance(0.3))
+        return _inside(tag, f"{author}<p>{self.prose()}</p>", named)
+
+    def inset(self) -> str:
+        """Furniture between the paragraphs of an article."""
+        kind = self.pick(*["advert", "notice", "related", "form"] * 2, "sidebar", "comments")
+        if kind == "comments":
+            return self.opinions()
+        return self.part(kind, self.furniture(kind), naming=1, tagging=0.3)
+
+    def opinions(self) -> str:
+        """Comments as bare paragraphs, which only their container's name gives away."""
+        name = self.pick("comment", "comments", "comments", "replies", "reply")
+        heading = self.pick("", _inside(self.pick("h2", "h3"), name.capitalize()))
+        said = self.repeated(lambda: _inside("p", self.prose()), 1, 6)
+        named = f' {self.pick("class", "id")}="{self.pick(name, name, self.mixed(name))}"'
+        return _inside(self.pick("div", "section"), heading + said, named)
+
+    def chapter(self) -> str:
+        """A heading and its paragraphs, with an anchor that is named after a hinting topic."""
+        topic = self.pick(*self.pick(CHAPTER_WORDS, TOPIC_WORDS))
+        name = self.pick(topic, self.mixed(self.pick(*_HINT_WORDS)))
+        title = name.replace("-", " ").capitalize()
+        if name not in TOPIC_WORDS and self.chance(0.4):
+            title = self.words(1, 5)
+        anchor, level = f' id="{name}"', self.pick("h2", "h3")
+
+        def paragraphs() -> str:
+            return self.repeated(lambda: self.line("p", self.prose()), 1, 4)
+
+        if self.chance(0.45):
+            return self.line(level, title, anchor) + paragraphs()
+        if name in CHAPTER_WORDS and self.chance(0.3):
+            return _inside("section", paragraphs(), anchor)
+        tag = self.pick("section", "div") if title.lower() in name.replace("-", " ") else "section"
+        return _inside(tag, self.line(level, title) + paragraphs(), anchor)
 
-    def line(self, tag: str, text: str) -> str:
+    def line(self, tag: str, text: str, attributes: str = "") -> str:
         """A block of the article, now and then with a link in it."""
         self.lines.append(text)
         words = text.split(" ")
         if self.chance(0.15) and tag != "h1":
             place = self.random.randrange(len(words))
             words[place : place + 3] = [f'<a href="/">{" ".join(words[place : place + 3])}</a>']
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        return _inside(tag, " ".join(words), attributes or self.styling(0.05))
 
     def article(self, headline: str) -> str:
         opening = self.line(self.pick("h1", "h1", "h1", "h2"), headline) if self.chance(0.9) else ""
@@ -170,12 +239,20 @@ class _Page:
                     )
                 case 5:
                     inner = self.repeated(lambda: self.line("p", self.prose()), 1, 4)
-                    return _inside(self.pick("blockquote", "div", "section"), inner)
+                    tag = self.pick("blockquote", "div", "section")
+                    return _inside(tag, inner, self.styling(0.7))
                 case 6 | 7 if self.style in ("semantic", "named"):
-                    kind = self.pick("advert", "related", "form", "notice", "sidebar")
-                    return self.some(kind, chance=1, naming=1)
+                    return self.inset()
+                case 8 | 9 | 10 | 11 | 12 if self.misleads and self.style in ("semantic", "named"):
+                    before = self.line(paragraph_tag, self.prose())
+                    return before + self.inset() + self.line(paragraph_tag, self.prose())
+                case 13 | 14 | 15 if self.misleads:
+                    return self.chapter()
             return self.line(paragraph_tag, self.prose())
 
         body = self.repeated(block, 1, self.pick(2, 8, 20))
-        ending = self.some("footer", "comments", chance=0.15 * (self.style == "semantic"), naming=1)
-        return opening + self.pick(body, body, body, f"<div>{body}</div>") + ending
+        if self.chance(0.5 if self.misleads else 0.25):
+            body = _inside("div", body, self.styling(0.7, self.pick(STYLING_WORDS, _HINT_WORDS)))
+        is_telling = self.style in ("semantic", "named")
+        ending = self.some("footer", "comments", chance=0.15 * is_telling, naming=1)
+        return opening + body + ending + (self.opinions() if self.chance(0.15 * is_telling) else "")
