@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -22,11 +23,11 @@ from tests.llm.made_up import (
     with_clashing_columns,
 )
 from tests.support import records, settings, values
-from touchline.llm import near_duplicates
+from touchline.llm import batches, near_duplicates
 from touchline.llm.components import connected_components
 from touchline.llm.jobs import group_near_duplicates
 from touchline.llm.near_duplicates import drop_near_duplicates, jaccard_join, near_duplicate_classes
-from touchline.llm.parity import FIRST_BAND_SIZE, Similarity, bit_sketches
+from touchline.llm.parity import FIRST_BAND_SIZE, Similarity, bit_sketches, foldable_sketches
 
 
 def hard_texts(draw: random.Random) -> list[str | None]:
@@ -86,6 +87,49 @@ def test_a_large_group_of_near_copies_is_linked_in_bounded_tiles_without_pairs(s
     assert sum(tile_sizes) < 3 * len(rows)
 
 
+@pytest.mark.parametrize("n_replaced", [4, 10])
+def test_a_family_of_templates_fetches_sets_only_for_possible_partners(
+    spark, monkeypatch, n_replaced
+):
+    draw, fetched, link = random.Random(n_replaced), [], near_duplicates._links
+    template, rows = random_words(draw, 300), []
+    for doc_id in range(400):
+        places = draw.sample(range(300), n_replaced + doc_id % 3)
+        words = (f"own{doc_id}" if n in places else word for n, word in enumerate(template))
+        rows.append((doc_id, " ".join(words)))
+
+    def measured(placed, *arguments):
+        fetched.append(placed.select(F.explode("tiles")).count())
+        return link(placed, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", measured)
+    found = values(near_duplicate_classes(documents(spark, rows), block_tokens=8000))
+    assert found == brute_force.near_duplicate_classes(rows)
+    assert fetched[0] < 1.3 * len(rows)
+    assert fetched[1] == 0 if n_replaced == 10 else fetched[1] > 0
+
+
+def test_small_buckets_that_are_counted_in_steps_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BUCKET_TEXT_BYTES", 30_000)
+    monkeypatch.setattr(near_duplicates, "_SEGMENTS_AT_ONCE", 20)
+    draw = random.Random(4)
+    rows = list(enumerate(draw.sample(texts := hard_texts(draw), len(texts))))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        found = values(near_duplicate_classes(documents(spark, rows)))
+    assert found == brute_force.near_duplicate_classes(rows)
+
+
+def test_a_bucket_keeps_a_common_segment_once():
+    tally, shared = near_duplicates._Tally(), []
+    for holder in range(100):
+        keys, holders = np.array([7, 1000 + holder % 99], np.uint32), np.full(2, holder)
+        cells = {"keys": batches.pack(keys, [2]), "holders": batches.pack(holders, [2])}
+        tally.add(pa.record_batch(cells))
+        shared += np.repeat(*tally.newly_shared().values()).tolist()
+    assert sorted(shared) == [0, *range(100), 99]
+    assert sum(map(len, tally.keys)) == 100
+
+
 def test_the_join_lists_every_link_between_different_sets_once(spark):
     rows = list(enumerate(hard_texts(random.Random(3))))
     sets = [brute_force.shingles(text) for _, text in rows]
@@ -118,6 +162,9 @@ def test_sketches_never_separate_similar_sets(n_shared, left_share, right_share,
 
     if Similarity(75).holds(*sets):
         owners = np.repeat([0, 1], list(map(len, sets)))
+        sketches = batches.pack(*foldable_sketches(owners, np.concatenate(sets))).to_pylist()
+        near = Similarity(75).near_pairs(np.bincount(owners), sketches, *np.array([[0], [1]]))
+        assert np.array(list(near)).ravel().tolist() == [0, 1]
         segments = Similarity(75).segments(owners, np.concatenate(sets))
         shared = np.intersect1d(*(segments.digests[segments.owners == owner] for owner in (0, 1)))
         is_shared = np.isin(segments.digests, shared)

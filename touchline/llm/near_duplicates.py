@@ -6,9 +6,10 @@
 3. *Pigeonhole join.* A node that may differ from a partner in k tokens joins on its k + 1 rarest
    segments per size band. Segments are grouped into cells by their lowest holder, so every two
    similar nodes share a cell, and no pair is ever listed.
-4. *Verify.* Cells are cut into tiles of bounded size, in which Hamming distances and then the sets
-   themselves decide. A first pass links every node within one cell. A second one compares only
-   what is still apart, which for a huge group of near copies is next to nothing.
+4. *Verify.* Cells are cut into tiles of bounded size. A first pass sends every set to about one
+   tile and links it there. A second one compares only what is still apart, which for a huge group
+   of near copies is next to nothing. Its tiles carry bit sketches alone, and a set is fetched only
+   for the blocks in which Hamming distances leave it a possible partner.
 
 See ``parity`` for the sketches. Shingles are compared as 64-bit hashes.
 """
@@ -24,16 +25,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from touchline.llm import batches
 from touchline.llm.components import connected_components, with_component
-from touchline.llm.expressions import ceil_div, positions
-from touchline.llm.parity import Similarity
-from touchline.llm.tables import one_row_each, row_key, settle, settle_alone, without_rows
-from touchline.operators.skew import shuffle_partitions
-
-_BUCKETS_PER_PARTITION = 4
+from touchline.llm.expressions import ceil_div, floor_div, positions
+from touchline.llm.parity import Similarity, foldable_sketches
+from touchline.llm.tables import (
+    one_row_each,
+    only_rows,
+    row_key,
+    settle,
+    settle_alone,
+    without_rows,
+)
+from touchline.operators.frames import stack
+from touchline.operators.skew import shuffle_partitions, task_count
+
+# The screen has a bucket for this much text, which gives it about a million segments.
+_BUCKET_TEXT_BYTES = 8 << 20
+_SEGMENTS_AT_ONCE = 1 << 20
 
 # In the screen: the key of a segment already known to be shared, and the holder of its stand-in.
 _KNOWN_SHARED = 0
@@ -45,7 +57,10 @@ _TOKENS_PER_SET = 512
 # One set in this many is put in a second block of its cell, which ties the blocks together.
 _BRIDGE_EVERY = 8
 
-_PAIRS_PER_BATCH = 1 << 16
+# A sketch takes at most a sixteenth of its set's bytes, so a tile has room for that many blocks.
+_BLOCKS_PER_SKETCH_GROUP = 16
+
+_ROWS_PER_BATCH = 1 << 16
 
 
 class JaccardJoin(NamedTuple):
@@ -101,11 +116,12 @@ def jaccard_join(
     rows = settle(_screened(docs.dropna(subset="doc_id"), width, similarity), "screened")
     nodes = settle(_distinct_sets(rows), "sets")
     all_apart = _cells(nodes, similarity).withColumn("component", F.col("node"))
+    tiles = _remaining_tiles(all_apart, nodes, similarity, block_tokens)
 
     def similar(members: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
         return np.sort(members[np.fromiter(similarity.pairs(sets), (np.intp, 2))])
 
-    found = _compared(_remaining_tiles(all_apart, block_tokens), nodes, similar).distinct()
+    found = _compared(tiles, nodes, similar).distinct()
     ids = nodes.select("node", "first_id")
     named = found.join(ids.toDF("one", "a"), "one").join(ids.toDF("other", "b"), "other")
     pairs = named.select(F.least("a", "b").alias("left_id"), F.greatest("a", "b").alias("right_id"))
@@ -124,10 +140,10 @@ def _joined(docs: DataFrame, width: int, similarity: Similarity, block_tokens: i
     cells = settle(_cells(nodes, similarity), "cells")
 
     first = connected_components(_links(_home_tiles(cells, block_tokens), nodes, similarity))
-    remaining = _remaining_tiles(with_component(cells, first), block_tokens)
+    remaining = _remaining_tiles(with_component(cells, first), nodes, similarity, block_tokens)
     components = connected_components(first.union(_links(remaining, nodes, similarity)))
 
-    members = settle(with_component(nodes.drop("shingles"), components), "members")
+    members = settle(with_component(nodes.drop("shingles", "sketch"), components), "members")
     names = settle(members.groupBy("component").agg(F.min("first_id").alias("name")), "names")
     named = members.join(names, "component").select("fingerprint", "name")
     return _named(rows, named, "component_id")
@@ -148,73 +164,126 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _screened(docs: DataFrame, width: int, similarity: Similarity) -> DataFrame:
-    """Every row's ``n_shingles``; ``shingles`` and ``fingerprint`` only if it may have a link."""
+    """Every row's ``n_shingles``; a set, its sketch and its fingerprint only if it may link."""
 
-    def screen(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_sets(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.small_batches(rows):
             owners, shingles = _shingle_sets(batch["text"], width)
-            segments = similarity.segments(owners, shingles)
-            shared = batch["shared"].fill_null(0).to_numpy()
-            passes = np.zeros(len(batch), bool)
-            passes[segments.owners[shared[segments.owners] >= segments.needed]] = True
-            sizes = np.bincount(owners, minlength=len(batch))
-            sets = batches.pack(shingles[passes[owners]], sizes * passes)
-            yield pa.record_batch({"row": batch["row"], "n_shingles": sizes, "shingles": sets})
+            sizes = np.bincount(owners)
+            sets = batches.pack(shingles, sizes), batches.pack(*foldable_sketches(owners, shingles))
+            yield pa.record_batch([batch["row"], sizes, *sets], names=schema.names)
+
+    texts = docs.select("doc_id", "text")
+    findings = settle(_screen_findings(texts, width, similarity), "findings")
+    counts = findings.where("row is null").groupBy("holder").agg(F.sum("shared").alias("shared"))
+    rows = findings.where("row is not null").drop("shared").join(counts, "holder", "left")
+    passes = (F.col("shared") >= F.col("needed")).eqNullSafe(True)
+    rows = settle(rows.select("row", "n_shingles", passes.alias("passes")), "verdicts")
+
+    schema = StructType([rows.schema["row"], rows.schema["n_shingles"]])
+    schema = schema.add("shingles", "binary").add("sketch", "binary")
+    chosen = only_rows(texts, rows.where("passes")).select(row_key(), "text")
+    sets = chosen.mapInArrow(with_sets, schema).withColumn("fingerprint", F.md5("shingles"))
+    return stack(sets, rows.where("not passes").drop("passes"))
 
-    # Rows with the same id pool their counts, which can only let more of them pass.
-    holder = F.coalesce(F.col("doc_id").try_cast("bigint"), F.xxhash64("doc_id", "text"))
-    texts = docs.select(row_key(), holder.alias("holder"), "text")
-    # A task that is run again must cut the same batches, whatever order its rows arrive in.
-    ordered = texts.select("holder", "text").sortWithinPartitions("holder", "text")
-    counts = settle(_shared_counts(ordered, width, similarity), "shared")
-    schema = StructType([texts.schema["row"]]).add("n_shingles", "long").add("shingles", "binary")
-    # Hashing the narrow side lets the texts stream past without being sorted.
-    screened = texts.join(counts.hint("shuffle_hash"), "holder", "left").mapInArrow(screen, schema)
-    return screened.withColumn("fingerprint", F.when(F.length("shingles") > 0, F.md5("shingles")))
 
+def _screen_findings(texts: DataFrame, width: int, similarity: Similarity) -> DataFrame:
+    """Rows of two kinds for each ``holder``, from one pass over the texts.
 
-def _shared_counts(texts: DataFrame, width: int, similarity: Similarity) -> DataFrame:
-    """For each holder, no less than the number of its segments that another text has too.
+    Every text has its ``row``, ``n_shingles`` and the least number of shared segments ``needed``.
+    The other rows add up to no less than the number of its segments that are ``shared``.
 
     A segment that repeats within a batch is known to be shared and sends a single stand-in to its
-    bucket, so a passage that a third of all texts have fills no bucket.
+    bucket. A bucket is streamed and keeps each key once, so a worker holds about a million
+    segments, however large the corpus and however common a passage.
     """
     n_partitions = shuffle_partitions(texts.sparkSession)
-    n_buckets = _BUCKETS_PER_PARTITION * n_partitions
+    (n_bytes,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    n_buckets = n_partitions * (n_bytes // (n_partitions * _BUCKET_TEXT_BYTES) + 1)
+
+    # Rows with the same id pool their counts, which can only let more of them pass.
+    holder = F.coalesce(F.col("doc_id").try_cast("bigint"), F.xxhash64("doc_id", "text"))
+    keyed = texts.select(row_key(), holder.alias("holder"), "text")
+    key = keyed.schema["row"].dataType.simpleString()
+    of_text = f"row {key}, holder long, n_shingles long, needed long"
+    dealt = StructType.fromDDL(f"{of_text}, bucket int, keys binary, holders binary")
+    found = StructType.fromDDL(f"{of_text}, shared long")
+    as_dealt, as_found = (partial(_with_nulls, to_arrow_schema(own)) for own in (dealt, found))
+
+    def bucket_of(digests: np.ndarray) -> np.ndarray:
+        """The high half of a digest picks the bucket, and the low half is the key in it."""
+        return ((digests >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
 
     def deal(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.small_batches(rows):
-            owners, _, digests, _ = similarity.segments(*_shingle_sets(batch["text"], width))
-            holders = batch["holder"].to_numpy()[owners]
-            is_known = _is_repeated(digests)
-            stand_ins = np.unique(digests[is_known])
-            # The high half of a digest picks the bucket and the low half is the key in it.
-            elsewhere = batches.scramble(holders[is_known].view(np.uint64)) << 32
-            digests[is_known] = elsewhere | _KNOWN_SHARED
-            digests = np.concatenate([digests, stand_ins])
-            holders = np.concatenate([holders, np.full(len(stand_ins), _NOBODY)])
-
-            buckets = ((digests >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
+            owners, shingles = _shingle_sets(batch["text"], width)
+            segments, ids = similarity.segments(owners, shingles), batch["holder"].to_numpy()
+            needed = np.full(len(batch), np.iinfo(np.int64).max)
+            np.minimum.at(needed, segments.owners, segments.needed)
+            anywhere = batches.scramble(ids.view(np.uint64)) << 32
+            sizes = np.bincount(owners, minlength=len(batch))
+            own = {"row": batch["row"], "holder": ids, "n_shingles": sizes, "needed": needed}
+            yield as_dealt(**own, bucket=bucket_of(anywhere))
+
+            is_known = _is_repeated(segments.digests)
+            stand_ins = np.unique(segments.digests[is_known])
+            elsewhere = anywhere[segments.owners] | _KNOWN_SHARED
+            digests = np.concatenate([np.where(is_known, elsewhere, segments.digests), stand_ins])
+            holders = np.concatenate([ids[segments.owners], np.full(len(stand_ins), _NOBODY)])
+            buckets = bucket_of(digests)
             order = np.argsort(buckets, kind="stable")
             starts = batches.run_starts(buckets[order])
             counts = np.diff(starts, append=len(order))
-            yield pa.record_batch(
-                {
-                    "bucket": buckets[order[starts]].astype(np.int32),
-                    "keys": batches.pack(digests.astype(np.uint32)[order], counts),
-                    "holders": batches.pack(holders[order], counts),
-                }
+            yield as_dealt(
+                bucket=buckets[order[starts]],
+                keys=batches.pack(digests.astype(np.uint32)[order], counts),
+                holders=batches.pack(holders[order], counts),
             )
 
-    def sharing(bucket: pa.Table) -> pa.Table:
-        _, keys = batches.unpack(bucket["keys"], np.uint32)
-        _, holders = batches.unpack(bucket["holders"], np.int64)
-        return pa.table({"holder": holders[(keys == _KNOWN_SHARED) | _is_repeated(keys)]})
+    def share(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = _Tally()
+        for batch in bucket:
+            is_text = pc.is_valid(batch["holder"])
+            yield as_found(**{name: batch[name].filter(is_text) for name in found.names[:-1]})
+            if tally.add(batch.filter(pc.invert(is_text))) >= _SEGMENTS_AT_ONCE:
+                yield as_found(**tally.newly_shared())
+        yield as_found(**tally.newly_shared())
+
+    # A task that is run again must cut the same batches, whatever order its rows arrive in.
+    ordered = keyed.sortWithinPartitions("holder", "text").mapInArrow(deal, dealt)
+    buckets = ordered.repartitionById(n_partitions, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(share, found)
+
+
+class _Tally:
+    """The segments of one bucket. Those that have been found shared are kept as one stand-in."""
+
+    def __init__(self):
+        self.keys, self.holders = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        self.n_waiting = 0
 
-    dealt = texts.mapInArrow(deal, "bucket int, keys binary, holders binary")
-    buckets = dealt.repartitionById(n_partitions, "bucket").groupBy("bucket")
-    holders = buckets.applyInArrow(sharing, "holder long")
-    return holders.groupBy("holder").agg(F.count("*").alias("shared"))
+    def add(self, batch: pa.RecordBatch) -> int:
+        """Take in packed segments, and say how many have come since the last count."""
+        self.keys.append(batches.unpack(batch["keys"], np.uint32)[1])
+        self.holders.append(batches.unpack(batch["holders"], np.int64)[1])
+        self.n_waiting += len(self.keys[-1])
+        return self.n_waiting
+
+    def newly_shared(self) -> dict[str, np.ndarray]:
+        keys, holders = np.concatenate(self.keys), np.concatenate(self.holders)
+        is_shared = (keys == _KNOWN_SHARED) | _is_repeated(keys)
+        stand_ins = np.unique(keys[is_shared])
+        self.keys, self.n_waiting = [keys[~is_shared], stand_ins], 0
+        self.holders = [holders[~is_shared], np.full(len(stand_ins), _NOBODY)]
+        sharing, counts = np.unique_counts(holders[is_shared & (holders != _NOBODY)])
+        return {"holder": sharing, "shared": counts}
+
+
+def _with_nulls(schema: pa.Schema, **given: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """A batch with the given columns, and with nulls in all others."""
+    count = len(next(iter(given.values())))
+    columns = [given[f.name] if f.name in given else pa.nulls(count, f.type) for f in schema]
+    return pa.record_batch(columns, schema=schema)
 
 
 def _is_repeated(values: np.ndarray) -> np.ndarray:
@@ -224,7 +293,8 @@ def _is_repeated(values: np.ndarray) -> np.ndarray:
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
     copies = rows.where("fingerprint is not null").groupBy("fingerprint")
-    sets = copies.agg(F.min("row.doc_id").alias("first_id"), F.first("shingles").alias("shingles"))
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "shingles", "sketch"))
+    sets = copies.agg(F.min("row.doc_id").alias("first_id"), *alike)
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
@@ -275,11 +345,50 @@ def _home_tiles(cells: DataFrame, block_tokens: int) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, block_tokens: int) -> DataFrame:
-    """Tiles that cover every two nodes which share a cell but not yet a component.
+def _remaining_tiles(
+    members: DataFrame, nodes: DataFrame, similarity: Similarity, block_tokens: int
+) -> DataFrame:
+    """Tiles for every two nodes that share a cell but no component, and whose sketches are near.
+
+    Sketches meet in groups of blocks. Only groups with outsiders are paired, with each other and
+    with those of the leading component.
+    """
+
+    def screen(*columns: tuple) -> np.ndarray:
+        node, component, leader, block, sizes, is_mirrored = map(np.array, columns[:-1])
+        is_high = block // _BLOCKS_PER_SKETCH_GROUP == block.max() // _BLOCKS_PER_SKETCH_GROUP
+        left = np.flatnonzero((component != leader) & (is_mirrored | ~is_high))
+        numbers, places = np.unique(block, return_inverse=True)
+        meets = np.zeros((len(node), len(numbers)), bool)
+        for one, other in similarity.near_pairs(sizes, columns[-1], left, np.flatnonzero(is_high)):
+            apart = component[one] != component[other]
+            meets[one[apart], places[other[apart]]] = meets[other[apart], places[one[apart]]] = True
+        rows, met = np.nonzero(meets)
+        low, high = np.sort([block[rows], numbers[met]], axis=0).astype(np.uint64)
+        tile = batches.scramble(leader[rows].astype(np.uint64)) + (low << 32 | high)
+        return np.column_stack([node[rows], component[rows], tile.view(np.int64)])
+
+    own = floor_div(F.col("block"), _BLOCKS_PER_SKETCH_GROUP)
+    outside, every = (ceil_div(F.col(n), _BLOCKS_PER_SKETCH_GROUP) for n in ("outside", "blocks"))
+    sketched = _blocks_by_leader(members, block_tokens).join(nodes, "node")
+    paired = sketched.withColumn(
+        "other", F.explode(positions(F.when(own < outside, every).otherwise(outside)))
+    )
+    tiles = paired.select(
+        F.struct("leader", F.least(own, "other"), F.greatest(own, "other")).alias("tile"),
+        *("node", "component", "leader", "block", "n_shingles"),
+        (own == F.col("other")).alias("is_mirrored"),
+        "sketch",
+    )
+    survivors = _per_tile(tiles, screen, ["node", "component", "tile"], "block")
+    return settle(survivors, "survivors").withColumn("tiles", F.array("tile")).drop("tile")
+
+
+def _blocks_by_leader(members: DataFrame, block_tokens: int) -> DataFrame:
+    """The nodes of cells with several components, in numbered blocks under the largest of those.
 
-    Cells with the same leading component are merged, so that a node is not sent to each of them.
-    Only blocks of outsiders are paired, with each other and with the blocks of that component.
+    Cells with the same ``leader`` are merged, so that a node is not sent to each of them. Of all
+    their ``blocks``, the first ``outside`` hold the nodes of other components.
     """
     members = settle(members, "cell-members")
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
@@ -299,12 +408,8 @@ def _remaining_tiles(members: DataFrame, block_tokens: int) -> DataFrame:
     )
     outside, inside = F.col("outside"), F.col("inside")
     own = F.when(is_outsider, _block(outside)).otherwise(outside + _block(inside))
-    partners = positions(F.when(is_outsider, outside + inside).otherwise(outside))
-    tiles = F.transform(
-        partners, lambda other: F.xxhash64("leader", F.least(own, other), F.greatest(own, other))
-    )
     placed = merged.join(settle(counts, "block-counts"), "leader")
-    return placed.select("node", "component", tiles.alias("tiles"))
+    return placed.withColumns({"block": own, "blocks": outside + inside})
 
 
 def _links(placed: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -324,24 +429,38 @@ def _compared(
 ) -> DataFrame:
     """The pairs that a function makes of each tile's components and sets."""
 
-    def by_tile(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = (member for batch in rows for member in zip(*batch.to_pydict().values()))
-        pairs, count = [], 0
-        for _, tile in groupby(members, itemgetter(0)):
-            _, components, sets = zip(*tile)
-            pairs.append(compare(np.array(components), [np.frombuffer(s, np.uint64) for s in sets]))
-            count += len(pairs[-1])
-            if count >= _PAIRS_PER_BATCH:
-                yield as_batch(pairs)
-                pairs, count = [], 0
-        if pairs:
-            yield as_batch(pairs)
-
-    def as_batch(pairs: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch(list(np.concatenate(pairs).T), names=["one", "other"])
+    def of_tile(components: tuple[int], sets: tuple[bytes]) -> np.ndarray:
+        return compare(np.array(components), [np.frombuffer(own, np.uint64) for own in sets])
 
     tiles = placed.hint("shuffle_hash").join(nodes, "node").select(
         F.explode("tiles").alias("tile"), "component", "shingles"
     )
-    ordered = tiles.repartition("tile").sortWithinPartitions("tile")
-    return ordered.mapInArrow(by_tile, "one long, other long")
+    return _per_tile(tiles.limit(0) if placed.isEmpty() else tiles, of_tile, ["one", "other"])
+
+
+def _per_tile(
+    rows: DataFrame, work: Callable[..., np.ndarray], names: list[str], *order: str
+) -> DataFrame:
+    """The rows of whole numbers that ``work`` makes of the other columns of each ``tile``."""
+
+    def by_tile(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = (member for batch in inputs for member in zip(*batch.to_pydict().values()))
+        results, count = [], 0
+        for _, tile in groupby(members, itemgetter(0)):
+            _, *columns = zip(*tile)
+            if len(result := work(*columns)):
+                results.append(result)
+                count += len(result)
+            if count >= _ROWS_PER_BATCH:
+                yield as_batch(results)
+                results, count = [], 0
+        if results:
+            yield as_batch(results)
+
+    def as_batch(results: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch(list(np.concatenate(results).T), names=names)
+
+    # The work on a tile is large for its bytes, so Spark must not merge small partitions.
+    dealt = rows.repartition(task_count(rows.sparkSession), "tile")
+    ordered = dealt.sortWithinPartitions("tile", *order)
+    return ordered.mapInArrow(by_tile, ", ".join(f"{name} long" for name in names))

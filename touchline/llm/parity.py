@@ -15,6 +15,7 @@ After Arasu et al., "Efficient Exact Set-Similarity Joins" (2006), and Mitzenmac
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,7 @@ FIRST_BAND_SIZE = 512
 _SEGMENTS_PER_DIFFERENCE = 1.75
 
 _SKETCH_BITS_PER_TOKEN = 4
+_WORDS_AT_ONCE = 1 << 17
 
 
 class Segments(NamedTuple):
@@ -112,6 +114,35 @@ class Similarity:
             near = others[is_near(first, others)]
             yield from ((first, other) for other in near if self.holds(tokens, sets[other]))
 
+    def near_pairs(
+        self, sizes: np.ndarray, sketches: Sequence[bytes], left: np.ndarray, right: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some at a time, the pairs of a ``left`` and a later ``right`` place that may be similar.
+
+        They are judged by their ``foldable_sketches`` alone. Those of similar sets differ in width
+        by a factor of two at most.
+        """
+        widths = np.array([len(sketch) // 8 for sketch in sketches])
+
+        def folded(places: np.ndarray, width: int) -> np.ndarray:
+            words = np.frombuffer(b"".join(sketches[place] for place in places), np.uint64)
+            return np.bitwise_xor.reduce(words.reshape(len(places), -1, width), axis=1).T.copy()
+
+        for pair in product(set(widths[left]), set(widths[right])):
+            if max(pair) > 2 * min(pair):
+                continue
+            ones, others = left[widths[left] == pair[0]], right[widths[right] == pair[1]]
+            own, theirs = folded(ones, min(pair)), folded(others, min(pair))
+            step = max(_WORDS_AT_ONCE // theirs.size, 1)
+            for start in range(0, len(ones), step):
+                skipped = np.searchsorted(others, ones[start])
+                some, later = ones[start : start + step, None], others[skipped:]
+                flips = own[:, start : start + step, None] ^ theirs[:, None, skipped:]
+                distances = np.bitwise_count(flips).sum(axis=0, dtype=np.uint32)
+                is_near = distances <= self.max_difference(sizes[some], sizes[later])
+                rows, columns = np.nonzero(is_near & (some < later))
+                yield some[rows, 0], later[columns]
+
     def _sketch_filter(self, sets: Sequence[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
         """A test of one set against others that every similar one passes."""
         sizes, sketches = np.array([len(tokens) for tokens in sets]), bit_sketches(sets)
@@ -134,5 +165,18 @@ def bit_sketches(sets: Sequence[np.ndarray]) -> np.ndarray:
     return sketches.reshape(len(sets), width)
 
 
+def foldable_sketches(owners: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of every set's sketch, one set after another, and how many each has.
+
+    That number is a power of two, so a sketch whose halves are XOR-ed is the next narrower one.
+    """
+    most_words = np.maximum(_SKETCH_BITS_PER_TOKEN * np.bincount(owners) // 64, 1)
+    widths = 1 << np.log2(most_words).astype(np.int64)
+    words = (np.cumsum(widths) - widths)[owners] + (tokens >> 6).view(np.int64) % widths[owners]
+    sketches = np.zeros(widths.sum(), np.uint64)
+    np.bitwise_xor.at(sketches, words, np.uint64(1) << (tokens % 64))
+    return sketches, widths
+
+
 def _band(sizes: np.ndarray) -> np.ndarray:
     return np.searchsorted(FIRST_BAND_SIZE << np.arange(32), sizes)

@@ -26,6 +26,7 @@ CORPUS_TABLES = {
 
 # A key of two numbers takes about a hundred bytes in a hash table.
 MAX_BROADCAST_KEYS = 1_000_000
+_BYTES_PER_KEY = 100
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -97,10 +98,12 @@ def without_rows(docs: DataFrame, rejected: DataFrame, *content: str) -> DataFra
     Up to ``MAX_BROADCAST_KEYS`` keys are broadcast, and no text moves. More are hashed partition
     by partition, so that the texts stream past them without being sorted.
     """
-    keys = settle(rejected.select("row").distinct(), "rejected")
-    strategy = "broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "shuffle_hash"
-    kept = _packed(docs, *content).join(keys.hint(strategy), "row", "left_anti")
-    return kept.select("document.*")
+    return _filtered(_packed(docs, *content), rejected, "left_anti")
+
+
+def only_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents that ``without_rows`` would drop."""
+    return _filtered(_packed(docs), chosen, "left_semi")
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -120,7 +123,20 @@ def rewrite_texts(
     """
     marked = settle(edits, "edits").withColumn("is_edited", F.lit(True))
     text = F.when(F.col("is_edited"), edited(F.col("document.text")))
-    return with_new_text(_packed(docs).join(marked, "row", "left"), text, **added)
+    return with_new_text(with_notes(docs, marked), text, **added)
+
+
+def with_notes(docs: DataFrame, notes: DataFrame) -> DataFrame:
+    """Each ``document`` as a struct, beside the columns that a stored table has for its ``row``.
+
+    The notes are broadcast if they take no more room than ``MAX_BROADCAST_KEYS`` keys, and are
+    otherwise hashed partition by partition.
+    """
+    # In memory, every short item of an array is padded to a few times its written size.
+    size = _BYTES_PER_KEY + 3 * F.octet_length(F.to_json(F.struct(*notes.drop("row").columns)))
+    (n_bytes,) = notes.agg(F.zeroifnull(F.sum(size))).first()
+    strategy = "broadcast" if n_bytes <= MAX_BROADCAST_KEYS * _BYTES_PER_KEY else "shuffle_hash"
+    return _packed(docs).join(notes.hint(strategy), "row", "left")
 
 
 def with_new_text(rows: DataFrame, text: Column, **added: Column) -> DataFrame:
@@ -137,3 +153,9 @@ def with_new_text(rows: DataFrame, text: Column, **added: Column) -> DataFrame:
 
 def _packed(docs: DataFrame, *content: str) -> DataFrame:
     return docs.select(F.struct("*").alias("document"), row_key(*content))
+
+
+def _filtered(packed: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    keys = settle(listed.select("row").distinct(), "listed")
+    strategy = "broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "shuffle_hash"
+    return packed.join(keys.hint(strategy), "row", how).select("document.*")
