@@ -3,10 +3,14 @@
 import hashlib
 import math
 import re
+import struct
 from collections import Counter, defaultdict
 from fractions import Fraction
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+from xxhash import xxh64_intdigest
+
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
@@ -240,3 +244,118 @@ def language_posteriors(labelled: list[tuple], rows: list[tuple], home: dict[str
             prior[name] *= (alike + 9 * (name == declared) + 1 / len(classes)) / (any_tag + 10)
         posteriors.append(normalised({name: votes[name] * prior[name] for name in classes}))
     return posteriors
+
+
+def forest_vote(forest, inputs: list[float]) -> float:
+    shares = []
+    for node in forest.roots:
+        while forest.left[node] != node:
+            goes_left = inputs[forest.feature[node]] <= forest.threshold[node]
+            node = forest.left[node] if goes_left else forest.right[node]
+        shares.append(forest.positive_share[node])
+    return sum(shares) / len(shares)
+
+
+def spark_hash(kinds: str, *parts: int | str) -> int:
+    """Spark's xxhash64 of values of these kinds: i for int, q for long and s for text."""
+    state = 42
+    for kind, part in zip(kinds, parts, strict=True):
+        state = xxh64_intdigest(part.encode() if kind == "s" else struct.pack(kind, part), state)
+    return state - (state >> 63 << 64)
+
+
+def digit_surrogates(numbers: set[str], kind: str, key: str, draws_in_format: int) -> dict:
+    given, attempt = {}, 0
+    while len(given) < len(numbers):
+        for number in sorted(numbers - set(given)):
+            seed = sha256(key + sha256("\0".join([key, kind, number, str(attempt)])))
+            length = len(number) + max(attempt + 1 - draws_in_format, 0)
+            drawn = "".join(str(spark_hash("si", seed, place) % 10) for place in range(length))
+            if drawn not in numbers and drawn not in given.values():
+                given[number] = drawn
+        attempt += 1
+    return given
+
+
+def mixed_slots(sources: dict[str, tuple[int, int]], shard_blocks: int) -> list[tuple]:
+    """Shard, slot, source, epoch and block, for sources with so many whole blocks and slots."""
+
+    def permuted(index: int, count: int, key: int) -> int:
+        for step in range(64):
+            partner = (spark_hash("qi", key, step) - index) % count
+            index = partner if spark_hash("qiq", key, step, max(index, partner)) < 0 else index
+        return index
+
+    by_hash = sorted(sources, key=lambda source: spark_hash("s", source))
+    urn = [source for source in by_hash for _ in range(sources[source][1])]
+    draws = [urn[spark_hash("iq", 0, slot) % len(urn)] for slot in range(len(urn))]
+    slots = []
+    for shard, start in enumerate(range(0, len(draws), shard_blocks)):
+        blocks = []
+        for source, (size, quota) in sorted(sources.items()):
+            counts = (draws[:end].count(source) for end in (start, start + shard_blocks))
+            for draw in range(*(count * quota // draws.count(source) for count in counts)):
+                epoch, index = divmod(draw, size)
+                block = permuted(index, size, spark_hash("isq", 0, source, epoch))
+                blocks.append((source, epoch, block))
+        key = spark_hash("iq", 0, shard)
+        slots += [(shard, permuted(n, len(blocks), key), *block) for n, block in enumerate(blocks)]
+    return sorted(slots)
+
+
+def decision_list(rows: list[tuple[dict, bool, bool]]) -> list[list[tuple]]:
+    """Rules for rows of whole statistics, whether they are bad and whether rules grow on them."""
+
+    def covered(rule: list[tuple], some: list[tuple]) -> list[tuple]:
+        return [row for row in some if all((row[0][n] > at) == above for n, above, at in rule)]
+
+    def n_bad(some: list[tuple]) -> int:
+        return sum(row[1] for row in some)
+
+    def gain(limit: tuple, some: list[tuple]) -> float:
+        own = covered([limit], some)
+        return (bad := n_bad(own)) and bad * math.log2(bad * len(some) / (len(own) * n_bad(some)))
+
+    limits = {(n, up, row[0][n] + 0.5) for row in rows for n in row[0] for up in (False, True)}
+    rules = []
+    while True:
+        rule, growing = [], [row for row in rows if row[2]]
+        while gain(best := max(sorted(limits), key=lambda one: gain(one, growing)), growing) > 0:
+            rule, growing = [*rule, best], covered([best], growing)
+        held = [row for row in rows if not row[2]]
+        starts = [rule[:length] for length in range(1, len(rule) + 1)]
+        rule = max(starts, key=lambda s: sum(2 * r[1] - 1 for r in covered(s, held)), default=[])
+        own = covered(rule, rows)
+        if not rule or n_bad(own) < max(3, 0.8 * len(own)):
+            return rules
+        rules.append(rule)
+        rows = [row for row in rows if not covered(rule, [row])]
+
+
+def naive_bayes_margins(labelled: list[tuple[str, int]], texts: list[str]) -> np.ndarray:
+    """The margins of a support vector machine on unhashed n-grams, by projected gradient ascent."""
+
+    def indicators(text: str) -> dict[tuple, float]:
+        own = words(text.lower())
+        shapes = [re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", word)) for word in words(text)]
+        shapes = ["again" if own[n - 1 : n] == [own[n]] else shapes[n] for n in range(len(own))]
+        families = [
+            {(family, width, run) for width in widths for run in windows(items, width)}
+            for family, items, widths in ((0, own, (1, 2)), (1, shapes, (1, 2, 3, 4)))
+        ]
+        return {gram: len(grams) ** -0.5 for grams in families for gram in grams}
+
+    known = sorted({gram for text, _ in labelled for gram in indicators(text)})
+    train, unseen = (
+        np.array([[own.get(gram, 0) for gram in known] for own in map(indicators, some)])
+        for some in ([text for text, _ in labelled], texts)
+    )
+    signs = np.array([2 * label - 1 for _, label in labelled])
+    good, bad = ((train[signs == sign] > 0).sum(axis=0) for sign in (1, -1))
+    ratios = np.log((good + 1) / (good.sum() + 2**20) * (bad.sum() + 2**20) / (bad + 1))
+    signed = np.column_stack([train * ratios, np.ones(len(train))]) * signs[:, None]
+    products, duals = signed @ signed.T, np.zeros(len(train))
+    step = 1 / np.linalg.norm(products, 2)
+    for _ in range(20_000):
+        duals = np.clip(duals + step * (1 - products @ duals), 0, 1)
+    return np.column_stack([unseen * ratios, np.ones(len(unseen))]) @ (duals @ signed)

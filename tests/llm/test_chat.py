@@ -1,6 +1,5 @@
 """Chat formatting, by round trip and by hand. All conversations here are made up for the test."""
 
-import os
 import random
 
 import pytest
@@ -10,8 +9,9 @@ from tests.llm import brute_force
 from tests.llm.made_up import corpus_table, in_order, stored_rows, with_clashing_columns
 from tests.support import EVERYTHING_HOT, evaluate, settings, values
 from touchline.llm import chat
-from touchline.llm.jobs import VOCABULARY_FILE, format_conversations
+from touchline.llm.jobs import format_conversations
 from touchline.llm.tables import settle
+from touchline.llm.vocabularies import RANKS_FILE, vocabulary_path
 
 BUDGET, HISTORY = 30, 8
 DIGEST = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"]
@@ -75,6 +75,14 @@ def test_a_conversation_by_hand(spark):
     assert second == (4, system + repeated + new, [(99, 107)])
 
 
+@pytest.mark.parametrize("section_budgets, n_windows", [(1, 18), (100, 15)])
+def test_only_a_sections_last_window_may_end_early(spark, section_budgets, n_windows):
+    turns = corpus_table(spark, "conversations", [(1, n, "user", "a b") for n in range(30)])
+    windows = chat.format_windows(turns, budget=5, history=0, section_budgets=section_budgets)
+    sizes = [size for (size,) in values(windows, "n_tokens")]
+    assert (len(sizes), sum(sizes)) == (n_windows, 60)
+
+
 def test_no_rows_give_no_rows_and_history_must_fit_the_budget(spark):
     nothing = corpus_table(spark, "conversations", [])
     assert chat.conversation_digests(chat.format_windows(nothing)).collect() == []
@@ -83,7 +91,7 @@ def test_no_rows_give_no_rows_and_history_must_fit_the_budget(spark):
 
 
 def test_tokens_are_counted_with_a_vocabulary(spark):
-    count = chat.bpe_counter(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    count = chat.bpe_counter(spark, vocabulary_path(RANKS_FILE))
     assert evaluate(spark, count(F.col("x")), ["Hello world", "", "<|endoftext|>"]) == [2, 0, 7]
 
 

@@ -9,11 +9,9 @@ a little history, and its loss mask covers only the answers that no earlier wind
 """
 
 import hashlib
-from base64 import b64decode
 from collections.abc import Callable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
-from pathlib import Path
 
 import pyarrow as pa
 import tiktoken
@@ -24,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from touchline.functions.columns import ColumnOrName, aliased
 from touchline.llm.expressions import WORD, floor_div, let, matches, or_empty, total
+from touchline.llm.vocabularies import read_ranks
 from touchline.operators.running import RowsBefore, Total, running
 from touchline.operators.skew import per_group, with_group_aggregates
 
@@ -35,8 +34,6 @@ BPE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 
 TokenCounter = Callable[[Column], Column]
 
-# A conversation is planned in sections of this many budgets, so that no row ever holds more of it.
-_SECTION_BUDGETS = 16
 _ROWS_PER_BATCH = 4096
 
 
@@ -47,8 +44,7 @@ def count_words(text: Column) -> Column:
 
 def bpe_counter(spark: SparkSession, ranks_path: str) -> TokenCounter:
     """A token counter for a file of base64 tokens and ranks. Executors need not see that file."""
-    lines = map(bytes.split, Path(ranks_path).read_bytes().splitlines())
-    ranks = spark.sparkContext.broadcast({b64decode(token): int(rank) for token, rank in lines})
+    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -68,6 +64,7 @@ def format_windows(
     budget: int = 1024,
     history: int = 256,
     count_tokens: TokenCounter = count_words,
+    section_budgets: int = 16,
 ) -> DataFrame:
     """Cut conversations, as rows of ``conv_id``, ``turn``, ``role`` and ``text``, into windows.
 
@@ -76,6 +73,9 @@ def format_windows(
     excluded). It repeats an opening system turn, and as many of the latest turns as fit both into
     ``history`` tokens and into the budget.
 
+    A conversation is planned in sections of ``section_budgets`` budgets, so that no task holds more
+    of it at once. A section's last window ends with it, even if the next turn would fit.
+
     No turn is cut or dropped: one too long for the budget gets a window that exceeds it. Null
     roles and texts are empty. Turns without a number come last, ties are ordered by role and
     text, and repeated rows are turns of their own. Rows without a ``conv_id`` form one
@@ -93,7 +93,7 @@ def format_windows(
         or_empty("text").alias("text"),
     ).withColumn("tokens", F.greatest(count_tokens(written).cast("bigint"), F.lit(1)))
     by, order = ["conversation"], ["is_unnumbered", "turn", "role", "text"]
-    section_tokens = _SECTION_BUDGETS * budget
+    section_tokens = section_budgets * budget
 
     def sections(chosen: DataFrame, hot: bool) -> DataFrame:
         placed = running(chosen, by, order, {"start": Total("tokens"), "rank": RowsBefore()}, hot)

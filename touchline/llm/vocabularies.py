@@ -1,8 +1,9 @@
-"""The files of public tokenizers: where they lie, and the token ids that they give a text."""
+"""The files of public tokenizers: where they lie, their words, and the ids they give a text."""
 
 import os
 import re
 import struct
+from base64 import b64decode
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from touchline.llm.batches import text_slices
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # Token ids travel as one binary cell of little-endian unsigned numbers of this size.
 ID_BYTES = 4
@@ -42,6 +44,28 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a file with one in base64 and its rank on each line."""
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    return {b64decode(token): int(rank) for token, rank in lines}
+
+
+def everyday_words(folder: str | None = None) -> list[str]:
+    """Some 19,000 English words that are commoner in lower case than with a capital.
+
+    The byte-level vocabulary in ``RANKS_FILE`` has a token for every frequent word, which starts
+    with a space, and the more frequent the word, the lower its rank.
+    """
+    listed = read_ranks(vocabulary_path(RANKS_FILE, folder))
+    ranks = {token.decode(errors="replace"): rank for token, rank in listed.items()}
+    return [
+        token[1:]
+        for token, rank in ranks.items()
+        if token[0] == " " and token[1:].isalpha() and token.islower()
+        if rank < ranks.get(token.title(), rank + 1)
+    ]
+
+
 def packed_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
