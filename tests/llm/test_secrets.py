@@ -10,6 +10,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from tests.llm import brute_force
 from tests.llm.made_up import (
     BLANK_TEXTS,
     documents,
@@ -18,17 +19,13 @@ from tests.llm.made_up import (
     stored_rows,
     with_clashing_columns,
 )
+from tests.llm.written_findings import CLEAN_LINES, SECRET_LINES
 from tests.support import records, values
 from touchline.llm import secrets
 from touchline.llm.forest import as_arrays
 from touchline.llm.jobs import redact_documents
 from touchline.llm.secret_examples import starter_findings
-
-DICTIONARY = (
-    "abstract about after application before build builder class config connection could default "
-    "document element factory first handler house index international library local manager module "
-    "other people request return script service should source system there under water which world"
-).split()
+from touchline.llm.vocabularies import everyday_words
 
 _draw = random.Random(4)
 
@@ -62,7 +59,44 @@ FALSE_ALARMS = [
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return secrets.train_secret_model(starter_findings(spark, DICTIONARY), DICTIONARY)
+    words = everyday_words()
+    return secrets.train_secret_model(starter_findings(spark, words), words)
+
+
+def redacted(spark, model, texts: list[str]) -> list[str]:
+    rows = secrets.redact_secrets(documents(spark, enumerate(texts)), model)
+    return [text for _, text in values(rows, "doc_id", "text")]
+
+
+def test_precision_and_recall_on_lines_written_by_hand(spark, model):
+    found = redacted(spark, model, [line.format(value) for line, value in SECRET_LINES])
+    wanted = [line.format(secrets.REDACTION) for line, _ in SECRET_LINES]
+    n_caught = sum(map(str.__eq__, found, wanted))
+    n_damaged = sum(map(str.__ne__, redacted(spark, model, CLEAN_LINES), CLEAN_LINES))
+    assert n_caught >= 0.9 * len(SECRET_LINES)
+    assert n_caught >= 0.9 * (n_caught + n_damaged)
+    assert found[0] == f"password: {secrets.REDACTION}"
+
+
+def test_addresses_embedded_files_and_cipher_names_stay_whole(spark, model):
+    lines = [line for line in CLEAN_LINES if re.search("https:|www|base64|SHA", line)]
+    assert redacted(spark, model, lines) == lines
+
+
+def test_redaction_equals_judging_every_candidate_tree_by_tree(spark, model):
+    lines = [*CLEAN_LINES, *(line.format(value) for line, value in SECRET_LINES), "😀 é", ""]
+    texts = [_draw.choice(" \n").join(_draw.choices(lines, k=n % 7)) for n in range(200)]
+
+    def is_secret(candidate) -> bool:
+        inputs = secrets._features(model.dictionary, model.cues, *candidate[2:], None)
+        return brute_force.forest_vote(model.forest, inputs) >= 0.5
+
+    def plainly(text: str) -> str:
+        for found in reversed(list(filter(is_secret, secrets._candidates(text)))):
+            text = text[: found.start] + secrets.REDACTION + text[found.end :]
+        return text
+
+    assert redacted(spark, model, texts) == list(map(plainly, texts))
 
 
 def test_secrets_are_blanked_and_everything_else_stays(spark, model):
@@ -119,7 +153,7 @@ def test_the_forest_votes_in_arrays_as_it_does_in_mllib(spark, depth):
 
 
 def test_accuracy_on_findings_that_it_was_not_trained_on(spark, model):
-    unseen = starter_findings(spark, DICTIONARY, count=1000, seed=1).select(
+    unseen = starter_findings(spark, everyday_words(), count=1000, seed=1).select(
         F.struct("is_secret", "value").alias("doc_id"),
         F.concat("before", "value", "after").alias("text"),
         "path",

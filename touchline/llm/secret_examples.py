@@ -1,7 +1,7 @@
 """Labelled findings to train a first secret model on, until reviewed ones exist.
 
 Real credentials cannot be shipped as training data. These are random strings in the usual formats,
-and the things that are mistaken for them, set among words of the corpus to be scanned.
+and the things that are mistaken for them, set among the words of a dictionary.
 """
 
 from random import Random
@@ -15,10 +15,13 @@ from touchline.llm.tables import settle
 from touchline.operators.frames import small_table
 
 # Names under which credentials, and harmless strings of the same look, are usually written.
-KEY_NAMES = "api_key apiKey access_token auth_token client_secret secret secret_key token".split()
-PASSWORD_NAMES = "db_password passwd password pwd".split()
+KEY_NAMES = (
+    "access_key_id access_token api_key apiKey auth_token client_secret key private_key secret "
+    "secret_key secret_value token"
+).split()
+PASSWORD_NAMES = "db_password pass passphrase passwd password pwd".split()
 HARMLESS_NAMES = "checksum commit digest etag hash id integrity md5 revision sha256 uuid".split()
-
+HARMLESS_PARAMETERS = "cid fbclid gclid id list q ref si utm_content v".split()
 # Ways of writing a name and its value.
 ASSIGNMENTS = ['{} = "{}"', "{} = '{}'", "{}={}", "{}: {}", '"{}": "{}",', "export {}={}", "{} {}"]
 
@@ -32,7 +35,7 @@ _BASE62 = ascii_letters + digits
 
 
 def starter_findings(
-    spark: SparkSession, dictionary: list[str], count: int = 6000, seed: int = 0
+    spark: SparkSession, dictionary: list[str], count: int = 8000, seed: int = 0
 ) -> DataFrame:
     """The candidates in ``count`` made-up lines, with the ``CONTEXT`` columns and ``is_secret``."""
     maker = _Lines(seed, [*dictionary, *sorted(PLACEHOLDER_WORDS), *HARMLESS_NAMES])
@@ -50,28 +53,37 @@ class _Lines:
 
     def line(self) -> tuple[str, str, str]:
         """A text, its path, and the secret in it, which is empty if there is none."""
-        make, names, is_secret = self.pick(
-            (self.branded, KEY_NAMES, True),
-            (self.branded, None, True),
-            (self.random_key, KEY_NAMES, True),
-            (self.random_key, None, True),
-            (self.hexadecimal, KEY_NAMES, True),
-            (self.hexadecimal, [*KEY_NAMES, *PASSWORD_NAMES, "Bearer"], True),
-            (self.password, PASSWORD_NAMES, True),
-            (self.random_key, HARMLESS_NAMES, False),
-            (self.hexadecimal, HARMLESS_NAMES, False),
-            (self.hexadecimal, None, False),
-            (self.placeholder, KEY_NAMES + PASSWORD_NAMES, False),
-            (self.identifier, KEY_NAMES + HARMLESS_NAMES, False),
-            (self.identifier, None, False),
-            (self.compound, None, False),
+        named, in_url = self.assigned, self.in_url
+        make, write, names, is_secret = self.pick(
+            (self.branded, named, KEY_NAMES, True),
+            (self.branded, named, None, True),
+            (self.random_key, named, [*KEY_NAMES, "Authorization: Basic", "Bearer"], True),
+            (self.random_key, named, None, True),
+            (self.hexadecimal, named, KEY_NAMES, True),
+            (self.hexadecimal, named, [*KEY_NAMES, *PASSWORD_NAMES, "Bearer"], True),
+            (self.password, named, PASSWORD_NAMES, True),
+            (self.password, self.pick(self.in_login, self.in_sentence), PASSWORD_NAMES, True),
+            (self.pick(self.generated, self.hexadecimal), self.in_login, PASSWORD_NAMES, True),
+            (self.generated, named, KEY_NAMES + PASSWORD_NAMES, True),
+            (self.passphrase, self.on_own_line, PASSWORD_NAMES, True),
+            (self.pick(self.url_id, self.hexadecimal), in_url, KEY_NAMES, True),
+            (self.url_id, self.pick(in_url, self.in_hook), KEY_NAMES, True),
+            (self.random_key, named, HARMLESS_NAMES, False),
+            (self.hexadecimal, named, HARMLESS_NAMES, False),
+            (self.hexadecimal, named, None, False),
+            (self.placeholder, named, KEY_NAMES + PASSWORD_NAMES, False),
+            (self.placeholder, self.pick(self.on_own_line, self.in_login), PASSWORD_NAMES, False),
+            (self.identifier, named, KEY_NAMES + HARMLESS_NAMES, False),
+            (self.identifier, named, None, False),
+            (self.product_code, named, self.pick(None, None, ["key"]), False),
+            (self.compound, named, None, False),
+            (self.word, self.in_sentence, KEY_NAMES + PASSWORD_NAMES, False),
+            (self.pick(self.identifier, self.product_code), in_url, None, False),
+            (self.pick(self.url_id, self.hexadecimal), in_url, None, False),
+            (self.pick(self.url_id, self.identifier), in_url, HARMLESS_PARAMETERS, False),
         )
-        value = written = make()
-        if make == self.password and self.random.random() < 0.3:
-            written = f"postgres://{self.pick('admin', 'root', 'user')}:{value}@db.example/app"
-        elif names:
-            name = self.pick(str, str, str.upper)(self.pick(*names))
-            written = self.pick(*ASSIGNMENTS).format(name, value)
+        value = make()
+        written = write(names and self.pick(str, str, str.upper)(self.pick(*names)), value)
         telling = SETTINGS_PATHS if is_secret else HARMLESS_PATHS
         path = self.pick(*ANY_PATHS * 6, *SETTINGS_PATHS, *HARMLESS_PATHS, *telling * 2)
         text = " ".join([*self.some_words(0, 4), written, *self.some_words(0, 4)])
@@ -86,6 +98,53 @@ class _Lines:
     def drawn(self, alphabet: str, length: int) -> str:
         return "".join(self.random.choices(alphabet, k=length))
 
+    def assigned(self, name: str | None, value: str) -> str:
+        if name:
+            return self.pick(*ASSIGNMENTS).format(name, value) + self.pick("", "\n")
+        return self.pick("{1}", "{1}", "{1}.", '{0}("{1}")', "{0}: {1}").format(self.word(), value)
+
+    def on_own_line(self, name: str, value: str) -> str:
+        forms = [form for form in ASSIGNMENTS[:-1] if " " not in value or not form.endswith("}")]
+        return self.pick(*forms).format(name, value) + "\n"
+
+    def in_sentence(self, name: str, value: str) -> str:
+        return f"{name}{self.pick(':', ' is')} {value}{self.pick('', '', ',', '.')} {self.word()}"
+
+    def in_login(self, _: str, value: str) -> str:
+        return f"{self.pick('postgres', 'https')}://{self.word()}:{value}@{self.word()}.example/app"
+
+    def in_url(self, parameter: str | None, value: str) -> str:
+        start = "/".join([f"https://{self.word()}.example", *self.some_words(0, 3)])
+        if not parameter:
+            return f"{start}/{value}{self.pick('', '', '.html', '/' + self.word())}"
+        others = [f"{word}={self.word()}" for word in self.some_words(0, 2)]
+        return f"{start}?" + "&".join(sorted([f"{parameter}={value}", *others]))
+
+    def in_hook(self, _: str, value: str) -> str:
+        start = self.pick("hooks.{}.example/services", "{}.example/api/webhooks")
+        return f"https://{start.format(self.word())}/{self.drawn(digits + 'ABC/', 20)}/{value}"
+
+    def word(self) -> str:
+        return self.random.choice(self.words)
+
+    def url_id(self) -> str:
+        return self.drawn(self.pick(_BASE62, _BASE62 + "_-"), self.random.randint(20, 70))
+
+    def passphrase(self) -> str:
+        words = map(self.pick(str, str, str.title), self.some_words(3, 5))
+        return self.pick("", "", "-", " ").join(words) + self.pick("", "", self.drawn(digits, 2))
+
+    def product_code(self) -> str:
+        """Abbreviations, numbers and words in a row, as in the names of ciphers and wares."""
+
+        def piece() -> str:
+            letters = self.drawn(ascii_lowercase, self.random.randint(2, 5))
+            number = self.drawn(digits, self.random.randint(1, 4))
+            return self.pick(letters, letters, number, letters + number, self.word())
+
+        pieces = (piece() for _ in range(self.random.randint(4, 9)))
+        return self.pick(*"_-").join(map(self.pick(str, str.upper, str.title), pieces))
+
     def branded(self) -> str:
         """A key whose publicly documented prefix or frame says what it is."""
         body = "\n".join(self.drawn(_BASE62 + "+/", 64) for _ in range(self.random.randint(1, 6)))
@@ -105,15 +164,20 @@ class _Lines:
         return self.drawn(alphabet, self.random.randint(20, 64)) + self.pick("", "", "=", "==")
 
     def hexadecimal(self) -> str:
-        lengths = self.pick([24], [32], [40], [40], [64], [8, 4, 4, 4, 12])
+        lengths = self.pick([24], [32], [40], [40], [64], [128], [8, 4, 4, 4, 12])
         value = "-".join(self.drawn(_HEX, length) for length in lengths)
         return self.pick(value, value, value.upper())
 
     def password(self) -> str:
-        word = self.some_words(1, 1)[0].title()
+        word = self.pick(str, str.title)("".join(self.some_words(1, 2)))
         number = self.drawn(digits, self.random.randint(1, 4))
-        generated = self.drawn(_BASE62 + "!#%&*", self.random.randint(8, 20))
-        return self.pick(word + number + self.pick("", "!", "#"), generated)
+        disguised = self.pick(word, word, word.translate(str.maketrans("aeio", "@310")))
+        return disguised + number + self.pick("", "!", "#")
+
+    def generated(self) -> str:
+        symbols = self.pick("", "!#%&*", "$()+=^_-")
+        alphabet = self.pick(_BASE62, ascii_lowercase + digits) + symbols
+        return self.drawn(alphabet, self.random.randint(8, self.pick(20, 20, 50)))
 
     def placeholder(self) -> str:
         name = self.pick(*KEY_NAMES, *PASSWORD_NAMES)
@@ -123,6 +187,8 @@ class _Lines:
             f"${{{name.upper()}}}",
             f"{{{{{name}}}}}",
             f"{self.pick('settings', 'self', 'args', 'process.env')}.{name}",
+            ".".join(self.some_words(2, 3)) + self.pick("", "()", "[", f"({name})"),
+            f"{self.word().title()} your {name}",
             self.pick("os.environ[", "os.getenv(", f"get_{name}()"),
             self.pick(*"xX0*") * self.random.randint(8, 40),
             (digits + ascii_lowercase)[: self.random.randint(10, 36)],

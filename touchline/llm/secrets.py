@@ -1,9 +1,9 @@
 """Finding credentials in text: broad patterns propose, and a random forest discards look-alikes.
 
 The forest sees a candidate's length, its transitions between kinds of characters, how much of it
-dictionary words cover, and what the words of its path and next to it have meant in labelled
-findings. Those findings have the columns that ``find_candidates`` gives, so reviewed results of
-one scan can train the next. ``secret_examples`` has a set to start from.
+dictionary words cover, how it is set into its line, and what the words of its path and next to it
+have meant in labelled findings. Those findings have the columns that ``find_candidates`` gives, so
+reviewed results of one scan can train the next. ``secret_examples`` has a set to start from.
 
 A text is searched, judged and redacted by the task that reads it, so a scan shuffles nothing.
 """
@@ -31,24 +31,54 @@ from touchline.llm.tables import frugally, hash_sample, settle, with_new_text
 
 REDACTION = "<SECRET>"
 
-# What may be a credential, as group 1: a private key, the password in a url, the value given to a
-# telling name, and any long run of key characters. Of two that start together, the earlier wins.
+_PASSWORD_NAME = r"(?i:pass(?:word|wd|phrase)?|pwd)"
+_ASSIGNED = rf"""(?:(?i:key|token|secret)|{_PASSWORD_NAME})["']?[ \t]*(?::=|=>|[:=])[ \t]*"""
+
+# What may be a credential, as group 1: a private key, the value given to a telling name, in quotes
+# or bare, and any long run of key characters. Of two that start together, the earlier wins.
 CANDIDATE_PATTERNS = (
     r"(-----BEGIN [A-Z ]*PRIVATE KEY-----(?:-?[\w\s+/=:,\\])*(?:-----END [A-Z ]*-----)?)",
-    r"://[^\s:/@]+:([^\s/@]{4,})@",
-    r"""(?i:key|token|secret|passw(?:or)?d|pwd)["']?[ \t]*[:=][ \t]*["']?([^\s"',;]{6,})""",
+    rf"""{_ASSIGNED}["'`]([^\s"'`][^\n"'`]{{5,199}})["'`]""",
+    rf"""(?:{_ASSIGNED}|{_PASSWORD_NAME} is:? )["'`]?([^\s"'`,;]{{5,}}[^\s"'`,;.])""",
     r"([A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{10,})*={0,2})",
 )
 
+# A url is taken apart instead: its password, a telling parameter, and a long step or other value.
+URL = r"""(?:://|\bwww\.)[^\s"'<>`]+"""
+URL_PATTERNS = (
+    r"://[^\s:/@]*:([^\s/@]{4,})@",
+    rf"{_ASSIGNED}([^&#;,)]{{6,}})",
+    r"[/=#]([\w+%-]{20,}(?:\.[\w-]{10,})*={0,2})",
+)
+
+# Encoded data that is meant to be seen: embedded files, certificates and public keys.
+PUBLIC_DATA = (
+    r"data:[\w/+.;=-]*;base64,[\w+/=%-]+"
+    r"|-----BEGIN [A-Z ]*(?:CERTIFICATE|PUBLIC KEY|SIGNATURE)[A-Z ]*-----[\w\s+/=:.\\]*-----END"
+    r"|(?:ssh-\w+|ecdsa-[\w-]+) AAAA[\w+/=]+"
+)
+
+# How a value can be set into the text before it, and into that after it.
+_LEAD_INS = (
+    r"(?://|www\.)\S*$",
+    r"/$",
+    r"[?&][\w.-]+=$",
+    r"""[:=>][ \t]*["'`]?$""",
+    r"""["'`]$""",
+    rf"{_PASSWORD_NAME}(?: is)?\W*$|://[^\s:/@]*:$",
+    r"(?i:key|token|secret|bearer|basic|auth|hook)\S*\W*$",
+)
+_LEAD_OUTS = (r"""["'`,;]*[ \t]*(?:[\r\n]|$)""", r"[,.]? [A-Za-z]", r"\.\w", "@")
+
 # Words that mark a value as one to be filled in.
 PLACEHOLDER_WORDS = frozenset(
     "access changeme dummy example here insert password placeholder redacted replace sample secret "
-    "test token value xxxx your".split()
+    "string test token value xxxx your".split()
 )
 
 CONTEXT = ("value", "before", "after", "path")
 
-_CONTEXT_CHARS = 48
+_CONTEXT_CHARS = 64
 _SHORTEST_WORD, _LONGEST_WORD = 4, 10
 _MIN_CUE_COUNT = 10
 _CANDIDATES_PER_VOTE = 4096
@@ -75,7 +105,10 @@ class SecretModel:
 
 
 def corpus_dictionary(docs: DataFrame, size: int = 20_000) -> list[str]:
-    """The commonest words of four to ten ASCII letters in all texts, in lower case."""
+    """The ``size`` commonest words of four to ten ASCII letters in all texts, in lower case.
+
+    For languages without a word list. A model that is trained with it depends on these texts.
+    """
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.small_batches(rows):
@@ -185,7 +218,7 @@ def redact_secrets(
 def _proposals(texts: pa.Array) -> Iterator[tuple[int, _Candidate]]:
     """Every candidate with the place of its text, in order."""
     # Arrow's matcher is many times faster than Python's, and few texts get past it.
-    may_have = pc.match_substring_regex(texts, "|".join(CANDIDATE_PATTERNS))
+    may_have = pc.match_substring_regex(texts, "|".join([*CANDIDATE_PATTERNS, URL]))
     for place in pc.indices_nonzero(may_have).to_pylist():
         yield from ((place, candidate) for candidate in _candidates(texts[place].as_py()))
 
@@ -212,19 +245,33 @@ def _listed_by_text(
 
 
 def _candidates(text: str) -> Iterator[_Candidate]:
-    found = (
-        match for pattern in CANDIDATE_PATTERNS for match in re.finditer(pattern, text, re.ASCII)
-    )
+    public = list(re.finditer(PUBLIC_DATA, text, re.ASCII))
+    shown = _without(text, public)
+    urls = list(re.finditer(URL, shown, re.ASCII))
+    searches = [(_without(shown, urls), 0, CANDIDATE_PATTERNS)]
+    searches += ((url[0], url.start(), URL_PATTERNS) for url in urls)
+    spans = [
+        (offset + match.start(1), offset + match.end(1))
+        for part, offset, patterns in searches
+        for pattern in patterns
+        for match in re.finditer(pattern, part, re.ASCII)
+        if not (match[0].isalpha() and match[0][1:].islower())
+    ]
     free_from = 0
-    for match in sorted(found, key=lambda match: match.start(1)):
-        (start, end), value = match.span(1), match[1]
-        is_plain_word = value.isalpha() and value[1:].islower() and match[0] == value
-        if start >= free_from and not is_plain_word:
+    for start, end in sorted(spans, key=itemgetter(0)):
+        if start >= free_from:
             before = text[max(start - _CONTEXT_CHARS, 0) : start]
-            yield _Candidate(start, end, value, before, text[end : end + _CONTEXT_CHARS])
+            yield _Candidate(start, end, text[start:end], before, text[end : end + _CONTEXT_CHARS])
             free_from = end
 
 
+def _without(text: str, found: list[re.Match]) -> str:
+    """The text with line breaks in place of the matches, so that all else keeps its position."""
+    cuts = [0, *(edge for match in found for edge in match.span()), len(text)]
+    pieces = (text[start:end] for start, end in pairwise(cuts))
+    return "".join("\n" * len(piece) if place % 2 else piece for place, piece in enumerate(pieces))
+
+
 def _blanked(text: str, spans: list[tuple[int, int]]) -> str:
     cuts = [0, *(edge for span in spans for edge in span), len(text)]
     return REDACTION.join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
@@ -254,7 +301,16 @@ def _learn_cues(findings: list[dict]) -> dict[tuple[str, str], float]:
 def _features(
     dictionary: Set[str], cues: Mapping[tuple[str, str], float], value: str, *context: str | None
 ) -> list[float]:
-    figures = [*_spelling(value), _coverage(value, dictionary), _coverage(value, PLACEHOLDER_WORDS)]
+    before, after, _ = (text or "" for text in context)
+    unexplained = _uncovered(value, dictionary)
+    figures = [
+        *_spelling(value),
+        unexplained.count("\0") / len(value),
+        _uncovered(value, PLACEHOLDER_WORDS).count("\0") / len(value),
+        *(max(map(len, re.split(r"[\W_]", text))) for text in (value, unexplained)),
+        *(float(bool(re.search(pattern, before))) for pattern in _LEAD_INS),
+        *(float(bool(re.match(pattern, after))) for pattern in _LEAD_OUTS),
+    ]
     for place, words in _neighbours(*context).items():
         weights = [cues.get((place, word), 0.0) for word in words] or [0.0]
         figures += [min(weights), max(weights)]
@@ -273,16 +329,18 @@ def _spelling(value: str) -> list[float]:
         sum(ord(second) - ord(first) in (0, 1) for first, second in pairwise(value)),
         len(re.findall(r"[0-9a-fA-F-]", value)),
         len(re.findall(r"[aeiouAEIOU]", value)),
+        len(re.findall(r"[a-z][.(\[]|^[$<{%/~]", value)),
+        value.count(" "),
         -sum(n * math.log2(n / len(value)) for n in Counter(value).values()),
     ]
     return [len(value), *(count / len(value) for count in counts)]
 
 
-def _coverage(value: str, dictionary: Set[str]) -> float:
-    """The share of the characters that lie in some dictionary word."""
+def _uncovered(value: str, dictionary: Set[str]) -> str:
+    """The value with a zero byte for every character that lies in some dictionary word."""
     lowered, covered = value.lower(), set()
     for start in range(len(lowered)):
         for end in range(start + _SHORTEST_WORD, min(start + _LONGEST_WORD, len(lowered)) + 1):
             if lowered[start:end] in dictionary:
                 covered.update(range(start, end))
-    return len(covered) / len(lowered)
+    return "".join("\0" if place in covered else own for place, own in enumerate(value))
