@@ -1,12 +1,15 @@
 """Surrogates for personal data. All names, addresses and numbers here are made up for the test."""
 
 import ipaddress
+import random
 import re
+from collections import Counter
 from string import ascii_lowercase, digits
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import brute_force
 from tests.llm.made_up import (
     BLANK_TEXTS,
     documents,
@@ -14,27 +17,33 @@ from tests.llm.made_up import (
     stored_rows,
     with_clashing_columns,
 )
+from tests.llm.written_names import SENTENCES, marked_words, plain
 from tests.support import records, values
 from touchline.llm.jobs import pseudonymise_documents
-from touchline.llm.personal_data import GIVEN_NAMES
+from touchline.llm.names import GIVEN_NAMES
 from touchline.llm.surrogates import replace_personal_data, surrogate_table
 
 TEXTS = {
     "email": "Jo.Doe7@mail.example.com|jo.doe7@mail.example.com|boss@mail.example.com"
     "|иван@почта.рф",
-    "phone": "+1 (212) 555-0142|212-555-0142|+12125550142|+44 20 7946 0958",
+    "phone": "+1 (212) 555-0142|212-555-0142|+12125550142|+44 20 7946 0958|212 555 0142"
+    "|020 7946 0958",
     "card": "4111 1111 1111 1111|4111111111111111|5500-0000-0000-0005|0123456789012345",
     "ip": "192.0.2.17|192.0.2.17|8.8.8.8",
+    "ipv6": "2001:db8::8a2e:370:7334|2001:0DB8:0000:0000:0000:8A2E:0370:7334|fe80::1",
     "ssn": "078-05-1120",
     "iban": "DE89 3704 0044 0532 0130 00|GB82WEST12345698765432",
     "names": "Anna Schmidt|Ms. Schmidt|Schmidt|Anna|John Miller"
     "|Ольга Петрова|Иван Петров|Νίκος Παππάς",
     "elsewhere": "Write to jo.doe7@mail.example.com, said Dr Schmidt.",
     "title only": "Ask Herr Schmidt",
+    "cited": "Miller, J.|JOHN MILLER",
+    "alone": "Miller wrote it.",
     "long": "plain words " * 200_000 + "192.0.2.17",
 }
 CLEAN = [
-    "Miller wrote version 1.2.3.4.5 on 2024-01-15 at 10:30, for $1,234,567 @ 999.1.1.1.",
+    "Nobody wrote version 1.2.3.4.5 on 2024-01-15 at 10:30, for $1,234,567 @ 999.1.1.1.",
+    "Call Face::add at 10:30:15 on aa:bb:cc:dd:ee:01, for 100 200 3000 times in xs[100::2].",
     *BLANK_TEXTS,
 ]
 
@@ -62,7 +71,7 @@ def replaced(rows) -> dict[str, list[str]]:
     return {row["source"]: row["text"].split("|") for row in rows if row["source"]}
 
 
-@pytest.mark.parametrize("kind", ["email", "phone", "card", "ip", "ssn", "iban"])
+@pytest.mark.parametrize("kind", ["email", "phone", "card", "ip", "ipv6", "ssn", "iban"])
 def test_every_mention_changes_and_keeps_its_format(replaced, kind):
     for old, new in zip(TEXTS[kind].split("|"), replaced[kind], strict=True):
         assert new.lower() != old.lower()
@@ -74,7 +83,13 @@ def test_an_entity_has_one_surrogate_in_every_notation_and_text(replaced):
     assert email[0].lower() == email[1]
     assert email[1].partition("@")[2] == email[2].partition("@")[2] != "mail.example.com"
     assert only_digits(phone[0]) == "1" + only_digits(phone[1]) == only_digits(phone[2])
-    assert phone[3].startswith("+44 ")
+    assert phone[3] == "+44 " + phone[5][1:]
+    assert phone[4] == phone[1].replace("-", " ")
+    short, full, other = map(ipaddress.IPv6Address, replaced["ipv6"])
+    assert other != short == full != ipaddress.IPv6Address(TEXTS["ipv6"].split("|")[0])
+    man = replaced["names"][4]
+    assert replaced["cited"] == [f"{man.split()[1]}, J.", man.upper()]
+    assert replaced["alone"] == [f"{man.split()[1]} wrote it."]
     assert only_digits(card[0]) == card[1]
     assert ip[0] == ip[1]
     assert replaced["title only"] == [f"Ask Herr {replaced['names'][2]}"]
@@ -125,7 +140,7 @@ def test_the_key_alone_decides_the_surrogates(spark, replaced):
 
 def test_entities_stay_distinct_and_hidden_when_their_format_runs_out(spark):
     names = [first.upper() + second for first in ascii_lowercase[:8] for second in ascii_lowercase]
-    entities = [("surname", name) for name in names] + [("phone", digit) for digit in digits[:6]]
+    entities = [("name", name) for name in names] + [("phone", digit) for digit in digits[:6]]
     table = surrogate_table(spark.createDataFrame(entities * 2, "kind string, value string"), "k")
     found = values(table, "kind", "value", "surrogate")
     surrogates = {(kind, surrogate) for kind, _, surrogate in found}
@@ -133,6 +148,52 @@ def test_entities_stay_distinct_and_hidden_when_their_format_runs_out(spark):
     assert len(surrogates - set(entities)) == len(entities)
 
 
+def test_numbers_are_replaced_as_by_drawing_for_one_after_another(spark):
+    draw = random.Random(1)
+    numbers = {f"{draw.randrange(10**9):09}" for _ in range(50)}
+    expected = brute_force.digit_surrogates(numbers, "ssn", "k", 6)
+    lists = [draw.choices(sorted(numbers), k=n % 5) for n in range(100)]
+
+    def text(own: list[str]) -> str:
+        return " and ".join(f"{number[:3]}-{number[3:5]}-{number[5:]}" for number in own)
+
+    found = replace_personal_data(documents(spark, enumerate(map(text, lists))), "k")
+    assert values(found, "doc_id", "text") == [
+        (n, text([expected[number] for number in own])) for n, own in enumerate(lists)
+    ]
+
+
+@pytest.mark.parametrize("draws_in_format, lengths", [(1, {2, 3}), (50, {2})])
+def test_collisions_are_settled_as_by_drawing_one_after_another(spark, draws_in_format, lengths):
+    numbers = {str(number) for number in range(10, 35)}
+    entities = spark.createDataFrame([("ssn", n) for n in numbers], "kind string, value string")
+    found = dict(values(surrogate_table(entities, "k", draws_in_format), "value", "surrogate"))
+    assert found == brute_force.digit_surrogates(numbers, "ssn", "k", draws_in_format)
+    assert set(map(len, found.values())) == lengths
+
+
+def test_precision_and_recall_of_names_in_sentences_written_by_hand(spark):
+    docs = documents(spark, enumerate(map(plain, SENTENCES)))
+    found = values(replace_personal_data(docs, "k"), "doc_id", "text")
+    verdicts, surrogates = Counter(), set()
+    for sentence, (_, text) in zip(SENTENCES, found):
+        for (old, is_name), (new, _) in zip(*map(marked_words, (sentence, text)), strict=True):
+            verdicts[is_name, old != new] += 1
+            surrogates.update([(old.lower(), new.lower())] * (old != new))
+    n_right = verdicts[True, True]
+    assert n_right >= 0.9 * (n_right + max(verdicts[True, False], verdicts[False, True]))
+    assert [len(set(side)) for side in zip(*surrogates)] == [len(surrogates)] * 2
+    assert {"kevin", "zhang", "smith"} <= set(dict(surrogates))
+    assert not {"we", "please", "customer", "license"} & set(dict(surrogates))
+
+
+def test_the_corpus_says_which_words_are_ordinary_and_which_are_usually_names(spark):
+    texts = ["Zelvo Marrik came.", "Grumble Thistle came.", "Tolva Brenn came.", "So did Marrik."]
+    texts += ["a grumble and a thistle", "mail zelvo.marrik@post.example", *["Fly to Brenn."] * 20]
+    found = values(replace_personal_data(documents(spark, enumerate(texts)), "k", []))
+    assert [row[-1] for row in found] == [2, 0, 2, 1, 0, 1, *[0] * 20]
+
+
 def test_no_rows_give_no_rows(spark):
     assert replace_personal_data(documents(spark, []), "k").collect() == []
 

@@ -17,14 +17,13 @@ from touchline.llm.surrogates import replace_personal_data
 from touchline.llm.tables import is_held_out, read_corpus, settle
 from touchline.llm.text_statistics import RATIOS, text_statistics
 from touchline.llm.vector_codes import train_codebooks, with_codes
-from touchline.llm.vocabularies import token_encoder, vocabulary_path
+from touchline.llm.vocabularies import RANKS_FILE, everyday_words, token_encoder, vocabulary_path
 from touchline.operators.running import with_row_index
 
 logger = logging.getLogger(__name__)
 
 MIN_QUALITY = 0.7
 SOURCE_WEIGHTS = (5, 2, 1)
-VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID, PAD_ID = 2, 0
 ANCHOR_EVERY = 100
@@ -43,12 +42,15 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
-def pseudonymise_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def pseudonymise_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Replace personal data by surrogates, under the key in ``spark.touchline.surrogateSecret``."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if not key:
         logger.warning("%s is not set: surrogates use a public key", SURROGATE_KEY_SETTING)
-    return replace_personal_data(read_corpus(spark, data_dir, "documents"), key or TRIAL_KEY)
+    docs = read_corpus(spark, data_dir, "documents")
+    return replace_personal_data(docs, key or TRIAL_KEY, everyday_words(tokenizer_dir))
 
 
 def extract_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +117,11 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def redact_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def redact_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Blank out the credentials in every document, and count them."""
-    return without_secrets(read_corpus(spark, data_dir, "documents"))
+    return without_secrets(read_corpus(spark, data_dir, "documents"), tokenizer_dir)
 
 
 def pack_documents(
@@ -176,13 +180,13 @@ def weighted_mixture(docs: DataFrame) -> mixing.Mixture:
 
 def training_windows(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Windows measured in BPE tokens. The vocabulary's folder defaults to ``$TOKENIZER_DIR``."""
-    path = vocabulary_path(VOCABULARY_FILE, tokenizer_dir)
+    path = vocabulary_path(RANKS_FILE, tokenizer_dir)
     return chat.format_windows(turns, count_tokens=chat.bpe_counter(turns.sparkSession, path))
 
 
-def without_secrets(docs: DataFrame) -> DataFrame:
-    """Redact with a forest trained on the starter findings and the documents' own dictionary."""
-    dictionary = secrets.corpus_dictionary(docs)
+def without_secrets(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Redact with a forest trained on the starter findings, which is the same for any documents."""
+    dictionary = everyday_words(tokenizer_dir)
     findings = starter_findings(docs.sparkSession, dictionary)
     return secrets.redact_secrets(docs, secrets.train_secret_model(findings, dictionary))
 

@@ -1,88 +1,71 @@
 """Recognising personal data in text, as column expressions.
 
 A *mention* is a match as it is written. Its *entity* is its kind and a canonical value, which is
-the same for all ways of writing it.
+the same for all ways of writing it. Numbers and addresses are known by their format, and a text's
+names are those that ``names`` has found in it.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.llm.expressions import matches, or_empty
-
-# Common given names that are not also ordinary words, by script and gender.
-GIVEN_NAMES = {
-    ("Latin", "female"): "Aisha Alice Anna Barbara Carmen Catherine Elizabeth Emily Emma Fatima "
-    "Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Margaret Maria Marie Mary "
-    "Nancy Olivia Patricia Priya Sarah Sophie Susan Ursula",
-    ("Latin", "male"): "Ahmed Andrew Antonio Carlos Charles Daniel David Diego George Hans Jacques "
-    "James Javier John Joseph José Juan Klaus Luis Matthew Michael Mohammed Pablo Paul Peter "
-    "Rahul Richard Robert Stefan Steven Thomas William",
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай "
-    "Пётр Сергей",
-    ("Greek", "female"): "Αικατερίνη Αναστασία Βασιλική Γεωργία Ελένη Ιωάννα Μαρία",
-    ("Greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
-}
-
-# Forms of address, after which any capitalised word is a name.
-TITLES = "Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+from touchline.llm.expressions import or_empty
+from touchline.llm.names import EVERYDAY_GIVEN_NAMES, GIVEN_NAMES, as_name
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _USER = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+"
 _LABEL = r"[\p{L}\p{N}-]{1,63}+"
+_GROUP = r"(?::\p{XDigit}{1,4})"
 
 # The formats of each kind, in the order in which they are tried. A card number need not pass its
 # check digit, because a mistyped one gives the real one away.
 FORMATS = {
     "email": rf"{_USER}@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
+    "ipv6": rf"(?<!:)(?=[\p{{XDigit}}:]*\d)(?:\p{{XDigit}}{{1,4}}{_GROUP}{{7}}"
+    rf"|\p{{XDigit}}{{4}}{_GROUP}{{0,5}}:{_GROUP}{{1,6}})(?!:\p{{XDigit}})",
     "card": r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+    r"|[2-9]\d\d [2-9]\d\d \d{4}|0[1-9]\d{1,3}[ -]\d{3,4}[ -]\d{4}"
     r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}(?!\.\d)",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?",
 }
-GIVEN_NAME, SURNAME = "given_name", "surname"
+GIVEN_NAME, NAME = "given_name", "name"
 
-_GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
-_NAME = r"\p{Lu}\p{Ll}{1,40}(?:\p{Lu}\p{Ll}{1,40})?"
+_GIVEN = " ".join([*GIVEN_NAMES.values(), *EVERYDAY_GIVEN_NAMES.values()]).split()
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _NUMBERS = "|".join(pattern for kind, pattern in FORMATS.items() if kind != "email")
 
-# Goes on with a list of names. The look-aheads spare most words the long lists of alternatives.
-_MENTION = rf"{_START}(?:{FORMATS['email']}|(?=[\d+(]|[A-Z]{{2}})(?:{_NUMBERS})|(?=\p{{Lu}})(?:"
-_LEAD = rf"(?:(?:{'|'.join(TITLES)})\.?|{_GIVEN})(?: (?:{_GIVEN}|\p{{Lu}}\.)(?= )){{0,3}}"
-_FULL_NAME = rf"{_LEAD} (?:O')?({_NAME}(?:-{_NAME})?)"
-
-
-def has_mention(text: Column) -> Column:
-    return or_empty(text).rlike(f"{_MENTION}{_GIVEN}|{_FULL_NAME})){_END}")
+# The look-ahead spares most words the long list of alternatives.
+_FORMATTED = rf"{FORMATS['email']}|(?=[\d+(]|[A-Z]{{2}}|\p{{XDigit}}{{1,4}}+:)(?:{_NUMBERS})"
 
 
-def mention_pattern(surnames: Column) -> Column:
-    """A pattern for every mention in a text that has these ``surnames_in`` it."""
-    return F.concat(F.lit(_MENTION), F.concat_ws("|", F.lit(_GIVEN), surnames), F.lit(f")){_END}"))
+def has_formatted_mention(text: Column) -> Column:
+    return or_empty(text).rlike(f"{_START}(?:{_FORMATTED}){_END}")
 
 
-def surnames_in(text: Column) -> Column:
-    """The words that follow a title or a known given name, and so are names throughout the text."""
-    found = F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){_START}{_FULL_NAME}{_END}"), 1)
-    return F.array_distinct(matches(F.concat_ws(" ", found), r"\p{L}+"))
+def mention_pattern(names: Column) -> Column:
+    """A pattern for every mention in a text that has this array of names, which may be null."""
+    either = F.concat_ws("|", F.lit(_FORMATTED), names)
+    return F.concat(F.lit(f"{_START}(?:"), either, F.lit(f"){_END}"))
 
 
 def kind_of(mention: Column) -> Column:
-    kind = F.when(mention.rlike(f"^(?:{_GIVEN})$"), GIVEN_NAME)
+    kind = F.when(as_name(mention).isin(_GIVEN), GIVEN_NAME)
     for name, pattern in FORMATS.items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), name)
-    return kind.otherwise(SURNAME)
+    return kind.otherwise(NAME)
 
 
 def canonical(kind: Column, mention: Column) -> Column:
-    """Numbers lose their separators, phone numbers their country and addresses their capitals."""
+    """Numbers lose their separators, phone numbers their country, and the rest its capitals."""
     national = F.regexp_replace(mention, r"^\+\d{1,3}(?=\D)|\D", "")
+    omitted = F.repeat(F.lit("0:"), 8 - F.regexp_count(mention, F.lit(r"\w+")))
+    all_groups = F.replace(F.lower(mention), F.lit("::"), F.concat(F.lit(":"), omitted))
     return (
         F.when(kind == "phone", F.right(national, F.lit(10)))
         .when(kind.isin("card", "ssn", "iban"), F.regexp_replace(mention, "[ -]", ""))
         .when(kind == "email", F.lower(mention))
-        .otherwise(mention)
+        .when(kind == "ipv6", F.regexp_replace(all_groups, r"\b0+(?=\w)", ""))
+        .otherwise(as_name(mention))
     )

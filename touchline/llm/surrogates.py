@@ -5,7 +5,7 @@ gender. One table for the whole corpus then makes sure that
 
 * all mentions of an entity get the same surrogate, in whichever text and notation;
 * different entities get different surrogates;
-* no surrogate is a real value from the corpus. Given names, of which there are too few, are
+* no surrogate is a real value from the corpus. Listed given names, of which there are too few, are
   permuted among themselves instead.
 
 Whoever has the key can test guesses against the output. It is part of the query plan, so treat
@@ -13,23 +13,24 @@ Spark's event logs like the key, and the shared working folder like the input.
 """
 
 import hmac
+from collections.abc import Collection
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.expressions import let, matches, positions, total
+from touchline.llm.names import EVERYDAY_GIVEN_NAMES, GIVEN_NAMES, find_names
 from touchline.llm.personal_data import (
     GIVEN_NAME,
-    GIVEN_NAMES,
-    SURNAME,
+    NAME,
     canonical,
-    has_mention,
+    has_formatted_mention,
     kind_of,
     mention_pattern,
-    surnames_in,
 )
-from touchline.llm.tables import rewrite_texts, row_key, settle
+from touchline.llm.tables import rewrite_texts, settle, with_notes
+from touchline.llm.vocabularies import everyday_words
 
 # Consonants and vowels of each script. Letters of other scripts are replaced by Latin ones.
 ALPHABETS = {
@@ -38,33 +39,70 @@ ALPHABETS = {
     "Greek": ("βγδζθκλμνπρτφχ", "αεηιο"),
 }
 
-# Endings by which surnames show gender in Slavic languages and in Greek. A surrogate keeps them.
+# Endings by which surnames show gender in Slavic languages and in Greek, and given names in those
+# and many others. A surrogate keeps them.
 GENDERED_ENDINGS = (
-    "ov ova ová ska ski ев ева ин ина ов ова ская ский ας άς ης ής ος ός ου ού".split()
-)
+    "ov ova ová ska ski ев ева ин ина ов ова ская ский ας άς ης ής ος ός ου ού "
+    "a elle ette ie ine o а я α η"
+).split()
+
+DRAWS_IN_FORMAT = 6
 
-# After this many collisions a format counts as used up, and every further draw is one longer.
-_DRAWS_IN_FORMAT = 6
+# The digits of an IPv6 address that are drawn anew. Its zeros stay, and with them its notations.
+_IPV6_DIGITS = "[1-9a-fA-F]"
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame,
+    key: str,
+    ordinary_words: Collection[str] | None = None,
+    draws_in_format: int = DRAWS_IN_FORMAT,
+) -> DataFrame:
     """All documents with surrogates in their ``text``, and ``n_replaced``, the number of mentions.
 
-    See ``personal_data`` for what is found. The same key and corpus give the same result.
+    See ``personal_data`` and ``find_names`` for what is found, and ``surrogate_table`` for the
+    draws. ``ordinary_words`` are by default the ``everyday_words``. The same key and corpus give
+    the same result.
 
     A text without personal data stays as it is, and a null text stays null. Texts of any length
-    are treated whole. Null and repeated ids and repeated rows are all kept. When entities tie for
-    a surrogate, the smallest gets it and the others draw again. An input column called
+    are treated whole. Null and repeated ids and repeated rows are all kept. An input column called
     ``n_replaced`` is replaced and all others are kept. No rows give no rows.
     """
-    # Matching twice costs less than shuffling the many texts that need no change.
-    is_personal = has_mention(F.col("text"))
-    changed = _replaced(settle(docs.where(is_personal), "personal"), key)
-    return docs.where(~is_personal).withColumn("n_replaced", F.lit(0)).unionByName(changed)
+    texts = docs.select("doc_id", "text")
+    text, names = F.col("document.text"), F.col("names")
+    ordinary_words = everyday_words() if ordinary_words is None else ordinary_words
+    named = with_notes(texts, find_names(texts, ordinary_words))
+    personal = named.where(names.isNotNull() | has_formatted_mention(text))
+    found = F.posexplode(matches(text, mention_pattern(names))).alias("place", "mention")
+    entities = {"names": F.when(F.col("place") == 0, names), "kind": kind_of(F.col("mention"))}
+    mentions = personal.select("row", "names", found).withColumns(entities)
+    value = canonical(F.col("kind"), F.col("mention"))
+    mentions = settle(mentions.withColumn("value", value), "mentions")
+
+    table = surrogate_table(mentions.select("kind", "value"), key, draws_in_format)
+    placed = F.collect_set(F.struct("place", _as_mentioned().alias("text")))
+    edits = mentions.join(table, ["kind", "value"]).groupBy("row").agg(
+        F.sort_array(placed)["text"].alias("replacements"), F.max("names").alias("names")
+    )
+
+    def replaced(old: Column) -> Column:
+        between = F.split(old, mention_pattern(names))
+        pieces = F.zip_with(between, "replacements", lambda kept, new: F.concat_ws("", kept, new))
+        return F.concat_ws("", pieces)
+
+    n_replaced = F.zeroifnull(F.array_size("replacements"))
+    return rewrite_texts(docs, edits, replaced, n_replaced=n_replaced)
+
 
+def surrogate_table(
+    entities: DataFrame, key: str, draws_in_format: int = DRAWS_IN_FORMAT
+) -> DataFrame:
+    """The ``surrogate`` of each distinct ``kind`` and canonical ``value``.
 
-def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """The ``surrogate`` of each distinct ``kind`` and canonical ``value``."""
+    When entities tie for a surrogate, the smallest gets it and the others draw again. A format may
+    have too few values for all. So after ``draws_in_format`` lost draws, each further one is a
+    character longer: distinctness is never given up, the length is.
+    """
     distinct = settle(entities.select("kind", "value").distinct(), "entities")
     is_given = F.col("kind") == GIVEN_NAME
     table = distinct.where(is_given).withColumn("surrogate", _given_names(key)[F.col("value")])
@@ -74,7 +112,8 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
             return table
         # Real values and surrogates already given out enter as claims by nobody.
         taken = distinct.union(table.select("kind", "surrogate")).withColumn("by", F.lit(None))
-        claims = pending.select("kind", _drawn(key, attempt).alias("surrogate"), "value")
+        drawn = _drawn(key, attempt, extra=max(attempt + 1 - draws_in_format, 0))
+        claims = pending.select("kind", drawn.alias("surrogate"), "value")
         contests = claims.union(taken).groupBy("kind", "surrogate").agg(
             F.min("value").alias("value"), F.bool_and(F.isnotnull("value")).alias("is_free")
         )
@@ -83,46 +122,19 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         pending = settle(pending.join(won, ["kind", "value"], "left_anti"), "pending")
 
 
-def _replaced(docs: DataFrame, key: str) -> DataFrame:
-    named = docs.select(row_key(), "text", surnames_in(F.col("text")).alias("surnames"))
-    found = matches("text", mention_pattern(F.col("surnames")))
-    mentions = named.select("row", "surnames", F.posexplode(found).alias("place", "mention"))
-    entities = {
-        "surnames": F.when(F.col("place") == 0, F.col("surnames")),
-        "kind": kind_of(F.col("mention")),
-    }
-    value = canonical(F.col("kind"), F.col("mention"))
-    mentions = settle(mentions.withColumns(entities).withColumn("value", value), "mentions")
-
-    table = surrogate_table(mentions.select("kind", "value"), key)
-    placed = F.collect_set(F.struct("place", _as_mentioned().alias("text")))
-    edits = mentions.join(table, ["kind", "value"]).groupBy("row").agg(
-        F.sort_array(placed)["text"].alias("replacements"), F.max("surnames").alias("surnames")
-    )
-
-    def replaced(text: Column) -> Column:
-        between = F.split(text, mention_pattern(F.col("surnames")))
-        pieces = F.zip_with(between, "replacements", lambda kept, new: F.concat_ws("", kept, new))
-        return F.concat_ws("", pieces)
-
-    n_replaced = F.zeroifnull(F.array_size("replacements"))
-    return rewrite_texts(docs, edits, replaced, n_replaced=n_replaced)
-
-
 def _given_names(key: str) -> Column:
     """A map that sends each name to the next of its script and gender, in a keyed order."""
     names, successors = [], []
-    for listed in GIVEN_NAMES.values():
+    for listed in [*GIVEN_NAMES.values(), *EVERYDAY_GIVEN_NAMES.values()]:
         ring = sorted(listed.split(), key=lambda n: hmac.digest(key.encode(), n.encode(), "sha256"))
         names += ring
         successors += ring[1:] + ring[:1]
     return F.map_from_arrays(F.lit(names), F.lit(successors))
 
 
-def _drawn(key: str, attempt: int) -> Column:
+def _drawn(key: str, attempt: int, extra: int) -> Column:
     """One draw of a canonical surrogate for the columns ``kind`` and ``value``."""
     kind, value = F.col("kind"), F.col("value")
-    extra = max(attempt + 1 - _DRAWS_IN_FORMAT, 0)
 
     def seed(*parts: Column | int) -> Column:
         inner = F.sha2(F.concat_ws("\0", F.lit(key), kind, *map(F.lit, parts)), 256)
@@ -138,8 +150,9 @@ def _drawn(key: str, attempt: int) -> Column:
     network, account = F.left(value, F.lit(1)), F.substring(value, 2, F.length(value) - 2)
     by_kind = {
         "email": F.concat(redrawn(user, "a"), _lookalike(domain, seed(domain)), suffix),
-        SURNAME: F.initcap(F.concat(redrawn(stem, "a", stem), ending)),
+        NAME: F.initcap(F.concat(redrawn(stem, "a", stem), ending)),
         "ip": F.concat(_address(value, seed(value, attempt)), redrawn(F.lit(""), "0")),
+        "ipv6": _ipv6(F.concat(value, F.lit("1" * extra)), seed(value, attempt)),
         "card": let(F.concat(network, redrawn(account, "0")), _with_luhn),
         "iban": _iban(F.left(value, F.lit(2)), redrawn(F.substr(value, F.lit(5)), "0")),
     }
@@ -182,6 +195,16 @@ def _address(value: Column, seed: Column) -> Column:
     return F.concat_ws(".", F.transform(F.split(value, r"\."), octet))
 
 
+def _ipv6(value: Column, seed: Column) -> Column:
+    def like(character: Column, place: Column) -> Column:
+        pool = F.when(character.rlike("[a-f]"), "abcdef").otherwise("123456789")
+        choice = F.pmod(F.xxhash64(seed, place), F.length(pool)).cast("int") + 1
+        drawn = F.when(character.rlike(_IPV6_DIGITS), F.substring(pool, choice, 1))
+        return drawn.otherwise(character)
+
+    return F.concat_ws("", F.transform(_characters(value), like))
+
+
 def _with_luhn(digits: Column) -> Column:
     def term(digit: Column, place: Column) -> Column:
         weighted = digit.cast("int") * (2 - place % 2)
@@ -203,22 +226,24 @@ def _as_mentioned() -> Column:
     """The ``surrogate`` with the capitals, separators and country code of its ``mention``."""
     kind, mention, surrogate = F.col("kind"), F.col("mention"), F.col("surrogate")
 
-    def n_symbols(text: Column) -> Column:
-        return F.regexp_count(text, F.lit(r"\p{Alnum}"))
+    symbol = F.when(kind == "ipv6", _IPV6_DIGITS).otherwise(r"\p{Alnum}")
+    symbols, n_own = F.concat_ws("", matches(surrogate, symbol)), F.regexp_count("value", symbol)
 
     def in_number(place: Column) -> Column:
         character = F.substring(mention, place + 1, 1)
-        position = F.length("value") - n_symbols(F.substr(mention, place + 2))
-        is_replaced = (n_symbols(character) > 0) & (position > 0)
-        return F.when(is_replaced, F.substring(surrogate, position, 1)).otherwise(character)
+        position = n_own - F.regexp_count(F.substr(mention, place + 2), symbol)
+        is_replaced = F.regexp(character, symbol) & (position > 0)
+        own = in_its_case(F.substring(symbols, position, 1), place)
+        return F.when(is_replaced, own).otherwise(character)
 
-    def in_address(character: Column, place: Column) -> Column:
+    def in_its_case(character: Column, place: Column) -> Column:
         is_capital = F.substring(mention, place + 1, 1).rlike(r"\p{Lu}")
         return F.when(is_capital, F.upper(character)).otherwise(character)
 
     number = F.transform(positions(F.length(mention)), in_number)
     return (
-        F.when(kind.isin(GIVEN_NAME, SURNAME, "ip"), surrogate)
-        .when(kind == "email", F.concat_ws("", F.transform(_characters(surrogate), in_address)))
-        .otherwise(F.concat_ws("", number, F.substr(surrogate, F.length("value") + 1)))
+        F.when(kind.isin(GIVEN_NAME, NAME) & (mention == F.upper(mention)), F.upper(surrogate))
+        .when(kind.isin(GIVEN_NAME, NAME, "ip"), surrogate)
+        .when(kind == "email", F.concat_ws("", F.transform(_characters(surrogate), in_its_case)))
+        .otherwise(F.concat_ws("", number, F.substr(symbols, n_own + 1)))
     )
