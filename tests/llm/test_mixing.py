@@ -92,6 +92,24 @@ def test_a_mix_depends_on_its_seed_and_not_on_partitioning(spark, mixed):
     assert in_order(reseeded) != in_order(row.values() for row in mixed[0])
 
 
+def test_slots_equal_draws_in_plain_python_and_all_shards_are_alike(spark):
+    sources = {"a": (900, 1500), "b": (1000, 600), "c": (500, 300)}
+    rows = [(None, "x y " * size, None, source) for source, (size, _) in sources.items()]
+    weights = spark.createDataFrame(zip(sources, [5, 2, 1]), "source string, weight int")
+    mix = mix_sources(pack_sources(documents(spark, rows), 2), weights, shard_blocks=48)
+    slots = values(mix.slots, "shard", "slot", "origin.source", "epoch", "block")
+    assert slots == brute_force.mixed_slots(sources, 48)
+
+    sizes = Counter(slot[0] for slot in slots)
+    assert len(sizes) == 50 and all(abs(size - 48) <= 3 for size in sizes.values())
+    assert len({(shard, source) for shard, _, source, *_ in slots}) == 50 * 3
+
+
+def test_sources_too_small_to_be_drawn_still_give_their_targets(spark):
+    rows = [(n, "x " * 10, None, f"s{n}") for n in range(60)]
+    check_against_cyclic_weights(records(weighted_mixture(documents(spark, rows)).usage()), rows)
+
+
 def check_against_cyclic_weights(usage: list[dict], rows: list[tuple]) -> None:
     sizes, taken = Counter(), Counter()
     for _, text, _, source, *_ in rows:

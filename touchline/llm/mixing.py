@@ -235,8 +235,8 @@ def _shard_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """Runs of ``count`` draws from a source for a ``shard``, from its ``first_draw`` on.
 
     Every slot draws one of as many tickets as there are slots, of which each source owns its
-    quota. Chance would leave the totals off by their square root, so draws beyond a quota are void
-    and a shortfall is added to one of the shards.
+    quota. Chance would leave the totals off by their square root, so each source's running count
+    is scaled to end at its quota, which spreads that difference evenly over all its shards.
     """
     spark = quotas.sparkSession
     rank = F.xxhash64("origin")
@@ -255,12 +255,15 @@ def _shard_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     shard = floor_div(F.col("id"), shard_blocks).alias("shard")
     counts = drawn.where(ticket.between(first, last)).groupBy("origin", shard).count()
 
-    shortfalls = quotas.select("origin", F.lit(n_shards), "quota")
-    earlier = sum_before("count", Window.partitionBy("origin").orderBy("shard"))
-    runs = counts.union(shortfalls).withColumn("first_draw", earlier).join(quotas, "origin")
+    # A source so small that it drew no ticket counts as drawn once.
     any_shard = F.pmod(F.xxhash64(F.lit(seed), "origin"), n_shards)
-    adjusted = {
-        "count": F.least("count", F.col("quota") - F.col("first_draw")),
-        "shard": F.when(F.col("shard") < n_shards, F.col("shard")).otherwise(any_shard),
-    }
-    return runs.withColumns(adjusted).where(F.col("count") > 0)
+    filled = {"shard": F.coalesce("shard", any_shard), "count": F.coalesce("count", F.lit(1))}
+    runs = quotas.join(counts, "origin", "left").withColumns(filled)
+
+    def scaled(draws: Column) -> Column:
+        return floor_div(draws.cast("decimal(19)") * F.col("quota"), F.sum("count").over(source))
+
+    source = Window.partitionBy("origin")
+    earlier = sum_before("count", source.orderBy("shard"))
+    start, end = scaled(earlier), scaled(earlier + F.col("count"))
+    return runs.withColumns({"first_draw": start, "count": end - start}).where("count > 0")
