@@ -71,6 +71,30 @@ def test_the_rules_behind_noisy_labels_are_recovered(spark):
     assert all(rejected == by_sql for _, rejected, by_sql in verdicts)
 
 
+@pytest.fixture(scope="module")
+def grid(spark):
+    """Whole numbers that each have a histogram bin of their own, with two kinds of bad rows."""
+    draw = random.Random(3)
+    points = [[float(draw.randint(1, 8)) for _ in range(3)] for _ in range(1500)]
+    rows = [(a, b, c, (a > 4 and b > 3 or a < 2) and draw.random() < 0.97) for a, b, c in points]
+    return small_table(spark, rows, EXAMPLE).coalesce(1)
+
+
+def test_rules_equal_sequential_covering_in_plain_python(grid):
+    names = ["a", "b", "noise"]
+    rows = grid.select(F.struct(*names), "bad", F.pmod(F.xxhash64(*names), 3) > 0).collect()
+    expected = brute_force.decision_list([(row[0].asDict(), *row[1:]) for row in rows])
+    rules = learn_decision_list(grid, names, F.col("bad")).rules
+    found = [[(t.statistic, t.above, math.floor(t.value) + 0.5) for t in rule] for rule in rules]
+    assert found == expected and len(found) == 2
+
+
+@pytest.mark.parametrize("limit", ["max_rules", "max_thresholds"])
+def test_a_limit_that_ends_learning_is_reported(grid, caplog, limit):
+    rules = learn_decision_list(grid, ["a", "b"], F.col("bad"), **{limit: 1}).rules
+    assert len(rules) <= 1 and limit in caplog.text
+
+
 def test_of_equally_good_thresholds_the_one_with_most_room_wins(spark):
     rows = [(1.0 + n % 2, 1.0 + 8 * (n % 2), float(n), n % 2 == 1) for n in range(60)]
     rules = learn_decision_list(

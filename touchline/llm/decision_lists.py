@@ -6,6 +6,7 @@ covers are then set aside for the next rule. Every step is one aggregation over
 of which only a histogram per statistic is collected. The result is a single CASE expression.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import column
 from touchline.functions.numbers import finite
 
+logger = logging.getLogger(__name__)
+
 # Histogram bins per doubling of a value. Thresholds lie between bins, so about 9% apart at least.
 _BINS_PER_OCTAVE = 8
 
@@ -73,6 +76,9 @@ def learn_decision_list(
     Learning ends with the first rule that covers under ``min_covered`` bad rows, or of whose rows
     under ``min_precision`` are bad. ``examples`` is read many times, so it should be stored.
 
+    To stay readable, a list has at most ``max_rules`` rules of ``max_thresholds`` each. A warning
+    says when either limit has ended something that would have gone on.
+
     Rows where ``is_bad`` is null are ignored, and a null or NaN statistic meets no threshold.
     Repeated rows count each time. Of thresholds that gain alike, the one in the widest gap between
     values wins, then that of the earlier statistic. Other columns are ignored. No rows, or no bad
@@ -80,13 +86,18 @@ def learn_decision_list(
     """
     for_growing = F.pmod(F.xxhash64(*map(column, statistics)), 3) > 0
     remaining, rules = examples.where(is_bad.isNotNull()), []
-    while len(rules) < max_rules:
+    while True:
         grown = _grow(remaining.where(for_growing), statistics, is_bad, max_thresholds)
         if not grown:
             break
         rule, n_bad, n_good = _prune(remaining, grown, is_bad, ~for_growing)
+        if len(rule) == max_thresholds and n_good:
+            logger.warning("max_thresholds ends a rule that still covers %d good rows", n_good)
         if n_bad < min_covered or n_bad < min_precision * (n_bad + n_good):
             break
+        if len(rules) == max_rules:
+            logger.warning("max_rules leaves out a rule for %d more bad rows", n_bad)
+            break
         rules.append(rule)
         remaining = remaining.where(~_covers(rule))
     return DecisionList(tuple(rules))

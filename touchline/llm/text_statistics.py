@@ -31,15 +31,18 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     if it has under ten words, or if over a fifth of them are repeated so.
 
     A null text counts as empty, and a ratio without a denominator is 0. Every row gives one row,
-    whatever its id. Other columns are ignored.
+    whatever its id. Other columns are ignored; no rows give no rows.
     """
     text = or_empty("text")
 
     def n_chars(kind: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[^{kind}]+", ""))
+        return F.length(F.regexp_replace("marks", f"[^{kind}]+", ""))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    parts = docs.select("doc_id", "text", matches(text, WORD).alias("words"), lines.alias("lines"))
+    # Most of a text is of no counted kind, and is passed over only once.
+    marks = F.regexp_replace(text, r"[ \p{Ll}]+", "")
+    pieces = {"words": matches(text, WORD), "lines": lines, "marks": marks}
+    parts = docs.select("doc_id", *aliased(pieces))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
