@@ -58,7 +58,7 @@ def verdicts(spark, model) -> dict[str, list]:
     ]
     texts = spark.createDataFrame(rows, "key string, text string, declared string, host string")
     found = {}
-    for row in language.identify_languages(texts.withColumn("votes", F.lit(0)), model).collect():
+    for row in language.identify_languages(texts.withColumn("vote", F.lit(0)), model).collect():
         found.setdefault(row.key, []).append(row)
     assert sum(map(len, found.values())) == len(rows)
     return found

@@ -80,6 +80,19 @@ def test_the_mix_is_made_of_what_is_left_in_the_weights_of_its_sources(outputs):
     assert taken == pytest.approx(brute_force.source_targets(sizes), abs=0.5)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_every_stage_takes_odd_rows_directly(spark, data, name, stage):
+    long = " ".join(f"word{n}" for n in range(50_000))
+    rows = [(n, text, None, "a", None) for n, text in enumerate([*BLANK_TEXTS, "0 1", "😀", long])]
+    rows += [(None,) * 5, (None, "no id", None, None, 5), (3, "same id", None, "a", 7), rows[0]]
+    found = stage(spark, with_clashing_columns(documents(spark, [*rows, rows[3]])), data).collect()
+    if name == "source_mix":
+        assert sum(block.n_words for block in found) == 50_000 + 9
+    else:
+        # No language is declared, so the first stage has nothing to judge by.
+        assert in_order(found) == in_order(rows + [rows[3]] * (name != "near_duplicates"))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_no_rows_give_no_rows(spark, data, name, stage):
     assert stage(spark, documents(spark, []), data).collect() == []

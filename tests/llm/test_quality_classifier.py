@@ -8,6 +8,7 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
+from tests.llm import brute_force
 from tests.llm.made_up import (
     BLANK_TEXTS,
     corpus_table,
@@ -97,6 +98,22 @@ def test_word_pairs_are_learned_and_whole_texts_are_scored(spark, reviews):
     assert 0 <= low < 0.5 < high <= 1
 
 
+def test_scores_are_a_sigmoid_of_the_margins_of_a_plain_implementation(spark):
+    draw, words = random.Random(3), "good Good fine. poor POOR bad! the a of it".split()
+
+    def text(label: int) -> str:
+        weights = [1 + label] * 3 + [2 - label] * 3 + [2] * 4
+        return " ".join(draw.choices(words, weights, k=draw.randint(1, 25)))
+
+    labelled = [(text(n % 2), n % 2) for n in range(300)]
+    docs = documents(spark, enumerate(own for own, _ in labelled))
+    labels = corpus_table(spark, "labels", [(n, n % 2) for n in range(200)])
+    scored = values(with_quality_score(docs, train_quality_model(docs, labels)), "doc_id", "score")
+    scores = np.array([score for _, score in scored])
+    margins = brute_force.naive_bayes_margins(labelled[:200], [own for own, _ in labelled])
+    assert np.corrcoef(np.log(scores / (1 - scores)), margins)[0, 1] > 0.999
+
+
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(reviews):
     docs, labels = reviews
     small = train_quality_model(docs, labels, max_examples=20)
