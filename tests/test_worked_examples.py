@@ -255,3 +255,33 @@ def test_roster_rules_and_where_rows_end_up(spark, tmp_path):
     saved = spark.read.parquet(f"{tmp_path}/validated_rosters")
     verdicts = [(1, "accepted"), *((roster_id, "quarantine") for roster_id in range(2, 10))]
     assert values(saved, "roster_id", "verdict") == verdicts
+
+
+def test_projected_standings(spark, tmp_path):
+    def weight(unit: int, source: int, name: str | None, odds: float) -> dict:
+        place = {"model": "form_net", "layer": 1, "out_unit": unit, "in_unit": source}
+        return place | {"input_name": name, "weight": math.log(odds)}
+
+    # The home side wins one match in two and draws one in four: 1.75 points against 1.
+    weights = [weight(0, 0, "h_a_a", 2), weight(1, -1, None, 1), weight(2, 1, "h_a_h", 2)]
+    results = [load(1, 1, week(0), 2, 0), load(2, 2, week(0), 0, 2), load(3, 1, week(0, 2019))]
+    results += [load(4, 4, week(0), pts=None), load(5, 9, week(0), league="Finished")]
+    fixtures = [fixture(1, week(2), 2, 1), fixture(2, week(3), 3, 2), fixture(3, week(4), 1, 3)]
+    fixtures += [fixture(4, week(1), 1, 2), fixture(5, week(5), 1, 2), fixture(5, None, 1, 2, 1)]
+    fixtures += [fixture(6, week(6), 5, 3)]
+    folder = write_tables(
+        tmp_path,
+        team_matches=results,
+        league_pages=[league_page(1, {2: [entry(week(1), pts=1)]})],
+        fixtures=[row | {"league": "North"} for row in fixtures] + [fixture(7, week(7), 1, 2)],
+        model_weights=weights,
+    )
+    table = jobs()["project_final_standings"](spark, folder)
+    assert values(table, "league", "season") == [("North", 2020)] * 5
+    assert values(table.drop("league", "season")) == [
+        (1, 1, 3, 2, pytest.approx(3 + 1 + 1.75), 1),
+        (2, 2, 1, 2, pytest.approx(1 + 1.75 + 1), 2),
+        (3, 0, 0, 3, pytest.approx(1.75 + 1 + 1), 2),
+        (4, 1, 0, 0, 0, 5),
+        (5, 0, 0, 1, pytest.approx(1.75), 4),
+    ]
