@@ -351,13 +351,13 @@ def _remaining_tiles(
     """Tiles for every two nodes that share a cell but no component, and whose sketches are near.
 
     Sketches meet in groups of blocks. Only groups with outsiders are paired, with each other and
-    with those of the leading component.
+    with those of insiders.
     """
 
     def screen(*columns: tuple) -> np.ndarray:
-        node, component, leader, block, sizes, is_mirrored = map(np.array, columns[:-1])
+        node, component, leader, block, sizes, is_outsider, is_mirrored = map(np.array, columns[:-1])
         is_high = block // _BLOCKS_PER_SKETCH_GROUP == block.max() // _BLOCKS_PER_SKETCH_GROUP
-        left = np.flatnonzero((component != leader) & (is_mirrored | ~is_high))
+        left = np.flatnonzero(is_outsider & (is_mirrored | ~is_high))
         numbers, places = np.unique(block, return_inverse=True)
         meets = np.zeros((len(node), len(numbers)), bool)
         for one, other in similarity.near_pairs(sizes, columns[-1], left, np.flatnonzero(is_high)):
@@ -376,7 +376,7 @@ def _remaining_tiles(
     )
     tiles = paired.select(
         F.struct("leader", F.least(own, "other"), F.greatest(own, "other")).alias("tile"),
-        *("node", "component", "leader", "block", "n_shingles"),
+        *("node", "component", "leader", "block", "n_shingles", "is_outsider"),
         (own == F.col("other")).alias("is_mirrored"),
         "sketch",
     )
@@ -387,8 +387,9 @@ def _remaining_tiles(
 def _blocks_by_leader(members: DataFrame, block_tokens: int) -> DataFrame:
     """The nodes of cells with several components, in numbered blocks under the largest of those.
 
-    Cells with the same ``leader`` are merged, so that a node is not sent to each of them. Of all
-    their ``blocks``, the first ``outside`` hold the nodes of other components.
+    Cells with the same ``leader`` are merged, so that a node is not sent to each of them. Insiders
+    need not meet each other there: they are the leader's component or, if those are more, the nodes
+    that all meet under one larger leader. Of the ``blocks``, the first ``outside`` hold the rest.
     """
     members = settle(members, "cell-members")
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
@@ -397,8 +398,8 @@ def _blocks_by_leader(members: DataFrame, block_tokens: int) -> DataFrame:
     cells = present.join(settle(sizes, "sizes"), "component").groupBy("cell")
     divided = settle(cells.agg(leader, F.count("*").alias("n")).where("n > 1"), "divided")
 
-    merged = members.join(divided, "cell").drop("cell", "n").distinct()
-    is_outsider = F.col("component") != F.col("leader")
+    merged = settle(members.join(divided, "cell").drop("cell", "n").distinct(), "led")
+    merged, is_outsider = settle(_with_outsiders(merged), "outsiders"), F.col("is_outsider")
 
     def blocks(chosen: Column) -> Column:
         return ceil_div(F.sum(F.when(chosen, F.col("weight"))), block_tokens)
@@ -412,6 +413,19 @@ def _blocks_by_leader(members: DataFrame, block_tokens: int) -> DataFrame:
     return placed.withColumns({"block": own, "blocks": outside + inside})
 
 
+def _with_outsiders(led: DataFrame) -> DataFrame:
+    leader = F.col("leader")
+    largest = F.max(F.struct("count", leader)).over(Window.partitionBy("node"))["leader"]
+    circles = F.when(F.col("component") == leader, leader), F.nullif(largest, leader)
+    sized = led.join(settle(led.groupBy(leader).count(), "followers"), "leader")
+    placed = sized.select(*led.columns, F.array_compact(F.array(*circles)).alias("circles"))
+    counts = placed.select(leader, F.explode("circles").alias("inner")).groupBy(leader, "inner")
+    inner = F.max(F.struct("count", "inner"))["inner"].alias("inner")
+    judged = placed.join(settle(counts.count().groupBy(leader).agg(inner), "circles"), "leader")
+    is_outsider = ~F.array_contains("circles", F.col("inner"))
+    return judged.select(*led.columns, is_outsider.alias("is_outsider"))
+
+
 def _links(placed: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of components that verified links join: fewer per tile than the tile has nodes."""
 
