@@ -48,20 +48,25 @@ def find_overlaps(
     once; an item without an id causes hits but is not listed. Other columns are ignored. An empty
     benchmark hits nothing, and no documents give no rows.
     """
-    windows = settle(_windows(benchmark, width), "windows")
+    windows = _windows(benchmark, width)
     opening = F.pmod(F.xxhash64(F.col("window")[0]), _OPENINGS).alias("opening")
-    openings = windows.groupBy(opening).agg(F.collect_set(F.size("window")).alias("widths"))
-    n_buckets = windows.count() // _BUCKET_SIZE + 1
+    hashes = windows.select("digest", opening, F.size("window").alias("n")).distinct()
+    hashes = settle(hashes, "window-hashes")
+    openings = hashes.groupBy("opening").agg(F.collect_set("n").alias("widths"))
+    n_buckets = hashes.count() // _BUCKET_SIZE + 1
     per_part = max(max_broadcast_bytes // (_BUCKET_SIZE * _BYTES_PER_HASH), 1)
 
     def scan(first: int) -> DataFrame:
-        hashes = windows.withColumns(_hashed(n_buckets))
-        part = hashes.where(F.col("bucket").between(first, first + per_part - 1))
+        in_part = F.col("bucket").between(first, first + per_part - 1)
+        part = hashes.withColumns(_place_in_set(n_buckets)).where(in_part)
         buckets = part.groupBy("bucket").agg(F.collect_list("fingerprint").alias("fingerprints"))
         return settle(_candidates(docs, openings, buckets, n_buckets), "candidates")
 
     scans = [scan(first) for first in range(0, n_buckets, per_part)]
-    hits = stack(*scans).join(windows, "window")
+    suspected = settle(stack(*scans).select(_digest()).distinct(), "suspected")
+    owners = windows.join(suspected, "digest", "left_semi").groupBy("window")
+    known = settle(owners.agg(F.collect_set("item_id").alias("item_ids")), "windows")
+    hits = stack(*scans).join(known, "window")
     covered = F.sequence("start", F.col("start") + F.array_size("window") - 1)
     per_text = stack(hits, scans[0].where("start = 0").drop("window")).groupBy("row", "n_words")
     found = per_text.agg(
@@ -98,11 +103,14 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFram
     return find_overlaps(docs, benchmark, width).where(F.size("hit_words") > 0)
 
 
-def _hashed(n_buckets: int) -> dict[str, Column]:
-    """Where the set keeps a ``window``, and what it keeps of it."""
-    digest = F.xxhash64("window")
-    upper_half = F.shiftright(digest, 32).cast("int")
-    return {"bucket": F.pmod(digest, n_buckets), "fingerprint": upper_half}
+def _digest() -> Column:
+    return F.xxhash64("window").alias("digest")
+
+
+def _place_in_set(n_buckets: int) -> dict[str, Column]:
+    """Where the set keeps a ``digest``, and what it keeps of it."""
+    upper_half = F.shiftright("digest", 32).cast("int")
+    return {"bucket": F.pmod("digest", n_buckets), "fingerprint": upper_half}
 
 
 def _candidates(
@@ -121,8 +129,9 @@ def _candidates(
     opened = opened.where(is_first | F.isnotnull("widths"))
     sized = opened.withColumn("n", F.explode_outer("widths"))
     seen = sized.withColumn("window", F.slice("words", F.col("start") + 1, "n"))
+    hashed = seen.select("*", _digest()).withColumns(_place_in_set(n_buckets))
 
-    looked_up = seen.withColumns(_hashed(n_buckets)).join(F.broadcast(buckets), "bucket", "left")
+    looked_up = hashed.join(F.broadcast(buckets), "bucket", "left")
     is_listed = F.array_contains("fingerprints", F.col("fingerprint"))
     return looked_up.where(is_listed | is_first & F.col("n").eqNullSafe(F.get("widths", 0))).select(
         "row",
@@ -137,15 +146,14 @@ def _normalised_words() -> Column:
 
 
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """Each distinct ``window`` with the ``item_ids`` that have it."""
+    """Every ``window`` of every ``item_id``, with its ``digest``."""
 
     def of_item(words: Column) -> Column:
         count = F.greatest(F.size(words) - width + 1, F.least(F.size(words), F.lit(1)))
         return F.transform(positions(count), lambda start: F.slice(words, start + 1, width))
 
     windows = F.explode(let(_normalised_words(), of_item)).alias("window")
-    by_window = benchmark.select("item_id", windows).groupBy("window")
-    return by_window.agg(F.collect_set("item_id").alias("item_ids"))
+    return benchmark.select("item_id", windows).select("*", _digest())
 
 
 def _union_of(arrays: Column) -> Column:
