@@ -218,7 +218,7 @@ def redact_secrets(
 def _proposals(texts: pa.Array) -> Iterator[tuple[int, _Candidate]]:
     """Every candidate with the place of its text, in order."""
     # Arrow's matcher is many times faster than Python's, and few texts get past it.
-    may_have = pc.match_substring_regex(texts, "|".join([*CANDIDATE_PATTERNS, URL]))
+    may_have = pc.match_substring_regex(texts, "|".join([*CANDIDATE_PATTERNS, *URL_PATTERNS]))
     for place in pc.indices_nonzero(may_have).to_pylist():
         yield from ((place, candidate) for candidate in _candidates(texts[place].as_py()))
 
