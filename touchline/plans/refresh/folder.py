@@ -16,7 +16,7 @@ from touchline.plans.results.cleaning import with_calendar
 from touchline.plans.rosters.matches import SIGHTING, match_sides
 from touchline.schemas import MATCH_KEY
 from touchline.sources import named_files, raw_folder, raw_writer
-from touchline.sources.filesystem import Location
+from touchline.sources.filesystem import Location, WorkFolder
 from touchline.sources.league_pages import history_entries, team_pages
 from touchline.sources.match_pages import newest_pages, roster_pages, roster_rows, with_match_id
 from touchline.sources.scratch import materialize, output_folder
@@ -79,10 +79,11 @@ def refresh_folder(
 def refresh_raw_folder(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the folder ``raw`` up to date from the pages, starting from an export of the stores."""
-    raw_dir = f"{output_folder(spark, output_dir)}/raw"
-    exported = Location(spark, f"{raw_dir}/_EXPORTED")
-    if not exported.exists():
-        write_raw_folder(spark, data_dir, raw_dir)
-        exported.write_text("")
-    return refresh_folder(spark, raw_dir, data_dir)
+    """Keep the folder ``raw`` up to date from the pages. If absent, it starts as an export."""
+    folder = output_folder(spark, output_dir)
+    raw = Location(spark, f"{folder}/raw")
+    if not raw.exists():
+        draft = WorkFolder(spark, folder, "_raw")
+        write_raw_folder(spark, data_dir, draft.path)
+        draft.rename_to(raw)
+    return refresh_folder(spark, raw.path, data_dir)
