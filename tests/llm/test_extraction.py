@@ -91,6 +91,9 @@ MISLEADING = {
     "chapter": f'{OPENING}<section id="discussion"><h2>Discussion</h2><p>{LAST}</p></section>',
     "chapter by another name": f'{OPENING}<section id="discussion">{CLOSING}</section>',
     "untitled chapter": f'<section id="discussion">{OPENING}</section>{CLOSING}',
+    "chapter of one paragraph": f'{OPENING}<section id="discussion"><p>{LAST}</p></section>',
+    "chapter in parts": f"""{OPENING}<section id="discussion"><h2>Discussion</h2>
+        <section>{CLOSING}</section><section>{CLOSING}</section></section>""",
     "anchors": f"""<h2 id="binary-search">Binary search</h2>{OPENING}
         <h2 id="related-work">Related work</h2><p>{LAST}</p>""",
     "anchor by another name": f'{OPENING}<h2 id="related-work">{SUBHEADING}</h2><p>{LAST}</p>',

@@ -22,7 +22,7 @@ from touchline.llm.tables import hash_sample
 
 def train_extractor(
     labelled: DataFrame,
-    max_pages: int = 2000,
+    max_pages: int = 3000,
     max_page_blocks: int = 500,
     max_blocks: int = 100_000,
 ) -> ChainModel:

@@ -59,11 +59,12 @@ _STOCK_PHRASE = re.compile("|".join(STOCK_PHRASES))
 _SHORT_TEXT_CHARS = 200
 
 _ZONES = ("plain", "content", "article")
+_UNTITLED = "-"
 _KINDS = {word: kind for kind, words in FURNITURE_HINTS.items() for word in words.split()}
 _TELLING_WORDS = LAYOUT_HINTS.union(_KINDS, CONTENT_HINTS)
 
 # An inline element of such a class is no part of the sentence around it.
-_INTERRUPTIONS = frozenset("ad ads advert advertisement adverts sponsored".split())
+_INTERRUPTIONS = frozenset("ad ads advert advertisement adverts hidden sponsored".split())
 
 
 class Block(NamedTuple):
@@ -277,13 +278,15 @@ def _measure(elements: list[_Element], leaves: list[_Leaf]) -> None:
         element.container.n_direct += len(text)
         opened = element
         while opened and not opened.heading:
-            opened.heading = text if element.block.tag in HEADING_TAGS else "-"
+            opened.heading = text if element.block.tag in HEADING_TAGS else _UNTITLED
             opened = opened.parent
     for element in reversed(elements[1:]):
         parent = element.parent
         parent.n_chars += element.n_chars
         parent.n_linked += element.n_linked
         parent.n_leaves += element.n_leaves
+        # The paragraphs of a titled part are its chapter's too, unlike those of a comment.
+        parent.n_direct += element.n_direct if element.heading != _UNTITLED else 0
         parent.has_headline |= element.has_headline or element.tag == "h1"
         is_article = element.tag == "main" or element.tag == "article" and element.has_headline
         parent.has_article |= element.has_article or is_article

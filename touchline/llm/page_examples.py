@@ -39,7 +39,7 @@ _HINT_WORDS = " ".join(FURNITURE_HINTS.values()).split()
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstv" for vowel in "aeiou"]
 
 
-def starter_pages(spark: SparkSession, count: int = 1200, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 2700, seed: int = 0) -> DataFrame:
     """``html`` and ``main_text`` of made-up pages."""
     random = Random(seed)
     pages = (_Page(random).compose() for _ in range(count))
@@ -59,6 +59,20 @@ class _Page:
 
     def compose(self) -> tuple[str, str]:
         headline = self.words(1, 10, self.pick("", "", "."))
+        body = self.exercise(headline) if self.chance(0.65) else self.layout(headline)
+        title = self.pick(headline, f"{headline} | {self.words(1, 2)}", self.words(1, 4))
+        return f"<html><head><title>{title}</title></head><body>{body}", "\n".join(self.lines)
+
+    def exercise(self, headline: str) -> str:
+        """A short article with one part that it takes more than a hint to judge."""
+        self.style, self.misleads = "named", True
+        shares = {self.inset: 8, self.chapter: 6, self.opinions: 2, self.styled: 2, self.hidden: 1}
+        (hard_part,) = self.random.choices(list(shares), shares.values())
+        opening = self.line("h1", headline)
+        body = self.paragraphs(1) + hard_part() + self.paragraphs(0)
+        return _inside("article", opening + (self.wrapped(body) if self.chance(0.2) else body))
+
+    def layout(self, headline: str) -> str:
         middle = self.part(self.pick(*["article"] * 3, "main"), self.article(headline))
         middle += self.some("related", "comments", naming=1)
         if self.chance(0.4):
@@ -70,10 +84,7 @@ class _Page:
         top = self.some("notice") + self.some("header", "menu", chance=0.7) + self.some("advert")
         bottom = self.some("form", "advert") + self.some("footer", chance=0.8) + self.some("notice")
         body = top + "".join(columns) + bottom
-        if self.chance(0.4):
-            body = self.part("wrapper", body)
-        title = self.pick(headline, f"{headline} | {self.words(1, 2)}", self.words(1, 4))
-        return f"<html><head><title>{title}</title></head><body>{body}", "\n".join(self.lines)
+        return self.part("wrapper", body) if self.chance(0.4) else body
 
     def pick(self, *options):
         return self.random.choice(options)
@@ -109,13 +120,13 @@ class _Page:
             return f"<table><tr><td>{inner}</td></tr></table>"
         name = self.name(kind, names) if is_named else str(self.random.randrange(100))
         if is_named and kind in FURNITURE_HINTS:
-            if inner.startswith("<h") and self.chance(0.4):
+            if kind != "notice" and inner.startswith("<h") and self.chance(0.4):
                 inner = f"{inner[:4]}{name.replace('-', ' ').capitalize()} {inner[4:]}"
             if self.chance(0.12):
                 return _inside(name if "-" in name else f"{name}-box", inner)
             if "<" not in inner and self.chance(0.5):
                 return _inside(self.pick("span", "span", "ins", "p"), inner, f' class="{name}"')
-            if kind == "notice" and self.chance(0.15):
+            if kind == "notice" and self.chance(0.2):
                 return _inside("div", inner, self.pick(" hidden", " role=dialog", " role=alert"))
         tag = self.pick("div", "div", "div", "section")
         return _inside(tag, inner, f' {self.pick("class", "id")}="{name}"')
@@ -132,7 +143,9 @@ class _Page:
     def styling(self, probability: float, words: list[str] = STYLING_WORDS) -> str:
         """Now and then, a class that hints at furniture and means none."""
         is_styled = self.misleads and self.chance(probability)
-        return f' class="{self.mixed(self.pick(*words))}"' if is_styled else ""
+        placed = f"{self.pick('article', 'content', 'story')}-{self.pick('bottom', 'side')}"
+        name = placed if self.chance(0.15) else self.mixed(self.pick(*words))
+        return f' class="{name}"' if is_styled else ""
 
     def some(self, *kinds: str, chance: float = 0.35, naming: float = 0.9) -> str:
         chosen = (kind for kind in kinds if self.chance(chance))
@@ -164,7 +177,7 @@ class _Page:
                 return self.pick(label, note + label, note, heading + note) + "<input>"
             case "comments":
                 return heading + self.repeated(self.comment, 1, 5)
-        return note
+        return self.pick(note, note, f"{heading}<p>{text}</p><p>{self.words(1, 12)}</p>")
 
     def comment(self) -> str:
         tag, name = self.pick("div", "div", "li", "article"), self.words(1, 2)
@@ -182,29 +195,49 @@ class _Page:
     def opinions(self) -> str:
         """Comments as bare paragraphs, which only their container's name gives away."""
         name = self.pick("comment", "comments", "comments", "replies", "reply")
-        heading = self.pick("", _inside(self.pick("h2", "h3"), name.capitalize()))
-        said = self.repeated(lambda: _inside("p", self.prose()), 1, 6)
-        named = f' {self.pick("class", "id")}="{self.pick(name, name, self.mixed(name))}"'
+        name = self.pick(name, self.mixed(name))
+        heading = self.pick("", _inside(self.pick("h2", "h3"), name.replace("-", " ")))
+        said = self.pick(self.prose(), *[self.repeated(lambda: f"<p>{self.prose()}</p>", 1, 6)] * 3)
+        named = f' {self.pick("class", "id")}="{name}"'
         return _inside(self.pick("div", "section"), heading + said, named)
 
     def chapter(self) -> str:
         """A heading and its paragraphs, with an anchor that is named after a hinting topic."""
         topic = self.pick(*self.pick(CHAPTER_WORDS, TOPIC_WORDS))
-        name = self.pick(topic, self.mixed(self.pick(*_HINT_WORDS)))
+        name = self.pick(topic, self.mixed(self.pick(*_HINT_WORDS, *TOPIC_WORDS * 3)))
         title = name.replace("-", " ").capitalize()
         if name not in TOPIC_WORDS and self.chance(0.4):
             title = self.words(1, 5)
         anchor, level = f' id="{name}"', self.pick("h2", "h3")
 
-        def paragraphs() -> str:
-            return self.repeated(lambda: self.line("p", self.prose()), 1, 4)
+        def text() -> str:
+            if is_divided:
+                return _inside("section", self.line("h4", self.words(1, 4)) + self.paragraphs(1))
+            return self.paragraphs(1)
+
+        is_divided = self.chance(0.3)
+        if self.chance(0.35):
+            return self.line(level, title, anchor) + text()
+        if name in CHAPTER_WORDS and self.chance(0.4):
+            return _inside("section", text(), anchor)
+        is_titled = title.lower() == name.replace("-", " ")
+        tag = self.pick("section", "div") if is_titled else "section"
+        named = self.pick(anchor, anchor, f' class="{name}"') if is_titled else anchor
+        return _inside(tag, self.line(level, title) + self.repeated(text, 1, 2), named)
+
+    def paragraphs(self, least: int) -> str:
+        return self.repeated(lambda: self.line("p", self.prose()), least, self.pick(1, 3))
+
+    def wrapped(self, body: str) -> str:
+        """An article's whole text in a container that may have any name, such as "has-ads"."""
+        return _inside("div", body, self.styling(0.8, STYLING_WORDS * 2 + _HINT_WORDS))
+
+    def hidden(self) -> str:
+        return _inside(self.pick("div", "p", "span"), self.prose(), " hidden")
 
-        if self.chance(0.45):
-            return self.line(level, title, anchor) + paragraphs()
-        if name in CHAPTER_WORDS and self.chance(0.3):
-            return _inside("section", paragraphs(), anchor)
-        tag = self.pick("section", "div") if title.lower() in name.replace("-", " ") else "section"
-        return _inside(tag, self.line(level, title) + paragraphs(), anchor)
+    def styled(self) -> str:
+        tag = self.pick("blockquote", "div", "div", "section")
+        return _inside(tag, self.paragraphs(1), self.styling(0.8))
 
     def line(self, tag: str, text: str, attributes: str = "") -> str:
         """A block of the article, now and then with a link in it."""
@@ -238,9 +271,7 @@ class _Page:
                         self.pick("blockquote", "pre", "figcaption", "dd"), self.prose()
                     )
                 case 5:
-                    inner = self.repeated(lambda: self.line("p", self.prose()), 1, 4)
-                    tag = self.pick("blockquote", "div", "section")
-                    return _inside(tag, inner, self.styling(0.7))
+                    return self.styled()
                 case 6 | 7 if self.style in ("semantic", "named"):
                     return self.inset()
                 case 8 | 9 | 10 | 11 | 12 if self.misleads and self.style in ("semantic", "named"):
@@ -252,7 +283,7 @@ class _Page:
 
         body = self.repeated(block, 1, self.pick(2, 8, 20))
         if self.chance(0.5 if self.misleads else 0.25):
-            body = _inside("div", body, self.styling(0.7, self.pick(STYLING_WORDS, _HINT_WORDS)))
+            body = self.wrapped(body)
         is_telling = self.style in ("semantic", "named")
         ending = self.some("footer", "comments", chance=0.15 * is_telling, naming=1)
         return opening + body + ending + (self.opinions() if self.chance(0.15 * is_telling) else "")
