@@ -23,7 +23,7 @@ from tests.llm.made_up import (
     with_clashing_columns,
 )
 from tests.support import records, settings, values
-from touchline.llm import batches, near_duplicates
+from touchline.llm import batches, near_duplicates, screening
 from touchline.llm.components import connected_components
 from touchline.llm.jobs import group_near_duplicates
 from touchline.llm.near_duplicates import drop_near_duplicates, jaccard_join, near_duplicate_classes
@@ -110,8 +110,8 @@ def test_a_family_of_templates_fetches_sets_only_for_possible_partners(
 
 
 def test_small_buckets_that_are_counted_in_steps_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_BUCKET_TEXT_BYTES", 30_000)
-    monkeypatch.setattr(near_duplicates, "_SEGMENTS_AT_ONCE", 20)
+    monkeypatch.setattr(screening, "_BUCKET_TEXT_BYTES", 30_000)
+    monkeypatch.setattr(screening, "_SEGMENTS_AT_ONCE", 20)
     draw = random.Random(4)
     rows = list(enumerate(draw.sample(texts := hard_texts(draw), len(texts))))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
@@ -120,12 +120,12 @@ def test_small_buckets_that_are_counted_in_steps_lose_no_link(spark, monkeypatch
 
 
 def test_a_bucket_keeps_a_common_segment_once():
-    tally, shared = near_duplicates._Tally(), []
+    tally, shared = screening._Tally(), []
     for holder in range(100):
         keys, holders = np.array([7, 1000 + holder % 99], np.uint32), np.full(2, holder)
         cells = {"keys": batches.pack(keys, [2]), "holders": batches.pack(holders, [2])}
         tally.add(pa.record_batch(cells))
-        shared += np.repeat(*tally.newly_shared().values()).tolist()
+        shared += tally.newly_shared().tolist()
     assert sorted(shared) == [0, *range(100), 99]
     assert sum(map(len, tally.keys)) == 100
 

@@ -11,7 +11,7 @@
    of near copies is next to nothing. Its tiles carry bit sketches alone, and a set is fetched only
    for the blocks in which Hamming distances leave it a possible partner.
 
-See ``parity`` for the sketches. Shingles are compared as 64-bit hashes.
+See ``screening`` for step 1 and ``parity`` for the sketches. A shingle is its 64-bit hash.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,34 +22,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from touchline.llm import batches
 from touchline.llm.components import connected_components, with_component
 from touchline.llm.expressions import ceil_div, floor_div, positions
-from touchline.llm.parity import Similarity, foldable_sketches
-from touchline.llm.tables import (
-    one_row_each,
-    only_rows,
-    row_key,
-    settle,
-    settle_alone,
-    without_rows,
-)
-from touchline.operators.frames import stack
-from touchline.operators.skew import shuffle_partitions, task_count
-
-# The screen has a bucket for this much text, which gives it about a million segments.
-_BUCKET_TEXT_BYTES = 8 << 20
-_SEGMENTS_AT_ONCE = 1 << 20
-
-# In the screen: the key of a segment already known to be shared, and the holder of its stand-in.
-_KNOWN_SHARED = 0
-_NOBODY = np.iinfo(np.int64).min
+from touchline.llm.parity import Similarity
+from touchline.llm.screening import screened
+from touchline.llm.tables import one_row_each, settle, settle_alone, without_rows
+from touchline.operators.skew import task_count
 
 # Counted for every set on top of its tokens, so that a block also has a bounded number of sets.
 _TOKENS_PER_SET = 512
@@ -113,7 +95,7 @@ def jaccard_join(
     representatives is listed once, the smaller id first. Rows without an id are left out.
     """
     similarity = Similarity(percent)
-    rows = settle(_screened(docs.dropna(subset="doc_id"), width, similarity), "screened")
+    rows = settle(screened(docs.dropna(subset="doc_id"), width, similarity), "screened")
     nodes = settle(_distinct_sets(rows), "sets")
     all_apart = _cells(nodes, similarity).withColumn("component", F.col("node"))
     tiles = _remaining_tiles(all_apart, nodes, similarity, block_tokens)
@@ -135,7 +117,7 @@ def _classes(docs: DataFrame, width: int, similarity: Similarity, block_tokens:
 
 
 def _joined(docs: DataFrame, width: int, similarity: Similarity, block_tokens: int) -> DataFrame:
-    rows = settle(_screened(docs, width, similarity), "screened")
+    rows = settle(screened(docs, width, similarity), "screened")
     nodes = settle(_distinct_sets(rows), "sets")
     cells = settle(_cells(nodes, similarity), "cells")
 
@@ -157,140 +139,6 @@ def _named(rows: DataFrame, names: DataFrame, name: str) -> DataFrame:
     return listed.unionByName(alone).select("row", "row.doc_id", "n_shingles", name)
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    owners, indices, vocabulary = batches.split_words(pc.ascii_lower(texts))
-    codes = batches.digests(vocabulary)[indices]
-    return batches.distinct_per_owner(*batches.ngrams(owners, codes, width))
-
-
-def _screened(docs: DataFrame, width: int, similarity: Similarity) -> DataFrame:
-    """Every row's ``n_shingles``; a set, its sketch and its fingerprint only if it may link."""
-
-    def with_sets(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.small_batches(rows):
-            owners, shingles = _shingle_sets(batch["text"], width)
-            sizes = np.bincount(owners)
-            sets = batches.pack(shingles, sizes), batches.pack(*foldable_sketches(owners, shingles))
-            yield pa.record_batch([batch["row"], sizes, *sets], names=schema.names)
-
-    texts = docs.select("doc_id", "text")
-    findings = settle(_screen_findings(texts, width, similarity), "findings")
-    counts = findings.where("row is null").groupBy("holder").agg(F.sum("shared").alias("shared"))
-    rows = findings.where("row is not null").drop("shared").join(counts, "holder", "left")
-    passes = (F.col("shared") >= F.col("needed")).eqNullSafe(True)
-    rows = settle(rows.select("row", "n_shingles", passes.alias("passes")), "verdicts")
-
-    schema = StructType([rows.schema["row"], rows.schema["n_shingles"]])
-    schema = schema.add("shingles", "binary").add("sketch", "binary")
-    chosen = only_rows(texts, rows.where("passes")).select(row_key(), "text")
-    sets = chosen.mapInArrow(with_sets, schema).withColumn("fingerprint", F.md5("shingles"))
-    return stack(sets, rows.where("not passes").drop("passes"))
-
-
-def _screen_findings(texts: DataFrame, width: int, similarity: Similarity) -> DataFrame:
-    """Rows of two kinds for each ``holder``, from one pass over the texts.
-
-    Every text has its ``row``, ``n_shingles`` and the least number of shared segments ``needed``.
-    The other rows add up to no less than the number of its segments that are ``shared``.
-
-    A segment that repeats within a batch is known to be shared and sends a single stand-in to its
-    bucket. A bucket is streamed and keeps each key once, so a worker holds about a million
-    segments, however large the corpus and however common a passage.
-    """
-    n_partitions = shuffle_partitions(texts.sparkSession)
-    (n_bytes,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    n_buckets = n_partitions * (n_bytes // (n_partitions * _BUCKET_TEXT_BYTES) + 1)
-
-    # Rows with the same id pool their counts, which can only let more of them pass.
-    holder = F.coalesce(F.col("doc_id").try_cast("bigint"), F.xxhash64("doc_id", "text"))
-    keyed = texts.select(row_key(), holder.alias("holder"), "text")
-    key = keyed.schema["row"].dataType.simpleString()
-    of_text = f"row {key}, holder long, n_shingles long, needed long"
-    dealt = StructType.fromDDL(f"{of_text}, bucket int, keys binary, holders binary")
-    found = StructType.fromDDL(f"{of_text}, shared long")
-    as_dealt, as_found = (partial(_with_nulls, to_arrow_schema(own)) for own in (dealt, found))
-
-    def bucket_of(digests: np.ndarray) -> np.ndarray:
-        """The high half of a digest picks the bucket, and the low half is the key in it."""
-        return ((digests >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
-
-    def deal(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.small_batches(rows):
-            owners, shingles = _shingle_sets(batch["text"], width)
-            segments, ids = similarity.segments(owners, shingles), batch["holder"].to_numpy()
-            needed = np.full(len(batch), np.iinfo(np.int64).max)
-            np.minimum.at(needed, segments.owners, segments.needed)
-            anywhere = batches.scramble(ids.view(np.uint64)) << 32
-            sizes = np.bincount(owners, minlength=len(batch))
-            own = {"row": batch["row"], "holder": ids, "n_shingles": sizes, "needed": needed}
-            yield as_dealt(**own, bucket=bucket_of(anywhere))
-
-            is_known = _is_repeated(segments.digests)
-            stand_ins = np.unique(segments.digests[is_known])
-            elsewhere = anywhere[segments.owners] | _KNOWN_SHARED
-            digests = np.concatenate([np.where(is_known, elsewhere, segments.digests), stand_ins])
-            holders = np.concatenate([ids[segments.owners], np.full(len(stand_ins), _NOBODY)])
-            buckets = bucket_of(digests)
-            order = np.argsort(buckets, kind="stable")
-            starts = batches.run_starts(buckets[order])
-            counts = np.diff(starts, append=len(order))
-            yield as_dealt(
-                bucket=buckets[order[starts]],
-                keys=batches.pack(digests.astype(np.uint32)[order], counts),
-                holders=batches.pack(holders[order], counts),
-            )
-
-    def share(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = _Tally()
-        for batch in bucket:
-            is_text = pc.is_valid(batch["holder"])
-            yield as_found(**{name: batch[name].filter(is_text) for name in found.names[:-1]})
-            if tally.add(batch.filter(pc.invert(is_text))) >= _SEGMENTS_AT_ONCE:
-                yield as_found(**tally.newly_shared())
-        yield as_found(**tally.newly_shared())
-
-    # A task that is run again must cut the same batches, whatever order its rows arrive in.
-    ordered = keyed.sortWithinPartitions("holder", "text").mapInArrow(deal, dealt)
-    buckets = ordered.repartitionById(n_partitions, "bucket").groupBy("bucket")
-    return buckets.applyInArrow(share, found)
-
-
-class _Tally:
-    """The segments of one bucket. Those that have been found shared are kept as one stand-in."""
-
-    def __init__(self):
-        self.keys, self.holders = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        self.n_waiting = 0
-
-    def add(self, batch: pa.RecordBatch) -> int:
-        """Take in packed segments, and say how many have come since the last count."""
-        self.keys.append(batches.unpack(batch["keys"], np.uint32)[1])
-        self.holders.append(batches.unpack(batch["holders"], np.int64)[1])
-        self.n_waiting += len(self.keys[-1])
-        return self.n_waiting
-
-    def newly_shared(self) -> dict[str, np.ndarray]:
-        keys, holders = np.concatenate(self.keys), np.concatenate(self.holders)
-        is_shared = (keys == _KNOWN_SHARED) | _is_repeated(keys)
-        stand_ins = np.unique(keys[is_shared])
-        self.keys, self.n_waiting = [keys[~is_shared], stand_ins], 0
-        self.holders = [holders[~is_shared], np.full(len(stand_ins), _NOBODY)]
-        sharing, counts = np.unique_counts(holders[is_shared & (holders != _NOBODY)])
-        return {"holder": sharing, "shared": counts}
-
-
-def _with_nulls(schema: pa.Schema, **given: np.ndarray | pa.Array) -> pa.RecordBatch:
-    """A batch with the given columns, and with nulls in all others."""
-    count = len(next(iter(given.values())))
-    columns = [given[f.name] if f.name in given else pa.nulls(count, f.type) for f in schema]
-    return pa.record_batch(columns, schema=schema)
-
-
-def _is_repeated(values: np.ndarray) -> np.ndarray:
-    _, inverse, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts[inverse] > 1
-
-
 def _distinct_sets(rows: DataFrame) -> DataFrame:
     copies = rows.where("fingerprint is not null").groupBy("fingerprint")
     alike = (F.first(name).alias(name) for name in ("n_shingles", "shingles", "sketch"))
@@ -355,12 +203,13 @@ def _remaining_tiles(
     """
 
     def screen(*columns: tuple) -> np.ndarray:
-        node, component, leader, block, sizes, is_outsider, is_mirrored = map(np.array, columns[:-1])
+        *figures, sketches = columns
+        node, component, leader, block, sizes, is_outsider, is_mirrored = map(np.array, figures)
         is_high = block // _BLOCKS_PER_SKETCH_GROUP == block.max() // _BLOCKS_PER_SKETCH_GROUP
         left = np.flatnonzero(is_outsider & (is_mirrored | ~is_high))
         numbers, places = np.unique(block, return_inverse=True)
         meets = np.zeros((len(node), len(numbers)), bool)
-        for one, other in similarity.near_pairs(sizes, columns[-1], left, np.flatnonzero(is_high)):
+        for one, other in similarity.near_pairs(sizes, sketches, left, np.flatnonzero(is_high)):
             apart = component[one] != component[other]
             meets[one[apart], places[other[apart]]] = meets[other[apart], places[one[apart]]] = True
         rows, met = np.nonzero(meets)
