@@ -4,6 +4,7 @@ Real credentials cannot be shipped as training data. These are random strings in
 and the things that are mistaken for them, set among the words of a dictionary.
 """
 
+from functools import partial
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
@@ -19,8 +20,10 @@ KEY_NAMES = (
     "access_key_id access_token api_key apiKey auth_token client_secret key private_key secret "
     "secret_key secret_value token"
 ).split()
-PASSWORD_NAMES = "db_password pass passphrase passwd password pwd".split()
-HARMLESS_NAMES = "checksum commit digest etag hash id integrity md5 revision sha256 uuid".split()
+PASSWORD_NAMES = "db_pass db_password passphrase passwd password pwd".split()
+HARMLESS_NAMES = (
+    "boundary checksum commit digest etag hash id integrity md5 nonce revision sha256 uuid"
+).split()
 HARMLESS_PARAMETERS = "cid fbclid gclid id list q ref si utm_content v".split()
 # Ways of writing a name and its value.
 ASSIGNMENTS = ['{} = "{}"', "{} = '{}'", "{}={}", "{}: {}", '"{}": "{}",', "export {}={}", "{} {}"]
@@ -35,7 +38,7 @@ _BASE62 = ascii_letters + digits
 
 
 def starter_findings(
-    spark: SparkSession, dictionary: list[str], count: int = 8000, seed: int = 0
+    spark: SparkSession, dictionary: list[str], count: int = 9000, seed: int = 0
 ) -> DataFrame:
     """The candidates in ``count`` made-up lines, with the ``CONTEXT`` columns and ``is_secret``."""
     maker = _Lines(seed, [*dictionary, *sorted(PLACEHOLDER_WORDS), *HARMLESS_NAMES])
@@ -65,9 +68,12 @@ class _Lines:
             (self.password, self.pick(self.in_login, self.in_sentence), PASSWORD_NAMES, True),
             (self.pick(self.generated, self.hexadecimal), self.in_login, PASSWORD_NAMES, True),
             (self.generated, named, KEY_NAMES + PASSWORD_NAMES, True),
-            (self.passphrase, self.on_own_line, PASSWORD_NAMES, True),
-            (self.pick(self.url_id, self.hexadecimal), in_url, KEY_NAMES, True),
-            (self.url_id, self.pick(in_url, self.in_hook), KEY_NAMES, True),
+            (self.passphrase, self.on_own_line, [*PASSWORD_NAMES, "secret"], True),
+            (self.long_passphrase, self.in_sentence, PASSWORD_NAMES, True),
+            (partial(self.long_passphrase, " "), self.on_own_line, ["passphrase"], True),
+            (self.pick(self.word, self.passphrase), self.in_quotes, PASSWORD_NAMES, True),
+            (self.pick(self.url_id, self.hexadecimal), in_url, [*KEY_NAMES, "sig"], True),
+            (self.url_id, self.pick(in_url, self.in_hook), [*KEY_NAMES, "sig"], True),
             (self.random_key, named, HARMLESS_NAMES, False),
             (self.hexadecimal, named, HARMLESS_NAMES, False),
             (self.hexadecimal, named, None, False),
@@ -76,8 +82,11 @@ class _Lines:
             (self.identifier, named, KEY_NAMES + HARMLESS_NAMES, False),
             (self.identifier, named, None, False),
             (self.product_code, named, self.pick(None, None, ["key"]), False),
+            (self.camel_case, named, None, False),
+            (self.file_path, named, self.pick(None, None, KEY_NAMES), False),
             (self.compound, named, None, False),
             (self.word, self.in_sentence, KEY_NAMES + PASSWORD_NAMES, False),
+            (self.pick(self.word, self.hyphenated), self.in_sentence, PASSWORD_NAMES, False),
             (self.pick(self.identifier, self.product_code), in_url, None, False),
             (self.pick(self.url_id, self.hexadecimal), in_url, None, False),
             (self.pick(self.url_id, self.identifier), in_url, HARMLESS_PARAMETERS, False),
@@ -104,8 +113,12 @@ class _Lines:
         return self.pick("{1}", "{1}", "{1}.", '{0}("{1}")', "{0}: {1}").format(self.word(), value)
 
     def on_own_line(self, name: str, value: str) -> str:
-        forms = [form for form in ASSIGNMENTS[:-1] if " " not in value or not form.endswith("}")]
-        return self.pick(*forms).format(name, value) + "\n"
+        if " " in value and name.lower() != "passphrase":
+            return self.in_quotes(name, value)
+        return self.pick(*ASSIGNMENTS[:-1]).format(name, value) + "\n"
+
+    def in_quotes(self, name: str, value: str) -> str:
+        return self.pick(*(form for form in ASSIGNMENTS if form[-1] != "}")).format(name, value)
 
     def in_sentence(self, name: str, value: str) -> str:
         return f"{name}{self.pick(':', ' is')} {value}{self.pick('', '', ',', '.')} {self.word()}"
@@ -131,19 +144,38 @@ class _Lines:
         return self.drawn(self.pick(_BASE62, _BASE62 + "_-"), self.random.randint(20, 70))
 
     def passphrase(self) -> str:
-        words = map(self.pick(str, str, str.title), self.some_words(3, 5))
+        words = map(self.pick(str, str, str.title), self.some_words(2, 5))
         return self.pick("", "", "-", " ").join(words) + self.pick("", "", self.drawn(digits, 2))
 
+    def long_passphrase(self, between: str = "") -> str:
+        return between.join(self.some_words(3, 6))
+
+    def hyphenated(self) -> str:
+        return "-".join(self.some_words(2, 2))
+
     def product_code(self) -> str:
         """Abbreviations, numbers and words in a row, as in the names of ciphers and wares."""
+        count = self.random.randint(4, 9)
+        pieces = (self.pick(*[self.abbreviation] * 4, self.word)() for _ in range(count))
+        return self.pick(*"_-").join(map(self.pick(str, str.upper, str.title), pieces))
 
-        def piece() -> str:
-            letters = self.drawn(ascii_lowercase, self.random.randint(2, 5))
-            number = self.drawn(digits, self.random.randint(1, 4))
-            return self.pick(letters, letters, number, letters + number, self.word())
+    def file_path(self) -> str:
+        def step() -> str:
+            parts = self.some_words(1, 2) + [self.abbreviation() for _ in range(self.pick(0, 0, 2))]
+            return self.pick("", "-", "_").join(map(self.pick(str, str.title), parts))
 
-        pieces = (piece() for _ in range(self.random.randint(4, 9)))
-        return self.pick(*"_-").join(map(self.pick(str, str.upper, str.title), pieces))
+        return self.pick("", "/") + "/".join(step() for _ in range(self.random.randint(2, 8)))
+
+    def camel_case(self) -> str:
+        pieces = [word.title() for word in self.some_words(2, 4)]
+        pieces += (self.abbreviation().upper() for _ in range(self.random.randint(1, 4)))
+        pieces += self.random.sample(["And", "By", "To", "With", "_", "/", "-"], 2)
+        return "".join(self.random.sample(pieces, len(pieces)))
+
+    def abbreviation(self) -> str:
+        letters = self.drawn(ascii_lowercase, self.random.randint(2, 5))
+        number = self.drawn(digits, self.random.randint(1, 4))
+        return self.pick(letters, letters, number, letters + number)
 
     def branded(self) -> str:
         """A key whose publicly documented prefix or frame says what it is."""
@@ -155,6 +187,7 @@ class _Lines:
             "ghp_" + self.drawn(_BASE62, 36),
             "sk_live_" + self.drawn(_BASE62, 24),
             f"xoxb-{self.drawn(digits, 12)}-{self.drawn(_BASE62, 24)}",
+            f"xoxp-{self.drawn(digits, 12)}-{self.drawn(digits, 12)}-{self.drawn(_HEX, 32)}",
             "eyJ" + ".".join(self.drawn(_BASE62 + "_-", length) for length in (33, 70, 43)),
             f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----",
         )

@@ -31,14 +31,16 @@ from touchline.llm.tables import frugally, hash_sample, settle, with_new_text
 
 REDACTION = "<SECRET>"
 
-_PASSWORD_NAME = r"(?i:pass(?:word|wd|phrase)?|pwd)"
+_PASSWORD_NAME = r"(?i:pass(?:word|wd|phrase)|_pass|pwd)"
 _ASSIGNED = rf"""(?:(?i:key|token|secret)|{_PASSWORD_NAME})["']?[ \t]*(?::=|=>|[:=])[ \t]*"""
 
-# What may be a credential, as group 1: a private key, the value given to a telling name, in quotes
-# or bare, and any long run of key characters. Of two that start together, the earlier wins.
+# What may be a credential, as group 1: a private key, the value given to a telling name, in quotes,
+# as a line of words or bare, and any long run of key characters. Of two that start together, the
+# earlier wins.
 CANDIDATE_PATTERNS = (
     r"(-----BEGIN [A-Z ]*PRIVATE KEY-----(?:-?[\w\s+/=:,\\])*(?:-----END [A-Z ]*-----)?)",
     rf"""{_ASSIGNED}["'`]([^\s"'`][^\n"'`]{{5,199}})["'`]""",
+    r"(?i:passphrase)[ \t]*[:=][ \t]*([A-Za-z]+(?: [A-Za-z]+){2,11})[ \t]*(?:[\r\n]|$)",
     rf"""(?:{_ASSIGNED}|{_PASSWORD_NAME} is:? )["'`]?([^\s"'`,;]{{5,}}[^\s"'`,;.])""",
     r"([A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{10,})*={0,2})",
 )
@@ -68,7 +70,7 @@ _LEAD_INS = (
     rf"{_PASSWORD_NAME}(?: is)?\W*$|://[^\s:/@]*:$",
     r"(?i:key|token|secret|bearer|basic|auth|hook)\S*\W*$",
 )
-_LEAD_OUTS = (r"""["'`,;]*[ \t]*(?:[\r\n]|$)""", r"[,.]? [A-Za-z]", r"\.\w", "@")
+_LEAD_OUTS = (r"""["'`,;]*[ \t]*(?:[\r\n]|$)""", r"[,.]? [\w(]", r"\.\w", "@")
 
 # Words that mark a value as one to be filled in.
 PLACEHOLDER_WORDS = frozenset(
@@ -167,7 +169,7 @@ def train_secret_model(
         F.col("is_secret").cast("double").alias("label"),
     )
     learner = RandomForestClassifier(
-        numTrees=n_trees, maxDepth=12, featureSubsetStrategy="onethird", seed=seed
+        numTrees=n_trees, maxDepth=16, featureSubsetStrategy="onethird", seed=seed
     )
     return SecretModel(as_arrays(spark, learner.fit(settle(examples, "examples"))), words, cues)
 
