@@ -20,7 +20,7 @@ from tests.llm.made_up import (
 from tests.llm.written_names import SENTENCES, marked_words, plain
 from tests.support import records, values
 from touchline.llm.jobs import pseudonymise_documents
-from touchline.llm.names import GIVEN_NAMES
+from touchline.llm.name_words import GIVEN_NAMES, WORD_CLASSES
 from touchline.llm.surrogates import replace_personal_data, surrogate_table
 
 TEXTS = {
@@ -183,15 +183,19 @@ def test_precision_and_recall_of_names_in_sentences_written_by_hand(spark):
     n_right = verdicts[True, True]
     assert n_right >= 0.9 * (n_right + max(verdicts[True, False], verdicts[False, True]))
     assert [len(set(side)) for side in zip(*surrogates)] == [len(surrogates)] * 2
-    assert {"kevin", "zhang", "smith"} <= set(dict(surrogates))
+    names = {old.lower() for line in SENTENCES for old, is_name in marked_words(line) if is_name}
+    unlisted = names - set(" ".join(WORD_CLASSES.values()).lower().split())
+    assert len(unlisted & set(dict(surrogates))) >= 0.9 * len(unlisted) > 60
     assert not {"we", "please", "customer", "license"} & set(dict(surrogates))
 
 
 def test_the_corpus_says_which_words_are_ordinary_and_which_are_usually_names(spark):
     texts = ["Zelvo Marrik came.", "Grumble Thistle came.", "Tolva Brenn came.", "So did Marrik."]
     texts += ["a grumble and a thistle", "mail zelvo.marrik@post.example", *["Fly to Brenn."] * 20]
+    texts += ["Oska Velm won.", "Dr Oska Velm won.", "We live in Oska Velm.", "rain in Oska Velm"]
+    texts += ["Mike is on.", "a mike", "that mike"]
     found = values(replace_personal_data(documents(spark, enumerate(texts)), "k", []))
-    assert [row[-1] for row in found] == [2, 0, 2, 1, 0, 1, *[0] * 20]
+    assert [row[-1] for row in found] == [2, 0, 2, 1, 0, 1, *[0] * 20, 0, 2, 0, 0, 0, 0, 0]
 
 
 def test_no_rows_give_no_rows(spark):

@@ -3,7 +3,8 @@
 A run of capitalised words is written as a *shape*, with one letter for the class of each word, and
 patterns on that shape pick out the names: two unusual words side by side, one after a title, one
 before an initial. A word is ordinary if a word list or the corpus itself often has it in lower
-case. An unusual word that is often part of a name counts as one wherever it stands alone, too.
+case. An unusual word that is often part of a name counts as one wherever it stands alone, too, and
+one that often follows "in" or "the" needs more than another unusual word beside it.
 
 All of this is built-in functions, joins and sums; the tables of words may have any size.
 """
@@ -14,70 +15,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.expressions import let, matches
+from touchline.llm.name_words import (
+    NAMING_WORDS,
+    PARTICLES,
+    PERSONAL_WORDS,
+    PLACING_WORDS,
+    WORD_CLASSES,
+)
 from touchline.llm.tables import row_key, settle
 
-# Common given names that are not also ordinary words, by script and gender.
-GIVEN_NAMES = {
-    ("Latin", "female"): "Aisha Alice Anna Barbara Carmen Catherine Elizabeth Emily Emma Fatima "
-    "Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Margaret Maria Marie Mary "
-    "Nancy Olivia Patricia Priya Sarah Sophie Susan Ursula",
-    ("Latin", "male"): "Ahmed Andrew Antonio Carlos Charles Daniel David Diego George Hans Jacques "
-    "James Javier John Joseph José Juan Klaus Luis Matthew Michael Mohammed Pablo Paul Peter "
-    "Rahul Richard Robert Stefan Steven Thomas William",
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай "
-    "Пётр Сергей",
-    ("Greek", "female"): "Αικατερίνη Αναστασία Βασιλική Γεωργία Ελένη Ιωάννα Μαρία",
-    ("Greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
-}
-
-# Common given names that are also ordinary words.
-EVERYDAY_GIVEN_NAMES = {
-    ("Latin", "female"): "Amber Crystal Daisy Dawn Faith Grace Hope Joy Pat Penny Rose Ruby Sue",
-    ("Latin", "male"): "Art Ben Bill Bob Chase Don Ed Frank Grant Guy Jack Mark Max Miles Ray Rob",
-}
-
-# The letter that stands for each listed word in a shape.
-WORD_CLASSES = {
-    "G": " ".join(GIVEN_NAMES.values()),
-    "A": " ".join(EVERYDAY_GIVEN_NAMES.values()),
-    # Common family names that are also ordinary words.
-    "F": "Baker Banks Bell Bird Black Brown Bush Cook Cross Day Fox Gray Green Hall Hill Hunt King "
-    "Knight Lane Long Love Park Price Rice Stone Strong Ward Waters West White Wolf Wood Young",
-    # Given names that are too often something else to be replaced.
-    "M": "April August June May Will",
-    # Forms of address, after which any word but a function word is a name.
-    "T": "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra",
-    # Roles and greetings, after which an unusual word is a name.
-    "R": "Aunt Captain Chancellor Cheers Coach Dear Doctor Governor Hello Hey Hi Judge Lady Lord "
-    "Mayor Minister Officer President Professor Secretary Senator Sheriff Sir Thanks Uncle",
-    # Words of the names of places and organisations, and of days.
-    "P": "Airlines Airport Avenue Bay Cape Castle Christmas Church City College Corp County East "
-    "Fort Foundation Inc Institute Island Lake Las Los Ltd Mount New North Port Puerto Rio River "
-    "Road Saint San Santa South Sri St Street United University Valley",
-    # Function words and words of the calendar.
-    "S": "A An And But For He However I If In It Of On She That The They This To We When With You "
-    "Am Das Der Die Ein Eine Im El La Le Les Un Una Une Monday Tuesday Wednesday Thursday Friday "
-    "Saturday Sunday January February March July September October November December",
-}
-
-# Lower-case words that introduce a name, that lie within one, that follow one, and that say the
-# next words are a thing or a place.
-NAMING_WORDS = ["name is", "named"]
-PARTICLES = "al bin da de del der di du el ibn la le van von".split()
-PERSONAL_WORDS = "added asked died replied said says told who writes wrote".split()
-PLACING_WORDS = "in near the".split()
-
-# Further classes: N an unusual word, O an ordinary one, I an initial, i one that may be a word of
-# one letter, v a particle or hyphen, V what follows a person, p a placing word, w any other.
+# Besides ``WORD_CLASSES``: N an unusual word, O an ordinary one, o one so short that it may be just
+# a syllable, I an initial, i one that may be a word of one letter, v a particle or hyphen, V what
+# follows a person, p a placing word, and w any other word in lower case.
 _BETWEEN = "[Iiv]{0,3}"
-_NO_PERSON = r"(?<=P)[NAF]++|(?<=p)[NAFv]++(?![GV])|(?<![GTRNAF])[NAF]++(?=P)"
-_NAME = "|".join(
+
+# Each pattern matches single letters: those of a thing or place, and those of names for which there
+# is a clear sign, or just the company that they keep.
+_PLACED = "(?<=P[NAF]{0,4})[NAF]|(?<=p[Nv]{0,4})N(?![Nv]*[GV])|(?<![GTR][NAF]{0,4})[NAF](?=[NAF]*P)"
+_CLEAR = "|".join(
     [
-        f"(?<=T{_BETWEEN})[NAFMO]|(?<=R{_BETWEEN})[NAF]",
-        f"[NA](?={_BETWEEN}[GNF])|(?<=[GNAM]{_BETWEEN})[NF]|(?<=[GN])A",
+        f"(?<=T{_BETWEEN})[NAFMOo]|(?<=R{_BETWEEN})[NAF]|(?<=[TR][NA]{_BETWEEN})[NF]",
+        f"(?<=G{_BETWEEN})[NAF]|(?<=G)(?<!RG)[Oo](?![OoNP])",
         "(?<=I|[wi]i)[NF]|(?<=i)[NF](?=V)|[NF](?=,[Ii])",
-        "(?<=[GA])O(?=V)|A(?=OV)",
+    ]
+)
+_LIKELY = "|".join(
+    [
+        f"[NA](?={_BETWEEN}[GNF])|(?<=[NAM]{_BETWEEN})[NF]|N(?=A)|(?<=N)A",
+        "[NA](?=OV|o(?![OoN]))|(?<=[NA])(?:O(?=V)|o(?![OoN]))",
+        "(?<=w)[Mo](?=N)|(?<=wo)N|M(?=[NF]V)",
     ]
 )
 
@@ -100,12 +66,15 @@ def find_names(
     ordinary_words: Collection[str],
     min_lower_share: float = 0.25,
     min_name_share: float = 0.1,
+    max_placed_share: float = 0.2,
 ) -> DataFrame:
     """The ``row`` key of every text that has any, with the words that are ``names`` in it.
 
     A word is ordinary if it is among the lower-case ``ordinary_words``, or if ``min_lower_share``
     of its uses in the texts are in lower case. One that is not becomes a name in all texts if it is
-    found in a name in ``min_name_share`` of those that capitalise it. Uses are counted in texts.
+    found in a name in ``min_name_share`` of those that capitalise it. One that stands for a thing
+    or place in over ``max_placed_share`` of them, and in two at least, is a name only by a clear
+    sign. Uses are counted in texts.
     """
     found = docs.select(
         row_key(),
@@ -119,17 +88,26 @@ def find_names(
 
     tokens = phrases.select("phrase").distinct().withColumn("tokens", _tokens(F.col("phrase")))
     tokens = settle(tokens.select("phrase", F.inline("tokens")), "phrase-words")
-    usage = _usage(docs, words, tokens.select("name").distinct(), ordinary_words, min_lower_share)
-    in_context = settle(phrases.join(_names_of_phrases(tokens, usage), "phrase"), "named")
-    in_context = in_context.select("row", "name").distinct()
-
-    counted = in_context.groupBy("name").count().join(usage, "name")
-    is_usual = F.col("count") >= min_name_share * F.col("n_capitalised")
     listed = _word_table(docs, WORD_CLASSES["G"].split())
-    anywhere = counted.where(is_usual & ~F.col("is_ordinary")).select("name").union(listed)
-    alone = words.join(settle(anywhere, "names"), "name", "left_semi")
-    beside = words.join(settle(counted.select("name"), "local-names"), "name", "left_semi")
-    named = alone.unionByName(beside.join(in_context, ["row", "name"], "left_semi"))
+    wanted = tokens.select("name").union(listed).distinct()
+    usage = _usage(docs, words, wanted, ordinary_words, min_lower_share)
+
+    read = phrases.join(_readings(tokens, usage), "phrase").drop("phrase")
+    read, sign = settle(read.distinct(), "readings"), F.col("sign")
+    counted = read.groupBy("name").agg(
+        F.count_if(sign == "placed").alias("n_placed"),
+        F.count_if(sign != "placed").alias("n_named"),
+    )
+    counted = settle(counted.join(usage, "name"), "name-counts")
+    n_texts, n_placed = F.col("n_capitalised"), F.col("n_placed")
+    is_thing = (n_placed > 1) & (n_placed > max_placed_share * n_texts)
+    is_usual = (F.col("n_named") >= min_name_share * n_texts) & ~F.col("is_ordinary") & ~is_thing
+
+    here = read.join(counted, "name").where((sign == "clear") | (sign == "likely") & ~is_thing)
+    given = usage.where("not is_mostly_lower").join(listed, "name").select("name")
+    anywhere = settle(counted.where(is_usual).select("name").union(given), "names")
+    known = words.join(counted, "name", "left_semi").join(here, ["row", "name"], "left_semi")
+    named = words.join(anywhere, "name", "left_semi").unionByName(known)
     return settle(named.groupBy("row").agg(F.collect_set("word").alias("names")), "text-names")
 
 
@@ -161,7 +139,8 @@ def _usage(
     counts = counts.join(n_capitalised, "name", "left").join(known, "name", "left").fillna(0)
     is_common = F.col("n_lower") >= min_lower_share * (F.col("n_lower") + F.col("n_capitalised"))
     is_ordinary = (F.isnotnull("is_known") | is_common).alias("is_ordinary")
-    return settle(counts.select("name", "n_capitalised", is_ordinary), "word-usage")
+    is_mostly_lower = (F.col("n_lower") > F.col("n_capitalised")).alias("is_mostly_lower")
+    return settle(counts.select("name", "n_capitalised", is_ordinary, is_mostly_lower), "usage")
 
 
 def _tokens(phrase: Column) -> Column:
@@ -201,21 +180,22 @@ def _letter(word: Column, beside: Column) -> Column:
     return letter.when(F.array_contains(beside, word), "S").when(is_abbreviation, "O")
 
 
-def _names_of_phrases(tokens: DataFrame, usage: DataFrame) -> DataFrame:
-    """Every ``phrase`` with each ``name`` that its shape shows."""
-    letter = F.coalesce("letter", F.when(F.col("is_ordinary"), "O").otherwise("N")).alias("letter")
+def _readings(tokens: DataFrame, usage: DataFrame) -> DataFrame:
+    """Every ``phrase`` with the ``sign`` of each ``name`` in it: placed, clear or likely."""
+    ordinary = F.when(F.length("name") > 3, "O").otherwise("o")
+    by_usage = F.when(F.col("is_ordinary"), ordinary).otherwise("N")
+    is_demoted = (F.col("letter") == "G") & F.col("is_mostly_lower")
+    letter = F.when(is_demoted, "A").otherwise(F.coalesce("letter", by_usage)).alias("letter")
     in_order = F.sort_array(F.collect_list(F.struct("place", "name", letter))).alias("tokens")
     phrases = tokens.join(usage, "name").groupBy("phrase").agg(in_order)
 
-    def blanked(shape: Column) -> Column:
-        pieces = F.zip_with(
-            F.split(shape, _NO_PERSON),
-            matches(shape, _NO_PERSON),
-            lambda kept, other: F.concat_ws("", kept, F.regexp_replace(other, ".", "S")),
-        )
-        return F.concat_ws("", pieces)
-
-    marks = F.regexp_replace(let(F.concat_ws("", "tokens.letter"), blanked), _NAME, "*")
-    words = phrases.select("phrase", marks.alias("marks"), F.inline("tokens"))
-    named = words.where(F.substring("marks", F.col("place") + 1, 1) == "*")
-    return settle(named.select("phrase", "name"), "phrase-names")
+    shape = F.regexp_replace(F.concat_ws("", "tokens.letter"), _PLACED, "#")
+    marks = {
+        "placed": F.translate(shape, "#", "*"),
+        "clear": F.regexp_replace(shape, _CLEAR, "*"),
+        "likely": F.regexp_replace(shape, _LIKELY, "*"),
+    }
+    words = phrases.withColumns(marks).select("phrase", *marks, F.inline("tokens"))
+    signs = (F.when(F.substring(sign, F.col("place") + 1, 1) == "*", sign) for sign in marks)
+    marked = words.select("phrase", "name", F.coalesce(*signs).alias("sign"))
+    return settle(marked.where("sign is not null"), "signs")

@@ -9,7 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from touchline.llm.expressions import or_empty
-from touchline.llm.names import EVERYDAY_GIVEN_NAMES, GIVEN_NAMES, as_name
+from touchline.llm.name_words import EVERYDAY_GIVEN_NAMES, GIVEN_NAMES
+from touchline.llm.names import as_name
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _USER = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+"

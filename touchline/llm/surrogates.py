@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.expressions import let, matches, positions, total
-from touchline.llm.names import EVERYDAY_GIVEN_NAMES, GIVEN_NAMES, find_names
+from touchline.llm.name_words import EVERYDAY_GIVEN_NAMES, GIVEN_NAMES
+from touchline.llm.names import find_names
 from touchline.llm.personal_data import (
     GIVEN_NAME,
     NAME,
