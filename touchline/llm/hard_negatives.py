@@ -4,10 +4,10 @@ A negative is hard when it scores well against the anchor, but one that scores a
 positive is likely mislabelled. Negatives are therefore taken from a window of scores below each
 positive's (Moreira et al., "NV-Retriever", 2024).
 
-The search is exact. The rows are dealt into blocks by a hash, whatever their labels or copies, and
-a block of anchors meets each of them in one task, where ``residues`` gives the scores. Only a
-block's best few per window leave the task. One block of anchors is finished and written before the
-next begins, so memory and shuffle space do not grow with the number of anchors.
+The search is exact. A bounded block of anchors is broadcast, and every task streams its own rows
+past it in blocks, with scores from ``residues``. No vector is shuffled, whatever the labels or
+copies; only a block's best few per window are. One block of anchors is finished and written before
+the next begins, so memory and shuffle space do not grow with the number of anchors.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,24 +20,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.expressions import positions
 from touchline.llm.residues import inner_products
 from touchline.llm.tables import frugally, settle
-from touchline.llm.vectors import SCALE, is_usable, quantised
-from touchline.operators.frames import stack
+from touchline.llm.vectors import SCALE, is_usable, quantised, slabs
+from touchline.operators.running import with_row_index
+from touchline.schemas import ddl
 from touchline.sources.scratch import scratch_path, temporary_scratch
 
 # A short vector counts as this long, which also bounds the number of rows in a block.
 _LEAST_WIDTH = 64
 _ROWS_PER_ANCHOR = 4
 
-# Which anchor of a task, which of its windows, which row of the block, and the score.
+_FIND = dict.fromkeys(["anchor_no", "anchor_id", "window", "vec_id", "score"], "bigint")
+_FIND |= {"is_own": "boolean"}
+
+# Which anchor, which of its windows, which row, and the score.
 _Finds = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
-class _Side:
-    """The anchors or the rows of a task."""
+class _Block:
+    """Some anchors or rows. Labels are numbered by those of the anchors, and any other is -1."""
 
     table: pa.Table
     vectors: np.ndarray
@@ -67,106 +70,93 @@ def mine_negatives(
     so a positive of its copy. Other columns are ignored; no rows or no anchors give no rows.
     """
     spark = vectors.sparkSession
-    usable = vectors.where(is_usable()).dropna(subset=["vec_id", "label"]).select(
-        F.col("vec_id").cast("bigint"),
-        "label",
-        "embedding",
-        is_anchor.eqNullSafe(True).alias("is_anchor"),
-        F.monotonically_increasing_id().alias("row_no"),
-    )
+    usable = vectors.where(is_usable()).dropna(subset=["vec_id", "label"])
+    columns = F.col("vec_id").cast("bigint"), "label", "embedding"
+    rows = usable.select(*columns)
+    width = rows.agg(F.max(F.size("embedding"))).first()[0] or 1
+    block_rows = max(block_components // max(width, _LEAST_WIDTH), _ROWS_PER_ANCHOR)
+    block_anchors = block_rows // _ROWS_PER_ANCHOR
+    search = partial(_search, rows, block_rows, width, scale)
+
     folder = scratch_path(spark, "triples")
-    with temporary_scratch(spark), frugally(spark):
-        rows = settle(usable, "vectors")
-        measures = F.count("*"), F.count_if("is_anchor"), F.max(F.size("embedding"))
-        n_rows, n_anchors, width = (measure or 1 for measure in rows.agg(*measures).first())
-        block_rows = max(block_components // max(width, _LEAST_WIDTH), _ROWS_PER_ANCHOR)
-        n_blocks = max(-(-n_rows // block_rows), spark.sparkContext.defaultParallelism)
-        n_waves = -(-n_anchors * _ROWS_PER_ANCHOR // block_rows)
-        search = partial(_ranked_finds, rows.drop("is_anchor"), n_blocks, width, scale)
-
-        for wave in range(n_waves):
-            anchors = rows.where(F.col("is_anchor") & (_dealt(n_waves) == wave))
-            positives = settle(search(anchors, _positives, n_positives), "positives")
-            in_windows = partial(_negatives, window=window)
-            negatives = search(_with_scores(anchors, positives), in_windows, n_negatives)
-            triples = _triples(anchors, positives, negatives)
+    numbered = with_row_index(usable.where(is_anchor).select(*columns), ["vec_id"], "anchor_no")
+    for first in range(0, numbered.count() or 1, block_anchors):
+        anchors = numbered.where(F.col("anchor_no").between(first, first + block_anchors - 1))
+        with temporary_scratch(spark), frugally(spark):
+            # The anchor finds itself too, so one more is asked for.
+            positives = _without_anchor(search(anchors, _positives, n_positives + 1), n_positives)
+            scores = F.sort_array(F.collect_list("positive_score"), asc=False).alias("scores")
+            scored = anchors.join(positives.groupBy("anchor_no").agg(scores), "anchor_no")
+            negatives = search(scored, partial(_negatives, window=window), n_negatives)
+            triples = negatives.join(positives, ["anchor_no", "window"]).select(
+                *("anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id")),
+                *("positive_score", F.col("score").alias("negative_score")),
+            )
             triples.write.mode("append").parquet(folder)
     return spark.read.schema(triples.schema).parquet(folder)
 
 
-def _dealt(count: int) -> Column:
-    return F.pmod(F.xxhash64("row_no"), count).cast("int")
-
-
-def _with_scores(anchors: DataFrame, positives: DataFrame) -> DataFrame:
-    """The anchors that have positives, with the ``scores`` of those in order of rank."""
-    scores = F.sort_array(F.collect_list("score"), asc=False).alias("scores")
-    return anchors.join(positives.groupBy("row_no").agg(scores), "row_no")
-
-
-def _triples(anchors: DataFrame, positives: DataFrame, negatives: DataFrame) -> DataFrame:
-    windows = positives.select("row_no", "rank", "vec_id", "score")
-    named = windows.toDF("row_no", "window", "positive_id", "positive_score").join(
-        anchors.select("row_no", F.col("vec_id").alias("anchor_id")), "row_no"
-    )
-    return negatives.join(named, ["row_no", "window"]).select(
-        "anchor_id",
-        "positive_id",
-        "rank",
-        F.col("vec_id").alias("negative_id"),
-        "positive_score",
-        F.col("score").alias("negative_score"),
+def _without_anchor(alike: DataFrame, count: int) -> DataFrame:
+    """The first finds but for one with the anchor's own id and score, numbered as ``window``."""
+    in_order = Window.partitionBy("anchor_no").orderBy("rank")
+    is_anchor = F.col("is_own") & (F.count_if("is_own").over(in_order) == 1)
+    others = alike.withColumn("is_anchor", is_anchor).where("not is_anchor").select(
+        "anchor_no",
+        F.row_number().over(in_order).alias("window"),
+        F.col("vec_id").alias("positive_id"),
+        F.col("score").alias("positive_score"),
     )
+    return others.where(F.col("window") <= count)
 
 
-def _ranked_finds(
+def _search(
     rows: DataFrame,
-    n_blocks: int,
+    block_rows: int,
     width: int,
     scale: int,
     anchors: DataFrame,
-    find: Callable[[_Side, _Side, int], Iterator[_Finds]],
+    find: Callable[[_Block, _Block, int], Iterator[_Finds]],
     count: int,
 ) -> DataFrame:
-    """Per anchor's ``row_no`` and ``window``: the first ``vec_id``s by ``score``, with ``rank``."""
-    columns = ["row_no", "window", "vec_id", "score"]
-
-    def search(task: pa.Table) -> pa.Table:
-        task = task.sort_by("vec_id")
-        labels = task["label"].combine_chunks().dictionary_encode().indices.to_numpy()
-        is_anchor = pc.is_valid(task["is_anchor"]).to_numpy()
-
-        def side(chosen: np.ndarray) -> _Side:
-            table = task.filter(chosen)
-            return _Side(table, quantised(table["embedding"], width, scale), labels[chosen])
-
-        own, block = side(is_anchor), side(~is_anchor)
-        finds = find(own, block, count) if len(block.table) else ()
-        anchor, window, row, score = np.concatenate([np.empty((4, 0), np.int64), *finds], axis=1)
-        numbers, ids = own.table["row_no"].take(anchor), block.table["vec_id"].take(row)
-        return pa.table([numbers, window, ids, score], names=columns)
-
-    everywhere = anchors.withColumn("block", F.explode(positions(F.lit(n_blocks))))
-    tasks = stack(rows.withColumn("block", _dealt(n_blocks)), everywhere)
-    by_block = tasks.repartitionById(n_blocks, "block").groupBy("block")
-    found = by_block.applyInArrow(search, ", ".join(f"{name} long" for name in columns))
-    best_first = Window.partitionBy("row_no", "window").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
-
-
-def _positives(anchors: _Side, block: _Side, count: int) -> Iterator[_Finds]:
-    """Every anchor's best other rows of its label. Other labels are not multiplied."""
-    own_numbers, numbers = (side.table["row_no"].to_numpy() for side in (anchors, block))
+    """Per ``anchor_no`` and ``window``: the first ``vec_id``s by ``score``, with their ``rank``."""
+    shared = rows.sparkSession.sparkContext.broadcast(anchors.toArrow())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def as_block(table: pa.Table) -> _Block:
+            labels = pc.index_in(table["label"], shared.value["label"]).fill_null(-1).to_numpy()
+            return _Block(table, quantised(table["embedding"], width, scale), labels)
+
+        own = as_block(shared.value)
+        numbers, own_ids = (own.table[name].to_numpy() for name in ("anchor_no", "vec_id"))
+        own_scores = np.square(own.vectors).sum(axis=1)
+        for slab in slabs(batches, block_rows):
+            block = as_block(slab.sort_by("vec_id"))
+            ids = block.table["vec_id"].to_numpy()
+            for anchor, window, row, score in find(own, block, count):
+                is_own = (ids[row] == own_ids[anchor]) & (score == own_scores[anchor])
+                found = [numbers[anchor], own_ids[anchor], window, ids[row], score, is_own]
+                yield pa.record_batch(found, names=list(_FIND))
+
+    best_first = Window.partitionBy("anchor_no", "window").orderBy(F.desc("score"), "vec_id")
+    ranked = rows.mapInArrow(scan, ddl(_FIND)).withColumn("rank", F.row_number().over(best_first))
+    try:
+        return settle(ranked.where(F.col("rank") <= count), "finds")
+    finally:
+        shared.destroy()
+
+
+def _positives(anchors: _Block, block: _Block, count: int) -> Iterator[_Finds]:
+    """Every anchor's best rows of its own label. Other labels are not multiplied."""
     of_block = _by_label(block.labels)
     for label, own in _by_label(anchors.labels).items():
         if (alike := of_block.get(label)) is not None:
             for some, scores in inner_products(anchors.vectors[own], block.vectors[alike]):
-                anchor, row = _best(scores, own_numbers[own[some], None] != numbers[alike], count)
+                anchor, row = _best(scores, np.ones(scores.shape, bool), count)
                 yield own[some][anchor], np.zeros_like(row), alike[row], scores[anchor, row]
 
 
 def _negatives(
-    anchors: _Side, block: _Side, count: int, window: tuple[int, int]
+    anchors: _Block, block: _Block, count: int, window: tuple[int, int]
 ) -> Iterator[_Finds]:
     """The best rows of other labels in the window of each positive, numbered by its rank."""
     n_windows = pc.list_value_length(anchors.table["scores"]).to_numpy()

@@ -24,7 +24,7 @@ from touchline.llm.point_blocks import (
     shortlists,
 )
 from touchline.llm.tables import frugally, settle
-from touchline.llm.vectors import SCALE, is_usable, quantised
+from touchline.llm.vectors import SCALE, is_usable, quantised, slabs
 from touchline.sources.scratch import temporary_scratch
 
 # How many components a task sorts at a time. More give smaller boxes, and never other codes.
@@ -118,15 +118,9 @@ def with_codes(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
 
 def _slabs(embeddings: Iterable[pa.Array], codebooks: Codebooks) -> Iterator[np.ndarray]:
     """The quantised vectors in order, as matrices of about ``_SLAB_COMPONENTS``."""
-    n_rows, waiting = max(_SLAB_COMPONENTS // codebooks.width, BLOCK_POINTS), []
-    for some in embeddings:
-        held = pa.chunked_array([*waiting, some])
-        while len(held) >= n_rows:
-            yield quantised(held[:n_rows], codebooks.width, codebooks.scale)
-            held = held[n_rows:]
-        waiting = held.chunks
-    if any(map(len, waiting)):
-        yield quantised(pa.chunked_array(waiting), codebooks.width, codebooks.scale)
+    n_rows = max(_SLAB_COMPONENTS // codebooks.width, BLOCK_POINTS)
+    for slab in slabs((pa.record_batch({"embedding": some}) for some in embeddings), n_rows):
+        yield quantised(slab["embedding"], codebooks.width, codebooks.scale)
 
 
 def _block_table(usable: DataFrame, codebooks: Codebooks) -> DataFrame:

@@ -1,6 +1,7 @@
 """Embeddings as whole numbers, on which distances and inner products are exact."""
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,3 +33,16 @@ def quantised(vectors: pa.Array | pa.ChunkedArray, width: int, scale: int) -> np
     matrix = np.zeros((len(lengths), width), np.int64)
     matrix[np.arange(width) < lengths[:, None]] = values
     return matrix
+
+
+def slabs(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The same rows in the same order, ``n_rows`` at a time but for the last."""
+    waiting = []
+    for batch in batches:
+        held = pa.Table.from_batches([*waiting, batch])
+        while len(held) >= n_rows:
+            yield held[:n_rows]
+            held = held[n_rows:]
+        waiting = held.to_batches()
+    if any(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
