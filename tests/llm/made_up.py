@@ -14,7 +14,7 @@ from touchline.operators.frames import small_table
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "row document words word start end size rank lane place origin key host kind value label "
-    "features probability prediction spans replacements surnames hit_words is_edited new_text "
+    "features probability prediction spans others names pattern hit_words is_edited new_text "
     "holder shared node tokens section system window count"
 ).split()
 

@@ -68,7 +68,7 @@ def find_names(
     min_name_share: float = 0.1,
     max_placed_share: float = 0.2,
 ) -> DataFrame:
-    """The ``row`` key of every text that has any, with the words that are ``names`` in it.
+    """Each text's ``row`` key with every ``word`` of it that is a name, once as it is written.
 
     A word is ordinary if it is among the lower-case ``ordinary_words``, or if ``min_lower_share``
     of its uses in the texts are in lower case. One that is not becomes a name in all texts if it is
@@ -108,7 +108,7 @@ def find_names(
     anywhere = settle(counted.where(is_usual).select("name").union(given), "names")
     known = words.join(counted, "name", "left_semi").join(here, ["row", "name"], "left_semi")
     named = words.join(anywhere, "name", "left_semi").unionByName(known)
-    return settle(named.groupBy("row").agg(F.collect_set("word").alias("names")), "text-names")
+    return named.select("row", "word").distinct()
 
 
 def as_name(word: Column | str) -> Column:

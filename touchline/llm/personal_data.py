@@ -8,7 +8,6 @@ names are those that ``names`` has found in it.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.llm.expressions import or_empty
 from touchline.llm.name_words import EVERYDAY_GIVEN_NAMES, GIVEN_NAMES
 from touchline.llm.names import as_name
 
@@ -38,17 +37,13 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _NUMBERS = "|".join(pattern for kind, pattern in FORMATS.items() if kind != "email")
 
 # The look-ahead spares most words the long list of alternatives.
-_FORMATTED = rf"{FORMATS['email']}|(?=[\d+(]|[A-Z]{{2}}|\p{{XDigit}}{{1,4}}+:)(?:{_NUMBERS})"
+_NUMBER = rf"(?=[\d+(]|[A-Z]{{2}}|\p{{XDigit}}{{1,4}}+:)(?:{_NUMBERS})"
+FORMATTED_MENTION = f"{_START}(?:{FORMATS['email']}|{_NUMBER}){_END}"
 
 
-def has_formatted_mention(text: Column) -> Column:
-    return or_empty(text).rlike(f"{_START}(?:{_FORMATTED}){_END}")
-
-
-def mention_pattern(names: Column) -> Column:
-    """A pattern for every mention in a text that has this array of names, which may be null."""
-    either = F.concat_ws("|", F.lit(_FORMATTED), names)
-    return F.concat(F.lit(f"{_START}(?:"), either, F.lit(f"){_END}"))
+def name_pattern(words: Column) -> Column:
+    """A pattern for the mentions of any of these capitalised words."""
+    return F.concat(F.lit(rf"(?=\p{{Lu}}){_START}(?:"), F.concat_ws("|", words), F.lit(f"){_END}"))
 
 
 def kind_of(mention: Column) -> Column:

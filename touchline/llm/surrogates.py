@@ -23,15 +23,16 @@ from touchline.llm.expressions import let, matches, positions, total
 from touchline.llm.name_words import EVERYDAY_GIVEN_NAMES, GIVEN_NAMES
 from touchline.llm.names import find_names
 from touchline.llm.personal_data import (
+    FORMATTED_MENTION,
     GIVEN_NAME,
     NAME,
     canonical,
-    has_formatted_mention,
     kind_of,
-    mention_pattern,
+    name_pattern,
 )
-from touchline.llm.tables import rewrite_texts, settle, with_notes
+from touchline.llm.tables import rewrite_texts, row_key, settle
 from touchline.llm.vocabularies import everyday_words
+from touchline.operators.frames import stack
 
 # Consonants and vowels of each script. Letters of other scripts are replaced by Latin ones.
 ALPHABETS = {
@@ -69,29 +70,36 @@ def replace_personal_data(
     are treated whole. Null and repeated ids and repeated rows are all kept. An input column called
     ``n_replaced`` is replaced and all others are kept. No rows give no rows.
     """
-    texts = docs.select("doc_id", "text")
-    text, names = F.col("document.text"), F.col("names")
-    ordinary_words = everyday_words() if ordinary_words is None else ordinary_words
-    named = with_notes(texts, find_names(texts, ordinary_words))
-    personal = named.where(names.isNotNull() | has_formatted_mention(text))
-    found = F.posexplode(matches(text, mention_pattern(names))).alias("place", "mention")
-    entities = {"names": F.when(F.col("place") == 0, names), "kind": kind_of(F.col("mention"))}
-    mentions = personal.select("row", "names", found).withColumns(entities)
+    names = find_names(docs, everyday_words() if ordinary_words is None else ordinary_words)
+    formatted = F.posexplode(matches("text", FORMATTED_MENTION)).alias("place", "mention")
+    mentions = stack(docs.select(row_key(), formatted), names.toDF("row", "mention"))
+    mentions = mentions.withColumn("kind", kind_of(F.col("mention")))
     value = canonical(F.col("kind"), F.col("mention"))
     mentions = settle(mentions.withColumn("value", value), "mentions")
 
     table = surrogate_table(mentions.select("kind", "value"), key, draws_in_format)
-    placed = F.collect_set(F.struct("place", _as_mentioned().alias("text")))
-    edits = mentions.join(table, ["kind", "value"]).groupBy("row").agg(
-        F.sort_array(placed)["text"].alias("replacements"), F.max("names").alias("names")
+    is_name = F.isnull("place")
+    in_order = F.sort_array(F.collect_set(F.when(~is_name, F.struct("place", "new"))))["new"]
+    by_word = F.map_from_entries(F.collect_list(F.when(is_name, F.struct("mention", "new"))))
+    edits = (
+        mentions.join(table, ["kind", "value"])
+        .withColumn("new", _as_mentioned())
+        .groupBy("row")
+        .agg(in_order.alias("others"), by_word.alias("names"))
+        .withColumn("pattern", F.when(F.size("names") > 0, name_pattern(F.map_keys("names"))))
     )
+    pattern = F.col("pattern")
 
-    def replaced(old: Column) -> Column:
-        between = F.split(old, mention_pattern(names))
-        pieces = F.zip_with(between, "replacements", lambda kept, new: F.concat_ws("", kept, new))
-        return F.concat_ws("", pieces)
+    def renamed(text: Column) -> Column:
+        new = F.transform(matches(text, pattern), lambda word: F.col("names")[word])
+        return F.when(pattern.isNull(), text).otherwise(_interleaved(F.split(text, pattern), new))
 
-    n_replaced = F.zeroifnull(F.array_size("replacements"))
+    def replaced(text: Column) -> Column:
+        return _interleaved(F.transform(F.split(text, FORMATTED_MENTION), renamed), F.col("others"))
+
+    unformatted = F.regexp_replace("document.text", FORMATTED_MENTION, " ")
+    n_names = F.when(pattern.isNotNull(), F.regexp_count(unformatted, pattern))
+    n_replaced = F.zeroifnull(F.array_size("others")) + F.zeroifnull(n_names)
     return rewrite_texts(docs, edits, replaced, n_replaced=n_replaced)
 
 
@@ -123,6 +131,10 @@ def surrogate_table(
         pending = settle(pending.join(won, ["kind", "value"], "left_anti"), "pending")
 
 
+def _interleaved(kept: Column, new: Column) -> Column:
+    return F.concat_ws("", F.zip_with(kept, new, lambda one, other: F.concat_ws("", one, other)))
+
+
 def _given_names(key: str) -> Column:
     """A map that sends each name to the next of its script and gender, in a keyed order."""
     names, successors = [], []

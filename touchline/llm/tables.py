@@ -120,23 +120,18 @@ def rewrite_texts(
 
     ``edits`` holds one row per ``row_key``. Its columns can be used by ``edited`` and by the
     ``added`` columns, and never clash with those of ``docs``. ``n_chars`` is kept true if present.
-    """
-    marked = settle(edits, "edits").withColumn("is_edited", F.lit(True))
-    text = F.when(F.col("is_edited"), edited(F.col("document.text")))
-    return with_new_text(with_notes(docs, marked), text, **added)
-
 
-def with_notes(docs: DataFrame, notes: DataFrame) -> DataFrame:
-    """Each ``document`` as a struct, beside the columns that a stored table has for its ``row``.
-
-    The notes are broadcast if they take no more room than ``MAX_BROADCAST_KEYS`` keys, and are
+    Edits are broadcast if they take no more room than ``MAX_BROADCAST_KEYS`` keys, and are
     otherwise hashed partition by partition.
     """
+    edits = settle(edits, "edits")
     # In memory, every short item of an array is padded to a few times its written size.
-    size = _BYTES_PER_KEY + 3 * F.octet_length(F.to_json(F.struct(*notes.drop("row").columns)))
-    (n_bytes,) = notes.agg(F.zeroifnull(F.sum(size))).first()
+    size = _BYTES_PER_KEY + 3 * F.octet_length(F.to_json(F.struct(*edits.drop("row").columns)))
+    (n_bytes,) = edits.agg(F.zeroifnull(F.sum(size))).first()
     strategy = "broadcast" if n_bytes <= MAX_BROADCAST_KEYS * _BYTES_PER_KEY else "shuffle_hash"
-    return _packed(docs).join(notes.hint(strategy), "row", "left")
+    marked = edits.withColumn("is_edited", F.lit(True)).hint(strategy)
+    text = F.when(F.col("is_edited"), edited(F.col("document.text")))
+    return with_new_text(_packed(docs).join(marked, "row", "left"), text, **added)
 
 
 def with_new_text(rows: DataFrame, text: Column, **added: Column) -> DataFrame:
