@@ -29,6 +29,8 @@ from touchline.sources.scratch import scratch_path, temporary_scratch
 
 # A short vector counts as this long, which also bounds the number of rows in a block.
 _LEAST_WIDTH = 64
+
+# A block of anchors is this much smaller than one of rows, since each anchor has many finds.
 _ROWS_PER_ANCHOR = 4
 
 _FIND = dict.fromkeys(["anchor_no", "anchor_id", "window", "vec_id", "score"], "bigint")
