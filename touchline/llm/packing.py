@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.expressions import floor_div, let
 from touchline.llm.offsets import hash_lane, lane_totals, with_offsets
-from touchline.llm.tables import settle
+from touchline.llm.tables import MAX_BROADCAST_KEYS, settle
 from touchline.llm.vocabularies import ID_BYTES, TokenEncoder, packed_ids
 from touchline.operators.frames import small_table
 
@@ -97,8 +97,9 @@ def place_pieces(
     lanes = lane_totals(rows, ["length"], "one")
     # One more length than a window allows is enough for the planning to raise.
     histogram = dict(lanes.groupBy("length").sum("lane_size").take(window + 1))
-    columns = dict.fromkeys(Run._fields, "bigint")
-    plan = small_table(pieces.sparkSession, plan_runs(histogram, window), columns)
+    runs = plan_runs(histogram, window)
+    plan = small_table(pieces.sparkSession, runs, dict.fromkeys(Run._fields, "bigint"))
+    plan = plan.hint("broadcast" if len(runs) <= MAX_BROADCAST_KEYS else "shuffle_hash")
 
     ranked = with_offsets(rows, ["length"], ["draw"], "one", lanes)
     step, each = F.col("start") - F.col("first_rank"), F.col("per_sequence")
