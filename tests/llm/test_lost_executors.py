@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 import corpus_pipeline
 from tests.llm.made_up import in_order
-from touchline.llm.jobs import pseudonymise_documents
+from touchline.llm import jobs
 
 # Spark gives up on a stage that misses its input four times running.
 MAX_LOSSES_PER_JOB = 2
@@ -43,7 +43,9 @@ def losing_executors(spark: SparkSession, pause: float = 0.15) -> Iterator[set[i
     retried.update(stage.stageId for stage in stages if stage.currentAttemptId)
 
 
-@pytest.mark.parametrize("job", [corpus_pipeline.run, pseudonymise_documents])
+@pytest.mark.parametrize(
+    "job", [corpus_pipeline.run, jobs.pseudonymise_documents, jobs.pack_documents]
+)
 def test_lost_shuffle_output_changes_no_row(spark, data, job):
     expected = in_order(job(spark, data).collect())
     # Whether a loss hits output that is still needed is a matter of timing.
