@@ -19,6 +19,7 @@ from touchline.llm.text_statistics import RATIOS, text_statistics
 from touchline.llm.vector_codes import train_codebooks, with_codes
 from touchline.llm.vocabularies import RANKS_FILE, everyday_words, token_encoder, vocabulary_path
 from touchline.operators.running import with_row_index
+from touchline.operators.skew import spread
 
 logger = logging.getLogger(__name__)
 
@@ -49,7 +50,7 @@ def pseudonymise_documents(
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if not key:
         logger.warning("%s is not set: surrogates use a public key", SURROGATE_KEY_SETTING)
-    docs = read_corpus(spark, data_dir, "documents")
+    docs = _documents_on_all_cores(spark, data_dir)
     return replace_personal_data(docs, key or TRIAL_KEY, everyday_words(tokenizer_dir))
 
 
@@ -80,7 +81,7 @@ def identify_corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the base rules, then by a decision list learned from the labels."""
-    statistics = settle(text_statistics(read_corpus(spark, data_dir, "documents")), "statistics")
+    statistics = settle(text_statistics(_documents_on_all_cores(spark, data_dir)), "statistics")
     labelled = statistics.where("not base_failed").join(_training_labels(spark, data_dir), "doc_id")
     rules = learn_decision_list(settle(labelled, "examples"), list(RATIOS), F.col("quality") == 0)
     logger.info("quality rules: %s", rules.describe())
@@ -105,9 +106,9 @@ def format_conversations(
 
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of every document that lie in ten-word passages of the benchmark."""
-    docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs = _documents_on_all_cores(spark, data_dir)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return find_overlaps(docs, benchmark).select(
+    return find_overlaps(docs, read_corpus(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         F.size("hit_words").cast("bigint").alias("n_hit"),
@@ -191,6 +192,12 @@ def without_secrets(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return secrets.redact_secrets(docs, secrets.train_secret_model(findings, dictionary))
 
 
+def _documents_on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For costly patterns: a single small file is dealt out, since one task would read it all."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return spread(docs, "doc_id") if len(docs.inputFiles()) == 1 else docs
+
+
 def _document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None) -> DataFrame:
     encode = token_encoder(spark, vocabulary_path(PACKING_TOKENIZER_FILE, tokenizer_dir))
     return packing.cut_documents(read_corpus(spark, data_dir, "documents"), encode, END_ID)
