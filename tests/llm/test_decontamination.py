@@ -100,15 +100,17 @@ def test_spans_or_documents_are_removed_and_all_else_stays(spark):
     assert kept_clashing_columns(cut + kept)
 
 
-@pytest.mark.parametrize("max_keys, join", [(1, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+@pytest.mark.parametrize("max_keys, join", [(9, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
 def test_no_text_is_sorted_however_many_are_dropped(spark, monkeypatch, capsys, max_keys, join):
     monkeypatch.setattr("touchline.llm.tables.MAX_BROADCAST_KEYS", max_keys)
     docs = documents(spark, [(None, QUESTION), (None, "clean")] * 2)
-    kept = drop_contaminated(docs, corpus_table(spark, "benchmark", ITEMS))
-    kept.explain()
-    plan = capsys.readouterr().out
-    assert join in plan and "Sort" not in plan
-    assert values(kept, "text") == [("clean",)] * 2
+    benchmark = corpus_table(spark, "benchmark", ITEMS)
+    for step, texts in [(drop_contaminated, ["clean"]), (cut_contaminated_spans, ["", "clean"])]:
+        kept = step(docs, benchmark)
+        kept.explain()
+        plan = capsys.readouterr().out
+        assert join in plan and "Sort" not in plan
+        assert values(kept, "text") == sorted(zip(texts * 2))
 
 
 def test_empty_tables(spark):

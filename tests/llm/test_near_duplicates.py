@@ -112,6 +112,7 @@ def test_a_family_of_templates_fetches_sets_only_for_possible_partners(
 def test_small_buckets_that_are_counted_in_steps_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(screening, "_BUCKET_TEXT_BYTES", 30_000)
     monkeypatch.setattr(screening, "_SEGMENTS_AT_ONCE", 20)
+    monkeypatch.setattr("touchline.llm.tables.MAX_BROADCAST_KEYS", 0)
     draw = random.Random(4)
     rows = list(enumerate(draw.sample(texts := hard_texts(draw), len(texts))))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
