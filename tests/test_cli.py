@@ -51,6 +51,13 @@ def test_a_result_is_never_saved_over_an_existing_path(run, odd_data):
         run("recent_points", odd_data, "--save", odd_data)
 
 
+def test_a_raw_folder_is_built_from_pages_and_imported(spark, run, odd_data, tmp_path):
+    run("refresh_folder", tmp_path / "raw", odd_data, "--refreshable", 2020, 2021)
+    run("import_folder", tmp_path / "raw", tmp_path / "store")
+    stored = spark.read.parquet(str(tmp_path / "store/team_matches.parquet"))
+    assert stored.count() == len(expected_rows(odd_data, "published_matches"))
+
+
 def test_a_processed_csv_table_can_be_trained_from(run, odd_data, tmp_path):
     processed = tmp_path / "processed.csv"
     run("build_match_features", odd_data, "--save", processed, "--csv")

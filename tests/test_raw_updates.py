@@ -103,6 +103,17 @@ def test_a_refresh_appends_under_each_files_own_layout_and_only_once(spark, tmp_
     assert named_texts(root) == REFRESHED
 
 
+@pytest.mark.parametrize("ending", ["\r\n", "\r"])
+def test_a_file_of_many_splits_keeps_its_bytes_and_its_index_runs_on(spark, tmp_path, ending):
+    lines = ["\ufeff,date", *(f"{index},{week(-index)}" for index in range(1000))]
+    body = "".join(line + ending for line in lines)
+    root = write_files(tmp_path, {"North/1-Team 1.csv": body})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert update(spark, root, [league_page(1, {1: [entry(week(0)), entry(week(1))]})], []) == 1
+    (text,) = file_texts(root).values()
+    assert text.startswith(body) and text.splitlines() == [*lines, f"1000,{week(1)}"]
+
+
 def test_failed_and_broken_pages_change_no_file(spark, tmp_path):
     def spoiled(pages: list[dict]) -> list[dict]:
         broken = (page | {"html": page["html"].replace("');", "}');")} for page in pages)
