@@ -205,6 +205,11 @@ def test_stored_pages(spark, data):
     assert values(extract_main_texts(spark, data)) == sorted(expected)
 
 
+def test_a_long_heading_in_many_hinting_elements_is_read_once():
+    (_, heading) = page_blocks("<article><h1>T</h1><h2>" + "<i id=side>" * 9000 + "word " * 90_000)
+    assert heading.text.count("word") == 90_000
+
+
 MARKUP_PIECES = [" ", *'< > </ <! [ -- p div li td h1 a body svg title &# & ; = " x 9'.split()]
 MARKUP_PIECES += ['<b class="ad">', "</b>", "<ad-slot>", "</ad-slot>", "<i id=side>", "<p>", "<h1>"]
 

@@ -59,7 +59,6 @@ _STOCK_PHRASE = re.compile("|".join(STOCK_PHRASES))
 _SHORT_TEXT_CHARS = 200
 
 _ZONES = ("plain", "content", "article")
-_UNTITLED = "-"
 _KINDS = {word: kind for kind, words in FURNITURE_HINTS.items() for word in words.split()}
 _TELLING_WORDS = LAYOUT_HINTS.union(_KINDS, CONTENT_HINTS)
 
@@ -112,7 +111,9 @@ class _Element:
     n_linked: int = 0
     n_direct: int = 0
     n_leaves: int = 0
-    heading: str = ""
+    has_text: bool = False
+    # The words of the heading that it opens with, if it does.
+    title: frozenset[str] | None = None
     has_headline: bool = False
     has_article: bool = False
     # From the ancestors.
@@ -276,9 +277,10 @@ def _measure(elements: list[_Element], leaves: list[_Leaf]) -> None:
         element.n_linked += n_linked
         element.n_leaves += 1
         element.container.n_direct += len(text)
+        title = frozenset(_words(text)) if element.block.tag in HEADING_TAGS else None
         opened = element
-        while opened and not opened.heading:
-            opened.heading = text if element.block.tag in HEADING_TAGS else _UNTITLED
+        while opened and not opened.has_text:
+            opened.has_text, opened.title = True, title
             opened = opened.parent
     for element in reversed(elements[1:]):
         parent = element.parent
@@ -286,7 +288,7 @@ def _measure(elements: list[_Element], leaves: list[_Leaf]) -> None:
         parent.n_linked += element.n_linked
         parent.n_leaves += element.n_leaves
         # The paragraphs of a titled part are its chapter's too, unlike those of a comment.
-        parent.n_direct += element.n_direct if element.heading != _UNTITLED else 0
+        parent.n_direct += 0 if element.title is None else element.n_direct
         parent.has_headline |= element.has_headline or element.tag == "h1"
         is_article = element.tag == "main" or element.tag == "article" and element.has_headline
         parent.has_article |= element.has_article or is_article
@@ -345,7 +347,7 @@ def _readings(element: _Element) -> list[tuple[str, str, str]]:
 
     Within the story, a name that only repeats the element's heading is a title.
     """
-    titled = set(_words(element.heading)) if element.parent.in_story else set()
+    titled = element.parent.in_story and element.title or frozenset()
     return [
         (word, name.manner() + " title" * is_title, name.source)
         for name in element.hinting
