@@ -6,10 +6,12 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pytest
+from py4j.java_gateway import JavaMember
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from touchline.catalog import sql
@@ -89,6 +91,14 @@ def file_texts(folder: Path | str) -> dict[str, str]:
     }
 
 
+def jvm_calls(action: Callable[[], object]) -> int:
+    """How many methods of the JVM an action calls from Python."""
+    original = JavaMember.__call__
+    with patch.object(JavaMember, "__call__", autospec=True, side_effect=original) as call:
+        action()
+    return call.call_count
+
+
 def _sort_key(row: Iterable) -> list:
     return [(cell is not None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]
 

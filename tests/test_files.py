@@ -19,6 +19,7 @@ from tests.support import (
     database,
     expected_rows,
     file_texts,
+    jvm_calls,
     records,
     settings,
     table,
@@ -228,6 +229,28 @@ def test_spark_writes_the_lines_of_each_named_file_in_order(spark, tmp_path):
     }
 
 
+def test_more_files_on_a_mounted_disk_take_no_more_calls_to_the_jvm(spark, tmp_path):
+    def write(count: int) -> None:
+        lines = spark.range(count).selectExpr("id % 9 || '/' || id AS file_path", "'é' AS line")
+        named_files.write_files(lines, str(tmp_path))
+
+    few = jvm_calls(lambda: write(3))
+    assert jvm_calls(lambda: write(300)) < few + 100
+    assert file_texts(tmp_path) == {f"{number % 9}/{number}": "é\n" for number in range(300)}
+
+
+def test_many_small_team_files_share_few_tasks_without_a_shuffle(spark, tmp_path, capsys):
+    root = write_files(tmp_path, {f"L/{team}-A.csv": ",pts\n0,3\n" for team in range(600)})
+    files = named_files.whole_files(spark, root, ["L"], "*.csv")
+    assert 1 < files.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+    assert files.sparkSession is spark
+    assert "spark.sql.files.openCostInBytes" not in spark.conf.getAll
+    rows = raw_folder.read_team_folder(spark, root)
+    rows.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert values(rows, "team_id", "pts") == [(team, 3) for team in range(600)]
+
+
 @pytest.mark.parametrize("job", [export_raw_folder, save_wide_player_snapshots, refresh_raw_folder])
 def test_named_files_need_no_python_and_no_path_that_python_can_open(
     spark, odd_data, tmp_path, monkeypatch, capsys, job

@@ -1,10 +1,12 @@
 """Folder operations through Spark's own file system client, so any path that Spark reads works."""
 
+import os
 from contextlib import suppress
 from copy import copy
+from functools import cached_property
 from uuid import uuid4
 
-from py4j.java_gateway import is_instance_of
+from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -88,6 +90,9 @@ class PlainLocation(Location):
 
     On a local disk Hadoop keeps a checksum beside every file, which rules out a colon in its name
     and any later change by hand. These files get none.
+
+    ``mounted`` is the operating system's path for a location on a local or network disk, else
+    ``None``. Through it a file is moved without any call to the JVM.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -96,15 +101,28 @@ class PlainLocation(Location):
         self._make_path = getattr(gateway.jvm, "org.apache.hadoop.fs.Path")
         if is_instance_of(gateway, self._system, "org.apache.hadoop.fs.ChecksumFileSystem"):
             self._system = self._system.getRawFileSystem()
+        address = self._system.makeQualified(self._path).toUri()
+        self.mounted = address.getPath() if address.getScheme() == "file" else None
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._make_path(self.path)
 
     def __truediv__(self, name: str) -> "PlainLocation":
         inner = copy(self)
         inner.path = f"{self.path}/{name}"
-        inner._path = self._make_path(inner.path)
+        inner.mounted = self.mounted and f"{self.mounted}/{name}"
+        vars(inner).pop("_path", None)
         return inner
 
     def replace(self, target: "PlainLocation") -> None:
         """Make this file the new content of another, which need not exist."""
+        if self.mounted:
+            # Hadoop's client copes with what is left, such as a folder linked to another disk.
+            with suppress(OSError):
+                os.makedirs(os.path.dirname(target.mounted), exist_ok=True)
+                os.replace(self.mounted, target.mounted)
+                return
         self._system.mkdirs(target._path.getParent())
         # A local disk does it in one step. Others refuse a plain move onto a file, each in its way.
         with suppress(Py4JJavaError):

@@ -1,16 +1,22 @@
 """Text files whose names matter, read and written by Spark.
 
-Spark's writers name files themselves, so they write to a staging folder, from which each finished
-file is moved to its name through Spark's own file system client. Only names pass through the
-driver, as they do in any Spark read or commit. Every ``file_path`` is relative to a ``root``.
+Tasks write to a staging folder, from which each finished file is moved to its name. Only names
+pass through the driver, as they do in any Spark read or commit. Every ``file_path`` is relative to
+a ``root``, which may lie on any file system that Spark reaches.
 """
 
+import os
 import posixpath
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote
+from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +33,12 @@ _STAGED, _SETTLED = "_STAGED", "_SETTLED"
 _LEAVES_ROOT = r"(?:^|/)\.{0,2}(?:/|\z)"
 _MOVES_AT_ONCE = 8
 
+# The part of a staging folder in which files already lie under their own paths.
+_NAMED = "named"
+
+# What opening a file counts for. Spark's 4 MB would start a task for every 32 files, however small.
+_OPEN_COST_BYTES = 128 << 10
+
 
 def path_name(text: ColumnOrName) -> Column:
     """A text as one step of a path: "_" stands for "/", and for "", "." and ".."."""
@@ -76,24 +88,28 @@ def write_files(lines: DataFrame, root: str, order: Sequence[str] = ()) -> set[s
     """
     spark, path = lines.sparkSession, F.col("file_path")
     problem = F.raise_error(F.concat(F.lit("not a path inside the folder: "), path))
-    rooted = F.when(path.rlike(_LEAVES_ROOT), problem).otherwise(F.concat(F.lit("/"), path))
-    steps = {"in": F.regexp_extract(rooted, "(?s).*/", 0), "as": F.substring_index(path, "/", -1)}
-    by_file = lines.withColumns(steps).repartition(task_count(spark), *steps)
-    writer = by_file.sortWithinPartitions(*steps, *order).select(*steps, "line").write
+    inside = F.when(path.rlike(_LEAVES_ROOT), problem).otherwise(path)
 
     staging = WorkFolder(spark, root, STAGING)
+    staged, folder = PlainLocation(spark, staging.path), PlainLocation(spark, root)
+    stage = _stage_by_name if staged.mounted else _stage_in_partitions
     try:
-        writer.option("maxRecordsPerFile", 0).partitionBy(*steps).mode("append").text(staging.path)
+        stage(lines.withColumn("file_path", inside), staged, order)
     except Exception:
         staging.remove()
         raise
-    staged = PlainLocation(spark, staging.path)
     (staged / _STAGED).write_text("")
-    files, folder = dict(_staged_files(staged)), PlainLocation(spark, root)
+
+    def move(entry: tuple[str, PlainLocation]) -> str:
+        name, file = entry
+        file.replace(folder / name)
+        return name
+
     with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-        list(pool.map(lambda name: files[name].replace(folder / name), files))
+        each = map if staged.mounted else pool.map
+        written = set(each(move, _staged_files(staged)))
     staging.remove()
-    return set(files)
+    return written
 
 
 def restore_missing(spark: SparkSession, root: str) -> None:
@@ -127,13 +143,75 @@ def _scan(
     literally = {"__globPaths__": False, "recursiveFileLookup": True}
     given = {name: value for name, value in options.items() if value is not None}
     paths = [prefix + name for name in folders]
-    scan = spark.read.load(paths, **given, **literally, **PLAIN_FILE_OPTIONS)
+    scan = _for_small_files(spark).read.load(paths, **given, **literally, **PLAIN_FILE_OPTIONS)
     file_path = F.substr(source_file(), F.lit(len(prefix) + 1)).alias("file_path")
-    return scan.select(file_path, "_metadata.file_size", *content)
+    view = f"files_{uuid4().hex}"
+    scan.select(file_path, "_metadata.file_size", *content).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _for_small_files(spark: SparkSession) -> SparkSession:
+    """A copy of the session, tuned for many small files. Its scans keep that tuning anywhere."""
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    tuning = {"spark.sql.files.openCostInBytes": _OPEN_COST_BYTES}
+    for name, value in (changed | tuning).items():
+        session.conf.set(name, value)
+    return session
+
+
+def _stage_in_partitions(lines: DataFrame, staged: PlainLocation, order: Sequence[str]) -> None:
+    """Spark's writer reaches any file system, but can tell files apart only by a folder each."""
+    folder = F.regexp_extract(F.concat(F.lit("/"), "file_path"), "(?s).*/", 0)
+    steps = {"in": folder, "as": F.substring_index("file_path", "/", -1)}
+    by_file = lines.withColumns(steps).repartition(task_count(lines.sparkSession), *steps)
+    writer = by_file.sortWithinPartitions(*steps, *order).select(*steps, "line").write
+    writer.option("maxRecordsPerFile", 0).partitionBy(*steps).mode("append").text(staged.path)
+
+
+def _stage_by_name(lines: DataFrame, staged: PlainLocation, order: Sequence[str]) -> None:
+    """On a mounted disk, tasks write Arrow's buffers straight to the files.
+
+    Without its native library, Hadoop would start a process there for every file and folder.
+    """
+    folder = staged.mounted
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each attempt has a draft of its own, so a repeated task never leaves half a file.
+        draft = f"{folder}/draft-{uuid4().hex}"
+        for name, pieces in groupby(_pieces(batches), itemgetter(0)):
+            with open(draft, "wb") as file:
+                file.writelines(piece for _, piece in pieces)
+            target = os.path.join(folder, _NAMED, name)
+            os.makedirs(os.path.dirname(target), exist_ok=True)
+            os.replace(draft, target)
+        return iter(())
+
+    line = F.concat_ws("", "line", F.lit("\n")).cast("binary").alias("line")
+    by_file = lines.repartition("file_path").sortWithinPartitions("file_path", *order)
+    by_file.select("file_path", line).mapInArrow(write, "file_path string").collect()
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """The path and the bytes of every run of one file's lines within a batch."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file_path"])
+        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+        texts = pc.binary_join(lines, pa.scalar(b"", batch["line"].type))
+        yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in texts))
 
 
 def _staged_files(staged: PlainLocation) -> Iterator[tuple[str, PlainLocation]]:
     """Each file that waits in a staging folder, after the path that it is to have."""
+    named = staged / _NAMED
+    if named.mounted and named.exists():
+        for folder, _, names in os.walk(named.mounted):
+            paths = (f"{folder}/{name}"[len(named.mounted) + 1 :] for name in names)
+            yield from ((path, named / path) for path in paths)
+        return
     for outer in staged.folder_names():
         for inner in (staged / outer).folder_names():
             path = "".join(unquote(step.partition("=")[2]) for step in (outer, inner))

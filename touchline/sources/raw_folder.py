@@ -79,7 +79,8 @@ def has_text(line: Column) -> Column:
 
 def parse_team_files(files: DataFrame) -> DataFrame:
     """One typed row per data line of the team files in a table of ``file_path`` and ``body``."""
-    return _typed(_lines_of_bodies(files)).select(*TEAM_FILE_ROW)
+    team_files = spread(files.where(is_team_file()), "file_path")
+    return _typed(_lines_of_bodies(team_files)).select(*TEAM_FILE_ROW)
 
 
 def inventory(files: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def _with_lines(files: DataFrame) -> DataFrame:
 
 
 def _lines_of_bodies(files: DataFrame) -> DataFrame:
-    team_files = _with_lines(spread(files.where(is_team_file()), "file_path"))
+    team_files = _with_lines(files)
     lines = team_files.select("file_path", "names", F.posexplode_outer("lines").alias("n", "line"))
     line_no = (F.col("n") + 1).cast("bigint").alias("line_no")
     return lines.where("line IS NOT NULL").select("file_path", "names", line_no, "line")
