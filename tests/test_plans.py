@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import EVERYTHING_HOT, settings
 from touchline.catalog import jobs
 from touchline.functions.dates import season_of
-from touchline.operators.skew import MAX_GROUP_ROWS_SETTING, matching
+from touchline.operators.skew import MAX_GROUP_ROWS_SETTING, matching, per_group
 from touchline.plans.features.linking import with_match_id
 from touchline.plans.features.table import read_features
 from touchline.plans.rosters.matches import with_match_date
@@ -93,6 +93,19 @@ def test_a_hot_match_is_shared_out_when_dates_are_attached(spark, skewed):
     assert is_split_by_adaptive_execution(spark, lambda: with_match_date(rosters, rosters))
 
 
+@pytest.mark.parametrize("count", [30_000, 90_000])
+def test_a_task_takes_no_more_rows_of_ordinary_groups_as_the_table_grows(spark, monkeypatch, count):
+    def placed(rows, hot):
+        return rows.select(F.spark_partition_id().alias("task"), F.lit(hot).alias("hot"))
+
+    monkeypatch.setattr("touchline.operators.skew.TASK_ROWS", 2000)
+    rows = spark.range(count).selectExpr("if(id % 10 = 0, -1, id DIV 10) AS key")
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: 1000}):
+        sizes = values(per_group(rows, ["key"], placed).where("NOT hot").groupBy("task").count())
+    assert sum(size for _, size in sizes) == count * 9 // 10
+    assert max(size for _, size in sizes) < 3000
+
+
 def test_versions_are_reduced_before_the_shuffle_and_unused_columns_are_not_read(spark, data):
     plan = plan_of(spark, lambda: jobs()["swap_perspective"](spark, data))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

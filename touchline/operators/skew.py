@@ -27,6 +27,9 @@ _BLOCK_ROWS = 1024
 # A group at the limit is expected to show this many rows when sizes are estimated.
 _PROBED_ROWS = 200
 
+# The rows of ordinary groups that one task aggregates and sorts.
+TASK_ROWS = 250_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -118,15 +121,22 @@ def in_hot_group(df: DataFrame, by: Sequence[str]) -> Column | None:
     It names at most one group per shuffle partition. Any group beyond that many is smaller than
     an average partition, which every task has to manage anyway.
     """
+    return _probe(df, by)[0]
+
+
+def _probe(df: DataFrame, by: Sequence[str]) -> tuple[Column | None, int]:
+    """``in_hot_group``, and about how many rows all other groups have: 0 in a small table."""
     if is_small(df):
-        return None
+        return None, 0
     limit = max_group_rows(df.sparkSession)
     probed = min(limit, _PROBED_ROWS)
     group = F.xxhash64(*by)
-    sizes = df.sample(probed / limit, seed=0).groupBy(group.alias("group")).count()
-    largest = sizes.where(F.col("count") > probed).orderBy(F.desc("count"))
-    hot = [row.group for row in largest.take(shuffle_partitions(df.sparkSession))]
-    return group.isin(hot) if hot else None
+    sizes = df.sample(probed / limit, seed=0).select(group.alias("group")).rollup("group").count()
+    largest = sizes.where(F.col("count") > probed).orderBy(F.desc("count"), "group")
+    hot = dict(largest.take(shuffle_partitions(df.sparkSession) + 1))
+    # A hash is never null, so that key holds the rollup's total.
+    others = hot.pop(None, 0) - sum(hot.values())
+    return group.isin(list(hot)) if hot else None, others * limit // probed
 
 
 def per_group(
@@ -140,11 +150,16 @@ def per_group(
     Ordinary groups arrive partitioned by ``by``, so all the step's aggregations and windows on
     those keys share one shuffle. Hot groups arrive as they lie, and must be kept spread out.
     ``sized_by`` is a table with the same keys whose groups are cheaper to measure and no smaller.
+
+    A large table gets a task per ``TASK_ROWS`` rows. Adaptive execution would go by compressed
+    bytes, of which a step's hash tables and sorts take many times as much in memory.
     """
-    is_hot = in_hot_group(df if sized_by is None else sized_by, by)
+    is_hot, rows = _probe(df if sized_by is None else sized_by, by)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = [max(cores, rows // TASK_ROWS)] if rows > TASK_ROWS else []
     if is_hot is None:
-        return step(df.repartition(*by), False)
-    ordinary = step(df.where(~is_hot).repartition(*by), False)
+        return step(df.repartition(*tasks, *by), False)
+    ordinary = step(df.where(~is_hot).repartition(*tasks, *by), False)
     return ordinary.unionByName(step(df.where(is_hot), True))
 
 

@@ -17,7 +17,7 @@ from touchline.operators.running import (
     running,
     with_running,
 )
-from touchline.operators.skew import join_lookup, per_group
+from touchline.operators.skew import join_lookup, per_group, task_count
 from touchline.plans.features.history import FORM_LENGTH, TEAM_SEASON
 from touchline.plans.rosters.matches import with_match_date
 from touchline.sources.scratch import materialize
@@ -101,6 +101,9 @@ def player_history(rosters: DataFrame, form_length: int = FORM_LENGTH) -> DataFr
     }
 
     def history(rows: DataFrame, hot: bool) -> DataFrame:
+        if hot:
+            # Left to adaptive execution, these well compressed rows would fill a few large tasks.
+            rows = rows.repartition(task_count(rows.sparkSession), "roster_id")
         matches = _summed_per_match(rows.distinct(), player, measures)
         return running(matches, player, _MATCH_ORDER, figures, hot)
 
