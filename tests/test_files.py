@@ -280,6 +280,23 @@ def test_any_text_survives_a_csv_table(spark, tmp_path):
     assert values(saved) == rows
 
 
+def test_what_one_task_writes_as_csv_is_read_back_by_several(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("touchline.sources.tables.CSV_FILE_CELLS", 200)
+    rows = [(number, f'two\n"lines" {number}') for number in range(1000)]
+    written = spark.createDataFrame(rows, "id bigint, text string").coalesce(1)
+    with settings(spark, SMALL_SPLITS):
+        saved = save_csv(written, tmp_path / "texts")
+        assert values(saved.groupBy(F.spark_partition_id()).count(), "count") == [(100,)] * 10
+        assert values(saved) == rows
+
+
+def test_a_team_keeps_one_file_however_many_cells_it_has(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("touchline.sources.tables.CSV_FILE_CELLS", 50)
+    folder = write_tables(tmp_path, team_matches=[load(n, 1, week(n)) for n in range(9)])
+    assert export_team_files(spark, folder, tmp_path).count() == 9
+    assert len(data_files(tmp_path, "csv")) == 1
+
+
 def test_times_survive_a_csv_table_in_any_time_zone(spark, tmp_path):
     skipped_hour = datetime(2022, 3, 27, 2, 30)
     times = [(skipped_hour.replace(microsecond=fraction),) for fraction in (0, 1, 500_000)]

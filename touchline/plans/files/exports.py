@@ -22,7 +22,8 @@ def save_file_per_group(
     A file has one writer, so each group streams through one task, which sorts on disk if need be.
     """
     tasks = [rows.sparkSession.sparkContext.defaultParallelism] if is_small(rows) else []
-    return save_csv(rows.repartition(*tasks, *by).sortWithinPartitions(*by, *order), path, by)
+    in_order = rows.repartition(*tasks, *by).sortWithinPartitions(*by, *order)
+    return save_csv(in_order, path, by, maxRecordsPerFile="0")
 
 
 def export_team_files(

@@ -25,6 +25,9 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
+# Some tens of megabytes. A file whose cells may hold line breaks is read by a single task.
+CSV_FILE_CELLS = 5_000_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps one of its tables, as a Parquet file or a folder of them."""
@@ -47,7 +50,11 @@ def save_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
-    """Overwrite a CSV table. Nulls, empty text and non-finite numbers all become empty cells."""
+    """Overwrite a CSV table. Nulls, empty text and non-finite numbers all become empty cells.
+
+    A file holds at most ``CSV_FILE_CELLS`` cells, unless ``maxRecordsPerFile`` says otherwise.
+    """
+    options = {"maxRecordsPerFile": str(CSV_FILE_CELLS // len(df.columns)), **options}
     # Unlike the writer's format, a cast shows a fraction of a second only where there is one.
     times = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
     cells = only_finite(df).withColumns({name: column(name).cast("string") for name in times})
@@ -81,9 +88,11 @@ def read_csv_by_header(
     return conform(reader.csv(files.path), schema, sources)
 
 
-def save_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def save_csv(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
     """Overwrite a CSV table and return what reading it back gives."""
-    write_csv(df, path, partition_by)
+    write_csv(df, path, partition_by, **options)
     return read_csv(df.sparkSession, path, dict(df.dtypes))
 
 
