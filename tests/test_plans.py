@@ -13,6 +13,7 @@ from touchline.functions.dates import season_of
 from touchline.operators.skew import MAX_GROUP_ROWS_SETTING, matching, per_group
 from touchline.plans.features.linking import with_match_id
 from touchline.plans.features.table import read_features
+from touchline.plans.quality.validation import with_broken_roster_rules
 from touchline.plans.rosters.matches import with_match_date
 from touchline.sources.match_pages import page_rosters, roster_pages
 from touchline.sources.scratch import materialize
@@ -59,6 +60,12 @@ def test_team_rows_are_read_once_and_shuffled_twice_for_the_processed_table(spar
     assert "ReadSchema: struct<match_id:bigint,team_id:bigint,date_text:string>" in roster_side
 
 
+def test_rosters_are_read_once_and_shuffled_once_for_all_their_rules(spark, odd_data):
+    plan = plan_of(spark, lambda: with_broken_roster_rules(read_table(spark, odd_data, "rosters")))
+    assert plan.count("FileScan") == 1
+    assert shuffle_keys(plan) == [["match_id"]]
+
+
 def test_a_choice_of_seasons_reaches_the_scan(spark, data):
     plan = plan_of(spark, lambda: read_features(spark, data, seasons=[2021]))
     assert "GreaterThanOrEqual(kickoff,2021-08-01T00:00)" in plan

@@ -1,12 +1,12 @@
 """Rules that every stored team row and roster row should meet."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import as_match_day
 from touchline.functions.numbers import finite
 from touchline.operators.frames import latest
-from touchline.operators.skew import join_lookup, reusable
+from touchline.operators.skew import join_lookup, per_group, reusable
 from touchline.schemas import MATCH_KEY
 from touchline.sources.scratch import output_folder
 from touchline.sources.tables import read_table, save_parquet
@@ -65,17 +65,26 @@ def roster_rules() -> dict[str, Column]:
         "bad_date": as_match_day("date_text").isNull(),
         "bad_cards": unless(F.col("yellow_card").isin(0, 1, 2) & F.col("red_card").isin(0, 1)),
         "bad_count": unless(F.forall(F.array(*_COUNTS), lambda count: count >= 0)),
-        "bad_link": F.col("n_unanswered") > 0,
+        "bad_link": F.col("is_unanswered"),
     }
 
 
 def with_broken_roster_rules(rosters: DataFrame) -> DataFrame:
-    """Every roster row once, with ``broken_rules``."""
-    rows = reusable(latest(rosters, ["roster_id"], ["match_id"]), "roster-rows")
-    player = ["match_id", "player_id"]
-    appearances = rows.groupBy(*player).agg(F.count("player_id").alias("n_appearances"))
+    """Every roster row once, with ``broken_rules``.
+
+    No rule looks beyond a row's own match, so one shuffle by match serves them all.
+    """
+
+    def checked(rows: DataFrame, hot: bool) -> DataFrame:
+        compared = _compared_by_joins(rows) if hot else _compared_in_place(rows)
+        return compared.select(*rosters.columns, _broken(roster_rules()))
+
+    return per_group(rosters, ["match_id"], checked)
+
+
+def _substitutions() -> Column:
+    """Those that a row states. Both the row that ``leaves`` and the one that ``enters`` must."""
 
-    # A substitution is stated by the row that leaves and by the row that comes on.
     def statement(link: str, leaves: str, enters: str) -> Column:
         pair = F.struct(F.col(leaves).alias("leaves"), F.col(enters).alias("enters"))
         return F.when(F.col(link) != 0, pair)
@@ -84,17 +93,35 @@ def with_broken_roster_rules(rosters: DataFrame) -> DataFrame:
         statement("roster_in", "roster_id", "roster_in"),
         statement("roster_out", "roster_out", "roster_id"),
     )
+    return F.array_compact(both)
+
+
+def _compared_in_place(rosters: DataFrame) -> DataFrame:
+    """Each row once, with ``n_appearances`` and ``is_unanswered``, where matches lie together."""
+    pair = Window.partitionBy("match_id", "leaves", "enters")
+    is_alone = F.min("roster_id").over(pair) == F.max("roster_id").over(pair)
+    stated = rosters.select("*", F.inline_outer(_substitutions()))
+    judged = stated.withColumn("is_unanswered", F.isnotnull("leaves") & is_alone)
+    rows = latest(judged, ["match_id", "roster_id"], ["is_unanswered"])
+    player = Window.partitionBy("match_id", "player_id")
+    return rows.withColumn("n_appearances", F.count("player_id").over(player))
+
+
+def _compared_by_joins(rosters: DataFrame) -> DataFrame:
+    """The same for matches with more rows than one task should take."""
+    rows = reusable(latest(rosters, ["roster_id"], ["match_id"]), "roster-rows")
+    player = ["match_id", "player_id"]
+    appearances = rows.groupBy(*player).agg(F.count("player_id").alias("n_appearances"))
     unanswered = (
-        rows.select("match_id", "roster_id", F.inline(F.array_compact(both)))
+        rows.select("match_id", "roster_id", F.inline(_substitutions()))
         .groupBy("match_id", "leaves", "enters")
         .agg(F.min("roster_id").alias("roster_id"), F.max("roster_id").alias("other_id"))
         .where("roster_id = other_id")
-        .groupBy("roster_id")
-        .agg(F.count("*").alias("n_unanswered"))
+        .select("roster_id", F.lit(True).alias("is_unanswered"))
+        .distinct()
     )
-    checked = join_lookup(rows, appearances.where("n_appearances > 1"), player, "left")
-    checked = join_lookup(checked, unanswered, ["roster_id"], "left")
-    return checked.select(*rosters.columns, _broken(roster_rules()))
+    counted = join_lookup(rows, appearances.where("n_appearances > 1"), player, "left")
+    return join_lookup(counted, unanswered, ["roster_id"], "left")
 
 
 def _broken(conditions: dict[str, Column]) -> Column:
