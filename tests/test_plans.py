@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import EVERYTHING_HOT, settings
+from tests.support import EVERYTHING_HOT, settings, values
 from touchline.catalog import jobs
 from touchline.functions.dates import season_of
 from touchline.operators.skew import MAX_GROUP_ROWS_SETTING, matching, per_group
