@@ -16,8 +16,9 @@ from tests.made_up import (
     write_files,
     write_tables,
 )
-from tests.support import Stopped, data_files, file_texts, settings, table, values
+from tests.support import Stopped, data_files, file_texts, jvm_calls, settings, table, values
 from touchline.plans.files.imports import export_raw_folder, process_folder
+from touchline.plans.files.wide_snapshots import snapshot_files
 from touchline.plans.refresh.folder import refresh_folder, refresh_raw_folder, update_raw_folder
 from touchline.plans.refresh.team_files import doubtful_lines_path, import_folder
 from touchline.sources.filesystem import PlainLocation
@@ -114,6 +115,16 @@ def test_a_file_of_many_splits_keeps_its_bytes_and_its_index_runs_on(spark, tmp_
     assert text.startswith(body) and text.splitlines() == [*lines, f"1000,{week(1)}"]
 
 
+def test_more_leagues_take_no_more_calls_to_the_jvm_to_find_their_snapshots(spark, tmp_path):
+    def find() -> None:
+        assert values(snapshot_files(spark, str(tmp_path)), "season") == [(2019,), (2020,)]
+
+    write_files(tmp_path, FILES)
+    few = jvm_calls(find)
+    write_files(tmp_path, {f"League {number}/1-A.csv": ",date\n" for number in range(300)})
+    assert jvm_calls(find) < few + 100
+
+
 def test_failed_and_broken_pages_change_no_file(spark, tmp_path):
     def spoiled(pages: list[dict]) -> list[dict]:
         broken = (page | {"html": page["html"].replace("');", "}');")} for page in pages)

@@ -11,7 +11,7 @@ from touchline.operators.frames import stack, within
 from touchline.operators.skew import join_lookup
 from touchline.plans.refresh.players import REFRESHABLE_SEASONS
 from touchline.sources import named_files
-from touchline.sources.filesystem import Location
+from touchline.sources.filesystem import PlainLocation
 from touchline.sources.league_pages import flat_records, newest_pages, player_pages, with_address
 from touchline.sources.scratch import materialize, output_folder
 from touchline.sources.tables import read_table
@@ -22,7 +22,8 @@ _SNAPSHOT_FILE = r"^([^/]+)/PLAYERS/(\d+)\.csv\z"
 def snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     """``file_path``, ``league``, ``season`` and ``body`` of the snapshots under a folder."""
     folders = (f"{league}/PLAYERS" for league in named_files.folder_names(spark, root))
-    present = [folder for folder in folders if Location(spark, f"{root}/{folder}").exists()]
+    top = PlainLocation(spark, root)
+    present = [folder for folder in folders if (top / folder).exists()]
     league, season = (F.regexp_extract("file_path", _SNAPSHOT_FILE, part) for part in (1, 2))
     files = named_files.whole_files(spark, root, present, "*.csv")
     addressed = files.withColumns({"league": league, "season": season.try_cast("int")})

@@ -92,7 +92,7 @@ class PlainLocation(Location):
     and any later change by hand. These files get none.
 
     ``mounted`` is the operating system's path for a location on a local or network disk, else
-    ``None``. Through it a file is moved without any call to the JVM.
+    ``None``. Through it files are found and moved without a call to the JVM for each.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -115,6 +115,15 @@ class PlainLocation(Location):
         vars(inner).pop("_path", None)
         return inner
 
+    def exists(self) -> bool:
+        return os.path.exists(self.mounted) if self.mounted else super().exists()
+
+    def folder_names(self) -> list[str]:
+        if not (self.mounted and os.path.isdir(self.mounted)):
+            return super().folder_names()
+        with os.scandir(self.mounted) as entries:
+            return sorted(entry.name for entry in entries if entry.is_dir())
+
     def replace(self, target: "PlainLocation") -> None:
         """Make this file the new content of another, which need not exist."""
         if self.mounted:

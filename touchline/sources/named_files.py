@@ -155,9 +155,13 @@ def _scan(
 
 def _for_small_files(spark: SparkSession) -> SparkSession:
     """A copy of the session, tuned for many small files. Its scans keep that tuning anywhere."""
-    session = spark.newSession()
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
     changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    tuning = {"spark.sql.files.openCostInBytes": _OPEN_COST_BYTES}
+    tuning = {
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        # Otherwise every folder is listed by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 4 * cores,
+    }
     for name, value in (changed | tuning).items():
         session.conf.set(name, value)
     return session
