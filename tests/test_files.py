@@ -179,6 +179,15 @@ def test_team_files_of_ordinary_size_are_scanned_once(spark, tmp_path, capsys):
     assert values(rows, "team", "line_index", "pts") == [("A", 0, 3)]
 
 
+def test_a_files_path_and_header_are_searched_once_and_not_for_every_line(spark, tmp_path, capsys):
+    root = write_files(tmp_path, {"L/1-A.csv": ",pts,coach,xG,PTS\n0,3,B,0.5,1\n1,0\n"})
+    rows = raw_folder.read_team_folder(spark, root)
+    rows.explain()
+    per_line, _, per_file = capsys.readouterr().out.partition("Generate")
+    assert "array_position" in per_file and not re.search(r"array_position|_extract\(", per_line)
+    assert values(rows, "team", "pts", "xg", "xga") == [("A", 0, None, None), ("A", 3, 0.5, None)]
+
+
 @pytest.mark.parametrize("folder", ["data", "odd_data"])
 def test_team_files_give_the_same_rows_whole_and_in_splits(spark, tmp_path, request, folder):
     data_dir = request.getfixturevalue(folder)

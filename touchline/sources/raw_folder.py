@@ -7,12 +7,12 @@ position, so they are read as lines, whose cells are then named from each file's
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import aliased, column_name, value_named
+from touchline.functions.columns import aliased, column_name
 from touchline.functions.csv_text import csv_cells
 from touchline.functions.dates import as_kickoff
 from touchline.operators.frames import conform, empty_table, stack
 from touchline.operators.running import RowsBefore, Total
-from touchline.operators.skew import join_lookup, spread
+from touchline.operators.skew import join_lookup, spread, task_count
 from touchline.schemas import ROSTERS, TEAM_ROW
 from touchline.sources import named_files
 from touchline.sources.filesystem import Location
@@ -50,6 +50,11 @@ MAX_WHOLE_BYTES = 1 << 20
 
 _TEAM_FILE = r"^([^/]+)/(\d+)-([^/]+)\.csv\z"
 
+# The cells that are read, and what ``_with_layout`` finds out once for all lines of a file.
+_CELL_NAMES = ["line_index", *DECLARED_NAMES]
+_IDENTITY = ["file_path", "league", "team_id", "team"]
+_LAYOUT = [*_IDENTITY, "places"]
+
 
 def is_team_file() -> Column:
     return F.col("file_path").rlike(_TEAM_FILE)
@@ -152,11 +157,17 @@ def _with_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Add what the path says, and the ``places`` of the cells among the header ``names``, or -1."""
+    places = F.array(*(F.array_position("names", name) - 1 for name in _CELL_NAMES))
+    return files.withColumns(file_identity() | {"places": places.cast("array<int>")})
+
+
 def _lines_of_bodies(files: DataFrame) -> DataFrame:
-    team_files = _with_lines(files)
-    lines = team_files.select("file_path", "names", F.posexplode_outer("lines").alias("n", "line"))
+    team_files = _with_layout(_with_lines(files))
+    lines = team_files.select(*_LAYOUT, F.posexplode_outer("lines").alias("n", "line"))
     line_no = (F.col("n") + 1).cast("bigint").alias("line_no")
-    return lines.where("line IS NOT NULL").select("file_path", "names", line_no, "line")
+    return lines.where("line IS NOT NULL").select(*_LAYOUT, line_no, "line")
 
 
 def _lines_of_splits(lines: DataFrame) -> DataFrame:
@@ -175,22 +186,19 @@ def _lines_of_splits(lines: DataFrame) -> DataFrame:
         F.first("opening").over(in_file).alias("header"),
         Total("n_lines").over(in_file).alias("earlier"),
     )
-    named = join_lookup(lines, splits.withColumn("names", header_names(F.col("header"))), split)
+    layouts = _with_layout(splits.withColumn("names", header_names(F.col("header"))))
+    named = join_lookup(lines, layouts, split)
     data = named.where(has_text(F.col("line")) & ~F.col("place").eqNullSafe(F.col("header_place")))
+    data = data.repartition(task_count(lines.sparkSession), *split)
     line_no = F.col("earlier") + RowsBefore().over(Window.partitionBy(*split).orderBy("place")) + 1
-    return data.select(
-        "file_path", "names", line_no.alias("line_no"), F.make_valid_utf8("line").alias("line")
-    )
+    return data.select(*_LAYOUT, line_no.alias("line_no"), F.make_valid_utf8("line").alias("line"))
 
 
 def _typed(lines: DataFrame) -> DataFrame:
-    """The one parser, from a ``line`` and its file's header ``names``."""
-    written = {
-        name: value_named(F.col("names"), F.col("cells"), name)
-        for name in ["line_index", *DECLARED_NAMES]
-    }
+    """The one parser, from a ``line`` and its file's ``_LAYOUT``."""
+    written = {name: F.get("cells", F.get("places", n)) for n, name in enumerate(_CELL_NAMES)}
     texts = lines.withColumn("cells", csv_cells("line")).select(
-        "file_path", "line_no", "line", *aliased(file_identity() | written)
+        *_IDENTITY, "line_no", "line", *aliased(written)
     )
     checked = sorted(DECLARED_NAMES)
     added = {"kickoff": as_kickoff("date"), "is_filled": F.array(*map(F.isnotnull, checked))}
