@@ -31,6 +31,7 @@ from touchline.plans.files.exports import export_chronological, export_team_file
 from touchline.plans.files.imports import (
     export_raw_folder,
     process_folder,
+    process_raw_folder,
     read_team_files,
     team_file_inventory,
 )
@@ -71,6 +72,18 @@ def test_a_folder_with_the_sources_own_column_names_is_processed(spark, tmp_path
     ]
 
 
+def test_more_archived_files_are_processed_without_calls_to_the_jvm_for_each(spark, tmp_path):
+    def process(teams: int) -> None:
+        body = f",date,pts\n0,{week(0)},3\n1,{week(1)},0\n"
+        files = [{"file_path": f"L/{team}-A.csv", "body": body} for team in range(teams)]
+        folder = write_tables(tmp_path / str(teams), team_files=files, rosters=[])
+        points = process_raw_folder(spark, folder).groupBy("season_points").count()
+        assert values(points) == [(0, teams), (3, teams)]
+
+    few = jvm_calls(lambda: process(2))
+    assert jvm_calls(lambda: process(400)) < few + 400
+
+
 def test_no_name_of_a_league_or_a_team_costs_a_line(spark, tmp_path):
     paths = [
         "A/1-x.csv", "_B/2-y.csv", ".C/3-z.csv", "A/4-FC: y.csv", "_a=b/5-w.csv", "D: 1/6-*.csv"
