@@ -20,7 +20,7 @@ from tests.support import Stopped, data_files, file_texts, jvm_calls, settings,
 from touchline.plans.files.imports import export_raw_folder, process_folder
 from touchline.plans.files.wide_snapshots import snapshot_files
 from touchline.plans.refresh.folder import refresh_folder, refresh_raw_folder, update_raw_folder
-from touchline.plans.refresh.team_files import doubtful_lines_path, import_folder
+from touchline.plans.refresh.team_files import doubtful_lines_path, import_folder, import_team_files
 from touchline.sources.filesystem import PlainLocation
 from touchline.sources.raw_folder import TEAM_FILE_HEADER, read_rosters
 from touchline.sources.tables import read_table
@@ -207,3 +207,15 @@ def test_an_import_accounts_for_every_line_and_a_rerun_adds_nothing(spark, tmp_p
     written = data_files(f"{store}/team_matches.parquet")
     assert import_folder(spark, root, store).where("outcome = 'imported'").isEmpty()
     assert data_files(f"{store}/team_matches.parquet") == written
+
+
+def test_more_archived_files_are_imported_without_calls_to_the_jvm_for_each(spark, tmp_path):
+    def imported(teams: int) -> None:
+        body = f",date,pts\n0,{week(0)},3\n1,postponed,0\n"
+        files = [{"file_path": f"L/{team}-A.csv", "body": body} for team in range(teams)]
+        folder = write_tables(tmp_path / str(teams), team_files=files, team_matches=[])
+        outcomes = import_team_files(spark, folder).groupBy("outcome").count()
+        assert values(outcomes) == [("imported", teams), ("no_kickoff", teams)]
+
+    few = jvm_calls(lambda: imported(2))
+    assert jvm_calls(lambda: imported(400)) < few + 400
