@@ -5,8 +5,11 @@ import re
 from datetime import datetime
 from pathlib import Path
 from statistics import median_low
+from unittest.mock import patch
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
@@ -34,15 +37,18 @@ from touchline.plans.files.imports import (
     process_raw_folder,
     read_team_files,
     team_file_inventory,
+    write_raw_folder,
 )
 from touchline.plans.files.wide_snapshots import read_wide_snapshot, save_wide_player_snapshots
 from touchline.plans.pages.fetching import classify_fetches
 from touchline.plans.quality.validation import validate_team_matches
 from touchline.plans.refresh.folder import refresh_raw_folder
 from touchline.plans.results.cleaning import with_calendar
+from touchline.plans.rosters.matches import SIGHTING
 from touchline.sources import named_files, raw_folder
+from touchline.sources.filesystem import PlainLocation
 from touchline.sources.processed_file import legacy_names, read_processed_file
-from touchline.sources.tables import save_csv
+from touchline.sources.tables import read_table, save_csv, write_csv
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000"}
 
@@ -84,6 +90,62 @@ def test_more_archived_files_are_processed_without_calls_to_the_jvm_for_each(spa
     assert jvm_calls(lambda: process(400)) < few + 400
 
 
+def test_stored_rosters_become_the_same_csv_without_a_writer_of_rows(spark, tmp_path, monkeypatch):
+    def cells(folder: Path) -> list[list[tuple]]:
+        files = [csv_rows(folder / name) for name in data_files(folder, "csv")]
+        assert max(map(len, files)) <= 4
+        return sorted(list(row.items()) for rows in files for row in rows)
+
+    players = [None, "", " a ", '"', "a,b", "a\nb", "a\r\nb", "\r", '\\"', "#", "null", "é😀"]
+    measures = [None, 0.0, -0.0, -3.0, 0.1 + 0.2, float("nan"), float("-inf")]
+    rosters = [
+        {"roster_id": 2**62 + n, "match_id": -n, "player": players[n % 12], "xg": measures[n % 7]}
+        for n in range(40)
+    ]
+    folder = write_tables(tmp_path / "a b+é%41", team_matches=[], rosters=2 * rosters)
+    stored = Path(folder, "rosters.parquet")
+    pq.write_table(pq.read_table(stored), stored, row_group_size=7)
+    monkeypatch.setattr("touchline.sources.tables.CSV_FILE_CELLS", 100)
+    write_csv(read_table(spark, folder, "rosters"), tmp_path / "by_row")
+
+    by_row = DataFrameWriter.csv
+    with patch.object(DataFrameWriter, "csv", autospec=True, side_effect=by_row) as write:
+        for _ in range(2):
+            write_raw_folder(spark, folder, f"{tmp_path}/raw")
+    assert all(call.args[0]._df.isEmpty() for call in write.call_args_list)
+    assert cells(tmp_path / "raw" / raw_folder.ROSTER_FILE) == cells(tmp_path / "by_row")
+    assert raw_folder.read_rosters(spark, f"{tmp_path}/raw").count() == 80
+
+
+def test_rosters_stored_with_other_columns_are_written_as_declared(spark, tmp_path):
+    folder = write_tables(tmp_path, team_matches=[])
+    pq.write_table(pa.table({"MATCH_ID": [81], "coach": ["B"]}), tmp_path / "rosters.parquet")
+    write_raw_folder(spark, folder, f"{tmp_path}/raw")
+    rows = raw_folder.read_rosters(spark, f"{tmp_path}/raw")
+    assert values(rows, "match_id", "player") == [(81, None)]
+
+
+def test_what_all_players_of_a_side_repeat_is_converted_once(spark, tmp_path, capsys):
+    body = "id,date,matchId\n" + "".join(f"{n},Aug 15 2020,8{n % 2}.0\n" for n in range(20))
+    root = write_files(tmp_path, {raw_folder.ROSTER_FILE: body + "20,,n/a\n"})
+    rows = raw_folder.read_rosters(spark, root, reduced_to=SIGHTING)
+    rows.explain("formatted")
+    per_player, _, per_side = capsys.readouterr().out.rpartition("Exchange")
+    assert "RLIKE" in per_side and "RLIKE" not in per_player
+    assert values(rows) == values(raw_folder.read_rosters(spark, root).select(*SIGHTING).distinct())
+    assert values(rows, "match_id") == [(None,), (80,), (81,)]
+
+
+def test_a_new_folder_of_named_files_is_moved_in_one_step(spark, tmp_path):
+    root = write_files(tmp_path, {"0/0": "earlier\n", "0/kept": "kept\n"})
+    lines = spark.range(100).selectExpr("least(id, 1) || '/' || id AS file_path", "'a' AS line")
+    move = PlainLocation.replace
+    with patch.object(PlainLocation, "replace", autospec=True, side_effect=move) as moves:
+        written = named_files.write_files(lines, root)
+    assert moves.call_count == 2 and len(written) == 100
+    assert file_texts(tmp_path) == dict.fromkeys(written, "a\n") | {"0/kept": "kept\n"}
+
+
 def test_no_name_of_a_league_or_a_team_costs_a_line(spark, tmp_path):
     paths = [
         "A/1-x.csv", "_B/2-y.csv", ".C/3-z.csv", "A/4-FC: y.csv", "_a=b/5-w.csv", "D: 1/6-*.csv"

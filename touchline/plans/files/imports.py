@@ -32,7 +32,7 @@ def process_folder(
     """
     origin = ["file_path", "line_index"]
     lines = within(raw_folder.read_team_folder(spark, raw_dir), league=leagues)
-    rosters = raw_folder.read_rosters(spark, raw_dir).select(*SIGHTING).distinct()
+    rosters = raw_folder.read_rosters(spark, raw_dir, reduced_to=SIGHTING)
     # Parsing text is the costly part, so large inputs are parsed only once.
     loads = reusable(lines, "team-lines").withColumn("row_id", F.struct(*origin))
     columns = [*origin, *FEATURES] if with_origin else FEATURES
@@ -41,7 +41,8 @@ def process_folder(
 
 
 def _add_rosters(spark: SparkSession, folder: str, raw_dir: str) -> None:
-    raw_writer.write_rosters(spread_blocks(read_table(spark, folder, "rosters")), raw_dir)
+    rosters = read_table(spark, folder, "rosters")
+    raw_writer.write_rosters(spread_blocks(rosters), raw_dir, stored_in=rosters.inputFiles())
 
 
 def write_raw_folder(spark: SparkSession, folder: str, raw_dir: str) -> None:

@@ -47,7 +47,7 @@ def update_raw_folder(
 
     write_snapshots(league_pages, raw_dir, refreshable)
 
-    mark = high_water_mark(raw_folder.read_rosters(spark, raw_dir), "match_id")
+    mark = high_water_mark(raw_folder.read_rosters(spark, raw_dir, ["match_id"]), "match_id")
     newer = newest_pages(roster_pages(with_match_id(match_pages).where(F.col("match_id") > mark)))
     players = materialize(roster_rows(spread(newer, "match_id")), "new-rosters")
     raw_writer.append_rosters(players, raw_dir, mark)
@@ -70,7 +70,7 @@ def refresh_folder(
 
     lines = raw_folder.read_team_lines(spark, raw_dir).where("kickoff IS NOT NULL")
     current = with_calendar(latest(lines, MATCH_KEY, raw_folder.LINE_ORDER))
-    sightings = raw_folder.read_rosters(spark, raw_dir).select(*SIGHTING).distinct()
+    sightings = raw_folder.read_rosters(spark, raw_dir, reduced_to=SIGHTING)
     linked = linking.with_match_id(current, match_sides(reusable(sightings, "sightings")))
     marked = linked.join(added, MATCH_KEY, "left").fillna({"origin": "stored"})
     return marked.select(*raw_folder.TEAM_FILE_ROW, "match_id", "origin")

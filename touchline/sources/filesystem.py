@@ -144,6 +144,15 @@ class PlainLocation(Location):
         files = getattr(gateway.jvm, "org.apache.hadoop.fs.FileUtil")
         files.rename(self._system, self._path, target._path, overwriting)
 
+    def move_into(self, target: "PlainLocation") -> None:
+        """Move this mounted folder's content into another. A folder new to it moves in one step."""
+        for name in os.listdir(self.mounted):
+            entry, place = self / name, target / name
+            if os.path.isdir(entry.mounted) and place.exists():
+                entry.move_into(place)
+            else:
+                entry.replace(place)
+
 
 class OwnFolder(Location):
     """A folder that this run has made at a path that was free. Nothing else can be removed."""

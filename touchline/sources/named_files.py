@@ -105,9 +105,12 @@ def write_files(lines: DataFrame, root: str, order: Sequence[str] = ()) -> set[s
         file.replace(folder / name)
         return name
 
-    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-        each = map if staged.mounted else pool.map
-        written = set(each(move, _staged_files(staged)))
+    if staged.mounted and (staged / _NAMED).exists():
+        written = set(_paths_under(staged / _NAMED))
+        (staged / _NAMED).move_into(folder)
+    else:
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            written = set(pool.map(move, _staged_files(staged)))
     staging.remove()
     return written
 
@@ -208,13 +211,16 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]
         yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in texts))
 
 
+def _paths_under(root: PlainLocation) -> Iterator[str]:
+    for folder, _, names in os.walk(root.mounted):
+        yield from (f"{folder}/{name}"[len(root.mounted) + 1 :] for name in names)
+
+
 def _staged_files(staged: PlainLocation) -> Iterator[tuple[str, PlainLocation]]:
     """Each file that waits in a staging folder, after the path that it is to have."""
     named = staged / _NAMED
     if named.mounted and named.exists():
-        for folder, _, names in os.walk(named.mounted):
-            paths = (f"{folder}/{name}"[len(named.mounted) + 1 :] for name in names)
-            yield from ((path, named / path) for path in paths)
+        yield from ((path, named / path) for path in _paths_under(named))
         return
     for outer in staged.folder_names():
         for inner in (staged / outer).folder_names():

@@ -4,6 +4,8 @@ Team files differ in which columns they have and in what order. Spark binds a CS
 position, so they are read as lines, whose cells are then named from each file's own header.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -136,15 +138,20 @@ def read_team_folder(
     return read_team_lines(spark, root, max_whole_bytes).select(*TEAM_FILE_ROW)
 
 
-def read_rosters(spark: SparkSession, root: str) -> DataFrame:
-    """The folder's rosters, if any, in their declared types, with columns found by header name."""
+def read_rosters(spark: SparkSession, root: str, reduced_to: Sequence[str] = ()) -> DataFrame:
+    """The folder's rosters, if any, in their declared types, with columns found by header name.
+
+    ``reduced_to`` names columns of which only the combinations that occur are wanted, each at
+    least once. All players of a side repeat its match and date, which are then converted once.
+    """
+    schema, reduced = {name: ROSTERS[name] for name in reduced_to or ROSTERS}, bool(reduced_to)
     first, later = (Location(spark, f"{root}/{name}") for name in (ROSTER_FILE, APPENDED_ROSTERS))
     tables = []
     if first.exists():
-        tables.append(read_csv_by_header(spark, first.path, ROSTERS, _ROSTER_FILE_SOURCES))
+        tables.append(read_csv_by_header(spark, first.path, schema, _ROSTER_FILE_SOURCES, reduced))
     if later.exists():
-        tables.append(read_csv(spark, later.path, ROSTERS))
-    return stack(*tables) if tables else empty_table(spark, ROSTERS)
+        tables.append(read_csv(spark, later.path, ROSTERS).select(*schema))
+    return stack(*tables) if tables else empty_table(spark, schema)
 
 
 def _with_lines(files: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Writing a raw data folder, and adding to one. See ``raw_folder`` for its layout."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from touchline.operators.skew import join_lookup
 from touchline.schemas import MATCH_FIGURES, ROSTERS
 from touchline.sources import named_files
 from touchline.sources.filesystem import PlainLocation, WorkFolder
+from touchline.sources.mounted_tables import add_csv_files, row_groups
 from touchline.sources.raw_folder import (
     APPENDED_ROSTERS,
     DECLARED_NAMES,
@@ -23,7 +26,7 @@ from touchline.sources.raw_folder import (
     is_team_file,
 )
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import write_csv
+from touchline.sources.tables import csv_file_rows, write_csv
 
 
 def write_team_folder(matches: DataFrame, root: str) -> None:
@@ -91,11 +94,29 @@ def append_to_team_files(matches: DataFrame, root: str) -> None:
     named_files.write_files(stack(earlier, added).select("file_path", *order, "line"), root, order)
 
 
-def write_rosters(rosters: DataFrame, root: str) -> None:
-    """Make these the folder's only rosters. Any that were appended before are set aside."""
-    write_csv(rosters, f"{root}/{ROSTER_FILE}")
-    if PlainLocation(rosters.sparkSession, f"{root}/{APPENDED_ROSTERS}").exists():
-        named_files.set_aside(rosters.sparkSession, root, [(APPENDED_ROSTERS, APPENDED_ROSTERS)])
+def write_rosters(rosters: DataFrame, root: str, stored_in: Sequence[str] = ()) -> None:
+    """Make these the folder's only rosters. Any that were appended before are set aside.
+
+    ``stored_in`` are the addresses of Parquet files that hold exactly these rows. Between mounted
+    disks, tasks then convert them column by column, which costs far less than row by row.
+    """
+    spark = rosters.sparkSession
+    table = PlainLocation(spark, f"{root}/{ROSTER_FILE}")
+    groups = row_groups(spark, stored_in, ROSTERS) if table.mounted else None
+    if groups is not None:
+        staging = WorkFolder(spark, root, named_files.STAGING)
+        staged = PlainLocation(spark, staging.path)
+        try:
+            add_csv_files(groups, rosters.columns, staged, csv_file_rows(rosters))
+            # The earlier rosters give way only once the new ones are written in full.
+            write_csv(rosters.limit(0), table.path)
+            staged.move_into(table)
+        finally:
+            staging.remove()
+    else:
+        write_csv(rosters, table.path)
+    if PlainLocation(spark, f"{root}/{APPENDED_ROSTERS}").exists():
+        named_files.set_aside(spark, root, [(APPENDED_ROSTERS, APPENDED_ROSTERS)])
 
 
 def append_rosters(rosters: DataFrame, root: str, mark: int) -> None:

@@ -49,12 +49,16 @@ def save_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(str(path))
 
 
+def csv_file_rows(df: DataFrame) -> int:
+    return CSV_FILE_CELLS // len(df.columns)
+
+
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
     """Overwrite a CSV table. Nulls, empty text and non-finite numbers all become empty cells.
 
     A file holds at most ``CSV_FILE_CELLS`` cells, unless ``maxRecordsPerFile`` says otherwise.
     """
-    options = {"maxRecordsPerFile": str(CSV_FILE_CELLS // len(df.columns)), **options}
+    options = {"maxRecordsPerFile": str(csv_file_rows(df)), **options}
     # Unlike the writer's format, a cast shows a fraction of a second only where there is one.
     times = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
     cells = only_finite(df).withColumns({name: column(name).cast("string") for name in times})
@@ -71,12 +75,18 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 
 def read_csv_by_header(
-    spark: SparkSession, path: str, schema: Schema, sources: Mapping[str, str]
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    sources: Mapping[str, str],
+    skip_repeats: bool = False,
 ) -> DataFrame:
     """A CSV table from any tool, whose columns are found by name and then made to ``conform``.
 
     Spark cannot split a file whose cells may hold line breaks. Large files are therefore checked
     for such cells, and read in splits if they have none.
+
+    With ``skip_repeats``, rows whose declared cells are spelled alike are converted once, as one.
     """
     files = Location(spark, path)
     count = files.file_count()
@@ -85,7 +95,11 @@ def read_csv_by_header(
     in_splits = are_large and spark.read.text(files.path).where(leaves_quote_open).isEmpty()
     # Several files must all have the same header. Spark's check of that fails on an unnamed column.
     reader = spark.read.options(**CSV_DIALECT, multiLine=not in_splits, enforceSchema=count == 1)
-    return conform(reader.csv(files.path), schema, sources)
+    texts = reader.csv(files.path)
+    if skip_repeats:
+        wanted = {*schema, *map(sources.get, schema)}
+        texts = texts.select([column(name) for name in texts.columns if name in wanted]).distinct()
+    return conform(texts, schema, sources)
 
 
 def save_csv(
