@@ -209,6 +209,15 @@ def test_an_import_accounts_for_every_line_and_a_rerun_adds_nothing(spark, tmp_p
     assert data_files(f"{store}/team_matches.parquet") == written
 
 
+def test_an_unreadable_id_is_not_taken_for_zero_and_is_imported_once(spark, tmp_path):
+    body = f",date\n0,{week(0)}"
+    root = write_files(tmp_path / "raw", {"L/0-A.csv": body, f"L/{2**70}-B.csv": body})
+    seed, store = write_tables(tmp_path, team_matches=[load(5, 0, week(0))]), f"{tmp_path}/store"
+    for outcome in ("imported", "already_stored"):
+        account = import_folder(spark, root, store, seed)
+        assert values(account, "team_id", "outcome") == [(None, outcome), (0, "already_stored")]
+
+
 def test_more_archived_files_are_imported_without_calls_to_the_jvm_for_each(spark, tmp_path):
     def imported(teams: int) -> None:
         body = f",date,pts\n0,{week(0)},3\n1,postponed,0\n"

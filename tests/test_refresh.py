@@ -7,7 +7,15 @@ import pytest
 from pyspark import TaskContext
 
 from tests.made_up import appearance, entry, league_page, load, match_page, week, write_tables
-from tests.support import Stopped, assert_same_rows, data_files, expected_rows, values
+from tests.support import (
+    EVERYTHING_HOT,
+    Stopped,
+    assert_same_rows,
+    data_files,
+    expected_rows,
+    settings,
+    values,
+)
 from touchline.plans.refresh.players import refresh_player_snapshots
 from touchline.plans.refresh.processing import update_then_process
 from touchline.plans.refresh.rosters import refresh_rosters, skipped_fetches_path
@@ -15,7 +23,7 @@ from touchline.plans.refresh.team_matches import (
     refresh_team_matches,
     refresh_team_matches_by_season,
 )
-from touchline.sources import scratch
+from touchline.sources import mounted_tables, scratch
 from touchline.sources.filesystem import Location
 from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import read_table
@@ -205,6 +213,41 @@ def test_any_text_can_name_a_partition(spark, tmp_path):
     assert values(store.read()) == [(1, "007")]
 
 
+def test_tasks_write_a_large_table_into_the_folders_that_spark_would(spark, tmp_path):
+    names = ["", "007", " é😀 ", "%41", "".join(map(chr, range(1, 48))), ":;<=>?@[\\]^_`{|}~\x7f"]
+    schema = {"part": "string", "season": "int", "xg": "double", "kickoff": "timestamp_ntz"}
+    listed = [(name, n % 2, n / 3, week(n) if n else None) for name in names for n in range(80)]
+    rows = spark.createDataFrame(listed, ", ".join(map(" ".join, schema.items())))
+    rows.write.partitionBy("part", "season").parquet(str(tmp_path / "usual"))
+
+    store = StoredTable(spark, str(tmp_path / "table"), schema, ["part", "season"])
+    with settings(spark, EVERYTHING_HOT | {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        store.append(rows.where("xg < 1"))
+        store.append(rows.where("xg >= 1"))
+    assert_same_rows(store.read(), rows)
+    usual, own = ({file.parent for file in data_files(tmp_path / n)} for n in ("usual", "table"))
+    assert own == usual
+    assert spark.read.parquet(store.path).schema == spark.read.parquet(f"{tmp_path}/usual").schema
+    # Hadoop's client, which starts a process for each file, would have left its checksums.
+    assert not list(tmp_path.glob("table/part=*/*/*.crc"))
+
+
+def test_a_task_that_fails_after_writing_its_folders_doubles_no_row(spark, tmp_path, monkeypatch):
+    runs = mounted_tables._partition_runs
+
+    def fail_first_attempt(batches, by):
+        yield from runs(batches, by)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this executor is lost")
+
+    monkeypatch.setattr(mounted_tables, "_partition_runs", fail_first_attempt)
+    store = StoredTable(spark, str(tmp_path / "table"), NUMBERS, ["part"])
+    with settings(spark, EVERYTHING_HOT):
+        store.append(spark.range(100).selectExpr("id", "string(id % 20) AS part"))
+    assert values(store.read()) == [(number, str(number % 20)) for number in range(100)]
+    assert not list(tmp_path.glob("table/_drafts*"))
+
+
 def test_a_folder_with_another_layout_is_not_written_to(spark, tmp_path):
     rows = spark.range(1).selectExpr("id", "'a' AS part")
     rows.write.parquet(str(tmp_path / "flat"))

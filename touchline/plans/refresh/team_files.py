@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import aliased
 from touchline.operators.frames import high_water_mark, latest
 from touchline.plans.files.imports import unpacked_team_files
 from touchline.plans.refresh.stores import open_store
@@ -25,13 +26,13 @@ def import_lines(store: StoredTable, lines: DataFrame, doubtful_dir: str) -> Dat
     named in ``unreadable``. Lines with such cells or without a kickoff are kept as they were
     written in the table ``doubtful_dir``. Stored rows never change, so a rerun imports nothing.
     """
-    # Within a struct, an id that is too large to be read equals itself.
-    match = F.struct(*MATCH_KEY).alias("match")
+    # An id that is too large to be read equals itself. Plain columns sort faster than a struct.
+    match = {"id": F.zeroifnull("team_id"), "at": F.col("kickoff"), "no_id": F.isnull("team_id")}
     lines, stored = materialize(lines, "team-lines"), store.read()
-    known = stored.select(match, F.lit("already_stored").alias("outcome")).distinct()
+    known = stored.select(*aliased(match), F.lit("already_stored").alias("outcome")).distinct()
     current = latest(lines.where("kickoff IS NOT NULL"), MATCH_KEY, LINE_ORDER)
-    looked_up = current.select(*_LINE, match).join(known, "match", "left")
-    judged = looked_up.fillna({"outcome": "imported"}).drop("match")
+    looked_up = current.select(*_LINE, *aliased(match)).join(known, list(match), "left")
+    judged = looked_up.fillna({"outcome": "imported"}).drop(*match)
 
     passed_over = F.when(F.isnull("kickoff"), "no_kickoff").otherwise("superseded")
     findings = {

@@ -5,8 +5,9 @@ accepted are moved in, once all tasks have ended, so a repeated task doubles no
 """
 
 import os
+import re
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
@@ -25,6 +26,11 @@ from touchline.sources.filesystem import PlainLocation, WorkFolder
 Batches = Iterator[pa.RecordBatch]
 
 _BATCH_ROWS = 20_000
+_ROW_GROUP_BATCHES = 16
+
+# How Spark names the folder of a partition, which its later writes must find again.
+_ESCAPED = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def row_groups(spark: SparkSession, files: Sequence[str], schema: Schema) -> DataFrame | None:
@@ -75,6 +81,29 @@ def add_csv_files(groups: DataFrame, names: list[str], folder: PlainLocation, li
     _add_files(groups, folder, write)
 
 
+def add_partitions(rows: DataFrame, by: Sequence[str], folder: PlainLocation) -> None:
+    """Add rows to a Parquet table that is divided into folders by texts or whole numbers.
+
+    Without its native library, Hadoop would start three processes for every such folder.
+    """
+    by = list(by)
+
+    def write(batches: Batches, draft: str, stem: str) -> None:
+        for path, runs in groupby(_partition_runs(batches, by), itemgetter(0)):
+            os.makedirs(f"{draft}/{path}")
+            pieces = map(itemgetter(1), runs)
+            group = list(islice(pieces, _ROW_GROUP_BATCHES))
+            with (
+                open(f"{draft}/{path}/{stem}.snappy.parquet", "xb") as file,
+                pq.ParquetWriter(file, group[0].schema, write_page_checksum=True) as writer,
+            ):
+                while group:
+                    writer.write_table(pa.Table.from_batches(group))
+                    group = list(islice(pieces, _ROW_GROUP_BATCHES))
+
+    _add_files(rows.sortWithinPartitions(*by), folder, write)
+
+
 def _add_files(
     rows: DataFrame, folder: PlainLocation, write: Callable[[Batches, str, str], None]
 ) -> None:
@@ -96,6 +125,20 @@ def _add_files(
         work.remove()
 
 
+def _partition_runs(batches: Batches, by: list[str]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """The folder and the other columns of every run of one partition's rows within a batch."""
+
+    def step(name: str, value: str | int | None) -> str:
+        text = _NO_VALUE if value in (None, "") else str(value)
+        return f"{name}=" + re.sub(_ESCAPED, lambda sign: f"%{ord(sign[0]):02X}", text)
+
+    for batch in batches:
+        ends = {end for name in by for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+        others = batch.drop_columns(by)
+        for start, end in pairwise([0, *sorted(ends)]):
+            yield "/".join(step(name, batch[name][start].as_py()) for name in by), others[start:end]
+
+
 def _cut_every(batches: Batches, count: int) -> Iterator[tuple[int, pa.RecordBatch]]:
     """The batches in pieces, after the number of the ``count`` rows that each lies among."""
     done = 0

@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.frames import empty_table, stack
-from touchline.operators.skew import clustered, join_lookup, matching
+from touchline.operators.skew import clustered, is_small, join_lookup, matching
 from touchline.schemas import Schema
-from touchline.sources.filesystem import Location, WorkFolder
+from touchline.sources.filesystem import Location, PlainLocation, WorkFolder
+from touchline.sources.mounted_tables import add_partitions
 from touchline.sources.tables import read_parquet, source_file
 
 # Kinds of change, in the alphabetical order in which stopped ones are finished.
 _APPEND, _CREATE, _OVERWRITE, _REPLACE = "append", "create", "overwrite", "replace"
 _STAGED, _PUBLISHED = "_STAGED", "_PUBLISHED"
 
+_CODEC = "spark.sql.parquet.compression.codec"
+
 # Emptying a partition takes a job of its own. Beyond so many, the table is rewritten in one.
 _MAX_EMPTIED_SINGLY = 16
 
@@ -106,11 +109,25 @@ class StoredTable:
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
         return writer.partitionBy(*self.partition_by)
 
+    def _add(self, rows: DataFrame, path: str) -> None:
+        """Add files in the table's layout. A large table may have thousands of folders."""
+        folder = PlainLocation(self.spark, path)
+        kinds = {self.schema[name] for name in self.partition_by}
+        is_plain = kinds <= {"string", "int", "bigint"} and self.spark.conf.get(_CODEC) == "snappy"
+        if self.partition_by and folder.mounted and is_plain and not is_small(rows):
+            together = clustered(rows.select(*self.schema), self.partition_by)
+            add_partitions(together, self.partition_by, folder)
+        else:
+            self._writer(rows).mode("append").parquet(folder.path)
+
     def _change(self, kind: str, rows: DataFrame) -> None:
         self._check_layout()
         change = WorkFolder(self.spark, self._staging.path, kind)
         content = WorkFolder(self.spark, change.path, "rows")
-        (self._writer(rows) if kind == _CREATE else rows.write).mode("append").parquet(content.path)
+        if kind == _CREATE:
+            self._add(rows, content.path)
+        else:
+            rows.write.mode("append").parquet(content.path)
         (change / _STAGED).write_text("")
         self._publish(change, kind)
         # The rows go first: while any are left, the marker says that they were published.
@@ -138,7 +155,7 @@ class StoredTable:
                 missing = staged.drop("_is_row")
                 if is_resumed and self.exists():
                     missing = missing.exceptAll(self.read())
-                self._writer(missing).mode("append").parquet(str(self.path))
+                self._add(missing, self.path)
         (self._folder / "_SUCCESS").write_text("")
         (change / _PUBLISHED).write_text("")
 
